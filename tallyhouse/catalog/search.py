@@ -33,13 +33,18 @@ COUNTERS = (
 
 @dataclass(frozen=True)
 class SearchOptions:
-    """What to look for. With ``keep_partial``, a search that reached a failed page keeps its earlier matches."""
+    """What to look for.
+
+    With ``keep_partial``, a search that reached a failed page keeps its earlier matches. With a ``query``, only
+    the searches that were made for that text are used.
+    """
 
     years: Collection[int] | None = None
     max_pages: int | None = None
     keywords: Sequence[str] = VOTE_FILE_KEYWORDS
     catalog_url: str = DEFAULT_CATALOG_URL
     keep_partial: bool = False
+    query: str | None = None
 
 
 def _failure_columns(stage: str, position: Column, name: Column, message: str, catalog_url: str) -> list:
@@ -85,7 +90,10 @@ class CatalogSearch:
 
     @cached_property
     def _pages(self) -> DataFrame:
-        return materialize(parse_pages(self.search_responses), "pages")
+        responses = self.search_responses
+        if self.options.query is not None:
+            responses = responses.where(F.col("query_text") == self.options.query)
+        return materialize(parse_pages(responses), "pages")
 
     @cached_property
     def _paging(self) -> DataFrame:

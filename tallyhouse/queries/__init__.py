@@ -4,9 +4,26 @@ Queries that run a job give it a scratch warehouse or output folder, so they nev
 plain SQL can state a query's result, ``sql/`` holds that statement for DuckDB, and the tests compare the two.
 """
 
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+    }
+
 
 def expected_sql(name: str) -> str:
     """The text of ``sql/NAME.sql``, with each ``{{OTHER}}`` replaced by that file's query in parentheses."""

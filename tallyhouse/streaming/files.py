@@ -75,6 +75,10 @@ class FileImport:
         """The staging rows of the deliveries that count."""
         return attach(self._rows.read(), self._counting.read(), _DELIVERY, "left_semi").drop("batch_id")
 
+    def publish(self) -> list[int]:
+        """Copy the current rows into the warehouse's staging tables, for the summary; return their years."""
+        return self.warehouse.replace_years(self.staged_rows())
+
     def corrupt_archives(self) -> DataFrame:
         """The archives that were skipped, with their errors."""
         return self._corrupt.read().withColumnRenamed("from_archive", "archive_path")
