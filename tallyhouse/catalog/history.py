@@ -1,20 +1,17 @@
-"""The version history of catalog resources over repeated searches.
+"""The version history of catalog resources over repeated searches."""
 
-A popular resource may be sighted in a large part of all pages. Its sightings are therefore compared hour by
-hour, and only one summary row per hour is put in order for the resource as a whole.
-"""
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog.datasets import clean_label
 from tallyhouse.catalog.responses import listed_packages, listed_resources, successful
 from tallyhouse.functions.text import or_empty
-from tallyhouse.functions.times import clock_hour
-from tallyhouse.operators.groups import attach
+from tallyhouse.functions.times import time_slot
+from tallyhouse.operators.windows import Windows, per_group
+from tallyhouse.scratch import materialize
 
 _RESOURCE = ["package_name", "resource_id"]
-_HOUR = [*_RESOURCE, "hour"]
+_BLOCK_SECONDS = 600
 
 
 def _sightings(pages: DataFrame) -> DataFrame:
@@ -28,41 +25,16 @@ def _sightings(pages: DataFrame) -> DataFrame:
     )
 
 
-def _hour_summaries(sightings: DataFrame) -> DataFrame:
-    """Per resource and hour: whether it ``opens`` with a new version, the versions before it and the next one."""
-    hours = sightings.groupBy(_HOUR).agg(
-        F.min(F.struct("fetched_at", "state")).alias("first"),
-        F.max(F.struct("fetched_at", "state")).alias("last"),
-        F.count_if("changed").alias("changes"),
-        F.min(F.when(F.col("changed"), F.col("fetched_at"))).alias("first_change"),
-    )
-    forward = Window.partitionBy(*_RESOURCE).orderBy("hour")
-    backward = Window.partitionBy(*_RESOURCE).orderBy(F.desc("hour"))
-    before = (Window.unboundedPreceding, -1)
-    versions = F.col("changes") + F.col("opens").cast("int")
-    first_start = F.when(F.col("opens"), F.col("first.fetched_at")).otherwise(F.col("first_change"))
-    return hours.withColumn("opens", ~F.col("first.state").eqNullSafe(F.lag("last.state").over(forward))).select(
-        *_HOUR,
-        "opens",
-        F.coalesce(F.sum(versions).over(forward.rowsBetween(*before)), F.lit(0)).alias("versions_before"),
-        F.min(first_start).over(backward.rowsBetween(*before)).alias("next_start"),
+def _versions(sightings: DataFrame, windows: Windows) -> DataFrame:
+    in_time = ("fetched_at", time_slot(F.col("fetched_at"), _BLOCK_SECONDS))
+    compared = windows.neighbour(sightings, *in_time, step=-1, value="state", name="previous")
+    starts = compared.where(~F.col("state").eqNullSafe(F.col("previous")))
+    numbered = windows.running_totals(starts, *in_time, version=F.lit(1))
+    return windows.neighbour(numbered, *in_time, step=1, value="fetched_at", name="valid_to").select(
+        *_RESOURCE, F.col("version").cast("int"), "state.*", F.col("fetched_at").alias("valid_from"), "valid_to"
     )
 
 
 def resource_history(pages: DataFrame) -> DataFrame:
     """One row per version of a resource; a new one starts whenever its size or modification time changes."""
-    within_hour = Window.partitionBy(*_HOUR).orderBy("fetched_at")
-    # ``changed`` is null for the first sighting of an hour, which only the hour's summary can decide.
-    sightings = (
-        _sightings(pages)
-        .withColumn("hour", clock_hour(F.col("fetched_at")))
-        .withColumn("changed", F.col("state") != F.lag("state").over(within_hour))
-    )
-    starts = attach(sightings, _hour_summaries(sightings), _HOUR).where(F.coalesce("changed", "opens"))
-    return starts.select(
-        *_RESOURCE,
-        (F.col("versions_before") + F.row_number().over(within_hour)).cast("int").alias("version"),
-        "state.*",
-        F.col("fetched_at").alias("valid_from"),
-        F.coalesce(F.lead("fetched_at").over(within_hour), "next_start").alias("valid_to"),
-    )
+    return per_group(materialize(_sightings(pages), "sightings"), _RESOURCE, _versions)

@@ -1,46 +1,50 @@
 """Following each saved search's pages to its end."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog.responses import LISTING, PAGE, listed_packages, successful
-from tallyhouse.operators.groups import running_totals, with_group_totals
+from tallyhouse.operators.windows import Windows, per_group
 
 _PAGE_BLOCK_BITS = 14
 
 
-def follow_paging(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
-    """The pages that a search reads, without their packages.
-
-    A search ends with the first page that fails, lists nothing, completes the announced total or is its
-    ``max_pages``-th; pages saved past that are ignored. Each row has the page's ``error``, the number of
-    packages ``listed`` on it and ``listed_before`` it, and whether the ``search_failed`` in the end.
-    """
-    failed = F.col("error").isNotNull()
-    sizes = pages.select(*PAGE, "error", "total", F.when(failed, 0).otherwise(F.size("packages")).alias("listed"))
+def _pages_to_the_end(sizes: DataFrame, windows: Windows, max_pages: int | None) -> DataFrame:
     block = F.shiftright("page_no", _PAGE_BLOCK_BITS)
-    progress = running_totals(sizes, ["search_id"], ["page_no"], block, so_far=F.col("listed"), nth=F.lit(1))
+    progress = windows.running_totals(sizes, "page_no", block, so_far=F.col("listed"), nth=F.lit(1))
     is_last = (F.col("listed") == 0) | (F.col("so_far") >= F.col("total"))
     if max_pages:
         is_last |= F.col("nth") >= max_pages
-    ended = with_group_totals(
+    ended = windows.totals(
         progress,
-        ["search_id"],
-        last_page=F.coalesce(F.min(F.when(is_last, F.col("page_no"))), F.max("page_no")),
-        first_failure=F.min(F.when(failed, F.col("page_no"))),
+        last_page=F.min(F.when(is_last, F.col("page_no"))),
+        first_failure=F.min(F.when(F.col("error").isNotNull(), F.col("page_no"))),
     )
-    return ended.where(F.col("page_no") <= F.col("last_page")).select(
+    return ended.where(F.col("page_no") <= F.coalesce("last_page", "page_no")).select(
         *PAGE,
         "error",
         "listed",
         (F.col("so_far") - F.col("listed")).alias("listed_before"),
-        F.col("first_failure").eqNullSafe(F.col("last_page")).alias("search_failed"),
+        (F.col("first_failure") == F.col("last_page")).eqNullSafe(True).alias("search_failed"),
     )
 
 
+def follow_paging(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """The pages that a search reads, without their packages.
+
+    A search ends with the first page that fails, lists nothing, completes the announced total or is its
+    ``max_pages``-th; pages saved past that are ignored. Each row has the page's ``error``, the number of
+    packages ``listed`` on it and ``listed_before`` it, and whether the ``search_failed`` in the end.
+    """
+    sizes = pages.select(*PAGE, "error", "total", "listed")
+    return per_group(sizes, ["search_id"], partial(_pages_to_the_end, max_pages=max_pages))
+
+
 def packages_read(pages: DataFrame, paging: DataFrame) -> DataFrame:
     """The packages on the pages of :func:`follow_paging`, with their ``arrival_no`` within the search."""
-    packages = listed_packages(successful(pages).join(paging.drop("error"), PAGE))
+    packages = listed_packages(successful(pages).join(paging.drop("error", "listed"), PAGE))
     return packages.withColumn("arrival_no", (F.col("listed_before") + F.col("position")).cast("int"))
 
 

@@ -37,7 +37,10 @@ def _typed_resources(resources: Column) -> Column:
 
 
 def parse_pages(search_responses: DataFrame) -> DataFrame:
-    """Per saved page: ``is_json``, its ``error`` if it failed, the search's ``total`` and its ``packages``."""
+    """Per saved page: ``is_json``, its ``error`` if it failed, the search's ``total`` and its ``packages``.
+
+    ``listed`` counts the packages of a page that didn't fail, so that paging needn't read them.
+    """
     packages = F.transform(
         "parsed.result.results",
         lambda package: package.withField("resources", _typed_resources(package.resources)),
@@ -49,6 +52,7 @@ def parse_pages(search_responses: DataFrame) -> DataFrame:
         "is_json",
         _error().alias("error"),
         F.coalesce(F.col("parsed.result.count").try_cast("double"), F.lit(0)).alias("total"),
+        F.coalesce(F.when(_error().isNull(), F.array_size("parsed.result.results")), F.lit(0)).alias("listed"),
         F.coalesce(packages, F.array()).alias("packages"),
     )
 

@@ -11,7 +11,7 @@ from tallyhouse.catalog.datasets import DEFAULT_CATALOG_URL, match_order, result
 from tallyhouse.catalog.paging import follow_paging, packages_read
 from tallyhouse.catalog.resources import VOTE_FILE_KEYWORDS, complete_packages, matching_resources
 from tallyhouse.catalog.responses import LISTING, PAGE, parse_pages
-from tallyhouse.operators.groups import number_rows
+from tallyhouse.operators.windows import per_group
 from tallyhouse.scratch import materialize
 
 # The catalog's API actions, which name the stages at which a search can fail.
@@ -105,8 +105,7 @@ class CatalogSearch:
         datasets = result_datasets(packages, self.options.years, self.options.catalog_url).select(
             *LISTING, "year", "title", "name", "url", "metadata_modified", "resources", "search_failed"
         )
-        completed = complete_packages(datasets, self.detail_responses)
-        return completed if self.detail_responses is None else materialize(completed, "datasets")
+        return materialize(complete_packages(datasets, self.detail_responses), "datasets")
 
     @cached_property
     def _resources(self) -> DataFrame:
@@ -118,7 +117,8 @@ class CatalogSearch:
     def datasets(self) -> DataFrame:
         """The result datasets that each search lists, repeats included, with their ``sort_rank`` in it."""
         datasets = self._reported(self._datasets).drop("resources", "origin", "lookup_error")
-        ranked = number_rows(datasets, ["search_id"], match_order("title"), "sort_rank")
+        order = match_order("title")
+        ranked = per_group(datasets, ["search_id"], lambda rows, windows: windows.number(rows, order, "sort_rank"))
         return ranked.withColumn("sort_rank", F.col("sort_rank").cast("int"))
 
     def resources(self) -> DataFrame:

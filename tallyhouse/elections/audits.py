@@ -129,40 +129,37 @@ def release_diff(tables: DataFrame, vote_records: DataFrame) -> DataFrame:
     return compared.withColumn("change", change).where(F.col("change").isNotNull())
 
 
+def _sharing_patterns(vote_records: DataFrame) -> DataFrame:
+    """Results summed by pattern, so that files are paired once per pattern and not once per result.
+
+    A pattern is a set of files and the order of their counts, named by a 128-bit fingerprint. Within a
+    pattern the same file always has the smaller count, so the sum of the minima is the minimum of the sums.
+    """
+    holdings = counted_records(vote_records).groupBy(*RESULT, "file_name").agg(F.max("votes").alias("votes"))
+    # Repeats are merged by now: a result has one row per file, the square root of the pairs that it reports.
+    result = Window.partitionBy(*RESULT)
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "file_name", "level")).over(result) for seed in range(2))
+    return (
+        holdings.withColumn("level", F.dense_rank().over(result.orderBy("votes")))
+        .withColumn("pattern", F.array(*halves))
+        .groupBy("pattern", "file_name", "level")
+        .agg(F.count("*").alias("results"), F.sum("votes").alias("votes"))
+    )
+
+
 def overlapping_files(vote_records: DataFrame) -> DataFrame:
     """Pairs of files that hold the same results, and the votes that importing both would count twice."""
-    holdings = materialize(
-        counted_records(vote_records).groupBy(*RESULT, "file_name").agg(F.max("votes").alias("votes")), "holdings"
-    )
+    patterns = materialize(_sharing_patterns(vote_records), "patterns")
+    differing = F.when(F.col("a.level") != F.col("b.level"), F.col("a.results")).otherwise(0)
     pairs = (
-        tiled_pairs(materialize(_sharing_patterns(holdings), "patterns"), ["pattern"], "file_name")
+        tiled_pairs(patterns, ["pattern"], "file_name")
         .groupBy(F.col("a.file_name").alias("file_a"), F.col("b.file_name").alias("file_b"))
         .agg(
             F.sum("a.results").alias("shared_results"),
-            F.sum(F.when(F.col("a.level") != F.col("b.level"), F.col("a.results")).otherwise(0)).alias(
-                "differing_results"
-            ),
+            F.sum(differing).alias("differing_results"),
             F.sum(F.least("a.votes", "b.votes")).alias("double_counted_votes"),
         )
     )
-    sizes = holdings.groupBy("file_name").count()
+    sizes = patterns.groupBy("file_name").agg(F.sum("results"))
     sized = pairs.join(sizes.toDF("file_a", "size_a"), "file_a").join(sizes.toDF("file_b", "size_b"), "file_b")
     return sized.select(*pairs.columns, (F.col("shared_results") / F.least("size_a", "size_b")).alias("overlap"))
-
-
-def _sharing_patterns(holdings: DataFrame) -> DataFrame:
-    """Shared results summed by pattern, so that files are paired once per pattern and not once per result.
-
-    A pattern is a set of files and the order of their counts, named by a 128-bit fingerprint. Within a
-    pattern the same file always has the smaller count, so the sum of the minima is the minimum of the sums.
-    """
-    shared = with_group_totals(holdings, RESULT, files=F.count("*")).where(F.col("files") > 1)
-    # A result has one row per file here, which is the square root of the number of pairs that it yields.
-    result = Window.partitionBy(*RESULT)
-    levelled = shared.withColumn("level", F.dense_rank().over(result.orderBy("votes")))
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "file_name", "level")).over(result) for seed in range(2))
-    return (
-        levelled.withColumn("pattern", F.array(*halves))
-        .groupBy("pattern", "file_name", "level")
-        .agg(F.count("*").alias("results"), F.sum("votes").alias("votes"))
-    )

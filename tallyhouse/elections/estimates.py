@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.elections.results import ZONE, current_results, of_office
 from tallyhouse.functions.numbers import share_of, vote_count
 from tallyhouse.functions.text import or_empty, trim_upper, trim_white_space
-from tallyhouse.operators.groups import running_totals, with_group_totals
+from tallyhouse.operators.groups import with_group_totals
 from tallyhouse.operators.heavy_hitters import heavy_hitters
+from tallyhouse.operators.windows import Windows, per_group
 from tallyhouse.scratch import materialize
 
 # A theta sketch keeps the 2^14 least hashes: 128 kB, for a standard error below one percent.
@@ -79,19 +80,17 @@ def quick_count(vote_records: DataFrame, one_in: int = 10, seed: int = 0) -> Dat
     order of the rows.
     """
     ballot = ["ano_eleicao", "nr_turno"]
-    results = materialize(current_results(of_office(vote_records, "PRESIDENTE")), "results")
-    zones = results.select(*ballot, *ZONE).distinct().withColumn("lot", F.xxhash64(F.lit(seed), *ballot, *ZONE))
-    sizes = zones.groupBy(ballot).agg(F.ceil(F.count("*") / one_in).alias("sampled_zones"))
-    drawn = (
-        running_totals(zones, ballot, ["lot", *ZONE], F.shiftright("lot", 52), draw=F.lit(1))
-        .join(sizes, ballot)
-        .where(F.col("draw") <= F.col("sampled_zones"))
-        .select(*ballot, *ZONE, F.lit(True).alias("drawn"))
-    )
+
+    def draw(zones: DataFrame, windows: Windows) -> DataFrame:
+        lots = windows.number(zones, [F.xxhash64(F.lit(seed), *ballot, *ZONE), *ZONE], "lot")
+        return windows.totals(lots, zones=F.count("*")).withColumn("sampled_zones", F.ceil(F.col("zones") / one_in))
+
+    results = materialize(current_results(of_office(vote_records, "PRESIDENTE")).drop("published_at"), "results")
+    is_drawn = F.col("lot") <= F.col("sampled_zones")
     candidacies = (
-        results.join(drawn, [*ballot, *ZONE], "left")
-        .groupBy(*ballot, "sq_candidato")
-        .agg(F.sum(F.when(F.col("drawn"), F.col("votes")).otherwise(0)).alias("votes"))
+        results.join(per_group(results.select(*ballot, *ZONE).distinct(), ballot, draw), [*ballot, *ZONE])
+        .groupBy(*ballot, "sq_candidato", "sampled_zones")
+        .agg(F.sum(F.when(is_drawn, F.col("votes")).otherwise(0)).alias("votes"))
     )
-    estimates = with_group_totals(candidacies, ballot, total=F.sum("votes")).join(sizes, ballot)
-    return estimates.select(*ballot, "sq_candidato", "sampled_zones", share_of("votes", "total").alias("estimated_share"))
+    estimates = with_group_totals(candidacies, ballot, total=F.sum("votes"))
+    return estimates.withColumn("estimated_share", share_of("votes", "total")).drop("votes", "total")

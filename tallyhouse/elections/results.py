@@ -1,12 +1,15 @@
 """Zone results: one current count per candidacy, round and zone, out of repeated and corrected records."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.elections.normalize import OFFICES
 from tallyhouse.functions.numbers import vote_count
 from tallyhouse.functions.text import trim_upper
-from tallyhouse.operators.groups import attach, exact_medians, top_per_group, with_group_totals
+from tallyhouse.operators.groups import top_per_group, with_group_totals
+from tallyhouse.operators.windows import Windows, per_group
 from tallyhouse.scratch import materialize
 
 CANDIDACY = ["ano_eleicao", "sq_candidato"]
@@ -60,6 +63,14 @@ def strongholds(vote_records: DataFrame, limit: int = 3) -> DataFrame:
     )
 
 
+def _with_scores(shares: DataFrame, windows: Windows, min_zones: int) -> DataFrame:
+    offset = F.col("share") - F.col("median_share")
+    widespread = windows.totals(shares, zones=F.count("*")).where(F.col("zones") >= min_zones)
+    centred = windows.median(widespread, "share", "median_share").withColumn("deviation", F.abs(offset))
+    score = F.try_divide(_Z_SCALE * offset, "mad").alias("score")
+    return windows.median(centred, "deviation", "mad").select(*shares.columns, "median_share", score)
+
+
 def outlier_zones(vote_records: DataFrame, min_zone_votes: int = 100, min_zones: int = 10) -> DataFrame:
     """First-round results whose share of the zone lies far from the candidacy's median share.
 
@@ -73,11 +84,5 @@ def outlier_zones(vote_records: DataFrame, min_zone_votes: int = 100, min_zones:
         .select(*candidacy, *ZONE, (F.col("votes") / F.col("zone_votes")).alias("share")),
         "shares",
     )
-    widespread = shares.groupBy(candidacy).count().where(F.col("count") >= min_zones).drop("count")
-    medians = exact_medians(shares, candidacy, "share", "median_share").join(widespread, candidacy)
-    offset = F.col("share") - F.col("median_share")
-    centred = shares.join(materialize(medians, "medians"), candidacy).withColumn("deviation", F.abs(offset))
-    scored = attach(centred, exact_medians(centred, candidacy, "deviation", "mad"), candidacy).select(
-        *candidacy, *ZONE, "share", "median_share", F.try_divide(_Z_SCALE * offset, "mad").alias("score")
-    )
+    scored = per_group(shares, candidacy, partial(_with_scores, min_zones=min_zones))
     return scored.where(F.abs("score") > OUTLIER_SCORE)

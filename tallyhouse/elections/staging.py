@@ -21,7 +21,9 @@ def year_of_table(name: str) -> int | None:
 
 
 def _is_year_table() -> Column:
-    return F.col("table_name").rlike(rf"^{_TABLE_NAME}\z")
+    name = F.col("table_name")
+    # The prefix alone can be pushed down to a Parquet scan.
+    return name.startswith(TABLE_PREFIX) & name.rlike(rf"^{_TABLE_NAME}\z")
 
 
 def _name_digits() -> Column:

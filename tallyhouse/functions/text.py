@@ -19,14 +19,22 @@ _NON_ASCII = re.compile(r"[^\x00-\x7f]")
 _NON_WORD = re.compile(r"\W+")
 
 
+def _trim(text: Column | str, characters: str) -> Column:
+    # Trimming a set of characters is several times slower than seeing that both ends are printable ASCII.
+    text = F.col(text) if isinstance(text, str) else text
+    first, last = (F.substring(text.cast("binary"), place, 1) for place in (1, -1))
+    is_trimmed = first.between(b"!", b"~") & last.between(b"!", b"~")
+    return F.when(is_trimmed, text).otherwise(F.btrim(text, F.lit(characters)))
+
+
 def trim_spaces(text: Column | str) -> Column:
     """Text without space separators at either end; tabs and line breaks stay."""
-    return F.btrim(text, F.lit(SPACE_SEPARATORS))
+    return _trim(text, SPACE_SEPARATORS)
 
 
 def trim_white_space(text: Column | str) -> Column:
     """Text without any Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return _trim(text, WHITE_SPACE)
 
 
 def trim_upper(text: Column | str) -> Column:

@@ -22,11 +22,6 @@ def in_latest_year(rows: DataFrame) -> Column:
     return F.col("ano_eleicao") == F.lit(latest).cast("int")
 
 
-def usual(value: Column | str) -> Column:
-    """The aggregate that settles disagreeing records: the most frequent value, and of those the least."""
-    return F.mode(value, True)
-
-
 def fit_logistic(examples: DataFrame, regularization: float) -> LogisticRegressionModel | None:
     """A logistic regression of ``label`` on ``features``; ``None`` if there is nothing to learn from."""
     if examples.isEmpty():

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.elections.staging import seated_rows
 from tallyhouse.functions.text import fold_text, known_value, trim_spaces
-from tallyhouse.models.fitting import usual
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.edit_distance import similar_texts
 from tallyhouse.operators.groups import attach, with_group_totals
@@ -38,8 +37,8 @@ def _careers(labels: DataFrame, tables: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "cargo", "unit", "party")).alias("run"))
     )
     careers = runs.groupBy("name").agg(
-        usual("run.unit").alias("state"),
-        usual("run.party").alias("party"),
+        F.mode("run.unit", deterministic=True).alias("state"),
+        F.mode("run.party", deterministic=True).alias("party"),
         F.map_from_entries(F.collect_list(F.struct("year", "run.cargo"))).alias("offices"),
     )
     names = labels.select("name").distinct().withColumn("folded", fold_text("name"))

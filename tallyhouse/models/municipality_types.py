@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.elections.results import CANDIDACY, current_results, of_office
 from tallyhouse.functions.numbers import share_of
+from tallyhouse.operators.groups import with_group_totals
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.exports import replace_table
 
@@ -22,47 +24,57 @@ class Clustering:
 
 
 def _shares(vote_records: DataFrame) -> DataFrame:
+    """The entries of all profiles: each candidacy's part of a municipality's first-round votes in its year."""
     votes = (
         current_results(of_office(vote_records, "PRESIDENTE").where(F.col("nr_turno") == 1))
         .groupBy("cd_municipio", *CANDIDACY)
         .agg(F.sum("votes").alias("votes"))
     )
-    ballot = Window.partitionBy("cd_municipio", "ano_eleicao")
-    return votes.withColumn("share", F.coalesce(share_of("votes", F.sum("votes").over(ballot)), F.lit(0.0)))
+    return with_group_totals(votes, ["cd_municipio", "ano_eleicao"], total=F.sum("votes")).select(
+        "cd_municipio", *CANDIDACY, F.coalesce(share_of("votes", "total"), F.lit(0.0)).alias("share")
+    )
 
 
-def _profiles(shares: DataFrame, axes: DataFrame) -> DataFrame:
-    """Each municipality's shares as an array with one entry per presidential candidacy."""
-    own = F.map_from_entries(F.collect_list(F.struct(F.struct(*CANDIDACY), "share")))
-    profile = F.transform("axes", lambda axis: F.coalesce(F.col("own")[axis], F.lit(0.0)))
-    municipalities = shares.groupBy("cd_municipio").agg(own.alias("own")).withColumn("axes", axes.scalar())
-    return municipalities.select("cd_municipio", profile.alias("profile"))
+def _sparse_vector(size: Column, indices: Column, values: Column) -> Column:
+    """An MLlib sparse vector built inside the JVM, by way of its JSON form."""
+    fields = F.struct(F.lit(0).alias("type"), size.alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT())).vector
 
 
-def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _assign(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """``(cd_municipio, cluster)`` by k-means, with one axis per presidential candidacy."""
+    in_order = Window.orderBy(*CANDIDACY)
+    axes = shares.select(CANDIDACY).distinct().withColumns(
+        {"axis": F.row_number().over(in_order) - 1, "axes": F.count("*").over(Window.partitionBy())}
+    )
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
+    vector = _sparse_vector(F.max("axes"), entries.axis, entries.share).alias("features")
+    profiles = materialize(shares.join(axes, CANDIDACY).groupBy("cd_municipio").agg(vector), "profiles")
     if profiles.isEmpty():
-        return profiles.withColumn("cluster", F.lit(0))
-    vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    return KMeans(predictionCol="cluster", k=clusters, seed=seed, tol=1e-3).fit(vectors).transform(vectors)
+        return profiles.select("cd_municipio", F.lit(0).alias("cluster"))
+    model = KMeans(predictionCol="cluster", k=clusters, seed=seed, tol=1e-3).fit(profiles)
+    return model.transform(profiles).drop("features")
 
 
 def cluster_municipalities(vote_records: DataFrame, profiles_path: str, clusters: int = 5, seed: int = 0) -> Clustering:
     """Group municipalities by k-means over their first-round shares, and store the mean profiles."""
     shares = materialize(_shares(vote_records), "shares")
-    axes = shares.select(F.sort_array(F.collect_set(F.struct(*CANDIDACY))))
-    assigned = _assign(materialize(_profiles(shares, axes), "profiles"), clusters, seed)
+    assigned = _assign(shares, clusters, seed)
+    members = shares.join(assigned, "cd_municipio")
 
     # k-means may stop a step short of its centres being the means, so these are computed from the members.
-    mean_profiles = replace_table(
-        assigned.select("cluster", F.posexplode("profile").alias("axis", "share"))
-        .groupBy("cluster", "axis")
-        .agg(F.avg("share").alias("mean_share"))
-        .withColumn("candidacy", F.get(axes.scalar(), "axis"))
-        .select("cluster", "candidacy.*", "mean_share"),
-        profiles_path,
+    sums = members.groupBy("cluster", *CANDIDACY).agg(F.sum("share").alias("sum"))
+    mean_share = (F.col("sum") / F.col("count")).alias("mean_share")
+    sized = sums.join(assigned.groupBy("cluster").count(), "cluster")
+    means = replace_table(sized.select("cluster", *CANDIDACY, mean_share), profiles_path)
+
+    # |profile - mean|² = |mean|² + the sum of share * (share - 2 * mean share) over the profile's own entries.
+    norms = means.groupBy("cluster").agg(F.sum(F.col("mean_share") ** 2).alias("norm"))
+    municipalities = (
+        members.join(means, ["cluster", *CANDIDACY])
+        .groupBy("cd_municipio", "cluster")
+        .agg(F.sum(F.col("share") * (F.col("share") - 2 * F.col("mean_share"))).alias("own"))
+        .join(F.broadcast(norms), "cluster")
     )
-    in_axis_order = F.sort_array(F.collect_list(F.struct(*CANDIDACY, "mean_share")))
-    means = mean_profiles.groupBy("cluster").agg(in_axis_order.mean_share.alias("mean"))
-    squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return Clustering(assigned.join(means, "cluster").select("cd_municipio", "cluster", distance.alias("distance")), mean_profiles)
+    distance = F.sqrt(F.greatest(F.col("norm") + F.col("own"), F.lit(0.0))).alias("distance")
+    return Clustering(municipalities.select("cd_municipio", "cluster", distance), means)

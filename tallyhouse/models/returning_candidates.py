@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.elections.results import CANDIDACY
 from tallyhouse.functions.numbers import share_of
 from tallyhouse.functions.text import fold_text, known_value, non_empty
-from tallyhouse.models.fitting import Prediction, fit_logistic, in_latest_year, usual, with_probability
+from tallyhouse.models.fitting import Prediction, fit_logistic, in_latest_year, with_probability
 from tallyhouse.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -30,14 +30,17 @@ _REGULARIZATION = 0.002
 
 def _candidacies(candidate_records: DataFrame) -> DataFrame:
     """One row per candidacy, with its details in comparable form."""
-    candidacies = candidate_records.groupBy(CANDIDACY).agg(
-        usual("nr_titulo").alias("nr_titulo"),
-        usual("dt_nascimento").cast("string").alias("born"),
-        *(usual(known_value(column)).alias(column) for column in ("nm_candidato", "nm_urna_candidato", "sg_uf", *_TRAITS)),
+    details = ("nr_titulo", "nm_candidato", "nm_urna_candidato", "dt_nascimento", "sg_uf", *_TRAITS)
+    # Of disagreeing values the greatest is taken, because blanks and placeholders sort first.
+    candidacies = candidate_records.groupBy(CANDIDACY).agg(*(F.max(column).alias(column) for column in details))
+    return candidacies.select(
+        *CANDIDACY,
+        "nr_titulo",
+        non_empty(fold_text("nm_candidato")).alias("name"),
+        non_empty(fold_text("nm_urna_candidato")).alias("ballot_name"),
+        F.col("dt_nascimento").cast("string").alias("born"),
+        *(known_value(column).alias(column) for column in ("sg_uf", *_TRAITS)),
     )
-    return candidacies.withColumns(
-        {"name": non_empty(fold_text("nm_candidato")), "ballot_name": non_empty(fold_text("nm_urna_candidato"))}
-    ).select(*CANDIDACY, "nr_titulo", *_MARKS, *_TRAITS)
 
 
 def _proposals(candidacies: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Forecasting each governor candidate's first-round share in every municipality.
 
 A result's *lift* is the logarithm of its share over an equal share. The features are the mean lifts, in
-earlier years and any office, of the party nationwide, in the state and in the municipality, and of the name.
+earlier races for governor or senator, of the party nationwide, in the state and in the municipality, and of the name.
 A linear regression weighs them against those of the rivals, and a softmax turns its output into shares.
 """
 
@@ -12,9 +12,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.elections.results import CANDIDACY, counted_records, latest_counts
+from tallyhouse.elections.results import CANDIDACY, counted_records, latest_counts, of_office
 from tallyhouse.functions.numbers import share_of
-from tallyhouse.functions.text import fold_text, known_value, non_empty, trim_upper
+from tallyhouse.functions.text import fold_text, known_value, non_empty
 from tallyhouse.models.fitting import Prediction, in_latest_year
 from tallyhouse.operators.groups import with_group_totals
 from tallyhouse.scratch import materialize
@@ -22,6 +22,7 @@ from tallyhouse.scratch import materialize
 log = logging.getLogger(__name__)
 
 _TARGET_OFFICE = "GOVERNADOR"
+_STATEWIDE_OFFICES = (_TARGET_OFFICE, "SENADOR")
 _LOCAL_RACE = ["office", "ano_eleicao", "cd_municipio"]
 _HISTORIES = {
     "party_lift": ["party"],
@@ -49,9 +50,9 @@ def _candidacies(records: DataFrame) -> DataFrame:
 
 def _municipal_results(vote_records: DataFrame) -> DataFrame:
     """Each candidacy's first-round ``share`` and ``lift`` per municipality, and the size of its ``field``."""
-    records = counted_records(vote_records.where(F.col("nr_turno") == 1))
+    records = counted_records(of_office(vote_records, *_STATEWIDE_OFFICES).where(F.col("nr_turno") == 1))
     votes = (
-        latest_counts(records.withColumn("office", trim_upper("ds_cargo")), "office")
+        latest_counts(records, "office")
         .groupBy(*_LOCAL_RACE, "sq_candidato")
         .agg(F.sum("votes").alias("votes"))
     )

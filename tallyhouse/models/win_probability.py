@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.elections.normalize import OFFICES, is_elected
 from tallyhouse.elections.results import CANDIDACY
 from tallyhouse.functions.text import fold_text, known_value, non_empty, or_empty, trim_upper
-from tallyhouse.models.fitting import Prediction, fit_logistic, in_latest_year, usual, with_probability
+from tallyhouse.models.fitting import Prediction, fit_logistic, in_latest_year, with_probability
 from tallyhouse.operators.groups import attach, with_group_totals
 from tallyhouse.scratch import materialize
 
@@ -31,16 +31,21 @@ def _candidacies(candidate_records: DataFrame) -> DataFrame:
     """One row per candidacy of any office. Everything but ``won`` was known before the first round."""
 
     def before_runoff(value: Column) -> Column:
-        return usual(F.when(~F.col("nr_turno").eqNullSafe(2), value))
+        # Of disagreeing values the greatest is taken, because blanks and placeholders sort first.
+        return F.max(F.when(~F.col("nr_turno").eqNullSafe(2), value))
 
     office = trim_upper("ds_cargo")
-    candidacies = candidate_records.groupBy(CANDIDACY).agg(
-        before_runoff(F.when(office.isin(*OFFICES), office)).alias("office"),
-        *(before_runoff(known_value(column)).alias(column) for column in ["sg_uf", "nm_candidato", *_TRAITS]),
-        *(before_runoff(F.col(column)).alias(column) for column in ["nr_titulo", "dt_nascimento"]),
-        F.bool_or(is_elected("ds_sit_tot_turno")).alias("won"),
+    details = ["nm_candidato", "nr_titulo", "dt_nascimento", "sg_uf", *_TRAITS]
+    return (
+        candidate_records.groupBy(CANDIDACY)
+        .agg(
+            before_runoff(F.when(office.isin(*OFFICES), office)).alias("office"),
+            *(before_runoff(F.col(column)).alias(column) for column in details),
+            F.bool_or(is_elected("ds_sit_tot_turno")).alias("won"),
+        )
+        .withColumns({column: known_value(column) for column in ["sg_uf", *_TRAITS]})
+        .withColumn("local_name", F.concat(non_empty(fold_text("nm_candidato")), F.lit("/"), "sg_uf"))
     )
-    return candidacies.withColumn("local_name", F.concat(non_empty(fold_text("nm_candidato")), F.lit("/"), "sg_uf"))
 
 
 def _with_last_result(rows: DataFrame, candidacies: DataFrame, person: str) -> DataFrame:

@@ -1,18 +1,10 @@
-"""Per-group totals, ranks and medians that never put a whole group into one task.
-
-A plain window function sends all rows of a key to one task. These operators give the same answers while one
-key may hold a large part of the table.
-"""
+"""Per-group totals and top rows that never put a whole group into one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import materialize
-
-_BRACKET_ACCURACY = 10_000
-
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with the facts of their group; null is a key like any other.
@@ -37,69 +29,3 @@ def top_per_group(
     """Each group's first rows, numbered from 1. Spark applies the limit before the shuffle too."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= limit)
-
-
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column, **values: Column
-) -> DataFrame:
-    """Add sums of non-null ``values`` over each group's rows up to and including the current one.
-
-    ``block`` cuts a group into stretches and must not decrease along ``order``. Each stretch is summed by
-    itself and then shifted by the totals of the stretches before it.
-    """
-    rows = rows.withColumn("_block", block)
-    stretch = [*keys, "_block"]
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy(*stretch).agg(
-        *(F.sum(F.sum(value)).over(earlier).alias(name) for name, value in values.items())
-    )
-    so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = {f"_local_{name}": F.sum(value).over(so_far) for name, value in values.items()}
-    shifted = {name: F.col(f"_local_{name}") + F.coalesce(name, F.lit(0)) for name in values}
-    return attach(rows.withColumns(local), offsets, stretch).withColumns(shifted).drop("_block", *local)
-
-
-def number_stretches(rows: DataFrame, keys: Sequence[str], stretch: str, serial: str, name: str) -> DataFrame:
-    """Number each group's rows from 1, given ordered stretches within which ``serial`` is consecutive."""
-    earlier = Window.partitionBy(*keys).orderBy(stretch).rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0))
-    shifts = rows.groupBy(*keys, stretch).agg((rows_before + 1 - F.min(serial)).alias(name))
-    numbered = attach(rows, shifts, [*keys, stretch]).withColumn(name, F.col(name) + F.col(serial))
-    return numbered.drop(stretch, serial)
-
-
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """``row_number`` for groups of any size and any order, through one range-partitioned sort."""
-    placed = rows.orderBy(*keys, *order).withColumns(
-        {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    )
-    # Range boundaries are sampled, so the sorted rows are stored before they are read twice.
-    return number_stretches(materialize(placed, "sorted"), keys, "_part", "_serial", name)
-
-
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's exact median of a non-null column; even counts average the middle two.
-
-    A quantile sketch brackets the middle. Values outside the bracket collapse onto its ends, which leaves the
-    median unchanged, so only the few distinct values inside it have to be put in order.
-    """
-    margin = 5 / _BRACKET_ACCURACY
-    # A sketch answers with the lower of two middle values, so the upper end comes from the mirrored values.
-    bracketed = with_group_totals(
-        rows.select(*keys, value),
-        keys,
-        _low=F.percentile_approx(value, 0.5 - margin, _BRACKET_ACCURACY),
-        _high=-F.percentile_approx(-F.col(value), 0.5 - margin, _BRACKET_ACCURACY),
-    )
-    clamped = F.greatest("_low", F.least("_high", value)).alias(value)
-    group = Window.partitionBy(*keys)
-    levels = (
-        bracketed.groupBy(*keys, clamped)
-        .count()
-        .withColumns(
-            {"_rank": F.sum("count").over(group.orderBy(value)), "_size": F.sum("count").over(group)}
-        )
-    )
-    lower = F.min(F.when(2 * F.col("_rank") >= F.col("_size"), F.col(value)))
-    upper = F.min(F.when(2 * F.col("_rank") > F.col("_size"), F.col(value)))
-    return levels.groupBy(*keys).agg(((lower + upper) / 2).alias(name))

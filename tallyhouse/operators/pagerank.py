@@ -48,20 +48,24 @@ def _with_residuals(entries: DataFrame, damping: float) -> DataFrame:
 
 
 def _settle_block(block: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
-    """Pass a block's residuals along its own edges until nothing worth passing is left."""
+    """Pass a block's residuals, or at first its restarts, along its own edges until next to nothing is left."""
     block = block.sort_values(_LEVEL, ignore_index=True)
     node = block["node"].factorize()[0]
     level = block.groupby(_LEVEL, sort=False).ngroup().to_numpy()
     contest_of_level = block.drop_duplicates(_LEVEL)["contest"].factorize()[0]
     lowest_level = np.searchsorted(contest_of_level, contest_of_level)
-    weight = damping * block["edge_weight"].to_numpy()
-    inflow, moving = block["inflow"].to_numpy(), block["residual"].to_numpy()
+    weight, inflow = block["edge_weight"].to_numpy(), block["inflow"].to_numpy()
+
+    def received(rank_of_node: np.ndarray) -> np.ndarray:
+        sent = np.bincount(level, rank_of_node[node] * weight)
+        sent_before = np.cumsum(sent) - sent
+        return (sent_before - sent_before[lowest_level])[level]
+
+    moving = block["residual"].to_numpy() if "residual" in block else received(np.ones(len(block)))
     while np.abs(moving).max() > tolerance / 10:
         inflow = inflow + moving
-        sent = np.bincount(level, np.bincount(node, moving)[node] * weight)
-        sent_before = np.cumsum(sent) - sent
-        moving = (sent_before - sent_before[lowest_level])[level]
-    return block.assign(inflow=inflow).drop(columns=["rank", "residual"])
+        moving = received(damping * np.bincount(node, moving))
+    return block.assign(inflow=inflow).drop(columns=["rank", "residual"], errors="ignore")
 
 
 def contest_pagerank(
@@ -73,14 +77,12 @@ def contest_pagerank(
     solution of ``rank = 1 + damping * inflow``, so that one is solved and scaled at the end. Contests that
     share nodes should have ``contest`` values that sort next to each other.
     """
-    entries = materialize(_blocked_entries(entries, block_entries), "pagerank")
+    measured = _blocked_entries(entries, block_entries)
+    schema = measured.schema
     while True:
-        measured = materialize(_with_residuals(entries, damping), "pagerank")
+        settled = measured.groupBy("block").applyInPandas(lambda block: _settle_block(block, damping, tolerance), schema)
+        measured = materialize(_with_residuals(materialize(settled, "pagerank"), damping), "pagerank")
         if measured.where(F.abs("residual") > tolerance * F.col("rank")).isEmpty():
             break
-        settled = measured.groupBy("block").applyInPandas(
-            lambda block: _settle_block(block, damping, tolerance), entries.schema
-        )
-        entries = materialize(settled, "pagerank")
     ranks = measured.groupBy("node").agg(F.max("rank").alias("rank"))
     return ranks.withColumn("rank", F.col("rank") / ranks.select(F.avg("rank")).scalar())

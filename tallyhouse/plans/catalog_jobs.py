@@ -18,6 +18,7 @@ from tallyhouse.catalog.search import (
     lookup_failures,
     page_failures,
 )
+from tallyhouse.concurrency import together
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.exports import append_failure_log, export_json, replace_table
 
@@ -42,28 +43,34 @@ def log_failures(failures: DataFrame, output: str) -> dict[str, int]:
     return by_stage
 
 
-def _report(matches: DataFrame, counters: DataFrame, failures: DataFrame, output: str) -> SearchReport:
-    totals = counters.agg(*(F.sum(name).alias(name) for name in COUNTERS)).fillna(0).first().asDict()
+def _publish(
+    search: CatalogSearch, matches: DataFrame, order: list, output: str, with_resources: bool
+) -> SearchReport:
+    """Export the matches, each search in order, and report the counters and failures."""
+    path = f"{output}/resources" if with_resources else f"{output}/datasets"
+    _, totals, failures = together(
+        matches.sparkSession,
+        lambda: export_json(matches, path, ["search_id", *order]),
+        lambda: search.counters(with_resources).agg(*(F.sum(name).alias(name) for name in COUNTERS)).fillna(0).first(),
+        lambda: log_failures(search.failures(), output),
+    )
     log.info("Catalog search: %s", totals)
-    return SearchReport(matches, totals, log_failures(failures, output))
+    return SearchReport(matches, totals.asDict(), failures)
 
 
 def search_datasets(search_responses: DataFrame, output: str, options: SearchOptions | None = None) -> SearchReport:
-    """Export the result datasets of saved searches to ``output/datasets`` as JSON, each search in order."""
+    """Export the result datasets of saved searches to ``output/datasets`` as JSON."""
     search = CatalogSearch(search_responses, options=options)
-    matches = search.datasets()
-    export_json(matches, f"{output}/datasets", ["search_id", "sort_rank"])
-    return _report(matches, search.counters(with_resources=False), search.failures(), output)
+    return _publish(search, search.datasets(), ["sort_rank"], output, with_resources=False)
 
 
 def search_resources(
     search_responses: DataFrame, detail_responses: DataFrame | None, output: str, options: SearchOptions | None = None
 ) -> SearchReport:
-    """Export the vote files of saved searches to ``output/resources`` as JSON, each search in order."""
+    """Export the vote files of saved searches to ``output/resources`` as JSON."""
     search = CatalogSearch(search_responses, detail_responses, options)
-    matches = search.resources()
-    export_json(matches, f"{output}/resources", ["search_id", *match_order("dataset_title"), "resource_position"])
-    return _report(matches, search.counters(), search.failures(), output)
+    order = [*match_order("dataset_title"), "resource_position"]
+    return _publish(search, search.resources(), order, output, with_resources=True)
 
 
 def complete_listed_packages(search_responses: DataFrame, detail_responses: DataFrame, output: str) -> DataFrame:

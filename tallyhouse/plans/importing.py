@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import together
 from tallyhouse.elections.normalize import CANDIDATES, ELECTION_YEARS, VOTES, mirror_one_kind_years
 from tallyhouse.elections.raw_files import malformed_records, stage_files
 from tallyhouse.elections.staging import year_tables
@@ -16,7 +17,7 @@ from tallyhouse.plans.unpack import DataFolder, UnpackReport
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.exports import replace_table
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.files import read_files
+from tallyhouse.sources.files import read_files, spread_files
 
 log = logging.getLogger(__name__)
 
@@ -76,12 +77,12 @@ def import_files(
 
     loaded, errors = _load_apart_on_failure(load, years)
     stored = year_tables(warehouse.tables()).where(F.col("table_year").isin(loaded))
-    warehouse.upsert_labels(stored)
-    counts = stored.groupBy("table_year").agg(
+    sizes = stored.groupBy("table_year").agg(
         F.count_if(F.col("origin") == VOTES), F.count_if(F.col("origin") == CANDIDATES), F.count("*")
     )
+    _, counts = together(warehouse.spark, lambda: warehouse.upsert_labels(stored), sizes.collect)
     reports = {year: YearReport(year, "kept") for year in years}
-    reports |= {year: YearReport(year, "imported", *rows) for year, *rows in counts.collect()}
+    reports |= {year: YearReport(year, "imported", *rows) for year, *rows in counts}
     reports |= {year: YearReport(year, "failed", error=error) for year, error in errors.items()}
     for report in reports.values():
         log.info("%s", report)
@@ -104,7 +105,7 @@ def import_folder(
     warehouse = Warehouse(spark, warehouse_path)
     data_folder = DataFolder(read_files(spark, folder), f"{warehouse.root}/unpacked")
     unpacked = data_folder.unpack()
-    files = data_folder.files()
+    files = spread_files(data_folder.files(), folder)
     if exclude:
         files = files.where(~F.col("file_path").rlike(exclude))
     return ImportReport(unpacked, import_files(files, warehouse, years, mirror_missing))

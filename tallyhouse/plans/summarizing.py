@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import together
 from tallyhouse.elections.normalize import ELECTION_YEARS
 from tallyhouse.elections.staging import named_rows, year_tables
 from tallyhouse.elections.summary import career_totals, reelection_summary, summary_columns, summary_order, top_candidates
@@ -39,8 +40,9 @@ def publish_summary(tables: DataFrame, table_path: str, export_path: str, databa
     summary.createOrReplaceTempView(VIEW_NAME)
     if database:
         spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{VIEW_NAME} AS SELECT * FROM parquet.`{table_path}`")
-    export_csv(summary, export_path, summary_order())
-    top_ten = top_candidates(summary).collect()
+    _, top_ten = together(
+        spark, lambda: export_csv(summary, export_path, summary_order()), top_candidates(summary).collect
+    )
     if not top_ten and year_tables(tables).isEmpty():
         log.warning("There are no staging tables, so the summary is empty.")
     for row in top_ten:

@@ -87,7 +87,8 @@ class DataFolder:
         Members replace files of the same path, and of two pending archives the one with the greater path wins.
         Members aren't unpacked further.
         """
-        present = self.delivered.select("file_path").union(self._index.read().select("file_path")).distinct()
+        delivered = self.delivered.select("file_path")
+        present = delivered.union(self._index.read().select("file_path").join(delivered, "file_path", "left_anti"))
         status = materialize(archive_status(self.delivered, present), "archives")
         is_pending = F.col("status") == "pending"
         damaged = self._extract(status.where(is_pending)).toDF("archive_path", "damage")

@@ -11,7 +11,7 @@ from tallyhouse.plans.unpack import DataFolder
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sinks.warehouse import LabelTable, Warehouse
 from tallyhouse.sources import archives
-from tallyhouse.sources.files import packed_files, read_files, with_digests
+from tallyhouse.sources.files import read_files, spread_files, with_digests
 from tallyhouse.sources.tables import read_table, table_path
 
 
@@ -19,6 +19,10 @@ def _data_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, "data_files"))
 
 
+def _files_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_files(_data_files(spark, data_dir), table_path(data_dir, "data_files"))
+
+
 def _stacked_records(spark: SparkSession, data_dir: str, mirror_missing: bool = False) -> DataFrame:
     votes, candidates = (read_table(spark, data_dir, name) for name in ("vote_records", "candidate_records"))
     return stack_records(votes, candidates, mirror_missing=mirror_missing)
@@ -40,28 +44,28 @@ def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each archive is corrupt, pending or unpacked, and how much it holds."""
-    present = read_table(spark, data_dir, "data_files")
-    return archives.archive_status(_data_files(spark, data_dir), present).drop("error")
+    files = _data_files(spark, data_dir)
+    return archives.archive_status(files, present=files).drop("error")
 
 
 def classify_data_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files hold votes or candidates of which year, and which the import would ignore."""
-    return raw_files.classify_files(packed_files(read_table(spark, data_dir, "data_files")))
+    return raw_files.classify_files(_data_files(spark, data_dir))
 
 
 def resolve_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which header supplies name, votes and outcome in each loose file."""
-    return raw_files.file_layouts(_data_files(spark, data_dir))
+    return raw_files.file_layouts(_files_to_parse(spark, data_dir))
 
 
 def header_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which CSV columns appear in, stay in or vanish from each year's files."""
-    return raw_files.header_drift(_data_files(spark, data_dir))
+    return raw_files.header_drift(_files_to_parse(spark, data_dir))
 
 
 def quarantine_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the CSV records that the import drops or pads."""
-    return quarantine_malformed(_data_files(spark, data_dir), scratch_folder(spark, "quarantine"))
+    return quarantine_malformed(_files_to_parse(spark, data_dir), scratch_folder(spark, "quarantine"))
 
 
 def normalize_vote_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import together
 from tallyhouse.elections import summary
 from tallyhouse.elections.staging import table_year
 from tallyhouse.plans import summarizing
@@ -27,9 +28,12 @@ def build_reelection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_and_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary after importing the data folder into a copy of the existing warehouse."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.replace_tables(read_table(spark, data_dir, "staging_rows"))
-    warehouse.party_labels.create_from(read_table(spark, data_dir, "party_labels"))
-    warehouse.candidate_labels.create_from(read_table(spark, data_dir, "candidate_labels"))
+    together(
+        spark,
+        lambda: warehouse.replace_tables(read_table(spark, data_dir, "staging_rows")),
+        lambda: warehouse.party_labels.create_from(read_table(spark, data_dir, "party_labels")),
+        lambda: warehouse.candidate_labels.create_from(read_table(spark, data_dir, "candidate_labels")),
+    )
     imported, summarized = summarizing.import_and_summarize(
         spark, table_path(data_dir, "data_files"), warehouse.root, scratch_folder(spark, "export")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import paths
-from tallyhouse.operators.groups import number_stretches
+from tallyhouse.operators.windows import number_stretches
 
 # Standard CSV in which padding, quotes and line breaks of values survive.
 _CSV_OPTIONS = {

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import paths
+from tallyhouse.concurrency import together
 from tallyhouse.elections.normalize import STAGING_COLUMNS, STAGING_SCHEMA
 from tallyhouse.elections.staging import TABLE_PREFIX, typed_tables, year_of_table
 from tallyhouse.sinks.insert_only import InsertOnlyTable
@@ -76,5 +77,4 @@ class Warehouse:
 
     def upsert_labels(self, rows: DataFrame) -> None:
         """Add the unseen parties and names of staging rows to the label tables, creating them if absent."""
-        self.party_labels.upsert(rows)
-        self.candidate_labels.upsert(rows)
+        together(self.spark, lambda: self.party_labels.upsert(rows), lambda: self.candidate_labels.upsert(rows))

@@ -61,7 +61,7 @@ def _is_packed(folder: str) -> bool:
 def read_files(spark: SparkSession, folder: str, inline_bytes: int = INLINE_BYTES) -> DataFrame:
     """The files of a folder. Spark's listing of a directory leaves out empty and hidden files."""
     if _is_packed(folder):
-        return packed_files(spread(spark.read.schema(SCHEMAS["data_files"]).parquet(folder), folder))
+        return packed_files(spark.read.schema(SCHEMAS["data_files"]).parquet(folder))
     return _tree_files(spark, spark.read, folder, inline_bytes)
 
 
@@ -70,13 +70,18 @@ def stream_files(
 ) -> DataFrame:
     """The files of a folder as they arrive."""
     if _is_packed(folder):
-        return packed_files(spread(stream_parquet(spark, folder, SCHEMAS["data_files"], files_per_batch), folder))
+        return packed_files(stream_parquet(spark, folder, SCHEMAS["data_files"], files_per_batch))
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _tree_files(spark, reader, folder, inline_bytes)
 
 
+def spread_files(files: DataFrame, folder: str) -> DataFrame:
+    """Files of a folder, ready to be parsed on all cores even if it is packed into a single small table."""
+    return spread(files, folder) if _is_packed(folder) else files
+
+
 def _locate(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
 
