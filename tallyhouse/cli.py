@@ -15,8 +15,10 @@ from tallyhouse.plans import catalog_jobs
 from tallyhouse.plans.discovery import discover_links
 from tallyhouse.plans.importing import import_folder
 from tallyhouse.plans.summarizing import summarize_warehouse
+from tallyhouse.plans.unpack import DataFolder
 from tallyhouse.queries import all_queries
 from tallyhouse.session import get_session
+from tallyhouse.sinks.exports import export_files
 from tallyhouse.sinks.link_queue import LinkQueue
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.files import read_files, stream_files
@@ -46,6 +48,14 @@ def _import(spark: SparkSession, args: Namespace) -> None:
     report.raise_for_failed_years()
 
 
+def _unpack(spark: SparkSession, args: Namespace) -> None:
+    """Unpack a data folder's pending archives into the warehouse; with --into, as plain files too."""
+    folder = DataFolder(read_files(spark, args.folder), Warehouse(spark, args.warehouse).unpacked_path)
+    folder.unpack()
+    if args.into:
+        export_files(folder.files().dropna(subset="from_archive"), args.into)
+
+
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Copy the staging_raw_YEAR tables of a catalog database into a warehouse."""
     Warehouse(spark, args.warehouse).replace_tables(read_year_tables(spark, args.database))
@@ -129,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("--exclude", help="a regular expression for paths to leave out")
     importing.add_argument("--mirror-missing", action="store_true", help="double years with one kind of rows")
     importing.add_argument("--export", help="the folder for the summary's CSV export")
+    command("unpack", _unpack, "--folder", "--warehouse").add_argument("--into", help="a folder for the members")
     command("adopt", _adopt, "--database", "--warehouse")
     summarizing = command("summarize", _summarize, "--warehouse", "--export")
     summarizing.add_argument("--database", help="a catalog database for a permanent view")

@@ -56,9 +56,10 @@ def election_files(files: DataFrame, years: Sequence[int] | None = None) -> Data
     return matched if years is None else matched.where(F.col("ano").isin(*years))
 
 
-def classify_files(files: DataFrame, years: Sequence[int] = ELECTION_YEARS) -> DataFrame:
+def classify_files(files: DataFrame, years: Sequence[int] = ELECTION_YEARS, keep: Sequence[str] = ()) -> DataFrame:
     """Every file's kind and year, 'other' if it has none, and whether an import of ``years`` would read it."""
-    return files.select("file_path", "size_bytes", F.inline_outer(_roles())).select(
+    return files.select("*", F.inline_outer(_roles())).select(
+        *keep,
         "file_path",
         F.coalesce("kind", F.lit("other")).alias("kind"),
         "ano",

@@ -20,6 +20,13 @@ def year_of_table(name: str) -> int | None:
     return int(match[1]) if match else None
 
 
+def table_of_year(year: Column) -> Column:
+    """The name of a year's staging table; an error for a year that doesn't fit four digits."""
+    digits = F.when(year.between(0, 9999), F.lpad(year.cast("string"), 4, "0"))
+    unfit = F.when(year.isNotNull(), F.raise_error(F.concat(F.lit("No staging table can hold the year "), year)))
+    return F.concat(F.lit(TABLE_PREFIX), F.coalesce(digits, unfit))
+
+
 def _is_year_table() -> Column:
     name = F.col("table_name")
     # The prefix alone can be pushed down to a Parquet scan.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.elections.careers import TERM_YEARS
 from tallyhouse.elections.staging import seated_rows
 from tallyhouse.operators.groups import with_group_totals
+from tallyhouse.scratch import materialize
 
 
 def _observations(tables: DataFrame) -> DataFrame:
@@ -18,10 +19,11 @@ def _observations(tables: DataFrame) -> DataFrame:
         .agg(F.sum(F.when(F.col("turno") == 1, F.col("votes"))).alias("votes"), F.bool_or("won").alias("won"))
     )
     last_term = Window.partitionBy(*seat).orderBy(F.col("year").cast("bigint")).rangeBetween(-TERM_YEARS, -TERM_YEARS)
-    fields = with_group_totals(runs, ["year", "cargo", "unit"], race_votes=F.sum("votes"), field=F.count("votes"))
+    race = ["year", "cargo", "unit"]
+    entries = runs.select(*race, "votes", F.bool_or("won").over(last_term).eqNullSafe(True).alias("incumbent"))
     return (
-        fields.withColumn("incumbent", F.bool_or("won").over(last_term).eqNullSafe(True))
-        .where(F.col("votes").isNotNull() & (F.col("race_votes") > 0))
+        with_group_totals(materialize(entries.dropna(), "entries"), race, race_votes=F.sum("votes"), field=F.count("*"))
+        .where(F.col("race_votes") > 0)
         .select("cargo", (F.col("votes") / F.col("race_votes")).alias("share"), "incumbent", "field")
     )
 

@@ -87,10 +87,14 @@ class SplitWindows(Windows):
     def number(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
         """One range-partitioned sort, whose partitions are the stretches."""
         placed = rows.orderBy(*self.keys, *order).withColumns(
-            {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+            {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
         # Range boundaries are sampled, so the sorted rows are stored before they are read twice.
-        return number_stretches(materialize(placed, "sorted"), self.keys, "_part", "_serial", name)
+        placed, stretch = materialize(placed, "sorted"), self._stretches().keys
+        rows_before = F.sum(F.count("*")).over(self.group.orderBy("_block").rowsBetween(*_BEFORE))
+        shifts = placed.groupBy(stretch).agg((F.coalesce(rows_before, F.lit(0)) + 1 - F.min("_serial")).alias(name))
+        numbered = attach(placed, shifts, stretch).withColumn(name, F.col(name) + F.col("_serial"))
+        return numbered.drop("_block", "_serial")
 
     def running_totals(self, rows: DataFrame, order: str, block: Column, **values: Column) -> DataFrame:
         """Each stretch is summed by itself and then shifted by the totals of the stretches before it."""
@@ -111,15 +115,6 @@ class SplitWindows(Windows):
         return local.withColumn(name, F.coalesce(name, "_facing")).drop("_block", "_facing")
 
 
-def number_stretches(rows: DataFrame, keys: Sequence[str], stretch: str, serial: str, name: str) -> DataFrame:
-    """Number each group's rows from 1, given ordered stretches within which ``serial`` is consecutive."""
-    earlier = Window.partitionBy(*keys).orderBy(stretch).rowsBetween(*_BEFORE)
-    rows_before = F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0))
-    shifts = rows.groupBy(*keys, stretch).agg((rows_before + 1 - F.min(serial)).alias(name))
-    numbered = attach(rows, shifts, [*keys, stretch]).withColumn(name, F.col(name) + F.col(serial))
-    return numbered.drop(stretch, serial)
-
-
 def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Windows], DataFrame]) -> DataFrame:
     """Apply ``compute`` to the ordinary groups and to the hot ones, each with the windows that suit them.
 

@@ -24,12 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it doesn't exist."""
+def children(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, if it exists. Each costs a call into the JVM, so they come lazily."""
     file_system, hadoop_path = _resolve(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    listing = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
+    return (status.getPath().getName() for status in listing)
 
 
 def footprint(spark: SparkSession, path: str) -> tuple[int, int]:

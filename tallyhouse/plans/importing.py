@@ -103,7 +103,7 @@ def import_folder(
     expression for paths to leave out. ``mirror_missing`` doubles years that have only one kind of rows.
     """
     warehouse = Warehouse(spark, warehouse_path)
-    data_folder = DataFolder(read_files(spark, folder), f"{warehouse.root}/unpacked")
+    data_folder = DataFolder(read_files(spark, folder), warehouse.unpacked_path)
     unpacked = data_folder.unpack()
     files = spread_files(data_folder.files(), folder)
     if exclude:

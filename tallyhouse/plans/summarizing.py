@@ -56,7 +56,7 @@ def summarize_warehouse(
     """:func:`publish_summary` for all staging tables of a warehouse, which also keeps the summary."""
     warehouse = Warehouse(spark, warehouse_path)
     log.info("Staged years: %s", warehouse.staged_years())
-    return publish_summary(warehouse.tables(), f"{warehouse.root}/reelection_summary", export_path, database)
+    return publish_summary(warehouse.tables(), warehouse.summary_path, export_path, database)
 
 
 def import_and_summarize(

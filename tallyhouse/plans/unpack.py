@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import together
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.batch_table import BatchTable, UpsertTable
+from tallyhouse.sinks.exports import replace_table
 from tallyhouse.sources.archives import archive_status, damaged_archives, extract_members, is_archive, without_damaged
 from tallyhouse.sources.files import INLINE_BYTES
 
@@ -63,23 +65,37 @@ class DataFolder:
         members = self._members.read().join(current, _MEMBER, "left_semi").drop("run", "error")
         return untouched.unionByName(members, allowMissingColumns=True)
 
-    def _extract(self, pending: DataFrame) -> DataFrame:
-        """Unpack archives whole and return those that turned out to be damaged."""
+    def _extract(self, pending: DataFrame, run: int) -> DataFrame:
+        """Store all members of the pending archives, and return them."""
         shares = F.greatest(F.lit(1), F.least("members", F.ceil(F.col("member_bytes") / SHARE_BYTES)))
         work = pending.select(F.col("archive_path").alias("file_path"), shares.alias("shares"))
         archives = (
             self.delivered.where(is_archive())
             .join(work, "file_path")
             .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-            .repartition(self.delivered.sparkSession.sparkContext.defaultParallelism, "file_path", "share")
+            .repartition("file_path", "share")
         )
-        run = self._members.next_batch()
         members = extract_members(archives, f"{self.store}/large", self.inline_bytes)
         self._members.write(members.withColumn("run", F.lit(run)), run)
-        extracted = self._members.read_batch(run)
-        winners = without_damaged(extracted).groupBy("file_path", "run").agg(F.max("from_archive").alias("from_archive"))
+        return self._members.read_batch(run)
+
+    def _publish(self, extracted: DataFrame, run: int) -> None:
+        """Enter into the index which archive supplies each path, and which delivery it replaces."""
+        supplier = F.max("from_archive").alias("from_archive")
+        winners = without_damaged(extracted).groupBy("file_path", "run").agg(supplier)
         self._index.write(winners.join(self._deliveries().toDF("file_path", "replaced"), "file_path", "left"), run)
-        return damaged_archives(extracted)
+
+    def _report(self, status: DataFrame, extracted: DataFrame) -> UnpackReport:
+        error = F.coalesce("error", "damage")
+        outcome = F.when(error.isNotNull(), "corrupt").when(F.col("status") == "pending", "unpacked")
+        outcomes = status.join(damaged_archives(extracted).toDF("archive_path", "damage"), "archive_path", "left")
+        path = f"{self.store}/report"
+        archives = replace_table(
+            outcomes.select("archive_path", outcome.otherwise("skipped").alias("outcome"), error.alias("error")), path
+        )
+        counts = dict(archives.groupBy("outcome").count().collect())
+        log.log(logging.WARNING if "corrupt" in counts else logging.INFO, "Archives: %s; see %s", counts, path)
+        return UnpackReport(archives, counts)
 
     def unpack(self) -> UnpackReport:
         """Unpack every top-level archive that has a member the folder lacks, going on past corrupt ones.
@@ -90,13 +106,9 @@ class DataFolder:
         delivered = self.delivered.select("file_path")
         present = delivered.union(self._index.read().select("file_path").join(delivered, "file_path", "left_anti"))
         status = materialize(archive_status(self.delivered, present), "archives")
-        is_pending = F.col("status") == "pending"
-        damaged = self._extract(status.where(is_pending)).toDF("archive_path", "damage")
-        error = F.coalesce("error", "damage")
-        outcome = F.when(error.isNotNull(), "corrupt").when(is_pending, "unpacked").otherwise("skipped")
-        archives = status.join(damaged, "archive_path", "left").select(
-            "archive_path", outcome.alias("outcome"), error.alias("error")
+        run = self._members.next_batch()
+        extracted = self._extract(status.where(F.col("status") == "pending"), run)
+        _, report = together(
+            status.sparkSession, lambda: self._publish(extracted, run), lambda: self._report(status, extracted)
         )
-        counts = dict(archives.groupBy("outcome").count().collect())
-        log.log(logging.WARNING if "corrupt" in counts else logging.INFO, "Archives: %s", counts)
-        return UnpackReport(archives, counts)
+        return report

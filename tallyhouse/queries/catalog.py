@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog.downloads import files_to_import
+from tallyhouse.catalog.downloads import files_to_import, importer_searches, offered_files
 from tallyhouse.catalog.history import resource_history
 from tallyhouse.catalog.paging import flatten_pages
 from tallyhouse.catalog.resources import searchable_resources
@@ -71,6 +71,11 @@ def catalog_resource_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return resource_history(parse_pages(_searches(spark, data_dir)))
 
 
+def catalog_offered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ZIP and CSV files that the importer's searches offer, each with its first offer."""
+    return offered_files(parse_pages(importer_searches(_searches(spark, data_dir))))
+
+
 def plan_missing_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the files that the importer's searches offer and the data folder lacks."""
     files = read_table(spark, data_dir, "data_files")

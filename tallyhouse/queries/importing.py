@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.elections import raw_files
 from tallyhouse.elections.normalize import STAGING_COLUMNS, normalize_candidates, normalize_votes, stack_records
+from tallyhouse.elections.staging import year_tables
 from tallyhouse.plans.corrections import CurrentResults
 from tallyhouse.plans.importing import import_folder, load_release, quarantine_malformed
 from tallyhouse.plans.unpack import DataFolder
@@ -48,6 +49,12 @@ def archive_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.archive_status(files, present=files).drop("error")
 
 
+def list_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of every readable archive, with the kind and year that their names stand for."""
+    members = archives.archive_members(_data_files(spark, data_dir)).dropna(subset="file_path")
+    return raw_files.classify_files(members, keep=["archive_path"])
+
+
 def classify_data_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files hold votes or candidates of which year, and which the import would ignore."""
     return raw_files.classify_files(_data_files(spark, data_dir))
@@ -86,7 +93,7 @@ def stack_votes_and_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_staging_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's fate when the vote records are loaded over the existing staging tables."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.replace_tables(read_table(spark, data_dir, "staging_rows"))
+    warehouse.replace_tables(year_tables(read_table(spark, data_dir, "staging_rows")))
     return load_release(warehouse, normalize_votes(read_table(spark, data_dir, "vote_records")))
 
 

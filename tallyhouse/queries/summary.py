@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import together
 from tallyhouse.elections import summary
-from tallyhouse.elections.staging import table_year
+from tallyhouse.elections.staging import table_of_year, table_year
 from tallyhouse.plans import summarizing
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sinks.exports import export_csv, read_csv_export
@@ -55,8 +55,9 @@ def merge_year_into_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_table(spark, data_dir, "staging_rows")
     latest = tables.select("table_name").distinct().agg(F.max(table_year())).first()[0]
     stored = summarizing.StoredSummary(spark, scratch_folder(spark, "summary"))
-    stored.merge(tables.where(table_year() != latest))
-    stored.merge(tables.where(table_year() == latest))
+    is_latest = F.col("table_name") == table_of_year(F.lit(latest).cast("int"))
+    stored.merge(tables.where(~is_latest))
+    stored.merge(tables.where(is_latest))
     return stored.changes_by(latest)
 
 

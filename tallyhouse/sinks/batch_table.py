@@ -6,7 +6,9 @@ a replayed batch changes nothing, and an interrupted one stays invisible.
 """
 
 import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +19,16 @@ from tallyhouse.sources.tables import empty_table
 
 SNAPSHOT_INTERVAL = 24
 
-_FOLDER_NAME = re.compile(r"part=(batch|snapshot)-([0-9]+)")
+_FOLDER_NAME = re.compile(r"part=(batch|snapshot)-([0-9]+)-[0-9a-f]+")
 _COMPLETE = "_COMPLETE"
 
 
+class _Part(NamedTuple):
+    number: int
+    kind: str
+    folder: str
+
+
 class BatchTable:
     """A table of numbered batches, with one writer at a time.
 
@@ -46,23 +54,24 @@ class BatchTable:
         self.snapshot_interval = snapshot_interval
         self.partition_by = list(partition_by)
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/part={kind}-{number}"
-
-    def _is_complete(self, folder: str) -> bool:
-        return paths.exists(self.spark, f"{folder}/{_COMPLETE}")
-
-    def _parts(self, before: int | None = None) -> dict[int, str]:
-        """The complete folders to read, by number: the latest snapshot and the batches after it."""
-        names = map(_FOLDER_NAME.fullmatch, paths.children(self.spark, self.path))
-        listed = [(int(name[2]), name[1]) for name in names if name]
-        parts = {}
-        for number, kind in sorted(listed, reverse=True):
-            if (before is None or number < before) and self._is_complete(self._folder(kind, number)):
-                parts[number] = self._folder(kind, number)
-                if kind == "snapshot":
+    def _complete_parts(self) -> Iterator[_Part]:
+        """The completely written folders, newest first; a snapshot comes before the batch that it ends with."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, paths.children(self.spark, self.path)))
+        parts = sorted((_Part(int(name[2]), name[1], f"{self.path}/{name[0]}") for name in names), reverse=True)
+        return (part for part in parts if paths.exists(self.spark, f"{part.folder}/{_COMPLETE}"))
+
+    def _batch_folder(self, batch_id: int) -> str | None:
+        return next((part.folder for part in self._complete_parts() if part[:2] == (batch_id, "batch")), None)
+
+    def _live_folders(self, before: int | None = None) -> list[str]:
+        """The latest snapshot and the batches after it."""
+        folders = []
+        for part in self._complete_parts():
+            if before is None or part.number < before:
+                folders.append(part.folder)
+                if part.kind == "snapshot":
                     break
-        return parts
+        return folders
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -70,32 +79,35 @@ class BatchTable:
         schema = StructType.fromDDL(self.schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(schema.names)
 
-    def _store(self, rows: DataFrame, folder: str) -> None:
-        rows.write.mode("overwrite").partitionBy(self.partition_by).parquet(folder)
+    def _store(self, rows: DataFrame, kind: str, number: int) -> None:
+        # Every attempt has its own folder, so nothing is ever overwritten.
+        folder = f"{self.path}/part={kind}-{number}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(self.partition_by).parquet(folder)
         paths.touch(self.spark, f"{folder}/{_COMPLETE}")
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch; 0 for a new table."""
-        return max(self._parts(), default=-1) + 1
+        return next((part.number + 1 for part in self._complete_parts()), 0)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it is stored already. Batch numbers must not decrease."""
         if batch_id < self.next_batch():
+            if self._batch_folder(batch_id) is None:
+                raise ValueError(f"Batch {batch_id} is older than those in {self.path}.")
             # A stream's state is saved only when its batch is computed, also on a replay.
             rows.write.format("noop").mode("append").save()
             return
-        self._store(rows, self._folder("batch", batch_id))
-        folders = list(self._parts().values()) if self.merge else []
-        if len(folders) > self.snapshot_interval:
-            self._store(self.merge(self._load(folders)), self._folder("snapshot", batch_id))
+        self._store(rows, "batch", batch_id)
+        if self.merge and len(folders := self._live_folders()) > self.snapshot_interval:
+            self._store(self.merge(self._load(folders)), "snapshot", batch_id)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one stored batch."""
-        return self._load([self._folder("batch", batch_id)])
+        return self._load([self._batch_folder(batch_id)])
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The merged table, optionally as it was ``before`` a batch and only for the rows of some ``keys``."""
-        folders = list(self._parts(before).values())
+        folders = self._live_folders(before)
         rows = self._load(folders)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")

@@ -1,16 +1,21 @@
-"""Result tables, sorted CSV and JSON exports, and failure logs.
+"""Result tables, sorted CSV and JSON exports, plain files and failure logs.
 
 An export is a folder of part files that are in order when read by name, so no task writes all of it.
 """
 
+import shutil
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import paths
-from tallyhouse.operators.windows import number_stretches
+from tallyhouse.operators.expand import expand_rows
+from tallyhouse.operators.windows import SplitWindows
+from tallyhouse.sources.archives import member_path
+from tallyhouse.sources.files import create_file, open_file
 
 # Standard CSV in which padding, quotes and line breaks of values survive.
 _CSV_OPTIONS = {
@@ -50,7 +55,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     placed = records.withColumns(
         {"_file": F.struct(part, "_metadata.file_name"), "_serial": F.monotonically_increasing_id()}
     )
-    return number_stretches(placed, [], "_file", "_serial", "line_no")
+    numbered = SplitWindows([]).running_totals(placed, "_serial", F.col("_file"), line_no=F.lit(1))
+    return numbered.drop("_file", "_serial")
 
 
 def export_json(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
@@ -58,6 +64,19 @@ def export_json(rows: DataFrame, path: str, order: Sequence[Column | str]) -> No
     _replacing_writer(rows.orderBy(*order), path, ".json").json(path, ignoreNullFields=False)
 
 
+def _copy_file(folder: str, file_path: str, content: bytes | None, location: str | None) -> list[tuple]:
+    target = f"{folder}/{member_path(file_path)}"
+    with open_file(content, location) as source, create_file(target) as copy:
+        shutil.copyfileobj(source, copy)
+    return [(target,)]
+
+
+def export_files(files: DataFrame, folder: str) -> int:
+    """Write rows of files as real files below a folder, never outside it, and return their number."""
+    copy = partial(_copy_file, paths.qualified(files.sparkSession, folder))
+    return expand_rows(files, ["file_path"], ["file_path", "content", "location"], copy, "target string").count()
+
+
 def append_failure_log(failures: DataFrame, path: str, generated_at: datetime | None = None) -> None:
     """Add one run's failures to a JSON Lines log, stamped with the time at which they were logged."""
     stamp = F.lit((generated_at or datetime.now(UTC)).isoformat()).alias("generated_at")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse import paths
 from tallyhouse.concurrency import together
 from tallyhouse.elections.normalize import STAGING_COLUMNS, STAGING_SCHEMA
-from tallyhouse.elections.staging import TABLE_PREFIX, typed_tables, year_of_table
+from tallyhouse.elections.staging import TABLE_PREFIX, table_of_year, typed_tables, year_of_table
 from tallyhouse.sinks.insert_only import InsertOnlyTable
 from tallyhouse.sources.tables import empty_table
 
@@ -37,11 +37,14 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.party_labels = LabelTable(spark, f"{self.root}/party_labels", "party_label", "partido")
         self.candidate_labels = LabelTable(spark, f"{self.root}/candidate_labels", "candidate_label", "nome")
+        self.unpacked_path = f"{self.root}/unpacked"
+        self.summary_path = f"{self.root}/reelection_summary"
         self._staging = f"{self.root}/staging"
 
-    def _year_files(self) -> dict[int, list[str]]:
-        folder = f"{self._staging}/{_PARTITION}{TABLE_PREFIX}"
-        return {year: paths.children(self.spark, f"{folder}{year:04d}") for year in self.staged_years()}
+    def _some_file(self, year: int) -> str:
+        folder = f"{self._staging}/{_PARTITION}{TABLE_PREFIX}{year:04d}"
+        names = (name for name in paths.children(self.spark, folder) if name.endswith(".parquet"))
+        return f"{folder}/{next(names, 'none')}"
 
     def _partitions(self) -> list[str]:
         return [name for name in paths.children(self.spark, self._staging) if name.startswith(_PARTITION)]
@@ -49,7 +52,7 @@ class Warehouse:
     def staged_years(self) -> list[int]:
         """The years that have a staging table."""
         years = (year_of_table(name.removeprefix(_PARTITION)) for name in self._partitions())
-        return [year for year in years if year is not None]
+        return sorted(year for year in years if year is not None)
 
     def tables(self) -> DataFrame:
         """The rows of all tables: ``table_name``, the staging columns and, if it is known, ``origin``."""
@@ -69,11 +72,11 @@ class Warehouse:
 
     def replace_years(self, rows: DataFrame) -> list[int]:
         """Replace or create the table of each year that has staging rows, and return those years."""
-        before = self._year_files()
-        name = F.concat(F.lit(TABLE_PREFIX), F.format_string("%04d", "ano"))
-        self.replace_tables(rows.withColumn("table_name", name))
+        old_files = {year: self._some_file(year) for year in self.staged_years()}
+        self.replace_tables(rows.withColumn("table_name", table_of_year(F.col("ano"))))
         # Every job names its files anew, which tells the replaced years without computing the rows twice.
-        return [year for year, files in self._year_files().items() if files != before.get(year)]
+        kept = {year for year, path in old_files.items() if paths.exists(self.spark, path)}
+        return [year for year in self.staged_years() if year not in kept]
 
     def upsert_labels(self, rows: DataFrame) -> None:
         """Add the unseen parties and names of staging rows to the label tables, creating them if absent."""

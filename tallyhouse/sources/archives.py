@@ -15,9 +15,14 @@ from tallyhouse import paths
 from tallyhouse.operators.expand import expand_rows
 from tallyhouse.sources.files import INLINE_BYTES, create_file, open_file
 
-# What damaged, truncated or encrypted archives raise. Storage errors aren't among them: those fail the task,
-# which Spark then retries.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OverflowError, RuntimeError, ValueError)
+
+def _damage(content: bytes | None) -> tuple[type[Exception], ...]:
+    """What a damaged, truncated or encrypted archive raises.
+
+    For an archive that is streamed, an ``OSError`` may be the storage's. That fails the task, so Spark retries it.
+    """
+    errors = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OverflowError, RuntimeError, ValueError)
+    return errors if content is None else (*errors, OSError)
 
 
 def is_archive() -> Column:
@@ -41,7 +46,7 @@ def _list_members(content: bytes | None, location: str | None) -> list[tuple]:
     try:
         with open_file(content, location) as stream, zipfile.ZipFile(stream) as archive:
             members = [(member_path(entry.filename), entry.file_size, None) for entry in _file_entries(archive)]
-    except _DAMAGE as error:
+    except _damage(content) as error:
         return [(None, None, repr(error))]
     return members or [(None, 0, None)]
 
@@ -90,7 +95,7 @@ def _extract(
                 with archive.open(entry) as source, create_file(spilled) as target:
                     shutil.copyfileobj(source, target, 1 << 20)
                 yield path, entry.file_size, None, spilled, None
-    except _DAMAGE as error:
+    except _damage(content) as error:
         yield None, None, None, None, repr(error)
 
 

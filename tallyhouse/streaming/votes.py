@@ -76,6 +76,10 @@ def _sum_hours(hours: DataFrame) -> DataFrame:
     return hours.groupBy(_STATE_HOUR).agg(*(F.sum(name).alias(name) for name in ("records", "zones", "votes")))
 
 
+def _first_reports(zones: DataFrame) -> DataFrame:
+    return zones.where(F.col("zones") == 1)
+
+
 class CountProgress:
     """The records, distinct zones and votes that each state published per hour; late records update their hour.
 
@@ -86,12 +90,13 @@ class CountProgress:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         schema = "sg_uf string, window_start timestamp_ntz, records bigint, zones bigint, votes bigint"
-        self._zones = BatchTable(spark, f"{path}/zones", f"{schema}, cd_municipio bigint, nr_zona int")
+        self._zones = BatchTable(spark, f"{path}/zones", f"{schema}, cd_municipio bigint, nr_zona int", _first_reports)
         self._hours = BatchTable(spark, f"{path}/hours", schema, _sum_hours)
 
     def _write_batch(self, records: DataFrame, batch_id: int) -> None:
         key = [*_STATE_HOUR, *ZONE]
-        counted = self._zones.read(before=batch_id).where("zones = 1").select(*key, F.lit(True).alias("counted"))
+        stored = self._zones.read(before=batch_id, keys=records.select(_STATE_HOUR).distinct())
+        counted = _first_reports(stored).select(*key, F.lit(True).alias("counted"))
         is_new = F.col("counted").isNull() & F.col("cd_municipio").isNotNull() & F.col("nr_zona").isNotNull()
         zones = (
             records.groupBy(key)

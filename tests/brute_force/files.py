@@ -108,6 +108,18 @@ def archive_status(data_dir: str) -> list[dict]:
     return rows
 
 
+def list_archive_members(data_dir: str) -> list[dict]:
+    return [
+        {"archive_path": path, "file_path": entry.filename, "kind": kind, "ano": year}
+        | {"size_bytes": entry.file_size, "imported": year in range(2002, 2027, 4)}
+        for path, content in _folder(data_dir).items()
+        if _is_archive(path) and zipfile.is_zipfile(io.BytesIO(content))
+        for entry in zipfile.ZipFile(io.BytesIO(content)).infolist()
+        if not entry.is_dir()
+        for kind, year in roles(entry.filename) or [("other", None)]
+    ]
+
+
 def import_election_years(data_dir: str) -> list[dict]:
     return [row for path, (_, content) in _unpacked(data_dir).items() for row in staged_rows(path, content)]
 
@@ -160,7 +172,7 @@ def resolve_file_layouts(data_dir: str) -> list[dict]:
     return rows
 
 
-def quarantine_malformed_records(data_dir: str) -> list[dict]:
+def malformed_records(data_dir: str) -> list[dict]:
     parsed = {path: records(content) for path, content in _folder(data_dir).items() if roles(path)}
     return [
         {

@@ -1,7 +1,7 @@
 """The Spark session and the input tables that the tests share."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -49,3 +49,21 @@ def data_dir(request, sample_dir, awkward_dir) -> str:
 def table(spark) -> Callable[[str, list[dict]], DataFrame]:
     """Builds an input table from a few rows."""
     return lambda name, rows: spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
+@pytest.fixture
+def settings(spark) -> Iterator[Callable[[dict], None]]:
+    """Changes session settings for one test."""
+    earlier = {}
+
+    def change(values: dict) -> None:
+        for key, value in values.items():
+            earlier.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

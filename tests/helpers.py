@@ -1,6 +1,7 @@
 """Building small tables and comparing rows."""
 
 import io
+import json
 import zipfile
 from collections.abc import Iterable
 from pathlib import Path
@@ -84,3 +85,16 @@ def zip_bytes(members: dict[str, bytes], compression: int = zipfile.ZIP_DEFLATED
         for path, content in members.items():
             archive.writestr(path, content)
     return buffer.getvalue()
+
+
+def write_files(folder: Path, contents: dict[str, bytes]) -> str:
+    """A directory tree with these files."""
+    for path, content in contents.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
+
+
+def json_lines(folder: Path) -> list[dict]:
+    """The records of a JSON export, in the order of its files."""
+    return [json.loads(line) for part in sorted(folder.glob("*.json")) for line in part.read_bytes().splitlines()]
