@@ -47,8 +47,8 @@ def returning_names(vote_records: DataFrame) -> DataFrame:
         F.inline("earlier"), "year_b", "sketch"
     )
     either = F.theta_sketch_estimate(F.theta_union("earlier_sketch", "sketch", SKETCH_BITS))
-    both = F.theta_sketch_estimate(F.theta_intersection("earlier_sketch", "sketch"))
-    return pairs.select("year_a", "year_b", either.alias("names_in_either"), F.least(both, either).alias("names_in_both"))
+    both = F.least(either, F.theta_sketch_estimate(F.theta_intersection("earlier_sketch", "sketch")))
+    return pairs.select("year_a", "year_b", either.alias("names_in_either"), both.alias("names_in_both"))
 
 
 def zone_vote_quantiles(vote_records: DataFrame, accuracy: int = 2000) -> DataFrame:
@@ -70,7 +70,8 @@ def top_vote_getters(vote_records: DataFrame, min_share: float = 0.01, error: fl
     weights = _named(vote_records).select(
         F.col("ano_eleicao").alias("group"), F.col("name").alias("item"), vote_count("qt_votos").alias("weight")
     )
-    return heavy_hitters(weights, min_share, error).toDF("ano_eleicao", "candidate_label", "estimated_votes", "year_votes")
+    heavy = heavy_hitters(weights, min_share, error)
+    return heavy.toDF("ano_eleicao", "candidate_label", "estimated_votes", "year_votes")
 
 
 def quick_count(vote_records: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:

@@ -5,7 +5,7 @@ races of a name, is quadratic in the largest of them. So each cycle is followed
 degree (Chiba and Nishizeki, 1985): a crowded race or a very common name is then never passed *through*.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.elections.races import race_entries
@@ -56,9 +56,13 @@ def repeat_rivals(tables: DataFrame) -> DataFrame:
     def entries_as(role: str) -> DataFrame:
         return entries.select(F.col("name.label").alias(role), "race", F.col("votes").alias(f"{role}_votes"))
 
-    meetings = _rival_pairs(entries).join(entries_as("rarer"), "rarer").join(entries_as("commoner"), ["commoner", "race"])
-    sides = [F.struct(F.col(role).alias("label"), F.col(f"{role}_votes").alias("votes")) for role in ("rarer", "commoner")]
-    a, b = F.least(*sides), F.greatest(*sides)
+    def side(role: str) -> Column:
+        return F.struct(F.col(role).alias("label"), F.col(f"{role}_votes").alias("votes"))
+
+    # The races of the rarer name are looked up for the commoner one, never the other way round.
+    chances = _rival_pairs(entries).join(entries_as("rarer"), "rarer")
+    meetings = chances.join(entries_as("commoner"), ["commoner", "race"])
+    a, b = F.least(side("rarer"), side("commoner")), F.greatest(side("rarer"), side("commoner"))
     return meetings.groupBy(a.label.alias("name_a"), b.label.alias("name_b")).agg(
         F.count("*").alias("meetings"),
         F.min("race.year").alias("first_year"),

@@ -39,8 +39,9 @@ def incumbency_effect(tables: DataFrame) -> DataFrame:
         return F.min(sizes) < F.max(sizes)
 
     is_incumbent = F.col("incumbent")
+    has_both_kinds = F.min(is_incumbent) != F.max(is_incumbent)
     # Decided on integers, because rounding would hide a determinant of exactly zero.
-    is_unique = (F.min(is_incumbent) != F.max(is_incumbent)) & (field_varies(is_incumbent) | field_varies(~is_incumbent))
+    is_unique = has_both_kinds & (field_varies(is_incumbent) | field_varies(~is_incumbent))
     x, z, y = is_incumbent.cast("double"), 1 / F.col("field"), F.col("share")
     xx, zz, xz, xy, zy = F.var_pop(x), F.var_pop(z), F.covar_pop(x, z), F.covar_pop(x, y), F.covar_pop(z, y)
     determinant = F.when(is_unique, xx * zz - xz * xz)

@@ -60,9 +60,8 @@ def _alike_spellings(careers: DataFrame) -> DataFrame:
 
 def _proposed_pairs(careers: DataFrame) -> DataFrame:
     """Each label ``a`` with the leading label ``b`` of each alike spelling, in its own state and overall."""
-    scoped = careers.select(
-        "folded", F.explode(F.array_distinct(F.array("state", F.lit(None)))).alias("scope"), F.struct("*").alias("a"), _prominence().alias("prominence")
-    )
+    scope = F.explode(F.array_distinct(F.array("state", F.lit(None)))).alias("scope")
+    scoped = careers.select("folded", scope, F.struct("*").alias("a"), _prominence().alias("prominence"))
     leaders = scoped.groupBy(F.col("folded").alias("alike"), "scope").agg(F.min_by("a", "prominence").alias("b"))
     pairs = attach(scoped.join(_alike_spellings(careers), "folded"), leaders, ["alike", "scope"])
     return pairs.where((F.col("a.name") != F.col("b.name")) & (F.col("alike") != ""))
@@ -129,7 +128,12 @@ def merge_labels(candidate_labels: DataFrame, tables: DataFrame, min_probability
     accepted = [pattern for pattern, probability in probabilities.items() if probability >= min_probability]
 
     persons = connected_components(pairs.where(F.col("pattern").isin(accepted))).toDF("name", "person")
-    grouped = labels.join(careers, "name").join(persons, "name", "left").withColumn("person", F.coalesce("person", "name"))
-    preference = F.struct(_prominence(), F.length("candidate_label"), "candidate_label")
-    merged = with_group_totals(grouped, ["person"], canonical_label=F.min(preference).candidate_label, labels=F.count("*"))
+    grouped = labels.join(careers, "name").join(persons, "name", "left")
+    canonical = F.min(F.struct(_prominence(), F.length("candidate_label"), "candidate_label")).candidate_label
+    merged = with_group_totals(
+        grouped.withColumn("person", F.coalesce("person", "name")),
+        ["person"],
+        canonical_label=canonical,
+        labels=F.count("*"),
+    )
     return merged.select("candidate_label", "canonical_label", "labels")

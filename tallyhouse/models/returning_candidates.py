@@ -91,7 +91,10 @@ def _quality(matches: DataFrame, candidate_records: DataFrame, is_latest: Column
         .join(known, "nr_titulo", "left")
         .join(matches, "sq_candidato")
         .groupBy("sq_candidato", "matched_titulo")
-        .agg(F.bool_or(F.col("nr_titulo") == F.col("matched_titulo")).alias("right"), F.bool_or("returning").alias("returning"))
+        .agg(
+            F.bool_or(F.col("nr_titulo") == F.col("matched_titulo")).alias("right"),
+            F.bool_or("returning").alias("returning"),
+        )
     )
     precision = share_of(F.count_if("right"), F.count("matched_titulo"))
     recall = share_of(F.count_if("right"), F.count_if("returning"))

@@ -39,7 +39,8 @@ _LIFT_FLOOR = 0.1
 def _candidacies(records: DataFrame) -> DataFrame:
     """Each candidacy's party, state and name as most of its records have them, regardless of their votes."""
     spellings = records.groupBy(*CANDIDACY, "sg_partido", "sg_uf", "nm_candidato").count()
-    usual = spellings.groupBy(CANDIDACY).agg(F.max(F.struct("count", "sg_partido", "sg_uf", "nm_candidato")).alias("usual"))
+    most_frequent = F.max(F.struct("count", "sg_partido", "sg_uf", "nm_candidato"))
+    usual = spellings.groupBy(CANDIDACY).agg(most_frequent.alias("usual"))
     return usual.select(
         *CANDIDACY,
         known_value("usual.sg_partido").alias("party"),

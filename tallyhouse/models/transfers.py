@@ -48,9 +48,10 @@ def _normal_equations(vote_records: DataFrame) -> DataFrame:
 
     results = current_results(of_office(vote_records, "PRESIDENTE").where(F.col("nr_turno").isin(1, 2)))
     totals = (F.sum(F.when(F.col("nr_turno") == turno, F.col("votes"))) for turno in (1, 2))
+    ballot = F.collect_list(F.struct("nr_turno", "sq_candidato", "votes"))
     zones = (
         results.groupBy("ano_eleicao", *ZONE)
-        .agg(F.collect_list(F.struct("nr_turno", "sq_candidato", "votes")).alias("ballot"), F.array(*totals).alias("totals"))
+        .agg(ballot.alias("ballot"), F.array(*totals).alias("totals"))
         .where((round_votes(1) > 0) & (round_votes(2) > 0))
     )
     first_round = F.filter("ballot", lambda result: result.nr_turno == 1)

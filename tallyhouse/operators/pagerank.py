@@ -80,7 +80,9 @@ def contest_pagerank(
     measured = _blocked_entries(entries, block_entries)
     schema = measured.schema
     while True:
-        settled = measured.groupBy("block").applyInPandas(lambda block: _settle_block(block, damping, tolerance), schema)
+        settled = measured.groupBy("block").applyInPandas(
+            lambda block: _settle_block(block, damping, tolerance), schema
+        )
         measured = materialize(_with_residuals(materialize(settled, "pagerank"), damping), "pagerank")
         if measured.where(F.abs("residual") > tolerance * F.col("rank")).isEmpty():
             break

@@ -110,7 +110,8 @@ class SplitWindows(Windows):
         """Rows at the edge of a stretch take the value from the facing edge of the adjacent one."""
         rows, stretches = rows.withColumn("_block", block), self._stretches()
         edge = F.min_by(value, order) if step > 0 else F.max_by(value, order)
-        facing = rows.groupBy(stretches.keys).agg(F.lead(edge, step).over(self.group.orderBy("_block")).alias("_facing"))
+        adjacent_edge = F.lead(edge, step).over(self.group.orderBy("_block"))
+        facing = rows.groupBy(stretches.keys).agg(adjacent_edge.alias("_facing"))
         local = attach(stretches.neighbour(rows, order, block, step, value, name), facing, stretches.keys)
         return local.withColumn(name, F.coalesce(name, "_facing")).drop("_block", "_facing")
 

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import together
 from tallyhouse.elections.normalize import ELECTION_YEARS
 from tallyhouse.elections.staging import named_rows, year_tables
-from tallyhouse.elections.summary import career_totals, reelection_summary, summary_columns, summary_order, top_candidates
+from tallyhouse.elections.summary import (
+    career_totals,
+    reelection_summary,
+    summary_columns,
+    summary_order,
+    top_candidates,
+)
 from tallyhouse.plans.importing import ImportReport, import_folder
-from tallyhouse.scratch import materialize
 from tallyhouse.sinks.batch_table import UpsertTable
 from tallyhouse.sinks.exports import export_csv, replace_table
 from tallyhouse.sinks.warehouse import Warehouse

@@ -61,10 +61,8 @@ def queue_backlog(queue: DataFrame) -> DataFrame:
         F.count_if(is_pending).alias("pending"),
         F.min(F.when(is_pending, F.struct("added_ts", "url"))).alias("next"),
     )
-    newest = queue.select(F.max("added_ts")).scalar()
-    return hosts.withColumns({"next_url": F.col("next.url"), "oldest_wait_seconds": newest - F.col("next.added_ts")}).drop(
-        "next"
-    )
+    wait = queue.select(F.max("added_ts")).scalar() - F.col("next.added_ts")
+    return hosts.withColumns({"next_url": F.col("next.url"), "oldest_wait_seconds": wait}).drop("next")
 
 
 def url_variants(queue: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@ WITH years AS (
 ), numbered AS (
     SELECT *, year - lag(year) OVER (PARTITION BY candidate_label ORDER BY year) AS gap FROM years
 ), streaks AS (
-    SELECT *, max(CASE WHEN gap IS DISTINCT FROM 4 THEN year END) OVER (PARTITION BY candidate_label ORDER BY year) AS first_year
+    SELECT *, max(CASE WHEN gap IS DISTINCT FROM 4 THEN year END)
+        OVER (PARTITION BY candidate_label ORDER BY year) AS first_year
     FROM numbered
 )
 SELECT

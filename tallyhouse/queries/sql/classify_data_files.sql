@@ -1,7 +1,8 @@
 WITH names AS (
     SELECT file_path, string_split(file_path, '/')[-1] AS name FROM data_files
 ), roles AS (
-    SELECT file_path, 'votacao' AS kind, unnest(regexp_extract_all(name, 'votacao_candidato_munzona_([0-9]{4})_', 1)) AS digits
+    SELECT file_path, 'votacao' AS kind,
+        unnest(regexp_extract_all(name, 'votacao_candidato_munzona_([0-9]{4})_', 1)) AS digits
     FROM names
     UNION
     SELECT file_path, 'candidatos', unnest(regexp_extract_all(name, 'consulta_cand_([0-9]{4})_', 1)) FROM names

@@ -2,7 +2,8 @@
 WITH entries AS {{race_entries}}, observed AS (
     SELECT
         cargo, votes / sum(votes) OVER race AS share, 1 / count(*) OVER race AS field,
-        (cargo, unit, candidate_label, year - 4) IN (SELECT (cargo, unit, candidate_label, year) FROM entries WHERE won) AS incumbent
+        (cargo, unit, candidate_label, year - 4)
+            IN (SELECT (cargo, unit, candidate_label, year) FROM entries WHERE won) AS incumbent
     FROM entries
     WHERE turno = 1
     WINDOW race AS (PARTITION BY year, cargo, unit)

@@ -1,6 +1,7 @@
 WITH records AS (
     SELECT DISTINCT
-        regexp_replace(nm_candidato, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS candidate_label, nr_titulo, dt_nascimento, ano_eleicao
+        regexp_replace(nm_candidato, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS candidate_label, nr_titulo, dt_nascimento,
+        ano_eleicao
     FROM candidate_records
     WHERE candidate_label <> '' AND nr_titulo IS NOT NULL AND dt_nascimento IS NOT NULL
 )

@@ -4,7 +4,8 @@ WITH years AS (
     WHERE nr_titulo IS NOT NULL AND office <> ''
     GROUP BY ALL
 ), steps AS (
-    SELECT office AS from_office, won AS from_won, lead(office) OVER career AS to_office, lead(won) OVER career AS to_won
+    SELECT
+        office AS from_office, won AS from_won, lead(office) OVER career AS to_office, lead(won) OVER career AS to_won
     FROM years
     WINDOW career AS (PARTITION BY nr_titulo ORDER BY ano_eleicao)
 )

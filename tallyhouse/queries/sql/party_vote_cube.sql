@@ -1,5 +1,6 @@
 WITH first_round AS (
-    SELECT year, coalesce(cargo, '') AS cargo, coalesce(uf, '') AS uf, coalesce(partido, '') AS partido, candidate_label, votes
+    SELECT year, coalesce(cargo, '') AS cargo, coalesce(uf, '') AS uf, coalesce(partido, '') AS partido,
+        candidate_label, votes
     FROM {{named_rows}}
     WHERE turno = 1
 ), cells AS (

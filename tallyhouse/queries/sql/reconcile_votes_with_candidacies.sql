@@ -8,7 +8,8 @@ WITH records AS (
     WHERE sq_candidato IS NOT NULL
 )
 SELECT
-    ano_eleicao, sq_candidato, count(*) FILTER (NOT registered) AS vote_rows, count(*) FILTER (registered) AS candidate_rows,
+    ano_eleicao, sq_candidato, count(*) FILTER (NOT registered) AS vote_rows,
+    count(*) FILTER (registered) AS candidate_rows,
     count(DISTINCT name) AS names, count(DISTINCT party) AS parties,
     CASE
         WHEN candidate_rows = 0 THEN 'unregistered'

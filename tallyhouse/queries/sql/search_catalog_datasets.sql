@@ -4,7 +4,9 @@ WITH datasets AS (
         'https://catalog.example' || CASE WHEN clean_name = '' THEN '' ELSE '/dataset/' || clean_name END AS url,
         package ->> 'metadata_modified' AS metadata_modified
     FROM {{search_listings}}
-    WHERE reached AND year IS NOT NULL AND search_id NOT IN (SELECT search_id FROM {{search_pages}} WHERE reached AND NOT ok)
+    WHERE reached AND year IS NOT NULL
+        AND search_id NOT IN (SELECT search_id FROM {{search_pages}} WHERE reached AND NOT ok)
 )
-SELECT *, (row_number() OVER (PARTITION BY search_id ORDER BY year DESC, title DESC, page_no, position))::INTEGER AS sort_rank
+SELECT *, (row_number() OVER matches)::INTEGER AS sort_rank
 FROM datasets
+WINDOW matches AS (PARTITION BY search_id ORDER BY year DESC, title DESC, page_no, position)

@@ -1,7 +1,8 @@
 WITH staged AS (
     SELECT table_year AS year, candidate_label, sum(votes)::BIGINT AS old_votes FROM {{named_rows}} GROUP BY 1, 2
 ), released AS (
-    SELECT ano AS year, regexp_replace(nome, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS candidate_label, sum(votos)::BIGINT AS new_votes
+    SELECT ano AS year, regexp_replace(nome, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS candidate_label,
+        sum(votos)::BIGINT AS new_votes
     FROM {{normalize_vote_records}}
     WHERE candidate_label <> ''
     GROUP BY 1, 2

@@ -69,7 +69,8 @@ class FileImport:
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of files."""
-        return start_stream(files.where(is_archive() | is_election_file(self.years)), self._write_batch, self.path, every)
+        relevant = files.where(is_archive() | is_election_file(self.years))
+        return start_stream(relevant, self._write_batch, self.path, every)
 
     def staged_rows(self) -> DataFrame:
         """The staging rows of the deliveries that count."""

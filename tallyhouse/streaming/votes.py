@@ -135,7 +135,8 @@ class LiveSummary:
             trim_spaces("nome").alias("candidate_label"), F.col("ano").alias("year"), F.col("votos").alias("votes")
         )
         careers = rows.where(F.col("candidate_label") != "").groupBy("candidate_label").agg(*career_totals())
-        return start_stream(careers.select("candidate_label", *summary_columns()), self._summary.write, self.path, every)
+        summary = careers.select("candidate_label", *summary_columns())
+        return start_stream(summary, self._summary.write, self.path, every)
 
     def read(self) -> DataFrame:
         """The summary so far."""

@@ -22,11 +22,14 @@ UNTIDY_OFFICES = [*OFFICES * 3, " Presidente\t", "governador\xa0", "DEPUTADO FED
 STATES = ["SP", "SP", "SP", "RJ", "RJ", "BR", "", None]
 PARTIES = ["PA", "PA", "PB", "PB", "PC", " pa\t", "#NULO#", "", None]
 OUTCOMES = ["ELEITO", "ELEITO POR QP", *["NÃO ELEITO"] * 5, "2º TURNO", " ELEITO", "", None]
-ODD_COUNTS = ["0", "1.234", "1 234", "12,5", "-1", "+7", " 8 ", "\t9", "1.2345", "#NULO#", "", None, "9" * 19, "0" * 25 + "3"]
+ODD_COUNTS = [
+    "0", "1.234", "1 234", "12,5", "-1", "+7", " 8 ", "\t9", "1.2345", "#NULO#", "", None, "9" * 19, "0" * 25 + "3"
+]
 URLS = [
     *["https://a.example/1.pdf", "http://a.example/1.pdf", "https://WWW.A.example/1.pdf#p", "https://a.example/2.PDF"],
-    *["https://b.example/x&y.pdf", "https://b.example/ç.pdf", "https://b.example/3.Pdf", "https://b.example/4.pdf?v=2"],
-    *[" https://b.example/5.pdf", "/6.pdf", "HTTP://C.example?q=/A", "c.example?Q=/A", "http.pdf"],
+    *["https://b.example/x&y.pdf", "https://b.example/ç.pdf", "https://b.example/3.Pdf"],
+    *["https://b.example/4.pdf?v=2", " https://b.example/5.pdf", "/6.pdf"],
+    *["HTTP://C.example?q=/A", "c.example?Q=/A", "http.pdf"],
     *(f"https://d.example/{number}.pdf" for number in range(25)),
 ]
 
@@ -107,7 +110,9 @@ def _csv_file(random: Random) -> bytes:
 
     def line(fields: list[str]) -> str:
         needs_quotes = [random.random() < 0.3 or set(field) & set(';"\r\n') for field in fields]
-        return ";".join('"' + field.replace('"', '""') + '"' if quoted else field for field, quoted in zip(fields, needs_quotes))
+        return ";".join(
+            '"' + field.replace('"', '""') + '"' if quoted else field for field, quoted in zip(fields, needs_quotes)
+        )
 
     def record() -> list[str]:
         fields = [random.choice(columns[name]) or "" for name in header]
@@ -143,7 +148,9 @@ def _data_files(random: Random) -> list[dict]:
         "consulta_cand_2018_blank.csv": b"\r\n\n",
         "votacao_candidato_munzona_2006_error.csv": b"<html>503</html>",
     }
-    return [{"file_path": name, "modified_at": _moment(random, 3), "content": content} for name, content in contents.items()]
+    return [
+        {"file_path": name, "modified_at": _moment(random, 3), "content": content} for name, content in contents.items()
+    ]
 
 
 def _some_keys(random: Random, **choices: list) -> dict:
@@ -163,7 +170,9 @@ def _package(random: Random) -> dict:
             title=["votacao_candidato_munzona"],
             description=["candidato-munzona", "outro"],
             format=["CSV"],
-            url=["https://f.example/a.zip", "https://f.example/x/b.csv", "b.csv", "https://f.example/deep.zip", "c.CSV"],
+            url=[
+                "https://f.example/a.zip", "https://f.example/x/b.csv", "b.csv", "https://f.example/deep.zip", "c.CSV"
+            ],
             last_modified=["2026-01-01", "2026-02-02"],
             size=[1, 2**40],
         )
@@ -198,7 +207,9 @@ def _search_responses(random: Random) -> list[dict]:
             "search_year": random.choice([2010, 2014, 2022, None]),
             "fetched_at": _moment(random, 9),
             "body": _response(
-                random, _some_keys(random, count=[4, 9, 50], results=[[_package(random) for _ in range(random.randrange(6))]])
+                random, _some_keys(
+                    random, count=[4, 9, 50], results=[[_package(random) for _ in range(random.randrange(6))]]
+                )
             ),
         }
         for search_id in range(30)
@@ -207,8 +218,21 @@ def _search_responses(random: Random) -> list[dict]:
 
 
 def _feed(random: Random) -> str | None:
-    oddities = [{}, {"url": None}, {"url": ""}, {"url": 5}, {"sponsor": {"url": URLS[0]}}, None, 3, '{"url": "x"}', [{"url": "y"}]]
-    entries = [random.choice([{"url": random.choice(URLS)}] * 3 + [random.choice(oddities)]) for _ in range(random.randrange(5))]
+    oddities = [
+        {},
+        {"url": None},
+        {"url": ""},
+        {"url": 5},
+        {"sponsor": {"url": URLS[0]}},
+        None,
+        3,
+        '{"url": "x"}',
+        [{"url": "y"}],
+    ]
+    entries = [
+        random.choice([{"url": random.choice(URLS)}] * 3 + [random.choice(oddities)])
+        for _ in range(random.randrange(5))
+    ]
     return _body(random, entries, [{"url": URLS[0]}, None, "[]"] * 5)
 
 
@@ -219,7 +243,10 @@ def _page(random: Random) -> str | None:
         *['<!-- <a href="{}"> -->', "<script>'<a href=\"{}\">'</script>", '<STYLE><a href="{}"></style >'],
         *['<link href="{}">', '<abbr href="{}">', "<img alt='<a href=\"{}\">'>", '1 < 2 <a href="{}">'],
     ]
-    links = (random.choice(URLS).replace("&", "&amp;").replace("ç", random.choice(["ç", "&ccedil;", "&#231;"])) for _ in range(9))
+    links = (
+        random.choice(URLS).replace("&", "&amp;").replace("ç", random.choice(["ç", "&ccedil;", "&#231;"]))
+        for _ in range(9)
+    )
     return random.choice([*["".join(random.choice(markup).format(link) for link in links)] * 9, None])
 
 
@@ -244,15 +271,30 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for response_id in range(9)
         ],
         "poll_feeds": [
-            {"fetch_id": fetch_id, "feed_url": random.choice(["f1", "f2", "F2"]), "fetched_at": _moment(random, 30), "body": _feed(random)}
+            {
+                "fetch_id": fetch_id,
+                "feed_url": random.choice(["f1", "f2", "F2"]),
+                "fetched_at": _moment(random, 30),
+                "body": _feed(random),
+            }
             for fetch_id in range(120)
         ],
         "poll_pages": [
-            {"fetch_id": fetch_id, "page_url": random.choice(["p1", "p2"]), "fetched_at": _moment(random, 30), "html": _page(random)}
+            {
+                "fetch_id": fetch_id,
+                "page_url": random.choice(["p1", "p2"]),
+                "fetched_at": _moment(random, 30),
+                "html": _page(random),
+            }
             for fetch_id in range(40)
         ],
         "poll_queue": [
-            {"url": url, "source": random.choice(["538", "abrapel"]), "added_ts": random.randrange(3), "downloaded": random.choice([0, 1, None])}
+            {
+                "url": url,
+                "source": random.choice(["538", "abrapel"]),
+                "added_ts": random.randrange(3),
+                "downloaded": random.choice([0, 1, None]),
+            }
             for url in [*URLS[:4], *URLS[8:16]]
         ],
     }

@@ -9,7 +9,9 @@ from tests.helpers import table_rows
 
 KEYWORDS = ["votacao_candidato_munzona", "votacao candidato munzona", "votacao nominal por municipio e zona"]
 CATALOG = "https://catalog.example"
-COUNTERS = ["packages_seen", "resultados_datasets", "resources_seen", "resources_matched", "search_failures", "show_failures"]
+COUNTERS = [
+    "packages_seen", "resultados_datasets", "resources_seen", "resources_matched", "search_failures", "show_failures"
+]
 
 
 def _result(body: str | None) -> dict | None:
@@ -60,7 +62,9 @@ def _dataset_events(listing: dict, package: dict, lookups: dict) -> list[tuple[s
             "dataset_url": CATALOG + (name and f"/dataset/{name}"),
             "resource_name": resource.get("name") or resource.get("title") or "",
             **{f"resource_{field}": resource.get(field) or "" for field in ("id", "url")},
-            **{f"resource_{field}": resource.get(field) for field in ("format", "description", "last_modified", "size")},
+            **{
+                f"resource_{field}": resource.get(field) for field in ("format", "description", "last_modified", "size")
+            },
         }
         events.append(("resources_seen", match))
         if any(keyword in _search_text(resource) for keyword in KEYWORDS):
@@ -97,7 +101,11 @@ def search_catalog_resources(data_dir: str) -> list[dict]:
 def catalog_search_counters(data_dir: str) -> list[dict]:
     counts = {search: Counter(kind for kind, _ in events) for search, events in _events(data_dir).items()}
     return [
-        {"search_id": search, **{name: own[name] for name in COUNTERS}, "failures": own["search_failures"] + own["show_failures"]}
+        {
+            "search_id": search,
+            **{name: own[name] for name in COUNTERS},
+            "failures": own["search_failures"] + own["show_failures"],
+        }
         for search, own in counts.items()
     ]
 

@@ -33,7 +33,11 @@ def header(content: bytes) -> list[str]:
 
 def roles(path: str) -> set[tuple[str, int]]:
     name = path.split("/")[-1]
-    forms = [("votacao", "votacao_candidato_munzona_{}_"), ("candidatos", "consulta_cand_{}_"), ("candidatos", "candidatos-{}.csv")]
+    forms = [
+        ("votacao", "votacao_candidato_munzona_{}_"),
+        ("candidatos", "consulta_cand_{}_"),
+        ("candidatos", "candidatos-{}.csv"),
+    ]
     return {(kind, year) for kind, form in forms for year in range(1990, 2040) if form.format(year) in name}
 
 
@@ -45,7 +49,9 @@ def staged_rows(path: str, content: bytes) -> list[dict]:
             values = dict(zip(names, record + [""] * len(names)))
             uf, office, turno, name, party, count, outcome = (
                 next((values[alias] for alias in aliases if alias in values), "")
-                for aliases in (["SG_UF"], ["DS_CARGO"], ["NR_TURNO"], NAME_HEADERS, ["SG_PARTIDO"], VOTE_HEADERS, OUTCOME_HEADERS)
+                for aliases in (
+                    ["SG_UF"], ["DS_CARGO"], ["NR_TURNO"], NAME_HEADERS, ["SG_PARTIDO"], VOTE_HEADERS, OUTCOME_HEADERS
+                )
             )
             row = {
                 "ano": year,
@@ -91,7 +97,12 @@ def _unpacked(data_dir: str) -> dict[str, tuple[str | None, bytes]]:
 
 def unpack_archives(data_dir: str) -> list[dict]:
     return [
-        {"file_path": path, "from_archive": archive, "size_bytes": len(content), "sha256": hashlib.sha256(content).hexdigest()}
+        {
+            "file_path": path,
+            "from_archive": archive,
+            "size_bytes": len(content),
+            "sha256": hashlib.sha256(content).hexdigest(),
+        }
         for path, (archive, content) in _unpacked(data_dir).items()
     ]
 
@@ -103,8 +114,12 @@ def archive_status(data_dir: str) -> list[dict]:
         if zipfile.is_zipfile(io.BytesIO(folder[path])):
             entries = [entry for entry in zipfile.ZipFile(io.BytesIO(folder[path])).infolist() if not entry.is_dir()]
             missing = sum(entry.filename not in folder for entry in entries)
-            figures = ["pending" if missing else "unpacked", len(entries), missing, sum(entry.file_size for entry in entries)]
-        rows.append(dict(zip(["archive_path", "status", "members", "missing_members", "member_bytes"], [path, *figures])))
+            figures = [
+                "pending" if missing else "unpacked", len(entries), missing, sum(entry.file_size for entry in entries)
+            ]
+        rows.append(
+            dict(zip(["archive_path", "status", "members", "missing_members", "member_bytes"], [path, *figures]))
+        )
     return rows
 
 
@@ -201,6 +216,15 @@ def header_drift_by_year(data_dir: str) -> list[dict]:
         for name in current | previous[kind]:
             change = "removed" if name not in current else "kept" if name in previous[kind] else "added"
             files = sum(name in names for names in own)
-            rows.append({"kind": kind, "ano": year, "column_name": name, "files": files, "year_files": len(own), "change": change})
+            rows.append(
+                {
+                    "kind": kind,
+                    "ano": year,
+                    "column_name": name,
+                    "files": files,
+                    "year_files": len(own),
+                    "change": change,
+                }
+            )
         previous[kind] = current
     return rows

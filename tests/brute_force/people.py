@@ -12,9 +12,12 @@ from tests.helpers import sql_rows, table_rows
 
 def current_results(data_dir: str, office: str | None = None) -> dict[tuple, int]:
     """Votes per ``(year, candidacy, round, municipality, zone)``."""
-    records = sorted(table_rows(data_dir, "vote_records"), key=lambda row: (row["published_at"], votes(row["qt_votos"])))
+    records = sorted(
+        table_rows(data_dir, "vote_records"), key=lambda row: (row["published_at"], votes(row["qt_votos"]))
+    )
+    key_columns = ("ano_eleicao", "sq_candidato", "nr_turno", "cd_municipio", "nr_zona")
     counts = {
-        tuple(row[column] for column in ("ano_eleicao", "sq_candidato", "nr_turno", "cd_municipio", "nr_zona")): votes(row["qt_votos"])
+        tuple(row[column] for column in key_columns): votes(row["qt_votos"])
         for row in records
         if office in (None, code(row["ds_cargo"]))
     }
@@ -97,9 +100,16 @@ def resolve_candidate_identities(data_dir: str) -> list[dict]:
     links = (pair for group in bearers.values() for pair in combinations(group, 2))
     persons = components({row["sq_candidato"] for row in records}, links)
     sizes = Counter(persons.values())
-    first_years = {persons[row["sq_candidato"]]: row["ano_eleicao"] for row in sorted(records, key=lambda row: -row["ano_eleicao"])}
+    first_years = {
+        persons[row["sq_candidato"]]: row["ano_eleicao"] for row in sorted(records, key=lambda row: -row["ano_eleicao"])
+    }
     return [
-        {"sq_candidato": candidacy, "person_id": person, "candidacies": sizes[person], "first_year": first_years[person]}
+        {
+            "sq_candidato": candidacy,
+            "person_id": person,
+            "candidacies": sizes[person],
+            "first_year": first_years[person],
+        }
         for candidacy, person in persons.items()
     ]
 

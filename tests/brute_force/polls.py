@@ -41,8 +41,14 @@ def _page_links(page: str | None) -> set[str]:
 
 def _fetches(data_dir: str) -> list[dict]:
     """All fetches in time order, feeds first at equal times."""
-    feeds = [row | {"source": "538", "address": row["feed_url"], "urls": _feed_links(row["body"])} for row in table_rows(data_dir, "poll_feeds")]
-    pages = [row | {"source": "abrapel", "address": row["page_url"], "urls": _page_links(row["html"])} for row in table_rows(data_dir, "poll_pages")]
+    feeds = [
+        row | {"source": "538", "address": row["feed_url"], "urls": _feed_links(row["body"])}
+        for row in table_rows(data_dir, "poll_feeds")
+    ]
+    pages = [
+        row | {"source": "abrapel", "address": row["page_url"], "urls": _page_links(row["html"])}
+        for row in table_rows(data_dir, "poll_pages")
+    ]
     return sorted(feeds + pages, key=lambda fetch: fetch["fetched_at"])
 
 
@@ -61,7 +67,11 @@ def _new_links(data_dir: str) -> dict[str, list[dict]]:
 
 def links_from_pages(data_dir: str) -> list[dict]:
     pages = table_rows(data_dir, "poll_pages")
-    return [{"fetch_id": page["fetch_id"], "url": url, "source": "abrapel"} for page in pages for url in _page_links(page["html"])]
+    return [
+        {"fetch_id": page["fetch_id"], "url": url, "source": "abrapel"}
+        for page in pages
+        for url in _page_links(page["html"])
+    ]
 
 
 def discover_poll_links(data_dir: str) -> list[dict]:
@@ -118,7 +128,8 @@ def stream_links_in_both_sources(data_dir: str) -> list[dict]:
             later["fetched_at"]
             for earlier in fetches
             for later in fetches
-            if earlier["source"] != later["source"] and timedelta(0) <= later["fetched_at"] - earlier["fetched_at"] <= timedelta(hours=1)
+            if earlier["source"] != later["source"]
+            and timedelta(0) <= later["fetched_at"] - earlier["fetched_at"] <= timedelta(hours=1)
         ]
         for url, fetches in _fetches_by_url(data_dir).items()
     }

@@ -8,7 +8,9 @@ SPACES = "".join(character for character in map(chr, range(0x3001)) if unicodeda
 
 
 def folded(text: str | None) -> str:
-    bare = "".join(filter(lambda character: not unicodedata.combining(character), unicodedata.normalize("NFKD", text or "")))
+    bare = "".join(
+        filter(lambda character: not unicodedata.combining(character), unicodedata.normalize("NFKD", text or ""))
+    )
     return " ".join(re.findall(r"\w+", bare.lower()))
 
 

@@ -16,7 +16,14 @@ PROFILE = {"name": "Perfil do eleitorado", "size": 3}
 
 def page(search_id: int, page_no: int, *packages: dict, query: str = "Resultados") -> dict:
     body = json.dumps({"success": True, "result": {"count": 99, "results": packages}}) if packages else "<html>"
-    return {"search_id": search_id, "page_no": page_no, "query_text": query, "search_year": 2018, "fetched_at": NOON, "body": body}
+    return {
+        "search_id": search_id,
+        "page_no": page_no,
+        "query_text": query,
+        "search_year": 2018,
+        "fetched_at": NOON,
+        "body": body,
+    }
 
 
 def dataset(year: int, *resources: dict) -> dict:
@@ -47,7 +54,9 @@ def test_datasets_are_exported_in_order_and_without_a_log_if_nothing_failed(sear
 
 def test_resources_are_completed_exported_and_accounted_for(searches, table, tmp_path):
     body = json.dumps({"success": True, "result": dataset(2022, PROFILE, VOTE_FILE)})
-    details = table("detail_responses", [{"response_id": 1, "package_name": "resultados-2022", "fetched_at": NOON, "body": body}])
+    details = table(
+        "detail_responses", [{"response_id": 1, "package_name": "resultados-2022", "fetched_at": NOON, "body": body}]
+    )
     report = search_resources(searches, details, str(tmp_path))
     exported = json_lines(tmp_path / "resources")
     assert [(row["year"], row["resource_position"]) for row in exported] == [(2022, 2), (2018, 1), (2014, 2)]

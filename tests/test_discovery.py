@@ -11,7 +11,9 @@ SHARED, PAGE_ONLY = "https://a.example/1.pdf", "https://a.example/2.PDF"
 
 def test_a_run_creates_the_queue_and_a_second_one_adds_nothing(spark, table, tmp_path):
     bodies = [f'[{{"url": "{SHARED}"}}, {{}}, {{"url": "{SHARED}"}}]', '[{"url": "https://a.example/cut-off"}']
-    feeds = table("poll_feeds", [{"fetch_id": number, "fetched_at": NOON, "body": body} for number, body in enumerate(bodies)])
+    feeds = table(
+        "poll_feeds", [{"fetch_id": number, "fetched_at": NOON, "body": body} for number, body in enumerate(bodies)]
+    )
     pages = table("poll_pages", [{"fetch_id": 0, "fetched_at": NOON, "html": f"<a href={SHARED}><a href={PAGE_ONLY}>"}])
     queue = LinkQueue(spark, str(tmp_path))
     for now, added in ((100.9, 2), (200, 0)):

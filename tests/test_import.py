@@ -68,9 +68,13 @@ def contents_of(data_folder: DataFolder) -> dict[str, bytes]:
 
 def test_folder_to_summary_and_again(spark, folder, warehouse, tmp_path):
     for archives in ({"unpacked": 1, "corrupt": 1}, {"skipped": 1, "corrupt": 1}):
-        imported, summarized = import_and_summarize(spark, folder, warehouse.root, str(tmp_path / "csv"), [2014, 2018, 2022])
+        imported, summarized = import_and_summarize(
+            spark, folder, warehouse.root, str(tmp_path / "csv"), [2014, 2018, 2022]
+        )
         assert imported.unpacked.counts == archives
-        assert imported.years == [YearReport(2014, "kept"), YearReport(2018, "imported", 4, 1, 5), YearReport(2022, "imported", 3, 0, 3)]
+        assert imported.years == [
+            YearReport(2014, "kept"), YearReport(2018, "imported", 4, 1, 5), YearReport(2022, "imported", 3, 0, 3)
+        ]
         assert sorted(warehouse.party_labels.read().collect()) == [("PA",), ("PB",), ("PD",), ("PF",)]
         names = [name for (name,) in warehouse.candidate_labels.read().collect()]
         assert sorted(names) == ["", " JOÃO LIMA ", "ANA REIS", "EVA LUZ", "JOAO LIMA", "JOÃO LIMA"]
@@ -78,7 +82,9 @@ def test_folder_to_summary_and_again(spark, folder, warehouse, tmp_path):
         assert [row.candidate_label for row in summarized.top_ten] == [row[0] for row in SUMMARY]
         parts = sorted((tmp_path / "csv").glob("*.csv"))
         exported = [row for part in parts for row in csv.DictReader(part.read_text("utf-8").splitlines())]
-        assert [(row["candidate_label"], row["years_list"]) for row in exported] == [(row[0], row[3]) for row in SUMMARY]
+        assert [
+            (row["candidate_label"], row["years_list"]) for row in exported
+        ] == [(row[0], row[3]) for row in SUMMARY]
 
 
 def test_mirroring_doubles_a_year_with_one_kind_and_excluded_years_stay(spark, folder, warehouse):
@@ -115,7 +121,8 @@ def test_members_never_leave_the_folder(spark, tmp_path):
 
 def test_a_file_delivered_anew_replaces_the_member_that_hid_it(spark, tmp_path):
     archive = zip_bytes({"a.csv": b"member", "b.csv": b"member", "c.csv": b"member"})
-    root, store = write_files(tmp_path / "data", {"a.csv": b"loose", "c.csv": b"loose", "x.zip": archive}), str(tmp_path / "store")
+    root = write_files(tmp_path / "data", {"a.csv": b"loose", "c.csv": b"loose", "x.zip": archive})
+    store = str(tmp_path / "store")
     DataFolder(read_files(spark, root), store).unpack()
     write_files(Path(root), {"a.csv": b"corrected", "b.csv": b"added"})
     expected = {"a.csv": b"corrected", "b.csv": b"added", "c.csv": b"member", "x.zip": archive}

@@ -45,7 +45,9 @@ def test_split_windows_equal_plain_ones(grouped, settings, compute):
 
 def test_only_hot_groups_are_split(grouped, settings):
     settings({HOT_GROUP_SETTING: 3})
-    marked = per_group(grouped, ["key"], lambda rows, windows: rows.select("key", F.lit(type(windows).__name__).alias("by")))
+    marked = per_group(
+        grouped, ["key"], lambda rows, windows: rows.select("key", F.lit(type(windows).__name__).alias("by"))
+    )
     expected = dict.fromkeys([1, 2, 3], "Windows") | dict.fromkeys([4, None], "SplitWindows")
     assert dict(marked.distinct().collect()) == expected
     assert marked.count() == grouped.count()

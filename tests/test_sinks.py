@@ -17,7 +17,9 @@ from tests.helpers import assert_same_rows, sql_rows
 
 
 def test_batches_merge_once_across_replays_and_snapshots(spark, tmp_path):
-    totals = BatchTable(spark, str(tmp_path), "id bigint", lambda rows: rows.agg(F.sum("id").alias("id")), snapshot_interval=2)
+    totals = BatchTable(
+        spark, str(tmp_path), "id bigint", lambda rows: rows.agg(F.sum("id").alias("id")), snapshot_interval=2
+    )
     assert totals.read().collect() == []
     for batch_id in (0, 1, 1, 2, 2, 3):
         totals.write(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
@@ -73,7 +75,9 @@ def test_corrections_merge_to_the_same_results_in_any_deliveries(spark, awkward_
 
 def test_csv_exports_round_trip_in_order_across_files(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    odd = ["a,b", 'say "x"', "\ttab\t", " pad ", "line\nfeed", "cr\r\nlf", "\r", "back\\", '\\"', "#", "text", "é", "\0"]
+    odd = [
+        "a,b", 'say "x"', "\ttab\t", " pad ", "line\nfeed", "cr\r\nlf", "\r", "back\\", '\\"', "#", "text", "é", "\0"
+    ]
     texts = sorted([*odd, *(f"name {number}" for number in range(200))])
     export_csv(spark.createDataFrame([(text, 1) for text in texts], "text string, one int"), str(tmp_path), ["text"])
     assert len(list(tmp_path.glob("*.csv"))) > 1
