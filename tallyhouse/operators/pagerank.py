@@ -1,12 +1,15 @@
 """PageRank over contests, where every entrant points at all who scored more in the same contest.
 
 The edges are never listed: what flows into an entry is a running sum over the lower scores of its contest.
-Plain power iteration would need over a hundred Spark passes. Instead the entries are cut into blocks of
-bounded size. Each pass measures the exact remaining error with Spark and lets every block work off its own
-part of it, so further passes are needed only for rank that travels between blocks.
+
+Plain power iteration would need over a hundred Spark passes. Instead the entries are cut into blocks of bounded
+size, each of which settles the flow along its own edges. Spark then measures the exact remaining error, which
+is the rank that crossed between blocks. The next pass takes only the nodes that are still moving, so its
+blocks are fewer and cut fewer edges.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,31 +19,25 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.groups import attach, with_group_totals
 from tallyhouse.scratch import materialize
 
-BLOCK_ENTRIES = 250_000
+# About as many rows as an ordinary partition holds.
+BLOCK_ENTRIES = 500_000
 
 _LEVEL = ["contest", "score"]
+_STATE = ["node", *_LEVEL, "edge_weight", "inflow", "moved"]
 
 
-def _blocked_entries(entries: DataFrame, block_entries: int) -> DataFrame:
-    """Entries with their node's number of outgoing edges and a block; neighbouring contests share blocks."""
-    entries = materialize(entries, "entries")
+def _initial_state(entries: DataFrame) -> DataFrame:
+    """Entries that have received nothing yet, with the weight of each edge that leaves their node."""
     higher = Window.partitionBy("contest").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
     levels = entries.groupBy(_LEVEL).agg(F.sum(F.count("*")).over(higher).alias("beaten_by"))
-    weighted = with_group_totals(attach(entries, levels, _LEVEL), ["node"], out_edges=F.sum("beaten_by"))
-    blocks = max(1, math.ceil(entries.count() / block_entries))
-    return weighted.repartitionByRange(blocks, "contest", "score", "node").select(
-        "node",
-        "contest",
-        "score",
-        F.coalesce(1 / F.col("out_edges"), F.lit(0.0)).alias("edge_weight"),
-        F.spark_partition_id().alias("block"),
-        F.lit(0.0).alias("inflow"),
-    )
-
-
-def _with_residuals(entries: DataFrame, damping: float) -> DataFrame:
+    edge_weight = F.coalesce(1 / F.sum("beaten_by"), F.lit(0.0))
+    weighted = with_group_totals(attach(entries, levels, _LEVEL), ["node"], edge_weight=edge_weight)
+    return weighted.withColumns({"inflow": F.lit(0.0), "moved": F.lit(True)}).select(_STATE)
+
+
+def _with_residuals(state: DataFrame, damping: float) -> DataFrame:
     """Add each node's current ``rank`` and the ``residual`` that its entry's inflow still lacks."""
-    ranked = with_group_totals(entries, ["node"], rank=1 + damping * F.sum("inflow"))
+    ranked = with_group_totals(state, ["node"], rank=1 + damping * F.sum("inflow"))
     lower = Window.partitionBy("contest").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     sent = F.sum(F.col("rank") * F.col("edge_weight"))
     levels = ranked.groupBy(_LEVEL).agg(F.coalesce(F.sum(sent).over(lower), F.lit(0.0)).alias("due"))
@@ -54,18 +51,30 @@ def _settle_block(block: pd.DataFrame, damping: float, tolerance: float) -> pd.D
     level = block.groupby(_LEVEL, sort=False).ngroup().to_numpy()
     contest_of_level = block.drop_duplicates(_LEVEL)["contest"].factorize()[0]
     lowest_level = np.searchsorted(contest_of_level, contest_of_level)
-    weight, inflow = block["edge_weight"].to_numpy(), block["inflow"].to_numpy()
+    weight = block["edge_weight"].to_numpy()
 
     def received(rank_of_node: np.ndarray) -> np.ndarray:
         sent = np.bincount(level, rank_of_node[node] * weight)
         sent_before = np.cumsum(sent) - sent
         return (sent_before - sent_before[lowest_level])[level]
 
+    gained = np.zeros(len(block))
     moving = block["residual"].to_numpy() if "residual" in block else received(np.ones(len(block)))
     while np.abs(moving).max() > tolerance / 10:
-        inflow = inflow + moving
+        gained += moving
         moving = received(damping * np.bincount(node, moving))
-    return block.assign(inflow=inflow).drop(columns=["rank", "residual"], errors="ignore")
+    return block.assign(inflow=block["inflow"] + gained, moved=gained > tolerance)[_STATE]
+
+
+def _settle(state: DataFrame, blocks: int, damping: float, tolerance: float) -> DataFrame:
+    """Settle entries in blocks of neighbouring contests; a very large contest spans several."""
+
+    def settle_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if parts := list(batches):
+            yield _settle_block(pd.concat(parts), damping, tolerance)
+
+    blocked = state.repartitionByRange(max(1, blocks), *_LEVEL, "node")
+    return blocked.mapInPandas(settle_partition, state.select(_STATE).schema)
 
 
 def contest_pagerank(
@@ -77,14 +86,20 @@ def contest_pagerank(
     solution of ``rank = 1 + damping * inflow``, so that one is solved and scaled at the end. Contests that
     share nodes should have ``contest`` values that sort next to each other.
     """
-    measured = _blocked_entries(entries, block_entries)
-    schema = measured.schema
+
+    def settle(state: DataFrame, size: int) -> DataFrame:
+        return _settle(state, math.ceil(size / block_entries), damping, tolerance)
+
+    entries = materialize(entries, "entries")
+    state = settle(_initial_state(entries), entries.count())
+    is_unsettled = F.abs("residual") > tolerance * F.col("rank")
     while True:
-        settled = measured.groupBy("block").applyInPandas(
-            lambda block: _settle_block(block, damping, tolerance), schema
-        )
-        measured = materialize(_with_residuals(materialize(settled, "pagerank"), damping), "pagerank")
-        if measured.where(F.abs("residual") > tolerance * F.col("rank")).isEmpty():
+        measured = materialize(_with_residuals(materialize(state, "pagerank"), damping), "pagerank")
+        if measured.where(is_unsettled).isEmpty():
             break
+        active = measured.where(is_unsettled | F.col("moved")).select("node").distinct()
+        moving = materialize(attach(measured, active, ["node"], "left_semi"), "pagerank")
+        resting = attach(measured, active, ["node"], "left_anti").select(_STATE)
+        state = settle(moving, moving.count()).unionByName(resting)
     ranks = measured.groupBy("node").agg(F.max("rank").alias("rank"))
     return ranks.withColumn("rank", F.col("rank") / ranks.select(F.avg("rank")).scalar())

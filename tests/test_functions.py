@@ -81,7 +81,7 @@ def test_anchor_targets_of_untidy_markup(spark):
     cases = {
         '<a href="a?x=1&amp;y=2&copy=3&#x41;&eacute&nosuch;">': ["a?x=1&y=2&copy=3Aé&nosuch;"],
         "<A\nHREF = 'a'><a href=b/><a/href=c>": ["a", "b/", "c"],
-        "<!--><a href=a><!-- <a href=b>": ["a"],
+        "<!--><a href=a><!-- -- ><a href=b>": ["a"],
         "<script><a href=a></scripts><a href=b></script ><a href=c>": ["c"],
         '<a href="never closed><a href=b>': [],
         None: [],
@@ -91,9 +91,10 @@ def test_anchor_targets_of_untidy_markup(spark):
 
 def test_anchor_targets_agree_with_an_html_parser_on_scrambled_markup(spark):
     parts = ["<a ", "<a href=", "<A HREF='u'", '<a href="v">', "<b ", " href=", "x", " ", ">", ">", '"', "'", "/"]
-    parts += ["<!-- ", "-->", "<script>", "</script>", "</a>", "<", "&amp;"]
+    parts += ["<!--c", "-->", "<script>", "</script>", "</a>", "<", "&amp;"]
     random = Random(0)
-    # Python's parser leaves the HTML standard where a comment or a quote never ends, so every page ends them.
+    # Python's parser departs from the HTML standard on '-- >' and on comments or quotes that never end. The
+    # cases above pin those, and these pages avoid them.
     pages = ["".join(random.choices(parts, k=12)) + "x\"'-->" for _ in range(3000)]
     expected = {page: polls.anchor_targets(page) for page in pages}
     assert_maps(spark, lambda page: F.array_remove(anchor_targets(page), ""), expected)
