@@ -1,4 +1,4 @@
-"""Running independent Spark actions side by side, so that one's small last stage doesn't idle the cluster."""
+"""Keeping the cluster busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -7,8 +7,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def task_count(spark: SparkSession) -> int:
+    """A partition count for small rows that each stand for much work, which adaptive execution would merge."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def together(spark: SparkSession, *actions: Callable) -> list:
-    """The actions' results, in order. All of them run to their end before an error is raised."""
+    """Run independent Spark actions side by side and return their results; all end before an error is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import task_count
 from tallyhouse.scratch import materialize
 
 BUCKET_LIMIT = 48
@@ -79,7 +80,7 @@ def similar_texts(texts: DataFrame, max_distance: int = 2, bucket_limit: int = B
         "text",
         F.col("text").alias("rest"),
     )
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = task_count(texts.sparkSession)
     settled = []
     while True:
         members = _split_buckets(materialize(pending.repartition(partitions, "text"), "texts"), max_distance)
@@ -93,6 +94,7 @@ def similar_texts(texts: DataFrame, max_distance: int = 2, bucket_limit: int = B
     members = reduce(DataFrame.unionByName, settled)
     offered = members.where("offers").select("bucket", F.col("text").alias("longer"))
     sought = members.where(~F.col("offers")).select("bucket", "shorter", "text")
+    # Spark's size estimates don't count exploded rows, so it mustn't choose a broadcast by them.
     return (
         offered.join(sought.hint("merge"), "bucket")
         .where((F.col("shorter") > 0) | (F.col("text") < F.col("longer")))

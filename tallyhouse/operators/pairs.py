@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import task_count
 from tallyhouse.operators.groups import with_group_totals
 
 TILE_SIDE = 256
@@ -22,8 +23,7 @@ def tiled_pairs(rows: DataFrame, keys: Sequence[str], member: str, tile_side: in
     own_tile = F.pmod(F.xxhash64(member), tiles)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     tile = [*keys, "_row", "_column"]
-    # A fixed partition count keeps adaptive execution from merging tiles, whose input is deceptively small.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = task_count(rows.sparkSession)
     left = sized.select(*keys, own_tile.alias("_row"), every_tile.alias("_column"), payload.alias("a"))
     right = sized.select(*keys, every_tile.alias("_row"), own_tile.alias("_column"), payload.alias("b"))
     return (

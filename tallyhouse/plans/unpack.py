@@ -11,13 +11,10 @@ from tallyhouse.scratch import materialize
 from tallyhouse.sinks.batch_table import BatchTable, UpsertTable
 from tallyhouse.sinks.exports import replace_table
 from tallyhouse.sources.archives import archive_status, damaged_archives, extract_members, is_archive, without_damaged
-from tallyhouse.sources.files import INLINE_BYTES
+from tallyhouse.sources.files import FILE_TABLE_OPTIONS, INLINE_BYTES
 
 log = logging.getLogger(__name__)
 
-# The unpacked bytes for which one task is responsible; a larger archive is shared among several.
-SHARE_BYTES = 256 << 20
-
 _MEMBER = ["file_path", "from_archive", "run"]
 _MEMBER_SCHEMA = "file_path string, from_archive string, run int"
 
@@ -48,6 +45,7 @@ class DataFolder:
             f"{store}/members",
             f"{_MEMBER_SCHEMA}, modified_at timestamp_ntz, size_bytes bigint, content binary, location string, "
             "error string",
+            write_options=FILE_TABLE_OPTIONS,
         )
         self._index = UpsertTable(spark, f"{store}/index", f"{_MEMBER_SCHEMA}, replaced timestamp_ntz", ["file_path"])
 
@@ -67,14 +65,8 @@ class DataFolder:
 
     def _extract(self, pending: DataFrame, run: int) -> DataFrame:
         """Store all members of the pending archives, and return them."""
-        shares = F.greatest(F.lit(1), F.least("members", F.ceil(F.col("member_bytes") / SHARE_BYTES)))
-        work = pending.select(F.col("archive_path").alias("file_path"), shares.alias("shares"))
-        archives = (
-            self.delivered.where(is_archive())
-            .join(work, "file_path")
-            .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-            .repartition("file_path", "share")
-        )
+        pending_paths = pending.select(F.col("archive_path").alias("file_path"))
+        archives = self.delivered.where(is_archive()).join(pending_paths, "file_path", "left_semi")
         members = extract_members(archives, f"{self.store}/large", self.inline_bytes)
         self._members.write(members.withColumn("run", F.lit(run)), run)
         return self._members.read_batch(run)

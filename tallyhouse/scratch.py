@@ -29,9 +29,9 @@ def scratch_space(spark: SparkSession, purpose: str) -> AbstractContextManager[s
     return paths.short_lived_folder(spark, f"{_shared_root(spark)}/tallyhouse-{purpose}")
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, **write_options) -> DataFrame:
     """Write rows as a new Parquet table and read them from there."""
-    rows.write.parquet(path)
+    rows.write.options(**write_options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -7,7 +7,7 @@ a replayed batch changes nothing, and an interrupted one stays invisible.
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,7 @@ class BatchTable:
         merge: Callable[[DataFrame], DataFrame] | None = None,
         snapshot_interval: int = SNAPSHOT_INTERVAL,
         partition_by: Sequence[str] = (),
+        write_options: Mapping[str, object] | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -53,6 +54,7 @@ class BatchTable:
         self.merge = merge
         self.snapshot_interval = snapshot_interval
         self.partition_by = list(partition_by)
+        self.write_options = write_options or {}
 
     def _complete_parts(self) -> Iterator[_Part]:
         """The completely written folders, newest first; a snapshot comes before the batch that it ends with."""
@@ -82,7 +84,7 @@ class BatchTable:
     def _store(self, rows: DataFrame, kind: str, number: int) -> None:
         # Every attempt has its own folder, so nothing is ever overwritten.
         folder = f"{self.path}/part={kind}-{number}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(self.partition_by).parquet(folder)
+        rows.write.options(**self.write_options).partitionBy(self.partition_by).parquet(folder)
         paths.touch(self.spark, f"{folder}/{_COMPLETE}")
 
     def next_batch(self) -> int:

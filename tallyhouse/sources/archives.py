@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import paths
+from tallyhouse.concurrency import task_count
 from tallyhouse.operators.expand import expand_rows
 from tallyhouse.sources.files import INLINE_BYTES, create_file, open_file
 
@@ -103,13 +104,19 @@ def extract_members(archives: DataFrame, spill_folder: str, inline_bytes: int =
     """The members of archives as files, with ``from_archive``, its ``modified_at`` and an ``error`` column.
 
     An archive that turns out to be damaged gives a row with an error, perhaps after some members; see
-    :func:`without_damaged`. Members too large for a row are streamed to files in ``spill_folder``. With
-    columns ``share`` and ``shares``, a row stands for only that part of its archive's members.
+    :func:`without_damaged`. Members too large for a row are streamed to files in ``spill_folder``, and the
+    members of an archive too large for a row are shared among several tasks.
     """
-    if "shares" not in archives.columns:
-        archives = archives.withColumns({"share": F.lit(0), "shares": F.lit(1)})
+    is_inline = F.col("location").isNull()
+    whole = archives.where(is_inline).withColumns({"shares": F.lit(1), "share": F.lit(0)})
+    shared = (
+        archives.where(~is_inline)
+        .withColumn("shares", F.ceil(F.col("size_bytes") / inline_bytes))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .repartition(task_count(archives.sparkSession))
+    )
     return expand_rows(
-        archives.withColumnRenamed("file_path", "from_archive"),
+        whole.unionByName(shared).withColumnRenamed("file_path", "from_archive"),
         ["from_archive", "modified_at"],
         ["content", "location", "share", "shares"],
         partial(_extract, paths.qualified(archives.sparkSession, spill_folder), inline_bytes),

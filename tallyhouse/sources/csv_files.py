@@ -11,10 +11,12 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from operator import itemgetter
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import task_count
 from tallyhouse.functions.text import unaccent
 from tallyhouse.operators.expand import expand_rows
 from tallyhouse.sources.files import open_file
@@ -22,12 +24,16 @@ from tallyhouse.sources.files import open_file
 PIECE_BYTES = 8 << 20
 
 _FILE = ["content", "location"]
+_PIECE = [*_FILE, "start", "end"]
 _LONGEST_FIELD = 1 << 30
+_PROBE_BYTES = 16 << 10
 
-# A record up to its line feed. As in the csv module, a quote opens a quoted part only at a field's start.
-_RECORD = rb'(?:[^"\n]++|(?<![^;\r\n])"[^"]*+(?:""[^"]*+)*+"|(?<=[^;\r\n])")*+\n'
+# A record with its line end. As in the csv module, a quote opens a quoted part only at a field's start.
+_QUOTED_REST = rb'[^"]*+(?:""[^"]*+)*+"'
+_RECORD = rb'(?:(?:[^"\r\n]++|(?<![^;\r\n])"' + _QUOTED_REST + rb'|(?<=[^;\r\n])")*+[\r\n])'
 _HEADER = re.compile(rb"[\r\n]*+" + _RECORD)
-_WHOLE_RECORDS = re.compile(rb"(?:" + _RECORD + rb")*+")
+_RECORDS = re.compile(_RECORD + rb"*+")
+_RECORDS_FROM_INSIDE_QUOTES = re.compile(_QUOTED_REST + _RECORD + rb"++")
 
 
 def _records(content: bytes | None, location: str | None) -> Iterator[list[str]]:
@@ -51,31 +57,55 @@ def read_headers(files: DataFrame, keep: list[str]) -> DataFrame:
     return expand_rows(files, keep, _FILE, _header, "header array<string>")
 
 
-def _cut(piece_bytes: int, content: bytes | None, location: str | None) -> Iterator[tuple]:
-    """Cut a file between records into small files that each start with its header."""
-    header, pending = b"", b""
+def _read(stream: BinaryIO, start: int, end: int) -> bytes:
+    stream.seek(start)
+    return stream.read(end - start)
+
+
+def _last_boundary(stream: BinaryIO, known: int, limit: int) -> int:
+    """The last start of a record up to ``limit``, given an earlier one.
+
+    A line starts either a record or the rest of a quoted field. If both readings of the lines just before the
+    limit end at the same boundary, it is certain, and the bytes before them needn't be read at all.
+    """
+    start = max(known, limit - _PROBE_BYTES)
+    probe = _read(stream, start, limit)
+    line = probe.find(b"\n") + 1
+    quoted = _RECORDS_FROM_INSIDE_QUOTES.match(probe, line)
+    if line and quoted and quoted.end() == _RECORDS.match(probe, line).end():
+        return start + quoted.end()
+    stretch = _read(stream, known, limit)
+    return known + (_RECORDS.match(stretch).end() if b'"' in stretch else stretch.rfind(b"\n") + 1)
+
+
+def _cut(piece_bytes: int, size: int, content: bytes | None, location: str | None) -> Iterator[tuple]:
+    """A file as pieces of whole records. A piece is its ``content``, and for a stored file a range after it."""
+    header, start = b"", 0
     with open_file(content, location) as stream:
-        # A record longer than a piece doubles the next read, so it isn't scanned over and over.
-        while block := stream.read(max(piece_bytes, len(pending))):
-            pending += block
-            if not header and (found := _HEADER.match(pending)):
-                header, pending = found[0], pending[found.end() :]
-            if header and (end := _WHOLE_RECORDS.match(pending).end()):
-                yield (header + pending[:end],)
-                pending = pending[end:]
-    yield (header + pending,)
+        for limit in [*range(piece_bytes, size, piece_bytes), size]:
+            end = _last_boundary(stream, start, limit) if limit < size else size
+            yield (header, location, start, end) if content is None else (header + content[start:end], None, 0, 0)
+            if not header and (found := _HEADER.match(_read(stream, start, end))):
+                header = found[0]
+            start = end
 
 
 def _in_pieces(files: DataFrame, keep: list[str], piece_bytes: int) -> DataFrame:
     """Small files where they are, and large ones in pieces that are spread over the cluster."""
-    is_small = F.col("size_bytes") <= piece_bytes
-    pieces = expand_rows(files.where(~is_small), keep, _FILE, partial(_cut, piece_bytes), "content binary")
-    small = files.where(is_small).select(*keep, *_FILE)
-    return small.unionByName(pieces.hint("rebalance"), allowMissingColumns=True)
-
-
-def _select_fields(aliases: list[Sequence[str]], content: bytes | None, location: str | None) -> Iterator[tuple]:
-    records = _records(content, location)
+    is_small = (F.col("size_bytes") <= piece_bytes) & F.col("location").isNull()
+    schema = "content binary, location string, start bigint, end bigint"
+    pieces = expand_rows(files.where(~is_small), keep, ["size_bytes", *_FILE], partial(_cut, piece_bytes), schema)
+    small = files.where(is_small).select(*keep, "content")
+    return small.unionByName(pieces.repartition(task_count(files.sparkSession)), allowMissingColumns=True)
+
+
+def _select_fields(
+    aliases: list[Sequence[str]], content: bytes, location: str | None, start: int, end: int
+) -> Iterator[tuple]:
+    if location is not None:
+        with open_file(None, location) as stream:
+            content += _read(stream, start, end)
+    records = _records(content, None)
     names = _column_names(next(records, []))
     width = len(names)
     # An absent column reads the padding just past the last field.
@@ -95,7 +125,7 @@ def read_columns(
     """
     schema = ", ".join(f"{name} string" for name in columns)
     select = partial(_select_fields, list(columns.values()))
-    return expand_rows(_in_pieces(files, keep, piece_bytes), keep, _FILE, select, schema)
+    return expand_rows(_in_pieces(files, keep, piece_bytes), keep, _PIECE, select, schema)
 
 
 def _misfits(content: bytes | None, location: str | None) -> Iterator[tuple]:

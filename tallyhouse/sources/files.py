@@ -24,6 +24,14 @@ from tallyhouse.sources.tables import SCHEMAS, spread, stream_parquet
 
 INLINE_BYTES = 64 << 20
 
+# For Parquet tables of files. By default the writer weighs its buffers only every hundred rows or more, and the
+# reader loads thousands of a row group's rows at once; neither fits rows of many megabytes.
+FILE_TABLE_OPTIONS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 

@@ -14,6 +14,7 @@ from tallyhouse.scratch import scratch_space, store
 from tallyhouse.sinks.batch_table import BatchTable
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.archives import damaged_archives, extract_members, is_archive
+from tallyhouse.sources.files import FILE_TABLE_OPTIONS
 from tallyhouse.streaming.runner import start_stream
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,8 @@ class FileImport:
 
     def _deliveries(self, files: DataFrame, batch_id: int, scratch: str) -> DataFrame:
         """The vote and candidate files that arrive with a micro-batch, each with its ``delivered_by``."""
-        extracted = store(extract_members(files.where(is_archive()), f"{scratch}/large"), f"{scratch}/members")
+        extracted = extract_members(files.where(is_archive()), f"{scratch}/large")
+        extracted = store(extracted, f"{scratch}/members", **FILE_TABLE_OPTIONS)
         self._corrupt.write(damaged_archives(extracted), batch_id)
         corrupt = self._corrupt.read_batch(batch_id)
         if count := corrupt.count():

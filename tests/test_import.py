@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tallyhouse.elections.normalize import STAGING_COLUMNS
 from tallyhouse.elections.raw_files import stage_files
 from tallyhouse.elections.summary import SUMMARY_SCHEMA, reelection_summary
-from tallyhouse.plans import unpack
 from tallyhouse.plans.importing import YearReport, import_files, import_folder
 from tallyhouse.plans.summarizing import VIEW_NAME, StoredSummary, import_and_summarize, summarize_warehouse
 from tallyhouse.plans.unpack import DataFolder
@@ -129,8 +128,7 @@ def test_a_file_delivered_anew_replaces_the_member_that_hid_it(spark, tmp_path):
     assert contents_of(DataFolder(read_files(spark, root), store)) == expected
 
 
-def test_files_too_large_for_a_row_are_streamed_shared_and_cut(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(unpack, "SHARE_BYTES", 500)
+def test_files_too_large_for_a_row_are_streamed_shared_and_cut(spark, awkward_dir, tmp_path):
     contents = {row["file_path"]: row["content"] for row in table_rows(awkward_dir, "data_files")}
     delivered = read_files(spark, write_files(tmp_path / "data", contents), inline_bytes=300)
     data_folder = DataFolder(delivered, str(tmp_path / "store"), inline_bytes=300)
