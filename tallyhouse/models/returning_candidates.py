@@ -86,7 +86,7 @@ def _quality(matches: DataFrame, candidate_records: DataFrame, is_latest: Column
     """Precision and recall over the latest candidacies that do have a voter number."""
     numbers = candidate_records.dropna(subset="nr_titulo")
     known = numbers.where(~is_latest).select("nr_titulo", F.lit(True).alias("returning")).distinct()
-    judged = (
+    numbered = (
         numbers.where(is_latest)
         .join(known, "nr_titulo", "left")
         .join(matches, "sq_candidato")
@@ -98,7 +98,7 @@ def _quality(matches: DataFrame, candidate_records: DataFrame, is_latest: Column
     )
     precision = share_of(F.count_if("right"), F.count("matched_titulo"))
     recall = share_of(F.count_if("right"), F.count_if("returning"))
-    return judged.agg(precision.alias("precision"), recall.alias("recall")).first().asDict()
+    return numbered.agg(precision.alias("precision"), recall.alias("recall")).first().asDict()
 
 
 def match_returning(candidate_records: DataFrame, min_score: float = 0.5) -> Prediction:

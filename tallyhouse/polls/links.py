@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.html import anchor_targets
 from tallyhouse.functions.json import parse_json_column
 
-# The queue's names for its two sources. Feeds sort first, which makes them win ties.
+# The queue's names for its two sources.
 FEED_SOURCE, PAGE_SOURCE = "538", "abrapel"
 
 
@@ -67,5 +67,6 @@ def sightings(fetches: DataFrame) -> DataFrame:
 
 def first_sightings(fetches: DataFrame) -> DataFrame:
     """``(url, fetched_at, source)`` of each link's earliest sighting; feeds come first at equal times."""
-    first = F.min(F.struct("fetched_at", "source")).alias("first")
-    return sightings(fetches).groupBy("url").agg(first).select("url", "first.*")
+    first, first_in_feed = F.min("fetched_at"), F.min(F.when(F.col("source") == FEED_SOURCE, F.col("fetched_at")))
+    source = F.when(first_in_feed == first, FEED_SOURCE).otherwise(PAGE_SOURCE)
+    return sightings(fetches).groupBy("url").agg(first.alias("fetched_at"), source.alias("source"))

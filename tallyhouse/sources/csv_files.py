@@ -8,6 +8,7 @@ tokenized by Python's ``csv`` module inside the tasks. Everything after that is
 import csv
 import io
 import re
+import sys
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from operator import itemgetter
@@ -25,7 +26,6 @@ PIECE_BYTES = 8 << 20
 
 _FILE = ["content", "location"]
 _PIECE = [*_FILE, "start", "end"]
-_LONGEST_FIELD = 1 << 30
 _PROBE_BYTES = 16 << 10
 
 # A record with its line end. As in the csv module, a quote opens a quoted part only at a field's start.
@@ -37,8 +37,11 @@ _RECORDS_FROM_INSIDE_QUOTES = re.compile(_QUOTED_REST + _RECORD + rb"++")
 
 
 def _records(content: bytes | None, location: str | None) -> Iterator[list[str]]:
-    """A file's records, the header first. Empty lines are no records."""
-    csv.field_size_limit(_LONGEST_FIELD)
+    """A file's records, the header first. Empty lines are no records.
+
+    Any bytes are Latin-1 and the tokenizer isn't strict, so no content can make a job fail.
+    """
+    csv.field_size_limit(sys.maxsize)
     with io.TextIOWrapper(open_file(content, location), encoding="latin-1", newline="") as text:
         yield from filter(None, csv.reader(text, delimiter=";"))
 
