@@ -127,4 +127,5 @@ def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame
         return compute(rows, Windows(keys))
     hot = materialize(hot, "hot-groups")
     ordinary = compute(attach(rows, hot, keys, "left_anti"), Windows(keys))
-    return ordinary.unionByName(compute(attach(rows, hot, keys, "left_semi"), SplitWindows(keys)))
+    hot_rows = materialize(attach(rows, hot, keys, "left_semi"), "hot-rows")
+    return ordinary.unionByName(compute(hot_rows, SplitWindows(keys)))
