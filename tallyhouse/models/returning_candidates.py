@@ -18,6 +18,7 @@ from tallyhouse.elections.results import CANDIDACY
 from tallyhouse.functions.numbers import share_of
 from tallyhouse.functions.text import fold_text, known_value, non_empty
 from tallyhouse.models.fitting import Prediction, fit_logistic, in_latest_year, with_probability
+from tallyhouse.operators.groups import attach
 from tallyhouse.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -67,9 +68,10 @@ def _compared(proposals: DataFrame) -> DataFrame:
     def agreement(detail: str) -> Column:
         return F.when(new[detail] == old[detail], 1.0).when(new[detail] != old[detail], -1.0).otherwise(0.0)
 
-    # Typos cost a few edits, and an added surname costs as many edits as it has letters.
+    # The difference in length isn't counted, so that an added surname weighs no more than a typo.
     lengths = F.length(new["name"]), F.length(old["name"])
-    edits = F.levenshtein(new["name"], old["name"]) - F.abs(lengths[0] - lengths[1])
+    distance = F.when(new["name"] == old["name"], 0).otherwise(F.levenshtein(new["name"], old["name"]))
+    edits = distance - F.abs(lengths[0] - lengths[1])
     likeness = F.coalesce(1 - 2 * edits / F.least(*lengths), F.lit(0.0))
     year = F.col("old.ano_eleicao")
     is_most_recent = year == F.max(year).over(Window.partitionBy("new_id"))
@@ -84,11 +86,10 @@ def _compared(proposals: DataFrame) -> DataFrame:
 
 def _quality(matches: DataFrame, candidate_records: DataFrame, is_latest: Column) -> dict[str, float | None]:
     """Precision and recall over the latest candidacies that do have a voter number."""
-    numbers = candidate_records.dropna(subset="nr_titulo")
+    numbers = candidate_records.select(*CANDIDACY, "nr_titulo").dropna()
     known = numbers.where(~is_latest).select("nr_titulo", F.lit(True).alias("returning")).distinct()
     numbered = (
-        numbers.where(is_latest)
-        .join(known, "nr_titulo", "left")
+        attach(numbers.where(is_latest).distinct(), known, ["nr_titulo"], "left")
         .join(matches, "sq_candidato")
         .groupBy("sq_candidato", "matched_titulo")
         .agg(

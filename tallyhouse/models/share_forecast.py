@@ -16,7 +16,7 @@ from tallyhouse.elections.results import CANDIDACY, counted_records, latest_coun
 from tallyhouse.functions.numbers import share_of
 from tallyhouse.functions.text import fold_text, known_value, non_empty
 from tallyhouse.models.fitting import Prediction, in_latest_year
-from tallyhouse.operators.groups import with_group_totals
+from tallyhouse.operators.groups import attach, with_group_totals
 from tallyhouse.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -57,12 +57,12 @@ def _municipal_results(vote_records: DataFrame) -> DataFrame:
         .groupBy(*_LOCAL_RACE, "sq_candidato")
         .agg(F.sum("votes").alias("votes"))
     )
-    return (
+    results = (
         with_group_totals(votes, _LOCAL_RACE, race_votes=F.sum("votes"), field=F.count("*"))
         .withColumn("share", share_of("votes", "race_votes"))
         .withColumn("lift", F.when(F.col("field") > 1, F.log(F.col("share") * F.col("field") + _LIFT_FLOOR)))
-        .join(_candidacies(records), CANDIDACY)
     )
+    return attach(results, _candidacies(records), CANDIDACY)
 
 
 def _examples(results: DataFrame) -> DataFrame:

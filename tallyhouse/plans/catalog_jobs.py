@@ -54,7 +54,7 @@ def _publish(
         lambda: search.counters(with_resources).agg(*(F.sum(name).alias(name) for name in COUNTERS)).fillna(0).first(),
         lambda: log_failures(search.failures(), output),
     )
-    log.info("Catalog search: %s", totals)
+    log.info("Catalog search: %s", totals.asDict())
     return SearchReport(matches, totals.asDict(), failures)
 
 

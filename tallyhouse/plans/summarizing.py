@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import paths
 from tallyhouse.concurrency import together
 from tallyhouse.elections.normalize import ELECTION_YEARS
 from tallyhouse.elections.staging import named_rows, year_tables
@@ -44,7 +45,8 @@ def publish_summary(tables: DataFrame, table_path: str, export_path: str, databa
     summary = replace_table(reelection_summary(tables), table_path)
     summary.createOrReplaceTempView(VIEW_NAME)
     if database:
-        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{VIEW_NAME} AS SELECT * FROM parquet.`{table_path}`")
+        location = paths.qualified(spark, table_path).replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{VIEW_NAME} AS SELECT * FROM parquet.`{location}`")
     _, top_ten = together(
         spark, lambda: export_csv(summary, export_path, summary_order()), top_candidates(summary).collect
     )

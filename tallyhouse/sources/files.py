@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyhouse import paths
-from tallyhouse.sources.tables import SCHEMAS, spread, stream_parquet
+from tallyhouse.sources.tables import BATCH_FILES, SCHEMAS, spread, stream_parquet
 
 INLINE_BYTES = 64 << 20
 
@@ -74,15 +74,12 @@ def read_files(spark: SparkSession, folder: str, inline_bytes: int = INLINE_BYTE
 
 
 def stream_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, inline_bytes: int = INLINE_BYTES
+    spark: SparkSession, folder: str, files_per_batch: int = BATCH_FILES, inline_bytes: int = INLINE_BYTES
 ) -> DataFrame:
     """The files of a folder as they arrive."""
     if _is_packed(folder):
         return packed_files(stream_parquet(spark, folder, SCHEMAS["data_files"], files_per_batch))
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _tree_files(spark, reader, folder, inline_bytes)
+    return _tree_files(spark, spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, inline_bytes)
 
 
 def spread_files(files: DataFrame, folder: str) -> DataFrame:

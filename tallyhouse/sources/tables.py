@@ -32,6 +32,9 @@ SCHEMAS = {
     "poll_queue": "url string, source string, added_ts bigint, downloaded int",
 }
 
+# A stream works off a backlog in micro-batches of at most this many files, so that a stop loses little.
+BATCH_FILES = 10_000
+
 # Compressed bytes of documents that are worth a task of their own, and the most that is shuffled per core.
 _TASK_BYTES = 128 << 10
 _SPREAD_LIMIT_BYTES = 32 << 20
@@ -68,16 +71,14 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int = BATCH_FILES) -> DataFrame:
     """A stream of the Parquet files that land in a folder, or of a single file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; a pattern with one alternative matches a file as well.
     return reader.parquet(re.sub(r"([^/]+)/?$", r"{\1}", path))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = BATCH_FILES) -> DataFrame:
     """An input table as a stream, read by its declared schema."""
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
 
