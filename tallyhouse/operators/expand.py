@@ -1,7 +1,6 @@
-"""Turning one row into many with a Python generator, in Arrow batches of bounded size."""
+"""Turning one row into many with a Python function, in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, islice, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,38 +10,46 @@ from pyspark.sql.types import StructType
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 << 20
 
+Rows = Iterable[tuple] | pa.Table
 
-def _take_batch(rows: Iterator[tuple], binary_columns: list[int]) -> list[tuple]:
-    if not binary_columns:
-        return list(islice(rows, _BATCH_ROWS))
-    batch, size = [], 0
-    for row in islice(rows, _BATCH_ROWS):
-        batch.append(row)
-        size += sum(len(row[1][column] or b"") for column in binary_columns)
-        if size >= _BATCH_BYTES:
-            break
-    return batch
+
+def _in_columns(outputs: Iterable[Rows], types: list[pa.DataType]) -> Iterator[tuple[pa.Array, list[pa.Array]]]:
+    """The rows of all outputs in chunks of columns, with the index of the output that each row belongs to."""
+    binary_columns = [place for place, data_type in enumerate(types) if pa.types.is_binary(data_type)]
+    origins, rows, size = [], [], 0
+
+    def chunk() -> tuple[pa.Array, list[pa.Array]]:
+        return pa.array(origins), [pa.array(values, data_type) for values, data_type in zip(zip(*rows), types)]
+
+    for origin, output in enumerate(outputs):
+        if isinstance(output, pa.Table):
+            yield from ((pa.repeat(origin, len(part)), part.columns) for part in output.to_batches(_BATCH_ROWS))
+            continue
+        for row in output:
+            origins.append(origin)
+            rows.append(row)
+            for place in binary_columns:
+                size += len(row[place] or b"")
+            if len(rows) == _BATCH_ROWS or size >= _BATCH_BYTES:
+                yield chunk()
+                origins, rows, size = [], [], 0
+    if rows:
+        yield chunk()
 
 
 def expand_rows(
-    rows: DataFrame, keep: list[str], arguments: list[str], generate: Callable[..., Iterable], schema: str
+    rows: DataFrame, keep: list[str], arguments: list[str], generate: Callable[..., Rows], schema: str
 ) -> DataFrame:
-    """One row per tuple that ``generate(*arguments)`` yields: the ``keep`` columns, then those of ``schema``."""
+    """One row per row of ``generate(*arguments)``: the ``keep`` columns, then those of ``schema``."""
     generated = StructType.fromDDL(schema)
-    types = to_arrow_schema(generated).types
-    binary_columns = [index for index, data_type in enumerate(types) if pa.types.is_binary(data_type)]
-    names = [*keep, *generated.names]
+    types, names = to_arrow_schema(generated).types, [*keep, *generated.names]
 
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = chain.from_iterable(
-                zip(repeat(index), generate(*(value.as_py() for value in values)))
-                for index, values in enumerate(zip(*batch.select(arguments).columns))
-            )
-            while chunk := _take_batch(numbered, binary_columns):
-                origins, outputs = zip(*chunk)
-                columns = [pa.array(values, data_type) for values, data_type in zip(zip(*outputs), types)]
-                yield pa.record_batch([*batch.select(keep).take(pa.array(origins)).columns, *columns], names)
+            calls = zip(*batch.select(arguments).columns)
+            outputs = (generate(*(value.as_py() for value in values)) for values in calls)
+            for origins, columns in _in_columns(outputs, types):
+                yield pa.record_batch([*batch.select(keep).take(origins).columns, *columns], names)
 
     output = StructType([*rows.select(keep).schema, *generated])
     return rows.select(*dict.fromkeys([*keep, *arguments])).mapInArrow(expand_batches, output)

@@ -2,7 +2,7 @@
 
 The dialect is Latin-1 with semicolons and double quotes; quoted fields may hold line breaks. Spark's CSV
 source maps all files of a scan by position and can't tell a short record from a long one, so the records are
-tokenized by Python's ``csv`` module inside the tasks. Everything after that is Spark's work.
+tokenized inside the tasks, by Arrow or Python's ``csv`` module. Everything after that is Spark's work.
 """
 
 import csv
@@ -14,12 +14,14 @@ from functools import partial
 from operator import itemgetter
 from typing import BinaryIO
 
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import task_count
 from tallyhouse.functions.text import unaccent
-from tallyhouse.operators.expand import expand_rows
+from tallyhouse.operators.expand import Rows, expand_rows
 from tallyhouse.sources.files import open_file
 
 PIECE_BYTES = 8 << 20
@@ -27,6 +29,8 @@ PIECE_BYTES = 8 << 20
 _FILE = ["content", "location"]
 _PIECE = [*_FILE, "start", "end"]
 _PROBE_BYTES = 16 << 10
+# Below this size, setting up Arrow's reader costs more than it saves.
+_ARROW_BYTES = 64 << 10
 
 # A record with its line end. As in the csv module, a quote opens a quoted part only at a field's start.
 _QUOTED_REST = rb'[^"]*+(?:""[^"]*+)*+"'
@@ -102,9 +106,25 @@ def _in_pieces(files: DataFrame, keep: list[str], piece_bytes: int) -> DataFrame
     return small.unionByName(pieces.repartition(task_count(files.sparkSession)), allowMissingColumns=True)
 
 
-def _select_fields(
-    aliases: list[Sequence[str]], content: bytes, location: str | None, start: int, end: int
-) -> Iterator[tuple]:
+def _regular_fields(content: bytes, width: int, places: list[int]) -> pa.Table | None:
+    """The fields at ``places`` by Arrow's much faster tokenizer; ``None`` unless all records are equally wide."""
+    text = content.decode("latin-1").encode()
+    names, wanted = [str(place) for place in range(width)], [str(place) for place in places]
+    try:
+        table = arrow_csv.read_csv(
+            pa.BufferReader(text),
+            arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(text) + 1),
+            arrow_csv.ParseOptions(delimiter=";", newlines_in_values=True),
+            arrow_csv.ConvertOptions(
+                include_columns=wanted, include_missing_columns=True, column_types=dict.fromkeys(wanted, pa.string())
+            ),
+        )
+    except pa.ArrowInvalid:
+        return None
+    return table.slice(1)
+
+
+def _select_fields(aliases: list[Sequence[str]], content: bytes, location: str | None, start: int, end: int) -> Rows:
     if location is not None:
         with open_file(None, location) as stream:
             content += _read(stream, start, end)
@@ -113,6 +133,8 @@ def _select_fields(
     width = len(names)
     # An absent column reads the padding just past the last field.
     places = [next((names.index(name) for name in group if name in names), width) for group in aliases]
+    if names and len(content) >= _ARROW_BYTES and (table := _regular_fields(content, width, places)):
+        return table
     pick = itemgetter(*places) if len(places) > 1 else lambda record: (record[places[0]],)
     padding = [None] * width
     return (pick(record + padding) for record in records if len(record) <= width)

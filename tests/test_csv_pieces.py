@@ -1,4 +1,4 @@
-"""Cutting a CSV file into pieces never changes its records, however it is quoted."""
+"""Neither cutting a CSV file nor the choice of tokenizer changes its records, however it is quoted."""
 
 from unittest.mock import patch
 
@@ -19,3 +19,15 @@ def test_pieces_hold_the_same_records_as_the_file(content, piece_bytes, probe_by
     parsed = [list(csv_files._records(piece, None)) for piece, *_ in pieces]
     assert all(records[0] == whole[0] for records in parsed if records)
     assert [record for records in parsed for record in records[1:]] == whole[1:]
+
+
+@settings(max_examples=2000, deadline=None, database=None)
+@given(st.lists(TOKENS | st.sampled_from([b"\xe9;\0\n", b"NA;\n"]), max_size=12).map(b"".join))
+def test_both_tokenizers_agree_on_regular_files(body):
+    content = b"A;B\n" + body
+    records = list(csv_files._records(content, None))[1:]
+    table = csv_files._regular_fields(content, 2, [1, 2, 0, 2])
+    assert (table is not None) == all(len(record) == 2 for record in records)
+    if table is not None:
+        found = list(zip(*(column.to_pylist() for column in table.columns)))
+        assert found == [(second, None, first, None) for first, second in records]
