@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,7 @@ from tallyhouse.scratch import materialize
 SEARCH_STAGE, SHOW_STAGE = "package_search", "package_show"
 
 FAILURE_SCHEMA = (
-    "search_id bigint, page_no int, position int, stage string, dataset_name string, url string, "
-    "message string"
+    "search_id bigint, page_no int, position int, stage string, dataset_name string, url string, message string"
 )
 COUNTERS = (
     "packages_seen",
@@ -47,7 +46,7 @@ class SearchOptions:
     query: str | None = None
 
 
-def _failure_columns(stage: str, position: Column, name: Column, message: str, catalog_url: str) -> list:
+def _failure_columns(stage: str, position: Column, name: Column, message: str, catalog_url: str) -> list[Column | str]:
     return [
         *PAGE,
         position.alias("position"),
@@ -75,6 +74,11 @@ def failures_by_stage(failures: DataFrame) -> DataFrame:
     return failures.groupBy("stage").agg(F.count("*").alias("failures")).orderBy("stage")
 
 
+def _tally(rows: DataFrame, **counts: Column) -> DataFrame:
+    """What each row adds to its search's counters; 0 to those that aren't named."""
+    return rows.select("search_id", *(counts.get(name, F.lit(0)).cast("bigint").alias(name) for name in COUNTERS))
+
+
 class CatalogSearch:
     """All saved searches evaluated at once. Steps that several outputs share are computed once, on first use."""
 
@@ -132,22 +136,15 @@ class CatalogSearch:
 
     def counters(self, with_resources: bool = True) -> DataFrame:
         """Per search, how much each step saw; pages before a failure count."""
-        steps = [
-            self._paging.withColumns(
-                {"packages_seen": F.col("listed"), "search_failures": F.col("error").isNotNull()}
-            ),
-            self._datasets.withColumns(
-                {
-                    "resultados_datasets": F.lit(1),
-                    "resources_seen": F.size("resources") if with_resources else F.lit(0),
-                    "resources_matched": F.lit(0),
-                    "show_failures": F.col("origin") == "fallback",
-                }
-            ),
-        ]
+        pages = _tally(self._paging, packages_seen=F.col("listed"), search_failures=F.col("error").isNotNull())
+        datasets = _tally(
+            self._datasets,
+            resultados_datasets=F.lit(1),
+            resources_seen=F.size("resources") if with_resources else F.lit(0),
+            show_failures=F.col("origin") == "fallback",
+        )
+        tallies = pages.union(datasets)
         if with_resources:
-            steps.append(self._resources.withColumn("resources_matched", F.lit(1)))
-        tallies = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), steps)
-        totals = (F.coalesce(F.sum(F.col(name).cast("bigint")), F.lit(0)).alias(name) for name in COUNTERS)
-        counted = tallies.groupBy("search_id").agg(*totals)
+            tallies = tallies.union(_tally(self._resources, resources_matched=F.lit(1)))
+        counted = tallies.groupBy("search_id").agg(*(F.sum(name).alias(name) for name in COUNTERS))
         return counted.withColumn("failures", F.col("search_failures") + F.col("show_failures"))

@@ -19,6 +19,7 @@ def spelling_variants(tables: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("rows"), F.collect_list("year").alias("years"))
         .withColumn("folded_name", fold_text("candidate_label"))
     )
+    # Each spelling has one row with ``nth`` 0, and further rows only if it has further years.
     num_years = F.size(F.collect_set("year"))
     groups = (
         spellings.select("*", F.posexplode("years").alias("nth", "year"))
@@ -60,6 +61,7 @@ def namesakes(candidate_records: DataFrame) -> DataFrame:
         .groupBy("candidate_label", "mark", "value")
         .agg(F.posexplode(F.collect_set("ano_eleicao")).alias("nth", "year"))
     )
+    # Each voter number and birth date has one row with ``nth`` 0, and further rows only for further years.
     is_first = F.col("nth") == 0
     num_years = F.size(F.collect_set("year"))
     names = sightings.groupBy("candidate_label").agg(

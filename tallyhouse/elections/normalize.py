@@ -17,8 +17,7 @@ ELECTION_YEARS = tuple(range(2002, 2027, 4))
 OFFICES = ("GOVERNADOR", "SENADOR", "PRESIDENTE")
 
 STAGING_SCHEMA = (
-    "ano int, uf string, cargo string, turno int, nome string, partido string, votos bigint, "
-    "tipo_resultado string"
+    "ano int, uf string, cargo string, turno int, nome string, partido string, votos bigint, tipo_resultado string"
 )
 STAGING_COLUMNS = [field.split()[0] for field in STAGING_SCHEMA.split(",")]
 

@@ -83,11 +83,8 @@ def stage_files(
     return keep_offices(typed.select(*keep, *staging_columns(F.col("kind") == VOTE_FILE)))
 
 
-def _not_in_header(names: Sequence[str]) -> Column:
-    return F.array_except(F.lit(list(names)), "header")
-
-
 def _supplier(column: str) -> Column:
+    """The first of a column's aliases that the ``header`` has."""
     return F.coalesce(*(F.when(F.array_contains("header", name), name) for name in HEADER_ALIASES[column]))
 
 
@@ -101,7 +98,7 @@ def file_layouts(files: DataFrame) -> DataFrame:
         _supplier("nm_candidato").alias("name_column"),
         F.when(is_vote_file, _supplier("qt_votos")).alias("votes_column"),
         F.when(is_vote_file, _supplier("ds_sit_tot_turno")).alias("outcome_column"),
-        F.array_join(_not_in_header(fixed_names), ",").alias("missing_columns"),
+        F.array_join(F.array_except(F.lit(fixed_names), "header"), ",").alias("missing_columns"),
     )
 
 

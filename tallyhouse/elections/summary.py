@@ -7,8 +7,7 @@ from tallyhouse.elections.staging import named_rows
 from tallyhouse.functions.text import or_empty
 
 SUMMARY_SCHEMA = (
-    "candidate_label string, total_votes bigint, num_years bigint, years_list string, "
-    "possible_reelection boolean"
+    "candidate_label string, total_votes bigint, num_years bigint, years_list string, possible_reelection boolean"
 )
 
 

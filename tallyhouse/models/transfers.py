@@ -14,27 +14,33 @@ _SCHEMA = "ano_eleicao int, from_candidate bigint, to_candidate bigint, zones bi
 _TOLERANCE = 1e-12
 
 
+def _descend(gram: np.ndarray, moments: np.ndarray, x: np.ndarray, free: np.ndarray) -> None:
+    """Move the free coordinates to their optimum, in place, fixing each one that meets a bound on the way."""
+    while free.any():
+        step = np.zeros_like(x)
+        step[free] = np.linalg.lstsq(gram[np.ix_(free, free)], (moments - gram @ x)[free])[0]
+        bound = (step > 0).astype(float)
+        room = np.divide(bound - x, step, out=np.full_like(x, np.inf), where=step != 0)
+        np.clip(x + min(1, room.min()) * step, 0, 1, out=x)
+        if room.min() >= 1:
+            return
+        blocked = room.argmin()
+        x[blocked], free[blocked] = bound[blocked], False
+
+
 def bounded_least_squares(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
-    """The ``x`` within 0 to 1 that minimizes ``|Ax - y|``, given ``A'A`` and ``A'y`` (Stark and Parker, 1995)."""
-    x = np.zeros(len(moments))
-    free = np.zeros(len(moments), bool)
-    cost = 0.0
+    """The ``x`` within 0 to 1 that minimizes ``|Ax - y|``, given ``A'A`` and ``A'y`` (Stark and Parker, 1995).
+
+    All coordinates start at a bound. The one that is pulled hardest away from it is freed, until none is.
+    """
+    x, free, cost = np.zeros(len(moments)), np.zeros(len(moments), bool), 0.0
     while True:
         downhill = moments - gram @ x
         pull = np.where(free, 0, np.where(x == 0, downhill, -downhill))
         if pull.max() <= _TOLERANCE * gram.max():
             return x
         free[pull.argmax()] = True
-        while free.any():
-            step = np.zeros_like(x)
-            step[free] = np.linalg.lstsq(gram[np.ix_(free, free)], (moments - gram @ x)[free])[0]
-            bound = (step > 0).astype(float)
-            room = np.divide(bound - x, step, out=np.full_like(x, np.inf), where=step != 0)
-            x = np.clip(x + min(1, room.min()) * step, 0, 1)
-            if room.min() >= 1:
-                break
-            blocked = room.argmin()
-            x[blocked], free[blocked] = bound[blocked], False
+        _descend(gram, moments, x, free)
         previous_cost, cost = cost, x @ (gram @ x / 2 - moments)
         if cost >= previous_cost:
             return x

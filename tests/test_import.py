@@ -15,7 +15,7 @@ from tallyhouse.plans.importing import YearReport, import_files, import_folder
 from tallyhouse.plans.summarizing import VIEW_NAME, StoredSummary, import_and_summarize, summarize_warehouse
 from tallyhouse.plans.unpack import DataFolder
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.files import read_files, with_digests
+from tallyhouse.sources.files import packed_files, read_files, with_digests
 from tallyhouse.sources.tables import empty_table, read_table
 from tallyhouse.sources.year_tables import read_year_tables
 from tests.brute_force import files as brute_force
@@ -141,6 +141,17 @@ def test_files_too_large_for_a_row_are_streamed_shared_and_cut(spark, awkward_di
     assert_same_rows(staged, brute_force.import_election_years(awkward_dir))
 
 
+def test_long_regular_files_mix_with_short_and_irregular_ones(table):
+    contents = {
+        "votacao_candidato_munzona_2022_regular.csv": VOTES_2022 * 1000,
+        "votacao_candidato_munzona_2018_irregular.csv": VOTES_2018 * 1000,
+        "consulta_cand_2018_short.csv": CANDIDATES_2018,
+    }
+    files = table("data_files", [{"file_path": path, "content": content} for path, content in contents.items()])
+    expected = [row for path, content in contents.items() for row in brute_force.staged_rows(path, content)]
+    assert_same_rows(stage_files(packed_files(files).coalesce(1)).select(STAGING_COLUMNS), expected)
+
+
 def test_a_warehouse_without_tables_gets_an_empty_view(spark, warehouse, tmp_path, caplog):
     summarize_warehouse(spark, warehouse.root, str(tmp_path / "csv"), database="default")
     assert "no staging tables" in caplog.text
