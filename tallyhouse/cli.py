@@ -22,7 +22,7 @@ from tallyhouse.sinks.exports import export_files
 from tallyhouse.sinks.link_queue import LinkQueue
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.files import read_files, stream_files
-from tallyhouse.sources.tables import read_documents, read_table, stream_documents, stream_table
+from tallyhouse.sources.tables import read_documents, read_table, stream_table
 from tallyhouse.sources.year_tables import read_year_tables
 from tallyhouse.streaming.catalog import CatalogWatch
 from tallyhouse.streaming.files import FileImport
@@ -92,7 +92,7 @@ def _discover(spark: SparkSession, args: Namespace) -> None:
 
 def _follow_links(spark: SparkSession, args: Namespace) -> None:
     """Keep the download queue current as feeds and pages arrive."""
-    fetches = (stream_documents(spark, args.data, name) for name in ("poll_feeds", "poll_pages"))
+    fetches = (stream_table(spark, args.data, name) for name in ("poll_feeds", "poll_pages"))
     stream_link_queue(*fetches, LinkQueue(spark, args.queue), args.every).awaitTermination()
 
 

@@ -84,5 +84,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def stream_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """:func:`read_documents` as a stream."""
+    """:func:`read_documents` as a stream that runs once; it is spread by the table's present size."""
     return spread(stream_table(spark, data_dir, name), table_path(data_dir, name))
