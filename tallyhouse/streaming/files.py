@@ -79,7 +79,10 @@ class FileImport:
         return attach(self._rows.read(), self._counting.read(), _DELIVERY, "left_semi").drop("batch_id")
 
     def publish(self) -> list[int]:
-        """Copy the current rows into the warehouse's staging tables, for the summary; return their years."""
+        """Copy the current rows into the warehouse's staging tables, for the summary; return their years.
+
+        As in a batch import, a year without rows keeps the table that it has.
+        """
         return self.warehouse.replace_years(self.staged_rows())
 
     def corrupt_archives(self) -> DataFrame:

@@ -28,6 +28,15 @@ def test_unpacking_into_plain_files_stays_inside_the_folder(run, tmp_path):
     assert [(tmp_path / "data" / path).read_bytes() for path in ("sub/a.csv.gz", "b.csv")] == [b"1", b"2"]
 
 
+def test_adopting_a_database_and_summarizing_it(spark, run, tmp_path):
+    spark.sql("CREATE DATABASE adopted")
+    spark.sql("CREATE TABLE adopted.staging_raw_2010 USING parquet AS SELECT 'ANA' AS nome, 5 AS votos")
+    places = ["--database", "adopted", "--warehouse", tmp_path]
+    assert run("adopt", *places) == 0
+    assert run("summarize", *places, "--export", tmp_path / "csv") == 0
+    assert spark.table("adopted.v_reelection_summary").collect() == [("ANA", 5, 1, "2010", False)]
+
+
 def test_a_search_with_failed_pages_exports_the_rest_and_exits_with_1(run, awkward_dir, tmp_path):
     assert run("search", "--data", awkward_dir, "--output", tmp_path, "--years", 2018) == 1
     assert {row["year"] for row in json_lines(tmp_path / "datasets")} == {2018}

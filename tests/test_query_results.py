@@ -1,5 +1,6 @@
 """Every query with an exact result, against its SQL statement or its brute-force version."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files as package_files
 
 import pytest
@@ -23,9 +24,21 @@ def expected_rows(name: str, data_dir: str) -> list[dict]:
     return sql_rows(expected_sql(name), data_dir) if name in WITH_SQL else BRUTE_FORCE[name](data_dir)
 
 
+@pytest.fixture(scope="module")
+def answers(request, spark, data_dir) -> dict[str, Future]:
+    """The rows of the queries under test. On tables this small one query leaves most cores idle, so several run."""
+    names = {item.callspec.params["name"] for item in request.session.items if "answers" in item.fixturenames}
+
+    def answer(name: str) -> list[dict]:
+        return rows_of(QUERIES[name](spark, data_dir))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(answer, name) for name in sorted(names)}
+
+
 @pytest.mark.parametrize("name", [*WITH_SQL, *BRUTE_FORCE])
-def test_query_returns_the_expected_rows(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), expected_rows(name, data_dir))
+def test_query_returns_the_expected_rows(answers, data_dir, name):
+    assert_same_rows(answers[name].result(), expected_rows(name, data_dir))
 
 
 @pytest.mark.parametrize(

@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.elections.summary import reelection_summary
 from tallyhouse.plans.discovery import discover_links
 from tallyhouse.queries import expected_sql
+from tallyhouse.sinks.batch_table import BatchTable
 from tallyhouse.sinks.link_queue import LinkQueue
 from tallyhouse.sources.files import packed_files, stream_files
 from tallyhouse.sources.tables import read_table, stream_table
@@ -60,6 +61,21 @@ def test_reports(spark, awkward_dir, job_path, run_with_restarts, job_type, tabl
     assert_same_rows(job_type(spark, job_path).read(), sql_rows(expected_sql(statement), awkward_dir))
 
 
+@pytest.mark.parametrize(
+    ("job_type", "statement"), [(VoteTally, "stream_vote_tally"), (CountProgress, "stream_count_progress")]
+)
+def test_jobs_that_read_their_own_tables_across_snapshots(
+    spark, awkward_dir, job_path, run_with_restarts, job_type, statement
+):
+    job = job_type(spark, job_path)
+    for stored in vars(job).values():
+        if isinstance(stored, BatchTable):
+            stored.snapshot_interval = 1
+    run_with_restarts(job.start, "vote_records")
+    assert list(Path(job_path).glob("*/part=snapshot-*"))
+    assert_same_rows(job.read(), sql_rows(expected_sql(statement), awkward_dir))
+
+
 def test_catalog_watch(spark, awkward_dir, job_path, run_with_restarts):
     watch = CatalogWatch(spark, job_path)
     run_with_restarts(watch.start, "search_responses")
