@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json import parse_json_column
+from tallyhouse.functions.json import objects_one_by_one, parse_json_column, read_json
 
 PAGE = ["search_id", "page_no"]
 LISTING = [*PAGE, "position"]
@@ -36,24 +36,31 @@ def _typed_resources(resources: Column) -> Column:
     return F.coalesce(F.transform(resources, typed), F.array())
 
 
-def parse_pages(search_responses: DataFrame) -> DataFrame:
+def _package_texts(body: Column) -> Column:
+    return read_json(body, "result struct<results array<string>>")["result"]["results"]
+
+
+def parse_pages(search_responses: DataFrame, with_resources: bool = True) -> DataFrame:
     """Per saved page: ``is_json``, its ``error`` if it failed, the search's ``total`` and its ``packages``.
 
-    ``listed`` counts the packages of a page that didn't fail, so that paging needn't read them.
+    ``listed`` counts the packages of a page that didn't fail, so that paging needn't read them. An entry that is no
+    object counts as a package without fields. Unless ``with_resources``, every package's resources are left empty.
     """
-    packages = F.transform(
-        "parsed.result.results",
-        lambda package: package.withField("resources", _typed_resources(package.resources)),
-    )
-    return parse_json_column(search_responses, "body", _SEARCH_RESPONSE).select(
+
+    def typed(package: Column) -> Column:
+        return package.withField("resources", _typed_resources(F.when(F.lit(with_resources), package.resources)))
+
+    mixed = F.when(_error().isNull(), objects_one_by_one(F.col("body"), _package_texts, _PACKAGE))
+    parsed = parse_json_column(search_responses, "body", _SEARCH_RESPONSE)
+    return parsed.withColumn("results", F.coalesce("parsed.result.results", mixed)).select(
         *PAGE,
         "search_year",
         "fetched_at",
         "is_json",
         _error().alias("error"),
         F.coalesce(F.col("parsed.result.count").try_cast("double"), F.lit(0)).alias("total"),
-        F.coalesce(F.when(_error().isNull(), F.array_size("parsed.result.results")), F.lit(0)).alias("listed"),
-        F.coalesce(packages, F.array()).alias("packages"),
+        F.coalesce(F.when(_error().isNull(), F.array_size("results")), F.lit(0)).alias("listed"),
+        F.coalesce(F.transform("results", typed), F.array()).alias("packages"),
     )
 
 

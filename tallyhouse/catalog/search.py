@@ -80,24 +80,29 @@ def _tally(rows: DataFrame, **counts: Column) -> DataFrame:
 
 
 class CatalogSearch:
-    """All saved searches evaluated at once. Steps that several outputs share are computed once, on first use."""
+    """All saved searches evaluated at once. Steps that several outputs share are computed once, on first use.
+
+    A search for datasets alone can do ``with_resources`` false, which keeps its scratch tables narrow.
+    """
 
     def __init__(
         self,
         search_responses: DataFrame,
         detail_responses: DataFrame | None = None,
         options: SearchOptions | None = None,
+        with_resources: bool = True,
     ):
         self.search_responses = search_responses
         self.detail_responses = detail_responses
         self.options = options or SearchOptions()
+        self.with_resources = with_resources
 
     @cached_property
     def _pages(self) -> DataFrame:
         responses = self.search_responses
         if self.options.query is not None:
             responses = responses.where(F.col("query_text") == self.options.query)
-        return materialize(parse_pages(responses), "pages")
+        return materialize(parse_pages(responses, self.with_resources), "pages")
 
     @cached_property
     def _paging(self) -> DataFrame:
@@ -134,17 +139,17 @@ class CatalogSearch:
         failed = page_failures(self._paging, self.options.catalog_url)
         return failed.unionByName(lookup_failures(self._datasets, self.options.catalog_url))
 
-    def counters(self, with_resources: bool = True) -> DataFrame:
+    def counters(self) -> DataFrame:
         """Per search, how much each step saw; pages before a failure count."""
         pages = _tally(self._paging, packages_seen=F.col("listed"), search_failures=F.col("error").isNotNull())
         datasets = _tally(
             self._datasets,
             resultados_datasets=F.lit(1),
-            resources_seen=F.size("resources") if with_resources else F.lit(0),
+            resources_seen=F.size("resources"),
             show_failures=F.col("origin") == "fallback",
         )
         tallies = pages.union(datasets)
-        if with_resources:
+        if self.with_resources:
             tallies = tallies.union(_tally(self._resources, resources_matched=F.lit(1)))
         counted = tallies.groupBy("search_id").agg(*(F.sum(name).alias(name) for name in COUNTERS))
         return counted.withColumn("failures", F.col("search_failures") + F.col("show_failures"))

@@ -18,10 +18,7 @@ _VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^ \t\n\f\r>]*+)"""
 _ATTRIBUTE = rf"(?>{_ATTRIBUTE_NAME}(?:{_SPACE}*+={_SPACE}*+{_VALUE})?+)"
 _ATTRIBUTES = rf"(?:{_GAP}{_ATTRIBUTE})*+{_GAP}"
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
-_RAW_TEXT_ELEMENT = (
-    rf"(script|style|textarea|title|xmp|iframe|noembed|noframes){_NAME_END}{_ATTRIBUTES}>"
-    rf".*?(?=</\1{_NAME_END}|\z)"
-)
+_RAW_TEXT_ELEMENT = rf"(script|style){_NAME_END}{_ATTRIBUTES}>.*?(?=</\1{_NAME_END}|\z)"
 _ANCHOR = (
     rf"a{_NAME_END}(?:{_GAP}(?!href[ \t\n\f\r/>=]){_ATTRIBUTE})*+{_GAP}"
     rf"href{_SPACE}*+={_SPACE}*+((?>{_VALUE})){_ATTRIBUTES}>"

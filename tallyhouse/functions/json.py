@@ -1,10 +1,33 @@
 """Strict JSON parsing of saved response bodies."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # No extensions of the syntax, and strings of any length.
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+# From where the last match ended, over any strings, to the next brace that opens an object.
+_UP_TO_OBJECT = r'\G(?:[^"{]++|"(?:[^"\\]++|\\.)*+"|\{\s*+\})*+\{'
+
+
+def read_json(text: Column, schema: str) -> Column:
+    """A text that is known to be valid JSON, read by ``schema``."""
+    return F.from_json(text, schema, _STANDARD_JSON)
+
+
+def objects_one_by_one(body: Column, entries_of: Callable[[Column], Column], schema: str) -> Column:
+    """The entries of an array in a valid body, each read by ``schema`` if it is an object with keys, else null.
+
+    One entry of another type makes Spark give up on a whole array of structs. ``entries_of`` reads the array as
+    strings instead, which spells an object just like a string that holds its text. To tell these apart it is read a
+    second time with a key added to each real object.
+    """
+
+    def entry(plain: Column, marked: Column) -> Column:
+        return F.when((plain != marked) & plain.startswith("{"), read_json(plain, schema))
+
+    return F.zip_with(entries_of(body), entries_of(F.regexp_replace(body, _UP_TO_OBJECT, '$0"":0,')), entry)
 
 
 def parse_json_column(rows: DataFrame, column: str, schema: str) -> DataFrame:
@@ -12,10 +35,12 @@ def parse_json_column(rows: DataFrame, column: str, schema: str) -> DataFrame:
 
     ``parsed`` is null unless the whole text is one valid JSON value of the expected shape. ``from_json``
     alone accepts trailing garbage and returns parts of a cut-off body, so the body is wrapped in an object
-    whose last key is reached only if everything before it was valid.
+    whose last key is reached only if everything before it was valid. A body that adds keys of its own to that
+    object is no single element of an array, which is checked too.
     """
     wrapped = F.concat(F.lit('{"parsed":'), F.col(column), F.lit(',"is_json":true}'))
-    document = F.from_json(wrapped, f"parsed {schema}, is_json boolean", _STANDARD_JSON)
+    is_one_value = F.json_array_length(F.concat(F.lit("["), F.col(column), F.lit("]"))) == 1
+    document = F.when(is_one_value, read_json(wrapped, f"parsed {schema}, is_json boolean"))
     # Filters aren't pushed through a generator, so each body is parsed once however often it is used.
     return rows.select("*", F.inline_outer(F.array(document))).withColumns(
         {

@@ -43,15 +43,13 @@ def log_failures(failures: DataFrame, output: str) -> dict[str, int]:
     return by_stage
 
 
-def _publish(
-    search: CatalogSearch, matches: DataFrame, order: list, output: str, with_resources: bool
-) -> SearchReport:
+def _publish(search: CatalogSearch, matches: DataFrame, order: list, output: str) -> SearchReport:
     """Export the matches, each search in order, and report the counters and failures."""
-    path = f"{output}/resources" if with_resources else f"{output}/datasets"
+    path = f"{output}/resources" if search.with_resources else f"{output}/datasets"
     _, totals, failures = together(
         matches.sparkSession,
         lambda: export_json(matches, path, ["search_id", *order]),
-        lambda: search.counters(with_resources).agg(*(F.sum(name).alias(name) for name in COUNTERS)).fillna(0).first(),
+        lambda: search.counters().agg(*(F.sum(name).alias(name) for name in COUNTERS)).fillna(0).first(),
         lambda: log_failures(search.failures(), output),
     )
     log.info("Catalog search: %s", totals.asDict())
@@ -60,8 +58,8 @@ def _publish(
 
 def search_datasets(search_responses: DataFrame, output: str, options: SearchOptions | None = None) -> SearchReport:
     """Export the result datasets of saved searches to ``output/datasets`` as JSON."""
-    search = CatalogSearch(search_responses, options=options)
-    return _publish(search, search.datasets(), ["sort_rank"], output, with_resources=False)
+    search = CatalogSearch(search_responses, options=options, with_resources=False)
+    return _publish(search, search.datasets(), ["sort_rank"], output)
 
 
 def search_resources(
@@ -70,7 +68,7 @@ def search_resources(
     """Export the vote files of saved searches to ``output/resources`` as JSON."""
     search = CatalogSearch(search_responses, detail_responses, options)
     order = [*match_order("dataset_title"), "resource_position"]
-    return _publish(search, search.resources(), order, output, with_resources=True)
+    return _publish(search, search.resources(), order, output)
 
 
 def complete_listed_packages(search_responses: DataFrame, detail_responses: DataFrame, output: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.html import anchor_targets
-from tallyhouse.functions.json import parse_json_column
+from tallyhouse.functions.json import objects_one_by_one, parse_json_column, read_json
 
 # The queue's names for its two sources.
 FEED_SOURCE, PAGE_SOURCE = "538", "abrapel"
@@ -36,9 +36,8 @@ def feed_fetches(feeds: DataFrame) -> DataFrame:
     A feed is readable if it is a valid JSON array.
     """
     readable = F.col("is_json") & F.col("body").rlike(r"^\s*\[")
-    # Reading just the key ``url`` fails on entries that aren't objects; such feeds are read again in full.
-    mixed = F.when(readable, F.from_json("body", "array<variant>"))
-    values = F.coalesce("parsed.url", F.transform(mixed, lambda entry: F.try_variant_get(entry, "$.url", "variant")))
+    mixed = objects_one_by_one(F.col("body"), lambda body: read_json(body, "array<string>"), "url variant")
+    values = F.coalesce("parsed.url", F.when(readable, mixed["url"]))
     parsed = parse_json_column(feeds, "body", "array<struct<url variant>>")
     return _fetches(parsed, FEED_SOURCE, "feed_url", readable, F.transform(values, _non_empty_string))
 

@@ -6,12 +6,14 @@ from random import Random
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog.datasets import dataset_year
+from tallyhouse.catalog.responses import parse_pages
 from tallyhouse.functions.html import anchor_targets
 from tallyhouse.functions.json import parse_json_column
 from tallyhouse.functions.numbers import integer_or_null, vote_count
 from tallyhouse.functions.text import fold_text, trim_spaces, trim_white_space
 from tallyhouse.functions.times import clock_hour, epoch_seconds
 from tallyhouse.functions.urls import url_address, url_host
+from tallyhouse.polls.links import feed_fetches
 from tests.brute_force import polls
 
 
@@ -71,12 +73,23 @@ def test_url_hosts_and_addresses(spark):
 
 def test_json_must_be_valid_as_a_whole(spark):
     invalid = ['{"a": 1} x', '{"a": 1}}', '{"a": 1', '{"a": 1, "b": [', "{'a': 1}", '{"a": NaN}', "", None]
+    invalid += ['{"a": 1},"x":1', '{"a": 1},"is_json":true}', '{"a": 1}]', "1,2"]
     expected = {' {"a": 1}\n': (True, 1), "[1]": (True, None)} | dict.fromkeys(invalid, (False, None))
     bodies = spark.createDataFrame([(body,) for body in expected], "body string")
     parsed = parse_json_column(bodies, "body", "struct<a int>").select("body", "is_json", "parsed.a")
     assert {body: tuple(rest) for body, *rest in parsed.collect()} == expected
 
 
+def test_odd_entries_cost_a_feed_or_a_page_none_of_its_others(table):
+    entries = r'''[1, {"url": "c", "name": "c", "k": 1, "k": 2}, "{\"url\": \"{\"}",'''
+    entries += '{ }, [{"url": "n"}], {"url": "{d"}]'
+    feeds = feed_fetches(table("poll_feeds", [{"body": entries}, {"body": '[{"url":"a"}],"x":1'}]))
+    assert [row.urls for row in feeds.collect()] == [[None, "c", None, None, None, "{d"], None]
+    body = f'{{"result": {{"results": {entries}, "count": 9}}, "success": true}}'
+    page = parse_pages(table("search_responses", [{"body": body}])).select("error", "total", "listed", "packages.name")
+    assert page.collect() == [(None, 9, 6, [None, "c", None, None, None, None])]
+
+
 def test_anchor_targets_of_untidy_markup(spark):
     cases = {
         '<a href="a?x=1&amp;y=2&copy=3&#x41;&eacute&nosuch;">': ["a?x=1&y=2&copy=3Aé&nosuch;"],
@@ -84,6 +97,7 @@ def test_anchor_targets_of_untidy_markup(spark):
         "<!--><a href=a><!-- -- ><a href=b>": ["a"],
         "<script><a href=a></scripts><a href=b></script ><a href=c>": ["c"],
         '<a href="never closed><a href=b>': [],
+        "<title><a href=a><iframe/><a href=b><iframe><a href=c></iframe>": ["a", "b", "c"],
         None: [],
     }
     assert_maps(spark, anchor_targets, cases)
