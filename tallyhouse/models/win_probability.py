@@ -6,7 +6,7 @@ race then share its seats in proportion to their odds.
 
 import logging
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame, Window
@@ -59,7 +59,7 @@ def _with_last_result(rows: DataFrame, candidacies: DataFrame, person: str) -> D
     return rows.join(results, [person, "ano_eleicao"], "left")
 
 
-def _contenders(candidate_records: DataFrame) -> DataFrame:
+def contenders_of(candidate_records: DataFrame) -> DataFrame:
     """The candidacies for the staged offices, with their standing from any earlier office."""
     candidacies = materialize(_candidacies(candidate_records), "candidacies")
     contenders = candidacies.where(F.col("office").isNotNull())
@@ -77,10 +77,13 @@ def _contenders(candidate_records: DataFrame) -> DataFrame:
     )
 
 
-def _share_seats(rated: DataFrame, earlier: DataFrame) -> DataFrame:
+def _usual_seats(contenders: DataFrame) -> DataFrame:
+    winners = contenders.dropna(subset="sg_uf").groupBy(_RACE).agg(F.sum("label").alias("winners"))
+    return winners.groupBy("office").agg(F.avg("winners").alias("seats"))
+
+
+def _share_seats(rated: DataFrame, seats: DataFrame) -> DataFrame:
     """Turn ratings into probabilities that add up, per race, to the office's usual number of winners."""
-    winners = earlier.dropna(subset="sg_uf").groupBy(_RACE).agg(F.sum("label").alias("winners"))
-    seats = winners.groupBy("office").agg(F.avg("winners").alias("seats"))
     odds = F.try_divide("rating", 1 - F.col("rating"))
     raced = attach(with_group_totals(rated, _RACE, race_odds=F.sum(odds)), seats, ["office"], "left")
     shared = F.when(F.col("sg_uf").isNotNull(), F.coalesce("seats", F.lit(1)) * F.try_divide(odds, "race_odds"))
@@ -94,20 +97,30 @@ def _quality(scored: DataFrame) -> dict[str, float | None]:
     return {"area_under_roc": evaluator.evaluate(scored) if has_both_outcomes else None, **quality.asDict()}
 
 
-def predict_wins(candidate_records: DataFrame, model_path: str) -> Prediction:
-    """Train on all years but the latest, save the model to a new path, and score the latest year with it."""
-    is_latest = in_latest_year(candidate_records)
+def save_win_model(contenders: DataFrame, model_path: str) -> None:
+    """Learn from contenders, and save the feature hasher, the regression and the offices' seats to a new path."""
     hasher = FeatureHasher(
         inputCols=["office", *_TRAITS, "last_won", "age_group"], outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    contenders = hasher.transform(materialize(_contenders(candidate_records), "contenders"))
-    earlier = contenders.where(~is_latest)
-    model = fit_logistic(earlier, _REGULARIZATION)
-    if model is not None:
-        model.save(model_path)
-        model = LogisticRegressionModel.load(model_path)
-    rated = with_probability(contenders.where(is_latest), model, "rating", prior=F.lit(0.5))
-    scored = materialize(_share_seats(rated, earlier).select(*CANDIDACY, "win_probability", "label"), "scored")
+    regression = fit_logistic(hasher.transform(contenders), _REGULARIZATION)
+    PipelineModel([hasher] if regression is None else [hasher, regression]).save(f"{model_path}/rating")
+    _usual_seats(contenders).write.parquet(f"{model_path}/seats")
+
+
+def score_contenders(contenders: DataFrame, model_path: str) -> DataFrame:
+    """Add ``win_probability`` by a saved model, which needs none of the rows that it learned from."""
+    hasher, *regression = PipelineModel.load(f"{model_path}/rating").stages
+    rated = with_probability(hasher.transform(contenders), next(iter(regression), None), "rating", prior=F.lit(0.5))
+    return _share_seats(rated, contenders.sparkSession.read.parquet(f"{model_path}/seats"))
+
+
+def predict_wins(candidate_records: DataFrame, model_path: str) -> Prediction:
+    """Train on all years but the latest, save the model to a new path, and score the latest year with it."""
+    is_latest = in_latest_year(candidate_records)
+    contenders = materialize(contenders_of(candidate_records), "contenders")
+    save_win_model(contenders.where(~is_latest), model_path)
+    scored = score_contenders(contenders.where(is_latest), model_path)
+    scored = materialize(scored.select(*CANDIDACY, "win_probability", "label"), "scored")
     quality = _quality(scored)
     log.info("Win probabilities on the held-out year: %s", quality)
     return Prediction(scored.drop("label"), quality)

@@ -16,7 +16,7 @@ from tallyhouse.models.municipality_types import cluster_municipalities
 from tallyhouse.models.returning_candidates import match_returning
 from tallyhouse.models.share_forecast import forecast_shares
 from tallyhouse.models.transfers import bounded_least_squares
-from tallyhouse.models.win_probability import predict_wins
+from tallyhouse.models.win_probability import contenders_of, predict_wins, score_contenders
 from tallyhouse.queries import estimates as queries
 from tallyhouse.sources.tables import read_table
 from tests.brute_force.people import current_results
@@ -116,6 +116,24 @@ def test_returning_candidates_are_recognized_without_their_numbers(spark, sample
     assert_same_rows(match_returning(blind).rows, rows_of(prediction.rows))
 
 
+def test_the_right_one_of_two_earlier_namesakes_is_found(spark, sample_dir, table):
+    def namesake(number: int, year: int, trait: str) -> dict:
+        details = dict.fromkeys(["ds_genero", "ds_grau_instrucao", "ds_ocupacao", "sg_partido"], trait)
+        known = {"nr_titulo": -number if year < LATEST else None, "nm_candidato": "MADE UP NAME", "sg_uf": "ZZ"}
+        return {"sq_candidato": -number, "ano_eleicao": year, **known, **details}
+
+    added = table("candidate_records", [namesake(1, 2022, "A"), namesake(2, 2022, "B"), namesake(3, LATEST, "B")])
+    records = read_table(spark, sample_dir("sf0.001"), "candidate_records").union(added)
+    assert match_returning(records, min_score=0).rows.where("sq_candidato = -3").first().matched_titulo == -2
+
+
+def test_a_saved_win_model_scores_without_its_training_rows(spark, sample_dir, tmp_path):
+    records = read_table(spark, sample_dir("sf0.001"), "candidate_records")
+    predicted = predict_wins(records, str(tmp_path / "model")).rows
+    latest = contenders_of(records).where(F.col("ano_eleicao") == LATEST).drop("label")
+    assert_same_rows(score_contenders(latest, str(tmp_path / "model")).select(predicted.columns), rows_of(predicted))
+
+
 def test_merged_labels_agree_with_the_voter_numbers_they_never_saw(spark, sample_dir):
     data_dir = sample_dir("sf0.01")
     numbers = defaultdict(set)
