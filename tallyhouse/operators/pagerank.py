@@ -1,105 +1,79 @@
 """PageRank over contests, where every entrant points at all who scored more in the same contest.
 
-The edges are never listed: what flows into an entry is a running sum over the lower scores of its contest.
+The edges are never listed: what flows into an entry is a running sum over the lower scores of its contest. A pass is
+thus two aggregations and two joins at every size, and only a contest's distinct scores ever meet in one task.
 
-Plain power iteration would need over a hundred Spark passes. Instead the entries are cut into blocks of bounded
-size, each of which settles the flow along its own edges. Spark then measures the exact remaining error, which
-is the rank that crossed between blocks. The next pass takes only the nodes that are still moving, so its
-blocks are fewer and cut fewer edges.
+Plain iteration may need over a hundred passes. Anderson acceleration (Walker and Ni, 2011) starts each pass from the
+mix of the last few results whose errors cancel best, which takes about a dozen.
 """
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.groups import attach, with_group_totals
+from tallyhouse.operators.groups import attach
 from tallyhouse.scratch import materialize
 
-# About as many rows as an ordinary partition holds.
-BLOCK_ENTRIES = 500_000
-
+_REMEMBERED_PASSES = 6
 _LEVEL = ["contest", "score"]
-_STATE = ["node", *_LEVEL, "edge_weight", "inflow", "moved"]
+_BEFORE = (Window.unboundedPreceding, -1)
 
 
-def _initial_state(entries: DataFrame) -> DataFrame:
-    """Entries that have received nothing yet, with the weight of each edge that leaves their node."""
-    higher = Window.partitionBy("contest").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+def _edge_weights(entries: DataFrame) -> DataFrame:
+    """Each ``node`` with the weight of every edge that leaves it."""
+    higher = Window.partitionBy("contest").orderBy(F.desc("score")).rowsBetween(*_BEFORE)
     levels = entries.groupBy(_LEVEL).agg(F.sum(F.count("*")).over(higher).alias("beaten_by"))
-    edge_weight = F.coalesce(1 / F.sum("beaten_by"), F.lit(0.0))
-    weighted = with_group_totals(attach(entries, levels, _LEVEL), ["node"], edge_weight=edge_weight)
-    return weighted.withColumns({"inflow": F.lit(0.0), "moved": F.lit(True)}).select(_STATE)
+    edge_weight = F.coalesce(1 / F.sum("beaten_by"), F.lit(0.0)).alias("edge_weight")
+    return attach(entries, levels, _LEVEL).groupBy("node").agg(edge_weight)
 
 
-def _with_residuals(state: DataFrame, damping: float) -> DataFrame:
-    """Add each node's current ``rank`` and the ``residual`` that its entry's inflow still lacks."""
-    ranked = with_group_totals(state, ["node"], rank=1 + damping * F.sum("inflow"))
-    lower = Window.partitionBy("contest").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+def _next_pass(entries: DataFrame, nodes: DataFrame, mix: list[float], damping: float) -> DataFrame:
+    """Send the mix of each node's ``results`` along the edges; put the new result and its error first in the lists."""
+    ranked = nodes.withColumn("rank", sum(share * F.col("results")[place] for place, share in enumerate(mix)))
+    lower = Window.partitionBy("contest").orderBy("score").rowsBetween(*_BEFORE)
     sent = F.sum(F.col("rank") * F.col("edge_weight"))
-    levels = ranked.groupBy(_LEVEL).agg(F.coalesce(F.sum(sent).over(lower), F.lit(0.0)).alias("due"))
-    return attach(ranked, levels, _LEVEL).withColumn("residual", F.col("due") - F.col("inflow")).drop("due")
-
-
-def _settle_block(block: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
-    """Pass a block's residuals, or at first its restarts, along its own edges until next to nothing is left."""
-    block = block.sort_values(_LEVEL, ignore_index=True)
-    node = block["node"].factorize()[0]
-    level = block.groupby(_LEVEL, sort=False).ngroup().to_numpy()
-    contest_of_level = block.drop_duplicates(_LEVEL)["contest"].factorize()[0]
-    lowest_level = np.searchsorted(contest_of_level, contest_of_level)
-    weight = block["edge_weight"].to_numpy()
-
-    def received(rank_of_node: np.ndarray) -> np.ndarray:
-        sent = np.bincount(level, rank_of_node[node] * weight)
-        sent_before = np.cumsum(sent) - sent
-        return (sent_before - sent_before[lowest_level])[level]
-
-    gained = np.zeros(len(block))
-    moving = block["residual"].to_numpy() if "residual" in block else received(np.ones(len(block)))
-    while np.abs(moving).max() > tolerance / 10:
-        gained += moving
-        moving = received(damping * np.bincount(node, moving))
-    return block.assign(inflow=block["inflow"] + gained, moved=gained > tolerance)[_STATE]
-
-
-def _settle(state: DataFrame, blocks: int, damping: float, tolerance: float) -> DataFrame:
-    """Settle entries in blocks of neighbouring contests; a very large contest spans several."""
-
-    def settle_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if parts := list(batches):
-            yield _settle_block(pd.concat(parts), damping, tolerance)
-
-    blocked = state.repartitionByRange(max(1, blocks), *_LEVEL, "node")
-    return blocked.mapInPandas(settle_partition, state.select(_STATE).schema)
-
-
-def contest_pagerank(
-    entries: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, block_entries: int = BLOCK_ENTRIES
-) -> DataFrame:
+    levels = entries.join(ranked, "node").groupBy(_LEVEL).agg(F.sum(sent).over(lower).alias("inflow"))
+    result = (1 + damping * F.zeroifnull(F.sum("inflow"))).alias("result")
+    received = ranked.join(attach(entries, levels, _LEVEL).groupBy("node").agg(result), "node")
+    newest = {"results": F.col("result"), "errors": F.col("result") - F.col("rank")}
+    lists = (F.slice(F.array_prepend(name, value), 1, _REMEMBERED_PASSES).alias(name) for name, value in newest.items())
+    return materialize(received.select("node", "edge_weight", *lists), "pagerank")
+
+
+def _progress(nodes: DataFrame, passes: int) -> tuple[float, float, list[float]]:
+    """The newest pass's greatest relative error and its total error, and the mix of results with the least error."""
+    errors = [F.col("errors")[place] for place in range(passes)]
+    worst, total, products = nodes.agg(
+        F.max(F.abs(errors[0]) / F.greatest(F.col("results")[0], F.lit(1.0))),
+        F.sum(F.abs(errors[0])),
+        F.array(*(F.sum(one * other) for one in errors for other in errors)),
+    ).first()
+    if not total:
+        return 0.0, 0.0, [1.0]
+    gram = np.reshape(products, (passes, passes))
+    scale = 1 / np.sqrt(gram.diagonal())
+    mix = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-12 * np.eye(passes), scale)
+    return worst, total, (mix / mix.sum()).tolist()
+
+
+def contest_pagerank(entries: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``(node, rank)`` from distinct entries ``(contest, node, score)``; ranks add up to the number of nodes.
 
     Restarts are uniform, and so is the spread of the rank of nodes that never lost. Both only scale the
-    solution of ``rank = 1 + damping * inflow``, so that one is solved and scaled at the end. Contests that
-    share nodes should have ``contest`` values that sort next to each other.
+    solution of ``rank = 1 + damping * inflow``, so that one is solved and scaled at the end.
     """
-
-    def settle(state: DataFrame, size: int) -> DataFrame:
-        return _settle(state, math.ceil(size / block_entries), damping, tolerance)
-
     entries = materialize(entries, "entries")
-    state = settle(_initial_state(entries), entries.count())
-    is_unsettled = F.abs("residual") > tolerance * F.col("rank")
+    start = {"results": F.array(F.lit(1.0)), "errors": F.array().cast("array<double>")}
+    nodes, passes, mix, total = _edge_weights(entries).withColumns(start), 0, [1.0], np.inf
     while True:
-        measured = materialize(_with_residuals(materialize(state, "pagerank"), damping), "pagerank")
-        if measured.where(is_unsettled).isEmpty():
+        tried = _next_pass(entries, nodes, mix, damping)
+        worst, tried_total, next_mix = _progress(tried, min(passes + 1, _REMEMBERED_PASSES))
+        if worst <= tolerance:
             break
-        active = measured.where(is_unsettled | F.col("moved")).select("node").distinct()
-        moving = materialize(attach(measured, active, ["node"], "left_semi"), "pagerank")
-        resting = attach(measured, active, ["node"], "left_anti").select(_STATE)
-        state = settle(moving, moving.count()).unionByName(resting)
-    ranks = measured.groupBy("node").agg(F.max("rank").alias("rank"))
+        # An unmixed pass always shrinks the total error by the damping. A mix that does worse is taken back.
+        if len(mix) > 1 and tried_total > damping * total:
+            mix = [1.0]
+        else:
+            nodes, passes, mix, total = tried, passes + 1, next_mix, tried_total
+    ranks = tried.select("node", F.col("results")[0].alias("rank"))
     return ranks.withColumn("rank", F.col("rank") / ranks.select(F.avg("rank")).scalar())
