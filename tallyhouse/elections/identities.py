@@ -41,12 +41,11 @@ def resolve_persons(candidate_records: DataFrame) -> DataFrame:
 
 def summary_by_person(persons: DataFrame, candidate_records: DataFrame, vote_records: DataFrame) -> DataFrame:
     """The re-election summary per person, from current results: namesakes part and respelled names join."""
-    votes = current_results(vote_records).groupBy(CANDIDACY).agg(F.sum("votes").alias("votes"))
+    candidacies = of_office(candidate_records, *OFFICES).select(CANDIDACY).distinct()
+    own_records = vote_records.join(materialize(candidacies, "candidacies"), CANDIDACY, "left_semi")
+    votes = current_results(own_records).groupBy(CANDIDACY).agg(F.sum("votes").alias("votes"))
     runs = (
-        of_office(candidate_records, *OFFICES)
-        .select(CANDIDACY)
-        .distinct()
-        .join(votes, CANDIDACY, "left")
+        candidacies.join(votes, CANDIDACY, "left")
         .join(persons, "sq_candidato")
         .select("person_id", F.col("ano_eleicao").alias("year"), F.coalesce("votes", F.lit(0)).alias("votes"))
     )

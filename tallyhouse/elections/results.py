@@ -1,5 +1,6 @@
 """Zone results: one current count per candidacy, round and zone, out of repeated and corrected records."""
 
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -39,8 +40,11 @@ def counted_records(vote_records: DataFrame) -> DataFrame:
 
 def latest_counts(counts: DataFrame, *apart: str) -> DataFrame:
     """Per result, the ``published_at`` and ``votes`` of its latest count; of simultaneous ones the highest."""
-    latest = F.max(F.struct("published_at", "votes")).alias("latest")
-    return counts.groupBy(*apart, *RESULT).agg(latest).select(*apart, *RESULT, "latest.*")
+    # Time and votes in one decimal of fixed width allow a hash aggregate, which the maximum of a struct doesn't.
+    seconds = (F.col("published_at") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(18, 6)")
+    order = (seconds * 1_000_000).cast("decimal(18, 0)") * F.lit(Decimal(1 << 63)) + F.col("votes")
+    latest = F.max("published_at").alias("published_at"), F.max_by("votes", "_order").alias("votes")
+    return counts.withColumn("_order", order).groupBy(*apart, *RESULT).agg(*latest)
 
 
 def current_results(vote_records: DataFrame, *apart: str) -> DataFrame:
