@@ -14,14 +14,14 @@ from tallyhouse.elections.normalize import ELECTION_YEARS
 from tallyhouse.plans import catalog_jobs
 from tallyhouse.plans.discovery import discover_links
 from tallyhouse.plans.importing import import_folder
-from tallyhouse.plans.summarizing import summarize_warehouse
+from tallyhouse.plans.summarizing import publish_view, summarize_warehouse
 from tallyhouse.plans.unpack import DataFolder
 from tallyhouse.queries import all_queries
 from tallyhouse.session import get_session
 from tallyhouse.sinks.exports import export_files
 from tallyhouse.sinks.link_queue import LinkQueue
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.files import read_files, stream_files
+from tallyhouse.sources.files import read_files
 from tallyhouse.sources.tables import read_documents, read_table, stream_table
 from tallyhouse.sources.year_tables import read_year_tables
 from tallyhouse.streaming.catalog import CatalogWatch
@@ -40,12 +40,16 @@ REPORT_STREAMS = {
 }
 
 
-def _import(spark: SparkSession, args: Namespace) -> None:
+def _import(spark: SparkSession, args: Namespace) -> int:
     """Unpack a data folder and import its years; with --export, rebuild the summary too."""
     report = import_folder(spark, args.folder, args.warehouse, args.years, args.exclude, args.mirror_missing)
+    report.warnings.groupBy("ano", "kind", "warning").count().orderBy("ano", "kind").show(10 * len(args.years))
     if args.export:
-        summarize_warehouse(spark, args.warehouse, args.export)
+        summarize_warehouse(spark, args.warehouse, args.export, args.database)
+    elif args.database:
+        publish_view(Warehouse(spark, args.warehouse), args.database)
     report.raise_for_failed_years()
+    return int(bool(report.label_errors))
 
 
 def _unpack(spark: SparkSession, args: Namespace) -> None:
@@ -97,10 +101,8 @@ def _follow_links(spark: SparkSession, args: Namespace) -> None:
 
 
 def _follow_files(spark: SparkSession, args: Namespace) -> None:
-    """Import files as they land in a data folder; with --once, then publish their years for the summary."""
-    job = FileImport(spark, args.warehouse, args.years)
-    job.start(stream_files(spark, args.folder), args.every).awaitTermination()
-    job.publish()
+    """Import files as they land in a data folder, and publish the years that they touch for the summary."""
+    FileImport(spark, args.warehouse, args.years, publishing=True).follow(args.folder, args.every).awaitTermination()
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -139,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("--exclude", help="a regular expression for paths to leave out")
     importing.add_argument("--mirror-missing", action="store_true", help="double years with one kind of rows")
     importing.add_argument("--export", help="the folder for the summary's CSV export")
+    importing.add_argument("--database", help="a catalog database for a permanent view of the summary")
     command("unpack", _unpack, "--folder", "--warehouse").add_argument("--into", help="a folder for the members")
     command("adopt", _adopt, "--database", "--warehouse")
     summarizing = command("summarize", _summarize, "--warehouse", "--export")

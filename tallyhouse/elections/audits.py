@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.elections.normalize import CANDIDATES, OFFICES, VOTES, normalize_votes, stack_records
 from tallyhouse.elections.results import CANDIDACY, RESULT, counted_records
-from tallyhouse.elections.staging import named_rows, table_year, typed_tables
+from tallyhouse.elections.staging import named_rows, table_year, typed_tables, year_tables
 from tallyhouse.functions.numbers import digits_value
 from tallyhouse.functions.text import known_value, or_empty, trim_spaces, trim_white_space
 from tallyhouse.operators.groups import with_group_totals
@@ -36,6 +36,28 @@ def ingest_diagnostics(vote_records: DataFrame, candidate_records: DataFrame) ->
     )
 
 
+def reconcile_labels(tables: DataFrame, party_labels: DataFrame, candidate_labels: DataFrame) -> DataFrame:
+    """Every party and name of the staging or the label tables, with its rows on both sides and its staged years.
+
+    Its ``status`` is 'missing' from its label table, 'repeated' there, 'unused' by any staged year, or 'ok'.
+    """
+    of_both_kinds = F.stack(F.lit(2), F.lit("party"), "partido", F.lit("candidate"), "nome").alias("kind", "label")
+    stored = party_labels.select(F.lit("party"), "party_label").union(
+        candidate_labels.select(F.lit("candidate"), "candidate_label")
+    )
+    staged = year_tables(tables).select(of_both_kinds, "table_year")
+    rows = staged.unionByName(stored.toDF("kind", "label"), allowMissingColumns=True).dropna(subset="label")
+    stored_rows, staged_rows = F.count_if(F.col("table_year").isNull()), F.count("table_year")
+    status = F.when(stored_rows == 0, "missing").when(stored_rows > 1, "repeated").when(staged_rows == 0, "unused")
+    return rows.groupBy("kind", "label").agg(
+        stored_rows.alias("stored_rows"),
+        staged_rows.alias("staged_rows"),
+        F.min("table_year").alias("first_year"),
+        F.max("table_year").alias("last_year"),
+        status.otherwise("ok").alias("status"),
+    )
+
+
 def table_inventory(tables: DataFrame) -> DataFrame:
     """Per table: its year if the summary reads it, and the rows that the summary must drop or repair."""
     return (

@@ -56,6 +56,26 @@ def race_margins(tables: DataFrame) -> DataFrame:
     return fields.join(fronts, RACE).withColumn("margin_share", share_of("margin_votes", "race_votes"))
 
 
+def audit_outcomes(tables: DataFrame) -> DataFrame:
+    """The declared winners of each contest's last round against its votes, which shows incompletely staged years.
+
+    ``lead_votes`` is how far the weakest declared name is ahead of the strongest other one. The ``status`` is
+    'undeclared' without any winner, 'contradicted' or 'tied' if that lead is negative or 0, and else 'consistent'.
+    """
+    lead = F.min(F.when(F.col("won"), F.col("votes"))) - F.max(F.when(~F.col("won"), F.col("votes")))
+    races = race_entries(tables).groupBy(RACE).agg(
+        F.count("*").alias("candidates"), F.count_if("won").alias("declared"), lead.alias("lead_votes")
+    )
+    status = (
+        F.when(F.col("declared") == 0, "undeclared")
+        .when(F.col("lead_votes") < 0, "contradicted")
+        .when(F.col("lead_votes") == 0, "tied")
+        .otherwise("consistent")
+    )
+    last_rounds = top_per_group(races, ["year", "cargo", "unit"], [F.desc("turno")], 1)
+    return last_rounds.drop("place").withColumn("status", status)
+
+
 def runoff_reversals(tables: DataFrame) -> DataFrame:
     """Both rounds of every runoff side by side; ``reversed`` if the first round's leader lost the second."""
 
@@ -90,7 +110,6 @@ def runoff_reversals(tables: DataFrame) -> DataFrame:
 
 def candidate_strength(tables: DataFrame) -> DataFrame:
     """Each name's PageRank when every name points at all who outpolled it in a race; the mean is 1."""
-    # Careers mostly stay within a state, so the unit comes first and keeps related races together.
     entries = race_entries(tables).select(
         F.to_json(F.array("unit", "cargo", F.concat_ws("/", "year", "turno"))).alias("contest"),
         F.col("candidate_label").alias("node"),

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 << 20
 
-Rows = Iterable[tuple] | pa.Table
+Rows = Iterable[tuple]
 
 
 def _in_columns(outputs: Iterable[Rows], types: list[pa.DataType]) -> Iterator[tuple[pa.Array, list[pa.Array]]]:
@@ -22,9 +22,6 @@ def _in_columns(outputs: Iterable[Rows], types: list[pa.DataType]) -> Iterator[t
         return pa.array(origins), [pa.array(values, data_type) for values, data_type in zip(zip(*rows), types)]
 
     for origin, output in enumerate(outputs):
-        if isinstance(output, pa.Table):
-            yield from ((pa.repeat(origin, len(part)), part.columns) for part in output.to_batches(_BATCH_ROWS))
-            continue
         for row in output:
             origins.append(origin)
             rows.append(row)

@@ -1,7 +1,7 @@
 """Small questions about paths, asked of whichever Hadoop file system holds them."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -44,6 +44,26 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+class OwnFolders:
+    """Folders with random endings that this object made, which are the only ones that it removes."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made = {}
+
+    def make(self, prefix: str) -> str:
+        """A new, empty folder."""
+        path, *handle = _new_folder(self._spark, prefix)
+        self._made[path] = handle
+        return path
+
+    def remove_all_but(self, needed: Collection[str]) -> None:
+        """Remove the folders made so far that aren't needed any more."""
+        for path in self._made.keys() - needed:
+            file_system, hadoop_path = self._made.pop(path)
+            file_system.delete(hadoop_path, True)
+
+
 def _new_folder(spark: SparkSession, prefix: str):
     path = f"{prefix}-{uuid.uuid4().hex}"
     file_system, hadoop_path = _resolve(spark, path)

@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, fields
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,36 +11,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import together
-from tallyhouse.elections.normalize import CANDIDATES, ELECTION_YEARS, VOTES, mirror_one_kind_years
-from tallyhouse.elections.raw_files import malformed_records, stage_files
+from tallyhouse.elections.normalize import CANDIDATES, ELECTION_YEARS, VOTES, keep_offices, mirror_one_kind_years
+from tallyhouse.elections.raw_files import file_warnings, malformed_records, parse_files
 from tallyhouse.elections.staging import year_tables
-from tallyhouse.plans.unpack import DataFolder, UnpackReport
+from tallyhouse.plans.unpack import VERSION, DataFolder, UnpackReport
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.exports import replace_table
-from tallyhouse.sinks.warehouse import Warehouse
+from tallyhouse.sinks.warehouse import LabelTable, Warehouse
 from tallyhouse.sources.files import read_files, spread_files
 
 log = logging.getLogger(__name__)
 
+_JOB_ERRORS = (Py4JJavaError, PySparkException)
+
 
 @dataclass(frozen=True)
 class YearReport:
-    """What became of a year: 'imported', 'failed', or 'kept' as it was because the folder has no rows for it."""
+    """What became of a year: 'imported', 'failed', or 'kept' as it was because the folder has no rows for it.
+
+    ``nonzero_vote_rows`` counts the records with votes of any office. ``parties`` and ``names`` count the year's
+    distinct labels, and the new ones are those that neither the label table nor an earlier year had.
+    """
 
     year: int
     outcome: str
     vote_rows: int = 0
     candidate_rows: int = 0
     combined_rows: int = 0
+    nonzero_vote_rows: int = 0
+    parties: int = 0
+    names: int = 0
+    new_parties: int = 0
+    new_names: int = 0
     error: str | None = None
 
 
 @dataclass(frozen=True)
 class ImportReport:
-    """The outcome of each archive and of each year."""
+    """The outcome of each archive and year, the stored log of files that added nothing, and failed label updates."""
 
     unpacked: UnpackReport
     years: list[YearReport]
+    warnings: DataFrame
+    label_errors: dict[str, str]
+
+    def year_table(self) -> DataFrame:
+        """The years' counts under ``ano`` and ``status``, which calls a year that was kept as it was 'skipped'."""
+        counts = [field.name for field in fields(YearReport)][2:-1]
+        schema = ", ".join(["ano int", "status string", *(f"{name} bigint" for name in counts)])
+        table = self.warnings.sparkSession.createDataFrame([astuple(report)[:-1] for report in self.years], schema)
+        return table.replace("kept", "skipped", "status")
 
     def raise_for_failed_years(self) -> None:
         """For callers that need every year: raise if any failed and therefore kept its old table."""
@@ -54,7 +75,7 @@ def _load_apart_on_failure(
     """Load all years in one job. If it fails, load them one by one, so that only the faulty ones are lost."""
     try:
         return load(years), {}
-    except (Py4JJavaError, PySparkException) as error:
+    except _JOB_ERRORS as error:
         log.exception("Importing %s failed.", list(years))
         if len(years) == 1:
             return [], {years[0]: str(error)}
@@ -66,27 +87,78 @@ def _load_apart_on_failure(
     return loaded, errors
 
 
+def _year_figures(staged: DataFrame, parsed: DataFrame) -> dict[int, dict[str, int]]:
+    """Per year with any file, the counts of :class:`YearReport` that don't depend on the label tables."""
+    # Counting per party and name first leaves little for the two distinct counts to expand.
+    entries = staged.groupBy("ano", "origin", "partido", "nome").count()
+    sizes = entries.groupBy("ano").agg(
+        F.sum(F.when(F.col("origin") == VOTES, F.col("count"))).alias("vote_rows"),
+        F.sum(F.when(F.col("origin") == CANDIDATES, F.col("count"))).alias("candidate_rows"),
+        F.sum("count").alias("combined_rows"),
+        F.count_distinct("partido").alias("parties"),
+        F.count_distinct("nome").alias("names"),
+    )
+    with_votes = parsed.groupBy("ano").agg(F.count_if(F.col("votos") > 0).alias("nonzero_vote_rows"))
+    figures = (row.asDict() for row in with_votes.join(sizes, "ano", "left").fillna(0).collect())
+    return {own.pop("ano"): own for own in figures}
+
+
+def _update_labels(labels: LabelTable, staged: DataFrame, errors: dict[str, str]) -> dict[int, int]:
+    """The number of new labels per year. A failure is noted in ``errors``; the next run adds what is missing."""
+    try:
+        return labels.upsert_counting(staged)
+    except _JOB_ERRORS as error:
+        log.exception("Updating %s failed.", labels.path)
+        errors[labels.key] = str(error)
+        return {}
+
+
 def import_files(
-    files: DataFrame, warehouse: Warehouse, years: Sequence[int] = ELECTION_YEARS, mirror_missing: bool = False
-) -> list[YearReport]:
-    """Replace the staging table of each year that the files have rows for, and add their unseen labels."""
+    data_folder: DataFolder,
+    warehouse: Warehouse,
+    years: Sequence[int] = ELECTION_YEARS,
+    mirror_missing: bool = False,
+    prepare: Callable[[DataFrame], DataFrame] = lambda files: files,
+) -> ImportReport:
+    """Unpack a folder, replace the staging table of each year that it has rows for, and add the unseen labels.
+
+    ``prepare`` may narrow or spread the files. They are parsed once, for the staging tables and the report alike.
+    """
+    unpacked = data_folder.unpack()
+    files, parsed_parts, label_errors = prepare(data_folder.versions()), [], {}
 
     def load(some_years: Sequence[int]) -> list[int]:
-        rows = stage_files(files, some_years)
-        return warehouse.replace_years(mirror_one_kind_years(materialize(rows, "rows")) if mirror_missing else rows)
+        part = materialize(data_folder.current(parse_files(files, some_years, VERSION)), "records")
+        rows = keep_offices(part)
+        replaced = warehouse.replace_years(mirror_one_kind_years(rows) if mirror_missing else rows)
+        parsed_parts.append(part)
+        return replaced
 
     loaded, errors = _load_apart_on_failure(load, years)
-    stored = year_tables(warehouse.tables()).where(F.col("table_year").isin(loaded))
-    sizes = stored.groupBy("table_year").agg(
-        F.count_if(F.col("origin") == VOTES), F.count_if(F.col("origin") == CANDIDATES), F.count("*")
+    parsed = reduce(DataFrame.union, parsed_parts or [parse_files(files, years, VERSION).limit(0)])
+    staged = year_tables(warehouse.tables()).where(F.col("table_year").isin(loaded))
+    figures, new_parties, new_names, warnings = together(
+        warehouse.spark,
+        lambda: _year_figures(staged, parsed),
+        lambda: _update_labels(warehouse.party_labels, staged, label_errors),
+        lambda: _update_labels(warehouse.candidate_labels, staged, label_errors),
+        lambda: replace_table(file_warnings(parsed, list(set(years) - set(errors))), warehouse.warnings_path),
     )
-    _, counts = together(warehouse.spark, lambda: warehouse.upsert_labels(stored), sizes.collect)
-    reports = {year: YearReport(year, "kept") for year in years}
-    reports |= {year: YearReport(year, "imported", *rows) for year, *rows in counts}
-    reports |= {year: YearReport(year, "failed", error=error) for year, error in errors.items()}
-    for report in reports.values():
+    reports = [
+        YearReport(
+            year,
+            "failed" if year in errors else "imported" if year in loaded else "kept",
+            **figures.get(year, {}),
+            new_parties=new_parties.get(year, 0),
+            new_names=new_names.get(year, 0),
+            error=errors.get(year),
+        )
+        for year in years
+    ]
+    for report in reports:
         log.info("%s", report)
-    return list(reports.values())
+    log.info("Files that added nothing are listed in %s", warehouse.warnings_path)
+    return ImportReport(unpacked, reports, warnings, label_errors)
 
 
 def import_folder(
@@ -102,13 +174,13 @@ def import_folder(
     Every matching file is read, so a national file beside state files counts twice; ``exclude`` is a regular
     expression for paths to leave out. ``mirror_missing`` doubles years that have only one kind of rows.
     """
+
+    def prepare(files: DataFrame) -> DataFrame:
+        return spread_files(files.where(~F.col("file_path").rlike(exclude)) if exclude else files, folder)
+
     warehouse = Warehouse(spark, warehouse_path)
     data_folder = DataFolder(read_files(spark, folder), warehouse.unpacked_path)
-    unpacked = data_folder.unpack()
-    files = spread_files(data_folder.files(), folder)
-    if exclude:
-        files = files.where(~F.col("file_path").rlike(exclude))
-    return ImportReport(unpacked, import_files(files, warehouse, years, mirror_missing))
+    return import_files(data_folder, warehouse, years, mirror_missing, prepare)
 
 
 def load_release(warehouse: Warehouse, release: DataFrame) -> DataFrame:

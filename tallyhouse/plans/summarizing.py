@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse import paths
 from tallyhouse.concurrency import together
 from tallyhouse.elections.normalize import ELECTION_YEARS
-from tallyhouse.elections.staging import named_rows, year_tables
+from tallyhouse.elections.staging import TABLE_PREFIX, named_rows, year_tables
 from tallyhouse.elections.summary import (
     career_totals,
     reelection_summary,
@@ -27,6 +27,19 @@ log = logging.getLogger(__name__)
 
 VIEW_NAME = "v_reelection_summary"
 
+# :func:`reelection_summary` over a warehouse's typed rows. A catalog keeps a view only as SQL text.
+_VIEW_SQL = r"""
+    SELECT candidate_label, sum(votes) AS total_votes, bigint(size(collect_set(year))) AS num_years,
+        array_join(CAST(sort_array(collect_set(year)) AS array<string>), ',') AS years_list,
+        size(collect_set(year)) > 1 AS possible_reelection
+    FROM (
+        SELECT regexp_replace(nome, r'^\p{{Zs}}+|(?<!\p{{Zs}})\p{{Zs}}++\z', '') AS candidate_label,
+            coalesce(ano, int(right(table_name, 4))) AS year, sum(coalesce(votos, 0)) AS votes
+        FROM {rows} GROUP BY nome, ano, table_name
+    )
+    WHERE candidate_label <> '' GROUP BY candidate_label"""
+_NO_ROWS = "(SELECT '' AS table_name, 0 AS ano, '' AS nome, 0L AS votos) WHERE false"
+
 
 @dataclass(frozen=True)
 class SummaryReport:
@@ -36,17 +49,26 @@ class SummaryReport:
     top_ten: list[Row]
 
 
-def publish_summary(tables: DataFrame, table_path: str, export_path: str, database: str | None = None) -> SummaryReport:
-    """Store the summary of staging tables, publish it as a view and export it as CSV.
+def publish_view(warehouse: Warehouse, database: str | None = None) -> None:
+    """Publish the summary as a view that follows the staging tables which the warehouse has now.
 
-    The view belongs to the session; with a ``database`` a permanent one is created there too.
+    A year that is imported again shows at once, and a new year after the next publication. The view belongs to the
+    session; with a ``database`` it is also kept in that catalog, for every other session.
     """
+    spark = warehouse.spark
+    names = ", ".join(f"'{TABLE_PREFIX}{year:04d}'" for year in warehouse.staged_years())
+    location = paths.qualified(spark, warehouse.staging_path).replace("`", "``")
+    query = _VIEW_SQL.format(rows=f"parquet.`{location}` WHERE table_name IN ({names})" if names else _NO_ROWS)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {VIEW_NAME} AS {query}")
+    if database:
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{VIEW_NAME} AS {query}")
+
+
+def publish_summary(tables: DataFrame, table_path: str, export_path: str) -> SummaryReport:
+    """Store the summary of staging rows as they are now, make it the session's view and export it as CSV."""
     spark = tables.sparkSession
     summary = replace_table(reelection_summary(tables), table_path)
     summary.createOrReplaceTempView(VIEW_NAME)
-    if database:
-        location = paths.qualified(spark, table_path).replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{VIEW_NAME} AS SELECT * FROM parquet.`{location}`")
     _, top_ten = together(
         spark, lambda: export_csv(summary, export_path, summary_order()), top_candidates(summary).collect
     )
@@ -60,18 +82,25 @@ def publish_summary(tables: DataFrame, table_path: str, export_path: str, databa
 def summarize_warehouse(
     spark: SparkSession, warehouse_path: str, export_path: str, database: str | None = None
 ) -> SummaryReport:
-    """:func:`publish_summary` for all staging tables of a warehouse, which also keeps the summary."""
+    """:func:`publish_summary` for all staging tables of a warehouse, with the view of :func:`publish_view`."""
     warehouse = Warehouse(spark, warehouse_path)
     log.info("Staged years: %s", warehouse.staged_years())
-    return publish_summary(warehouse.tables(), warehouse.summary_path, export_path, database)
+    report = publish_summary(warehouse.tables(), warehouse.summary_path, export_path)
+    publish_view(warehouse, database)
+    return report
 
 
 def import_and_summarize(
-    spark: SparkSession, folder: str, warehouse_path: str, export_path: str, years: Sequence[int] = ELECTION_YEARS
+    spark: SparkSession,
+    folder: str,
+    warehouse_path: str,
+    export_path: str,
+    years: Sequence[int] = ELECTION_YEARS,
+    database: str | None = None,
 ) -> tuple[ImportReport, SummaryReport]:
     """The whole election flow, from the data folder to the summary. A stopped run can simply be repeated."""
     imported = import_folder(spark, folder, warehouse_path, years)
-    return imported, summarize_warehouse(spark, warehouse_path, export_path)
+    return imported, summarize_warehouse(spark, warehouse_path, export_path, database)
 
 
 class StoredSummary:

@@ -2,11 +2,13 @@
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import together
+from tallyhouse.operators.groups import attach
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.batch_table import BatchTable, UpsertTable
 from tallyhouse.sinks.exports import replace_table
@@ -15,7 +17,11 @@ from tallyhouse.sources.files import FILE_TABLE_OPTIONS, INLINE_BYTES
 
 log = logging.getLogger(__name__)
 
-_MEMBER = ["file_path", "from_archive", "run"]
+# What tells the versions of a path apart. A delivered file has neither an archive nor a run.
+VERSION = ["file_path", "from_archive", "run"]
+
+# So many names of pending archives are broadcast at a time; each such lot takes one scan of the folder.
+_NAMES_PER_SCAN = 1_000_000
 _MEMBER_SCHEMA = "file_path string, from_archive string, run int"
 
 
@@ -52,21 +58,35 @@ class DataFolder:
     def _deliveries(self) -> DataFrame:
         return self.delivered.select("file_path", F.col("modified_at").alias("delivered"))
 
-    def files(self) -> DataFrame:
-        """The folder as it stands, with ``from_archive`` for members and null there for untouched files."""
-        index = self._index.read()
-        replaced = index.select("file_path", F.col("replaced").alias("modified_at"))
-        untouched = self.delivered.join(replaced, ["file_path", "modified_at"], "left_anti")
-        current = index.join(self._deliveries(), "file_path", "left").where(
+    def versions(self) -> DataFrame:
+        """All delivered files and stored members, with their ``VERSION`` columns; some may be superseded.
+
+        Jobs parse these where they are read and pass the result to :meth:`current`, so no join sees any file's bytes.
+        """
+        members = self._members.read().where(F.col("error").isNull()).drop("error")
+        return self.delivered.unionByName(members, allowMissingColumns=True)
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """Rows with the ``VERSION`` columns, without those of superseded files."""
+        standing = self._index.read().join(self._deliveries(), "file_path", "left").where(
             F.col("delivered").isNull() | (F.col("delivered") == F.col("replaced"))
         )
-        members = self._members.read().join(current, _MEMBER, "left_semi").drop("run", "error")
-        return untouched.unionByName(members, allowMissingColumns=True)
+        hidden_files = standing.where(F.col("delivered").isNotNull()).select("file_path")
+        lost_members = self._members.read().select(VERSION).join(standing, VERSION, "left_anti")
+        superseded = materialize(lost_members.unionByName(hidden_files, allowMissingColumns=True), "superseded")
+        return attach(rows, superseded, VERSION, "left_anti").drop("run")
+
+    def files(self) -> DataFrame:
+        """The folder as it stands, with ``from_archive`` for members and null there for untouched files."""
+        return self.current(self.versions())
 
     def _extract(self, pending: DataFrame, run: int) -> DataFrame:
         """Store all members of the pending archives, and return them."""
-        pending_paths = pending.select(F.col("archive_path").alias("file_path"))
-        archives = self.delivered.where(is_archive()).join(pending_paths, "file_path", "left_semi")
+        names = pending.select(F.col("archive_path").alias("file_path"))
+        scans = names.count() // _NAMES_PER_SCAN + 1
+        lots = (F.broadcast(names.where(F.pmod(F.hash("file_path"), scans) == lot)) for lot in range(scans))
+        found = (self.delivered.where(is_archive()).join(lot, "file_path", "left_semi") for lot in lots)
+        archives = reduce(DataFrame.union, found)
         members = extract_members(archives, f"{self.store}/large", self.inline_bytes)
         self._members.write(members.withColumn("run", F.lit(run)), run)
         return self._members.read_batch(run)
@@ -95,9 +115,7 @@ class DataFolder:
         Members replace files of the same path, and of two pending archives the one with the greater path wins.
         Members aren't unpacked further.
         """
-        delivered = self.delivered.select("file_path")
-        present = delivered.union(self._index.read().select("file_path").join(delivered, "file_path", "left_anti"))
-        status = materialize(archive_status(self.delivered, present), "archives")
+        status = materialize(archive_status(self.delivered, self._index.read()), "archives")
         run = self._members.next_batch()
         extracted = self._extract(status.where(F.col("status") == "pending"), run)
         _, report = together(

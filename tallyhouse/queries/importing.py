@@ -8,7 +8,7 @@ from tallyhouse.elections.normalize import STAGING_COLUMNS, normalize_candidates
 from tallyhouse.elections.staging import year_tables
 from tallyhouse.plans.corrections import CurrentResults
 from tallyhouse.plans.importing import import_folder, load_release, quarantine_malformed
-from tallyhouse.plans.unpack import DataFolder
+from tallyhouse.plans.unpack import VERSION, DataFolder
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sinks.warehouse import LabelTable, Warehouse
 from tallyhouse.sources import archives
@@ -36,17 +36,31 @@ def import_election_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, warehouse).tables().select(STAGING_COLUMNS)
 
 
+def import_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an import of the data folder staged per year, and which labels it added to copies of the label tables."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.party_labels.create_from(read_table(spark, data_dir, "party_labels"))
+    warehouse.candidate_labels.create_from(read_table(spark, data_dir, "candidate_labels"))
+    return import_folder(spark, table_path(data_dir, "data_files"), warehouse.root).year_table()
+
+
+def import_warning_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log of an import: each file that staged no row and why, and each kind of file that a year lacks."""
+    report = import_folder(spark, table_path(data_dir, "data_files"), scratch_folder(spark, "warehouse"))
+    report.raise_for_failed_years()
+    return report.warnings
+
+
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the data folder, with sizes and digests, after unpacking its pending archives."""
     folder = DataFolder(_data_files(spark, data_dir), scratch_folder(spark, "unpacked"))
     folder.unpack()
-    return with_digests(folder.files(), "file_path", "from_archive", "size_bytes")
+    return folder.current(with_digests(folder.versions(), *VERSION, "size_bytes"))
 
 
 def archive_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each archive is corrupt, pending or unpacked, and how much it holds."""
-    files = _data_files(spark, data_dir)
-    return archives.archive_status(files, present=files).drop("error")
+    return archives.archive_status(_data_files(spark, data_dir)).drop("error")
 
 
 def list_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.elections import audits, identities, names, results
+from tallyhouse.elections import audits, identities, names, races, results
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sinks.exports import replace_table
 from tallyhouse.sources.tables import read_table
@@ -22,6 +22,17 @@ def staging_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.table_inventory(read_table(spark, data_dir, "staging_rows"))
 
 
+def audit_declared_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the staged votes bear out each contest's declared winners."""
+    return races.audit_outcomes(read_table(spark, data_dir, "staging_rows"))
+
+
+def reconcile_label_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which staged labels the label tables lack, which they hold twice, and which no staged year uses."""
+    tables = (read_table(spark, data_dir, name) for name in ("staging_rows", "party_labels", "candidate_labels"))
+    return audits.reconcile_labels(*tables)
+
+
 def vote_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How vote counts are written, and how many votes come from distorted values."""
     return audits.vote_text_forms(read_table(spark, data_dir, "vote_records"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sinks.link_queue import LinkQueue
-from tallyhouse.sources.files import spread_files, stream_files
+from tallyhouse.sources.files import spread_files, stream_packed_files
 from tallyhouse.sources.tables import read_table, stream_documents, stream_table, table_path
 from tallyhouse.streaming.catalog import CatalogWatch
 from tallyhouse.streaming.files import FileImport
@@ -43,7 +43,7 @@ def stream_links_in_both_sources(spark: SparkSession, data_dir: str) -> DataFram
 def stream_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows and votes of each path's newest delivery."""
     folder = table_path(data_dir, "data_files")
-    return _run_once(spark, FileImport, spread_files(stream_files(spark, folder), folder))
+    return _run_once(spark, FileImport, spread_files(stream_packed_files(spark, folder), folder))
 
 
 def stream_vote_tally(spark: SparkSession, data_dir: str) -> DataFrame:

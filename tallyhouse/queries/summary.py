@@ -7,7 +7,8 @@ from tallyhouse.concurrency import together
 from tallyhouse.elections import summary
 from tallyhouse.elections.staging import table_of_year, table_year
 from tallyhouse.plans import summarizing
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.plans.importing import import_folder
+from tallyhouse.scratch import scratch_database, scratch_folder
 from tallyhouse.sinks.exports import export_csv, read_csv_export
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.tables import read_table, table_path
@@ -41,6 +42,18 @@ def import_and_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarized.summary
 
 
+def live_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session sees in the summary view that was published before the data folder was imported."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.replace_tables(read_table(spark, data_dir, "staging_rows"))
+    seen = f"{scratch_folder(spark, 'view')}/rows"
+    with scratch_database(spark) as database:
+        summarizing.publish_view(warehouse, database)
+        import_folder(spark, table_path(data_dir, "data_files"), warehouse.root).raise_for_failed_years()
+        spark.newSession().table(f"{database}.{summarizing.VIEW_NAME}").write.parquet(seen)
+    return spark.read.schema(summary.SUMMARY_SCHEMA).parquet(seen)
+
+
 def export_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary as read back from its CSV export, with each record's line number."""
     path = scratch_folder(spark, "export")

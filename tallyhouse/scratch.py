@@ -1,7 +1,9 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from contextlib import AbstractContextManager
+import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,17 @@ def scratch_space(spark: SparkSession, purpose: str) -> AbstractContextManager[s
     return paths.short_lived_folder(spark, f"{_shared_root(spark)}/tallyhouse-{purpose}")
 
 
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new, empty catalog database that lasts for a ``with`` block."""
+    name = f"tallyhouse_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION {{folder}}", folder=scratch_folder(spark, "database"))
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
 def store(rows: DataFrame, path: str, **write_options) -> DataFrame:
     """Write rows as a new Parquet table and read them from there."""
     rows.write.options(**write_options).parquet(path)

@@ -6,7 +6,6 @@ a replayed batch changes nothing, and an interrupted one stays invisible.
 """
 
 import re
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -19,13 +18,15 @@ from tallyhouse.sources.tables import empty_table
 
 SNAPSHOT_INTERVAL = 24
 
-_FOLDER_NAME = re.compile(r"part=(batch|snapshot)-([0-9]+)-[0-9a-f]+")
+# A folder holds one batch, a snapshot of all batches so far, or the merged batches since some number.
+_FOLDER_NAME = re.compile(r"part=(batch|snapshot|since([0-9]+))-([0-9]+)-[0-9a-f]+")
 _COMPLETE = "_COMPLETE"
 
 
 class _Part(NamedTuple):
     number: int
-    kind: str
+    is_merged: bool
+    first: int
     folder: str
 
 
@@ -33,9 +34,12 @@ class BatchTable:
     """A table of numbered batches, with one writer at a time.
 
     ``merge`` reduces the rows of several batches to rows of the same schema and must be associative; each
-    batch is expected in merged form. Every ``snapshot_interval`` batches the merged table is stored, and
-    readers start from there. Folders older than the latest snapshot are left to the storage's retention
-    rules. Without ``merge`` the batches are simply stacked.
+    batch is expected in merged form. Without it the batches are simply stacked.
+
+    Every ``snapshot_interval`` batches are compacted into one folder, together with those earlier compactions that
+    aren't much larger, so a row is rewritten only a logarithmic number of times. ``prune`` may drop dead rows on
+    that occasion. Superseded folders stay for one more interval, for replays and running readers. After that this
+    object removes those that it wrote itself; folders of earlier runs are left to the storage's retention rules.
     """
 
     def __init__(
@@ -47,6 +51,7 @@ class BatchTable:
         snapshot_interval: int = SNAPSHOT_INTERVAL,
         partition_by: Sequence[str] = (),
         write_options: Mapping[str, object] | None = None,
+        prune: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark = spark
         self.path = path
@@ -55,25 +60,32 @@ class BatchTable:
         self.snapshot_interval = snapshot_interval
         self.partition_by = list(partition_by)
         self.write_options = write_options or {}
+        self.prune = prune
+        self._own_folders = paths.OwnFolders(spark)
+
+    def _parts(self) -> list[_Part]:
+        """All folders, newest first; a compaction comes before the batch that it ends with."""
+
+        def part(name: re.Match) -> _Part:
+            is_merged = name[1] != "batch"
+            return _Part(int(name[3]), is_merged, int(name[2] or 0 if is_merged else name[3]), f"{self.path}/{name[0]}")
 
-    def _complete_parts(self) -> Iterator[_Part]:
-        """The completely written folders, newest first; a snapshot comes before the batch that it ends with."""
         names = filter(None, map(_FOLDER_NAME.fullmatch, paths.children(self.spark, self.path)))
-        parts = sorted((_Part(int(name[2]), name[1], f"{self.path}/{name[0]}") for name in names), reverse=True)
-        return (part for part in parts if paths.exists(self.spark, f"{part.folder}/{_COMPLETE}"))
+        return sorted(map(part, names), reverse=True)
+
+    def _is_complete(self, part: _Part) -> bool:
+        return paths.exists(self.spark, f"{part.folder}/{_COMPLETE}")
 
     def _batch_folder(self, batch_id: int) -> str | None:
-        return next((part.folder for part in self._complete_parts() if part[:2] == (batch_id, "batch")), None)
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The latest snapshot and the batches after it."""
-        folders = []
-        for part in self._complete_parts():
-            if before is None or part.number < before:
-                folders.append(part.folder)
-                if part.kind == "snapshot":
-                    break
-        return folders
+        attempts = (part for part in self._parts() if part.number == batch_id and not part.is_merged)
+        return next((part.folder for part in attempts if self._is_complete(part)), None)
+
+    def _live_parts(self, before: int | None = None) -> Iterator[_Part]:
+        """The fewest complete folders that hold all batches, newest first."""
+        for part in self._parts():
+            if (before is None or part.number < before) and self._is_complete(part):
+                before = part.first
+                yield part
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -81,15 +93,29 @@ class BatchTable:
         schema = StructType.fromDDL(self.schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(schema.names)
 
-    def _store(self, rows: DataFrame, kind: str, number: int) -> None:
+    def _store(self, rows: DataFrame, kind: str, number: int) -> str:
         # Every attempt has its own folder, so nothing is ever overwritten.
-        folder = f"{self.path}/part={kind}-{number}-{uuid.uuid4().hex}"
-        rows.write.options(**self.write_options).partitionBy(self.partition_by).parquet(folder)
+        folder = self._own_folders.make(f"{self.path}/part={kind}-{number}")
+        rows.write.mode("append").options(**self.write_options).partitionBy(self.partition_by).parquet(folder)
         paths.touch(self.spark, f"{folder}/{_COMPLETE}")
+        return folder
+
+    def _compact(self, live: list[_Part]) -> None:
+        chosen, total = [], 0
+        for part in live:
+            _, size = paths.footprint(self.spark, part.folder)
+            if part.is_merged and size > 2 * total:
+                break
+            chosen.append(part)
+            total += size
+        rows = self._load([part.folder for part in chosen])
+        kind = "snapshot" if chosen == live else f"since{chosen[-1].first}"
+        compacted = self._store(self.prune(self.merge(rows) if self.merge else rows), kind, live[0].number)
+        self._own_folders.remove_all_but({compacted, *(part.folder for part in live)})
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch; 0 for a new table."""
-        return next((part.number + 1 for part in self._complete_parts()), 0)
+        return next((part.number + 1 for part in self._live_parts()), 0)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it is stored already. Batch numbers must not decrease."""
@@ -100,18 +126,25 @@ class BatchTable:
             rows.write.format("noop").mode("append").save()
             return
         self._store(rows, "batch", batch_id)
-        if self.merge and len(folders := self._live_folders()) > self.snapshot_interval:
-            self._store(self.merge(self._load(folders)), "snapshot", batch_id)
+        live = list(self._live_parts())
+        if sum(not part.is_merged for part in live) > self.snapshot_interval:
+            self._compact(live)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one stored batch."""
         return self._load([self._batch_folder(batch_id)])
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The merged table, optionally as it was ``before`` a batch and only for the rows of some ``keys``."""
-        folders = self._live_folders(before)
+        """The merged table, optionally as it was ``before`` a batch and only for the rows of some ``keys``.
+
+        The keys must include the partition columns. Partitions that none of them falls into aren't read.
+        """
+        folders = [part.folder for part in self._live_parts(before)]
         rows = self._load(folders)
-        if keys is not None:
+        if keys is not None and folders:
+            touched = keys.select(*map(F.collect_set, self.partition_by)).first() if self.partition_by else []
+            for column, values in zip(self.partition_by, touched):
+                rows = rows.where(F.col(column).isin(values))
             rows = rows.join(keys, keys.columns, "left_semi")
         return self.merge(rows) if self.merge and len(folders) > 1 else rows
 
@@ -126,8 +159,9 @@ class UpsertTable(BatchTable):
         schema: str,
         key: Sequence[str],
         snapshot_interval: int = SNAPSHOT_INTERVAL,
+        partition_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, f"{schema}, _batch bigint", self._latest, snapshot_interval)
+        super().__init__(spark, path, f"{schema}, _batch bigint", self._latest, snapshot_interval, partition_by)
         self.key = list(key)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
@@ -138,6 +172,10 @@ class UpsertTable(BatchTable):
         """Insert or replace rows that are unique by key."""
         super().write(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch inserted or replaced."""
+        return super().read_batch(batch_id).drop("_batch")
+
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current row of each key."""
         return super().read(before, keys).drop("_batch")

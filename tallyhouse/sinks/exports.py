@@ -3,7 +3,6 @@
 An export is a folder of part files that are in order when read by name, so no task writes all of it.
 """
 
-import shutil
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -15,7 +14,7 @@ from tallyhouse import paths
 from tallyhouse.operators.expand import expand_rows
 from tallyhouse.operators.windows import SplitWindows
 from tallyhouse.sources.archives import member_path
-from tallyhouse.sources.files import create_file, open_file
+from tallyhouse.sources.files import copy_to_storage, open_file
 
 # Standard CSV in which padding, quotes and line breaks of values survive.
 _CSV_OPTIONS = {
@@ -66,8 +65,8 @@ def export_json(rows: DataFrame, path: str, order: Sequence[Column | str]) -> No
 
 def _copy_file(folder: str, file_path: str, content: bytes | None, location: str | None) -> list[tuple]:
     target = f"{folder}/{member_path(file_path)}"
-    with open_file(content, location) as source, create_file(target) as copy:
-        shutil.copyfileobj(source, copy)
+    with open_file(content, location) as source:
+        copy_to_storage(source, target)
     return [(target,)]
 
 

@@ -24,6 +24,13 @@ class LabelTable(InsertOnlyTable):
         """Add the labels of staging rows that aren't stored yet."""
         self.insert_unseen(rows.select(F.col(self.staging_column).alias(self.key)).distinct())
 
+    def upsert_counting(self, rows: DataFrame) -> dict[int, int]:
+        """:meth:`upsert`, which also tells how many of the new labels each year was the first to bring."""
+        firsts = rows.groupBy(F.col(self.staging_column).alias(self.key)).agg(F.min("ano").alias("ano")).dropna()
+        # The stored keys are those of the files that are there now, whenever they are read.
+        new = firsts.join(self.keys(), self.key, "left_anti").groupBy("ano").count()
+        return dict(together(self.spark, new.collect, lambda: self.upsert(rows))[0])
+
 
 class Warehouse:
     """A folder of Parquet tables.
@@ -39,15 +46,16 @@ class Warehouse:
         self.candidate_labels = LabelTable(spark, f"{self.root}/candidate_labels", "candidate_label", "nome")
         self.unpacked_path = f"{self.root}/unpacked"
         self.summary_path = f"{self.root}/reelection_summary"
-        self._staging = f"{self.root}/staging"
+        self.warnings_path = f"{self.root}/import_warnings"
+        self.staging_path = f"{self.root}/staging"
 
     def _some_file(self, year: int) -> str:
-        folder = f"{self._staging}/{_PARTITION}{TABLE_PREFIX}{year:04d}"
+        folder = f"{self.staging_path}/{_PARTITION}{TABLE_PREFIX}{year:04d}"
         names = (name for name in paths.children(self.spark, folder) if name.endswith(".parquet"))
         return f"{folder}/{next(names, 'none')}"
 
     def _partitions(self) -> list[str]:
-        return [name for name in paths.children(self.spark, self._staging) if name.startswith(_PARTITION)]
+        return [name for name in paths.children(self.spark, self.staging_path) if name.startswith(_PARTITION)]
 
     def staged_years(self) -> list[int]:
         """The years that have a staging table."""
@@ -59,7 +67,7 @@ class Warehouse:
         schema = f"{STAGING_SCHEMA}, origin string, table_name string"
         if not self._partitions():
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._staging)
+        return self.spark.read.schema(schema).parquet(self.staging_path)
 
     def replace_tables(self, tables: DataFrame) -> None:
         """Store rows under their ``table_name``, replacing those tables whole and keeping all others.
@@ -68,7 +76,7 @@ class Warehouse:
         """
         columns = ["table_name", *STAGING_COLUMNS, *({"origin"} & set(tables.columns))]
         writer = typed_tables(tables).select(columns).write.partitionBy("table_name")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._staging)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.staging_path)
 
     def replace_years(self, rows: DataFrame) -> list[int]:
         """Replace or create the table of each year that has staging rows, and return those years."""

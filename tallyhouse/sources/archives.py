@@ -1,7 +1,6 @@
 """The ZIP archives of a data folder: what they hold, whether it is unpacked yet, and their members."""
 
 import lzma
-import shutil
 import uuid
 import zipfile
 import zlib
@@ -14,16 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse import paths
 from tallyhouse.concurrency import task_count
 from tallyhouse.operators.expand import expand_rows
-from tallyhouse.sources.files import INLINE_BYTES, create_file, open_file
+from tallyhouse.sources.files import INLINE_BYTES, copy_to_storage, open_file
 
-
-def _damage(content: bytes | None) -> tuple[type[Exception], ...]:
-    """What a damaged, truncated or encrypted archive raises.
-
-    For an archive that is streamed, an ``OSError`` may be the storage's. That fails the task, so Spark retries it.
-    """
-    errors = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OverflowError, RuntimeError, ValueError)
-    return errors if content is None else (*errors, OSError)
+# What a damaged, truncated or encrypted archive raises. Failures of the storage are none of these, so they fail the
+# task and Spark retries it.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
 
 def is_archive() -> Column:
@@ -32,11 +26,8 @@ def is_archive() -> Column:
 
 
 def member_path(name: str) -> str:
-    """A member's path inside the folder. One that would lead out of it loses its root and its '..' steps."""
-    steps = name.split("/")
-    if steps[0] and ".." not in steps:
-        return name
-    return "/".join(step for step in steps if step not in ("", ".", ".."))
+    """A member's path without empty, '.' and '..' steps, so that it can't lead out of the folder."""
+    return "/".join(step for step in name.split("/") if step not in ("", ".", ".."))
 
 
 def _file_entries(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
@@ -46,31 +37,35 @@ def _file_entries(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
 def _list_members(content: bytes | None, location: str | None) -> list[tuple]:
     try:
         with open_file(content, location) as stream, zipfile.ZipFile(stream) as archive:
-            members = [(member_path(entry.filename), entry.file_size, None) for entry in _file_entries(archive)]
-    except _damage(content) as error:
-        return [(None, None, repr(error))]
-    return members or [(None, 0, None)]
+            entries = _file_entries(archive)
+    except _DAMAGE as error:
+        return [(None, None, None, repr(error))]
+    members = [(entry.filename, member_path(entry.filename), entry.file_size, None) for entry in entries]
+    return members or [(None, None, 0, None)]
 
 
 def archive_members(files: DataFrame) -> DataFrame:
-    """``(archive_path, file_path, size_bytes, error)`` from each archive's directory; nothing is unpacked.
+    """``(archive_path, file_path, target, size_bytes, error)`` from each archive's directory; nothing is unpacked.
 
-    An empty archive gives one row without a path, and a corrupt one a row with its error.
+    ``file_path`` is the member's path as written, and ``target`` the one that it is unpacked to. An empty archive
+    gives one row without a path, and a corrupt one a row with its error.
     """
     archives = files.where(is_archive()).withColumnRenamed("file_path", "archive_path")
-    schema = "file_path string, size_bytes bigint, error string"
+    schema = "file_path string, target string, size_bytes bigint, error string"
     return expand_rows(archives, ["archive_path"], ["content", "location"], _list_members, schema)
 
 
-def archive_status(files: DataFrame, present: DataFrame) -> DataFrame:
+def archive_status(files: DataFrame, unpacked: DataFrame | None = None) -> DataFrame:
     """Per archive of ``files``: is it 'corrupt', 'pending' or 'unpacked', and how much does it hold?
 
-    An archive is pending while the path of any member is no ``file_path`` of ``present``. Contents aren't
-    compared.
+    An archive is pending while any member is neither among the ``files``, by its path as written, nor among those
+    ``unpacked`` earlier. Contents aren't compared.
     """
-    members = archive_members(files).join(
-        present.select("file_path", F.lit(True).alias("is_present")), "file_path", "left"
-    )
+    present = files.select("file_path", F.lit(True).alias("is_present"))
+    members = archive_members(files).join(present, "file_path", "left")
+    if unpacked is not None:
+        targets = unpacked.select(F.col("file_path").alias("target"), F.lit(True).alias("is_unpacked"))
+        members = members.join(targets, "target", "left").withColumn("is_present", F.nvl("is_present", "is_unpacked"))
     readable = F.max("error").isNull()
     missing = F.count_if(F.col("file_path").isNotNull() & F.col("is_present").isNull())
     return members.groupBy("archive_path").agg(
@@ -93,10 +88,10 @@ def _extract(
                     yield path, entry.file_size, archive.read(entry), None, None
                     continue
                 spilled = f"{spill_folder}/{uuid.uuid4().hex}"
-                with archive.open(entry) as source, create_file(spilled) as target:
-                    shutil.copyfileobj(source, target, 1 << 20)
+                with archive.open(entry) as source:
+                    copy_to_storage(source, spilled)
                 yield path, entry.file_size, None, spilled, None
-    except _damage(content) as error:
+    except _DAMAGE as error:
         yield None, None, None, None, repr(error)
 
 

@@ -2,163 +2,197 @@
 
 The dialect is Latin-1 with semicolons and double quotes; quoted fields may hold line breaks. Spark's CSV
 source maps all files of a scan by position and can't tell a short record from a long one, so the records are
-tokenized inside the tasks, by Arrow or Python's ``csv`` module. Everything after that is Spark's work.
+tokenized inside the tasks by Arrow, many files of one layout at a time. Only headers and records of the wrong width
+go through Python's ``csv`` module. Any bytes are Latin-1 and neither is strict, so no content can make a job fail.
 """
 
 import csv
 import io
-import re
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
-from operator import itemgetter
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallyhouse.concurrency import task_count
 from tallyhouse.functions.text import unaccent
-from tallyhouse.operators.expand import Rows, expand_rows
+from tallyhouse.operators.expand import expand_rows
+from tallyhouse.operators.groups import attach
+from tallyhouse.scratch import materialize
+from tallyhouse.sources.csv_pieces import PIECE_BYTES, cut, header_end, in_pieces, read_range
 from tallyhouse.sources.files import open_file
 
-PIECE_BYTES = 8 << 20
+# Fills every field of the line that follows each piece. It is beyond Latin-1, so no file can hold it.
+_END_MARK = "\N{END OF PROOF}"
 
-_FILE = ["content", "location"]
-_PIECE = [*_FILE, "start", "end"]
-_PROBE_BYTES = 16 << 10
-# Below this size, setting up Arrow's reader costs more than it saves.
-_ARROW_BYTES = 64 << 10
 
-# A record with its line end. As in the csv module, a quote opens a quoted part only at a field's start.
-_QUOTED_REST = rb'[^"]*+(?:""[^"]*+)*+"'
-_RECORD = rb'(?:(?:[^"\r\n]++|(?<![^;\r\n])"' + _QUOTED_REST + rb'|(?<=[^;\r\n])")*+[\r\n])'
-_HEADER = re.compile(rb"[\r\n]*+" + _RECORD)
-_RECORDS = re.compile(_RECORD + rb"*+")
-_RECORDS_FROM_INSIDE_QUOTES = re.compile(_QUOTED_REST + _RECORD + rb"++")
+class _Piece(NamedTuple):
+    """Whole records of the file in some ``row`` of a batch, from byte ``start`` on."""
 
+    row: int
+    start: int
+    body: bytes
 
-def _records(content: bytes | None, location: str | None) -> Iterator[list[str]]:
-    """A file's records, the header first. Empty lines are no records.
 
-    Any bytes are Latin-1 and the tokenizer isn't strict, so no content can make a job fail.
-    """
-    csv.field_size_limit(sys.maxsize)
-    with io.TextIOWrapper(open_file(content, location), encoding="latin-1", newline="") as text:
-        yield from filter(None, csv.reader(text, delimiter=";"))
-
-
-def _column_names(header: list[str]) -> list[str]:
-    return [unaccent(name).strip().upper() for name in header]
+class _Tokenized(NamedTuple):
+    """The ``regular`` lines, and the ``ragged`` ones as lists of fields. All lines are numbered together from 0."""
 
+    regular: pa.Table
+    regular_lines: np.ndarray
+    ragged: list[list[str]]
+    ragged_lines: np.ndarray
+    end_lines: np.ndarray
 
-def _header(content: bytes | None, location: str | None) -> list[tuple]:
-    header = next(_records(content, location), None)
-    return [(_column_names(header),)] if header else []
 
+def _fields(record: str) -> list[str]:
+    csv.field_size_limit(sys.maxsize)
+    return next(filter(None, csv.reader(io.StringIO(record, newline=""), delimiter=";")), [])
 
-def read_headers(files: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` and the ``header`` of each file that has one: unaccented, trimmed, upper-case column names."""
-    return expand_rows(files, keep, _FILE, _header, "header array<string>")
 
+def _header(stream: BinaryIO) -> tuple[tuple[str, ...], int]:
+    """A file's column names, none if it has no record at all, and where the other records begin."""
+    end = header_end(stream)
+    names = _fields(read_range(stream, 0, end).decode("latin-1"))
+    return tuple((name if name.isascii() else unaccent(name)).strip().upper() for name in names), end
 
-def _read(stream: BinaryIO, start: int, end: int) -> bytes:
-    stream.seek(start)
-    return stream.read(end - start)
 
+def _header_rows(content: bytes | None, location: str | None) -> list[tuple]:
+    with open_file(content, location) as stream:
+        names, _ = _header(stream)
+    return [(names,)] if names else []
 
-def _last_boundary(stream: BinaryIO, known: int, limit: int) -> int:
-    """The last start of a record up to ``limit``, given an earlier one.
 
-    A line starts either a record or the rest of a quoted field. If both readings of the lines just before the
-    limit end at the same boundary, it is certain, and the bytes before them needn't be read at all.
-    """
-    start = max(known, limit - _PROBE_BYTES)
-    probe = _read(stream, start, limit)
-    line = probe.find(b"\n") + 1
-    quoted = _RECORDS_FROM_INSIDE_QUOTES.match(probe, line)
-    if line and quoted and quoted.end() == _RECORDS.match(probe, line).end():
-        return start + quoted.end()
-    stretch = _read(stream, known, limit)
-    return known + (_RECORDS.match(stretch).end() if b'"' in stretch else stretch.rfind(b"\n") + 1)
-
-
-def _cut(piece_bytes: int, size: int, content: bytes | None, location: str | None) -> Iterator[tuple]:
-    """A file as pieces of whole records. A piece is its ``content``, and for a stored file a range after it."""
-    header, start = b"", 0
-    with open_file(content, location) as stream:
-        for limit in [*range(piece_bytes, size, piece_bytes), size]:
-            end = _last_boundary(stream, start, limit) if limit < size else size
-            yield (header, location, start, end) if content is None else (header + content[start:end], None, 0, 0)
-            if not header and (found := _HEADER.match(_read(stream, start, end))):
-                header = found[0]
-            start = end
-
-
-def _in_pieces(files: DataFrame, keep: list[str], piece_bytes: int) -> DataFrame:
-    """Small files where they are, and large ones in pieces that are spread over the cluster."""
-    is_small = (F.col("size_bytes") <= piece_bytes) & F.col("location").isNull()
-    schema = "content binary, location string, start bigint, end bigint"
-    pieces = expand_rows(files.where(~is_small), keep, ["size_bytes", *_FILE], partial(_cut, piece_bytes), schema)
-    small = files.where(is_small).select(*keep, "content")
-    return small.unionByName(pieces.repartition(task_count(files.sparkSession)), allowMissingColumns=True)
-
-
-def _regular_fields(content: bytes, width: int, places: list[int]) -> pa.Table | None:
-    """The fields at ``places`` by Arrow's much faster tokenizer; ``None`` unless all records are equally wide."""
-    text = content.decode("latin-1").encode()
-    names, wanted = [str(place) for place in range(width)], [str(place) for place in places]
-    try:
-        table = arrow_csv.read_csv(
-            pa.BufferReader(text),
-            arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(text) + 1),
-            arrow_csv.ParseOptions(delimiter=";", newlines_in_values=True),
-            arrow_csv.ConvertOptions(
-                include_columns=wanted, include_missing_columns=True, column_types=dict.fromkeys(wanted, pa.string())
-            ),
-        )
-    except pa.ArrowInvalid:
-        return None
-    return table.slice(1)
-
-
-def _select_fields(aliases: list[Sequence[str]], content: bytes, location: str | None, start: int, end: int) -> Rows:
-    if location is not None:
-        with open_file(None, location) as stream:
-            content += _read(stream, start, end)
-    records = _records(content, None)
-    names = _column_names(next(records, []))
-    width = len(names)
+def read_headers(files: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` and the ``header`` of each file that has one: unaccented, trimmed, upper-case column names."""
+    return expand_rows(files, keep, ["content", "location"], _header_rows, "header array<string>")
+
+
+def _tokenize(bodies: Sequence[bytes], width: int, places: Sequence[int]) -> _Tokenized:
+    """The fields at ``places`` of all bodies, each of which is followed by a line of end marks."""
+    mark_line = "\n" + ";".join([_END_MARK] * width) + "\n"
+    text = "".join(body.decode("latin-1") + mark_line for body in bodies).encode()
+    wanted, misfits = [str(place) for place in [0, *places]], []
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        misfits.append(row)
+        return "skip"
+
+    table = arrow_csv.read_csv(
+        pa.BufferReader(text),
+        arrow_csv.ReadOptions(column_names=list(map(str, range(width))), use_threads=False, block_size=len(text) + 1),
+        arrow_csv.ParseOptions(delimiter=";", newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(
+            include_columns=wanted, include_missing_columns=True, column_types=dict.fromkeys(wanted, pa.string())
+        ),
+    )
+    ragged_lines = np.array([row.number - 1 for row in misfits], np.int64)
+    regular_lines = np.delete(np.arange(len(table) + len(misfits)), ragged_lines)
+    end_lines = regular_lines[pc.equal(table.column(0), _END_MARK).to_numpy()]
+    ragged = [_fields(row.text) for row in misfits]
+    return _Tokenized(table.remove_column(0), regular_lines, ragged, ragged_lines, end_lines)
+
+
+def _tokenize_apart(pieces: list[_Piece], width: int, places: Sequence[int]) -> Iterator[tuple[list, _Tokenized]]:
+    """Tokenize pieces together. A quote that never ends swallows an end mark; it is singled out and closed."""
+    tokenized = _tokenize([piece.body for piece in pieces], width, places)
+    if len(tokenized.end_lines) == len(pieces):
+        yield pieces, tokenized
+    elif len(pieces) == 1:
+        yield pieces, _tokenize([pieces[0].body + b'"'], width, places)
+    else:
+        yield from _tokenize_apart(pieces[: len(pieces) // 2], width, places)
+        yield from _tokenize_apart(pieces[len(pieces) // 2 :], width, places)
+
+
+def _by_layout(batch: pa.RecordBatch, piece_bytes: int) -> Iterator[tuple[tuple[str, ...], list[_Piece]]]:
+    """The pieces of a batch of files under their column names, about ``piece_bytes`` at a time."""
+    waiting, size = defaultdict(list), 0
+    for row, values in enumerate(zip(*batch.select(["content", "location", "start", "end"]).columns)):
+        content, location, *given = (value.as_py() for value in values)
+        with open_file(content, location) as stream:
+            names, first_record = _header(stream)
+            for start, end in [given] if content is None else cut(stream, len(content), piece_bytes):
+                waiting[names].append(_Piece(row, start, read_range(stream, max(start, first_record), end)))
+                size += end - start
+                if size >= piece_bytes:
+                    yield from waiting.items()
+                    waiting, size = defaultdict(list), 0
+    yield from waiting.items()
+
+
+def _parse(files: DataFrame, keep: list[str], piece_bytes: int, describe: Callable, schema: str) -> DataFrame:
+    """``keep`` and ``schema``; ``describe(names, pieces)`` yields rows of the batch with the columns of ``schema``."""
+    described = StructType.fromDDL(schema)
+    types, names = to_arrow_schema(described).types, [*keep, *described.names]
+
+    def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for layout in _by_layout(batch, piece_bytes):
+                for rows, columns in describe(*layout):
+                    kept = batch.select(keep).take(rows).columns
+                    yield pa.record_batch([*kept, *map(pa.array, columns, types)], names)
+
+    output = StructType([*files.select(keep).schema, *described])
+    return in_pieces(files, keep, piece_bytes).mapInArrow(parse_batches, output)
+
+
+def _selected_fields(aliases: list[Sequence[str]], names: tuple[str, ...], all_pieces: list[_Piece]) -> Iterator[tuple]:
+    width = max(len(names), 1)
     # An absent column reads the padding just past the last field.
     places = [next((names.index(name) for name in group if name in names), width) for group in aliases]
-    if names and len(content) >= _ARROW_BYTES and (table := _regular_fields(content, width, places)):
-        return table
-    pick = itemgetter(*places) if len(places) > 1 else lambda record: (record[places[0]],)
-    padding = [None] * width
-    return (pick(record + padding) for record in records if len(record) <= width)
+    for pieces, found in _tokenize_apart(all_pieces, width, places):
+        rows = np.array([piece.row for piece in pieces])
+        is_record = ~np.isin(found.regular_lines, found.end_lines)
+        has_header = pa.array(np.full(len(is_record), bool(names)), mask=is_record)
+        columns = (column.combine_chunks() for column in found.regular.columns)
+        yield rows[found.end_lines.searchsorted(found.regular_lines)], [*columns, has_header]
+        if short := [place for place, fields in enumerate(found.ragged) if len(fields) < width]:
+            padded = [found.ragged[place] + [None] * width for place in short]
+            columns = ([fields[place] for fields in padded] for place in [*places, width])
+            yield rows[found.end_lines.searchsorted(found.ragged_lines[short])], columns
 
 
 def read_columns(
     files: DataFrame, keep: list[str], columns: Mapping[str, Sequence[str]], piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """One row per record: ``keep`` and a string for each of ``columns``.
+    """One row per record: ``keep``, a string for each of ``columns`` and a null ``has_header``.
 
     ``columns`` maps an output name to header names, of which the first that a file has supplies the value;
     with none it is null. Records with surplus fields are dropped and short ones are padded with nulls.
+
+    So that a file without records leaves a trace, every file also gives one or more rows that aren't records. They
+    say whether it ``has_header``, and hold a placeholder in each column that it supplies.
     """
-    schema = ", ".join(f"{name} string" for name in columns)
-    select = partial(_select_fields, list(columns.values()))
-    return expand_rows(_in_pieces(files, keep, piece_bytes), keep, _PIECE, select, schema)
+    schema = "".join(f"{name} string, " for name in columns) + "has_header boolean"
+    return _parse(files, keep, piece_bytes, partial(_selected_fields, list(columns.values())), schema)
 
 
-def _misfits(content: bytes | None, location: str | None) -> Iterator[tuple]:
-    records = _records(content, location)
-    width = len(next(records, []))
-    return ((number, width, record) for number, record in enumerate(records, 1) if len(record) != width)
+def _numbered_misfits(names: tuple[str, ...], all_pieces: list[_Piece]) -> Iterator[tuple]:
+    """The ragged records with their number within the piece, and without fields the number after each piece's last."""
+    for pieces, found in _tokenize_apart(all_pieces, max(len(names), 1), []):
+        lines = np.append(found.ragged_lines, found.end_lines)
+        owners = found.end_lines.searchsorted(lines)
+        rows, starts = np.array([(piece.row, piece.start) for piece in pieces])[owners].T
+        numbers = lines - np.append(-1, found.end_lines)[owners]
+        yield rows, [starts, numbers, [len(names)] * len(lines), found.ragged + [None] * len(pieces)]
 
 
-def read_misfits(files: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep``, ``record_no``, ``header_fields`` and ``fields`` of records not as wide as their header."""
-    return expand_rows(files, keep, _FILE, _misfits, "record_no bigint, header_fields int, fields array<string>")
+def read_misfits(files: DataFrame, keep: list[str], piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """``keep``, which must tell the files apart, and ``record_no``, ``header_fields`` and ``fields`` of the records
+    that aren't as wide as their header.
+    """
+    schema = "piece bigint, record_no bigint, header_fields int, fields array<string>"
+    found = materialize(_parse(files, keep, piece_bytes, _numbered_misfits, schema), "misfits")
+    earlier = Window.partitionBy(*keep).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    records_before = F.zeroifnull(F.sum(F.col("record_no") - 1).over(earlier)).alias("before")
+    offsets = found.where(F.col("fields").isNull()).select(*keep, "piece", records_before)
+    misfits = attach(found.where(F.col("fields").isNotNull()), offsets, [*keep, "piece"])
+    return misfits.withColumn("record_no", F.col("before") + F.col("record_no")).drop("piece", "before")

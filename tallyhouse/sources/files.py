@@ -1,27 +1,33 @@
 """A data folder as a table with one row per file.
 
 The columns are ``file_path`` (relative, with '/'), ``modified_at``, ``size_bytes``, ``content`` and
-``location``. A file of moderate size carries its ``content``. A larger one has only a ``location``, from
-which tasks stream it, so no file has to fit into a row.
+``location``. A file either carries its ``content`` or has a ``location``, from which tasks stream it.
 
-A folder is either a directory tree or, as suits millions of small files, a *packed* Parquet table of
-``file_path``, ``modified_at`` and ``content`` whose path ends in ``.parquet``.
+A folder is either a directory tree, whose files have locations, or, as suits millions of small files, a *packed*
+Parquet table of ``file_path``, ``modified_at`` and ``content`` whose path ends in ``.parquet``.
 """
 
 import hashlib
 import io
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial, reduce
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyhouse import paths
+from tallyhouse.concurrency import task_count
+from tallyhouse.operators.expand import expand_rows
+from tallyhouse.scratch import scratch_folder, store
 from tallyhouse.sources.tables import BATCH_FILES, SCHEMAS, spread, stream_parquet
 
+# The most that an unpacked member may have to be kept in a row.
 INLINE_BYTES = 64 << 20
 
 # For Parquet tables of files. By default the writer weighs its buffers only every hundred rows or more, and the
@@ -32,7 +38,9 @@ FILE_TABLE_OPTIONS = {
     "parquet.page.size.row.check.max": 1,
 }
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+class StorageError(Exception):
+    """The storage failed to deliver a file. Unlike damage to the file's content, a retry may cure this."""
 
 
 def packed_files(table: DataFrame) -> DataFrame:
@@ -46,64 +54,120 @@ def packed_files(table: DataFrame) -> DataFrame:
     )
 
 
-def _tree_files(spark: SparkSession, reader, root: str, inline_bytes: int) -> DataFrame:
-    listing = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(root, recursiveFileLookup=True)
-    # Paths come from the metadata column because filters on it skip files before they are opened.
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    prefix = paths.qualified(spark, root).rstrip("/") + "/"
-    since_epoch = F.make_dt_interval(secs=F.unix_millis("modificationTime").cast("decimal(15, 0)") / 1000)
-    described = [
-        F.substr(location, F.lit(len(prefix) + 1)).alias("file_path"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-    ]
-    inline = listing.where(F.col("length") <= inline_bytes).select(*described, "content")
-    located = listing.where(F.col("length") > inline_bytes).select(*described, location.alias("location"))
-    return inline.unionByName(located, allowMissingColumns=True)
+def is_packed(folder: str) -> bool:
+    """Whether a folder is a table of files and not a directory tree."""
+    return folder.rstrip("/").endswith(".parquet")
 
 
-def _is_packed(folder: str) -> bool:
-    return folder.rstrip("/").endswith(".parquet")
+def _locate(location: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+
 
+def _directory_entries(root: str, directory: str) -> Iterator[tuple]:
+    """What lies directly in a directory. A subdirectory's path ends in '/'."""
+    file_system, path = _locate(root + directory)
+    for entry in file_system.get_file_info(FileSelector(path)):
+        if entry.type == FileType.Directory:
+            yield f"{directory}{entry.base_name}/", None, None
+        elif entry.is_file:
+            yield directory + entry.base_name, entry.mtime_ns // 1_000_000 * 1_000, entry.size
 
-def read_files(spark: SparkSession, folder: str, inline_bytes: int = INLINE_BYTES) -> DataFrame:
-    """The files of a folder. Spark's listing of a directory leaves out empty and hidden files."""
-    if _is_packed(folder):
+
+def list_tree(spark: SparkSession, folder: str, scratch: str) -> DataFrame:
+    """Every file of a directory tree, whatever its name or size; Spark's own listing hides some.
+
+    Tasks list one level of directories at a time, into tables below ``scratch``.
+    """
+    root, is_directory = paths.qualified(spark, folder).rstrip("/") + "/", F.col("file_path").endswith("/")
+    schema = "file_path string, modified_at timestamp_ntz, size_bytes bigint"
+    levels, directories = [], spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
+    while not levels or not levels[-1].where(is_directory).isEmpty():
+        entries = expand_rows(directories, [], ["file_path"], partial(_directory_entries, root), schema)
+        levels.append(store(entries, f"{scratch}/level-{len(levels)}"))
+        directories = levels[-1].where(is_directory).repartition(task_count(spark))
+    files = reduce(DataFrame.union, levels).where(~is_directory).repartition(task_count(spark))
+    return files.withColumns({"content": F.lit(None).cast("binary"), "location": F.concat(F.lit(root), "file_path")})
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder."""
+    if is_packed(folder):
         return packed_files(spark.read.schema(SCHEMAS["data_files"]).parquet(folder))
-    return _tree_files(spark, spark.read, folder, inline_bytes)
+    return list_tree(spark, folder, scratch_folder(spark, "listing"))
 
 
-def stream_files(
-    spark: SparkSession, folder: str, files_per_batch: int = BATCH_FILES, inline_bytes: int = INLINE_BYTES
-) -> DataFrame:
-    """The files of a folder as they arrive."""
-    if _is_packed(folder):
-        return packed_files(stream_parquet(spark, folder, SCHEMAS["data_files"], files_per_batch))
-    return _tree_files(spark, spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, inline_bytes)
+def stream_packed_files(spark: SparkSession, folder: str, files_per_batch: int = BATCH_FILES) -> DataFrame:
+    """The files of a packed folder as they arrive."""
+    return packed_files(stream_parquet(spark, folder, SCHEMAS["data_files"], files_per_batch))
 
 
 def spread_files(files: DataFrame, folder: str) -> DataFrame:
     """Files of a folder, ready to be parsed on all cores even if it is packed into a single small table."""
-    return spread(files, folder) if _is_packed(folder) else files
+    return spread(files, folder) if is_packed(folder) else files
 
 
-def _locate(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+@contextmanager
+def _blaming_storage(location: str) -> Iterator[None]:
+    try:
+        yield
+    except (OSError, pa.ArrowException) as error:
+        raise StorageError(f"{location}: {error}") from error
 
 
-def open_file(content: bytes | None, location: str | None) -> BinaryIO:
-    """Inside a task: a file's bytes as a seekable stream."""
-    if content is not None:
-        return io.BytesIO(content)
-    file_system, path = _locate(location)
-    return io.BufferedReader(file_system.open_input_file(path), buffer_size=1 << 20)
+class _StoredFile(io.RawIOBase):
+    """A file in storage. Its failures are :class:`StorageError`, so no decoder can take them for damage."""
+
+    def __init__(self, location: str):
+        self._location, self._file, self._position = location, None, 0
+        with _blaming_storage(location):
+            file_system, path = _locate(location)
+            self._file = file_system.open_input_file(path)
+            self._size = self._file.size()
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
 
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        if position < 0:
+            raise OSError("The position lies before the start of the file.")
+        self._position = position
+        return position
 
-def create_file(location: str) -> BinaryIO:
-    """Inside a task: a stream that writes a new file at a qualified location."""
-    file_system, path = _locate(location)
-    file_system.create_dir(path.rpartition("/")[0])
-    return file_system.open_output_stream(path, compression=None)
+    def readinto(self, buffer: memoryview) -> int:
+        with _blaming_storage(self._location):
+            data = self._file.read_at(len(buffer), self._position) if self._position < self._size else b""
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        if self._file is not None:
+            self._file.close()
+        super().close()
+
+
+def open_file(content: bytes | None, location: str | None) -> BinaryIO:
+    """Inside a task: a file's bytes as a seekable stream."""
+    return io.BytesIO(content) if content is not None else io.BufferedReader(_StoredFile(location), 256 << 10)
+
+
+def copy_to_storage(source: BinaryIO, location: str) -> None:
+    """Inside a task: write a stream as a new file at a qualified location. The stream's own errors pass through."""
+    with _blaming_storage(location):
+        file_system, path = _locate(location)
+        file_system.create_dir(path.rpartition("/")[0])
+        target = file_system.open_output_stream(path, compression=None)
+    try:
+        while chunk := source.read(1 << 20):
+            with _blaming_storage(location):
+                target.write(chunk)
+    finally:
+        with _blaming_storage(location):
+            target.close()
 
 
 def _stored_digest(location: str | None) -> str | None:

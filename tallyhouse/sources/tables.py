@@ -34,6 +34,8 @@ SCHEMAS = {
 
 # A stream works off a backlog in micro-batches of at most this many files, so that a stop loses little.
 BATCH_FILES = 10_000
+# By default a stream skips files that are a week older than its newest one, as backfills and moved files are.
+_ANY_AGE = "365000d"
 
 # Compressed bytes of documents that are worth a task of their own, and the most that is shuffled per core.
 _TASK_BYTES = 128 << 10
@@ -73,7 +75,7 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int = BATCH_FILES) -> DataFrame:
     """A stream of the Parquet files that land in a folder, or of a single file."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     # The file source takes a plain path for a folder; a pattern with one alternative matches a file as well.
     return reader.parquet(re.sub(r"([^/]+)/?$", r"{\1}", path))
 

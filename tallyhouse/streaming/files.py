@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.concurrency import task_count
 from tallyhouse.elections.normalize import ELECTION_YEARS, STAGING_SCHEMA
-from tallyhouse.elections.raw_files import is_election_file, stage_files
+from tallyhouse.elections.raw_files import election_files, is_election_file, stage_files
 from tallyhouse.operators.groups import attach
 from tallyhouse.scratch import scratch_space, store
-from tallyhouse.sinks.batch_table import BatchTable
+from tallyhouse.sinks.batch_table import BatchTable, UpsertTable
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.archives import damaged_archives, extract_members, is_archive
-from tallyhouse.sources.files import FILE_TABLE_OPTIONS
-from tallyhouse.streaming.runner import start_stream
+from tallyhouse.sources.files import FILE_TABLE_OPTIONS, is_packed, list_tree, stream_packed_files
+from tallyhouse.streaming.runner import start_stream, ticks
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 _VERSION = ["modified_at", "delivered_by", "batch_id"]
 _DELIVERY = ["file_path", *_VERSION]
 _DELIVERY_SCHEMA = "file_path string, modified_at timestamp_ntz, delivered_by string, batch_id bigint"
+_LISTING_SCHEMA = "file_path string, modified_at timestamp_ntz, size_bytes bigint, content binary, location string"
 
 
 def _newest(deliveries: DataFrame) -> DataFrame:
@@ -35,18 +37,27 @@ class FileImport:
 
     A file delivers its own path, and a readable top-level archive the paths of its members. Rows are stored
     with their delivery, and a table of the deliveries that count withdraws those of replaced ones, so a new
-    file never causes a year to be rewritten.
+    file needn't cause a year to be rewritten. If ``publishing``, each micro-batch also copies the years that it
+    touched into the warehouse's staging tables, where the summary sees them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, years: Sequence[int] = ELECTION_YEARS):
+    def __init__(self, spark: SparkSession, path: str, years: Sequence[int] = ELECTION_YEARS, publishing: bool = False):
         self.path = path
         self.years = years
+        self.publishing = publishing
         self.warehouse = Warehouse(spark, path)
         schema = f"{_DELIVERY_SCHEMA}, {STAGING_SCHEMA}, origin string"
-        self._rows = BatchTable(spark, f"{path}/delivered_rows", schema, partition_by=["ano"])
+        self._rows = BatchTable(spark, f"{path}/delivered_rows", schema, partition_by=["ano"], prune=self._not_replaced)
         self._counting = BatchTable(spark, f"{path}/deliveries", _DELIVERY_SCHEMA, _newest)
+        self._listed = UpsertTable(spark, f"{path}/listed_files", _LISTING_SCHEMA, ["file_path"])
         self._corrupt = BatchTable(spark, f"{path}/corrupt_archives", "from_archive string, error string")
 
+    def _not_replaced(self, rows: DataFrame) -> DataFrame:
+        """Rows without those of deliveries older than the one that counts; the running batch's own aren't."""
+        counting = self._counting.read().select("file_path", F.struct(*_VERSION).alias("counting"))
+        is_replaced = (F.struct(*_VERSION) < F.col("counting")).eqNullSafe(True)
+        return rows.join(counting, "file_path", "left").where(~is_replaced).drop("counting")
+
     def _deliveries(self, files: DataFrame, batch_id: int, scratch: str) -> DataFrame:
         """The vote and candidate files that arrive with a micro-batch, each with its ``delivered_by``."""
         extracted = extract_members(files.where(is_archive()), f"{scratch}/large")
@@ -68,22 +79,44 @@ class FileImport:
             self._rows.write(stage_files(deliveries, self.years, _DELIVERY), batch_id)
             self._counting.write(_newest(deliveries), batch_id)
         self.warehouse.upsert_labels(self._rows.read_batch(batch_id))
+        if self.publishing:
+            self.publish(election_files(self._counting.read_batch(batch_id)).select(F.collect_set("ano")).first()[0])
+
+    def _look(self, folder: str, batch_id: int) -> None:
+        """Import the files of a directory that are new or changed. They are noted first, so a replay takes the same."""
+        spark = self.warehouse.spark
+        if batch_id >= self._listed.next_batch():
+            with scratch_space(spark, "listing") as scratch:
+                relevant = list_tree(spark, folder, scratch).where(is_archive() | is_election_file(self.years))
+                fresh = relevant.join(self._listed.read(), ["file_path", "modified_at", "size_bytes"], "left_anti")
+                if fresh.isEmpty():
+                    return
+                self._listed.write(fresh, batch_id)
+        self._write_batch(self._listed.read_batch(batch_id).repartition(task_count(spark)), batch_id)
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of files."""
         relevant = files.where(is_archive() | is_election_file(self.years))
         return start_stream(relevant, self._write_batch, self.path, every)
 
+    def follow(self, folder: str, every: str | None = None) -> StreamingQuery:
+        """Follow a data folder. A directory is listed at every trigger, so a file overwritten in place counts anew."""
+        spark = self.warehouse.spark
+        if is_packed(folder):
+            return self.start(stream_packed_files(spark, folder), every)
+        return start_stream(ticks(spark), lambda _, batch_id: self._look(folder, batch_id), self.path, every)
+
     def staged_rows(self) -> DataFrame:
         """The staging rows of the deliveries that count."""
         return attach(self._rows.read(), self._counting.read(), _DELIVERY, "left_semi").drop("batch_id")
 
-    def publish(self) -> list[int]:
-        """Copy the current rows into the warehouse's staging tables, for the summary; return their years.
+    def publish(self, years: Sequence[int] | None = None) -> list[int]:
+        """Copy the current rows, of all years or of some, into the warehouse's staging tables; return their years.
 
         As in a batch import, a year without rows keeps the table that it has.
         """
-        return self.warehouse.replace_years(self.staged_rows())
+        wanted = F.col("ano").isin(list(self.years if years is None else years))
+        return self.warehouse.replace_years(self.staged_rows().where(wanted))
 
     def corrupt_archives(self) -> DataFrame:
         """The archives that were skipped, with their errors."""

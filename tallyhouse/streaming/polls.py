@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.times import epoch_seconds, time_slot
+from tallyhouse.functions.times import time_slot
+from tallyhouse.operators.groups import with_group_totals
 from tallyhouse.polls.links import FEED_SOURCE, PAGE_SOURCE, all_fetches, feed_fetches, first_sightings, sightings
 from tallyhouse.sinks.batch_table import BatchTable, UpsertTable
-from tallyhouse.sinks.link_queue import LinkQueue, pending_entries
+from tallyhouse.sinks.link_queue import LinkQueue
 from tallyhouse.streaming.runner import start_stream
 
 DISCOVERY_INTERVAL = "1 hour"
@@ -17,8 +18,11 @@ def stream_link_queue(
     feeds: DataFrame, pages: DataFrame, queue: LinkQueue, every: str | None = DISCOVERY_INTERVAL
 ) -> StreamingQuery:
     """Queue each new link with the source and time of its earliest sighting; hourly, or once if ``every`` is None."""
-    entries = pending_entries(first_sightings(all_fetches(feeds, pages)), epoch_seconds(F.col("fetched_at")))
-    return start_stream(entries, queue.write_stream_batch, queue.path, every)
+
+    def write_batch(fetches: DataFrame, batch_id: int) -> None:
+        queue.write_stream_batch(first_sightings(fetches), batch_id)
+
+    return start_stream(all_fetches(feeds, pages), write_batch, queue.path, every)
 
 
 class FeedOutages:
@@ -58,8 +62,10 @@ class FeedOutages:
         return outages.drop("outage")
 
 
-def _earliest_confirmations(confirmations: DataFrame) -> DataFrame:
-    return confirmations.dropna().groupBy("url").agg(F.min("confirmed_at").alias("confirmed_at"))
+def _merge_slots(slots: DataFrame) -> DataFrame:
+    firsts = (F.min(name).alias(name) for name in ("feed_first", "page_first"))
+    befores = (F.max(name).alias(name) for name in ("feed_before", "page_before"))
+    return slots.groupBy("url", "slot").agg(*firsts, *befores)
 
 
 class ConfirmedLinks:
@@ -67,40 +73,50 @@ class ConfirmedLinks:
 
     Joining the two streams would pair all sightings of a popular link. But the earliest match ends with a
     source's first sighting in some slot of that length, and starts with the other source's first sighting in
-    the same slot or its last one in the slot before. Those four times are all the state that a slot needs.
+    the same slot or its last one in the slot before. Those four times are all the state that a slot needs. They
+    are kept in a table, which forgets the slots after a link's first match whenever it is compacted.
     """
 
     def __init__(self, spark: SparkSession, path: str, within_seconds: int = 3600):
         self.path = path
         self.within_seconds = within_seconds
-        schema = "url string, confirmed_at timestamp_ntz"
-        self._confirmed = BatchTable(spark, f"{path}/confirmed", schema, _earliest_confirmations)
-
-    def _match_ending_with(self, source: str, other: str) -> Column:
-        """The aggregate time of a source's first sighting in a slot, if the other source preceded it closely."""
-
-        def times(of: str, slots_back: int) -> Column:
-            return F.when((F.col("source") == of) & (F.col("slots_back") == slots_back), F.col("fetched_at"))
-
-        end = F.min(times(source, 0))
-        reach = F.make_dt_interval(secs=F.lit(self.within_seconds))
-        return F.when((F.min(times(other, 0)) <= end) | (end - F.max(times(other, 1)) <= reach), end)
-
-    def _write_batch(self, slots: DataFrame, batch_id: int) -> None:
-        self._confirmed.write(_earliest_confirmations(slots), batch_id)
+        schema = """url string, slot bigint, feed_first timestamp_ntz, page_first timestamp_ntz,
+            feed_before timestamp_ntz, page_before timestamp_ntz"""
+        self._slots = BatchTable(spark, f"{path}/slots", schema, _merge_slots, prune=self._up_to_first_match)
+
+    def _match(self) -> Column:
+        """A slot's earliest first sighting of a source that the other source preceded closely."""
+
+        def ending_with(source: str, other: str) -> Column:
+            end, reach = F.col(f"{source}_first"), F.make_dt_interval(secs=F.lit(self.within_seconds))
+            return F.when((F.col(f"{other}_first") <= end) | (end - F.col(f"{other}_before") <= reach), end)
+
+        return F.least(ending_with("feed", "page"), ending_with("page", "feed"))
+
+    def _up_to_first_match(self, slots: DataFrame) -> DataFrame:
+        judged = with_group_totals(slots, ["url"], matched=F.min(F.when(self._match().isNotNull(), F.col("slot"))))
+        return judged.where(F.col("slot") <= F.coalesce("matched", "slot")).drop("matched")
+
+    def _write_batch(self, fetches: DataFrame, batch_id: int) -> None:
+        def time_if(source: str, slots_back: int) -> Column:
+            return F.when((F.col("source") == source) & (F.col("slots_back") == slots_back), F.col("fetched_at"))
+
+        slotted = fetches.withColumn("slot", time_slot(F.col("fetched_at"), self.within_seconds))
+        times = sightings(slotted).withColumn("slots_back", F.explode(F.lit([0, 1]))).withColumns(
+            {
+                "slot": F.col("slot") + F.col("slots_back"),
+                "feed_first": time_if(FEED_SOURCE, 0),
+                "page_first": time_if(PAGE_SOURCE, 0),
+                "feed_before": time_if(FEED_SOURCE, 1),
+                "page_before": time_if(PAGE_SOURCE, 1),
+            }
+        )
+        self._slots.write(_merge_slots(times), batch_id)
 
     def start(self, feeds: DataFrame, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the streams of feed and page fetches."""
-        slot = time_slot(F.col("fetched_at"), self.within_seconds)
-        matches = (self._match_ending_with(FEED_SOURCE, PAGE_SOURCE), self._match_ending_with(PAGE_SOURCE, FEED_SOURCE))
-        slots = (
-            sightings(all_fetches(feeds, pages).withColumn("slot", slot))
-            .withColumn("slots_back", F.explode(F.lit([0, 1])))
-            .groupBy("url", (F.col("slot") + F.col("slots_back")).alias("slot"))
-            .agg(F.least(*matches).alias("confirmed_at"))
-        )
-        return start_stream(slots, self._write_batch, self.path, every)
+        return start_stream(all_fetches(feeds, pages), self._write_batch, self.path, every)
 
     def read(self) -> DataFrame:
         """One row per link confirmed so far."""
-        return self._confirmed.read()
+        return self._slots.read().groupBy("url").agg(F.min(self._match()).alias("confirmed_at")).dropna()

@@ -2,9 +2,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream of one row per trigger, for jobs that look for their input themselves."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
 
 def start_stream(
     rows: DataFrame, write_batch: Callable[[DataFrame, int], None], path: str, every: str | None
@@ -12,8 +20,16 @@ def start_stream(
     """Run at an interval such as '1 hour' or, without one, once over what has arrived.
 
     Progress and state are saved in ``path/checkpoint``, beside the tables that they belong to, and a restart
-    goes on from there. Aggregations pass on only the rows that a micro-batch touched.
+    goes on from there. Aggregations pass on only the rows that a micro-batch touched. Their state never expires,
+    so it is kept on the executors' disks unless the session names another state store.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{path}/checkpoint")
-    return writer.foreachBatch(write_batch).trigger(**trigger).start()
+    writer, settings = writer.foreachBatch(write_batch).trigger(**trigger), rows.sparkSession.conf
+    if settings.get(_STATE_STORE, None):
+        return writer.start()
+    settings.set(_STATE_STORE, _ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        settings.unset(_STATE_STORE)

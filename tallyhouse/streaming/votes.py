@@ -14,6 +14,9 @@ from tallyhouse.sinks.batch_table import BatchTable, UpsertTable
 from tallyhouse.streaming.runner import start_stream
 
 _STATE_HOUR = ["sg_uf", "window_start"]
+# Stored results are partitioned by year and into so many buckets of municipalities.
+_BUCKETS = 8
+_RESULT_PARTITION = ["ano_eleicao", "bucket"]
 
 
 def _sum_tallies(tallies: DataFrame) -> DataFrame:
@@ -34,8 +37,9 @@ class VoteTally:
         self._results = UpsertTable(
             spark,
             f"{path}/results",
-            f"{RESULT_SCHEMA}, published_at timestamp_ntz, votes bigint, replaced_votes bigint",
+            f"{RESULT_SCHEMA}, published_at timestamp_ntz, votes bigint, replaced_votes bigint, bucket int",
             RESULT,
+            partition_by=_RESULT_PARTITION,
         )
         self._tally = BatchTable(
             spark,
@@ -45,14 +49,15 @@ class VoteTally:
         )
 
     def _write_batch(self, counts: DataFrame, batch_id: int) -> None:
-        count = F.struct("published_at", "votes")
-        stored = self._results.read(before=batch_id, keys=counts.select(RESULT).distinct())
+        count, bucket = F.struct("published_at", "votes"), F.pmod(F.hash("cd_municipio"), _BUCKETS).alias("bucket")
+        stored = self._results.read(before=batch_id, keys=counts.select(*RESULT, bucket).distinct())
         newer = (
             latest_counts(counts)
             .join(stored.select(*RESULT, count.alias("stored")), RESULT, "left")
             .where(F.col("stored").isNull() | (count > F.col("stored")))
+            .select(*RESULT, "published_at", "votes", F.col("stored.votes").alias("replaced_votes"), bucket)
         )
-        self._results.write(newer.withColumn("replaced_votes", F.col("stored.votes")).drop("stored"), batch_id)
+        self._results.write(newer.hint("rebalance", *_RESULT_PARTITION), batch_id)
         differences = self._results.read_batch(batch_id).withColumns(
             {
                 "votes": F.col("votes") - F.coalesce("replaced_votes", F.lit(0)),
@@ -90,21 +95,22 @@ class CountProgress:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         schema = "sg_uf string, window_start timestamp_ntz, records bigint, zones bigint, votes bigint"
-        self._zones = BatchTable(spark, f"{path}/zones", f"{schema}, cd_municipio bigint, nr_zona int", _first_reports)
+        zone_schema = f"{schema}, cd_municipio bigint, nr_zona int, day date"
+        self._zones = BatchTable(spark, f"{path}/zones", zone_schema, _first_reports, partition_by=["day"])
         self._hours = BatchTable(spark, f"{path}/hours", schema, _sum_hours)
 
     def _write_batch(self, records: DataFrame, batch_id: int) -> None:
-        key = [*_STATE_HOUR, *ZONE]
-        stored = self._zones.read(before=batch_id, keys=records.select(_STATE_HOUR).distinct())
+        key, day = [*_STATE_HOUR, *ZONE], F.col("window_start").cast("date").alias("day")
+        stored = self._zones.read(before=batch_id, keys=records.select(*_STATE_HOUR, day).distinct())
         counted = _first_reports(stored).select(*key, F.lit(True).alias("counted"))
         is_new = F.col("counted").isNull() & F.col("cd_municipio").isNotNull() & F.col("nr_zona").isNotNull()
         zones = (
             records.groupBy(key)
             .agg(F.count("*").alias("records"), F.sum("votes").alias("votes"))
             .join(counted, key, "left")
-            .withColumn("zones", is_new.cast("bigint"))
+            .select(*key, "records", "votes", is_new.cast("bigint").alias("zones"), day)
         )
-        self._zones.write(zones.drop("counted"), batch_id)
+        self._zones.write(zones.hint("rebalance", "day"), batch_id)
         self._hours.write(_sum_hours(self._zones.read_batch(batch_id)), batch_id)
 
     def start(self, vote_records: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -134,6 +134,7 @@ def _data_files(random: Random) -> list[dict]:
     for name in ["a.zip", "b.zip", "c.zip", "consulta_cand_2018_all.zip", "UPPER.ZIP", "sub folder/deep.zip"]:
         contents[name] = zip_bytes({"sub folder/": b"", **{path(): _csv_file(random) for _ in range(6)}})
     damaged = zip_bytes({"consulta_cand_2022_AC.csv": _csv_file(random), "z.txt": b"intact"}, zipfile.ZIP_STORED)
+    plain = b"DS_CARGO;NM_CANDIDATO;QT_VOTOS\nSENADOR;ANA;9"
     contents |= {
         "unpacked.zip": zip_bytes({name: _csv_file(random) for name in loose[:3]}),
         "nested.zip": zip_bytes({"inner.zip": zip_bytes({"consulta_cand_2010_AC.csv": _csv_file(random)})}),
@@ -141,6 +142,13 @@ def _data_files(random: Random) -> list[dict]:
         "bad checksum.zip": damaged.replace(b"intact", b"broken"),
         "cut off.zip": contents["a.zip"][:100],
         "empty.zip": b"",
+        "_2018/votacao_candidato_munzona_2018_RJ.csv": plain,
+        "_votacao_candidato_munzona_2018_MG.csv": plain,
+        ".consulta_cand_2018_hidden.csv": plain,
+        "notes.txt": b"",
+        "stale.zip": zip_bytes({"notes.txt": b"", "_votacao_candidato_munzona_2018_MG.csv": plain + b"0"}),
+        "steps.zip": zip_bytes({"./notes.txt": b"", "../consulta_cand_2014_up.csv": plain, "x/../a//b.txt": b"1"}),
+        "consulta_cand_2014_no_office.csv": b"NM_CANDIDATO\rANA\rRUI",
         "consulta_cand_2014_is_csv.zip": _csv_file(random),
         "consulta_cand_2014_votacao_candidato_munzona_2018_consulta_cand_2014_.csv": _csv_file(random),
         "consulta_cand_2018_folder/notes.txt": _csv_file(random),
@@ -190,6 +198,7 @@ def _package(random: Random) -> dict:
 def _body(random: Random, value: object, wrong_values: list) -> str | None:
     text = json.dumps(value, ensure_ascii=random.random() < 0.5)
     broken = [None, "", "<html>503</html>", text[:-1], text + "]", text + " x", text.replace('"', "'") + ","]
+    broken[1] = text + ',"x":1' if len(text) % 2 else broken[1]
     return random.choice([text, f" {text}\n"] * 20 + broken + [json.dumps(wrong) for wrong in wrong_values])
 
 

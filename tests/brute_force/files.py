@@ -6,6 +6,7 @@ import re
 import unicodedata
 import zipfile
 from collections import defaultdict
+from itertools import product
 
 from tests.brute_force.text import OFFICES, SPACES, code, integer, summary_figures, votes
 from tests.helpers import table_rows
@@ -13,11 +14,12 @@ from tests.helpers import table_rows
 NAME_HEADERS = ["NM_CANDIDATO", "NM_URNA_CANDIDATO"]
 VOTE_HEADERS = ["QT_VOTOS", "QT_VOTOS_NOMINAIS", "QT_VOTOS_NOMINAIS_VALIDOS"]
 OUTCOME_HEADERS = ["DS_SIT_TOT_TURNO", "DS_SITUACAO_CANDIDATO_TOT"]
+LABEL_COLUMNS = {"party": ("partido", "parties"), "candidate": ("nome", "names")}
 
 
 def records(content: bytes) -> list[list[str]]:
     found, record = [], []
-    for quoted, plain, end in re.findall(r'("(?:[^"]|"")*")?([^;\r\n]*)(;|\r?\n)', content.decode("latin-1") + "\n"):
+    for quoted, plain, end in re.findall(r'("(?:[^"]|"")*")?([^;\r\n]*)(;|\r\n?|\n)', content.decode("latin-1") + "\n"):
         if record or quoted or plain or end == ";":
             record.append(quoted[1:-1].replace('""', '"') + plain)
         if record and end != ";":
@@ -41,19 +43,21 @@ def roles(path: str) -> set[tuple[str, int]]:
     return {(kind, year) for kind, form in forms for year in range(1990, 2040) if form.format(year) in name}
 
 
-def staged_rows(path: str, content: bytes) -> list[dict]:
-    rows = []
-    for kind, year in roles(path):
-        names, is_vote = header(content), kind == "votacao"
-        for record in records(content)[1:]:
-            values = dict(zip(names, record + [""] * len(names)))
-            uf, office, turno, name, party, count, outcome = (
-                next((values[alias] for alias in aliases if alias in values), "")
-                for aliases in (
-                    ["SG_UF"], ["DS_CARGO"], ["NR_TURNO"], NAME_HEADERS, ["SG_PARTIDO"], VOTE_HEADERS, OUTCOME_HEADERS
-                )
+def _rows(content: bytes, kind: str, year: int, path: str) -> list[dict]:
+    """The records of any office, if the file has this kind and year."""
+    if (kind, year) not in roles(path):
+        return []
+    names, is_vote, rows = header(content), kind == "votacao", []
+    for record in (record for record in records(content)[1:] if len(record) <= len(names)):
+        values = dict(zip(names, record + [""] * len(names)))
+        uf, office, turno, name, party, count, outcome = (
+            next((values[alias] for alias in aliases if alias in values), "")
+            for aliases in (
+                ["SG_UF"], ["DS_CARGO"], ["NR_TURNO"], NAME_HEADERS, ["SG_PARTIDO"], VOTE_HEADERS, OUTCOME_HEADERS
             )
-            row = {
+        )
+        rows.append(
+            {
                 "ano": year,
                 "uf": uf,
                 "cargo": code(office) if is_vote else office,
@@ -63,11 +67,15 @@ def staged_rows(path: str, content: bytes) -> list[dict]:
                 "votos": votes(count) if is_vote else 0,
                 "tipo_resultado": outcome if is_vote else "",
             }
-            if len(record) <= len(names) and row["cargo"] in OFFICES and year in range(2002, 2027, 4):
-                rows.append(row)
+        )
     return rows
 
 
+def staged_rows(path: str, content: bytes) -> list[dict]:
+    rows = (row for kind, year in roles(path) for row in _rows(content, kind, year, path))
+    return [row for row in rows if row["cargo"] in OFFICES and row["ano"] in range(2002, 2027, 4)]
+
+
 def _folder(data_dir: str) -> dict[str, bytes]:
     return {row["file_path"]: row["content"] for row in table_rows(data_dir, "data_files")}
 
@@ -85,13 +93,17 @@ def _members(path: str, content: bytes) -> dict[str, bytes] | None:
     return members if _is_archive(path) else None
 
 
+def _target(name: str) -> str:
+    return re.sub(r"(^|(?<=/))\.{0,2}/", "", name)
+
+
 def _unpacked(data_dir: str) -> dict[str, tuple[str | None, bytes]]:
     folder = _folder(data_dir)
     result = {path: (None, content) for path, content in folder.items()}
     for path in sorted(folder):
         members = _members(path, folder[path]) or {}
         if members.keys() - folder.keys():
-            result |= {name: (path, content) for name, content in members.items()}
+            result |= {_target(name): (path, content) for name, content in members.items()}
     return result
 
 
@@ -139,9 +151,47 @@ def import_election_years(data_dir: str) -> list[dict]:
     return [row for path, (_, content) in _unpacked(data_dir).items() for row in staged_rows(path, content)]
 
 
+def import_run_report(data_dir: str) -> list[dict]:
+    staged, report = import_election_years(data_dir), []
+    known = {kind: {row[f"{kind}_label"] for row in table_rows(data_dir, f"{kind}_labels")} for kind in LABEL_COLUMNS}
+    for year in range(2002, 2027, 4):
+        own = [row for path, (_, data) in _unpacked(data_dir).items() for row in _rows(data, "votacao", year, path)]
+        vote_rows, combined = sum(row["cargo"] in OFFICES for row in own), sum(row["ano"] == year for row in staged)
+        row = {"ano": year, "status": "imported" if combined else "skipped", "combined_rows": combined}
+        row |= {"vote_rows": vote_rows, "candidate_rows": combined - vote_rows}
+        row["nonzero_vote_rows"] = sum(record["votos"] > 0 for record in own)
+        for kind, (column, count) in LABEL_COLUMNS.items():
+            labels = {record[column] for record in staged if record["ano"] == year}
+            row |= {count: len(labels), f"new_{count}": len(labels - known[kind])}
+            known[kind] |= labels
+        report.append(row)
+    return report
+
+
+def import_warning_log(data_dir: str) -> list[dict]:
+    folder, found = _unpacked(data_dir), []
+    for year, kind in product(range(2002, 2027, 4), ["votacao", "candidatos"]):
+        own = {path: file for path, file in folder.items() if (kind, year) in roles(path)}
+        found += [] if own else [(year, kind, None, None, "no_files", 0)]
+        for path, (archive, content) in own.items():
+            rows, names = _rows(content, kind, year, path), header(content)
+            faults = {"unreadable": not names, "empty": not rows, "no_office_column": "DS_CARGO" not in names}
+            if not any(row["cargo"] in OFFICES for row in rows):
+                found.append((year, kind, path, archive, next(filter(faults.get, faults), "no_kept_office"), len(rows)))
+    return [dict(zip(["ano", "kind", "file_path", "from_archive", "warning", "records"], row)) for row in found]
+
+
+def live_summary_view(data_dir: str) -> list[dict]:
+    tables = {row["table_name"] for row in table_rows(data_dir, "staging_rows")}
+    return _summary(data_dir, [row for row in import_election_years(data_dir) if f"staging_raw_{row['ano']}" in tables])
+
+
 def import_and_summarize(data_dir: str) -> list[dict]:
+    return _summary(data_dir, import_election_years(data_dir))
+
+
+def _summary(data_dir: str, imported: list[dict]) -> list[dict]:
     runs = defaultdict(list)
-    imported = import_election_years(data_dir)
     imported_years = {row["ano"] for row in imported}
     for row in imported:
         runs[row["nome"].strip(SPACES)].append((row["ano"], row["votos"]))
@@ -158,7 +208,7 @@ def stream_import_files(data_dir: str) -> list[dict]:
     for file in sorted(table_rows(data_dir, "data_files"), key=lambda file: (file["modified_at"], file["file_path"])):
         members = _members(file["file_path"], file["content"])
         for path, content in ({file["file_path"]: file["content"]} if members is None else members).items():
-            newest[path] = (file["file_path"], content)
+            newest[_target(path)] = (file["file_path"], content)
     counts = defaultdict(list)
     for path, (deliverer, content) in newest.items():
         for row in staged_rows(path, content):

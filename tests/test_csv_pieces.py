@@ -1,33 +1,52 @@
-"""Neither cutting a CSV file nor the choice of tokenizer changes its records, however it is quoted."""
+"""Neither cutting a CSV file nor parsing it together with others changes its records, however it is quoted."""
 
+import csv
+import io
 from unittest.mock import patch
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.sources import csv_files
+from tallyhouse.sources import csv_files, csv_pieces
 
-TOKENS = st.sampled_from([b"a", b";", b'"', b'""', b"\n", b"\r\n", b"\r", b'"x";"y"\n', b';"'])
+TOKENS = st.sampled_from([b"a", b";", b'"', b'""', b"\n", b"\r\n", b"\r", b'"x";"y"\n', b';"', b"\xe9;\0\n", b"NA;\n"])
 
 
-@settings(max_examples=2000, deadline=None, database=None)
-@given(st.lists(TOKENS, min_size=10, max_size=60).map(b"".join), st.integers(1, 60), st.integers(1, 40))
-def test_pieces_hold_the_same_records_as_the_file(content, piece_bytes, probe_bytes):
-    whole = list(csv_files._records(content, None))
-    with patch.object(csv_files, "_PROBE_BYTES", probe_bytes):
-        pieces = list(csv_files._cut(piece_bytes, len(content), content, None))
-    parsed = [list(csv_files._records(piece, None)) for piece, *_ in pieces]
-    assert all(records[0] == whole[0] for records in parsed if records)
-    assert [record for records in parsed for record in records[1:]] == whole[1:]
+def records(content: bytes) -> list[list[str]]:
+    return list(filter(None, csv.reader(io.StringIO(content.decode("latin-1"), newline=""), delimiter=";")))
+
+
+def parsed(contents: list[bytes], piece_bytes: int, describe) -> list[tuple]:
+    """Each row's file number and values."""
+    batch = pa.record_batch({"content": contents} | dict.fromkeys(["location", "start", "end"], [None] * len(contents)))
+    parts = (part for layout in csv_files._by_layout(batch, piece_bytes) for part in describe(*layout))
+    return [row for files, columns in parts for row in zip(*(pa.array(own).to_pylist() for own in [files, *columns]))]
 
 
 @settings(max_examples=2000, deadline=None, database=None)
-@given(st.lists(TOKENS | st.sampled_from([b"\xe9;\0\n", b"NA;\n"]), max_size=12).map(b"".join))
-def test_both_tokenizers_agree_on_regular_files(body):
-    content = b"A;B\n" + body
-    records = list(csv_files._records(content, None))[1:]
-    table = csv_files._regular_fields(content, 2, [1, 2, 0, 2])
-    assert (table is not None) == all(len(record) == 2 for record in records)
-    if table is not None:
-        found = list(zip(*(column.to_pylist() for column in table.columns)))
-        assert found == [(second, None, first, None) for first, second in records]
+@given(st.lists(TOKENS, min_size=10, max_size=60).map(b"".join), st.integers(1, 60), st.integers(1, 40))
+def test_pieces_hold_the_same_records_as_the_file(content, piece_bytes, probe_bytes):
+    with patch.object(csv_pieces, "_PROBE_BYTES", probe_bytes):
+        pieces = [content[start:end] for start, end in csv_pieces.cut(io.BytesIO(content), len(content), piece_bytes)]
+    assert b"".join(pieces) == content
+    assert [record for piece in pieces for record in records(piece)] == records(content)
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.lists(TOKENS, max_size=12).map(b"".join), min_size=1, max_size=3), st.integers(5, 150))
+def test_arrow_gives_the_records_and_misfits_of_the_csv_module(bodies, piece_bytes):
+    contents = [b"A;B\n" + body for body in bodies]
+    expected = [(file, record) for file, body in enumerate(bodies) for record in records(body)]
+    rows = parsed(contents, piece_bytes, lambda *layout: csv_files._selected_fields([["B"], ["C"], ["A"]], *layout))
+    padded = [(file, [*record, None][1], None, record[0], None) for file, record in expected if len(record) <= 2]
+    assert sorted((row for row in rows if row[-1] is None), key=repr) == sorted(padded, key=repr)
+    misfits = sorted(parsed(contents, piece_bytes, csv_files._numbered_misfits))
+    assert [(file, fields) for file, *_, fields in misfits if fields] == [row for row in expected if len(row[1]) != 2]
+
+
+def test_surveying_a_stretch_of_an_unquoted_file_reads_no_other():
+    stream = io.BytesIO(b"a;b\n" * 2_000_000)
+    with patch.object(csv_pieces, "read_range", wraps=csv_pieces.read_range) as reads:
+        assert csv_pieces._survey(stream, 1_000_000, 3) == (3_000_004, 4_000_004, None)
+    assert all(3_000_000 <= start and end < 4_100_000 for (_, start, end), _ in reads.call_args_list)

@@ -1,21 +1,29 @@
 """Importing a directory of election files and summarizing the warehouse. All names are made up."""
 
 import csv
-import hashlib
 import os
+import zipfile
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallyhouse.elections.normalize import STAGING_COLUMNS
-from tallyhouse.elections.raw_files import stage_files
+from tallyhouse.elections.raw_files import malformed_records, stage_files
 from tallyhouse.elections.summary import SUMMARY_SCHEMA, reelection_summary
 from tallyhouse.plans.importing import YearReport, import_files, import_folder
-from tallyhouse.plans.summarizing import VIEW_NAME, StoredSummary, import_and_summarize, summarize_warehouse
+from tallyhouse.plans.summarizing import (
+    VIEW_NAME,
+    StoredSummary,
+    import_and_summarize,
+    publish_view,
+    summarize_warehouse,
+)
 from tallyhouse.plans.unpack import DataFolder
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.files import packed_files, read_files, with_digests
+from tallyhouse.sources.archives import archive_status
+from tallyhouse.sources.files import open_file, packed_files, read_files, with_digests
 from tallyhouse.sources.tables import empty_table, read_table
 from tallyhouse.sources.year_tables import read_year_tables
 from tests.brute_force import files as brute_force
@@ -62,17 +70,19 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 def contents_of(data_folder: DataFolder) -> dict[str, bytes]:
-    return {row["file_path"]: row["content"] for row in rows_of(data_folder.files())}
+    return {row["file_path"]: open_file(row["content"], row["location"]).read() for row in rows_of(data_folder.files())}
 
 
 def test_folder_to_summary_and_again(spark, folder, warehouse, tmp_path):
-    for archives in ({"unpacked": 1, "corrupt": 1}, {"skipped": 1, "corrupt": 1}):
+    for archives, is_first in (({"unpacked": 1, "corrupt": 1}, True), ({"skipped": 1, "corrupt": 1}, False)):
         imported, summarized = import_and_summarize(
             spark, folder, warehouse.root, str(tmp_path / "csv"), [2014, 2018, 2022]
         )
         assert imported.unpacked.counts == archives
         assert imported.years == [
-            YearReport(2014, "kept"), YearReport(2018, "imported", 4, 1, 5), YearReport(2022, "imported", 3, 0, 3)
+            YearReport(2014, "kept"),
+            YearReport(2018, "imported", 4, 1, 5, 4, 3, 5, new_parties=3 * is_first, new_names=5 * is_first),
+            YearReport(2022, "imported", 3, 0, 3, 3, 3, 3, new_parties=1 * is_first, new_names=1 * is_first),
         ]
         assert sorted(warehouse.party_labels.read().collect()) == [("PA",), ("PB",), ("PD",), ("PF",)]
         names = [name for (name,) in warehouse.candidate_labels.read().collect()]
@@ -89,7 +99,7 @@ def test_folder_to_summary_and_again(spark, folder, warehouse, tmp_path):
 def test_mirroring_doubles_a_year_with_one_kind_and_excluded_years_stay(spark, folder, warehouse):
     import_folder(spark, folder, warehouse.root, [2018])
     report = import_folder(spark, folder, warehouse.root, [2018, 2022], exclude="_2018_", mirror_missing=True)
-    assert report.years == [YearReport(2018, "kept"), YearReport(2022, "imported", 3, 0, 6)]
+    assert report.years == [YearReport(2018, "kept"), YearReport(2022, "imported", 3, 0, 6, 3, 3, 3, 1, 1)]
     totals = dict(reelection_summary(warehouse.tables()).select("candidate_label", "total_votes").collect())
     assert totals == {"JOÃO LIMA": 3000, "EVA LUZ": 60, "JOAO LIMA": 80, "ANA REIS": 0}
 
@@ -104,12 +114,49 @@ def test_a_failing_year_keeps_its_table_and_stops_no_other(spark, folder, wareho
             "location": F.lit(f"file:{folder}/vanished"),
         }
     )
-    failed, imported = import_files(files.union(vanished), warehouse, [2014, 2018])
+    data_folder = DataFolder(files.union(vanished), warehouse.unpacked_path)
+    failed, imported = import_files(data_folder, warehouse, [2014, 2018]).years
     assert failed.outcome == "failed" and "vanished" in failed.error
-    assert imported == YearReport(2018, "imported", 4, 1, 5)
+    assert imported == YearReport(2018, "imported", 4, 1, 5, 4, 3, 5, 3, 5)
     assert warehouse.tables().where("table_name = 'staging_raw_2014'").first().nome == "OLD"
 
 
+def test_a_failing_label_update_stops_neither_the_other_one_nor_the_report(spark, folder, warehouse):
+    write_files(Path(warehouse.party_labels.path), {"part-0.parquet": b"made-up damage"})
+    report = import_folder(spark, folder, warehouse.root, [2018])
+    assert list(report.label_errors) == ["party_label"]
+    assert report.years == [YearReport(2018, "imported", 4, 1, 5, 4, 3, 5, 0, 5)]
+    assert warehouse.candidate_labels.read().count() == 5
+
+
+def test_another_session_sees_reimported_years_at_once_and_new_ones_when_published(spark, folder, warehouse, table):
+    def seen() -> list[tuple]:
+        return sorted(spark.newSession().table(f"lasting.{VIEW_NAME}").collect())
+
+    spark.sql("CREATE DATABASE lasting")
+    warehouse.replace_tables(table("staging_rows", [{"table_name": "staging_raw_2018", "nome": "OLD"}]))
+    publish_view(warehouse, "lasting")
+    assert seen() == [("OLD", 0, 1, "2018", False)]
+    import_folder(spark, folder, warehouse.root, [2018, 2022])
+    assert [row[:2] for row in seen()] == [("ANA REIS", 0), ("EVA LUZ", 0), ("JOÃO LIMA", 2000)]
+    publish_view(warehouse, "lasting")
+    assert seen() == sorted(SUMMARY)
+
+
+@pytest.mark.parametrize("inline_bytes", [50, 1 << 20])
+def test_a_damaged_bzip2_member_is_corrupt_at_every_size(spark, tmp_path, inline_bytes):
+    archive = zip_bytes({"a.csv": VOTES_2018}, zipfile.ZIP_BZIP2).replace(b"1AY&SY", b"damage")
+    delivered = read_files(spark, write_files(tmp_path / "data", {"a.zip": archive}))
+    assert DataFolder(delivered, str(tmp_path / "store"), inline_bytes).unpack().counts == {"corrupt": 1}
+
+
+def test_an_archive_that_the_storage_fails_to_deliver_is_not_called_corrupt(spark, tmp_path):
+    delivered = read_files(spark, write_files(tmp_path, {"a.zip": zip_bytes({})}))
+    (tmp_path / "a.zip").unlink()
+    with pytest.raises(PythonException, match="StorageError"):
+        archive_status(delivered).collect()
+
+
 def test_members_never_leave_the_folder(spark, tmp_path):
     root = write_files(tmp_path / "data", {"a.zip": zip_bytes({"../../up.csv": b"1", "/etc/root.csv": b"2"})})
     data_folder = DataFolder(read_files(spark, root), str(tmp_path / "store"))
@@ -128,15 +175,18 @@ def test_a_file_delivered_anew_replaces_the_member_that_hid_it(spark, tmp_path):
     assert contents_of(DataFolder(read_files(spark, root), store)) == expected
 
 
-def test_files_too_large_for_a_row_are_streamed_shared_and_cut(spark, awkward_dir, tmp_path):
+def test_a_directory_of_streamed_shared_and_cut_files_equals_its_packed_table(spark, awkward_dir, tmp_path):
     contents = {row["file_path"]: row["content"] for row in table_rows(awkward_dir, "data_files")}
-    delivered = read_files(spark, write_files(tmp_path / "data", contents), inline_bytes=300)
+    delivered = read_files(spark, write_files(tmp_path / "data", contents))
+    assert_same_rows(archive_status(delivered).drop("error"), brute_force.archive_status(awkward_dir))
     data_folder = DataFolder(delivered, str(tmp_path / "store"), inline_bytes=300)
     data_folder.unpack()
     files = data_folder.files()
     assert files.where("location IS NOT NULL AND from_archive IS NOT NULL").count() > 0
-    listing = [row for row in brute_force.unpack_archives(awkward_dir) if row["sha256"] != hashlib.sha256().hexdigest()]
-    assert_same_rows(with_digests(files, "file_path", "from_archive", "size_bytes"), listing)
+    listing = with_digests(files, "file_path", "from_archive", "size_bytes")
+    assert_same_rows(listing, brute_force.unpack_archives(awkward_dir))
+    misfits = [row for row in brute_force.malformed_records(awkward_dir) if not row["file_path"].endswith("all.zip")]
+    assert_same_rows(malformed_records(delivered.where("file_path NOT LIKE '%all.zip'"), piece_bytes=17), misfits)
     staged = stage_files(files, piece_bytes=17).select(STAGING_COLUMNS)
     assert_same_rows(staged, brute_force.import_election_years(awkward_dir))
 

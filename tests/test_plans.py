@@ -1,15 +1,23 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
+import hashlib
+import re
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.elections.raw_files import parse_files
+from tallyhouse.elections.results import current_results
 from tallyhouse.elections.staging import year_tables
 from tallyhouse.operators.groups import with_group_totals
+from tallyhouse.plans.unpack import VERSION, DataFolder
 from tallyhouse.queries import all_queries
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.archives import is_archive
-from tallyhouse.sources.files import read_files
+from tallyhouse.sources.files import read_files, with_digests
+from tallyhouse.sources.tables import read_table
 from tests.helpers import write_files
 
 QUERIES = all_queries()
@@ -19,9 +27,9 @@ QUERIES = all_queries()
 def plan_of(capsys, settings):
     settings({"spark.sql.maxMetadataStringLength": 1000})
 
-    def explain(frame: DataFrame) -> str:
+    def explain(frame: DataFrame, mode: str = "simple") -> str:
         capsys.readouterr()
-        frame.explain()
+        frame.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -48,7 +56,8 @@ def test_top_rows_are_cut_before_the_shuffle(spark, awkward_dir, plan_of, name,
 
 
 @pytest.mark.parametrize(
-    ("name", "parser"), [("fold_resource_text", "from_json("), ("links_from_pages", "ArrowEvalPython")]
+    ("name", "parser"),
+    [("fold_resource_text", "from_json(StructField(parsed"), ("links_from_pages", "ArrowEvalPython")],
 )
 def test_documents_are_parsed_once_and_without_a_shuffle(spark, awkward_dir, plan_of, name, parser):
     plan = plan_of(QUERIES[name](spark, awkward_dir))
@@ -56,6 +65,22 @@ def test_documents_are_parsed_once_and_without_a_shuffle(spark, awkward_dir, pla
     assert "Exchange" not in plan
 
 
+def test_file_bytes_are_scanned_once_per_source_and_never_shuffled(spark, settings, awkward_dir, tmp_path, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    folder = DataFolder(read_files(spark, f"{awkward_dir}/data_files.parquet"), str(tmp_path))
+    with patch.object(folder._members, "write", wraps=folder._members.write) as extraction:
+        folder.unpack()
+    staging = folder.current(parse_files(folder.versions(), keep=VERSION))
+    for frame, sources in ((extraction.call_args.args[0], 1), (staging, 2)):
+        plan = plan_of(frame, "formatted")
+        assert len(re.findall(r"ReadSchema: .*content:binary", plan)) == sources
+        assert not re.search(r"\) Exchange\nInput .*content#", plan)
+
+
+def test_latest_counts_need_no_sort(spark, awkward_dir, plan_of):
+    assert "Sort" not in plan_of(current_results(read_table(spark, awkward_dir, "vote_records")))
+
+
 def test_group_totals_let_adaptive_execution_split_a_hot_key(spark, settings, plan_of):
     settings(
         {
@@ -80,4 +105,4 @@ def test_a_year_filter_leaves_the_other_tables_unread(spark, table, tmp_path):
 def test_a_filter_on_paths_leaves_the_other_files_unopened(spark, tmp_path):
     files = read_files(spark, write_files(tmp_path, {"a.zip": b"1", "b.csv": b"2"}))
     (tmp_path / "b.csv").unlink()
-    assert files.where(is_archive()).select("content").collect() == [(b"1",)]
+    assert with_digests(files.where(is_archive())).collect() == [(hashlib.sha256(b"1").hexdigest(),)]

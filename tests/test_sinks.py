@@ -28,6 +28,17 @@ def test_batches_merge_once_across_replays_and_snapshots(spark, tmp_path):
     assert folders == {"part=snapshot-2", "part=batch-3"}
 
 
+def test_small_batches_leave_a_large_snapshot_alone_and_folders_stay_few(spark, tmp_path):
+    BatchTable(spark, str(tmp_path), "id bigint").write(spark.range(100, 100_000, numPartitions=1), 0)
+    numbers = BatchTable(spark, str(tmp_path), "id bigint", snapshot_interval=1)
+    for batch_id in range(1, 12):
+        numbers.write(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    folders = [folder.name.rpartition("-")[0] for folder in tmp_path.iterdir()]
+    assert [name for name in folders if "snapshot" in name] == ["part=snapshot-1"]
+    assert len(folders) <= 7 and "part=batch-0" in folders
+    assert (numbers.read(before=11).count(), numbers.read().count()) == (99_910, 99_911)
+
+
 def test_a_batch_out_of_order_is_refused_and_not_taken_for_a_replay(spark, tmp_path):
     numbers = BatchTable(spark, str(tmp_path), "id bigint")
     numbers.write(spark.range(1), 5)

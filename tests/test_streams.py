@@ -1,24 +1,35 @@
 """Every stream gives its batch result after out-of-order deliveries, restarts and a replayed micro-batch."""
 
+import os
+import time
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.elections.results import RESULT
 from tallyhouse.elections.summary import reelection_summary
 from tallyhouse.plans.discovery import discover_links
 from tallyhouse.queries import expected_sql
 from tallyhouse.sinks.batch_table import BatchTable
 from tallyhouse.sinks.link_queue import LinkQueue
-from tallyhouse.sources.files import packed_files, stream_files
+from tallyhouse.sources.files import packed_files
 from tallyhouse.sources.tables import read_table, stream_table
 from tallyhouse.streaming.catalog import CatalogWatch
 from tallyhouse.streaming.files import FileImport
 from tallyhouse.streaming.polls import ConfirmedLinks, FeedOutages, stream_link_queue
 from tallyhouse.streaming.votes import CountProgress, LiveSummary, VoteTally
 from tests.brute_force import files, polls
-from tests.helpers import assert_same_rows, sql_rows, write_files, zip_bytes
+from tests.helpers import arrow_table, assert_same_rows, sql_rows, write_files, zip_bytes
+
+
+def compacting_often(job):
+    for stored in vars(job).values():
+        if isinstance(stored, BatchTable):
+            stored.snapshot_interval = 1
+    return job
 
 
 @pytest.fixture
@@ -28,7 +39,10 @@ def job_path(tmp_path) -> str:
 
 @pytest.fixture
 def run_with_restarts(spark, awkward_dir, tmp_path, job_path) -> Callable:
-    """Delivers tables in three interleaved parts, and stops the job before it has recorded the second."""
+    """Delivers tables in three interleaved parts, and stops the job before it has recorded the second.
+
+    The last part is dated a month back, like a file that was moved in from an archive.
+    """
 
     def run(start: Callable, *tables: str) -> None:
         def deliver(*parts: int) -> None:
@@ -37,6 +51,7 @@ def run_with_restarts(spark, awkward_dir, tmp_path, job_path) -> Callable:
                 landing.mkdir(exist_ok=True)
                 for part in parts:
                     pq.write_table(rows[part::3], landing / f"{part}.parquet")
+                    os.utime(landing / f"{part}.parquet", (0, time.time() - (part == 2) * 30 * 86_400))
             start(*(stream_table(spark, str(tmp_path), name, files_per_batch=1) for name in tables)).awaitTermination()
 
         deliver(0, 1)
@@ -67,15 +82,30 @@ def test_reports(spark, awkward_dir, job_path, run_with_restarts, job_type, tabl
 def test_jobs_that_read_their_own_tables_across_snapshots(
     spark, awkward_dir, job_path, run_with_restarts, job_type, statement
 ):
-    job = job_type(spark, job_path)
-    for stored in vars(job).values():
-        if isinstance(stored, BatchTable):
-            stored.snapshot_interval = 1
+    job = compacting_often(job_type(spark, job_path))
     run_with_restarts(job.start, "vote_records")
     assert list(Path(job_path).glob("*/part=snapshot-*"))
     assert_same_rows(job.read(), sql_rows(expected_sql(statement), awkward_dir))
 
 
+@pytest.mark.parametrize(("job_type", "untouched"), [(VoteTally, "ano_eleicao=2018"), (CountProgress, "day=2018-*")])
+def test_a_small_batch_leaves_other_partitions_unread(spark, tmp_path, job_path, job_type, untouched):
+    job, landing = job_type(spark, job_path), tmp_path / "vote_records.parquet"
+    landing.mkdir()
+    for year in (2018, 2022):
+        record = {"ano_eleicao": year, "qt_votos": "5", "published_at": datetime(year, 10, 7)}
+        pq.write_table(arrow_table("vote_records", [dict.fromkeys(RESULT, 1) | record]), landing / f"{year}.parquet")
+        job.start(stream_table(spark, str(tmp_path), "vote_records")).awaitTermination()
+        next(Path(job_path).glob(f"*/*/{untouched}/**/*.parquet")).write_bytes(b"would fail if it were read")
+    assert [row.votes for row in job.read().collect()] == [5, 5]
+
+
+def test_a_stream_started_from_the_library_keeps_its_state_on_disk(spark, awkward_dir, job_path):
+    query = FeedOutages(spark, job_path).start(stream_table(spark, awkward_dir, "poll_feeds"))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+
+
 def test_catalog_watch(spark, awkward_dir, job_path, run_with_restarts):
     watch = CatalogWatch(spark, job_path)
     run_with_restarts(watch.start, "search_responses")
@@ -85,7 +115,7 @@ def test_catalog_watch(spark, awkward_dir, job_path, run_with_restarts):
 
 
 def test_confirmed_links(spark, awkward_dir, job_path, run_with_restarts):
-    links = ConfirmedLinks(spark, job_path)
+    links = compacting_often(ConfirmedLinks(spark, job_path))
     run_with_restarts(links.start, "poll_feeds", "poll_pages")
     assert_same_rows(links.read(), polls.stream_links_in_both_sources(awkward_dir))
 
@@ -99,7 +129,7 @@ def test_link_queue_which_a_single_run_then_leaves_alone(spark, awkward_dir, job
 
 
 def test_file_import(spark, awkward_dir, job_path, run_with_restarts):
-    job = FileImport(spark, job_path)
+    job = compacting_often(FileImport(spark, job_path))
     run_with_restarts(lambda table: job.start(packed_files(table)), "data_files")
     expected = files.stream_import_files(awkward_dir)
     assert_same_rows(job.read(), expected)
@@ -115,6 +145,25 @@ def test_an_archive_landing_in_a_directory_withdraws_the_rows_it_replaces(spark,
     name, header = "votacao_candidato_munzona_2018_SP.csv", b"DS_CARGO;NM_CANDIDATO;QT_VOTOS\n"
     job = FileImport(spark, job_path)
     for delivery in ({name: header + b"SENADOR;OLD;1"}, {"fix.zip": zip_bytes({name: header + b"SENADOR;NEW;2"})}):
-        job.start(stream_files(spark, write_files(tmp_path / "landing", delivery))).awaitTermination()
+        job.follow(write_files(tmp_path / "landing", delivery)).awaitTermination()
     assert job.publish() == [2018]
     assert reelection_summary(job.warehouse.tables()).collect() == [("NEW", 2, 1, "2018", False)]
+
+
+def test_hidden_old_and_overwritten_files_reach_the_summary_after_a_replay(spark, tmp_path, job_path):
+    def deliver(votes: bytes) -> str:
+        content = b"DS_CARGO;NM_CANDIDATO;QT_VOTOS\nSENADOR;ANA;" + votes
+        archive = zip_bytes({"votacao_candidato_munzona_2022_SP.csv": content})
+        return write_files(tmp_path / "landing", {"_x/.votacao_candidato_munzona_2018_": content, "a.zip": archive})
+
+    job = FileImport(spark, job_path, publishing=True)
+    job.follow(deliver(b"1")).awaitTermination()
+    assert reelection_summary(job.warehouse.tables()).first().total_votes == 2
+    for record in ("0", ".0.crc"):
+        Path(job_path, "checkpoint", "commits", record).unlink()
+    landing = deliver(b"200")
+    os.utime(f"{landing}/a.zip", (0, time.time() - 30 * 86_400))
+    job.follow(landing).awaitTermination()
+    assert reelection_summary(job.warehouse.tables()).first().total_votes == 201
+    job.follow(deliver(b"300")).awaitTermination()
+    assert reelection_summary(job.warehouse.tables()).first().total_votes == 600
