@@ -52,8 +52,9 @@ def _histograms(examples: DataFrame, features: Sequence[str], trees: list[Tree],
         *((term / _GRAIN).cast("bigint").alias(name) for name, term in terms.items()),
         F.posexplode(F.array(*features)).alias("feature", "value"),
     )
+    sums = cells.groupBy("node", "feature", "value").sum(*terms).collect()
     histograms = defaultdict(lambda: defaultdict(list))
-    for node, feature, value, gradient, curvature in sorted(cells.groupBy("node", "feature", "value").sum(*terms).collect()):
+    for node, feature, value, gradient, curvature in sorted(sums):
         histograms[node][features[feature]].append((value, gradient * _GRAIN, curvature * _GRAIN))
     return histograms
 

@@ -85,7 +85,7 @@ def _leads(docs: DataFrame, items: DataFrame, rule: OverlapRule, max_broadcast_s
         F.least(F.size("tokens"), F.lit(rule.window)).alias("width"),
         F.slice("tokens", begin + 1, F.col("last_hit") + rule.window - begin).alias("tokens"),
     )
-    return stored(alignments.join(items, "item").groupBy("row_key").agg(F.collect_list(lead).alias("overlaps")), "leads")
+    return alignments.join(items, "item").groupBy("row_key").agg(F.collect_list(lead).alias("overlaps"))
 
 
 def _verified(lead: Column, tokens: Column, rule: OverlapRule) -> Column:
@@ -125,7 +125,7 @@ def find_contamination(
     items = benchmark.select("item_id", _tokens("text").alias("tokens")).distinct()
     long_enough = items.where(F.size("tokens") >= rule.min_tokens)
     items = stored(long_enough.withColumn("item", F.xxhash64("item_id", "tokens")), "items")
-    led = with_results(docs, _leads(docs, items, rule, max_broadcast_seeds), row_key())
+    led = with_results(docs, stored(_leads(docs, items, rule, max_broadcast_seeds), "leads"), row_key())
     verified = let(_tokens("text"), lambda tokens: F.transform("overlaps", lambda lead: _verified(lead, tokens, rule)))
     overlaps = F.when(F.col("overlaps").isNull(), F.array()).otherwise(F.sort_array(F.array_compact(verified)))
     return led.withColumn("overlaps", overlaps).withColumn("contaminated", F.size("overlaps") > 0)

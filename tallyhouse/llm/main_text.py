@@ -52,7 +52,7 @@ _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)-\S+")
 _ARTICLE_NAMES = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)")
 # Headings under which readers write, in the same four languages.
 _COMMENTS_HEADING = re.compile(
-    r"\W*\d*\W*(?:reader |readers' |user )?(?:comments?|responses|replies|kommentare?|commentaires?|comentarios?)[\W\d]*"
+    r"[\W\d]*(?:readers?'? |user )?(?:comments?|responses|replies|kommentare?|commentaires?|comentarios?)[\W\d]*"
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE_TAGS = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
@@ -62,8 +62,8 @@ Label = Enum("Label", "GOOD LIKELY SHORT BAD")
 
 
 def _names(element: Element) -> str:
-    given = element.attributes
-    return _DESCRIPTIVE_NAME.sub("", " ".join(given.get(name, "") for name in ("class", "id", "itemprop"))) if given else ""
+    names = " ".join(filter(None, map(element.attributes.get, ("class", "id", "itemprop"))))
+    return names and _DESCRIPTIVE_NAME.sub("", names)
 
 
 def _is_article(element: Element) -> bool:
@@ -97,7 +97,7 @@ def _side_elements(elements: list[Element], blocks: list[Block]) -> set[Element]
     inside the article is the article's own.
     """
     totals, page = _totals(elements, blocks), elements[0]
-    content = _with_descendants(elements, [element for element in elements if _is_article(element) or _is_main(element)])
+    content = _with_descendants(elements, [*filter(_is_article, elements), *filter(_is_main, elements)])
     above_core = set()
     for element in reversed(elements):
         if element.tag == "h1" or _is_main(element) or element in above_core:
@@ -118,7 +118,7 @@ def _without_comments(elements: list[Element], blocks: list[Block]) -> list[Bloc
     """The blocks other than a heading that announces comments and what follows it in its section."""
     for place, block in enumerate(blocks[1:], 1):
         heading = block.element.block
-        if heading.tag in _HEADINGS and len(block.text) < SHORT_CHARS and _COMMENTS_HEADING.fullmatch(block.text.lower()):
+        if heading.tag in _HEADINGS and _COMMENTS_HEADING.fullmatch(block.text.lower()):
             section = _with_descendants(elements, [heading.parent])
             return blocks[:place] + [later for later in blocks[place:] if later.element not in section]
     return blocks

@@ -22,7 +22,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
     A *run* stands for all shingles that the same sets hold, such as those of one passage.
     """
-    entries = sets.select("row_key", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    sized = sets.withColumn("size", F.size("shingles").cast("bigint"))
+    entries = sized.select("row_key", "component", "size", F.explode("shingles").alias("shingle"))
     shared = entries.groupBy("shingle").agg(
         F.count("*").alias("holders"),
         F.bit_xor(F.xxhash64("row_key")).alias("run"),
@@ -32,7 +33,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     runs = runs.groupBy("row_key", "component", "size", "holders", "run").count()
     left = F.sum("count").over(Window.partitionBy("row_key").orderBy(F.desc("holders"), "run"))
     ranked = runs.select("row_key", "component", "size", "run", left.alias("left"))
-    return ranked.where(100 * F.col("left") >= percent * F.col("size").cast("bigint"))
+    return ranked.where(100 * F.col("left") >= percent * F.col("size"))
 
 
 def _tiled_join(first: DataFrame, second: DataFrame, keys: list[str]) -> DataFrame:
@@ -42,13 +43,14 @@ def _tiled_join(first: DataFrame, second: DataFrame, keys: list[str]) -> DataFra
         return side.groupBy(*keys).agg(F.ceil(F.count("*") / _TILE_SIDE).alias(name))
 
     grid = stored(tile_counts(first, "row").join(tile_counts(second, "column"), keys), "tiles")
+    tile = [*keys, "row", "column"]
 
     def dealt(side: DataFrame, own: str, every: str, name: str) -> DataFrame:
         placed = side.join(grid, keys).withColumn(own, F.pmod(F.xxhash64("entry"), F.col(own)))
         copies = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
-        return copies.withColumnRenamed("entry", name).repartition(task_count(side.sparkSession), *keys, "row", "column")
+        return copies.withColumnRenamed("entry", name).repartition(task_count(side.sparkSession), *tile)
 
-    return dealt(first, "row", "column", "a").join(dealt(second, "column", "row", "b"), [*keys, "row", "column"])
+    return dealt(first, "row", "column", "a").join(dealt(second, "column", "row", "b"), tile)
 
 
 def crossing_candidates(sets: DataFrame, percent: int) -> DataFrame:
@@ -58,14 +60,14 @@ def crossing_candidates(sets: DataFrame, percent: int) -> DataFrame:
     """
     prefixes = stored(_prefixes(sets, percent), "prefixes")
     # Where the smaller set of a similar pair meets the other, this much of it is left.
-    leads = (100 + percent) * F.col("left") >= 2 * percent * F.col("size").cast("bigint")
+    leads = (100 + percent) * F.col("left") >= 2 * percent * F.col("size")
     sizes = prefixes.where(leads).groupBy("run", "component").count()
     largest = sizes.groupBy("run").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     entries = attach(prefixes, largest, ["run"]).select(
         "run",
         leads.alias("leads"),
         (F.col("component") == F.col("largest")).alias("in_largest"),
-        F.struct("row_key", "component", F.col("size").cast("bigint").alias("size"), "left").alias("entry"),
+        F.struct("row_key", "component", "size", "left").alias("entry"),
     )
     entries = stored(entries, "prefix-entries")
     # The members of a run's largest component never meet each other.

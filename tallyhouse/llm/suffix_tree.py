@@ -126,7 +126,9 @@ def _divergence_savings(
     return context_counts * (total(own * np.log(own / inherited)) + own_rest * np.log(own_rest / inherited_rest))
 
 
-def _grow(sequences: DataFrame, common: pa.Table, n_tokens: int, n_distinct: int, settings: TreeSettings) -> list[Level]:
+def _grow(
+    sequences: DataFrame, common: pa.Table, n_tokens: int, n_distinct: int, settings: TreeSettings
+) -> list[Level]:
     """Count, test and smooth one depth after another; each depth is one pass over the token numbers."""
     counts = common["count"].to_numpy()
     frequencies, probabilities = counts / n_tokens, (counts + 1) / (n_tokens + n_distinct + 1)
@@ -177,7 +179,8 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
         return [[run.tobytes() for run in np.split(_numbers(tokens, common["token"]).astype(np.int32), offsets[1:-1])]]
 
     sequences = stored(map_slices(texts, token_numbers, "numbers binary"), "token-numbers")
-    return SuffixTree(vocabulary, common, n_tokens, n_distinct, _grow(sequences, common, n_tokens, n_distinct, settings))
+    levels = _grow(sequences, common, n_tokens, n_distinct, settings)
+    return SuffixTree(vocabulary, common, n_tokens, n_distinct, levels)
 
 
 def _context_gains(tokens: np.ndarray, log_roots: np.ndarray, levels: list[Level]) -> np.ndarray:

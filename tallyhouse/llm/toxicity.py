@@ -128,8 +128,9 @@ def train_toxicity(
     if not len(ratios):
         return model
     schema = StructType().add("features", VectorUDT()).add("label", "integer")
-    vectors = stored(map_slices(examples, lambda texts, label: [_sparse_vectors(model, texts), label], schema), "vectors")
-    fitted = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=60, tol=1e-4).fit(vectors)
+    vectors = map_slices(examples, lambda texts, label: [_sparse_vectors(model, texts), label], schema)
+    regression = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=60, tol=1e-4)
+    fitted = regression.fit(stored(vectors, "vectors"))
     return replace(model, weights=fitted.coefficients.toArray(), intercept=fitted.intercept)
 
 

@@ -14,7 +14,7 @@ from tallyhouse.llm.bpe_transducer import Transducer, sufficient_lookahead
 from tests.helpers import assert_same_rows, rows_of, table_rows
 from tests.llm.corpus import assert_clashes_survive, documents, odd_rows, with_clashes
 
-TRICKY_PARTS = ["'", "s", "re", "l", " ", "  ", "\n", "!", "1", "the", "é", "😀", "<|endoftext|>", "<|end", "\u00a0", "\x1c"]
+TRICKY_PARTS = [*"'sl \n!1é😀\u00a0\x1c", "re", "  ", "the", "<|endoftext|>", "<|end"]
 
 
 @pytest.fixture(scope="module")

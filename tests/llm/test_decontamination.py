@@ -30,7 +30,8 @@ def test_overlaps_equal_brute_force(spark, settings, max_broadcast_seeds):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     benchmark = [(length, prose(length, length, 2)) for length in [7, 8, 12, 13, 14, 30, 60]]
     texts = [prose(100 + length, length, 2) for length in range(60)]
-    found = find_contamination(documents(spark, enumerate(texts)), items(spark, benchmark), OverlapRule(), max_broadcast_seeds)
+    docs = documents(spark, enumerate(texts))
+    found = find_contamination(docs, items(spark, benchmark), OverlapRule(), max_broadcast_seeds)
     expected = [brute_force_overlaps(text, benchmark) for text in texts]
     assert any(expected) and not all(expected)
     assert [row["overlaps"] for row in rows_of(found.orderBy("doc_id"))] == expected
@@ -50,7 +51,8 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 
 def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, corpus_dir):
-    quotes = [" ".join(words) for row in table_rows(corpus_dir, "benchmark") if len(words := (row["text"] or "").split()) > 7]
+    benchmark = ((row["text"] or "").split() for row in table_rows(corpus_dir, "benchmark"))
+    quotes = [" ".join(words) for words in benchmark if len(words) > 7]
     texts = {row["doc_id"]: " ".join((row["text"] or "").split()) for row in table_rows(corpus_dir, "documents")}
     whole = {doc_id for doc_id, text in texts.items() if any(quote in text for quote in quotes)}
     sevens = {" ".join(quote.split()[at : at + 7]) for quote in quotes for at in range(len(quote.split()) - 6)}

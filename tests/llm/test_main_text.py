@@ -52,8 +52,8 @@ def test_short_blocks_inherit_from_their_neighbours():
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><P title='a>b'> A&amp;B&nbsp;&lt;i&gt;\n<b>b</b>old <a href=x>and</a> 1 < 2<br>&#233;&#x41;<br> <br>Z"
-    assert main_blocks(page + "&#" + "9" * 5_000 + ";") == ["A&B <i> bold and 1 < 2 éA", "Z\ufffd"]
+    page = "<article><P title='a>b'> A&amp;B&nbsp;&lt;i&gt;\n<b>b</b>old <a href=x>and</a> 1 < 2<br>&#233;&#x41;"
+    assert main_blocks(page + "<br> <br>Z&#" + "9" * 5_000 + ";") == ["A&B <i> bold and 1 < 2 éA", "Z\ufffd"]
 
 
 @pytest.mark.parametrize("unit", ["<div>", "<b><p>", "<a href='", "<title>", "<!--", "</x>", "<li><i>a ", "<"])

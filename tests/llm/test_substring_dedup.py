@@ -49,7 +49,8 @@ def test_tiny_segments_shards_and_batches_change_nothing(spark, settings, max_br
     draw = random.Random(1)
     rows = [(draw.randrange(-20, 60), f"{prose(seed, seed, 6)} a hot passage in all of them") for seed in range(90)]
     cut = remove_repeated_passages(documents(spark, rows).repartition(4), 5, 7, 3, max_broadcast_bytes)
-    assert_same_rows([{"doc_id": row["doc_id"], "words": row["text"].split()} for row in rows_of(cut)], kept_words(rows, 5))
+    left = [{"doc_id": row["doc_id"], "words": row["text"].split()} for row in rows_of(cut)]
+    assert_same_rows(left, kept_words(rows, 5))
 
 
 def test_a_shared_passage_gives_one_route_per_document(spark):
@@ -60,7 +61,8 @@ def test_a_shared_passage_gives_one_route_per_document(spark):
 def test_the_rest_of_a_text_keeps_its_white_space(spark):
     rows = [(1, "a b c a b c"), (2, " x\n\na  b\tc y\nz a b c\n")]
     cut = rows_of(remove_repeated_passages(documents(spark, rows), min_words=3).orderBy("doc_id"))
-    assert [(row["text"], row["n_words"], row["n_removed"]) for row in cut] == [(rows[0][1], 6, 0), (" x\n\ny\nz", 9, 6)]
+    assert [row["text"] for row in cut] == ["a b c a b c", " x\n\ny\nz"]
+    assert [(row["n_words"], row["n_removed"]) for row in cut] == [(6, 0), (9, 6)]
     assert cut[1]["removed_spans"] == [{"start": 1, "end": 4}, {"start": 6, "end": 9}]
 
 

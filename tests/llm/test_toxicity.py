@@ -48,5 +48,6 @@ def test_odd_labels_and_rows_and_the_end_of_a_text_count_as_documented(spark):
 
 
 def test_one_class_gives_its_smoothed_share(spark):
-    model = train_toxicity(documents(spark, labelled_texts(10)), spark.range(10).toDF("doc_id").withColumn("toxic", F.lit(0)))
+    docs = documents(spark, labelled_texts(10))
+    model = train_toxicity(docs, docs.select("doc_id", F.lit(0).alias("toxic")))
     assert model.probabilities(pa.array(["anything", None])) == pytest.approx([0.05, 0.05])

@@ -60,7 +60,8 @@ def test_entropy_counts_code_points(spark):
 def test_without_labels_only_rules_block_and_odd_rows_pass_through(spark):
     urls = spark.sql("VALUES (NULL), ('x://a.test/'), ('x://a.test/'), ('x://b.test/')").toDF("url")
     model = train_url_model(urls.withColumn("verdict", F.lit(None).cast("string")))
-    judged = judge_urls(with_clashes(urls, "host", "Verdict", "block_probability"), [UrlRule("block", "a.test", "/")], model)
+    urls = with_clashes(urls, "host", "Verdict", "block_probability")
+    judged = judge_urls(urls, [UrlRule("block", "a.test", "/")], model)
     rows = rows_of(judged.orderBy("url"))
     assert [row["verdict"] for row in rows] == ["allow", "block", "block", "allow"]
     assert_clashes_survive(rows)
