@@ -142,26 +142,49 @@ def _own_label(block: Block, stop_words: Collection[str]) -> Label:
     return Label.LIKELY if density >= SOME_STOP_WORDS else Label.BAD
 
 
-def _article(elements: list[Element], blocks: list[Block], labels: list[Label]) -> tuple[set[Element], bool]:
-    """The article's elements, and whether the markup declares it.
+def _declared_article(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The elements of the article that the markup declares, if it covers a quarter of these blocks' text.
 
-    A declaration is believed if it covers a quarter of the text that is left; lesser articles beside the largest are
-    teasers. Otherwise the article is the element, short of the body, that directly holds the most prose.
+    Lesser articles beside the largest one are teasers.
     """
     totals = _totals(elements, blocks)
     for declares in (_is_article, _is_main):
         declared = [element for element in elements if totals[element] and declares(element)]
         largest = max(map(totals.get, declared), default=0)
         article = _with_descendants(elements, [element for element in declared if 2 * totals[element] > largest])
-        if declared and 4 * sum(len(block.text) for block in blocks if block.element in article) >= totals[elements[0]]:
-            return article, True
-    prose = Counter()
-    for block, label in zip(blocks, labels):
-        holder = block.element.block
-        if label in (Label.GOOD, Label.LIKELY) or holder.tag == "p" and not block.link_chars:
-            prose[holder.parent.block if holder.tag in _PROSE_TAGS else holder] += len(block.text)
-    holders = [holder for holder, _ in prose.most_common(1) if holder.tag not in ("html", "body")]
-    return _with_descendants(elements, holders), False
+        if 4 * sum(len(block.text) for block in blocks if block.element in article) >= totals[elements[0]]:
+            return article
+    return set()
+
+
+def _container(block: Block) -> Element:
+    """The element that holds a paragraph, or the bare text of a block."""
+    own = block.element.block
+    return own.parent.block if own.tag in _PROSE_TAGS else own
+
+
+def _main_container(labels: dict[Block, Label]) -> Element | None:
+    """The container with the most prose, unless that is the whole body. The first after a headline counts triple."""
+    prose, headed, follows_headline = Counter(), set(), False
+    for block, label in labels.items():
+        if block.element.block.tag == "h1":
+            follows_headline = True
+        elif label in (Label.GOOD, Label.LIKELY) or block.element.block.tag == "p" and not block.link_chars:
+            prose[_container(block)] += len(block.text)
+            if follows_headline and label is not Label.SHORT:
+                headed.add(_container(block))
+                follows_headline = False
+    main = max(prose, key=lambda container: prose[container] * (3 if container in headed else 1), default=None)
+    return main if main and main.tag not in ("html", "body") else None
+
+
+def _kinship(container: Element, main: Element) -> int:
+    """2 for a container that is built like the main one, 1 for its parent or a sibling, and 0 for any other."""
+
+    def build(element: Element) -> list[tuple]:
+        return [(own.tag, own.attributes.get("class")) for own in (element, element.parent) if own]
+
+    return 2 if build(container) == build(main) else int(main.parent in (container, container.parent))
 
 
 def _inherited(labels: list[Label], before: Label, after: Label) -> list[Label]:
@@ -198,18 +221,24 @@ def main_blocks(html: str, stop_words: Collection[str] = STOP_WORDS) -> list[str
     side = _side_elements(elements, blocks)
     unmarked = _without_comments(elements, [block for block in blocks if block.element not in side])
     own_labels = {block: _own_label(block, stop_words) for block in unmarked}
-    article, declared = _article(elements, unmarked, list(own_labels.values()))
+    declared = _declared_article(elements, unmarked)
+    main = None if declared else _main_container(own_labels)
+    article = _with_descendants(elements, [main]) if main else declared
 
     def in_article(block: Block) -> bool:
-        is_prose = declared or block.element.block.tag in _PROSE_TAGS or own_labels.get(block) is Label.LIKELY
-        is_text = block in own_labels and _link_density(block) <= MAX_LINK_DENSITY_IN_ARTICLE
-        return block.element in article and is_prose and is_text
+        if block.element not in article or block not in own_labels:
+            return False
+        tag = block.element.block.tag
+        is_prose = bool(declared) or tag in _PROSE_TAGS or own_labels[block] in (Label.GOOD, Label.LIKELY)
+        return is_prose and (tag == "h1" or _link_density(block) <= MAX_LINK_DENSITY_IN_ARTICLE)
 
     def first_label(block: Block) -> Label:
-        """Inside the article, a want of stop words isn't decisive. Outside a declared one, nothing is good."""
+        """Inside the article, a want of stop words isn't decisive. Outside, the less akin a block, the less sure."""
         label = own_labels.get(block, Label.BAD)
         if in_article(block):
             return Label.LIKELY if label is Label.BAD else label
+        if main and label is not Label.BAD:
+            return Label(min(label.value + 2 - _kinship(_container(block), main), Label.SHORT.value))
         return Label.BAD if declared else label
 
     labels = []

@@ -32,6 +32,10 @@ LAYOUTS = {
     "wrapped in a form": f"<form><div class='page has-sidebar'>{LINKS}<div>{BODY}</div></div></form>",
     "comments as articles": f"<main><article>{BODY}</article><div id=comments><article>{OTHER * 9}</article></div>",
     "comments by heading": f"<main>{BODY}<div><h3>2 Comments</h3>{OTHER}{OTHER}</div></main>",
+    "unmarked extras": f"<div class=a>{paragraph('notice')[:99]}</div><div class=b>{BODY}</div>"
+    + f"<div class=c>{f'<div class=d><b>Someone</b>{OTHER * 3}</div>' * 2}</div>",
+    "split by a menu": "<div class=b>{}</div>".format(BODY.replace("<h2>", f"</div>{LINKS}<div class=b><h2>")),
+    "paragraphs as divs": LINKS + "<div><h1>{}</h1><div>{}</div><div>{}</div><h2>{}</h2><div>{}</div>".format(*ARTICLE),
     "teasers": f"<div>{BODY}</div>{LINKS}<article><p>Next week: vases</p></article>",
     "headline outside": BODY.replace("</h1>", "</h1><div class=entry-content>") + "</div><p>Back",
     "inserts": "<article>{}</article>".format(
