@@ -20,6 +20,7 @@ _RANGES_PER_SHARD = 16
 _SAMPLES_PER_RANGE = 32
 # Equal texts stay together while they fill no more than this part of a shard.
 _WHOLE_GROUP_SHARE = 0.05
+_LEAST_HASH = -(1 << 63)
 
 Key = tuple[int, int]
 
@@ -63,31 +64,39 @@ def _sampled_splitters(records: DataFrame, target: float, attempt: int) -> set[K
     return set(map(tuple, sample.withColumn("chosen", is_quantile).where("chosen").select("key.*").collect()))
 
 
-def plan_ranges(records: DataFrame, target: float) -> tuple[list[Key], list[Row]]:
+def plan_ranges(records: DataFrame, target: float, whole_bytes: float) -> tuple[list[Key], list[Row]]:
     """Splitters for ``(key, size)`` records, and the loads of the ranges between them.
 
     A range is overfull if it holds twice the target besides its largest record. Such ranges are sampled again and
-    subdivided until there is none, or until only repeats of one key are left to cut.
+    subdivided until there is none, or until nothing is left to cut but repeats of one key and groups of equal texts
+    with at most ``whole_bytes``.
     """
-    splitters = sorted(_sampled_splitters(records.withColumn("range", F.lit(0)), target, attempt=0))
+    groups = records.groupBy("key.text").agg(F.sum("size").alias("bytes"))
+    divisible = {text for text, _ in groups.where(F.col("bytes") > whole_bytes).collect()}
+
+    def draw(ranged: DataFrame, attempt: int) -> set[Key]:
+        sampled = _sampled_splitters(ranged, target, attempt)
+        return {(text, tie if text in divisible else _LEAST_HASH) for text, tie in sampled}
+
+    splitters = draw(records.withColumn("range", F.lit(0)), attempt=0)
     while True:
-        ranged = records.withColumn("range", _range_of(F.col("key"), splitters))
+        ranged = records.withColumn("range", _range_of(F.col("key"), sorted(splitters)))
         loads = _range_loads(ranged)
         overfull = [load["range"] for load in loads if load["bytes"] - load["largest"] > 2 * target]
-        found = overfull and _sampled_splitters(ranged.where(F.col("range").isin(overfull)), target, len(splitters) + 1)
-        if set(found) <= set(splitters):
-            return splitters, loads
-        splitters = sorted({*splitters, *found})
+        found = draw(ranged.where(F.col("range").isin(overfull)), len(splitters) + 1) if overfull else set()
+        if found <= splitters:
+            return sorted(splitters), loads
+        splitters |= found
 
 
 def assign_shards(docs: DataFrame, shards: int, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Add ``size`` (the text's UTF-8 bytes plus 1), ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard).
 
     A record goes to the shard in which its middle byte falls, so a shard misses its fair share by no more than one
-    record or one group of equal texts. Such a group stays whole unless it exceeds a twentieth of a shard. With few
-    records, some shards stay empty. A null text is an empty one and a null id a key like any other; repeated rows
-    get slots of their own. The result doesn't depend on the order or the partitions of the input. Result columns
-    replace their namesakes.
+    record or one group of equal texts. Such a group stays whole unless it exceeds a twentieth of a shard or
+    ``range_bytes``. With few records, some shards stay empty. A null text is an empty one and a null id a key like any
+    other. Repeated rows get slots of their own, in one task. The result doesn't depend on the order or the partitions
+    of the input. Result columns replace their namesakes.
 
     One task sorts a range of about ``range_bytes``; one splitter and one load per range are collected.
     """
@@ -95,7 +104,8 @@ def assign_shards(docs: DataFrame, shards: int, range_bytes: int = RANGE_BYTES)
         raise ValueError("There must be at least one shard.")
     records = stored(docs.select(_key().alias("key"), _size().alias("size")), "shard-keys")
     share = (records.agg(F.sum("size")).first()[0] or 1) / shards
-    splitters, loads = plan_ranges(records, min(range_bytes, share / _RANGES_PER_SHARD))
+    whole_bytes = min(range_bytes, share * _WHOLE_GROUP_SHARE)
+    splitters, loads = plan_ranges(records, min(range_bytes, share / _RANGES_PER_SHARD), whole_bytes)
 
     def before_ranges(measure: str) -> Column:
         of_range = {load["range"]: load[measure] for load in loads}
@@ -110,7 +120,7 @@ def assign_shards(docs: DataFrame, shards: int, range_bytes: int = RANGE_BYTES)
         group_bytes = F.sum("size").over(by_text.rangeBetween(Window.currentRow, Window.currentRow))
         group_middle = F.sum("size").over(by_text) - group_bytes / 2
         own_middle = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
-        middle = F.when(group_bytes <= _WHOLE_GROUP_SHARE * share, group_middle).otherwise(own_middle)
+        middle = F.when(group_bytes <= whole_bytes, group_middle).otherwise(own_middle)
         shard = F.floor((before_ranges("bytes")[F.col(part)] + middle) / share).cast("int")
         number = before_ranges("rows")[F.col(part)] + F.row_number().over(in_order)
         return rows.withColumns({"shard": shard, "slot": number}).drop(key, part)

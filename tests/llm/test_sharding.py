@@ -41,12 +41,17 @@ def test_a_hot_text_is_split_while_small_groups_stay_whole_in_any_row_order(spar
     assert_same_rows(assign_shards(docs.repartition(5), 7), rows)
 
 
+def test_no_splitter_parts_a_small_group(spark):
+    docs = documents(spark, [(number, prose(number % 700, 5)) for number in range(7_000)])
+    assert assign_shards(docs, 30).select("text", "shard").distinct().count() == 700
+
+
 def test_ranges_that_a_thin_sample_leaves_overfull_are_subdivided(spark, monkeypatch):
     monkeypatch.setattr(sharding, "_SAMPLES_PER_RANGE", 2)
     key = F.struct(F.xxhash64("id").alias("text"), F.col("id"))
     records = spark.range(20_000).select(key.alias("key"), F.lit(1).cast("bigint").alias("size"))
     first_draw = sharding._sampled_splitters(records.withColumn("range", F.lit(0)), 200, attempt=0)
-    splitters, loads = plan_ranges(records, 200)
+    splitters, loads = plan_ranges(records, 200, whole_bytes=0)
     assert first_draw < set(splitters)
     assert sum(load["rows"] for load in loads) == 20_000 and max(load["bytes"] for load in loads) <= 401
 
