@@ -111,6 +111,7 @@ def runoff_reversals(tables: DataFrame) -> DataFrame:
 def candidate_strength(tables: DataFrame) -> DataFrame:
     """Each name's PageRank when every name points at all who outpolled it in a race; the mean is 1."""
     entries = race_entries(tables).select(
+        F.col("unit").alias("region"),
         F.to_json(F.array("unit", "cargo", F.concat_ws("/", "year", "turno"))).alias("contest"),
         F.col("candidate_label").alias("node"),
         F.col("votes").alias("score"),

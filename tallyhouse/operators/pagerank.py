@@ -1,53 +1,82 @@
 """PageRank over contests, where every entrant points at all who scored more in the same contest.
 
-The edges are never listed: what flows into an entry is a running sum over the lower scores of its contest. A pass is
-thus two aggregations and two joins at every size, and only a contest's distinct scores ever meet in one task.
+The edges are never listed: what flows into an entry is a running sum over the lower scores of its contest.
 
-Plain iteration may need over a hundred passes. Anderson acceleration (Walker and Ni, 2011) starts each pass from the
-mix of the last few results whose errors cancel best, which takes about a dozen.
+Plain iteration would need over a hundred Spark passes. So at every size the nodes are dealt into blocks by their home
+region, and a large region into several. In each pass Spark measures what every node's rank still lacks, and each
+block passes that along its own edges. Anderson acceleration (Walker and Ni, 2011) then starts the next pass from the
+mix of the last few results whose errors cancel best.
 """
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.groups import attach
+from tallyhouse.concurrency import task_count
+from tallyhouse.operators.groups import attach, with_group_totals
 from tallyhouse.scratch import materialize
 
+BLOCK_ENTRIES = 100_000
+
 _REMEMBERED_PASSES = 6
 _LEVEL = ["contest", "score"]
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
-def _edge_weights(entries: DataFrame) -> DataFrame:
-    """Each ``node`` with the weight of every edge that leaves it."""
+def _nodes(entries: DataFrame, block_entries: int) -> DataFrame:
+    """Each ``node`` with its ``block`` and the weight of every edge that leaves it."""
     higher = Window.partitionBy("contest").orderBy(F.desc("score")).rowsBetween(*_BEFORE)
     levels = entries.groupBy(_LEVEL).agg(F.sum(F.count("*")).over(higher).alias("beaten_by"))
-    edge_weight = F.coalesce(1 / F.sum("beaten_by"), F.lit(0.0)).alias("edge_weight")
-    return attach(entries, levels, _LEVEL).groupBy("node").agg(edge_weight)
+    nodes = attach(entries, levels, _LEVEL).groupBy("node").agg(
+        F.coalesce(1 / F.sum("beaten_by"), F.lit(0.0)).alias("edge_weight"),
+        F.mode("region", deterministic=True).alias("home"),
+        F.count("*").alias("entries"),
+    )
+    sized = with_group_totals(nodes, ["home"], parts=F.ceil(F.sum("entries") / block_entries))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("parts")))
+    return sized.select("node", block.alias("block"), "edge_weight")
+
+
+def _settle_block(block: pd.DataFrame, damping: float) -> pd.DataFrame:
+    """Each node's ``change`` once what the block's ranks lack has flowed along the block's own edges."""
+    block = block.sort_values(_LEVEL)
+    node, names = block["node"].factorize()
+    new_contest, new_score = (np.diff(block[column].factorize()[0], prepend=-1) != 0 for column in _LEVEL)
+    level = np.cumsum(new_contest | new_score) - 1
+    lowest_level = np.maximum.accumulate(level * new_contest)
+    weight = block["edge_weight"].to_numpy()
+    rank = np.bincount(node, block["rank"]) / np.bincount(node)
+    change = moving = 1 + damping * np.bincount(node, block["inflow"]) - rank
+    while np.abs(moving).sum() > 1e-9 * np.abs(change).sum():
+        sent = np.bincount(level, moving[node] * weight)
+        sent_before = np.cumsum(sent) - sent
+        moving = damping * np.bincount(node, sent_before[level] - sent_before[lowest_level])
+        change = change + moving
+    return pd.DataFrame({"node": names, "change": change})
 
 
 def _next_pass(entries: DataFrame, nodes: DataFrame, mix: list[float], damping: float) -> DataFrame:
-    """Send the mix of each node's ``results`` along the edges; put the new result and its error first in the lists."""
-    ranked = nodes.withColumn("rank", sum(share * F.col("results")[place] for place, share in enumerate(mix)))
+    """Improve the mix of each node's ``results``; put the new result and its change first in the node's lists."""
+    mixed = " + ".join(f"{share!r}D * results[{place}]" for place, share in enumerate(mix))
+    ranked = nodes.withColumn("rank", F.expr(mixed))
+    senders = entries.join(ranked.select("node", "block", "edge_weight", "rank"), "node")
     lower = Window.partitionBy("contest").orderBy("score").rowsBetween(*_BEFORE)
-    sent = F.sum(F.col("rank") * F.col("edge_weight"))
-    levels = entries.join(ranked, "node").groupBy(_LEVEL).agg(F.sum(sent).over(lower).alias("inflow"))
-    result = (1 + damping * F.zeroifnull(F.sum("inflow"))).alias("result")
-    received = ranked.join(attach(entries, levels, _LEVEL).groupBy("node").agg(result), "node")
-    newest = {"results": F.col("result"), "errors": F.col("result") - F.col("rank")}
+    inflow = F.zeroifnull(F.sum(F.sum(F.col("rank") * F.col("edge_weight"))).over(lower))
+    measured = attach(senders, senders.groupBy(_LEVEL).agg(inflow.alias("inflow")), _LEVEL)
+    blocks = measured.repartition(task_count(entries.sparkSession), "block").groupBy("block")
+    schema = ranked.select("node", F.col("rank").alias("change")).schema
+    changed = ranked.join(blocks.applyInPandas(lambda block: _settle_block(block, damping), schema), "node")
+    newest = {"results": F.col("rank") + F.col("change"), "errors": F.col("change")}
     lists = (F.slice(F.array_prepend(name, value), 1, _REMEMBERED_PASSES).alias(name) for name, value in newest.items())
-    return materialize(received.select("node", "edge_weight", *lists), "pagerank")
+    return materialize(changed.select("node", "block", "edge_weight", *lists), "pagerank")
 
 
 def _progress(nodes: DataFrame, passes: int) -> tuple[float, float, list[float]]:
     """The newest pass's greatest relative error and its total error, and the mix of results with the least error."""
-    errors = [F.col("errors")[place] for place in range(passes)]
-    worst, total, products = nodes.agg(
-        F.max(F.abs(errors[0]) / F.greatest(F.col("results")[0], F.lit(1.0))),
-        F.sum(F.abs(errors[0])),
-        F.array(*(F.sum(one * other) for one in errors for other in errors)),
-    ).first()
+    pairs = ", ".join(f"sum(errors[{one}] * errors[{other}])" for one in range(passes) for other in range(passes))
+    figures = "max(abs(errors[0]) / greatest(results[0], 1))", "sum(abs(errors[0]))", f"array({pairs})"
+    worst, total, products = nodes.selectExpr(*figures).first()
     if not total:
         return 0.0, 0.0, [1.0]
     gram = np.reshape(products, (passes, passes))
@@ -56,24 +85,29 @@ def _progress(nodes: DataFrame, passes: int) -> tuple[float, float, list[float]]
     return worst, total, (mix / mix.sum()).tolist()
 
 
-def contest_pagerank(entries: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """``(node, rank)`` from distinct entries ``(contest, node, score)``; ranks add up to the number of nodes.
+def contest_pagerank(
+    entries: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, block_entries: int = BLOCK_ENTRIES
+) -> DataFrame:
+    """``(node, rank)`` from distinct entries ``(region, contest, node, score)``; the mean rank is 1.
+
+    Regions don't change the result, but it comes sooner if most nodes keep to the contests of one.
 
     Restarts are uniform, and so is the spread of the rank of nodes that never lost. Both only scale the
     solution of ``rank = 1 + damping * inflow``, so that one is solved and scaled at the end.
     """
     entries = materialize(entries, "entries")
     start = {"results": F.array(F.lit(1.0)), "errors": F.array().cast("array<double>")}
-    nodes, passes, mix, total = _edge_weights(entries).withColumns(start), 0, [1.0], np.inf
+    nodes = materialize(_nodes(entries, block_entries), "pagerank").withColumns(start)
+    passes, mix, best_total = 0, [1.0], np.inf
     while True:
         tried = _next_pass(entries, nodes, mix, damping)
-        worst, tried_total, next_mix = _progress(tried, min(passes + 1, _REMEMBERED_PASSES))
+        worst, total, next_mix = _progress(tried, min(passes + 1, _REMEMBERED_PASSES))
         if worst <= tolerance:
             break
-        # An unmixed pass always shrinks the total error by the damping. A mix that does worse is taken back.
-        if len(mix) > 1 and tried_total > damping * total:
+        # Unmixed passes always converge, so a mix that doesn't clearly help is taken back.
+        if len(mix) > 1 and total > damping * best_total:
             mix = [1.0]
         else:
-            nodes, passes, mix, total = tried, passes + 1, next_mix, tried_total
+            nodes, passes, mix, best_total = tried, passes + 1, next_mix, min(total, best_total)
     ranks = tried.select("node", F.col("results")[0].alias("rank"))
     return ranks.withColumn("rank", F.col("rank") / ranks.select(F.avg("rank")).scalar())

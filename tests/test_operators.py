@@ -79,7 +79,7 @@ def test_similar_texts_misses_no_pair(spark, max_distance, bucket_limit):
     assert sorted(found.collect()) == [pair for pair in distances if pair[2] <= max_distance]
 
 
-def test_pagerank_converges_on_cycles_and_a_large_contest(spark):
+def test_pagerank_converges_across_regions_and_a_split_contest(spark):
     random = Random(0)
     entries = [
         (contest, node, random.randrange(4))
@@ -88,7 +88,8 @@ def test_pagerank_converges_on_cycles_and_a_large_contest(spark):
     ]
     entries += [(99, node, node % 7) for node in range(20, 90)]
     frame = spark.createDataFrame(entries, "contest int, node int, score int")
-    ranks = dict(contest_pagerank(frame, tolerance=1e-6).collect())
+    frame = frame.withColumn("region", F.floor(F.col("contest") / 20))
+    ranks = dict(contest_pagerank(frame, tolerance=1e-6, block_entries=32).collect())
     assert ranks == pytest.approx(pagerank(entries), rel=1e-4)
 
 
