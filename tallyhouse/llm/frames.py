@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.scratch import scratch_folder, store
 
+MAX_LOOKUP_ROWS = 500_000
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -22,6 +24,15 @@ def stored(rows: DataFrame, purpose: str, **write_options) -> DataFrame:
         spark.conf.set(_FREE_SHUFFLES, earlier)
 
 
+def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """:func:`stored` for rows of a few numbers each that will be joined to a heavy table.
+
+    They are counted, and broadcast if they are few enough. Beyond that the join shuffles both sides.
+    """
+    table = stored(rows, purpose)
+    return F.broadcast(table) if table.count() <= MAX_LOOKUP_ROWS else table
+
+
 def row_key(*more: str) -> Column:
     """What tells documents apart even if ids are null or repeated: the id, and a hash of the text and ``more``.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import add_columns
-from tallyhouse.llm.frames import row_key, stored, unused_name, with_results
+from tallyhouse.llm.frames import lookup_table, row_key, stored, unused_name, with_results
 from tallyhouse.llm.min_max_hash import MinMaxHasher, shingle_sets
 from tallyhouse.llm.prefix_filter import crossing_candidates
 from tallyhouse.operators.components import connected_components
@@ -43,7 +43,7 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     distinct_sets = top_per_group(sketches, ["digest"], ["row_key"], 1)
     banded = distinct_sets.select(F.explode("bands").alias("band"), "row_key", "n_shingles")
     shared = banded.groupBy("band").count().where(F.col("count") > 1).select("band")
-    return banded.join(stored(shared, "shared-bands"), "band")
+    return banded.join(lookup_table(shared, "shared-bands"), "band")
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
@@ -59,7 +59,8 @@ def _with_pivots(members: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The document ids ``(a, b)`` of the pairs of row keys whose full sets are similar enough."""
-    both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+    pairs = lookup_table(pairs, "pairs")
+    both = sets.toDF("a", "a_set").join(pairs, "a").join(sets.toDF("b", "b_set").join(pairs, "b", "left_semi"), "b")
     common = F.size(F.array_intersect("a_set", "b_set")).cast("bigint")
     similar = (100 + percent) * common >= percent * (F.size("a_set").cast("bigint") + F.size("b_set"))
     return both.where(similar).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
@@ -76,7 +77,8 @@ def _components(texts: DataFrame, sketches: DataFrame, width: int, percent: int)
     sketches = sketches.where((F.col("n_shingles") > 0) & F.col(_DOC_ID).isNotNull())
     copies = with_group_totals(sketches, ["digest"], a=F.min(_DOC_ID)).select("a", F.col(_DOC_ID).alias("b"))
     members = stored(_bucket_members(sketches), "members")
-    wanted = texts.join(stored(members.select("row_key").distinct(), "wanted"), "row_key")
+    wanted = texts.join(lookup_table(members.select("row_key").distinct(), "wanted"), "row_key")
+    wanted = _once_per_key(wanted, "row_key")
     sets = add_columns(wanted, ["text"], lambda part: [list(shingle_sets(part, width))], "shingles array<bigint>")
     sets = stored(sets.drop("text"), "shingle-sets")
 
@@ -88,7 +90,7 @@ def _components(texts: DataFrame, sketches: DataFrame, width: int, percent: int)
 
     others = _in_components(others.select("band", "row_key"), components)
     unsettled = with_group_totals(others, ["band"], divided=F.min("component") < F.max("component")).where("divided")
-    open_sets = sets.join(stored(unsettled.select("row_key", "component").distinct(), "unsettled"), "row_key")
+    open_sets = sets.join(lookup_table(unsettled.select("row_key", "component").distinct(), "unsettled"), "row_key")
     more_links = stored(_confirmed(crossing_candidates(open_sets, percent), sets, percent), "more-links")
     return components if more_links.isEmpty() else connected_components(more_links.union(components))
 
@@ -99,7 +101,7 @@ def _verdicts(docs: DataFrame, width: int, percent: int, hasher: MinMaxHasher |
     sketch = partial(_sketch, width=width, hasher=hasher or MinMaxHasher())
     sketches = add_columns(texts, ["text"], sketch, "n_shingles bigint, digest binary, bands array<bigint>", ["text"])
     sketches = stored(sketches, "sketches")
-    components = _components(_once_per_key(texts, "row_key"), sketches, width, percent)
+    components = _components(texts, sketches, width, percent)
     placed = _in_components(sketches.select("row_key", "n_shingles").distinct(), components)
     return placed.withColumn("kept", F.equal_null("component", _DOC_ID)).withColumnRenamed("component", "component_id")
 

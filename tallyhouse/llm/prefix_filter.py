@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import task_count
-from tallyhouse.llm.frames import stored
+from tallyhouse.llm.frames import lookup_table, stored
 from tallyhouse.operators.groups import attach
 
 _TILE_SIDE = 512
@@ -29,7 +29,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
         F.bit_xor(F.xxhash64("row_key")).alias("run"),
         (F.min("component") < F.max("component")).alias("crosses"),
     )
-    runs = entries.join(stored(shared.where("crosses"), "shared-shingles"), "shingle")
+    runs = entries.join(lookup_table(shared.where("crosses"), "shared-shingles"), "shingle")
     runs = runs.groupBy("row_key", "component", "size", "holders", "run").count()
     left = F.sum("count").over(Window.partitionBy("row_key").orderBy(F.desc("holders"), "run"))
     ranked = runs.select("row_key", "component", "size", "run", left.alias("left"))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import frames, queries
 from tallyhouse.llm.min_max_hash import MinMaxHasher
 from tallyhouse.llm.near_dedup import drop_near_duplicates, group_near_duplicates
 from tallyhouse.llm.prefix_filter import crossing_candidates
@@ -54,7 +54,9 @@ def test_the_query_equals_brute_force(spark, corpus_dir):
     assert_same_rows(queries.near_duplicate_groups(spark, corpus_dir), expected)
 
 
-def test_chains_borderline_families_and_a_hot_passage_equal_brute_force(spark):
+def test_chains_families_and_a_hot_passage_equal_brute_force_without_broadcasts(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(frames, "MAX_LOOKUP_ROWS", 0)
     draw, long_text, passage = random.Random(1), prose(1, 500).split(), prose(2, 64)
     texts = [" ".join(long_text[start : start + 74]) for start in range(0, 400, 10)]
     texts += [" ".join(prose(3, 500).split()[start : start + 73]) for start in range(0, 100, 10)]
