@@ -1,13 +1,19 @@
 """Storing narrow intermediate results and joining them back to the documents."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import scratch_folder, store
+from tallyhouse.scratch import scratch_folder, scratch_space, store
 
 MAX_LOOKUP_ROWS = 500_000
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKSPACE: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
 def stored(rows: DataFrame, purpose: str, **write_options) -> DataFrame:
@@ -16,14 +22,33 @@ def stored(rows: DataFrame, purpose: str, **write_options) -> DataFrame:
     The shuffle files that led to the table are never read again, so Spark is told to free them at once.
     """
     spark = rows.sparkSession
+    folder = _WORKSPACE.get() or scratch_folder(spark, "corpus")
     earlier = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return store(rows, f"{scratch_folder(spark, purpose)}/rows", compression="zstd", **write_options)
+        return store(rows, f"{folder}/{purpose}-{uuid4().hex}", compression="zstd", **write_options)
     finally:
         spark.conf.set(_FREE_SHUFFLES, earlier)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Tables that are stored within the block are removed at its end; others last as long as the application."""
+    with scratch_space(spark, "corpus") as folder:
+        outer = _WORKSPACE.set(folder)
+        try:
+            yield
+        finally:
+            _WORKSPACE.reset(outer)
+
+
+def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``compute`` returns, and remove the tables that it stored on the way there."""
+    outside = copy_context()
+    with workspace(spark):
+        return outside.run(stored, compute(), purpose)
+
+
 def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
     """:func:`stored` for rows of a few numbers each that will be joined to a heavy table.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import add_columns
-from tallyhouse.llm.frames import lookup_table, row_key, stored, unused_name, with_results
+from tallyhouse.llm.frames import lookup_table, row_key, stored, stored_alone, unused_name, with_results
 from tallyhouse.llm.min_max_hash import MinMaxHasher, shingle_sets
 from tallyhouse.llm.prefix_filter import crossing_candidates
 from tallyhouse.operators.components import connected_components
@@ -100,10 +100,15 @@ def _verdicts(docs: DataFrame, width: int, percent: int, hasher: MinMaxHasher |
     texts = docs.select(row_key().alias("row_key"), "text")
     sketch = partial(_sketch, width=width, hasher=hasher or MinMaxHasher())
     sketches = add_columns(texts, ["text"], sketch, "n_shingles bigint, digest binary, bands array<bigint>", ["text"])
-    sketches = stored(sketches, "sketches")
-    components = _components(texts, sketches, width, percent)
-    placed = _in_components(sketches.select("row_key", "n_shingles").distinct(), components)
-    return placed.withColumn("kept", F.equal_null("component", _DOC_ID)).withColumnRenamed("component", "component_id")
+
+    def judge() -> DataFrame:
+        known = stored(sketches, "sketches")
+        components = _components(texts, known, width, percent)
+        placed = _in_components(known.select("row_key", "n_shingles").distinct(), components)
+        kept = F.equal_null("component", _DOC_ID)
+        return placed.withColumn("kept", kept).withColumnRenamed("component", "component_id")
+
+    return stored_alone(docs.sparkSession, judge, "near-duplicates")
 
 
 def group_near_duplicates(
