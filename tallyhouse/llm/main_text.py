@@ -86,7 +86,9 @@ def _totals(elements: list[Element], blocks: list[Block]) -> Counter:
 
 def _with_descendants(elements: list[Element], roots: Collection[Element]) -> set[Element]:
     found = set(roots)
-    found.update(element for element in elements if element.parent in found)
+    for element in elements:
+        if element.parent in found:
+            found.add(element)
     return found
 
 
