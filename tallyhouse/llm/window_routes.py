@@ -5,10 +5,11 @@ words gets a 64-bit fingerprint, and each *segment*, a stretch of a document wit
 routed to segments of earlier documents that share a fingerprint with it. One earlier witness per window is enough,
 so a passage that a million documents share gives a million routes and not their pairs.
 
-Fingerprints outnumber all other rows of the job, so they cross the shuffle as packed arrays.
+Fingerprints outnumber all other rows of the job, so they cross their shuffle as packed arrays. So do the routes until
+they are distinct: every bucket that sees one of a segment's windows finds its route again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
@@ -48,6 +49,25 @@ def _starts_run(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _distinct(routes: np.ndarray) -> np.ndarray:
+    routes = routes[np.lexsort(routes.T)]
+    return routes[_starts_run(*routes.T)]
+
+
+def _unpacked_routes(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.int64).reshape(-1, len(ROUTE_COLUMNS))
+
+
+def _dealt(hashes: np.ndarray, n_buckets: int, columns: Sequence[np.ndarray]) -> list[list]:
+    """The buckets that these hashes fall into, and for each column its packed values per bucket."""
+    buckets = (hashes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    starts = np.flatnonzero(_starts_run(buckets[order]))
+    spans = list(pairwise([*starts, len(order)]))
+    ordered = (column[order] for column in columns)
+    return [buckets[order[starts]].tolist(), *([own[start:end].tobytes() for start, end in spans] for own in ordered)]
+
+
 def _route_to_earliest(seen: Sightings) -> tuple[Sightings, np.ndarray]:
     """The sightings in each fingerprint's least document, and the distinct routes from all others to those."""
     order = np.argsort(seen.fingerprints)
@@ -60,10 +80,9 @@ def _route_to_earliest(seen: Sightings) -> tuple[Sightings, np.ndarray]:
     is_later = shared.doc_ids > earliest.doc_ids
 
     routes = np.stack([shared.doc_ids, shared.segments, earliest.doc_ids, earliest.segments], axis=1)[is_later]
-    routes = routes[np.lexsort(routes.T)]
     remains = np.ones(len(order), bool)
     remains[repeated[is_later | ~_starts_run(*shared)]] = False
-    return seen.take(remains), routes[_starts_run(*routes.T)]
+    return seen.take(remains), _distinct(routes)
 
 
 def _sightings(doc_ids: pa.Array, texts: pa.Array, width: int, segment_windows: int) -> Sightings:
@@ -77,24 +96,27 @@ def _sightings(doc_ids: pa.Array, texts: pa.Array, width: int, segment_windows:
 def _packed(seen: Sightings, n_buckets: int) -> list[list]:
     """A row per bucket with a slice's sightings. Repeats within the slice leave as routes, so no window is hot."""
     seen, routes = _route_to_earliest(seen)
-    buckets = (seen.fingerprints % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    seen, buckets = seen.take(order), buckets[order]
-    starts = np.flatnonzero(_starts_run(buckets))
-    spans = list(pairwise([*starts, len(buckets)]))
-    columns = [[column[start:end].tobytes() for start, end in spans] for column in seen]
-    return [buckets[starts].tolist(), *columns, [routes[row :: len(spans)].tobytes() for row in range(len(spans))]]
+    buckets, *columns = _dealt(seen.fingerprints, n_buckets, seen)
+    return [buckets, *columns, [routes[row :: len(buckets)].tobytes() for row in range(len(buckets))]]
 
 
-def _bucket_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The routes of one bucket. Between batches, only each fingerprint's earliest sightings are remembered."""
+def _bucket_routes(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """One bucket's routes, dealt anew by reader. Between batches, only the earliest sightings are remembered."""
     earliest = Sightings(*(np.empty(0, data_type) for data_type in _TYPES))
     for batch in batches:
-        *packed, passed_on = (b"".join(column.to_pylist()) for column in batch.drop_columns("bucket").columns)
-        arrived = map(np.frombuffer, packed, _TYPES)
+        arrived = (np.frombuffer(b"".join(batch[name].to_pylist()), kind) for name, kind in _TYPES._asdict().items())
         earliest, routes = _route_to_earliest(Sightings(*map(np.append, earliest, arrived)))
-        routes = np.concatenate([routes, np.frombuffer(passed_on, np.int64).reshape(-1, len(ROUTE_COLUMNS))])
-        yield pa.record_batch(list(routes.T), ROUTE_COLUMNS)
+        routes = np.concatenate([routes, _unpacked_routes(batch["routes"])])
+        readers = window_hashes(routes[:, :2].ravel().view(np.uint64), 2)[::2]
+        buckets, packed = _dealt(readers, n_buckets, [routes])
+        yield pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "routes": pa.array(packed, pa.binary())})
+
+
+def _distinct_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    routes = np.empty((0, len(ROUTE_COLUMNS)), np.int64)
+    for batch in batches:
+        routes = _distinct(np.concatenate([routes, _unpacked_routes(batch["routes"])]))
+    yield pa.record_batch(list(routes.T), ROUTE_COLUMNS)
 
 
 def window_routes(docs: DataFrame, width: int, segment_windows: int) -> DataFrame:
@@ -110,5 +132,9 @@ def window_routes(docs: DataFrame, width: int, segment_windows: int) -> DataFram
         lambda doc_ids, texts: _packed(_sightings(doc_ids, texts, width, segment_windows), n_buckets),
         "bucket int, fingerprints binary, doc_ids binary, segments binary, routes binary",
     )
-    schema = ", ".join(f"{name} bigint" for name in ROUTE_COLUMNS)
-    return packed.groupBy("bucket").applyInArrow(_bucket_routes, schema).distinct()
+
+    def find_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _bucket_routes(batches, n_buckets)
+
+    found = packed.groupBy("bucket").applyInArrow(find_routes, "bucket int, routes binary")
+    return found.groupBy("bucket").applyInArrow(_distinct_routes, ", ".join(f"{name} bigint" for name in ROUTE_COLUMNS))
