@@ -15,6 +15,11 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
+def single_spaced(text: Column | str) -> Column:
+    """A text's words joined by one space. Only white space that is anything else is matched, which is rare."""
+    return F.trim(F.regexp_replace(or_empty(text), r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " "))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import or_empty
 from tallyhouse.llm.bpe import round_trip
 from tallyhouse.llm.decontamination import find_contamination
-from tallyhouse.llm.expressions import words_of
+from tallyhouse.llm.expressions import single_spaced
 from tallyhouse.llm.main_text import extract_main_text
 from tallyhouse.llm.near_dedup import group_near_duplicates
 from tallyhouse.llm.quality import judge_quality
@@ -90,9 +90,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to runs of 13 that an earlier one has, and a digest of those left."""
-    kept_words = F.array_join(words_of("text"), " ")
     cut = remove_repeated_passages(_documents(spark, data_dir))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced("text"), 256).alias("kept_sha256"))
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

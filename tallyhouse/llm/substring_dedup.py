@@ -8,7 +8,7 @@
 Only the automata decide what is removed, and they compare the words themselves.
 """
 
-import re
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import task_count
 from tallyhouse.llm.batches import add_columns, map_slices, split_words
-from tallyhouse.llm.expressions import WORD, let, words_of
-from tallyhouse.llm.frames import row_key, stored, with_results
+from tallyhouse.llm.expressions import let, words_of
+from tallyhouse.llm.frames import row_key, stored, stored_alone, with_results
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
 from tallyhouse.llm.window_routes import window_routes
 
@@ -28,6 +28,7 @@ SEGMENT_WINDOWS = 512
 SHARD_SEGMENTS = 128
 MAX_BROADCAST_BYTES = 32 << 20
 
+_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _SPANS = "array<struct<start:int,end:int>>"
 # A shard's readers are streamed in parts of about this many times its own segments.
 _READERS_PER_REFERENCE = 4
@@ -107,7 +108,7 @@ def _repeated_spans(
     readers = readers.join(segments, place).repartition(tasks, "shard", "part")
     matches = _matches(readers, automata, min_words, segment_windows, max_broadcast_bytes)
     spans = matches.select("row_key", F.explode("spans").alias("span"))
-    return stored(spans.groupBy("row_key").agg(F.collect_set("span").alias("removed_spans")), "spans")
+    return spans.groupBy("row_key").agg(F.collect_set("span").alias("removed_spans"))
 
 
 def _united(spans: list[dict]) -> list[tuple[int, int]]:
@@ -122,7 +123,8 @@ def _united(spans: list[dict]) -> list[tuple[int, int]]:
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     """The text without the spans' words and the white space after them, or before them at its end."""
-    starts = [word.start() for word in re.finditer(WORD.encode(), text)] + [len(text)]
+    in_word = _IN_WORD.take(np.frombuffer(b" " + text, np.uint8))
+    starts = np.append(np.flatnonzero(in_word[1:] > in_word[:-1]), len(text))
     edges = [0, *(starts[place] for span in spans for place in span), len(text)]
     rest = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
     return rest.rstrip() if edges[-2] == len(text) else rest
@@ -151,6 +153,7 @@ def remove_repeated_passages(
     ids don't cut each other. Result columns replace their namesakes. The other parameters size the tasks and
     don't change the result.
     """
-    spans = _repeated_spans(docs, min_words, segment_windows, shard_segments, max_broadcast_bytes)
+    search = partial(_repeated_spans, docs, min_words, segment_windows, shard_segments, max_broadcast_bytes)
+    spans = stored_alone(docs.sparkSession, search, "spans")
     schema = f"text string, n_words bigint, n_removed bigint, removed_spans {_SPANS}"
     return add_columns(with_results(docs, spans, row_key()), ["text", "removed_spans"], _cut, schema)

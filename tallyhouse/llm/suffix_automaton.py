@@ -1,7 +1,9 @@
 """A suffix automaton over the words of several passages (Blumer et al., 1985), and matching against it."""
 
 import pickle
+import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 # Stands between passages. No word is empty, so no match can cross it.
@@ -72,11 +74,14 @@ class SuffixAutomaton(NamedTuple):
                 length = lengths[state]
             yield length
 
-    def maximal_spans(self, words: list[bytes], doc_id: int, min_length: int) -> list[tuple[int, int]]:
-        """The ``(start, end)`` of the matches of at least ``min_length`` words that can't be made longer."""
-        lengths = [*self.matching_statistics(words, doc_id), 0]
-        return [
-            (end - length, end)
-            for end, length in enumerate(lengths, 1)
-            if length >= min_length and lengths[end] <= length
-        ]
+    def maximal_spans(self, words: list[bytes], doc_id: int, min_length: int) -> Iterator[tuple[int, int]]:
+        """The ``(start, end)`` of the matches of at least ``min_length`` words that can't be made longer.
+
+        No match crosses a word that the passages lack, so only the long enough runs between such words are streamed.
+        """
+        is_known = bytes(map(self.moves[0].__contains__, words))
+        for run in re.finditer(rb"\x01{%d,}" % min_length, is_known):
+            lengths = [*self.matching_statistics(words[run.start() : run.end()], doc_id), 0]
+            for end, (length, next_length) in enumerate(pairwise(lengths), run.start() + 1):
+                if next_length <= length >= min_length:
+                    yield end - length, end
