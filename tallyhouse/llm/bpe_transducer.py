@@ -41,16 +41,22 @@ def sufficient_lookahead(merges: Iterable[tuple[bytes, bytes]]) -> int:
     return max(doubt.values(), default=0)
 
 
-def _piece_pattern(last_code_point: int) -> re.Pattern:
-    """The pattern for texts up to a code point, with the Unicode version that the file format's library uses."""
-    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, last_code_point + 1))))
+def _piece_patterns() -> tuple[re.Pattern, re.Pattern]:
+    """The pattern for texts within the basic plane, whose classes are quick bitmaps, and that for any text.
 
-    def ranges(character_class: str) -> str:
-        members = normalizers.Replace(Regex(f"[^{character_class}]+"), "").normalize_str(characters)
-        runs = (list(run) for _, run in groupby(enumerate(members), lambda member: ord(member[1]) - member[0]))
-        return "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs)
-
-    return re.compile(_PIECES.format(L=ranges(r"\p{L}"), N=ranges(r"\p{N}"), S=ranges(r"\s")))
+    The classes are asked of the file format's own library, because Unicode versions differ in them.
+    """
+    classes = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+    by_plane = {name: [] for name in classes}
+    for first in range(0, sys.maxunicode, 1 << 16):
+        plane = "".join(map(chr, range(first, first + (1 << 16)))).encode(errors="ignore").decode()
+        for name, written in classes.items():
+            members = normalizers.Replace(Regex(f"[^{written}]+"), "").normalize_str(plane)
+            runs = (list(run) for _, run in groupby(enumerate(members), lambda member: ord(member[1]) - member[0]))
+            by_plane[name].append("".join(f"{run[0][1]}-{run[-1][1]}" for run in runs))
+    basic = _PIECES.format_map({name: planes[0] for name, planes in by_plane.items()})
+    full = _PIECES.format_map({name: "".join(planes) for name, planes in by_plane.items()})
+    return re.compile(basic), re.compile(full)
 
 
 def _is_plain_byte_level(spec: dict) -> bool:
@@ -85,8 +91,7 @@ class Transducer:
         self.lookahead = sufficient_lookahead((self._bytes_of[a], self._bytes_of[b]) for a, b in self._ranks)
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._bytes_of.update({number: content.encode() for content, number in self._specials.items()})
-        # Classes within the basic plane are bitmaps, and far quicker to match.
-        self._basic_pattern, self._full_pattern = _piece_pattern(0xFFFF), _piece_pattern(sys.maxunicode)
+        self._basic_pattern, self._full_pattern = _piece_patterns()
         self._cache: dict[str, bytes] = {}
 
     def encode(self, chunks: Iterable[str]) -> Iterator[array]:
