@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import html_landmarks as landmarks
 from tallyhouse.llm.batches import add_columns, strings
 from tallyhouse.llm.html_blocks import Block, Element, read_page
+from tallyhouse.llm.html_landmarks import HEADINGS
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -37,95 +39,12 @@ MAX_LINK_DENSITY_IN_ARTICLE = 0.7
 SOME_STOP_WORDS = 0.1
 MANY_STOP_WORDS = 0.15
 
-# Markup that sets a part of a page apart from its article: tags, roles, and words in a class or an id.
-_SIDE_TAGS = frozenset("aside dialog footer form menu nav search".split())
-_SIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
-_SIDE_NAMES = re.compile(
-    r"""(?<![a-z])(?:ads?|alert|aside|cta|foot|menu|nav|replies|reply|respond|responses|side|tags|toc)(?![a-z])
-    | advert | banner | breadcrumb | comment(?!ar) | consent | cookie | copyright | disclaimer | discussion | disqus
-    | footer | gdpr | masthead | modal | navbar | navigation | newsletter | notice | pagination | popup | promo
-    | related | share | sharing | sidebar | signup | social | sponsor | subscri | toolbar | topbar | widget""",
-    re.VERBOSE,
-)
-# Class names that describe an article or its layout, and not the element that carries them.
-_DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)-\S+")
-_ARTICLE_NAMES = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)")
-# Headings under which readers write, in the same four languages.
-_COMMENTS_HEADING = re.compile(
-    r"[\W\d]*(?:readers?'? |user )?(?:comments?|responses|replies|kommentare?|commentaires?|comentarios?)[\W\d]*"
-)
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE_TAGS = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
+_PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _PUNCTUATION = re.compile(r"""[.,;:!?"'()«»“”’]""")
 
 Label = Enum("Label", "GOOD LIKELY SHORT BAD")
 
 
-def _names(element: Element) -> str:
-    names = " ".join(filter(None, map(element.attributes.get, ("class", "id", "itemprop"))))
-    return names and _DESCRIPTIVE_NAME.sub("", names)
-
-
-def _is_article(element: Element) -> bool:
-    return element.tag == "article" or bool(_ARTICLE_NAMES.search(_names(element)))
-
-
-def _is_main(element: Element) -> bool:
-    return "main" in (element.tag, element.attributes.get("role"))
-
-
-def _totals(elements: list[Element], blocks: list[Block]) -> Counter:
-    """The characters outside links that these blocks have at or below each element."""
-    totals = Counter()
-    for block in blocks:
-        totals[block.element] += len(block.text) - block.link_chars
-    for element in reversed(elements[1:]):
-        totals[element.parent] += totals[element]
-    return totals
-
-
-def _with_descendants(elements: list[Element], roots: Collection[Element]) -> set[Element]:
-    found = set(roots)
-    for element in elements:
-        if element.parent in found:
-            found.add(element)
-    return found
-
-
-def _side_elements(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements in menus, page headers, comments and the like.
-
-    A mark is ignored on a wrapper: an element with most of the page's text and its headline or main element. A header
-    inside the article is the article's own.
-    """
-    totals, page = _totals(elements, blocks), elements[0]
-    content = _with_descendants(elements, [*filter(_is_article, elements), *filter(_is_main, elements)])
-    above_core = set()
-    for element in reversed(elements):
-        if element.tag == "h1" or _is_main(element) or element in above_core:
-            above_core.update([element, element.parent])
-
-    def is_side(element: Element) -> bool:
-        if element.tag in ("html", "body") or element in above_core and 2 * totals[element] > totals[page]:
-            return False
-        names = _names(element)
-        is_page_header = (element.tag == "header" or "header" in names) and element not in content
-        is_marked = element.tag in _SIDE_TAGS or element.attributes.get("role") in _SIDE_ROLES
-        return is_page_header or is_marked or bool(_SIDE_NAMES.search(names))
-
-    return _with_descendants(elements, list(filter(is_side, elements)))
-
-
-def _without_comments(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks other than a heading that announces comments and what follows it in its section."""
-    for place, block in enumerate(blocks[1:], 1):
-        heading = block.element.block
-        if heading.tag in _HEADINGS and _COMMENTS_HEADING.fullmatch(block.text.lower()):
-            section = _with_descendants(elements, [heading.parent])
-            return blocks[:place] + [later for later in blocks[place:] if later.element not in section]
-    return blocks
-
-
 def _link_density(block: Block) -> float:
     return block.link_chars / (len(block.text) - block.text.count(" "))
 
@@ -144,49 +63,72 @@ def _own_label(block: Block, stop_words: Collection[str]) -> Label:
     return Label.LIKELY if density >= SOME_STOP_WORDS else Label.BAD
 
 
-def _declared_article(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements of the article that the markup declares, if it covers a quarter of these blocks' text.
-
-    Lesser articles beside the largest one are teasers.
-    """
-    totals = _totals(elements, blocks)
-    for declares in (_is_article, _is_main):
-        declared = [element for element in elements if totals[element] and declares(element)]
-        largest = max(map(totals.get, declared), default=0)
-        article = _with_descendants(elements, [element for element in declared if 2 * totals[element] > largest])
-        if 4 * sum(len(block.text) for block in blocks if block.element in article) >= totals[elements[0]]:
-            return article
-    return set()
-
-
-def _container(block: Block) -> Element:
-    """The element that holds a paragraph, or the bare text of a block."""
-    own = block.element.block
-    return own.parent.block if own.tag in _PROSE_TAGS else own
-
+def _build(element: Element | None) -> tuple | None:
+    return element and (element.tag, element.attributes.get("class"))
 
-def _main_container(labels: dict[Block, Label]) -> Element | None:
-    """The container with the most prose, unless that is the whole body. The first after a headline counts triple."""
-    prose, headed, follows_headline = Counter(), set(), False
-    for block, label in labels.items():
-        if block.element.block.tag == "h1":
-            follows_headline = True
-        elif label in (Label.GOOD, Label.LIKELY) or block.element.block.tag == "p" and not block.link_chars:
-            prose[_container(block)] += len(block.text)
-            if follows_headline and label is not Label.SHORT:
-                headed.add(_container(block))
-                follows_headline = False
-    main = max(prose, key=lambda container: prose[container] * (3 if container in headed else 1), default=None)
-    return main if main and main.tag not in ("html", "body") else None
 
+class _Article:
+    """Where a page's article lies, and what that means for a block's label.
 
-def _kinship(container: Element, main: Element) -> int:
-    """2 for a container that is built like the main one, 1 for its parent or a sibling, and 0 for any other."""
-
-    def build(element: Element) -> list[tuple]:
-        return [(own.tag, own.attributes.get("class")) for own in (element, element.parent) if own]
+    It is the element that the markup declares, or else the container with the most prose unless that is the whole
+    body. A block's *container* is its own element if that has several blocks, and otherwise the one around it.
+    """
 
-    return 2 if build(container) == build(main) else int(main.parent in (container, container.parent))
+    def __init__(self, elements: list[Element], labels: dict[Block, Label]):
+        self._labels = labels
+        self._blocks_in = Counter(block.element.block for block in labels)
+        self._elements = landmarks.declared(elements, list(labels), landmarks.is_article)
+        self._main = None if self._elements else self._main_container()
+        self._elements = self._elements or landmarks.declared(elements, list(labels), landmarks.is_main)
+        self.is_declared, self._paragraph = bool(self._elements) and not self._main, None
+        if self._main:
+            self._elements = landmarks.with_descendants(elements, [self._main])
+            own = (block for block in labels if self._container(block) is self._main)
+            self._paragraph = _build(max(own, key=lambda block: len(block.text) - block.link_chars).element.block)
+
+    def _container(self, block: Block) -> Element:
+        own = block.element.block
+        return own.parent.block if own.parent and (self._blocks_in[own] == 1 or own.tag == "p") else own
+
+    def _main_container(self) -> Element | None:
+        """The first container after a headline counts triple."""
+        prose, headed, follows_headline = Counter(), set(), False
+        for block, label in self._labels.items():
+            if block.element.block.tag == "h1":
+                follows_headline = True
+            elif label in (Label.GOOD, Label.LIKELY) or block.element.block.tag == "p" and not block.link_chars:
+                prose[self._container(block)] += len(block.text)
+                if follows_headline and label is not Label.SHORT:
+                    headed.add(self._container(block))
+                    follows_headline = False
+        main = max(prose, key=lambda container: prose[container] * (3 if container in headed else 1), default=None)
+        return main if main and main.tag not in ("html", "body") else None
+
+    def _distance(self, container: Element) -> int:
+        """0 for a container that is built like the main one, 1 for its parent or a sibling, and 2 for any other."""
+        if (_build(container), _build(container.parent)) == (_build(self._main), _build(self._main.parent)):
+            return 0
+        return 1 if self._main.parent in (container, container.parent) else 2
+
+    def holds(self, block: Block) -> bool:
+        """Whether a block is running text of the article."""
+        own = block.element.block
+        is_prose = self.is_declared or own.tag in _PROSE_TAGS or _build(own) == self._paragraph
+        is_text = own.tag == "h1" or _link_density(block) <= MAX_LINK_DENSITY_IN_ARTICLE
+        return block in self._labels and block.element in self._elements and is_prose and is_text
+
+    def label(self, block: Block) -> Label:
+        """Inside the article, a want of stop words isn't decisive. Outside, a block is less sure the further off."""
+        label = self._labels.get(block, Label.BAD)
+        if self.holds(block):
+            return Label.LIKELY if label is Label.BAD else label
+        if self.is_declared or label is Label.BAD:
+            return Label.BAD
+        if not self._main:
+            return label
+        if block.element.block.tag not in _PROSE_TAGS and _build(block.element.block) != self._paragraph:
+            return Label.BAD
+        return Label(min(label.value + self._distance(self._container(block)), Label.SHORT.value))
 
 
 def _inherited(labels: list[Label], before: Label, after: Label) -> list[Label]:
@@ -220,36 +162,18 @@ def _introduces(block: Block, following: Block, headings: Collection[str]) -> bo
 def main_blocks(html: str, stop_words: Collection[str] = STOP_WORDS) -> list[str]:
     """The texts of a page's good blocks, in page order."""
     elements, blocks = read_page(html)
-    side = _side_elements(elements, blocks)
-    unmarked = _without_comments(elements, [block for block in blocks if block.element not in side])
-    own_labels = {block: _own_label(block, stop_words) for block in unmarked}
-    declared = _declared_article(elements, unmarked)
-    main = None if declared else _main_container(own_labels)
-    article = _with_descendants(elements, [main]) if main else declared
-
-    def in_article(block: Block) -> bool:
-        if block.element not in article or block not in own_labels:
-            return False
-        tag = block.element.block.tag
-        is_prose = bool(declared) or tag in _PROSE_TAGS or own_labels[block] in (Label.GOOD, Label.LIKELY)
-        return is_prose and (tag == "h1" or _link_density(block) <= MAX_LINK_DENSITY_IN_ARTICLE)
-
-    def first_label(block: Block) -> Label:
-        """Inside the article, a want of stop words isn't decisive. Outside, the less akin a block, the less sure."""
-        label = own_labels.get(block, Label.BAD)
-        if in_article(block):
-            return Label.LIKELY if label is Label.BAD else label
-        if main and label is not Label.BAD:
-            return Label(min(label.value + 2 - _kinship(_container(block), main), Label.SHORT.value))
-        return Label.BAD if declared else label
-
+    side = landmarks.side_elements(elements, blocks)
+    unmarked = landmarks.without_comments(elements, [block for block in blocks if block.element not in side])
+    if main := landmarks.declared(elements, unmarked, landmarks.is_main):
+        unmarked = [block for block in unmarked if block.element in main or block.element.block.tag == "h1"]
+    article = _Article(elements, {block: _own_label(block, stop_words) for block in unmarked})
     labels = []
-    for inside, run in groupby(blocks, in_article):
-        first_labels = list(map(first_label, run))
+    for inside, run in groupby(blocks, article.holds):
+        first_labels = list(map(article.label, run))
         labels += _inherited(first_labels, Label.GOOD, Label.GOOD) if inside else first_labels
     good = {block for block, label in zip(blocks, _inherited(labels, Label.BAD, Label.BAD)) if label is Label.GOOD}
     for following, block in pairwise(reversed(unmarked)):
-        if following in good and _introduces(block, following, {"h1"} if declared else _HEADINGS):
+        if following in good and _introduces(block, following, {"h1"} if article.is_declared else HEADINGS):
             good.add(block)
     return [block.text for block in blocks if block in good]
 

@@ -36,6 +36,11 @@ LAYOUTS = {
     + f"<div class=c>{f'<div class=d><b>Someone</b>{OTHER * 3}</div>' * 2}</div>",
     "split by a menu": "<div class=b>{}</div>".format(BODY.replace("<h2>", f"</div>{LINKS}<div class=b><h2>")),
     "paragraphs as divs": LINKS + "<div><h1>{}</h1><div>{}</div><div>{}</div><h2>{}</h2><div>{}</div>".format(*ARTICLE),
+    "unmarked insert": "<main><div>{}</div><div class=b>{}</div></main>".format(
+        BODY.replace("<h2>", f"<div class=a>{paragraph('offer')}</div><h2>"), paragraph("rest")
+    ),
+    "broken into lines": f"<table><tr><td>{paragraph('rest')[:99]}<td>{'<br><br>'.join(ARTICLE)}<td>Weather</table>",
+    "own header": "<div><header class=post-header>{}</div>".format(BODY.replace("</h1>", "</h1></header>")),
     "teasers": f"<div>{BODY}</div>{LINKS}<article><p>Next week: vases</p></article>",
     "headline outside": BODY.replace("</h1>", "</h1><div class=entry-content>") + "</div><p>Back",
     "inserts": "<article>{}</article>".format(
