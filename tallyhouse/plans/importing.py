@@ -128,7 +128,12 @@ def import_files(
     files, parsed_parts, label_errors = prepare(data_folder.versions()), [], {}
 
     def load(some_years: Sequence[int]) -> list[int]:
-        part = materialize(data_folder.current(parse_files(files, some_years, VERSION)), "records")
+        records, superseded = together(
+            warehouse.spark,
+            lambda: materialize(parse_files(files, some_years, VERSION), "records"),
+            data_folder.superseded,
+        )
+        part = data_folder.current(records, superseded)
         rows = keep_offices(part)
         replaced = warehouse.replace_years(mirror_one_kind_years(rows) if mirror_missing else rows)
         parsed_parts.append(part)

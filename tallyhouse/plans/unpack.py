@@ -66,15 +66,18 @@ class DataFolder:
         members = self._members.read().where(F.col("error").isNull()).drop("error")
         return self.delivered.unionByName(members, allowMissingColumns=True)
 
-    def current(self, rows: DataFrame) -> DataFrame:
-        """Rows with the ``VERSION`` columns, without those of superseded files."""
+    def superseded(self) -> DataFrame:
+        """The ``VERSION`` of each delivered file that a member hides, and of each member that lost its path."""
         standing = self._index.read().join(self._deliveries(), "file_path", "left").where(
             F.col("delivered").isNull() | (F.col("delivered") == F.col("replaced"))
         )
         hidden_files = standing.where(F.col("delivered").isNotNull()).select("file_path")
         lost_members = self._members.read().select(VERSION).join(standing, VERSION, "left_anti")
-        superseded = materialize(lost_members.unionByName(hidden_files, allowMissingColumns=True), "superseded")
-        return attach(rows, superseded, VERSION, "left_anti").drop("run")
+        return materialize(lost_members.unionByName(hidden_files, allowMissingColumns=True), "superseded")
+
+    def current(self, rows: DataFrame, superseded: DataFrame | None = None) -> DataFrame:
+        """Rows with the ``VERSION`` columns, without those of :meth:`superseded` files."""
+        return attach(rows, self.superseded() if superseded is None else superseded, VERSION, "left_anti").drop("run")
 
     def files(self) -> DataFrame:
         """The folder as it stands, with ``from_archive`` for members and null there for untouched files."""

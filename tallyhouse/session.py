@@ -11,7 +11,9 @@ RECOMMENDED_SETTINGS = {
 
 def get_session(app_name: str = "tallyhouse") -> SparkSession:
     """The application's session. Settings that it was started with win over the recommended ones."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    # Noting the Python line of every expression for error messages doubles the time that it takes to build a plan.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    spark = builder.appName(app_name).getOrCreate()
     given = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         if not given.contains(key):

@@ -1,7 +1,7 @@
 """Cutting CSV files between records, although quoted fields may hold line breaks.
 
 A line starts either a record or the rest of a quoted field, and which it is depends on all bytes before it. So each
-stretch of a file is surveyed by itself under both readings, and the surveys are then chained from the file's start.
+stretch of a file is outlined by itself under both readings, and the outlines are then chained from the file's start.
 """
 
 import re
@@ -28,7 +28,7 @@ _RECORDS = re.compile(_RECORD + rb"*+")
 _RECORDS_FROM_INSIDE_QUOTES = re.compile(_QUOTED_REST + _RECORD + rb"++")
 _LINE = re.compile(rb"[^\r\n]*+[\r\n]")
 
-Survey = tuple[int, int, int | None]
+Outline = tuple[int, int, int | None]
 
 
 def read_range(stream: BinaryIO, start: int, end: int) -> bytes:
@@ -50,7 +50,7 @@ def header_end(stream: BinaryIO) -> int:
     return _end_of(_HEADER, stream, 0)
 
 
-def _survey(stream: BinaryIO, piece_bytes: int, number: int) -> Survey:
+def _outline(stream: BinaryIO, piece_bytes: int, number: int) -> Outline:
     """The first line start of a stretch, and its last record boundary if a record starts there, and if none does.
 
     If both readings of the stretch's last lines end at the same boundary, the bytes before them aren't read at all.
@@ -67,10 +67,10 @@ def _survey(stream: BinaryIO, piece_bytes: int, number: int) -> Survey:
     return start, outside, inside
 
 
-def _chained(surveys: Iterable[Survey], size: int) -> Iterator[tuple[int, int]]:
-    """A file's pieces as ``(start, end)``, from the surveys of all stretches but the last. There is at least one."""
+def _chained(outlines: Iterable[Outline], size: int) -> Iterator[tuple[int, int]]:
+    """A file's pieces as ``(start, end)``, from the outlines of all stretches but the last. There is at least one."""
     boundary = 0
-    for start, outside, inside in surveys:
+    for start, outside, inside in outlines:
         reached = outside if boundary == start else inside or boundary
         if boundary < reached < size:
             yield boundary, reached
@@ -80,33 +80,33 @@ def _chained(surveys: Iterable[Survey], size: int) -> Iterator[tuple[int, int]]:
 
 def cut(stream: BinaryIO, size: int, piece_bytes: int) -> Iterator[tuple[int, int]]:
     """The pieces of a file that one task has at hand."""
-    return _chained((_survey(stream, piece_bytes, number) for number in range(size // piece_bytes)), size)
+    return _chained((_outline(stream, piece_bytes, number) for number in range(size // piece_bytes)), size)
 
 
-def _stored_survey(piece_bytes: int, location: str, number: int | None) -> list[tuple]:
+def _stored_outline(piece_bytes: int, location: str, number: int | None) -> list[tuple]:
     if number is None:
         return [(None,)]
     with open_file(None, location) as stream:
-        return [([number, *_survey(stream, piece_bytes, number)],)]
+        return [([number, *_outline(stream, piece_bytes, number)],)]
 
 
 def in_pieces(files: DataFrame, keep: list[str], piece_bytes: int) -> DataFrame:
     """``keep``, ``content``, ``location``, ``start`` and ``end``, ready to be parsed.
 
-    Files that carry their content stay where they are, whole and without a range. Stored files are surveyed by many
+    Files that carry their content stay where they are, whole and without a range. Stored files are outlined by many
     tasks and spread over the cluster as ranges, so no file's bytes are ever shuffled.
     """
     tasks, file = task_count(files.sparkSession), [*keep, "location", "size_bytes"]
     last = F.floor(F.col("size_bytes") / piece_bytes) - 1
     numbers = F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("number")
     stretches = files.where(F.col("location").isNotNull()).select(*file, numbers).repartition(tasks)
-    survey = partial(_stored_survey, piece_bytes)
-    surveyed = expand_rows(stretches, file, ["location", "number"], survey, "survey array<bigint>")
+    outline = partial(_stored_outline, piece_bytes)
+    outlined = expand_rows(stretches, file, ["location", "number"], outline, "outline array<bigint>")
     pieces = expand_rows(
-        surveyed.groupBy(file).agg(F.sort_array(F.collect_list("survey")).alias("surveys")),
+        outlined.groupBy(file).agg(F.sort_array(F.collect_list("outline")).alias("outlines")),
         [*keep, "location"],
-        ["surveys", "size_bytes"],
-        lambda surveys, size: _chained((numbered[1:] for numbered in surveys), size),
+        ["outlines", "size_bytes"],
+        lambda outlines, size: _chained((numbered[1:] for numbered in outlines), size),
         "start bigint, end bigint",
     )
     inline = files.where(F.col("location").isNull()).select(*keep, "content")

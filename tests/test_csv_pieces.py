@@ -45,8 +45,8 @@ def test_arrow_gives_the_records_and_misfits_of_the_csv_module(bodies, piece_byt
     assert [(file, fields) for file, *_, fields in misfits if fields] == [row for row in expected if len(row[1]) != 2]
 
 
-def test_surveying_a_stretch_of_an_unquoted_file_reads_no_other():
+def test_outlining_a_stretch_of_an_unquoted_file_reads_no_other():
     stream = io.BytesIO(b"a;b\n" * 2_000_000)
     with patch.object(csv_pieces, "read_range", wraps=csv_pieces.read_range) as reads:
-        assert csv_pieces._survey(stream, 1_000_000, 3) == (3_000_004, 4_000_004, None)
+        assert csv_pieces._outline(stream, 1_000_000, 3) == (3_000_004, 4_000_004, None)
     assert all(3_000_000 <= start and end < 4_100_000 for (_, start, end), _ in reads.call_args_list)
