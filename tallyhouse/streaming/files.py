@@ -58,26 +58,31 @@ class FileImport:
         is_replaced = (F.struct(*_VERSION) < F.col("counting")).eqNullSafe(True)
         return rows.join(counting, "file_path", "left").where(~is_replaced).drop("counting")
 
-    def _deliveries(self, files: DataFrame, batch_id: int, scratch: str) -> DataFrame:
-        """The vote and candidate files that arrive with a micro-batch, each with its ``delivered_by``."""
+    def _arrivals(self, files: DataFrame, batch_id: int, scratch: str) -> DataFrame:
+        """A micro-batch's files and members that are named like election files; corrupt archives are noted."""
         extracted = extract_members(files.where(is_archive()), f"{scratch}/large")
         extracted = store(extracted, f"{scratch}/members", **FILE_TABLE_OPTIONS)
         self._corrupt.write(damaged_archives(extracted), batch_id)
-        corrupt = self._corrupt.read_batch(batch_id)
-        if count := corrupt.count():
+        if count := self._corrupt.read_batch(batch_id).count():
             log.warning("Skipping %d corrupt archives; see %s", count, self._corrupt.path)
-        members = extracted.join(corrupt, "from_archive", "left_anti")
-        own = files.withColumn("from_archive", F.col("file_path")).join(corrupt, "from_archive", "left")
-        delivered = members.unionByName(own.where(~is_archive() | F.col("error").isNotNull()))
-        return delivered.where(is_election_file(self.years)).withColumns(
-            {"delivered_by": F.col("from_archive"), "batch_id": F.lit(batch_id).cast("bigint")}
+        arrivals = extracted.drop("error").unionByName(files, allowMissingColumns=True)
+        return arrivals.where(is_election_file(self.years)).withColumns(
+            {"delivered_by": F.coalesce("from_archive", "file_path"), "batch_id": F.lit(batch_id).cast("bigint")}
         )
 
+    def _delivered(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of arrivals that are deliveries: a sound archive delivers its members, and a corrupt one itself."""
+        corrupt = self._corrupt.read_batch(batch_id).withColumnRenamed("from_archive", "delivered_by")
+        is_sound = F.col("error").isNull()
+        counts = F.when(F.col("from_archive").isNotNull(), is_sound).otherwise(~(is_archive() & is_sound))
+        return rows.join(corrupt, "delivered_by", "left").where(counts).drop("from_archive", "error")
+
     def _write_batch(self, files: DataFrame, batch_id: int) -> None:
         with scratch_space(files.sparkSession, "members") as scratch:
-            deliveries = self._deliveries(files, batch_id, scratch)
-            self._rows.write(stage_files(deliveries, self.years, _DELIVERY), batch_id)
-            self._counting.write(_newest(deliveries), batch_id)
+            arrivals = self._arrivals(files, batch_id, scratch)
+            staged = stage_files(arrivals, self.years, [*_DELIVERY, "from_archive"])
+            self._rows.write(self._delivered(staged, batch_id), batch_id)
+            self._counting.write(_newest(self._delivered(arrivals, batch_id)), batch_id)
         self.warehouse.upsert_labels(self._rows.read_batch(batch_id))
         if self.publishing:
             self.publish(election_files(self._counting.read_batch(batch_id)).select(F.collect_set("ano")).first()[0])
