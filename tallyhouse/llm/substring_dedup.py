@@ -90,7 +90,7 @@ def _repeated_spans(
     """``(row_key, removed_spans)`` for the documents that repeat an earlier one; the spans may overlap."""
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
     routes = stored(window_routes(docs, min_words, segment_windows), "routes")
-    segments = stored(_segment_texts(docs, routes, min_words, segment_windows), "segments")
+    segments = stored(_segment_texts(docs, routes, min_words, segment_windows).distinct(), "segments")
 
     n_references = routes.select("reference_id", "reference_segment").distinct().count()
     shard = F.pmod(F.xxhash64("reference_id", "reference_segment"), F.lit(max(ceil(n_references / shard_segments), 1)))
@@ -100,7 +100,7 @@ def _repeated_spans(
 
     place, tasks = ["doc_id", "segment"], task_count(docs.sparkSession)
     references = routes.select("reference_id", "reference_segment", "shard", "parts").toDF(*place, "shard", "parts")
-    shards = references.distinct().join(segments, place).repartition(tasks, "shard").distinct().groupBy("shard")
+    shards = references.distinct().join(segments, place).repartition(tasks, "shard").groupBy("shard")
     automata = shards.applyInArrow(_build_automaton, "shard bigint, parts bigint, automaton binary")
     automata = stored(automata.withColumn("bytes", F.length("automaton")), "automata", **_LARGE_ROWS)
 
