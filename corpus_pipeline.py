@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on all that
 the stage before it kept. All but the last return the columns that they were given.
+
+    python corpus_pipeline.py TABLE_FOLDER OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from tallyhouse.llm.quality import judge_quality
 from tallyhouse.llm.queries import default_tokenizer_file
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tallyhouse.llm.tables import read_table, read_texts
+from tallyhouse.session import get_session
 
 
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:
@@ -83,3 +88,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the tokens of a folder's documents as a new Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    run(get_session("corpus-pipeline"), args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

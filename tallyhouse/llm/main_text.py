@@ -77,14 +77,16 @@ class _Article:
     def __init__(self, elements: list[Element], labels: dict[Block, Label]):
         self._labels = labels
         self._blocks_in = Counter(block.element.block for block in labels)
-        self._elements = landmarks.declared(elements, list(labels), landmarks.is_article)
-        self._main = None if self._elements else self._main_container()
-        self._elements = self._elements or landmarks.declared(elements, list(labels), landmarks.is_main)
-        self.is_declared, self._paragraph = bool(self._elements) and not self._main, None
-        if self._main:
+        article = landmarks.declared(elements, list(labels), landmarks.is_article)
+        self._main = None if article else self._main_container()
+        if not self._main:
+            self._elements = article or landmarks.declared(elements, list(labels), landmarks.is_main)
+            self._paragraph = None
+        else:
             self._elements = landmarks.with_descendants(elements, [self._main])
             own = (block for block in labels if self._container(block) is self._main)
             self._paragraph = _build(max(own, key=lambda block: len(block.text) - block.link_chars).element.block)
+        self.is_declared = bool(self._elements) and not self._main
 
     def _container(self, block: Block) -> Element:
         own = block.element.block
