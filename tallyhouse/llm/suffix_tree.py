@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import add_columns, map_slices, offsets_of, split_words
-from tallyhouse.llm.frames import stored
+from tallyhouse.llm.frames import stored, workspace
 
 # Words have no capitals A-Z, so none can equal this.
 END = "END"
@@ -178,8 +178,9 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
         tokens, offsets = _tokens(part)
         return [[run.tobytes() for run in np.split(_numbers(tokens, common["token"]).astype(np.int32), offsets[1:-1])]]
 
-    sequences = stored(map_slices(texts, token_numbers, "numbers binary"), "token-numbers")
-    levels = _grow(sequences, common, n_tokens, n_distinct, settings)
+    with workspace(docs.sparkSession):
+        sequences = stored(map_slices(texts, token_numbers, "numbers binary"), "token-numbers")
+        levels = _grow(sequences, common, n_tokens, n_distinct, settings)
     return SuffixTree(vocabulary, common, n_tokens, n_distinct, levels)
 
 
