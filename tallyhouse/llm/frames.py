@@ -61,10 +61,11 @@ def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
 def row_key(*more: str) -> Column:
     """What tells documents apart even if ids are null or repeated: the id, and a hash of the text and ``more``.
 
-    As a struct it is never null, and equal to itself in a join whatever it holds.
+    As a struct it is never null, and equal to itself in a join whatever it holds. It has the very type that it
+    has when read from a table, so a join with one needs no cast and can reuse a partitioning by the key.
     """
     content = F.xxhash64("text", F.col("text").isNull(), *more)
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), content.alias("content"))
+    return F.struct("doc_id", content).cast("struct<doc_id:bigint,content:bigint>")
 
 
 def unused_name(rows: DataFrame, wish: str) -> str:

@@ -1,6 +1,7 @@
 """Near-duplicate groups equal those of a comparison of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -76,6 +77,12 @@ def test_prefix_filtering_keeps_every_link_between_components_and_few_other_pair
     assert links and links <= found and all(b < 60 for _, b in found)
 
 
+def test_dropping_shuffles_the_texts_once(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drop_near_duplicates(documents(spark, [(1, "a"), (2, "a")])).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*text#", capsys.readouterr().out)) == 1
+
+
 def test_odd_rows_are_grouped_by_their_ids(spark):
     docs = with_clashes(documents(spark, odd_rows()), "Kept", "component_id")
     rows = rows_of(group_near_duplicates(docs).orderBy(F.asc_nulls_first("doc_id")))
