@@ -1,15 +1,19 @@
 """PageRank over contests, where every entrant points at all who scored more in the same contest.
 
-The edges are never listed: what flows into an entry is a running sum over the lower scores of its contest.
-
-Plain iteration would need over a hundred Spark passes. So at every size the nodes are dealt into blocks by their home
-region, and a large region into several. In each pass Spark measures what every node's rank still lacks, and each
-block passes that along its own edges. Anderson acceleration (Walker and Ni, 2011) then starts the next pass from the
-mix of the last few results whose errors cancel best.
+The edges are never listed: what flows into an entry is a running sum over the lower scores of its contest. A crowded
+contest is cut into stretches of scores, which are summed apart and shifted by the totals of those below them.
+
+Plain iteration would need over a hundred Spark passes. So at every size the nodes are dealt into blocks, each with
+its neighbours in its largest contest, where most of its edges are. In each pass Spark measures what every node's rank
+still lacks, and each block passes that along its own edges. Anderson acceleration (Walker and Ni, 2011) then starts
+the next pass from the mix of the last few results whose errors cancel best. Every entry carries its node's results,
+so a pass takes two shuffles: one by stretch and one by block.
 """
 
+import logging
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,66 +21,100 @@ from tallyhouse.concurrency import task_count
 from tallyhouse.operators.groups import attach, with_group_totals
 from tallyhouse.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 BLOCK_ENTRIES = 100_000
 
 _REMEMBERED_PASSES = 6
+# A stretch's entrants bring their other entries along, so a stretch is this many times smaller than a block.
+_ENTRIES_PER_NODE = 8
 _LEVEL = ["contest", "score"]
+_STRETCH = ["contest", "stretch"]
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
-def _nodes(entries: DataFrame, block_entries: int) -> DataFrame:
-    """Each ``node`` with its ``block`` and the weight of every edge that leaves it."""
-    higher = Window.partitionBy("contest").orderBy(F.desc("score")).rowsBetween(*_BEFORE)
-    levels = entries.groupBy(_LEVEL).agg(F.sum(F.count("*")).over(higher).alias("beaten_by"))
-    nodes = attach(entries, levels, _LEVEL).groupBy("node").agg(
-        F.coalesce(1 / F.sum("beaten_by"), F.lit(0.0)).alias("edge_weight"),
-        F.mode("region", deterministic=True).alias("home"),
-        F.count("*").alias("entries"),
+def _in_stretches(entries: DataFrame, length: int) -> DataFrame:
+    """Add the contest's number of ``entrants``, how many the entry is ``beaten_by``, and its ``stretch`` and ``lot``.
+
+    Stretches are numbered from the top. Equal scores that reach over a cut make a stretch of their own; nothing flows
+    inside it, so it is dealt into lots.
+    """
+    contest = Window.partitionBy("contest")
+    higher = contest.orderBy(F.desc("score")).rowsBetween(*_BEFORE)
+    # The windows see distinct scores only, and n of those add up to about n²/2, so they stay small.
+    levels = entries.groupBy(_LEVEL).agg(
+        F.count("*").alias("tied"),
+        F.sum(F.count("*")).over(contest).alias("entrants"),
+        F.zeroifnull(F.sum(F.count("*")).over(higher)).alias("beaten_by"),
     )
-    sized = with_group_totals(nodes, ["home"], parts=F.ceil(F.sum("entries") / block_entries))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("parts")))
-    return sized.select("node", block.alias("block"), "edge_weight")
+    first, last = F.floor(F.col("beaten_by") / length), F.floor((F.col("beaten_by") + F.col("tied") - 1) / length)
+    places = {"stretch": first + last, "lot": F.pmod(F.xxhash64("node"), last - first + 1)}
+    return attach(entries, levels, _LEVEL).withColumns(places).drop("tied")
 
 
-def _settle_block(block: pd.DataFrame, damping: float) -> pd.DataFrame:
-    """Each node's ``change`` once what the block's ranks lack has flowed along the block's own edges."""
-    block = block.sort_values(_LEVEL)
-    node, names = block["node"].factorize()
-    new_contest, new_score = (np.diff(block[column].factorize()[0], prepend=-1) != 0 for column in _LEVEL)
+def _in_blocks(entries: DataFrame, block_entries: int) -> DataFrame:
+    """Entries in stretches, with their node's ``block`` and the weight of every edge that leaves that node."""
+    nodes = entries.groupBy("node").agg(
+        F.coalesce(F.try_divide(F.lit(1.0), F.sum("beaten_by")), F.lit(0.0)).alias("edge_weight"),
+        F.max(F.struct("entrants", F.xxhash64("region", "stretch").alias("home")))["home"].alias("home"),
+        F.count("*").alias("entries"),
+    )
+    sized = with_group_totals(nodes, ["home"], parts=F.ceil(F.sum("entries") / block_entries))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("block")
+    return attach(entries, sized, ["node"]).select(*_STRETCH, "lot", "score", "node", "entries", "edge_weight", block)
+
+
+def _with_inflow(entries: DataFrame, any_cut: bool) -> DataFrame:
+    """Add the ``inflow`` of rank from the lower scores of each entry's contest."""
+    sent = F.sum(F.col("rank") * F.col("edge_weight"))
+    lower_scores = Window.partitionBy(*_STRETCH, "lot").orderBy("score").rangeBetween(*_BEFORE)
+    within = entries.withColumn("inflow", F.zeroifnull(sent.over(lower_scores)))
+    if not any_cut:
+        return within
+    lower_stretches = Window.partitionBy("contest").orderBy(F.desc("stretch")).rowsBetween(*_BEFORE)
+    below = entries.groupBy(_STRETCH).agg(F.sum(sent).over(lower_stretches).alias("below")).dropna(subset="below")
+    shifted = attach(within, below, _STRETCH, "left")
+    return shifted.withColumn("inflow", F.col("inflow") + F.zeroifnull("below")).drop("below")
+
+
+def _settle_block(block: pa.Table, damping: float) -> pa.Table:
+    """Add each node's ``change`` once what the block's ranks lack has flowed along the block's own edges."""
+    block = block.sort_by([(column, "ascending") for column in _LEVEL])
+    node, contest, score = (
+        block[column].combine_chunks().dictionary_encode().indices.to_numpy() for column in ["node", *_LEVEL]
+    )
+    new_contest, new_score = np.diff(contest, prepend=-1) != 0, np.diff(score, prepend=-1) != 0
     level = np.cumsum(new_contest | new_score) - 1
     lowest_level = np.maximum.accumulate(level * new_contest)
-    weight = block["edge_weight"].to_numpy()
-    rank = np.bincount(node, block["rank"]) / np.bincount(node)
-    change = moving = 1 + damping * np.bincount(node, block["inflow"]) - rank
-    while np.abs(moving).sum() > 1e-9 * np.abs(change).sum():
+    weight, rank, inflow = (block[column].to_numpy() for column in ["edge_weight", "rank", "inflow"])
+    change = moving = 1 + damping * np.bincount(node, inflow) - np.bincount(node, rank) / np.bincount(node)
+    # What still moves at the end is measured again by the next pass.
+    while np.abs(moving).sum() > 1e-4 * np.abs(change).sum():
         sent = np.bincount(level, moving[node] * weight)
         sent_before = np.cumsum(sent) - sent
         moving = damping * np.bincount(node, sent_before[level] - sent_before[lowest_level])
         change = change + moving
-    return pd.DataFrame({"node": names, "change": change})
+    return block.append_column("change", pa.array(change[node]))
 
 
-def _next_pass(entries: DataFrame, nodes: DataFrame, mix: list[float], damping: float) -> DataFrame:
+def _next_pass(entries: DataFrame, mix: list[float], damping: float, any_cut: bool) -> DataFrame:
     """Improve the mix of each node's ``results``; put the new result and its change first in the node's lists."""
     mixed = " + ".join(f"{share!r}D * results[{place}]" for place, share in enumerate(mix))
-    ranked = nodes.withColumn("rank", F.expr(mixed))
-    senders = entries.join(ranked.select("node", "block", "edge_weight", "rank"), "node")
-    lower = Window.partitionBy("contest").orderBy("score").rowsBetween(*_BEFORE)
-    inflow = F.zeroifnull(F.sum(F.sum(F.col("rank") * F.col("edge_weight"))).over(lower))
-    measured = attach(senders, senders.groupBy(_LEVEL).agg(inflow.alias("inflow")), _LEVEL)
+    measured = _with_inflow(entries.withColumn("rank", F.expr(mixed)), any_cut)
     blocks = measured.repartition(task_count(entries.sparkSession), "block").groupBy("block")
-    schema = ranked.select("node", F.col("rank").alias("change")).schema
-    changed = ranked.join(blocks.applyInPandas(lambda block: _settle_block(block, damping), schema), "node")
+    schema = measured.withColumn("change", F.col("rank")).schema.toNullable()
+    changed = blocks.applyInArrow(lambda block: _settle_block(block, damping), schema)
     newest = {"results": F.col("rank") + F.col("change"), "errors": F.col("change")}
-    lists = (F.slice(F.array_prepend(name, value), 1, _REMEMBERED_PASSES).alias(name) for name, value in newest.items())
-    return materialize(changed.select("node", "block", "edge_weight", *lists), "pagerank")
+    lists = {name: F.slice(F.array_prepend(name, value), 1, _REMEMBERED_PASSES) for name, value in newest.items()}
+    return materialize(changed.withColumns(lists).select(entries.columns), "pagerank")
 
 
-def _progress(nodes: DataFrame, passes: int) -> tuple[float, float, list[float]]:
+def _progress(entries: DataFrame, passes: int) -> tuple[float, float, list[float]]:
     """The newest pass's greatest relative error and its total error, and the mix of results with the least error."""
-    pairs = ", ".join(f"sum(errors[{one}] * errors[{other}])" for one in range(passes) for other in range(passes))
-    figures = "max(abs(errors[0]) / greatest(results[0], 1))", "sum(abs(errors[0]))", f"array({pairs})"
-    worst, total, products = nodes.selectExpr(*figures).first()
+    places = range(passes)
+    pairs = ", ".join(f"sum(errors[{one}] * errors[{other}] / entries)" for one in places for other in places)
+    figures = "max(abs(errors[0]) / greatest(results[0], 1))", "sum(abs(errors[0]) / entries)", f"array({pairs})"
+    worst, total, products = entries.selectExpr(*figures).first()
     if not total:
         return 0.0, 0.0, [1.0]
     gram = np.reshape(products, (passes, passes))
@@ -88,26 +126,30 @@ def _progress(nodes: DataFrame, passes: int) -> tuple[float, float, list[float]]
 def contest_pagerank(
     entries: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, block_entries: int = BLOCK_ENTRIES
 ) -> DataFrame:
-    """``(node, rank)`` from distinct entries ``(region, contest, node, score)``; the mean rank is 1.
+    """``(node, rank)`` from distinct entries ``(region, contest, node, score)`` with whole scores; the mean rank is 1.
 
     Regions don't change the result, but it comes sooner if most nodes keep to the contests of one.
 
     Restarts are uniform, and so is the spread of the rank of nodes that never lost. Both only scale the
     solution of ``rank = 1 + damping * inflow``, so that one is solved and scaled at the end.
     """
-    entries = materialize(entries, "entries")
+    stretch_entries = max(block_entries // _ENTRIES_PER_NODE, 1)
+    entries = materialize(_in_stretches(materialize(entries, "entries"), stretch_entries), "stretches")
+    any_cut = not entries.where(F.col("stretch") > 0).isEmpty()
     start = {"results": F.array(F.lit(1.0)), "errors": F.array().cast("array<double>")}
-    nodes = materialize(_nodes(entries, block_entries), "pagerank").withColumns(start)
+    entries = materialize(_in_blocks(entries, block_entries).withColumns(start), "pagerank")
     passes, mix, best_total = 0, [1.0], np.inf
     while True:
-        tried = _next_pass(entries, nodes, mix, damping)
+        tried = _next_pass(entries, mix, damping, any_cut)
         worst, total, next_mix = _progress(tried, min(passes + 1, _REMEMBERED_PASSES))
+        log.info("PageRank pass %d: greatest relative error %.1e, total error %.1e", passes + 1, worst, total)
         if worst <= tolerance:
             break
         # Unmixed passes always converge, so a mix that doesn't clearly help is taken back.
         if len(mix) > 1 and total > damping * best_total:
             mix = [1.0]
         else:
-            nodes, passes, mix, best_total = tried, passes + 1, next_mix, min(total, best_total)
-    ranks = tried.select("node", F.col("results")[0].alias("rank"))
-    return ranks.withColumn("rank", F.col("rank") / ranks.select(F.avg("rank")).scalar())
+            entries, passes, mix, best_total = tried, passes + 1, next_mix, min(total, best_total)
+    rank, portion = F.col("results")[0], 1 / F.col("entries")
+    mean = tried.select(F.sum(rank * portion) / F.sum(portion)).scalar()
+    return tried.groupBy("node").agg(F.max(rank).alias("rank")).withColumn("rank", F.col("rank") / mean)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.edit_distance import similar_texts
 from tallyhouse.operators.heavy_hitters import heavy_hitters
-from tallyhouse.operators.pagerank import contest_pagerank
+from tallyhouse.operators.pagerank import _in_blocks, _in_stretches, contest_pagerank
 from tallyhouse.operators.pairs import tiled_pairs
 from tallyhouse.operators.windows import HOT_GROUP_SETTING, SplitWindows, Windows, per_group
 from tests.brute_force.people import components, pagerank
@@ -93,6 +93,14 @@ def test_pagerank_converges_across_regions_and_a_split_contest(spark):
     assert ranks == pytest.approx(pagerank(entries), rel=1e-4)
 
 
+def test_no_pagerank_task_holds_a_crowded_contest_or_its_large_tie(spark):
+    crowd = spark.range(6_000).selectExpr("0 AS region", "0 AS contest", "id AS node", "greatest(id, 4000) AS score")
+    placed = rows_of(_in_blocks(_in_stretches(crowd, 100), 800))
+    assert len(placed) == 6_000
+    assert max(Counter((row["stretch"], row["lot"]) for row in placed).values()) < 150
+    assert max(Counter(row["block"] for row in placed).values()) < 1_000
+
+
 def test_heavy_hitters_stay_within_their_error_when_counters_overflow(spark):
     item = F.when(F.col("id") % 10 == 0, F.col("id") % 70).otherwise(F.col("id"))
     rows = spark.range(120_000, numPartitions=3).select(
