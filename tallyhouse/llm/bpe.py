@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.batches import add_columns, strings
+from tallyhouse.llm.batches import SLICE_BYTES, add_columns, split_words, strings
 from tallyhouse.llm.bpe_transducer import Transducer
 
 _CHUNK_LENGTH = 1 << 14
@@ -22,6 +22,9 @@ def _in_chunks(items: Sequence) -> Iterator[Sequence]:
 
 
 def _encoded(transducer: Transducer, texts: pa.Array) -> pa.ListArray:
+    if texts.nbytes <= SLICE_BYTES:
+        words = split_words(texts)[0].unique().cast(pa.binary()).to_numpy(zero_copy_only=False)
+        transducer.expect(b" ".join(words).decode(errors="replace"))
     ids, offsets = array("i"), [0]
     for text in strings(texts):
         for stable in transducer.encode(_in_chunks(text)):
@@ -32,7 +35,7 @@ def _encoded(transducer: Transducer, texts: pa.Array) -> pa.ListArray:
 
 def _decoded(transducer: Transducer, id_lists: pa.ListArray) -> list[str]:
     rows = (ids.values.drop_null().to_numpy() if ids.is_valid else [] for ids in id_lists)
-    return ["".join(transducer.decode(chunk.tolist() for chunk in _in_chunks(ids))) for ids in rows]
+    return ["".join(transducer.decode(_in_chunks(ids))) for ids in rows]
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:

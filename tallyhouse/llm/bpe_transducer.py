@@ -10,12 +10,15 @@ import json
 import re
 import sys
 from array import array
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby, islice, pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Regex, normalizers
 
 # How byte-level tokenizers cut a text into pieces before merging; L, N and S are letters, numbers and white space.
@@ -91,9 +94,26 @@ class Transducer:
         self.lookahead = sufficient_lookahead((self._bytes_of[a], self._bytes_of[b]) for a, b in self._ranks)
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._bytes_of.update({number: content.encode() for content, number in self._specials.items()})
+        # The empty spelling at the end stands for every id beyond the vocabulary.
+        self._spellings = pa.array([self._bytes_of.get(number, b"") for number in range(max(self._bytes_of) + 2)])
+        by_rank = sorted(self._ranks, key=self._ranks.get)
+        self._pair_keys = pa.array([left << 32 | right for left, right in by_rank], pa.int64())
+        self._pair_tokens = np.array([self._merged[self._ranks[pair]] for pair in by_rank], np.int32)
         self._basic_pattern, self._full_pattern = _piece_patterns()
         self._cache: dict[str, bytes] = {}
 
+    def expect(self, words: str) -> None:
+        """Fill the bounded cache with the pieces of words that are about to be encoded; the ids don't depend on it.
+
+        Merging many pieces side by side takes a fraction of the time that it takes to merge each as it comes.
+        """
+        pieces = set(self._pieces(words))
+        if len(self._cache) + len(unseen := pieces.difference(self._cache)) > _CACHED_PIECES:
+            self._cache.clear()
+            unseen = pieces
+        short = (piece for piece in unseen if len(piece) <= _CACHED_PIECE_LENGTH)
+        self._cache.update(self._merge_together(islice(short, _CACHED_PIECES)))
+
     def encode(self, chunks: Iterable[str]) -> Iterator[array]:
         """The ids of a text that arrives in chunks, each as soon as no further text can change it."""
         unsettled, open_piece = "", b""
@@ -118,7 +138,8 @@ class Transducer:
         """
         unfinished = b""
         for ids in chunks:
-            data = unfinished + b"".join(filter(None, map(self._bytes_of.get, ids)))
+            places = np.minimum(np.asarray(ids, np.int64).view(np.uint64), len(self._spellings) - 1)
+            data = unfinished + self._spellings.take(places).buffers()[2].to_pybytes()
             text, used = codecs.utf_8_decode(data, "replace", False)
             unfinished = data[used:]
             yield text
@@ -141,10 +162,12 @@ class Transducer:
             yield text[done:decided], [] if following is None else None
             held = text[max(done, decided) :]
 
+    def _pieces(self, text: str) -> list[str]:
+        return (self._full_pattern if _BEYOND_BASIC_PLANE.search(text) else self._basic_pattern).findall(text)
+
     def _settled_pieces(self, text: str, final: bool) -> tuple[list[str], str, str]:
         """The whole pieces of a text, the sure start of a piece that goes on, and the characters left to cut again."""
-        pattern = self._full_pattern if _BEYOND_BASIC_PLANE.search(text) else self._basic_pattern
-        pieces = pattern.findall(text)
+        pieces = self._pieces(text)
         if final or not pieces:
             return pieces, "", ""
         last = pieces.pop()
@@ -192,3 +215,29 @@ class Transducer:
             if (rank := rank_of((token, tokens[right]))) is not None:
                 heappush(due, (rank, place))
         return [token for token in tokens if token is not None]
+
+    def _merge_together(self, pieces: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each piece with the packed ids of :meth:`_merge`.
+
+        Pieces with equally many tokens are the rows of a matrix. A step merges one pair in each row that has any, and
+        those rows join the pieces that were one byte shorter.
+        """
+        by_width = defaultdict(list)
+        for piece in pieces:
+            by_width[len(piece.encode())].append(piece)
+        id_of_byte, no_pair = np.array(self._id_of_byte, np.int32), len(self._pair_keys)
+        names, tokens = np.empty(0, object), np.empty(0, np.int32)
+        for width in range(max(by_width, default=0), 0, -1):
+            names = np.append(names, np.array(by_width[width], object))
+            data = np.frombuffer("".join(by_width[width]).encode(), np.uint8)
+            tokens = np.append(tokens, id_of_byte[data]).reshape(-1, width)
+            keys = tokens[:, :-1].astype(np.int64) << 32 | tokens[:, 1:]
+            ranks = np.full(tokens.shape, no_pair, np.int32)
+            ranks[:, :-1] = pc.index_in(keys.ravel(), self._pair_keys).fill_null(no_pair).to_numpy().reshape(keys.shape)
+            least = ranks.min(axis=1)
+            done = least == no_pair
+            yield from zip(names[done], tokens[done].view(f"V{tokens.itemsize * width}").ravel().tolist())
+            names, tokens = names[~done], tokens[~done].ravel()
+            places = np.arange(len(names)) * width + ranks[~done].argmin(axis=1)
+            tokens[places] = self._pair_tokens[least[~done]]
+            tokens = np.delete(tokens, places + 1)

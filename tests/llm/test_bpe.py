@@ -39,6 +39,13 @@ def test_any_text_in_any_chunks_gets_the_librarys_ids(library, transducer, text,
     assert "".join(transducer.decode(chunks(ids, size))) == text
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.text("aeilnst=-0é語", max_size=40) | st.text(max_size=6), max_size=30).map(" ".join))
+def test_expected_words_get_the_same_ids(library, transducer, text):
+    transducer.expect(text)
+    assert list(chain(*transducer.encode([text]))) == library.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(0, 255) | st.integers(50_000, 50_300), max_size=12), st.integers(1, 4))
 def test_any_ids_decode_as_in_the_library(library, transducer, ids, size):
