@@ -1,165 +1,194 @@
 """Language-model scoring with a probabilistic suffix tree (Ron, Singer and Tishby, "The Power of Amnesia", 1996).
 
-A text's tokens are its words with A-Z in lower case, and then one end token. The tree's root is the add-one
-distribution over the whole vocabulary, which is a table that grows with the corpus. Every other node is a context
-that holds a given share of all tokens, so these nodes are bounded in number and can be sent to every task.
+A text's tokens are its words with A-Z in lower case, and then one end token. A *gram* is a run of one text's tokens,
+joined by spaces: a context and the token after it. The tree's root is the add-one distribution over the whole
+vocabulary. It and the contexts and grams of each depth are tables that grow with the corpus.
 
-A *gram* is a context followed by a token. Grams of one length are numbered, and a gram's key is the number of its
-context and that of its last token in one integer.
+Tasks receive only a bit filter of fixed size and the commonest grams. Both save shuffling and change no result.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log, log10
+from functools import reduce
+from math import log, log10
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import add_columns, map_slices, offsets_of, split_words
-from tallyhouse.llm.frames import stored, workspace
+from tallyhouse.llm.batches import add_columns, map_slices, offsets_of, split_words, window_hashes
+from tallyhouse.llm.frames import stored
 
 # Words have no capitals A-Z, so none can equal this.
 END = "END"
 
-_TOKEN_BITS = 32
-
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How deep the tree may grow and on what evidence.
 
-    A context is examined if it holds ``min_context_share`` of the training tokens, and a next token gets a
-    probability of its own there if the gram holds ``min_gram_share``; both must occur ``min_count`` times. Each
-    depth thus has at most ``1 / min_gram_share`` grams. A context is retained if its divergence from its suffix
-    saves ``penalty`` times what it takes to describe it: one pointer into the corpus, and its probabilities.
+    A next token gets a probability of its own after a context if it follows it ``min_count`` times. A context is
+    retained if its divergence from its suffix saves ``penalty`` times what it takes to describe it: one pointer into
+    the corpus, and its probabilities.
+
+    ``broadcast_share`` and ``filter_bytes`` affect only the cost. Grams with that share of the training tokens are
+    sent to every task and all others are joined; a larger filter keeps more unknown grams out of the shuffles.
     """
 
     max_depth: int = 4
-    min_context_share: float = 2e-5
-    min_gram_share: float = 1e-6
     min_count: int = 3
     penalty: float = 1.0
     discount: float = 0.75
+    broadcast_share: float = 1e-6
+    filter_bytes: int = 8 << 20
 
 
 @dataclass(frozen=True)
 class Level:
-    """The contexts of one length, and the grams that they begin."""
+    """The retained contexts of one length, and all grams of ``min_count`` that are one token longer."""
 
-    keys: np.ndarray
-    log_probabilities: np.ndarray
-    retained: np.ndarray
-    log_backoffs: np.ndarray
+    contexts: DataFrame
+    grams: DataFrame
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``vocabulary`` has every ``(token, count)``; ``common`` has those that can be part of a gram."""
+    """``weights`` has ``(gram, length, count, gain)`` for every token and for each longer gram that affects a score.
+
+    A text's log10 probability is that under the root plus the gains of all grams in it.
+    """
 
-    vocabulary: DataFrame
-    common: pa.Table
+    weights: DataFrame
     n_tokens: int
     n_distinct: int
     levels: list[Level]
+    settings: TreeSettings
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("")), END, " "))
 
 
-def _numbers(values: pa.Array | np.ndarray, known: pa.ChunkedArray | np.ndarray) -> np.ndarray:
-    """Each value's place among the known ones, or -1."""
-    known = pa.array(known) if isinstance(known, np.ndarray) else known
-    return pc.index_in(values, value_set=known).fill_null(-1).to_numpy().astype(np.int64)
+def _hashes(tokens: pa.Array) -> np.ndarray:
+    coded = tokens.cast(pa.binary()).dictionary_encode()
+    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+    return distinct[coded.indices.to_numpy()]
+
+
+def _bits(hashes: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's 64-bit cell of a filter, and its mask there."""
+    cells, masks = (hashes >> np.uint64(6)) % np.uint64(n_cells), np.uint64(1) << (hashes & np.uint64(63))
+    return cells.view(np.int64), masks.view(np.int64)
 
 
-def _next_keys(grams: np.ndarray, tokens: np.ndarray, is_context: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Where a gram one token longer may end, and its key, given the number of the gram that ends at each place."""
-    places = np.flatnonzero((grams[:-1] >= 0) & (grams[1:] >= 0)) + 1
-    if is_context is not None:
-        places = places[is_context[grams[places - 1]]]
-    return places, grams[places - 1] << _TOKEN_BITS | tokens[places]
+def _gram_filter(grams: DataFrame, n_bytes: int) -> np.ndarray:
+    """A filter that all these grams pass, and some others too."""
+    n_cells = max(n_bytes // 8, 1)
 
+    def bits(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        tokens, offsets = split_words(part)
+        hashes, lengths = _hashes(tokens), np.diff(offsets)
+        by_length = [window_hashes(hashes, length)[offsets[:-1][lengths == length]] for length in np.unique(lengths)]
+        return _bits(np.concatenate(by_length), n_cells)
 
-def _grams_by_length(tokens: np.ndarray, level_keys: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """For each length from 1 on, the number of the gram that ends at each place, or -1."""
-    grams = tokens
-    yield grams
-    for keys in level_keys:
-        places, candidates = _next_keys(grams, tokens)
-        grams = np.full(len(tokens), -1)
-        grams[places] = _numbers(candidates, keys)
-        yield grams
+    marks = map_slices(grams.select("gram"), bits, "cell bigint, mask bigint")
+    used = marks.groupBy("cell").agg(F.bit_or("mask").alias("mask")).toArrow()
+    cells = np.zeros(n_cells, np.int64)
+    cells[used["cell"].to_numpy()] = used["mask"].to_numpy()
+    return cells
 
 
-def _frequent_grams(
-    sequences: DataFrame, levels: list[Level], is_context: np.ndarray, min_count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and corpus counts of the next level's grams. Only a gram with a frequent suffix can be frequent."""
-    level_keys = [level.keys for level in levels]
+def _passes(hashes: np.ndarray, length: int, gram_filter: np.ndarray) -> np.ndarray:
+    """Whether the run of ``length`` tokens from each place passes the filter."""
+    cells, masks = _bits(window_hashes(hashes, length), len(gram_filter))
+    return (gram_filter[cells] & masks) != 0
 
-    def count(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        tokens = np.frombuffer(b"".join(runs.to_pylist()), np.int32).astype(np.int64)
-        *_, grams = _grams_by_length(tokens, level_keys)
-        return np.unique(_next_keys(grams, tokens, is_context)[1], return_counts=True)
 
-    counts = map_slices(sequences, count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
-    frequent = stored(counts.where(F.col("count") >= min_count), "grams").toArrow().sort_by("key")
-    return frequent["key"].to_numpy(), frequent["count"].to_numpy()
+def _grams(tokens: pa.Array, offsets: np.ndarray, wanted: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
+    """The grams that start at the wanted places and stay within a text, and the number of each one's text."""
+    owners, starts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), np.flatnonzero(wanted)
+    starts = starts[owners[starts] == owners[starts + length - 1]]
+    return pc.binary_join_element_wise(*(tokens.take(starts + step) for step in range(length)), " "), owners[starts]
 
 
-def _divergence_savings(
-    contexts: np.ndarray, own: np.ndarray, inherited: np.ndarray, context_counts: np.ndarray
-) -> np.ndarray:
-    """Each context's count times the Kullback-Leibler divergence of its next tokens from those of its suffix.
+def _frequent_grams(texts: DataFrame, shorter: DataFrame, length: int, settings: TreeSettings) -> DataFrame:
+    """The grams of one length that occur ``min_count`` times. Their contexts and suffixes must be among ``shorter``."""
+    gram_filter = _gram_filter(shorter, settings.filter_bytes)
 
-    ``own`` and ``inherited`` are the grams' relative frequencies after both; all other tokens count as one.
+    def count(part: pa.Array) -> list[pa.Array]:
+        tokens, offsets = _tokens(part)
+        passes = _passes(_hashes(tokens), length - 1, gram_filter)
+        return _grams(tokens, offsets, passes[:-1] & passes[1:], length)[0].value_counts().flatten()
+
+    counts = map_slices(texts, count, "gram string, count bigint").groupBy("gram").agg(F.sum("count").alias("count"))
+    return counts.where(F.col("count") >= settings.min_count)
+
+
+def _retained_contexts(grams: DataFrame, n_tokens: int, settings: TreeSettings) -> DataFrame:
+    """The contexts that pass the divergence test, with the log10 factor for the tokens that they leave to their suffix.
+
+    A context saves its count times the Kullback-Leibler divergence of its next tokens from those of its suffix; all
+    tokens without a gram count as one.
     """
+    own = F.col("count") / F.col("context_count")
+    own_rest = 1 - F.sum("count") / F.col("context_count")
+    rests = [F.greatest(rest, F.lit(1e-12)) for rest in (own_rest, 1 - F.sum("suffix_frequency"))]
+    divergence = F.sum(own * F.log(own / F.col("suffix_frequency"))) + rests[0] * F.log(rests[0] / rests[1])
+    cost = settings.penalty * (1 + F.count("*") / 2) * log(n_tokens)
+    spare = own_rest + settings.discount * F.count("*") / F.col("context_count")
+    contexts = grams.groupBy("context", "context_count").agg(
+        (F.col("context_count") * divergence > cost).alias("retained"),
+        F.log10(spare / (1 - F.sum("inherited"))).alias("log_backoff"),
+    )
+    return contexts.where("retained").drop("retained")
 
-    def total(values: np.ndarray) -> np.ndarray:
-        return np.bincount(contexts, values, len(context_counts))
 
-    own_rest, inherited_rest = np.maximum(1 - total(own), 1e-12), np.maximum(1 - total(inherited), 1e-12)
-    return context_counts * (total(own * np.log(own / inherited)) + own_rest * np.log(own_rest / inherited_rest))
+def _smoothed(level: Level, discount: float) -> DataFrame:
+    """A retained context discounts its counts and shares the rest as its suffix does; any other one is its suffix."""
+    discounted = F.when(F.col("log_backoff").isNotNull(), (F.col("count") - discount) / F.col("context_count"))
+    return level.grams.join(level.contexts.drop("context_count"), "context", "left").withColumns(
+        {"frequency": F.col("count") / F.col("context_count"), "probability": F.coalesce(discounted, "inherited")}
+    )
 
 
 def _grow(
-    sequences: DataFrame, common: pa.Table, n_tokens: int, n_distinct: int, settings: TreeSettings
+    texts: DataFrame, vocabulary: DataFrame, n_tokens: int, n_distinct: int, settings: TreeSettings
 ) -> list[Level]:
-    """Count, test and smooth one depth after another; each depth is one pass over the token numbers."""
-    counts = common["count"].to_numpy()
-    frequencies, probabilities = counts / n_tokens, (counts + 1) / (n_tokens + n_distinct + 1)
-    last_tokens, end = np.arange(len(common)), pc.index(common["token"], END).as_py()
-    levels, suffixes = [], None
-    while len(levels) < settings.max_depth:
-        is_context = (counts >= settings.min_context_share * n_tokens) & (last_tokens != end)
-        keys, gram_counts = _frequent_grams(sequences, levels, is_context, _min_gram_count(n_tokens, settings))
-        if not len(keys):
-            break
-        contexts, last_tokens = np.divmod(keys, 1 << _TOKEN_BITS)
-        suffixes = _numbers(suffixes[contexts] << _TOKEN_BITS | last_tokens, levels[-1].keys) if levels else last_tokens
-
-        own_frequencies = gram_counts / counts[contexts]
-        savings = _divergence_savings(contexts, own_frequencies, frequencies[suffixes], counts)
-        parameters = np.bincount(contexts, minlength=len(counts))
-        retained = savings > settings.penalty * (1 + parameters / 2) * log(n_tokens)
-
-        # A retained context discounts its counts and shares the rest as its suffix does; any other one is its suffix.
-        inherited = probabilities[suffixes]
-        probabilities = np.where(retained[contexts], (gram_counts - settings.discount) / counts[contexts], inherited)
-        spare, inherited_spare = (1 - np.bincount(contexts, used, len(counts)) for used in (probabilities, inherited))
-        levels.append(Level(keys, np.log10(probabilities), retained, np.log10(spare / inherited_spare)))
-        counts, frequencies = gram_counts, own_frequencies
-    while levels and not levels[-1].retained.any():
+    """Count, test and smooth one depth after another; each depth is one pass over the texts."""
+    grams = vocabulary.where(F.col("count") >= settings.min_count)
+    smoothed = grams.withColumns(
+        {"frequency": F.col("count") / n_tokens, "probability": (F.col("count") + 1) / (n_tokens + n_distinct + 1)}
+    )
+    levels = []
+    while len(levels) < settings.max_depth and not grams.isEmpty():
+        depth = len(levels) + 1
+        parts = {"context": F.substring_index("gram", " ", depth), "suffix": F.substring_index("gram", " ", -depth)}
+        contexts = grams.select("gram", "count").toDF("context", "context_count")
+        suffixes = smoothed.select("gram", "frequency", "probability").toDF("suffix", "suffix_frequency", "inherited")
+        counted = _frequent_grams(texts, grams, depth + 1, settings).withColumns(parts)
+        grams = stored(counted.join(suffixes, "suffix").drop("suffix").join(contexts, "context"), "grams")
+        levels.append(Level(stored(_retained_contexts(grams, n_tokens, settings), "contexts"), grams))
+        smoothed = _smoothed(levels[-1], settings.discount)
+    while levels and levels[-1].contexts.isEmpty():
         levels.pop()
     return levels
 
 
-def _min_gram_count(n_tokens: int, settings: TreeSettings) -> int:
-    return max(settings.min_count, ceil(settings.min_gram_share * n_tokens))
+def _weights(vocabulary: DataFrame, levels: list[Level], discount: float) -> DataFrame:
+    """Gains that add up, over a token's contexts, to its log10 probability in the longest retained one less the root's.
+
+    A retained context gives its backoff to whatever follows it. Each of its grams takes that back, and replaces the
+    suffix's probability by its own.
+    """
+    own_gain = F.log10(F.col("probability") / F.col("inherited")) - F.col("log_backoff")
+    parts = [vocabulary.select("gram", F.lit(1).alias("length"), "count", F.lit(0.0).alias("gain"))]
+    for depth, level in enumerate(levels, 1):
+        own = _smoothed(level, discount).where(F.col("log_backoff").isNotNull())
+        parts.append(level.contexts.select("context", F.lit(depth), "context_count", "log_backoff"))
+        parts.append(own.select("gram", F.lit(depth + 1), "count", own_gain))
+    return reduce(DataFrame.union, parts).groupBy("gram", "length", "count").agg(F.sum("gain").alias("gain"))
 
 
 def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -168,34 +197,12 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     Without any row the model knows nothing, and gives every text the score 0.
     """
     texts = docs.select("text")
-    partial = map_slices(texts, lambda part: _tokens(part)[0].value_counts().flatten(), "token string, count bigint")
-    vocabulary = stored(partial.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
+    partial = map_slices(texts, lambda part: _tokens(part)[0].value_counts().flatten(), "gram string, count bigint")
+    vocabulary = stored(partial.groupBy("gram").agg(F.sum("count").alias("count")), "vocabulary")
     n_tokens, n_distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = vocabulary.where(F.col("count") >= _min_gram_count(n_tokens, settings)).toArrow()
-    common = common.sort_by([("count", "descending"), ("token", "ascending")])
-
-    def token_numbers(part: pa.Array) -> list[list[bytes]]:
-        tokens, offsets = _tokens(part)
-        return [[run.tobytes() for run in np.split(_numbers(tokens, common["token"]).astype(np.int32), offsets[1:-1])]]
-
-    with workspace(docs.sparkSession):
-        sequences = stored(map_slices(texts, token_numbers, "numbers binary"), "token-numbers")
-        levels = _grow(sequences, common, n_tokens, n_distinct, settings)
-    return SuffixTree(vocabulary, common, n_tokens, n_distinct, levels)
-
-
-def _context_gains(tokens: np.ndarray, log_roots: np.ndarray, levels: list[Level]) -> np.ndarray:
-    """For each token, its log10 probability in the longest retained context before it, less that in the root."""
-    gains = np.zeros(len(tokens))
-    by_length = _grams_by_length(tokens, [level.keys for level in levels])
-    shorter = next(by_length)
-    for level, grams in zip(levels, by_length):
-        places = np.flatnonzero((shorter[:-1] >= 0) & level.retained[shorter[:-1]]) + 1
-        gains[places] += level.log_backoffs[shorter[places - 1]]
-        own = places[grams[places] >= 0]
-        gains[own] = level.log_probabilities[grams[own]] - log_roots[tokens[own]]
-        shorter = grams
-    return gains
+    levels = _grow(texts, vocabulary, n_tokens, n_distinct, settings)
+    weights = stored(_weights(vocabulary, levels, settings.discount), "weights")
+    return SuffixTree(weights, n_tokens, n_distinct, levels, settings)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -205,35 +212,50 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     unseen tokens share one count. A null or empty text is just the end token. Rows are scored one by one, whether
     or not their ids are null or repeated.
 
-    Common tokens are scored where the text is read. Only the rare ones, which no key can dominate, are shuffled to
-    the vocabulary.
+    Common grams are scored where the text is read. Only the rare ones, which no key can dominate, are shuffled to
+    the tree's weights.
     """
-    common_tokens, levels = tree.common["token"], tree.levels
-    log_total = log10(tree.n_tokens + tree.n_distinct + 1)
-    log_counts = np.log10(np.append(tree.common["count"].to_numpy(), 0) + 1)
+    is_common = F.col("count") >= tree.settings.broadcast_share * tree.n_tokens
+    is_token = F.col("length") == 1
+    weights = tree.weights.withColumn("log_count", F.when(is_token, F.log10(F.col("count") + 1)).otherwise(0.0))
+    common = weights.where(is_common).toArrow()
+    by_length = [common.filter(pc.field("length") == length) for length in range(1, len(tree.levels) + 2)]
+    gram_filter = _gram_filter(weights.where(~is_token), tree.settings.filter_bytes)
 
     def score_common(texts: pa.Array) -> list:
         tokens, offsets = _tokens(texts)
-        numbers = _numbers(tokens, common_tokens)
-        gains = _context_gains(numbers, log_counts - log_total, levels)
-        rare = pa.ListArray.from_arrays(offsets_of(numbers < 0)[offsets].astype(np.int32), tokens.filter(numbers < 0))
-        return [np.diff(offsets), *(np.add.reduceat(logs, offsets[:-1]) for logs in (log_counts[numbers], gains)), rare]
-
-    schema = "n_tokens bigint, log_counts double, gain double, rare array<string>"
+        hashes, sizes = _hashes(tokens), np.diff(offsets)
+        totals, rare, rare_owners = {name: np.zeros(len(texts)) for name in ("log_count", "gain")}, [], []
+        grams, owners = tokens, np.repeat(np.arange(len(texts)), sizes)
+        for length, known in enumerate(by_length, 1):
+            if length > 1:
+                grams, owners = _grams(tokens, offsets, _passes(hashes, length, gram_filter), length)
+            places = pc.index_in(grams, value_set=known["gram"]).fill_null(-1).to_numpy()
+            for name, total in totals.items():
+                total += np.bincount(owners, np.append(known[name].to_numpy(), 0)[places], len(texts))
+            rare.append(grams.filter(places < 0))
+            rare_owners.append(owners[places < 0])
+        n_rare = [np.bincount(part, minlength=len(texts)) for part in rare_owners]
+        by_text = pa.concat_arrays(rare).take(np.argsort(np.concatenate(rare_owners), kind="stable"))
+        rare_lists = pa.ListArray.from_arrays(offsets_of(sum(n_rare)).astype(np.int32), by_text)
+        return [sizes, sizes - n_rare[0], *totals.values(), rare_lists]
+
+    schema = "n_tokens bigint, n_common bigint, log_counts double, gain double, rare array<string>"
     partial = add_columns(docs.select("doc_id", "text"), ["text"], score_common, schema, drop=["text"])
     partial = stored(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     rare_totals = (
-        partial.select("row", F.explode("rare").alias("token"))
-        .join(tree.vocabulary, "token")
+        partial.select("row", F.explode("rare").alias("gram"))
+        .join(weights, "gram")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
+        .agg(F.count_if(is_token), F.sum("log_count"), F.sum("gain"))
+        .toDF("row", "rare_known", "rare_log_counts", "rare_gain")
     )
+    log_total = log10(tree.n_tokens + tree.n_distinct + 1)
     base_score = F.col("log_counts") + F.zeroifnull("rare_log_counts") - F.col("n_tokens") * log_total
-    counted = partial.withColumn("n_common", F.col("n_tokens") - F.size("rare"))
-    return counted.join(rare_totals, "row", "left").select(
+    return partial.join(rare_totals, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_common") + F.zeroifnull("rare_known")).alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+        (base_score + F.col("gain") + F.zeroifnull("rare_gain")).alias("score"),
     )

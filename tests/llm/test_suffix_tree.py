@@ -12,7 +12,7 @@ from tallyhouse.llm.suffix_tree import END, TreeSettings, score_texts, train_suf
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, sql_rows, with_clashes
 
-SETTINGS = TreeSettings(min_context_share=2e-3)
+SETTINGS = TreeSettings()
 PHRASES = ["a b c d e", "x b c d f", "g", "h", "b g", "c h i", "i"]
 
 
@@ -38,8 +38,7 @@ def brute_force_scorer(texts: list[str]):
         shares = [(own[token] / own.total(), parent[token] / parent.total()) for token in tokens]
         shares.append((1 - sum(p for p, _ in shares), 1 - sum(q for _, q in shares)))
         saving = own.total() * sum(p * log(p / q) for p, q in shares if p > 1e-9)
-        is_frequent = own.total() >= SETTINGS.min_context_share * total
-        return tokens if is_frequent and saving > (1 + len(tokens) / 2) * log(total) else []
+        return tokens if saving > (1 + len(tokens) / 2) * log(total) else []
 
     def probability(context: tuple, token: str) -> float:
         if not context:
@@ -73,6 +72,22 @@ def test_contexts_predict_held_out_texts_far_better_than_the_root(held_out_score
     assert sum(row["score"] for row in held_out_scores) > 0.6 * sum(row["base_score"] for row in held_out_scores)
 
 
+def test_a_rare_phrase_is_learned_however_large_the_corpus(spark):
+    filler = spark.range(3200).selectExpr("repeat('a ', 1000) AS text")
+    phrases = documents(spark, enumerate(["p q r"] * 3))
+    row = score_texts(phrases, train_suffix_tree(filler.union(phrases.select("text")))).first()
+    total, learned = 3200 * 1001 + 3 * 4 + 5 + 1, (3 - SETTINGS.discount) / 3
+    # The end token is too common for 'r' to pass the divergence test, so the root predicts it, as it does 'p'.
+    assert row.score == pytest.approx(log10((3 + 1) / total * learned**2 * (3203 + 1) / total))
+
+
+def test_joined_grams_and_a_full_filter_give_the_same_scores(spark, held_out_scores):
+    settings = TreeSettings(broadcast_share=0.05, filter_bytes=8)
+    tree = train_suffix_tree(documents(spark, enumerate(phrase_texts(1, 600))), settings)
+    rows = rows_of(score_texts(documents(spark, enumerate(phrase_texts(2, 100))), tree).orderBy("doc_id"))
+    assert rows == list(map(pytest.approx, held_out_scores))
+
+
 def test_independent_words_retain_no_context(spark):
     draw = random.Random(3)
     texts = [" ".join(draw.choices("abcdefgh", k=200)) for _ in range(100)]
