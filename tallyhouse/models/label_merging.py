@@ -16,7 +16,7 @@ from tallyhouse.elections.staging import seated_rows
 from tallyhouse.functions.text import fold_text, known_value, trim_spaces
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.edit_distance import similar_texts
-from tallyhouse.operators.groups import attach, with_group_totals
+from tallyhouse.operators.groups import with_group_totals
 from tallyhouse.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -24,8 +24,6 @@ log = logging.getLogger(__name__)
 _EM_STEPS = 100
 # Careers count as near in time if at most this many years lie between them.
 _NEAR_YEARS = 8
-# A spelling is selective while at most so many labels of a state, or of all states, fold to it.
-_SELECTIVE = 64
 
 
 def _careers(labels: DataFrame, tables: DataFrame) -> DataFrame:
@@ -61,16 +59,9 @@ def _alike_spellings(careers: DataFrame) -> DataFrame:
 
 
 def _proposed_pairs(careers: DataFrame) -> DataFrame:
-    """Each label ``a`` with the labels ``b`` of each alike spelling, in its own state and overall.
-
-    Where a spelling isn't selective, its labels meet through the leading one instead of in all pairs.
-    """
-    scope = F.explode(F.array_distinct(F.array("state", F.lit(None)))).alias("scope")
-    scoped = careers.select("folded", scope, F.struct("*").alias("a"), _prominence().alias("prominence"))
-    grouped = with_group_totals(scoped, ["folded", "scope"], labels=F.count("*"), leader=F.min("prominence"))
-    partners = grouped.where((F.col("labels") <= _SELECTIVE) | (F.col("prominence") == F.col("leader")))
-    partners = partners.select(F.col("folded").alias("alike"), "scope", F.col("a").alias("b"))
-    pairs = attach(scoped.join(_alike_spellings(careers), "folded"), partners, ["alike", "scope"])
+    """Each label ``a`` with all labels ``b`` of each alike spelling."""
+    labels = careers.select("folded", F.struct("*").alias("a"))
+    pairs = labels.join(_alike_spellings(careers), "folded").join(labels.toDF("alike", "b"), "alike")
     return pairs.where((F.col("a.name") != F.col("b.name")) & (F.col("alike") != ""))
 
 

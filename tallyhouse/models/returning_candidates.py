@@ -1,10 +1,9 @@
 """Recognizing returning candidates in files that come without voter numbers.
 
 A candidacy is looked up under every telling combination of its name, birth date, ballot name and state. A lookup
-gives every voter number that appeared under that combination in an earlier year. A combination that very many
-persons share tells little, so it gives only the last of them; whoever shares one more detail is found under that
-longer combination. The bearers of a common name are thus never all paired with one another. A logistic regression,
-trained on the same lookups for earlier years, then rates each proposal on all details.
+gives every voter number that appeared under that combination in an earlier year. A logistic regression, trained on
+the same lookups for earlier years, then rates each proposal on all details. Any holder may be the right one, so
+the proposals of a combination grow with the square of the persons who share it.
 """
 
 import logging
@@ -18,7 +17,7 @@ from tallyhouse.elections.results import CANDIDACY
 from tallyhouse.functions.numbers import share_of
 from tallyhouse.functions.text import fold_text, known_value, non_empty
 from tallyhouse.models.fitting import Prediction, fit_logistic, in_latest_year, with_probability
-from tallyhouse.operators.groups import attach, with_group_totals
+from tallyhouse.operators.groups import attach
 from tallyhouse.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -27,8 +26,6 @@ _MARKS = ("name", "born", "ballot_name", "sg_uf")
 _TRAITS = ("ds_genero", "ds_grau_instrucao", "ds_ocupacao", "sg_partido")
 _LOOKUPS = [("name",), *(marks for size in (2, 3, 4) for marks in combinations(_MARKS, size))]
 _REGULARIZATION = 0.002
-# A combination is selective while at most so many numbered candidacies have it.
-_SELECTIVE = 64
 
 
 def _candidacies(candidate_records: DataFrame) -> DataFrame:
@@ -54,18 +51,13 @@ def _proposals(candidacies: DataFrame) -> DataFrame:
 
     keys = F.explode(F.array_compact(F.array(*map(lookup_key, _LOOKUPS))))
     lookups = candidacies.select(*CANDIDACY, "nr_titulo", keys.alias("key"))
-    holder = F.max(F.when(F.col("nr_titulo").isNotNull(), F.col("sq_candidato")))
-    numbered = F.when(holder.isNotNull(), F.struct("ano_eleicao", holder.alias("sq_candidato")))
-    before = Window.partitionBy("key").orderBy("ano_eleicao").rowsBetween(Window.unboundedPreceding, -1)
-    last_holders = lookups.groupBy("key", "ano_eleicao").agg(F.max(numbered).over(before).alias("old_id")).dropna()
-    holders = with_group_totals(lookups.dropna(subset="nr_titulo"), ["key"], holders=F.count("*"))
-    few = holders.where(F.col("holders") <= _SELECTIVE)
+    holders = lookups.dropna(subset="nr_titulo")
     # A person is proposed by their latest earlier candidacy, which lasts until their next one under the same key.
     next_year = F.lead("ano_eleicao").over(Window.partitionBy("key", "nr_titulo").orderBy(*CANDIDACY))
-    spells = few.select("key", F.struct(*CANDIDACY).alias("old_id"), next_year.alias("until"))
+    spells = holders.select("key", F.struct(*CANDIDACY).alias("old_id"), next_year.alias("until"))
     year, pair = F.col("ano_eleicao"), [F.struct(*CANDIDACY).alias("new_id"), "old_id"]
     in_spell = lookups.join(spells, "key").where((F.col("old_id.ano_eleicao") < year) & (year <= F.nvl("until", year)))
-    pairs = in_spell.select(pair).union(lookups.join(last_holders, ["key", "ano_eleicao"]).select(pair))
+    pairs = in_spell.select(pair)
     details = candidacies.select(F.struct(*CANDIDACY), F.struct("*"))
     return pairs.distinct().join(details.toDF("new_id", "new"), "new_id").join(details.toDF("old_id", "old"), "old_id")
 

@@ -1,7 +1,7 @@
 """The fitted models: their accuracy on the held-out year, and that nothing from that year leaks into them."""
 
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, permutations, product
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from tallyhouse.models.incumbency import incumbency_effect
+from tallyhouse.models.label_merging import _proposed_pairs
 from tallyhouse.models.municipality_types import cluster_municipalities
 from tallyhouse.models.returning_candidates import match_returning
 from tallyhouse.models.share_forecast import forecast_shares
@@ -127,6 +128,29 @@ def test_the_right_one_of_two_earlier_namesakes_is_found(spark, sample_dir, tabl
     assert match_returning(records, min_score=0).rows.where("sq_candidato = -3").first().matched_titulo == -2
 
 
+@pytest.mark.parametrize("holders, own_number", [(100, None), (64, -40)])
+def test_the_right_one_of_many_earlier_namesakes_is_found(spark, sample_dir, table, holders, own_number):
+    # The persons and their voter numbers are made up for the test.
+    def namesake(number: int, trait: str) -> dict:
+        details = dict.fromkeys(["ds_genero", "ds_grau_instrucao", "ds_ocupacao", "sg_partido"], trait)
+        known = {"nr_titulo": -number, "nm_candidato": "MADE UP NAME", "sg_uf": "ZZ"}
+        return {"sq_candidato": -number, "ano_eleicao": 2022, **known, **details}
+
+    earlier = [namesake(number, "B" if number == 40 else "A") for number in range(1, holders + 1)]
+    returning = namesake(999, "B") | {"ano_eleicao": LATEST, "nr_titulo": own_number, "sg_partido": "C"}
+    added = table("candidate_records", [*earlier, returning])
+    records = read_table(spark, sample_dir("sf0.001"), "candidate_records").union(added)
+    assert match_returning(records, min_score=0).rows.where("sq_candidato = -999").first().matched_titulo == -40
+
+
+def test_all_labels_of_a_crowded_spelling_are_compared(spark):
+    # The 128 spellings of one name are made up for the test.
+    names = list(map("".join, product(*zip("someone", "SOMEONE"))))
+    schema = "name string, folded string, state string, party string, offices map<int,string>"
+    careers = spark.createDataFrame([(name, "someone", "ZZ", "A", {2022: "SENADOR"}) for name in names], schema)
+    assert set(map(tuple, _proposed_pairs(careers).select("a.name", "b.name").collect())) == set(permutations(names, 2))
+
+
 def test_a_saved_win_model_scores_without_its_training_rows(spark, sample_dir, tmp_path):
     records = read_table(spark, sample_dir("sf0.001"), "candidate_records")
     predicted = predict_wins(records, str(tmp_path / "model")).rows
