@@ -59,13 +59,14 @@ def is_packed(folder: str) -> bool:
     return folder.rstrip("/").endswith(".parquet")
 
 
-def _locate(location: str) -> tuple[FileSystem, str]:
+def locate(location: str) -> tuple[FileSystem, str]:
+    """Inside a task: the file system of a qualified location, and the path within it."""
     return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def _directory_entries(root: str, directory: str) -> Iterator[tuple]:
     """What lies directly in a directory. A subdirectory's path ends in '/'."""
-    file_system, path = _locate(root + directory)
+    file_system, path = locate(root + directory)
     for entry in file_system.get_file_info(FileSelector(path)):
         if entry.type == FileType.Directory:
             yield f"{directory}{entry.base_name}/", None, None
@@ -120,7 +121,7 @@ class _StoredFile(io.RawIOBase):
     def __init__(self, location: str):
         self._location, self._file, self._position = location, None, 0
         with _blaming_storage(location):
-            file_system, path = _locate(location)
+            file_system, path = locate(location)
             self._file = file_system.open_input_file(path)
             self._size = self._file.size()
 
@@ -158,7 +159,7 @@ def open_file(content: bytes | None, location: str | None) -> BinaryIO:
 def copy_to_storage(source: BinaryIO, location: str) -> None:
     """Inside a task: write a stream as a new file at a qualified location. The stream's own errors pass through."""
     with _blaming_storage(location):
-        file_system, path = _locate(location)
+        file_system, path = locate(location)
         file_system.create_dir(path.rpartition("/")[0])
         target = file_system.open_output_stream(path, compression=None)
     try:
