@@ -19,16 +19,13 @@ _WORKSPACE: ContextVar[str | None] = ContextVar("workspace", default=None)
 def stored(rows: DataFrame, purpose: str, **write_options) -> DataFrame:
     """Compute rows once into a shared scratch table, which survives lost executors, and read them from there.
 
-    The shuffle files that led to the table are never read again, so Spark is told to free them at once.
+    The shuffle files that led to the table are never read again, so the session is told to free those of each finished
+    query from now on. That changes no result.
     """
     spark = rows.sparkSession
     folder = _WORKSPACE.get() or scratch_folder(spark, "corpus")
-    earlier = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        return store(rows, f"{folder}/{purpose}-{uuid4().hex}", compression="zstd", **write_options)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, earlier)
+    return store(rows, f"{folder}/{purpose}-{uuid4().hex}", compression="zstd", **write_options)
 
 
 @contextmanager
