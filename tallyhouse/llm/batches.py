@@ -72,6 +72,14 @@ def offsets_of(sizes: np.ndarray | Sequence[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of small whole numbers. Sorting them with their places in the low bits is much faster."""
+    bits = len(keys).bit_length()
+    packed = np.left_shift(keys, bits, dtype=np.int64) | np.arange(len(keys))
+    packed.sort()
+    return packed & ((1 << bits) - 1)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in one array, and the offsets of each text's words in it."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))
