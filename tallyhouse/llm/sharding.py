@@ -6,6 +6,7 @@ consecutive keys: whole ranges, and the right part of the range at either end.
 """
 
 import json
+from collections.abc import Container
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -15,11 +16,10 @@ from tallyhouse.functions.text import or_empty
 from tallyhouse.llm.frames import stored, unused_name
 
 RANGE_BYTES = 1 << 30
+WHOLE_GROUP_SHARE = 0.05
 
 _RANGES_PER_SHARD = 16
 _SAMPLES_PER_RANGE = 32
-# Equal texts stay together while they fill no more than this part of a shard.
-_WHOLE_GROUP_SHARE = 0.05
 _LEAST_HASH = -(1 << 63)
 
 Key = tuple[int, int]
@@ -64,15 +64,13 @@ def _sampled_splitters(records: DataFrame, target: float, attempt: int) -> set[K
     return set(map(tuple, sample.withColumn("chosen", is_quantile).where("chosen").select("key.*").collect()))
 
 
-def plan_ranges(records: DataFrame, target: float, whole_bytes: float) -> tuple[list[Key], list[Row]]:
+def plan_ranges(records: DataFrame, target: float, divisible: Container[int]) -> tuple[list[Key], list[Row]]:
     """Splitters for ``(key, size)`` records, and the loads of the ranges between them.
 
     A range is overfull if it holds twice the target besides its largest record. Such ranges are sampled again and
     subdivided until there is none, or until nothing is left to cut but repeats of one key and groups of equal texts
-    with at most ``whole_bytes``.
+    whose hash isn't among the ``divisible`` ones.
     """
-    groups = records.groupBy("key.text").agg(F.sum("size").alias("bytes"))
-    divisible = {text for text, _ in groups.where(F.col("bytes") > whole_bytes).collect()}
 
     def draw(ranged: DataFrame, attempt: int) -> set[Key]:
         sampled = _sampled_splitters(ranged, target, attempt)
@@ -89,14 +87,23 @@ def plan_ranges(records: DataFrame, target: float, whole_bytes: float) -> tuple[
         splitters |= found
 
 
-def assign_shards(docs: DataFrame, shards: int, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def _texts_where(records: DataFrame, condition: Column) -> set[int]:
+    """The hashes of the texts whose records together meet a condition."""
+    return {text for text, _ in records.groupBy("key.text").agg(condition.alias("met")).where("met").collect()}
+
+
+def assign_shards(
+    docs: DataFrame, shards: int, range_bytes: int = RANGE_BYTES, whole_group_share: float = WHOLE_GROUP_SHARE
+) -> DataFrame:
     """Add ``size`` (the text's UTF-8 bytes plus 1), ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard).
 
     A record goes to the shard in which its middle byte falls, so a shard misses its fair share by no more than one
-    record or one group of equal texts. Such a group stays whole unless it exceeds a twentieth of a shard or
-    ``range_bytes``. With few records, some shards stay empty. A null text is an empty one and a null id a key like any
-    other. Repeated rows get slots of their own, in one task. The result doesn't depend on the order or the partitions
-    of the input. Result columns replace their namesakes.
+    record or one group of equal texts. Such a group stays whole unless it exceeds ``whole_group_share`` of a shard or
+    ``range_bytes``, and ``group_split`` marks the rows of those that do lie in several shards.
+
+    With few records, some shards stay empty. A null text is an empty one and a null id a key like any other. Repeated
+    rows get slots of their own, in one task. The result doesn't depend on the order or the partitions of the input.
+    Result columns replace their namesakes.
 
     One task sorts a range of about ``range_bytes``; one splitter and one load per range are collected.
     """
@@ -104,8 +111,8 @@ def assign_shards(docs: DataFrame, shards: int, range_bytes: int = RANGE_BYTES)
         raise ValueError("There must be at least one shard.")
     records = stored(docs.select(_key().alias("key"), _size().alias("size")), "shard-keys")
     share = (records.agg(F.sum("size")).first()[0] or 1) / shards
-    whole_bytes = min(range_bytes, share * _WHOLE_GROUP_SHARE)
-    splitters, loads = plan_ranges(records, min(range_bytes, share / _RANGES_PER_SHARD), whole_bytes)
+    divisible = _texts_where(records, F.sum("size") > min(range_bytes, share * whole_group_share))
+    splitters, loads = plan_ranges(records, min(range_bytes, share / _RANGES_PER_SHARD), divisible)
 
     def before_ranges(measure: str) -> Column:
         of_range = {load["range"]: load[measure] for load in loads}
@@ -120,17 +127,20 @@ def assign_shards(docs: DataFrame, shards: int, range_bytes: int = RANGE_BYTES)
         group_bytes = F.sum("size").over(by_text.rangeBetween(Window.currentRow, Window.currentRow))
         group_middle = F.sum("size").over(by_text) - group_bytes / 2
         own_middle = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
-        middle = F.when(group_bytes <= whole_bytes, group_middle).otherwise(own_middle)
+        middle = F.when(F.col(key)["text"].isin(divisible), own_middle).otherwise(group_middle)
         shard = F.floor((before_ranges("bytes")[F.col(part)] + middle) / share).cast("int")
         number = before_ranges("rows")[F.col(part)] + F.row_number().over(in_order)
         return rows.withColumns({"shard": shard, "slot": number}).drop(key, part)
 
-    firsts = dict(placed(records, F.col("key")).groupBy("shard").agg(F.min("slot")).collect())
+    trial = stored(placed(records, F.col("key")), "shard-places")
+    firsts = dict(trial.groupBy("shard").agg(F.min("slot")).collect())
+    is_split = _key()["text"].isin(_texts_where(trial, F.min("shard") < F.max("shard")))
     first_number = _constant_array([firsts.get(shard, 0) for shard in range(shards)], "bigint")[F.col("shard")]
-    return placed(docs.withColumn("size", _size()), _key()).withColumn("slot", F.col("slot") - first_number)
+    sized = docs.withColumns({"size": _size(), "group_split": is_split})
+    return placed(sized, _key()).withColumn("slot", F.col("slot") - first_number)
 
 
-def write_shards(docs: DataFrame, path: str, shards: int, range_bytes: int = RANGE_BYTES) -> None:
+def write_shards(docs: DataFrame, path: str, shards: int, **limits) -> None:
     """Write the documents as a new Parquet table with a folder per shard, each of whose files is in slot order."""
-    assigned = assign_shards(docs, shards, range_bytes)
+    assigned = assign_shards(docs, shards, **limits)
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

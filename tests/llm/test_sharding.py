@@ -4,6 +4,8 @@ import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries, sharding
@@ -41,6 +43,27 @@ def test_a_hot_text_is_split_while_small_groups_stay_whole_in_any_row_order(spar
     assert_same_rows(assign_shards(docs.repartition(5), 7), rows)
 
 
+@pytest.mark.parametrize("whole_group_share", [0.05, 9])
+def test_places_equal_those_of_one_sorted_list(spark, whole_group_share):
+    def key(row: tuple[int, str]) -> list[int]:
+        hashed = (xxhash.xxh64_digest(part, 42) for part in (row[1].encode(), row[0].to_bytes(8, "little")))
+        return [int.from_bytes(digest, signed=True) for digest in hashed]
+
+    rows = [(n, prose(0, 20) if n % 3 == 0 else prose(n // 6 + 1, n // 6 % 40)) for n in range(3_000)]
+    copies, share = Counter(text for _, text in rows), sum(len(text) + 1 for _, text in rows) / 7
+    expected, filled, group_starts, homes, passed = [], Counter(), {}, defaultdict(set), 0
+    for doc_id, text in sorted(rows, key=key):
+        size, group_bytes = len(text) + 1, (len(text) + 1) * copies[text]
+        group_middle = group_starts.setdefault(text, passed) + group_bytes / 2
+        shard = int((group_middle if group_bytes <= whole_group_share * share else passed + size / 2) / share)
+        expected.append({"doc_id": doc_id, "text": text, "size": size, "shard": shard, "slot": filled[shard]})
+        homes[text].add(shard)
+        filled[shard] += 1
+        passed += size
+    assigned = assign_shards(documents(spark, rows), 7, whole_group_share=whole_group_share)
+    assert_same_rows(assigned, [row | {"group_split": len(homes[row["text"]]) > 1} for row in expected])
+
+
 def test_no_splitter_parts_a_small_group(spark):
     docs = documents(spark, [(number, prose(number % 700, 5)) for number in range(7_000)])
     assert assign_shards(docs, 30).select("text", "shard").distinct().count() == 700
@@ -51,7 +74,7 @@ def test_ranges_that_a_thin_sample_leaves_overfull_are_subdivided(spark, monkeyp
     key = F.struct(F.xxhash64("id").alias("text"), F.col("id"))
     records = spark.range(20_000).select(key.alias("key"), F.lit(1).cast("bigint").alias("size"))
     first_draw = sharding._sampled_splitters(records.withColumn("range", F.lit(0)), 200, attempt=0)
-    splitters, loads = plan_ranges(records, 200, whole_bytes=0)
+    splitters, loads = plan_ranges(records, 200, divisible=range(-(2**63), 2**63))
     assert first_draw < set(splitters)
     assert sum(load["rows"] for load in loads) == 20_000 and max(load["bytes"] for load in loads) <= 401
 
