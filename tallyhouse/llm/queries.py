@@ -14,11 +14,13 @@ from tallyhouse.functions.text import or_empty
 from tallyhouse.llm.bpe import round_trip
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.expressions import single_spaced
+from tallyhouse.llm.fill_in_middle import rearrange, restored
 from tallyhouse.llm.main_text import extract_main_text
 from tallyhouse.llm.near_dedup import group_near_duplicates
 from tallyhouse.llm.quality import judge_quality
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
+from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
 from tallyhouse.llm.suffix_tree import score_texts, train_suffix_tree
 from tallyhouse.llm.tables import read_table, read_texts
 from tallyhouse.llm.toxicity import score_toxicity, train_toxicity
@@ -137,6 +139,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
         "shard",
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
+        "group_split",
     )
 
 
@@ -145,3 +148,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~_held_out(4)))
     return score_toxicity(docs, model).select("doc_id", _held_out(4).alias("held_out"), "score", "predicted")
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes and spans each document loses to strings of 400 that occur twice, and a digest of the rest."""
+    return remove_repeated_bytes(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, and digests of that form and of the text rebuilt from it."""
+    return rearrange(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -20,6 +20,8 @@ OTHERS = [
     queries.page_main_texts,
     queries.near_duplicate_groups,
     queries.toxicity_scores,
+    queries.repeated_bytes_removed,
+    queries.infill_examples,
     corpus_pipeline.run,
 ]
 
