@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Callable, Collection
+from itertools import dropwhile
 
 from tallyhouse.llm.html_blocks import Block, Element
 
@@ -10,29 +11,50 @@ from tallyhouse.llm.html_blocks import Block, Element
 _SIDE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 _SIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
 _SIDE_NAMES = re.compile(
-    r"""(?<![a-z])(?:ads?|alert|aside|cta|foot|menu|nav|replies|reply|respond|responses|side|tags|toc)(?![a-z])
+    r"""(?<![a-z])(?:ads?|aside|cta|menu|nav|toc)(?![a-z])
     | (?<![a-z])ad(?:block|box|sense|slot|unit) | (?:main|side|site|sub|top)(?:menu|nav)
-    | advert | banner | breadcrumb | comment(?!ar) | consent | cookie | copyright | disclaimer | discussion | disqus
-    | footer | gdpr | masthead | modal | navbar | navigation | newsletter | notice | pagination | popup | promo
-    | related | share | sharing | sidebar | signup | social | sponsor | subscri | toolbar | topbar | widget""",
+    | advert | banner | breadcrumb | comment(?!ar) | consent | cookie | copyright | disclaimer | disqus | footer | gdpr
+    | masthead | modal | navbar | navigation | newsletter | notice | pagination | popup | promo | sidebar | signup
+    | sponsor | subscri | toolbar | topbar | widget""",
     re.VERBOSE,
 )
+# Words that as often name a topic, as in 'side-effects'. They count only in a name whose other words tell the layout.
+_TOPIC_WORDS = "alert|foot|related|replies|reply|respond|share|sharing|side|social|tags"
+_LAYOUT_WORDS = """area|article|bar|block|bottom|box|button|column|col|container|content|form|icon|inline|inner|item
+    |left|link|list|media|panel|post|right|section|stories|thread|tool|top|wrapper|wrap"""
+_FILLER = rf"(?:(?:{_LAYOUT_WORDS})(?:s(?![a-z]))?|[^a-z])*+"
+_WHOLE_SIDE_NAME = re.compile(
+    rf"{_FILLER}(?:(?:advertisement|{_SIDE_NAMES.pattern}|{_TOPIC_WORDS})(?:s(?![a-z]))?{_FILLER})++", re.VERBOSE
+)
+# Inside an article these name its sections, and elsewhere what readers wrote.
+_READERS_NAMES = re.compile("discussion|responses")
 # Class names that describe an article or its layout, and not the element that carries them.
 _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)-\S+")
 _ARTICLE_NAMES = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)")
 _PAGE_HEADER_NAME = re.compile(r"(?<!article.)(?<!entry.)(?<!post.)(?<!story.)header")
-# Headings under which readers write, in the same four languages.
+# Headings under which readers write, in English, German, French and Spanish. Responses must be counted or be readers'.
 _COMMENTS_HEADING = re.compile(
-    r"[\W\d]*(?:readers?'? |user )?(?:comments?|responses|replies|kommentare?|commentaires?|comentarios?)[\W\d]*"
+    r"[\W\d]*(?:readers?'? |user )?(?:comments?|kommentare?|commentaires?|comentarios?)[\W\d]*"
+    r"|(?:\d+ |readers?'? )(?:responses?|reply|replies)\W*|(?:responses|replies) \(\d+\)"
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
-def _names(element: Element) -> str:
-    names = " ".join(filter(None, map(element.attributes.get, ("class", "id", "itemprop"))))
+def _names(element: Element, attributes: tuple[str, ...] = ("class", "id", "itemprop")) -> str:
+    names = " ".join(filter(None, map(element.attributes.get, attributes)))
     return names and _DESCRIPTIVE_NAME.sub("", names)
 
 
+def _has_side_name(element: Element, in_content: bool) -> bool:
+    """Within the content an id is often a heading's words, so there it counts only as a whole."""
+    names = _names(element)
+    if any(map(_WHOLE_SIDE_NAME.fullmatch, names.split())):
+        return True
+    if in_content:
+        return bool(_SIDE_NAMES.search(_names(element, ("class", "itemprop"))))
+    return bool(_SIDE_NAMES.search(names) or _READERS_NAMES.search(names))
+
+
 def is_article(element: Element) -> bool:
     return element.tag == "article" or bool(_ARTICLE_NAMES.search(_names(element)))
 
@@ -78,29 +100,36 @@ def side_elements(elements: list[Element], blocks: list[Block]) -> set[Element]:
         names = _names(element)
         is_header = bool(_PAGE_HEADER_NAME.search(names)) if "header" in names else element.tag == "header"
         is_marked = element.tag in _SIDE_TAGS or element.attributes.get("role") in _SIDE_ROLES
-        return is_header and element not in content or is_marked or bool(_SIDE_NAMES.search(names))
+        in_content = element in content
+        return is_header and not in_content or is_marked or bool(names) and _has_side_name(element, in_content)
 
     return with_descendants(elements, list(filter(is_side, elements)))
 
 
 def without_comments(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks other than a heading that announces comments and what follows it in its section."""
+    """The blocks other than a heading that announces comments and its section, which any heading of its rank ends."""
     for place, block in enumerate(blocks[1:], 1):
         heading = block.element.block
         if heading.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text.lower()):
-            section = with_descendants(elements, [heading.parent])
-            return blocks[:place] + [later for later in blocks[place:] if later.element not in section]
+            peers = {tag for tag in HEADINGS if tag <= heading.tag}
+            section = {own for own in with_descendants(elements, [heading.parent]) if own.block.tag not in peers}
+            return [*blocks[:place], *dropwhile(lambda later: later.element in section, blocks[place + 1 :])]
     return blocks
 
 
 def declared(elements: list[Element], blocks: list[Block], declares: Callable[[Element], bool]) -> set[Element]:
-    """The elements in those that ``declares`` picks; none unless they hold a quarter of these blocks' text.
+    """The elements in those that ``declares`` picks. It isn't believed for under a quarter of these blocks' text."""
+    inside = with_descendants(elements, list(filter(declares, elements)))
+    covered = sum(len(block.text) for block in blocks if block.element in inside)
+    return inside if covered and 4 * covered >= sum(len(block.text) - block.link_chars for block in blocks) else set()
 
-    Lesser ones beside the largest are teasers.
-    """
+
+def possible_teasers(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The elements in ``article`` elements that stand beside one with at least twice their text."""
+    articles = [element for element in elements if element.tag == "article"]
+    if len(articles) < 2:
+        return set()
     totals = _totals(elements, blocks)
-    picked = [element for element in elements if totals[element] and declares(element)]
-    largest = max(map(totals.get, picked), default=0)
-    inside = with_descendants(elements, [element for element in picked if 2 * totals[element] > largest])
-    covered = sum(len(block.text) for block in blocks if block.element in inside)
-    return inside if 4 * covered >= totals[elements[0]] else set()
+    largest = max(totals[article] for article in articles)
+    leading = [article for article in articles if 2 * totals[article] > largest]
+    return with_descendants(elements, articles) - with_descendants(elements, leading)

@@ -1,15 +1,18 @@
 """Extracting the main text of web pages by block rules in two passes, after Pomikálek's thesis (2011).
 
 The first pass labels each block by its length, its stop words and its links. The second gives the blocks that are
-too short to judge the label of their nearest decided neighbours. What the markup says is evidence for both: blocks
-in menus, comments and the like are bad from the start, and the edges of the article count as good neighbours.
+too short to judge the label of their nearest decided neighbours. Markup says which limits a block is held to: wider
+ones in the article's paragraphs, narrower ones the further it lies from them, and none that it could meet in a marked
+menu, advert or comment. The ends of the article count as good neighbours, as those of the page count as bad ones.
 """
 
 import re
 from collections import Counter
 from collections.abc import Collection
 from enum import Enum
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, pairwise
+from math import inf
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,15 +35,37 @@ STOP_WORDS = frozenset(
     al como con del el esta este fue ha las lo los más o para pero por sin sobre su sus una y""".split()
 )
 
-SHORT_CHARS = 70
-LONG_CHARS = 200
-MAX_LINK_DENSITY = 1 / 3
-MAX_LINK_DENSITY_IN_ARTICLE = 0.7
-SOME_STOP_WORDS = 0.1
-MANY_STOP_WORDS = 0.15
+
+class Limits(NamedTuple):
+    """What the first pass holds a block to.
+
+    A block is bad with more than ``max_links`` of its characters in links, and short below ``min_chars``. Otherwise it
+    is bad below the stop-word density ``min_density``, and likely or good from a length and a density on. Where
+    ``signs_count``, punctuation counts like stop words, which also shows running text in unlisted languages.
+    """
+
+    max_links: float = 1 / 3
+    min_chars: int = 70
+    min_density: float = 0.1
+    likely: tuple[float, float] = (70, 0.1)
+    good: tuple[float, float] = (200, 0.15)
+    signs_count: bool = False
+
+
+ORDINARY = Limits()
+IN_PARAGRAPH = Limits(max_links=0.7, min_chars=200, min_density=1e-9, likely=(0, 0), signs_count=True)
+IN_HEADLINE = IN_PARAGRAPH._replace(max_links=1)
+# For prose in a container like the article's, in one next to it, and in any other.
+BY_DISTANCE = ORDINARY, Limits(likely=ORDINARY.good, good=(inf, 1)), Limits(likely=(inf, 1), good=(inf, 1))
+SET_APART = Limits(max_links=-1)
+
+# A shorter block with a copyright sign is a notice. With fewer different words, a density says nothing.
+NOTICE_CHARS = 200
+MIN_DIFFERENT_WORDS = 4
 
 _PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _PUNCTUATION = re.compile(r"""[.,;:!?"'()«»“”’]""")
+_SIGN = re.compile(r"[^\w\s]")
 
 Label = Enum("Label", "GOOD LIKELY SHORT BAD")
 
@@ -49,18 +74,26 @@ def _link_density(block: Block) -> float:
     return block.link_chars / (len(block.text) - block.text.count(" "))
 
 
-def _own_label(block: Block, stop_words: Collection[str]) -> Label:
+def _words(block: Block) -> list[str]:
+    return _PUNCTUATION.sub(" ", block.text.lower()).split()
+
+
+def _own_label(block: Block, limits: Limits, stop_words: Collection[str]) -> Label:
     """The first pass: what a block is, judged by itself."""
     length = len(block.text)
-    if _link_density(block) > MAX_LINK_DENSITY or "©" in block.text and length < LONG_CHARS:
+    if _link_density(block) > limits.max_links or "©" in block.text and length < NOTICE_CHARS:
         return Label.BAD
-    if length < SHORT_CHARS:
+    words = _words(block) if length >= limits.min_chars else []
+    if len(set(words)) < MIN_DIFFERENT_WORDS:
         return Label.SHORT
-    words = _PUNCTUATION.sub(" ", block.text.lower()).split()
-    density = sum(map(stop_words.__contains__, words)) / max(len(words), 1)
-    if density >= MANY_STOP_WORDS and length >= LONG_CHARS:
-        return Label.GOOD
-    return Label.LIKELY if density >= SOME_STOP_WORDS else Label.BAD
+    signs = len(_SIGN.findall(block.text)) if limits.signs_count else 0
+    density = (sum(map(stop_words.__contains__, words)) + signs) / len(words)
+    if density < limits.min_density:
+        return Label.BAD
+    for label, (min_chars, min_density) in ((Label.GOOD, limits.good), (Label.LIKELY, limits.likely)):
+        if length >= min_chars and density >= min_density:
+            return label
+    return Label.SHORT
 
 
 def _build(element: Element | None) -> tuple | None:
@@ -68,34 +101,41 @@ def _build(element: Element | None) -> tuple | None:
 
 
 class _Article:
-    """Where a page's article lies, and what that means for a block's label.
+    """Where a page's article lies, and which limits follow from that for each block.
 
-    It is the element that the markup declares, or else the container with the most prose unless that is the whole
+    It is the elements that the markup declares, or else the container with the most prose unless that is the whole
     body. A block's *container* is its own element if that has several blocks, and otherwise the one around it.
     """
 
-    def __init__(self, elements: list[Element], labels: dict[Block, Label]):
-        self._labels = labels
-        self._blocks_in = Counter(block.element.block for block in labels)
-        article = landmarks.declared(elements, list(labels), landmarks.is_article)
-        self._main = None if article else self._main_container()
-        if not self._main:
-            self._elements = article or landmarks.declared(elements, list(labels), landmarks.is_main)
-            self._paragraph = None
-        else:
+    def __init__(self, elements: list[Element], blocks: list[Block], stop_words: Collection[str]):
+        headlines = (block for block in blocks if block.element.block.tag == "h1")
+        self._unmarked, self._stop_words = set(blocks), stop_words
+        self._own_words = set(stop_words).union(*map(_words, headlines))
+        self._blocks_in = Counter(block.element.block for block in blocks)
+        article = landmarks.declared(elements, blocks, landmarks.is_article)
+        self._teasers = landmarks.possible_teasers(elements, blocks) if article else set()
+        self._main = None if article else self._main_container(blocks, stop_words)
+        if self._main:
             self._elements = landmarks.with_descendants(elements, [self._main])
-            own = (block for block in labels if self._container(block) is self._main)
-            self._paragraph = _build(max(own, key=lambda block: len(block.text) - block.link_chars).element.block)
+            own = (block for block in blocks if self._container(block) is self._main)
+        else:
+            self._elements = article - self._teasers or landmarks.declared(elements, blocks, landmarks.is_main)
+            own = (block for block in blocks if block.element in self._elements)
+        builds = Counter()
+        for block in own:
+            builds[_build(block.element.block)] += len(block.text) - block.link_chars
+        self._paragraph = max(builds, key=builds.get, default=None)
         self.is_declared = bool(self._elements) and not self._main
 
     def _container(self, block: Block) -> Element:
         own = block.element.block
         return own.parent.block if own.parent and (self._blocks_in[own] == 1 or own.tag == "p") else own
 
-    def _main_container(self) -> Element | None:
-        """The first container after a headline counts triple."""
+    def _main_container(self, blocks: list[Block], stop_words: Collection[str]) -> Element | None:
+        """The first container after a headline counts triple, and of equal ones the first is taken."""
         prose, headed, follows_headline = Counter(), set(), False
-        for block, label in self._labels.items():
+        for block in blocks:
+            label = _own_label(block, ORDINARY, stop_words)
             if block.element.block.tag == "h1":
                 follows_headline = True
             elif label in (Label.GOOD, Label.LIKELY) or block.element.block.tag == "p" and not block.link_chars:
@@ -112,45 +152,51 @@ class _Article:
             return 0
         return 1 if self._main.parent in (container, container.parent) else 2
 
+    def _is_paragraph(self, block: Block) -> bool:
+        return block.element.block.tag in _PROSE_TAGS or _build(block.element.block) == self._paragraph
+
     def holds(self, block: Block) -> bool:
-        """Whether a block is running text of the article."""
-        own = block.element.block
-        is_prose = self.is_declared or own.tag in _PROSE_TAGS or _build(own) == self._paragraph
-        is_text = own.tag == "h1" or _link_density(block) <= MAX_LINK_DENSITY_IN_ARTICLE
-        return block in self._labels and block.element in self._elements and is_prose and is_text
+        """Whether a block lies in the article, and so has its neighbours there."""
+        is_inside = block in self._unmarked and block.element in self._elements
+        return is_inside and (self.is_declared or self._is_paragraph(block))
 
     def label(self, block: Block) -> Label:
-        """Inside the article, a want of stop words isn't decisive. Outside, a block is less sure the further off."""
-        label = self._labels.get(block, Label.BAD)
-        if self.holds(block):
-            return Label.LIKELY if label is Label.BAD else label
-        if self.is_declared or label is Label.BAD:
-            return Label.BAD
+        """The first pass under a block's limits. In the article's paragraphs the headline's words count too."""
+        limits = self._limits(block)
+        return _own_label(block, limits, self._own_words if limits is IN_PARAGRAPH else self._stop_words)
+
+    def _limits(self, block: Block) -> Limits:
+        if self.holds(block) and self._is_paragraph(block):
+            return IN_HEADLINE if block.element.block.tag == "h1" else IN_PARAGRAPH
+        if block not in self._unmarked:
+            return SET_APART
+        if self.is_declared:
+            return ORDINARY if self.holds(block) or block.element in self._teasers else SET_APART
         if not self._main:
-            return label
-        if block.element.block.tag not in _PROSE_TAGS and _build(block.element.block) != self._paragraph:
-            return Label.BAD
-        return Label(min(label.value + self._distance(self._container(block)), Label.SHORT.value))
+            return ORDINARY
+        return BY_DISTANCE[self._distance(self._container(block))] if self._is_paragraph(block) else SET_APART
 
 
-def _inherited(labels: list[Label], before: Label, after: Label) -> list[Label]:
-    """The second pass: decide the short and the likely blocks by their neighbours, given those beyond both ends.
+def _inherited(labels: list[Label], in_article: bool) -> list[Label]:
+    """The second pass: decide the short and the likely blocks by their nearest decided neighbours.
 
-    A likely block needs one good neighbour. A short block needs two, or one and a likely block on its other side.
+    A likely block needs one good neighbour, and so does a short one in the article. Elsewhere a short block needs
+    two, or one and a likely block on its other side.
     """
+    beyond = Label.GOOD if in_article else Label.BAD
 
     def nearest(skipped: tuple[Label, ...]) -> zip:
         def carry(found: Label, label: Label) -> Label:
             return found if label in skipped else label
 
-        lefts = accumulate(labels, carry, initial=before)
-        rights = list(accumulate(reversed(labels), carry, initial=after))
+        lefts = accumulate(labels, carry, initial=beyond)
+        rights = list(accumulate(reversed(labels), carry, initial=beyond))
         return zip(lefts, reversed(rights[:-1]))
 
     def decide(label: Label, decided: tuple[Label, Label], not_short: tuple[Label, Label]) -> Label:
         if label in (Label.GOOD, Label.BAD):
             return label
-        is_good = Label.GOOD in decided and (label is Label.LIKELY or Label.BAD not in not_short)
+        is_good = Label.GOOD in decided and (in_article or label is Label.LIKELY or Label.BAD not in not_short)
         return Label.GOOD if is_good else Label.BAD
 
     return list(map(decide, labels, nearest((Label.SHORT, Label.LIKELY)), nearest((Label.SHORT,))))
@@ -168,12 +214,12 @@ def main_blocks(html: str, stop_words: Collection[str] = STOP_WORDS) -> list[str
     unmarked = landmarks.without_comments(elements, [block for block in blocks if block.element not in side])
     if main := landmarks.declared(elements, unmarked, landmarks.is_main):
         unmarked = [block for block in unmarked if block.element in main or block.element.block.tag == "h1"]
-    article = _Article(elements, {block: _own_label(block, stop_words) for block in unmarked})
-    labels = []
-    for inside, run in groupby(blocks, article.holds):
-        first_labels = list(map(article.label, run))
-        labels += _inherited(first_labels, Label.GOOD, Label.GOOD) if inside else first_labels
-    good = {block for block, label in zip(blocks, _inherited(labels, Label.BAD, Label.BAD)) if label is Label.GOOD}
+    article = _Article(elements, unmarked, stop_words)
+    labels = {block: article.label(block) for block in blocks}
+    inside = list(filter(article.holds, blocks))
+    labels.update(zip(inside, _inherited([labels[block] for block in inside], in_article=True)))
+    decided = zip(blocks, _inherited(list(labels.values()), in_article=False))
+    good = {block for block, label in decided if label is Label.GOOD}
     for following, block in pairwise(reversed(unmarked)):
         if following in good and _introduces(block, following, {"h1"} if article.is_declared else HEADINGS):
             good.add(block)
@@ -185,6 +231,7 @@ def extract_main_text(pages: DataFrame, stop_words: Collection[str] = STOP_WORDS
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by an
     empty line. A page that is null, empty or without an article gives ''. Broken markup is read as far as it goes.
+    Of containers with equally much prose, the first is taken for the article.
     Every row is handled by itself; other columns pass through, unless a result column replaces them.
     """
 

@@ -1,16 +1,17 @@
 """The article comes out whole and alone, with or without telling markup. All pages are made up."""
 
 import html
+import random
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import main_text, queries
 from tallyhouse.llm.main_text import extract_main_text, main_blocks
 from tests.helpers import assert_same_rows, rows_of, table_rows
-from tests.llm.corpus import assert_clashes_survive, with_clashes
+from tests.llm.corpus import assert_clashes_survive, with_clashes, write_corpus
 
 
 def paragraph(topic: str) -> str:
@@ -46,6 +47,17 @@ LAYOUTS = {
     "inserts": "<article>{}</article>".format(
         BODY.replace("<h2>", f"<div class=ad>{OTHER}</div><form>Sign up<button>Go</button></form><p hidden>x<h2>")
     ),
+    "unmarked inserts in an article": "<article>{}<p>© 2026 Someone. All rights reserved</p></article>".format(
+        BODY.replace("<h2>", f"{KEYWORDS}{KEYWORDS.replace('div', 'p')}{LINKS}<h2>")
+    ),
+    "tied containers": f"<div class=a>{BODY}</div>{LINKS}<section><div>{BODY.replace('lamp', 'vase')}</div></section>",
+    **{
+        f"section {name}": "<article>{}</section></article>".format(BODY.replace("<h2>", f"<section {name}><h2>"))
+        for name in ["id=discussion", "id=related-work", "class=side-effects", "id=shareholders", "id=social-impact"]
+    },
+    "marked inside an article": "<article>{}{}</article>".format(
+        BODY, "".join(f"<div {name}>{OTHER}</div>" for name in ["id=comments", "class=related-posts", "id=ad-2"])
+    ),
 }
 
 
@@ -55,6 +67,59 @@ def test_only_the_article_is_left(layout):
     assert main_blocks(f"{head}<body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("part", ["<div class=article-body>{}</div>", "<article>{}</article>"])
+def test_the_shorter_of_two_declared_parts_is_kept(part):
+    page = f"{part.format(BODY + OTHER * 3)}<div class=ad>{OTHER}</div>{part.format(paragraph('end'))}"
+    assert main_blocks(page) == [*ARTICLE, *[paragraph("rest")] * 3, paragraph("end")]
+
+
+def test_only_a_heading_for_readers_removes_its_section_and_no_later_one():
+    page = f"<article>{BODY}<h2>Responses</h2>{OTHER}<h2>3 Responses</h2><h3>Someone</h3>{OTHER}<h2>Outlook</h2><p>End."
+    assert main_blocks(page) == [*ARTICLE, "Responses", paragraph("rest"), "Outlook", "End."]
+
+
+def two_passes(texts: list[str], in_article: bool) -> list[str]:
+    """The block rules for a row of paragraphs, with a letter per label. A text that starts with 'Go' is a link."""
+
+    def letter(text: str) -> str:
+        words = text.lower().replace(",", "").replace(".", "").split()
+        density = sum(word in main_text.STOP_WORDS for word in words) / len(words)
+        if text.startswith("Go") or "©" in text:
+            return "b"
+        if in_article:
+            density += (text.count(",") + text.count(".")) / len(words)
+            return "l" if len(text) < 200 else "g" if density >= 0.15 else "l" if density else "b"
+        return "s" if len(text) < 70 else "b" if density < 0.1 else "g" if density >= 0.15 and len(text) >= 200 else "l"
+
+    letters = "{0}{1}{0}".format("g" if in_article else "b", "".join(map(letter, texts)))
+    letters = re.sub("(?<=g)[sl]+(?=g)|(?<=g)[sl]*l|l[sl]*(?=g)", lambda run: "g" * len(run[0]), letters)
+    return [text for text, own in zip(texts, letters[1:]) if own == "g"]
+
+
+def random_pages() -> dict[str, str]:
+    """Pages of paragraphs of all kinds, with and without an article around them, and what the two passes leave."""
+    kinds = [paragraph("clock"), paragraph("lamp")[:98], "Short.", "Go on", "© Someone", KEYWORDS[5:-7], KEYWORDS[5:99]]
+    draw, pages = random.Random(1), {}
+    for around in ["{}", "<article>{}</article>"] * 200:
+        texts = draw.choices([*kinds, KEYWORDS[5:-7] + "."], k=draw.randrange(1, 12))
+        body = "".join(f"<p><a href=x>{text}</a></p>" if text == "Go on" else f"<p>{text}</p>" for text in texts)
+        pages[around.format(body)] = "\n\n".join(two_passes(texts, around != "{}"))
+    return pages
+
+
+def test_the_query_equals_an_independent_version_of_the_two_passes(spark, tmp_path):
+    expected = random_pages()
+    folder = write_corpus(tmp_path, pages=[{"page_id": number, "html": page} for number, page in enumerate(expected)])
+    assert [row.text for row in sorted(queries.page_main_texts(spark, folder).collect())] == list(expected.values())
+
+
+@pytest.mark.parametrize("label", main_text.Label)
+def test_a_constant_first_pass_would_change_most_declared_articles(monkeypatch, label):
+    monkeypatch.setattr(main_text, "_own_label", lambda *_: label)
+    changed = ["\n\n".join(main_blocks(page)) != text for page, text in random_pages().items() if "<article>" in page]
+    assert sum(changed) > len(changed) / 2
+
+
 def test_short_blocks_inherit_from_their_neighbours():
     page = f"{LINKS}<p>before</p>{OTHER}<p>between</p>{OTHER}<p>after</p>{KEYWORDS}<p>alone</p>{LINKS}"
     assert main_blocks(page) == [paragraph("rest"), "between", paragraph("rest")]
