@@ -1,37 +1,45 @@
 """Finding benchmark passages in training documents by spaced seeds, in Spark's own functions.
 
-A *token* is a lower-cased run of letters, marks and digits, so case, punctuation and spacing hide nothing. A *seed*
-hashes the tokens under the ``#`` of a mask and ignores those under its ``-``. Seeds that a document shares with a
-benchmark item are only leads: the tokens around them are then compared one by one.
+A *token* is a lower-cased run of letters, marks and digits, or one letter of a script that is written without spaces.
+So case, punctuation and spacing hide nothing. A *seed* hashes the tokens under the ``#`` of a mask and ignores those
+under its ``-``. Seeds that a document shares with the benchmark are only leads to the passages around them.
+
+A passage is then verified against all windows of the benchmark at once: two windows differ in at most two tokens
+exactly if they are equal once some two places are blanked in both. Documents are never paired with items, so a template
+that thousands of items and documents share costs their sum and not their product.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import or_empty
-from tallyhouse.llm.expressions import array_total, let, per_window
-from tallyhouse.llm.frames import row_key, stored, with_results
+from tallyhouse.llm.expressions import let, per_window
+from tallyhouse.llm.frames import row_key, stored, stored_alone, with_results
 
-# Seeds are rows of three numbers; a benchmark with more than so many is joined by a shuffle.
+# Seeds are rows of a few numbers; a benchmark with more than so many is joined by a shuffle.
 MAX_BROADCAST_SEEDS = 4_000_000
 
-_TOKEN = r"[\p{L}\p{M}\p{N}]+"
+# The Unicode blocks of Thai and Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}"
+_TOKEN = rf"(?:[a-z0-9]++|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]])++|[\p{{L}}\p{{N}}]\p{{M}}*+"
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """An overlap is ``window`` tokens in a row of which at most ``substitutions`` differ.
 
-    An item with fewer tokens must occur whole and unchanged, and one with fewer than ``min_tokens`` proves nothing.
+    An item with fewer tokens must occur whole and unchanged. If a benchmark has items that are everyday phrases, such
+    as bare answers, ``min_tokens`` leaves the shorter ones out.
     The masks must be lossless: wherever the substitutions fall in a window, one mask fits between them.
     """
 
     window: int = 13
     substitutions: int = 2
-    min_tokens: int = 8
+    min_tokens: int = 1
     masks: tuple[str, ...] = ("#######", "###-#--###", "##--###--##")
 
     def __post_init__(self):
@@ -40,11 +48,13 @@ class OverlapRule:
             for mask in self.masks
             for start in range(self.window - len(mask) + 1)
         ]
-        for changed in combinations(range(self.window), self.substitutions):
+        for changed in self.changes():
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"The masks miss an overlap with substitutions at {changed}.")
-        if min(map(len, self.masks)) > self.min_tokens:
-            raise ValueError(f"No mask fits an item of {self.min_tokens} tokens.")
+
+    def changes(self) -> list[tuple[int, ...]]:
+        """Every choice of the places of a window that may differ."""
+        return list(combinations(range(self.window), self.substitutions))
 
 
 def _compared_places(mask: str) -> list[int]:
@@ -56,57 +66,81 @@ def _tokens(text: str) -> Column:
     return F.transform(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_TOKEN), 0), lambda token: F.xxhash64(token))
 
 
-def _seeds(rows: DataFrame, owner: str, tokens: Column, rule: OverlapRule) -> DataFrame:
+def _seeds(rows: DataFrame, owner: Column, tokens: Column, masks: Sequence[str]) -> DataFrame:
     """``(owner, start, seed)`` for every mask at every token of every row."""
 
     def under(mask: str, items: Column) -> Column:
-        number, places = F.lit(rule.masks.index(mask)), _compared_places(mask)
+        number, places = F.lit(masks.index(mask)), _compared_places(mask)
         return per_window(items, len(mask), lambda start: F.xxhash64(number, *(items[start + at] for at in places)))
 
-    by_mask = let(tokens, lambda items: F.array(*(under(mask, items) for mask in rule.masks)))
-    lists = rows.select(owner, F.explode(by_mask).alias("seeds"))
-    return lists.select(owner, F.posexplode("seeds").alias("start", "seed"))
+    by_mask = let(tokens, lambda items: F.array(*(under(mask, items) for mask in masks)))
+    lists = rows.select(owner.alias("owner"), F.explode(by_mask).alias("seeds"))
+    return lists.select("owner", F.posexplode("seeds").alias("start", "seed"))
+
+
+def _item_windows(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The distinct ``tokens`` of all windows and of all shorter items, each with the least ``item_id`` that has it."""
+
+    def windows(tokens: Column) -> Column:
+        width = F.least(F.size(tokens), F.lit(rule.window))
+        own = per_window(tokens, width, lambda start: F.slice(tokens, start + 1, width))
+        return F.when(F.size(tokens) >= rule.min_tokens, own)
 
+    listed = benchmark.select("item_id", F.explode(let(_tokens("text"), windows)).alias("tokens"))
+    return listed.groupBy("tokens").agg(F.min("item_id").alias("item_id"))
 
-def _leads(docs: DataFrame, items: DataFrame, rule: OverlapRule, max_broadcast_seeds: int) -> DataFrame:
-    """Per document with a shared seed, the stretches of items to compare, and where each would lie in it."""
-    item_seeds = stored(_seeds(items, "item", F.col("tokens"), rule).withColumnRenamed("start", "item_start"), "seeds")
+
+def _leads(docs: DataFrame, windows: DataFrame, rule: OverlapRule, max_broadcast_seeds: int) -> DataFrame:
+    """Per document with a shared seed, the distinct ``(start, width)`` at which a window with that seed would lie."""
+    widths = windows.agg(F.collect_set(F.size("tokens"))).first()[0]
+    masks = [*rule.masks, *("#" * width for width in sorted(widths) if width < min(map(len, rule.masks)))]
+    in_window = F.struct(F.col("start").alias("offset"), F.col("owner").alias("width"))
+    item_seeds = _seeds(windows, F.size("tokens"), F.col("tokens"), masks)
+    item_seeds = stored(item_seeds.groupBy("seed").agg(F.collect_set(in_window).alias("places")), "seeds")
+    hits = _seeds(docs, row_key(), _tokens("text"), masks).withColumnRenamed("owner", "row_key")
     if item_seeds.count() <= max_broadcast_seeds:
-        item_seeds = F.broadcast(item_seeds)
-    keyed = docs.select(row_key().alias("row_key"), "text")
-    hits = _seeds(keyed, "row_key", _tokens("text"), rule).join(item_seeds, "seed")
-    alignments = hits.groupBy("row_key", "item", (F.col("start") - F.col("item_start")).alias("shift")).agg(
-        F.min("item_start").alias("first_hit"), F.max("item_start").alias("last_hit")
-    )
-    begin = F.greatest(F.col("first_hit") - rule.window, -F.col("shift"), F.lit(0))
-    lead = F.struct(
-        (begin + F.col("shift")).alias("start"),
-        "item_id",
-        F.least(F.size("tokens"), F.lit(rule.window)).alias("width"),
-        F.slice("tokens", begin + 1, F.col("last_hit") + rule.window - begin).alias("tokens"),
-    )
-    return alignments.join(items, "item").groupBy("row_key").agg(F.collect_list(lead).alias("overlaps"))
-
-
-def _verified(lead: Column, tokens: Column, rule: OverlapRule) -> Column:
-    """The overlap that a lead turns out to be, or null."""
-    width = lead["width"]
-    needed = F.when(width == rule.window, width - rule.substitutions).otherwise(width)
-
-    def overlap(starts: Column) -> Column:
-        first, end = lead["start"] + F.array_min(starts), lead["start"] + F.array_max(starts) + width
-        found = F.struct(lead["item_id"].alias("item_id"), first.alias("start"), end.alias("end"))
-        return F.when(F.size(starts) > 0, found)
-
-    def matching_windows(agree: Column) -> Column:
-        def start_if_matching(start: Column) -> Column:
-            return F.when(array_total(F.slice(agree, start + 1, width)) >= needed, start)
-
-        return F.array_compact(per_window(agree, width, start_if_matching))
-
-    own = F.slice(tokens, lead["start"] + 1, F.size(lead["tokens"]))
-    agreement = F.transform(own, lambda token, place: (token == lead["tokens"][place]).cast("int"))
-    return let(let(agreement, matching_windows), overlap)
+        hits = stored(hits.join(F.broadcast(item_seeds.select("seed")), "seed"), "hits")
+    placed = hits.join(item_seeds, "seed").select("row_key", "start", F.inline("places"))
+    leads = placed.select("row_key", (F.col("start") - F.col("offset")).alias("start"), "width").where("start >= 0")
+    return leads.groupBy("row_key").agg(F.collect_set(F.struct("start", "width")).alias("leads"))
+
+
+def _passages(docs: DataFrame, leads: DataFrame) -> DataFrame:
+    """``(row_key, start, width, tokens)`` for each lead that lies within its document."""
+
+    def cut(tokens: Column) -> Column:
+        return F.transform("leads", lambda lead: lead.withField("tokens", F.slice(tokens, lead.start + 1, lead.width)))
+
+    led = docs.select(row_key().alias("row_key"), "text").join(leads, "row_key")
+    return led.select("row_key", F.inline(let(_tokens("text"), cut))).where(F.size("tokens") == F.col("width"))
+
+
+def _blanked(rows: DataFrame, kept: Column, rule: OverlapRule) -> DataFrame:
+    """``kept`` and a ``pattern`` for each way of blanking a full window's ``tokens``; shorter ones have one pattern."""
+    blanks = F.expr(f"array({', '.join(str(sum(1 << place for place in own)) for own in rule.changes())})")
+    chosen = F.explode(F.when(F.size("tokens") == rule.window, blanks).otherwise(F.array(F.lit(0)))).alias("blanks")
+    visible = (F.get("tokens", place) * (1 - F.getbit("blanks", F.lit(place))) for place in range(rule.window))
+    return rows.select("*", chosen).select(kept, F.xxhash64(*visible).alias("pattern"))
+
+
+def _verified(passages: DataFrame, windows: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The passages that overlap a window, with the least ``item_id`` of those. Equal passages are verified once."""
+    identity, least_item = F.xxhash64("tokens").alias("passage"), F.min("item_id").alias("item_id")
+    known = _blanked(windows, F.col("item_id"), rule).groupBy("pattern").agg(least_item)
+    matches = _blanked(passages.select("tokens").distinct(), identity, rule).join(known, "pattern")
+    verdicts = stored(matches.groupBy("passage").agg(least_item), "verified")
+    return passages.select("row_key", "start", "width", identity).join(verdicts, "passage")
+
+
+def _overlaps(verified: DataFrame) -> DataFrame:
+    """Per document, the maximal spans that the passages of each item cover."""
+    in_order = Window.partitionBy("row_key", "item_id").orderBy("start", "width")
+    end = F.col("start") + F.col("width")
+    is_apart = F.col("start") > F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = verified.withColumn("span", F.count_if(is_apart).over(in_order))
+    spans = numbered.groupBy("row_key", "item_id", "span").agg(F.min("start").alias("start"), F.max(end).alias("end"))
+    listed = F.sort_array(F.collect_list(F.struct("item_id", "start", "end")))
+    return spans.groupBy("row_key").agg(listed.alias("overlaps"))
 
 
 def find_contamination(
@@ -117,15 +151,17 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``overlaps`` with the ``(item_id, text)`` of a benchmark, and ``contaminated`` if there are any.
 
-    An overlap is ``(item_id, start, end)``, in tokens of the document from 0 with the end left out; there is one
-    for each alignment with an item, in ascending order. Null and empty texts overlap nothing, on either side, and
-    an empty benchmark leaves every document clean. Null ids are kept. A repeated item counts once, and repeated
-    documents get equal results. Result columns replace their namesakes.
+    Overlaps are maximal spans ``(item_id, start, end)`` in ascending order, in tokens of the document from 0 with the
+    end left out. A window that overlaps several items counts for the least of their ids. Null and empty texts overlap
+    nothing, on either side, and an empty benchmark leaves every document clean. Null ids are kept. A repeated item
+    counts once, and repeated documents get equal results. Result columns replace their namesakes.
     """
-    items = benchmark.select("item_id", _tokens("text").alias("tokens")).distinct()
-    long_enough = items.where(F.size("tokens") >= rule.min_tokens)
-    items = stored(long_enough.withColumn("item", F.xxhash64("item_id", "tokens")), "items")
-    led = with_results(docs, stored(_leads(docs, items, rule, max_broadcast_seeds), "leads"), row_key())
-    verified = let(_tokens("text"), lambda tokens: F.transform("overlaps", lambda lead: _verified(lead, tokens, rule)))
-    overlaps = F.when(F.col("overlaps").isNull(), F.array()).otherwise(F.sort_array(F.array_compact(verified)))
-    return led.withColumn("overlaps", overlaps).withColumn("contaminated", F.size("overlaps") > 0)
+
+    def search() -> DataFrame:
+        windows = stored(_item_windows(benchmark, rule), "windows")
+        leads = stored(_leads(docs, windows, rule, max_broadcast_seeds), "leads")
+        return _overlaps(_verified(stored(_passages(docs, leads), "passages"), windows, rule))
+
+    found = with_results(docs, stored_alone(docs.sparkSession, search, "overlaps"), row_key())
+    overlaps = F.col("overlaps")
+    return found.withColumns({"overlaps": F.coalesce(overlaps, F.array()), "contaminated": overlaps.isNotNull()})

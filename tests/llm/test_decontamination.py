@@ -1,10 +1,11 @@
 """Spaced seeds find exactly the overlaps that comparing every alignment finds."""
 
-from itertools import combinations
+import re
+from itertools import combinations, product
 
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import decontamination, frames, queries
 from tallyhouse.llm.decontamination import OverlapRule, find_contamination
 from tests.helpers import rows_of, table_rows
 from tests.llm.corpus import assert_clashes_survive, documents, edited, odd_rows, prose, with_clashes
@@ -15,20 +16,22 @@ def items(spark, rows):
 
 
 def brute_force_overlaps(text: str, benchmark: list[tuple[int, str]]) -> list[dict]:
-    words, found = text.split(), []
-    for item_id, item in ((item_id, item.split()) for item_id, item in benchmark if len(item.split()) >= 8):
+    words, credited, found = text.split(), {}, []
+    for item_id, item in ((item_id, item.split()) for item_id, item in sorted(benchmark)):
         width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
-        for shift in range(-len(item), len(words)):
-            starts = range(max(shift, 0), min(len(words), len(item) + shift) - width + 1)
-            near = [at for at in starts if sum(map(str.__ne__, words[at : at + width], item[at - shift :])) <= allowed]
-            found += [(item_id, near[0], near[-1] + width)] if near else []
-    return [dict(zip(["item_id", "start", "end"], overlap)) for overlap in sorted(found)]
+        for at, start in product(range(len(words) - width + 1), range(len(item) - width + 1)):
+            if sum(map(str.__ne__, words[at : at + width], item[start:])) <= allowed:
+                credited.setdefault(range(at, at + width), item_id)
+        covered = {place for window, owner in credited.items() if owner == item_id for place in window}
+        marks = "".join(" x"[place in covered] for place in range(len(words)))
+        found += [(item_id, *run.span()) for run in re.finditer("x+", marks)]
+    return [dict(zip(["item_id", "start", "end"], overlap)) for overlap in found]
 
 
 @pytest.mark.parametrize("max_broadcast_seeds", [0, 1 << 20], ids=["shuffled", "broadcast"])
 def test_overlaps_equal_brute_force(spark, settings, max_broadcast_seeds):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    benchmark = [(length, prose(length, length, 2)) for length in [7, 8, 12, 13, 14, 30, 60]]
+    benchmark = [(length, prose(length, length, 2)) for length in [5, 7, 8, 12, 13, 14, 30, 60]]
     texts = [prose(100 + length, length, 2) for length in range(60)]
     docs = documents(spark, enumerate(texts))
     found = find_contamination(docs, items(spark, benchmark), OverlapRule(), max_broadcast_seeds)
@@ -45,6 +48,30 @@ def test_any_two_substitutions_are_caught_and_three_are_not(spark):
     assert set(map(tuple, found.select("doc_id", "contaminated").collect())) == {(2, True), (3, False)}
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    benchmark = [(1, "What is the capital of Burkina Faso?"), (2, "小明每天早上七点起床然后去学校上课"), (3, "Name three.")]
+    texts = ["Quiz: what is the capital of Burkina Faso", "他说小红每天早上八点起床然后去学校上课了", "so name three", "name two"]
+    found = find_contamination(documents(spark, enumerate(texts)), items(spark, benchmark)).orderBy("doc_id")
+    assert [row.overlaps for row in found.collect()] == [[(1, 1, 8)], [(2, 2, 19)], [(3, 1, 3)], []]
+
+
+def test_templates_and_repetitions_cost_their_size_and_not_its_square(spark, monkeypatch):
+    phrase, template, sizes = prose(1, 8), prose(2, 13), {}
+    benchmark = [(n, f"{[phrase, template][n % 2]} item{n} {prose(n, 5)}") for n in range(1_000, 2_000)]
+    texts = [f"{prose(n, 9)} {[phrase, template][n % 2]} own{n} {prose(-n, 3)}" for n in range(2_000, 3_000)]
+
+    def counting(rows, purpose: str):
+        table = frames.stored(rows, purpose)
+        sizes[purpose] = table.count()
+        return table
+
+    monkeypatch.setattr(decontamination, "stored", counting)
+    docs = documents(spark, enumerate([*texts, "la " * 5_000]))
+    found = find_contamination(docs, items(spark, [*benchmark, (7, "la " * 3_000)])).orderBy("doc_id").collect()
+    assert [row.contaminated for row in found[:-1]] == [False, True] * 500 and found[-1].overlaps == [(7, 0, 5_000)]
+    assert sizes["leads"] == 1_001 and sizes["passages"] < 20_000
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         OverlapRule(masks=("#######",))
@@ -52,13 +79,14 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, corpus_dir):
     benchmark = ((row["text"] or "").split() for row in table_rows(corpus_dir, "benchmark"))
-    quotes = [" ".join(words) for words in benchmark if len(words) > 7]
+    quotes = [" ".join(words) for words in benchmark if words]
     texts = {row["doc_id"]: " ".join((row["text"] or "").split()) for row in table_rows(corpus_dir, "documents")}
     whole = {doc_id for doc_id, text in texts.items() if any(quote in text for quote in quotes)}
     sevens = {" ".join(quote.split()[at : at + 7]) for quote in quotes for at in range(len(quote.split()) - 6)}
     flags = {row["doc_id"]: row["contaminated"] for row in rows_of(queries.benchmark_contamination(spark, corpus_dir))}
     assert flags.keys() == texts.keys() and whole and all(flags[doc_id] for doc_id in whole)
-    assert all(any(seven in texts[doc_id] for seven in sevens) for doc_id, flag in flags.items() if flag)
+    flagged = (texts[doc_id] for doc_id, flag in flags.items() if flag)
+    assert all(any(seven in text for seven in sevens) or text.lower() in quotes for text in flagged)
 
 
 def test_odd_rows_and_items_have_defined_results(spark):
