@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import task_count
 from tallyhouse.llm.batches import add_columns
 from tallyhouse.llm.frames import lookup_table, row_key, stored, stored_alone, unused_name, with_results
 from tallyhouse.llm.min_max_hash import MinMaxHasher, shingle_sets
@@ -57,13 +58,19 @@ def _with_pivots(members: DataFrame) -> DataFrame:
     return attach(members, pivots, ["band"]).where(F.col("row_key") != F.col("pivot.row_key"))
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``a_set`` and ``b_set``. A whole family may have one pivot ``b``, so its pairs are dealt into lots."""
+    lot = F.pmod(F.xxhash64("a"), F.lit(task_count(pairs.sparkSession)))
+    pairs = lookup_table(pairs.withColumn("lot", lot), "pairs")
+    pivot_sets = sets.toDF("b", "b_set").join(lookup_table(pairs.select("b", "lot").distinct(), "lots"), "b")
+    return sets.toDF("a", "a_set").join(pairs, "a").join(pivot_sets, ["b", "lot"])
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The document ids ``(a, b)`` of the pairs of row keys whose full sets are similar enough."""
-    pairs = lookup_table(pairs, "pairs")
-    both = sets.toDF("a", "a_set").join(pairs, "a").join(sets.toDF("b", "b_set").join(pairs, "b", "left_semi"), "b")
     common = F.size(F.array_intersect("a_set", "b_set")).cast("bigint")
     similar = (100 + percent) * common >= percent * (F.size("a_set").cast("bigint") + F.size("b_set"))
-    return both.where(similar).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+    return _with_sets(pairs, sets).where(similar).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
 
 
 def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:

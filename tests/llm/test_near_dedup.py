@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import frames, queries
+from tallyhouse.llm import frames, near_dedup, queries
 from tallyhouse.llm.min_max_hash import MinMaxHasher
 from tallyhouse.llm.near_dedup import drop_near_duplicates, group_near_duplicates
 from tallyhouse.llm.prefix_filter import crossing_candidates
@@ -67,6 +67,15 @@ def test_chains_families_and_a_hot_passage_equal_brute_force_without_broadcasts(
     assert_same_rows(group_near_duplicates(documents(spark, rows)).drop("text"), brute_force_groups(rows))
 
 
+def test_the_pairs_of_one_pivot_are_confirmed_in_many_tasks(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(frames, "MAX_LOOKUP_ROWS", 0)
+    pairs = spark.range(1, 20_000).selectExpr("id AS a", "id DIV 20000 AS b")
+    sets = spark.range(20_000).select("id", F.array("id"))
+    loads = dict(near_dedup._with_sets(pairs, sets).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(loads.values()) == 19_999 and max(loads.values()) < 8_000
+
+
 def test_prefix_filtering_keeps_every_link_between_components_and_few_other_pairs(spark):
     draw = random.Random(2)
     sets = [set(draw.sample(range(12), draw.randrange(1, 10))) for _ in range(60)]
