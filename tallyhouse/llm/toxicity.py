@@ -20,7 +20,6 @@ from tallyhouse.llm.frames import stored
 
 GRAM_LENGTHS = (4, 5, 6)
 MAX_TRAINING_ROWS = 50_000
-MAX_FEATURES = 4096
 THRESHOLD = 0.3
 
 _HASH_BITS = 20
@@ -44,7 +43,7 @@ def _gram_buckets(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Each hash bucket's feature number or -1, and each feature's log-count ratio and weight: about 4 MB."""
+    """Each hash bucket's feature number or -1, and each feature's log-count ratio and weight: 4 to 20 MB."""
 
     feature_of_bucket: np.ndarray
     ratios: np.ndarray
@@ -80,18 +79,17 @@ def _document_counts(texts: pa.Array, labels: pa.Array) -> list[np.ndarray]:
     return [seen, *counts[:, seen]]
 
 
-def _naive_bayes(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence says most about the label, and their log-count ratios."""
+def _naive_bayes(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets whose presence says something about the label, and their log-count ratios."""
     partial = map_slices(examples, _document_counts, "bucket int, clean int, toxic int")
     totals = partial.groupBy("bucket").sum("clean", "toxic").toArrow().sort_by("bucket")
     buckets, *by_class = (column.to_numpy() for column in totals.columns)
     counts = np.array(by_class, np.float64)
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     evidence = (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:max_features]
-    best = best[evidence[best] >= _MIN_EVIDENCE]
-    clean, toxic = np.log(counts[:, best] / shares + 1)
-    return buckets[best], toxic - clean
+    telling = np.flatnonzero(evidence >= _MIN_EVIDENCE)
+    clean, toxic = np.log(counts[:, telling] / shares + 1)
+    return buckets[telling], toxic - clean
 
 
 def _sparse_vectors(model: ToxicityModel, texts: pa.Array) -> pa.StructArray:
@@ -107,21 +105,18 @@ def _sparse_vectors(model: ToxicityModel, texts: pa.Array) -> pa.StructArray:
 
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = MAX_FEATURES,
-    penalty: float = 2.0,
+    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, penalty: float = 2.0
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_rows`` documents that ``labels`` marks as ``(doc_id, toxic)``, 0 or 1.
 
+    Every n-gram whose link with the label passes a G test becomes a feature; only the hash space bounds their number.
     Other and null labels, and null ids, are ignored; of repeated labels the greater one counts. Without both
     classes, or without any telling n-gram, every text gets the smoothed share of toxic examples: 0.1 if there are
     no examples at all.
     """
     examples = _examples(docs, labels, max_rows)
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    buckets, ratios = _naive_bayes(examples, max_features if 0 < toxic < total else 0)
+    buckets, ratios = _naive_bayes(examples)
     feature_of_bucket = np.full(1 << _HASH_BITS, -1, np.int32)
     feature_of_bucket[buckets] = np.arange(len(buckets))
     model = ToxicityModel(feature_of_bucket, ratios, np.zeros(len(ratios)), np.log((toxic + 1) / (total - toxic + 9)))

@@ -1,5 +1,10 @@
 """The toxicity model is accurate on held-out documents and reads nothing but texts."""
 
+from collections import Counter
+from functools import reduce
+from math import log, sqrt
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +23,51 @@ def labelled_texts(count: int) -> list[tuple[int, str]]:
     return [(n, prose(n, 40) + (f" {INSULT}" if n % 5 == 0 else "")) for n in range(count)]
 
 
+def gram_counts(text: str) -> Counter:
+    padded = f" {' '.join(text.lower().split())} "
+    grams = (padded[start : start + length] for length in (4, 5, 6) for start in range(len(padded) - length + 1))
+    return Counter(reduce(lambda value, one: (value ^ ord(one)) * 0x9E3779B1 % 2**32, gram, 0) >> 12 for gram in grams)
+
+
+def brute_force_scores(examples: list[tuple[str, int]], texts: list[str]) -> tuple[int, np.ndarray]:
+    """The number of features and the texts' scores, by counting in dictionaries and by Newton's method."""
+    present = Counter(), Counter()
+    for text, label in examples:
+        present[label].update(gram_counts(text).keys())
+    shares = [(own.total() + 1) / (present[0].total() + present[1].total() + 2) for own in present]
+    ratios = {
+        gram: log(present[1][gram] / shares[1] + 1) - log(present[0][gram] / shares[0] + 1)
+        for gram, total in (present[0] + present[1]).items()
+        if sum(own[gram] * log(own[gram] / share / total) for own, share in zip(present, shares) if own[gram]) >= 3.3
+    }
+
+    def features(text: str) -> list[float]:
+        counts = gram_counts(text)
+        return [ratio * sqrt(1000 * counts[gram] / (len(text) + 300)) for gram, ratio in ratios.items()]
+
+    # The weights are a mix of the examples, so Newton's method can work in their span.
+    known, labels = np.array([features(text) for text, _ in examples]), np.array([label for _, label in examples])
+    basis = np.linalg.svd(known, full_matrices=False)[2].T
+    design = np.c_[known @ basis, np.ones(len(known))]
+    weights, penalties = np.zeros(design.shape[1]), np.append(np.full(basis.shape[1], 2.0), 0)
+    for _ in range(40):
+        chances = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T * chances * (1 - chances) @ design + np.diag(penalties)
+        weights -= np.linalg.solve(curvature, design.T @ (chances - labels) + penalties * weights)
+    return len(ratios), 1 / (1 + np.exp(-np.array(list(map(features, texts))) @ basis @ weights[:-1] - weights[-1]))
+
+
+def test_scores_equal_brute_force_with_every_one_of_thousands_of_telling_grams(spark):
+    rants = [prose(seed, 150, 10**12) for seed in (1_000, 1_001)]
+    examples = [(prose(n, 60) + rants[n % 2] * (n % 5 == 0), int((n % 5 == 0) != (n % 11 == 0))) for n in range(200)]
+    labels = spark.createDataFrame([(n, label) for n, (_, label) in enumerate(examples)], "doc_id long, toxic int")
+    model = train_toxicity(documents(spark, enumerate(text for text, _ in examples)), labels)
+    texts = [text for text, _ in examples[:20]]
+    n_features, expected = brute_force_scores(examples, texts)
+    assert len(model.weights) == n_features > 5_000
+    assert model.probabilities(pa.array(texts)) == pytest.approx(expected, abs=0.03)
+
+
 def test_held_out_documents_are_classified_well(spark, sample_dir):
     folder = sample_dir("sf0.1")
     rows = {row["doc_id"]: row for row in rows_of(queries.toxicity_scores(spark, folder))}
