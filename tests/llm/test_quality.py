@@ -1,6 +1,8 @@
 """Document rules equal SQL, and hosts are blocked on evidence only."""
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
@@ -45,6 +47,16 @@ def test_rates_shrink_more_where_hosts_are_alike(spark):
     assert 0.2 < alike < 0.25 and 0.6 < unlike < 1
 
 
+def test_rates_equal_those_under_the_prior_that_the_hosts_were_drawn_from(spark):
+    draw = np.random.default_rng(1)
+    sizes = draw.integers(1, 60, 4_000)
+    failures = draw.binomial(sizes, draw.beta(2, 6, len(sizes)))
+    failed = np.concatenate([np.arange(size) < count for size, count in zip(sizes, failures)])
+    outcomes = spark.createDataFrame(pa.table({"host": np.repeat(np.arange(len(sizes)), sizes), "failed": failed}))
+    rates = [row["host_failure_rate"] for row in rows_of(host_verdicts(outcomes).orderBy("host"))]
+    assert rates == pytest.approx((failures + 2) / (sizes + 8), abs=0.015)
+
+
 def test_each_rule_names_its_failure(spark):
     good = prose(1, 60)
     texts = {

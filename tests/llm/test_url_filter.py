@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from math import log2
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,31 @@ def test_boosting_learns_more_than_one_tree_can(spark):
     assert first < 3_600 < together
 
 
+def test_trees_equal_those_that_try_every_split_on_the_rows_themselves(spark):
+    draw = np.random.default_rng(1)
+    values = draw.integers(12, size=(3, 2_000))
+    labels, margins = values[0] * values[1] + draw.normal(0, 15, 2_000) > 4 * values[2], np.zeros(2_000)
+
+    def leaves(rows: np.ndarray, depth: int, chances: np.ndarray) -> np.ndarray:
+        def step(some: np.ndarray) -> float:
+            return (labels - chances)[some].sum() / ((chances * (1 - chances))[some].sum() + 1)
+
+        def worth(*parts: np.ndarray) -> float:
+            return sum((labels - chances)[some].sum() * step(some) for some in parts)
+
+        splits = ((rows & (feature <= limit), rows & (feature > limit)) for feature in values for limit in range(11))
+        best = max(splits, key=lambda parts: worth(*parts))
+        if depth and worth(*best) > worth(rows) + 1:
+            return sum(leaves(some, depth - 1, chances) for some in best)
+        return rows * step(rows)
+
+    for _ in range(3):
+        margins += 0.6 * leaves(np.ones(2_000, bool), 2, 1 / (1 + np.exp(-margins)))
+    rows = spark.createDataFrame(pa.table({**dict(zip("xyz", values)), "label": labels}))
+    scored = rows.select(probability(fit_trees(rows, list("xyz"), "label", n_trees=3, depth=2)))
+    assert [chance for (chance,) in scored.collect()] == pytest.approx(1 / (1 + np.exp(-margins)), abs=1e-4)
+
+
 def test_entropy_counts_code_points(spark):
     texts = ["", "a", "aabb", "abcdé😀😀"]
     found = spark.range(1).select(*(url_filter._entropy(F.lit(text)) for text in texts)).first()
