@@ -33,19 +33,29 @@ def _unpacked(rows: DataFrame) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail a quality rule or come from a blocked source. Null and empty texts go."""
+    """Drop documents that fail a quality rule or come from a blocked source.
+
+    Null and empty texts go, and very long ones are judged whole. A null id is like any other and a null source is never
+    blocked. Repeated rows stay or go together. Other columns pass through whatever their names; no rows give none.
+    """
     return _unpacked(judge_quality(_packed(docs, "source")).where("kept"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates, and one of repeated rows. Null ids and texts stay."""
+    """Keep the least id of each group of near duplicates, and one of repeated rows.
+
+    Null ids stay, and so do null and empty texts; very long ones are compared whole. Other columns pass through
+    whatever their names; no rows give none.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what an earlier document has, recount ``n_chars``, and drop documents that lose every word.
 
-    Rows that lose nothing stay as they are, among them those with a null id or a null or empty text.
+    Rows that lose nothing stay as they are, among them those with a null id or a null or empty text. Rows with one id
+    take nothing from each other, and very long texts are searched whole. Other columns pass through whatever their
+    names; no rows give none.
     """
     was_cut = F.col("n_removed") > 0
     left = remove_repeated_passages(_packed(docs)).where(~was_cut | (F.col("n_removed") < F.col("n_words")))
@@ -54,7 +64,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark. All others stay, with null ids or texts and repeats."""
+    """Drop documents that hold a passage of the benchmark anywhere, however long they are.
+
+    All others stay, with null ids, null or empty texts and repeats. Other columns pass through whatever their names;
+    no rows give none.
+    """
     found = find_contamination(_packed(docs), read_table(spark, sf_dir, "benchmark"))
     return _unpacked(found.where(~F.col("contaminated")))
 
@@ -62,7 +76,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, token_ids, n_tokens, round_trips)`` for every row; the last says that the ids decode to the text.
 
-    A null text counts as an empty one, which has no ids.
+    A null text counts as an empty one, which has no ids, and a very long one is encoded whole. Null ids and repeated
+    rows stay. Other columns are left out whatever their names; no rows give none.
     """
     texts = docs.select("doc_id", "text", F.md5(or_empty("text")).alias("digest"))
     return round_trip(texts, default_tokenizer_file()).select(
