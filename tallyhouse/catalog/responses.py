@@ -3,18 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json import objects_one_by_one, parse_json_column, read_json
+from tallyhouse.functions.json import object_texts, objects_one_by_one, parse_json_column, read_json
 
 PAGE = ["search_id", "page_no"]
 LISTING = [*PAGE, "position"]
 
 # Read as a variant, an absent size is SQL null while "size": null is a value.
-_RESOURCES = """array<struct<
+_RESOURCE = """struct<
     id string, name string, title string, description string, format string, url string,
-    last_modified string, size variant>>"""
-_PACKAGE = f"struct<name string, title string, metadata_modified string, resources {_RESOURCES}>"
+    last_modified string, size variant>"""
+_PACKAGE_FIELDS = "name string, title string, metadata_modified string"
+_PACKAGE = f"struct<{_PACKAGE_FIELDS}, resources array<{_RESOURCE}>>"
 _SEARCH_RESPONSE = f"struct<success boolean, result struct<count string, results array<{_PACKAGE}>>>"
-_DETAIL_RESPONSE = f"struct<success boolean, result struct<resources {_RESOURCES}>>"
+_DETAIL_RESPONSE = f"struct<success boolean, result struct<resources array<{_RESOURCE}>>>"
 
 
 def _error() -> Column:
@@ -40,19 +41,38 @@ def _package_texts(body: Column) -> Column:
     return read_json(body, "result struct<results array<string>>")["result"]["results"]
 
 
+def _resource_texts(package: Column) -> Column:
+    return read_json(package, "resources array<string>")["resources"]
+
+
+def _looked_up_texts(body: Column) -> Column:
+    return read_json(body, "result struct<resources array<string>>")["result"]["resources"]
+
+
+def _packages_one_by_one(body: Column) -> Column:
+    """A page's packages and their resources, each read by itself. Only pages with misfits need this slower way."""
+
+    def package(text: Column) -> Column:
+        resources = objects_one_by_one(text, _resource_texts, _RESOURCE)
+        return read_json(text, _PACKAGE_FIELDS).withField("resources", resources)
+
+    return F.transform(object_texts(body, _package_texts), package)
+
+
 def parse_pages(search_responses: DataFrame, with_resources: bool = True) -> DataFrame:
     """Per saved page: ``is_json``, its ``error`` if it failed, the search's ``total`` and its ``packages``.
 
     ``listed`` counts the packages of a page that didn't fail, so that paging needn't read them. An entry that is no
-    object counts as a package without fields. Unless ``with_resources``, every package's resources are left empty.
+    object counts as a package or resource without fields, and costs its list none of the others. Unless
+    ``with_resources``, every package's resources are left empty.
     """
 
     def typed(package: Column) -> Column:
         return package.withField("resources", _typed_resources(F.when(F.lit(with_resources), package.resources)))
 
-    mixed = F.when(_error().isNull(), objects_one_by_one(F.col("body"), _package_texts, _PACKAGE))
+    mixed = F.when(F.col("has_misfits"), _packages_one_by_one(F.col("body")))
     parsed = parse_json_column(search_responses, "body", _SEARCH_RESPONSE)
-    return parsed.withColumn("results", F.coalesce("parsed.result.results", mixed)).select(
+    return parsed.withColumn("results", F.coalesce(mixed, "parsed.result.results")).select(
         *PAGE,
         "search_year",
         "fetched_at",
@@ -90,8 +110,9 @@ def latest_lookups(detail_responses: DataFrame) -> DataFrame:
     latest = detail_responses.groupBy(F.col("package_name").alias("name")).agg(
         F.max_by("body", F.struct("fetched_at", "response_id")).alias("body")
     )
+    mixed = F.when(F.col("has_misfits"), objects_one_by_one(F.col("body"), _looked_up_texts, _RESOURCE))
     return parse_json_column(latest, "body", _DETAIL_RESPONSE).select(
         "name",
         _error().alias("lookup_error"),
-        _typed_resources(F.col("parsed.result.resources")).alias("lookup_resources"),
+        _typed_resources(F.coalesce(mixed, "parsed.result.resources")).alias("lookup_resources"),
     )

@@ -16,8 +16,8 @@ def read_json(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, _STANDARD_JSON)
 
 
-def objects_one_by_one(body: Column, entries_of: Callable[[Column], Column], schema: str) -> Column:
-    """The entries of an array in a valid body, each read by ``schema`` if it is an object with keys, else null.
+def object_texts(body: Column, entries_of: Callable[[Column], Column]) -> Column:
+    """The entries of an array in a valid body: the text of each that is an object with keys, and null for any other.
 
     One entry of another type makes Spark give up on a whole array of structs. ``entries_of`` reads the array as
     strings instead, which spells an object just like a string that holds its text. To tell these apart it is read a
@@ -25,13 +25,20 @@ def objects_one_by_one(body: Column, entries_of: Callable[[Column], Column], sch
     """
 
     def entry(plain: Column, marked: Column) -> Column:
-        return F.when((plain != marked) & plain.startswith("{"), read_json(plain, schema))
+        return F.when((plain != marked) & plain.startswith("{"), plain)
 
     return F.zip_with(entries_of(body), entries_of(F.regexp_replace(body, _UP_TO_OBJECT, '$0"":0,')), entry)
 
 
+def objects_one_by_one(body: Column, entries_of: Callable[[Column], Column], schema: str) -> Column:
+    """:func:`object_texts`, each read by ``schema``."""
+    return F.transform(object_texts(body, entries_of), lambda text: read_json(text, schema))
+
+
 def parse_json_column(rows: DataFrame, column: str, schema: str) -> DataFrame:
-    """Add ``is_json`` and ``parsed``, the text of ``column`` read by ``schema``.
+    """Add ``is_json`` and ``parsed``, the text of ``column`` read by ``schema``, and ``has_misfits``.
+
+    That says whether some value has another type than the schema wants, which may have cost ``parsed`` a whole array.
 
     ``parsed`` is null unless the whole text is one valid JSON value of the expected shape. ``from_json``
     alone accepts trailing garbage and returns parts of a cut-off body, so the body is wrapped in an object
@@ -40,11 +47,13 @@ def parse_json_column(rows: DataFrame, column: str, schema: str) -> DataFrame:
     """
     wrapped = F.concat(F.lit('{"parsed":'), F.col(column), F.lit(',"is_json":true}'))
     is_one_value = F.json_array_length(F.concat(F.lit("["), F.col(column), F.lit("]"))) == 1
-    document = F.when(is_one_value, read_json(wrapped, f"parsed {schema}, is_json boolean"))
+    options = _STANDARD_JSON | {"columnNameOfCorruptRecord": "has_misfits"}
+    document = F.from_json(wrapped, f"parsed {schema}, is_json boolean, has_misfits string", options)
     # Filters aren't pushed through a generator, so each body is parsed once however often it is used.
-    return rows.select("*", F.inline_outer(F.array(document))).withColumns(
+    return rows.select("*", F.inline_outer(F.array(F.when(is_one_value, document)))).withColumns(
         {
             "parsed": F.when(F.col("is_json"), F.col("parsed")),
             "is_json": F.coalesce("is_json", F.lit(False)),
+            "has_misfits": F.col("has_misfits").isNotNull() & F.col("is_json").isNotNull(),
         }
     )

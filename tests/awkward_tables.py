@@ -226,6 +226,31 @@ def _search_responses(random: Random) -> list[dict]:
     ]
 
 
+def _mixed_responses() -> tuple[list[dict], list[dict]]:
+    """Search pages and lookups whose lists of resources hold strings, numbers and arrays beside objects."""
+    random, odd = Random(2), ["x", 5, None, True, [{"url": "nested.zip"}], '{"url": "quoted.zip", "size": 1}', {}]
+
+    def package(number: int) -> dict:
+        files = [{"url": f"u{number}.zip", "size": 1}, {"name": "votacao_candidato_munzona", "size": None}]
+        resources = ["x", files[0]] if number == 0 else random.sample([*odd, *files * 3], random.randrange(1, 5))
+        return dict(random.sample([("name", f"resultados-2010-{number}"), ("resources", resources)], 2))
+
+    def row(result: dict) -> dict:
+        body = dict(random.sample([("success", True), ("result", result)], 2))
+        return {"fetched_at": START, "body": json.dumps(body)}
+
+    search = {"page_no": 1, "query_text": "resultados", "search_year": 2014}
+    pages = [
+        {"search_id": 100 + first, **search, **row({"results": [package(first), package(first + 1)], "count": 9})}
+        for first in range(0, 24, 2)
+    ]
+    lookups = [
+        {"response_id": 100 + number, "package_name": f"resultados-2010-{number}", **row(package(number))}
+        for number in range(0, 24, 2)
+    ]
+    return pages, lookups
+
+
 def _feed(random: Random) -> str | None:
     oddities = [
         {},
@@ -261,7 +286,7 @@ def _page(random: Random) -> str | None:
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """Rows for every input table."""
-    random = Random(seed)
+    random, (mixed_pages, mixed_lookups) = Random(seed), _mixed_responses()
     return {
         "vote_records": [_vote_record(random) for _ in range(4000)],
         "candidate_records": [_candidate_record(random) for _ in range(130)],
@@ -269,7 +294,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "data_files": _data_files(random),
         "party_labels": [{"party_label": label} for label in ["PA", "PA", "pb", None]],
         "candidate_labels": [{"candidate_label": label} for label in [*NAMES[::2], *NAMES[1:7], None]],
-        "search_responses": _search_responses(random),
+        "search_responses": _search_responses(random) + mixed_pages,
         "detail_responses": [
             {
                 "response_id": response_id,
@@ -278,7 +303,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
                 "body": _response(random, _package(random)),
             }
             for response_id in range(9)
-        ],
+        ]
+        + mixed_lookups,
         "poll_feeds": [
             {
                 "fetch_id": fetch_id,

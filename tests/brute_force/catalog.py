@@ -22,6 +22,10 @@ def _result(body: str | None) -> dict | None:
     return (response.get("result") or {}) if isinstance(response, dict) and response.get("success") is True else None
 
 
+def _resources(package: dict) -> list[dict]:
+    return [resource if isinstance(resource, dict) else {} for resource in package.get("resources") or []]
+
+
 def _search_text(resource: dict) -> str:
     return folded(" ".join(resource.get(field) or "" for field in ("name", "description", "format", "url")))
 
@@ -38,7 +42,7 @@ def fold_resource_text(data_dir: str) -> list[dict]:
         }
         for page in table_rows(data_dir, "search_responses")
         for position, package in enumerate((_result(page["body"]) or {}).get("results") or [], 1)
-        for place, resource in enumerate(package.get("resources") or [], 1)
+        for place, resource in enumerate(_resources(package), 1)
     ]
 
 
@@ -47,12 +51,12 @@ def _dataset_events(listing: dict, package: dict, lookups: dict) -> list[tuple[s
     year = re.match(r"(?i)resultados\s*-\s*(20\d\d)\b", title) or re.match(r"(?i)resultados[-_ ]*(20\d\d)\b", name)
     if not year:
         return []
-    events, resources = [("resultados_datasets", listing)], package.get("resources") or []
+    events, resources = [("resultados_datasets", listing)], _resources(package)
     if name and not (resources and all("size" in resource for resource in resources)):
         if lookups.get(name) is None:
             events.append(("show_failures", listing | {"stage": "package_show", "dataset_name": name}))
         else:
-            resources = lookups[name].get("resources") or []
+            resources = _resources(lookups[name])
     for place, resource in enumerate(resources, 1):
         match = listing | {
             "resource_position": place,
