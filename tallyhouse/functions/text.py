@@ -1,7 +1,9 @@
 """Trimming, defaulting and accent folding of text."""
 
+import json
 import re
 import unicodedata
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -15,6 +17,10 @@ WHITE_SPACE = SPACE_SEPARATORS + "".join(map(chr, [*range(0x09, 0x0E), 0x85, 0x2
 # What election files write in place of a missing value.
 NULL_MARKER = "#NULO#"
 
+# The code points that are folded in the JVM: Latin letters with their marks and ligatures, and the signs among them.
+# Greek isn't, since the lower case of its sigma depends on the neighbouring letters.
+_LATIN_BLOCKS = ((0x0, 0x36F), (0x1E00, 0x1EFF), (0x2000, 0x218F), (0xFB00, 0xFB06))
+
 _NON_ASCII = re.compile(r"[^\x00-\x7f]")
 _NON_WORD = re.compile(r"\W+")
 
@@ -69,8 +75,38 @@ def fold(text: str) -> str:
 
 
 @F.arrow_udf(StringType())
-def fold_text(texts: pa.Array) -> pa.Array:
-    """:func:`fold` for a column, with ``''`` for null. Spark has no Unicode normalization of its own."""
-    encoded = texts.fill_null("").dictionary_encode()
-    folded = pa.array(map(fold, encoded.dictionary.to_pylist()), pa.string())
-    return folded.take(encoded.indices)
+def _fold_any_script(texts: pa.Array) -> pa.Array:
+    encoded = texts.dictionary_encode()
+    return pa.array(map(fold, encoded.dictionary.to_pylist()), pa.string()).take(encoded.indices)
+
+
+@cache
+def _latin_foldings() -> dict[str, str]:
+    """What becomes of each Latin code point that changes or isn't ASCII; longer results come first."""
+    characters = (chr(code) for first, last in _LATIN_BLOCKS for code in range(first, last + 1))
+    changed = (character for character in characters if character.isupper() or not character.isascii())
+    foldings = ((character, _NON_WORD.sub(" ", unaccent(character).lower())) for character in changed)
+    return dict(sorted(foldings, key=lambda folding: -len(folding[1])))
+
+
+def _fold_latin(text: Column) -> Column:
+    """:func:`fold` by a translation table. The few signs that become several, such as '½', are replaced first."""
+    single = {character: folded for character, folded in _latin_foldings().items() if len(folded) <= 1}
+    several = {character: folded for character, folded in _latin_foldings().items() if len(folded) > 1}
+    pairs = F.from_json(F.lit(json.dumps(list(several.items()))), "array<array<string>>")
+    expanded = F.aggregate(pairs, text, lambda partly, pair: F.replace(partly, pair[0], pair[1]))
+    expanded = F.when(text.rlike(rf"\P{{ASCII}}(?<=[{''.join(several)}])"), expanded).otherwise(text)
+    translated = F.translate(expanded, "".join(single), "".join(single.values()))
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+    return F.trim(F.regexp_replace(lowered, r"[\p{ASCII}&&\W]+", " "))
+
+
+def fold_text(text: Column | str) -> Column:
+    """:func:`fold` for a column, with ``''`` for null.
+
+    Spark has no Unicode normalization of its own. Latin text is folded by a table, and only texts with other code
+    points are handed to Python.
+    """
+    text = or_empty(text)
+    latin = "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in _LATIN_BLOCKS)
+    return F.coalesce(_fold_any_script(F.when(text.rlike(f"[^{latin}]"), text)), _fold_latin(text))

@@ -3,10 +3,12 @@
 from datetime import datetime
 from random import Random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog.datasets import dataset_year
-from tallyhouse.catalog.responses import parse_pages
+from tallyhouse.catalog.responses import latest_lookups, parse_pages
+from tallyhouse.functions import text as text_functions
 from tallyhouse.functions.html import anchor_targets
 from tallyhouse.functions.json import parse_json_column
 from tallyhouse.functions.numbers import integer_or_null, vote_count
@@ -15,6 +17,7 @@ from tallyhouse.functions.times import clock_hour, epoch_seconds
 from tallyhouse.functions.urls import url_address, url_host
 from tallyhouse.polls.links import feed_fetches
 from tests.brute_force import polls
+from tests.brute_force.text import folded
 
 
 def assert_maps(spark, expression, cases: dict, data_type: str = "string") -> None:
@@ -51,6 +54,23 @@ def test_folding_ignores_accents_case_and_punctuation(spark):
     assert_maps(spark, fold_text, cases)
 
 
+def assert_folds(spark, texts: list[str]) -> None:
+    results = spark.createDataFrame(pa.table({"text": texts})).select(fold_text("text")).toArrow()[0].to_pylist()
+    assert [ascii(text) for text, result in zip(texts, results, strict=True) if result != folded(text)] == []
+
+
+def test_folding_equals_brute_force_on_every_code_point(spark):
+    singly = [f"A{chr(code)}b {chr(code)}" for code in range(0x10000) if not 0xD800 <= code < 0xE000]
+    by_row = [" ".join(map(chr, range(first, first + 256))) for first in range(0x10000, 0x110000, 256)]
+    assert_folds(spark, [*singly, *by_row, "ΟΔΟΣ Σ É"])
+
+
+def test_latin_text_is_folded_without_python(spark, monkeypatch):
+    monkeypatch.setattr(text_functions, "_fold_any_script", lambda text: F.when(text.isNotNull(), "by Python"))
+    random, letters = Random(0), [*map(chr, range(0x250)), *"\u0301\u0327ẞệ–“…€™№Ⅷﬃ"]
+    assert_folds(spark, ["".join(random.choices(letters, k=12)) for _ in range(3_000)])
+
+
 def test_dataset_years_come_from_the_title_first(spark):
     titles = {"Resultados - 2022 - Extra": 2022, "RESULTADOS\xa0-20٢٠": 2020, "Resultados - 1998": 2018, "": 2018}
     assert_maps(spark, lambda title: dataset_year(title, F.lit("resultados_2018")), titles)
@@ -90,6 +110,16 @@ def test_odd_entries_cost_a_feed_or_a_page_none_of_its_others(table):
     assert page.collect() == [(None, 9, 6, [None, "c", None, None, None, None])]
 
 
+def test_odd_entries_cost_a_list_of_resources_none_of_its_others(table):
+    package = '{"resources": ["x", {"url": "u.zip", "size": 1, "k": 1, "k": 2}, [2], 3], "name": "n"}'
+    pages = table("search_responses", [{"body": f'{{"result": {{"results": [{package}, {{}}]}}, "success": true}}'}])
+    assert parse_pages(pages).selectExpr("packages[0].resources.url", "packages.name").collect() == [
+        ([None, "u.zip", None, None], ["n", None])
+    ]
+    lookups = latest_lookups(table("detail_responses", [{"body": f'{{"result": {package}, "success": true}}'}]))
+    assert lookups.select("lookup_error", "lookup_resources.size").collect() == [(None, [None, 1, None, None])]
+
+
 def test_anchor_targets_of_untidy_markup(spark):
     cases = {
         '<a href="a?x=1&amp;y=2&copy=3&#x41;&eacute&nosuch;">': ["a?x=1&y=2&copy=3Aé&nosuch;"],
