@@ -2,7 +2,8 @@
 
 Spelling proposes pairs of labels. Their careers then decide, by the model of Fellegi and Sunter (1969): how
 often unrelated labels agree is measured on random pairs, and how often one person's labels agree is learned
-from the proposed pairs by expectation maximization.
+from the proposed pairs by expectation maximization. Labels with one folded spelling and one career can't be
+told apart, so they are compared as a class, however many they are.
 """
 
 import logging
@@ -58,11 +59,19 @@ def _alike_spellings(careers: DataFrame) -> DataFrame:
     return folded.withColumn("alike", F.explode(F.array("folded", shortened))).union(typos)
 
 
+def _in_classes(careers: DataFrame) -> DataFrame:
+    """Add the least name, as ``delegate``, and the number of ``peers`` with the same folded spelling and career."""
+    described = F.to_json(F.struct("folded", "state", "party", F.sort_array(F.map_entries("offices"))))
+    keyed = careers.withColumn("class", described)
+    return with_group_totals(keyed, ["class"], delegate=F.min("name"), peers=F.count("*")).drop("class")
+
+
 def _proposed_pairs(careers: DataFrame) -> DataFrame:
-    """Each label ``a`` with all labels ``b`` of each alike spelling."""
-    labels = careers.select("folded", F.struct("*").alias("a"))
-    pairs = labels.join(_alike_spellings(careers), "folded").join(labels.toDF("alike", "b"), "alike")
-    return pairs.where((F.col("a.name") != F.col("b.name")) & (F.col("alike") != ""))
+    """Each delegate ``a`` with those ``b`` of alike spellings, itself too, and their number of label ``pairs``."""
+    delegates = careers.where(F.col("name") == F.col("delegate")).select("folded", F.struct("*").alias("a"))
+    met = delegates.join(_alike_spellings(careers), "folded").join(delegates.toDF("alike", "b"), "alike")
+    pairs = F.col("a.peers") * (F.col("b.peers") - (F.col("a.name") == F.col("b.name")).cast("int"))
+    return met.withColumn("pairs", pairs).where((F.col("pairs") > 0) & (F.col("alike") != ""))
 
 
 def _random_pairs(careers: DataFrame) -> DataFrame:
@@ -115,17 +124,19 @@ def match_probabilities(proposed: dict[str, int], unrelated: dict[str, int]) ->
 def merge_labels(candidate_labels: DataFrame, tables: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """One row per distinct non-null label: its person's ``canonical_label`` and number of ``labels``."""
     labels = candidate_labels.dropna().distinct().withColumn("name", trim_spaces("candidate_label"))
-    careers = materialize(_careers(labels, tables), "careers")
-    compared = _proposed_pairs(careers).select("a.name", "b.name", _agreement_pattern())
-    pairs = materialize(compared.toDF("a", "b", "pattern").distinct(), "pairs")
+    careers = materialize(_in_classes(materialize(_careers(labels, tables), "careers")), "classes")
+    compared = _proposed_pairs(careers).select("a.name", "b.name", "pairs", _agreement_pattern())
+    pairs = materialize(compared.toDF("a", "b", "pairs", "pattern").distinct(), "pairs")
     # There are at most 81 patterns, however many pairs there are.
-    proposed = dict(pairs.groupBy("pattern").count().collect())
+    proposed = dict(pairs.groupBy("pattern").sum("pairs").collect())
     unrelated = dict(_random_pairs(careers).groupBy(_agreement_pattern()).count().collect())
     probabilities = match_probabilities(proposed, unrelated)
     log.info("Probability of one person per agreement in state, party, office and time: %s", probabilities)
     accepted = [pattern for pattern, probability in probabilities.items() if probability >= min_probability]
 
-    persons = connected_components(pairs.where(F.col("pattern").isin(accepted))).toDF("name", "person")
+    links = pairs.where(F.col("pattern").isin(accepted)).select("a", "b")
+    linked = careers.join(links.select(F.explode(F.array("a", "b")).alias("delegate")), "delegate", "left_semi")
+    persons = connected_components(links.union(linked.select("delegate", "name"))).toDF("name", "person")
     grouped = labels.join(careers, "name").join(persons, "name", "left")
     canonical = F.min(F.struct(_prominence(), F.length("candidate_label"), "candidate_label")).candidate_label
     merged = with_group_totals(

@@ -2,8 +2,12 @@
 
 A candidacy is looked up under every telling combination of its name, birth date, ballot name and state. A lookup
 gives every voter number that appeared under that combination in an earlier year. A logistic regression, trained on
-the same lookups for earlier years, then rates each proposal on all details. Any holder may be the right one, so
-the proposals of a combination grow with the square of the persons who share it.
+the same lookups for earlier years, then rates each proposal on all details.
+
+The holders of a crowded combination aren't proposed one by one. They are filed again under every choice of their other
+traits, and of those that agree in that choice and are rated alike otherwise, only the one that would win a tie is
+proposed. As long as agreeing in a detail never lowers a rating, the best holder is among these, and the proposals grow
+with the number of namesakes instead of its square. Being chosen for their agreement, they aren't learned from.
 """
 
 import logging
@@ -17,7 +21,7 @@ from tallyhouse.elections.results import CANDIDACY
 from tallyhouse.functions.numbers import share_of
 from tallyhouse.functions.text import fold_text, known_value, non_empty
 from tallyhouse.models.fitting import Prediction, fit_logistic, in_latest_year, with_probability
-from tallyhouse.operators.groups import attach
+from tallyhouse.operators.groups import attach, with_group_totals
 from tallyhouse.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -25,8 +29,12 @@ log = logging.getLogger(__name__)
 _MARKS = ("name", "born", "ballot_name", "sg_uf")
 _TRAITS = ("ds_genero", "ds_grau_instrucao", "ds_ocupacao", "sg_partido")
 _LOOKUPS = [("name",), *(marks for size in (2, 3, 4) for marks in combinations(_MARKS, size))]
+_TRAIT_CHOICES = [traits for size in range(len(_TRAITS) + 1) for traits in combinations(_TRAITS, size)]
 _REGULARIZATION = 0.002
 
+# A combination is crowded in a year in which it has more holders than this.
+CROWD = 32
+
 
 def _candidacies(candidate_records: DataFrame) -> DataFrame:
     """One row per candidacy, with its details in comparable form."""
@@ -43,23 +51,41 @@ def _candidacies(candidate_records: DataFrame) -> DataFrame:
     )
 
 
-def _proposals(candidacies: DataFrame) -> DataFrame:
-    """The candidacies ``new`` and ``old`` that some lookup brings together."""
+def _keys(choices: list[tuple[str, ...]]) -> Column:
+    """A row for each choice of columns that are all known, with a hash of them as its ``key``."""
+    keys = (F.when(F.concat(*names).isNotNull(), F.xxhash64(F.lit(",".join(names)), *names)) for names in choices)
+    return F.explode(F.array_compact(F.array(*keys))).alias("key")
+
+
+def _met(lookups: DataFrame, spells: DataFrame) -> DataFrame:
+    """``(new_id, old_id)`` of the lookups and the spells of their key that they fall into."""
+    year, met = F.col("ano_eleicao"), lookups.join(spells.select("key", "old_id", "until"), "key")
+    in_spell = met.where((F.col("old_id.ano_eleicao") < year) & (year <= F.nvl("until", year)))
+    return in_spell.select(F.struct(*CANDIDACY).alias("new_id"), "old_id")
+
+
+def _met_in_crowds(lookups: DataFrame, spells: DataFrame) -> DataFrame:
+    """:func:`_met` for one delegate of the holders that are alike, under each choice of their traits."""
+    by_traits = _keys([("key", *traits) for traits in _TRAIT_CHOICES])
+    unknown = F.array(*map(F.isnull, _MARKS + _TRAITS))
+    alike = spells.withColumn("key", by_traits).groupBy("key", "ano_eleicao", "until", "name", unknown)
+    delegates = alike.agg(F.max(F.struct("nr_titulo", "old_id"))["old_id"].alias("old_id"))
+    asking = attach(lookups, spells.select("key").distinct(), ["key"], "left_semi")
+    return _met(asking.withColumn("key", by_traits), delegates)
 
-    def lookup_key(marks: tuple[str, ...]) -> Column:
-        return F.when(F.concat(*marks).isNotNull(), F.xxhash64(F.lit(",".join(marks)), *marks))
 
-    keys = F.explode(F.array_compact(F.array(*map(lookup_key, _LOOKUPS))))
-    lookups = candidacies.select(*CANDIDACY, "nr_titulo", keys.alias("key"))
-    holders = lookups.dropna(subset="nr_titulo")
+def _proposals(candidacies: DataFrame, crowd: int) -> DataFrame:
+    """The candidacies ``new`` and ``old`` that some lookup brings together, and whether only crowded ones do."""
+    lookups = candidacies.withColumn("key", _keys(_LOOKUPS))
     # A person is proposed by their latest earlier candidacy, which lasts until their next one under the same key.
     next_year = F.lead("ano_eleicao").over(Window.partitionBy("key", "nr_titulo").orderBy(*CANDIDACY))
-    spells = holders.select("key", F.struct(*CANDIDACY).alias("old_id"), next_year.alias("until"))
-    year, pair = F.col("ano_eleicao"), [F.struct(*CANDIDACY).alias("new_id"), "old_id"]
-    in_spell = lookups.join(spells, "key").where((F.col("old_id.ano_eleicao") < year) & (year <= F.nvl("until", year)))
-    pairs = in_spell.select(pair)
+    spells = lookups.dropna(subset="nr_titulo").withColumns({"old_id": F.struct(*CANDIDACY), "until": next_year})
+    spells = materialize(with_group_totals(spells, ["key", "ano_eleicao"], crowded=F.count("*") > crowd), "spells")
+    plain = _met(lookups, spells.where(~F.col("crowded"))).withColumn("crowded", F.lit(False))
+    pairs = plain.union(_met_in_crowds(lookups, spells.where("crowded")).withColumn("crowded", F.lit(True)))
+    pairs = pairs.groupBy("new_id", "old_id").agg(F.bool_and("crowded").alias("crowded"))
     details = candidacies.select(F.struct(*CANDIDACY), F.struct("*"))
-    return pairs.distinct().join(details.toDF("new_id", "new"), "new_id").join(details.toDF("old_id", "old"), "old_id")
+    return pairs.join(details.toDF("new_id", "new"), "new_id").join(details.toDF("old_id", "old"), "old_id")
 
 
 def _compared(proposals: DataFrame) -> DataFrame:
@@ -80,7 +106,7 @@ def _compared(proposals: DataFrame) -> DataFrame:
         "new_id.*",
         old.nr_titulo.alias("matched_titulo"),
         year.alias("matched_year"),
-        (new.nr_titulo == old.nr_titulo).cast("double").alias("label"),
+        F.when(~F.col("crowded"), new.nr_titulo == old.nr_titulo).cast("double").alias("label"),
         F.array(*map(agreement, _MARKS + _TRAITS), likeness, is_most_recent.cast("double")).alias("evidence"),
     )
 
@@ -103,11 +129,11 @@ def _quality(matches: DataFrame, candidate_records: DataFrame, is_latest: Column
     return numbered.agg(precision.alias("precision"), recall.alias("recall")).first().asDict()
 
 
-def match_returning(candidate_records: DataFrame, min_score: float = 0.5) -> Prediction:
+def match_returning(candidate_records: DataFrame, min_score: float = 0.5, crowd: int = CROWD) -> Prediction:
     """For each candidacy of the latest year, the earlier voter number of that person, or null for a newcomer."""
     is_latest = in_latest_year(candidate_records)
     candidacies = materialize(_candidacies(candidate_records), "candidacies")
-    compared = materialize(_compared(_proposals(candidacies)), "proposals")
+    compared = materialize(_compared(_proposals(candidacies, crowd)), "proposals")
     examples = compared.withColumn("features", array_to_vector(F.col("evidence")))
     model = fit_logistic(examples.where(~is_latest).dropna(subset="label"), _REGULARIZATION)
     agreeing = F.size(F.filter("evidence", lambda value: value > 0)) / F.size("evidence")

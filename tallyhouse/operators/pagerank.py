@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import task_count
 from tallyhouse.operators.groups import attach, with_group_totals
-from tallyhouse.scratch import materialize
+from tallyhouse.paths import OwnFolders
+from tallyhouse.scratch import scratch_folder, store
 
 log = logging.getLogger(__name__)
 
@@ -106,7 +107,7 @@ def _next_pass(entries: DataFrame, mix: list[float], damping: float, any_cut: bo
     changed = blocks.applyInArrow(lambda block: _settle_block(block, damping), schema)
     newest = {"results": F.col("rank") + F.col("change"), "errors": F.col("change")}
     lists = {name: F.slice(F.array_prepend(name, value), 1, _REMEMBERED_PASSES) for name, value in newest.items()}
-    return materialize(changed.withColumns(lists).select(entries.columns), "pagerank")
+    return changed.withColumns(lists).select(entries.columns)
 
 
 def _progress(entries: DataFrame, passes: int) -> tuple[float, float, list[float]]:
@@ -133,14 +134,21 @@ def contest_pagerank(
     Restarts are uniform, and so is the spread of the rank of nodes that never lost. Both only scale the
     solution of ``rank = 1 + damping * inflow``, so that one is solved and scaled at the end.
     """
-    stretch_entries = max(block_entries // _ENTRIES_PER_NODE, 1)
-    entries = materialize(_in_stretches(materialize(entries, "entries"), stretch_entries), "stretches")
+    scratch, folders = scratch_folder(entries.sparkSession, "pagerank"), OwnFolders(entries.sparkSession)
+
+    def stored(rows: DataFrame) -> tuple[DataFrame, str]:
+        folder = folders.make(f"{scratch}/entries")
+        return store(rows, f"{folder}/rows"), folder
+
+    entries, _ = stored(entries)
+    entries, _ = stored(_in_stretches(entries, max(block_entries // _ENTRIES_PER_NODE, 1)))
     any_cut = not entries.where(F.col("stretch") > 0).isEmpty()
     start = {"results": F.array(F.lit(1.0)), "errors": F.array().cast("array<double>")}
-    entries = materialize(_in_blocks(entries, block_entries).withColumns(start), "pagerank")
+    entries, folder = stored(_in_blocks(entries, block_entries).withColumns(start))
     passes, mix, best_total = 0, [1.0], np.inf
     while True:
-        tried = _next_pass(entries, mix, damping, any_cut)
+        folders.remove_all_but({folder})
+        tried, tried_folder = stored(_next_pass(entries, mix, damping, any_cut))
         worst, total, next_mix = _progress(tried, min(passes + 1, _REMEMBERED_PASSES))
         log.info("PageRank pass %d: greatest relative error %.1e, total error %.1e", passes + 1, worst, total)
         if worst <= tolerance:
@@ -149,7 +157,8 @@ def contest_pagerank(
         if len(mix) > 1 and total > damping * best_total:
             mix = [1.0]
         else:
-            entries, passes, mix, best_total = tried, passes + 1, next_mix, min(total, best_total)
+            entries, folder, passes, mix, best_total = tried, tried_folder, passes + 1, next_mix, min(total, best_total)
+    folders.remove_all_but({tried_folder})
     rank, portion = F.col("results")[0], 1 / F.col("entries")
     mean = tried.select(F.sum(rank * portion) / F.sum(portion)).scalar()
     return tried.groupBy("node").agg(F.max(rank).alias("rank")).withColumn("rank", F.col("rank") / mean)

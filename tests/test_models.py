@@ -1,7 +1,9 @@
 """The fitted models: their accuracy on the held-out year, and that nothing from that year leaks into them."""
 
 from collections import Counter, defaultdict
-from itertools import combinations, permutations, product
+from datetime import date
+from itertools import combinations, product
+from random import Random
 
 import numpy as np
 import pytest
@@ -12,9 +14,9 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from tallyhouse.models.incumbency import incumbency_effect
-from tallyhouse.models.label_merging import _proposed_pairs
+from tallyhouse.models.label_merging import _in_classes, _proposed_pairs
 from tallyhouse.models.municipality_types import cluster_municipalities
-from tallyhouse.models.returning_candidates import match_returning
+from tallyhouse.models.returning_candidates import CROWD, _candidacies, _proposals, match_returning
 from tallyhouse.models.share_forecast import forecast_shares
 from tallyhouse.models.transfers import bounded_least_squares
 from tallyhouse.models.win_probability import contenders_of, predict_wins, score_contenders
@@ -143,12 +145,40 @@ def test_the_right_one_of_many_earlier_namesakes_is_found(spark, sample_dir, tab
     assert match_returning(records, min_score=0).rows.where("sq_candidato = -999").first().matched_titulo == -40
 
 
+def namesakes(count: int) -> list[dict]:
+    """Made-up persons of one name with random details, who run twice and change some of them."""
+    draw, rows = Random(count), []
+    for number in range(1, count + 1):
+        person = {"nr_titulo": -number, "nm_candidato": "MADE UP NAME", "sg_uf": "ZZ"}
+        for year, changes in ((2022, 1), (LATEST, 0.2)):
+            details = {"ds_genero": 2, "ds_grau_instrucao": 8, "ds_ocupacao": 50, "sg_partido": 20}
+            drawn = {name: str(draw.randrange(values)) for name, values in details.items()}
+            drawn["dt_nascimento"] = draw.choice([None, date.fromordinal(715_000 + draw.randrange(9_000))])
+            person |= {name: value for name, value in drawn.items() if draw.random() < changes}
+            rows.append({"sq_candidato": -number, "ano_eleicao": year, **person})
+    return rows
+
+
+def test_delegates_of_a_crowd_give_the_matches_that_comparing_all_gives(table):
+    records = table("candidate_records", namesakes(150))
+    expected = rows_of(match_returning(records, crowd=1_000).rows)
+    assert sum(row["matched_titulo"] == row["sq_candidato"] for row in expected) > 75
+    assert_same_rows(match_returning(records).rows, expected)
+
+
+def test_twice_the_namesakes_take_about_twice_the_proposals(table):
+    few, many = (_proposals(_candidacies(table("candidate_records", namesakes(n))), CROWD) for n in (5_000, 10_000))
+    assert many.count() < min(2.3 * few.count(), 40 * 10_000)
+
+
 def test_all_labels_of_a_crowded_spelling_are_compared(spark):
     # The 128 spellings of one name are made up for the test.
     names = list(map("".join, product(*zip("someone", "SOMEONE"))))
     schema = "name string, folded string, state string, party string, offices map<int,string>"
     careers = spark.createDataFrame([(name, "someone", "ZZ", "A", {2022: "SENADOR"}) for name in names], schema)
-    assert set(map(tuple, _proposed_pairs(careers).select("a.name", "b.name").collect())) == set(permutations(names, 2))
+    careers = _in_classes(careers.withColumn("party", F.substring("name", 1, 1)))
+    compared = sorted(_proposed_pairs(careers).select("a.party", "b.party", "pairs").collect())
+    assert compared == [("S", "S", 64 * 63), ("S", "s", 64 * 64), ("s", "S", 64 * 64), ("s", "s", 64 * 63)]
 
 
 def test_a_saved_win_model_scores_without_its_training_rows(spark, sample_dir, tmp_path):
