@@ -4,7 +4,7 @@ import lzma
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse import paths
 from tallyhouse.concurrency import task_count
 from tallyhouse.operators.expand import expand_rows
-from tallyhouse.sources.files import INLINE_BYTES, copy_to_storage, open_file
+from tallyhouse.sources.files import INLINE_BYTES, VANISHED, VanishedError, copy_to_storage, open_file
 
 # What a damaged, truncated or encrypted archive raises. Failures of the storage are none of these, so they fail the
 # task and Spark retries it.
@@ -34,42 +34,56 @@ def _file_entries(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [entry for entry in archive.infolist() if not entry.is_dir()]
 
 
+def _error_text(error: Exception) -> str:
+    return VANISHED if isinstance(error, VanishedError) else repr(error)
+
+
+def failure_status(error: Column) -> Column:
+    """'vanished' or 'corrupt' for an archive's error. Further cases may be added for archives without one."""
+    return F.when(error == VANISHED, VANISHED).when(error.isNotNull(), "corrupt")
+
+
 def _list_members(content: bytes | None, location: str | None) -> list[tuple]:
     try:
         with open_file(content, location) as stream, zipfile.ZipFile(stream) as archive:
             entries = _file_entries(archive)
-    except _DAMAGE as error:
-        return [(None, None, None, repr(error))]
+    except (VanishedError, *_DAMAGE) as error:
+        return [(None, None, None, _error_text(error))]
     members = [(entry.filename, member_path(entry.filename), entry.file_size, None) for entry in entries]
     return members or [(None, None, 0, None)]
 
 
-def archive_members(files: DataFrame) -> DataFrame:
+def archive_members(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``(archive_path, file_path, target, size_bytes, error)`` from each archive's directory; nothing is unpacked.
 
     ``file_path`` is the member's path as written, and ``target`` the one that it is unpacked to. An empty archive
-    gives one row without a path, and a corrupt one a row with its error.
+    gives one row without a path, and a corrupt or vanished one a row with its error.
     """
     archives = files.where(is_archive()).withColumnRenamed("file_path", "archive_path")
     schema = "file_path string, target string, size_bytes bigint, error string"
-    return expand_rows(archives, ["archive_path"], ["content", "location"], _list_members, schema)
+    return expand_rows(archives, [*keep, "archive_path"], ["content", "location"], _list_members, schema)
+
+
+def archive_status(files: DataFrame) -> DataFrame:
+    """:func:`member_status` of a folder's own archives."""
+    return member_status(archive_members(files), files)
 
 
-def archive_status(files: DataFrame, unpacked: DataFrame | None = None) -> DataFrame:
-    """Per archive of ``files``: is it 'corrupt', 'pending' or 'unpacked', and how much does it hold?
+def member_status(members: DataFrame, files: DataFrame, unpacked: DataFrame | None = None) -> DataFrame:
+    """Per archive of these members: is it 'vanished', 'corrupt', 'pending' or 'unpacked', and how much does it hold?
 
     An archive is pending while any member is neither among the ``files``, by its path as written, nor among those
     ``unpacked`` earlier. Contents aren't compared.
     """
     present = files.select("file_path", F.lit(True).alias("is_present"))
-    members = archive_members(files).join(present, "file_path", "left")
+    members = members.join(present, "file_path", "left")
     if unpacked is not None:
         targets = unpacked.select(F.col("file_path").alias("target"), F.lit(True).alias("is_unpacked"))
         members = members.join(targets, "target", "left").withColumn("is_present", F.nvl("is_present", "is_unpacked"))
     readable = F.max("error").isNull()
     missing = F.count_if(F.col("file_path").isNotNull() & F.col("is_present").isNull())
     return members.groupBy("archive_path").agg(
-        F.when(~readable, "corrupt").when(missing > 0, "pending").otherwise("unpacked").alias("status"),
+        failure_status(F.max("error")).when(missing > 0, "pending").otherwise("unpacked").alias("status"),
         F.when(readable, F.count("file_path")).alias("members"),
         F.when(readable, missing).alias("missing_members"),
         F.sum("size_bytes").alias("member_bytes"),
@@ -91,8 +105,8 @@ def _extract(
                 with archive.open(entry) as source:
                     copy_to_storage(source, spilled)
                 yield path, entry.file_size, None, spilled, None
-    except _DAMAGE as error:
-        yield None, None, None, None, repr(error)
+    except (VanishedError, *_DAMAGE) as error:
+        yield None, None, None, None, _error_text(error)
 
 
 def extract_members(archives: DataFrame, spill_folder: str, inline_bytes: int = INLINE_BYTES) -> DataFrame:

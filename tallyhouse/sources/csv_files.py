@@ -11,6 +11,7 @@ import io
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from functools import partial
 from typing import BinaryIO, NamedTuple
 
@@ -28,11 +29,17 @@ from tallyhouse.operators.expand import expand_rows
 from tallyhouse.operators.groups import attach
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.csv_pieces import PIECE_BYTES, cut, header_end, in_pieces, read_range
-from tallyhouse.sources.files import open_file
+from tallyhouse.sources.files import VanishedError, open_file
+
+# What :func:`read_columns` says about each piece of a file, in a row of its own.
+PIECE_SCHEMA = "records bigint, vanished boolean, has_header boolean"
 
 # Fills every field of the line that follows each piece. It is beyond Latin-1, so no file can hold it.
 _END_MARK = "\N{END OF PROOF}"
 
+# A file's column names, or ``None`` if it has vanished.
+Layout = tuple[str, ...] | None
+
 
 class _Piece(NamedTuple):
     """Whole records of the file in some ``row`` of a batch, from byte ``start`` on."""
@@ -65,7 +72,8 @@ def _header(stream: BinaryIO) -> tuple[tuple[str, ...], int]:
 
 
 def _header_rows(content: bytes | None, location: str | None) -> list[tuple]:
-    with open_file(content, location) as stream:
+    names = ()
+    with suppress(VanishedError), open_file(content, location) as stream:
         names, _ = _header(stream)
     return [(names,)] if names else []
 
@@ -112,12 +120,17 @@ def _tokenize_apart(pieces: list[_Piece], width: int, places: Sequence[int]) ->
         yield from _tokenize_apart(pieces[len(pieces) // 2 :], width, places)
 
 
-def _by_layout(batch: pa.RecordBatch, piece_bytes: int) -> Iterator[tuple[tuple[str, ...], list[_Piece]]]:
-    """The pieces of a batch of files under their column names, about ``piece_bytes`` at a time."""
+def _by_layout(batch: pa.RecordBatch, piece_bytes: int) -> Iterator[tuple[Layout, list[_Piece]]]:
+    """The pieces of a batch of files under their layout, about ``piece_bytes`` at a time."""
     waiting, size = defaultdict(list), 0
     for row, values in enumerate(zip(*batch.select(["content", "location", "start", "end"]).columns)):
         content, location, *given = (value.as_py() for value in values)
-        with open_file(content, location) as stream:
+        try:
+            stream = open_file(content, location)
+        except VanishedError:
+            waiting[None].append(_Piece(row, given[0], b""))
+            continue
+        with stream:
             names, first_record = _header(stream)
             for start, end in [given] if content is None else cut(stream, len(content), piece_bytes):
                 waiting[names].append(_Piece(row, start, read_range(stream, max(start, first_record), end)))
@@ -144,39 +157,45 @@ def _parse(files: DataFrame, keep: list[str], piece_bytes: int, describe: Callab
     return in_pieces(files, keep, piece_bytes).mapInArrow(parse_batches, output)
 
 
-def _selected_fields(aliases: list[Sequence[str]], names: tuple[str, ...], all_pieces: list[_Piece]) -> Iterator[tuple]:
+def _selected_fields(aliases: list[Sequence[str]], layout: Layout, all_pieces: list[_Piece]) -> Iterator[tuple]:
+    names = layout or ()
     width = max(len(names), 1)
     # An absent column reads the padding just past the last field.
     places = [next((names.index(name) for name in group if name in names), width) for group in aliases]
     for pieces, found in _tokenize_apart(all_pieces, width, places):
         rows = np.array([piece.row for piece in pieces])
-        is_record = ~np.isin(found.regular_lines, found.end_lines)
-        has_header = pa.array(np.full(len(is_record), bool(names)), mask=is_record)
+        short = [place for place, fields in enumerate(found.ragged) if len(fields) < width]
+        owners, short_owners = map(found.end_lines.searchsorted, (found.regular_lines, found.ragged_lines[short]))
+        records = np.bincount(np.append(owners, short_owners)) - 1
+        is_record = found.regular_lines != found.end_lines[owners]
+        accounts = records[owners], np.full(len(owners), layout is None), np.full(len(owners), bool(names))
         columns = (column.combine_chunks() for column in found.regular.columns)
-        yield rows[found.end_lines.searchsorted(found.regular_lines)], [*columns, has_header]
-        if short := [place for place, fields in enumerate(found.ragged) if len(fields) < width]:
+        yield rows[owners], [*columns, *(pa.array(account, mask=is_record) for account in accounts)]
+        if short:
             padded = [found.ragged[place] + [None] * width for place in short]
-            columns = ([fields[place] for fields in padded] for place in [*places, width])
-            yield rows[found.end_lines.searchsorted(found.ragged_lines[short])], columns
+            columns = ([fields[place] for fields in padded] for place in [*places, *[width] * len(accounts)])
+            yield rows[short_owners], columns
 
 
 def read_columns(
     files: DataFrame, keep: list[str], columns: Mapping[str, Sequence[str]], piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """One row per record: ``keep``, a string for each of ``columns`` and a null ``has_header``.
+    """One row per record: ``keep``, a string for each of ``columns``, and nulls for ``PIECE_SCHEMA``.
 
     ``columns`` maps an output name to header names, of which the first that a file has supplies the value;
     with none it is null. Records with surplus fields are dropped and short ones are padded with nulls.
 
-    So that a file without records leaves a trace, every file also gives one or more rows that aren't records. They
-    say whether it ``has_header``, and hold a placeholder in each column that it supplies.
+    Every piece of a file also gives a row that is no record. It counts the piece's ``records``, says whether the file
+    ``has_header``, and holds a placeholder in each column that the file supplies. If the file had ``vanished`` when the
+    piece was to be read, that row is its tombstone; other failures of the storage fail the task, which Spark retries.
     """
-    schema = "".join(f"{name} string, " for name in columns) + "has_header boolean"
+    schema = "".join(f"{name} string, " for name in columns) + PIECE_SCHEMA
     return _parse(files, keep, piece_bytes, partial(_selected_fields, list(columns.values())), schema)
 
 
-def _numbered_misfits(names: tuple[str, ...], all_pieces: list[_Piece]) -> Iterator[tuple]:
+def _numbered_misfits(layout: Layout, all_pieces: list[_Piece]) -> Iterator[tuple]:
     """The ragged records with their number within the piece, and without fields the number after each piece's last."""
+    names = layout or ()
     for pieces, found in _tokenize_apart(all_pieces, max(len(names), 1), []):
         lines = np.append(found.ragged_lines, found.end_lines)
         owners = found.end_lines.searchsorted(lines)

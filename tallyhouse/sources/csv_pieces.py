@@ -6,6 +6,7 @@ stretch of a file is outlined by itself under both readings, and the outlines ar
 
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import partial
 from typing import BinaryIO
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import task_count
 from tallyhouse.operators.expand import expand_rows
-from tallyhouse.sources.files import open_file
+from tallyhouse.sources.files import VanishedError, open_file
 
 PIECE_BYTES = 8 << 20
 
@@ -84,10 +85,15 @@ def cut(stream: BinaryIO, size: int, piece_bytes: int) -> Iterator[tuple[int, in
 
 
 def _stored_outline(piece_bytes: int, location: str, number: int | None) -> list[tuple]:
-    if number is None:
-        return [(None,)]
-    with open_file(None, location) as stream:
-        return [([number, *_outline(stream, piece_bytes, number)],)]
+    if number is not None:
+        with suppress(VanishedError), open_file(None, location) as stream:
+            return [([number, *_outline(stream, piece_bytes, number)],)]
+    return [(None,)]
+
+
+def _stored_pieces(outlines: list[list], size: int) -> Iterator[tuple[int, int]]:
+    """The pieces as far as the numbered outlines have no gap, as they have if the file vanished; then the rest."""
+    return _chained((outline for place, (number, *outline) in enumerate(outlines) if number == place), size)
 
 
 def in_pieces(files: DataFrame, keep: list[str], piece_bytes: int) -> DataFrame:
@@ -106,7 +112,7 @@ def in_pieces(files: DataFrame, keep: list[str], piece_bytes: int) -> DataFrame:
         outlined.groupBy(file).agg(F.sort_array(F.collect_list("outline")).alias("outlines")),
         [*keep, "location"],
         ["outlines", "size_bytes"],
-        lambda outlines, size: _chained((numbered[1:] for numbered in outlines), size),
+        _stored_pieces,
         "start bigint, end bigint",
     )
     inline = files.where(F.col("location").isNull()).select(*keep, "content")

@@ -10,7 +10,7 @@ Parquet table of ``file_path``, ``modified_at`` and ``content`` whose path ends
 import hashlib
 import io
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial, reduce
 from typing import BinaryIO
 from urllib.parse import quote
@@ -27,6 +27,9 @@ from tallyhouse.operators.expand import expand_rows
 from tallyhouse.scratch import scratch_folder, store
 from tallyhouse.sources.tables import BATCH_FILES, SCHEMAS, spread, stream_parquet
 
+# What logs and reports call a listed file that could no longer be opened.
+VANISHED = "vanished"
+
 # The most that an unpacked member may have to be kept in a row.
 INLINE_BYTES = 64 << 20
 
@@ -43,6 +46,15 @@ class StorageError(Exception):
     """The storage failed to deliver a file. Unlike damage to the file's content, a retry may cure this."""
 
 
+class VanishedError(Exception):
+    """A listed file was renamed, deleted or barred before it was opened. No retry cures this, so readers go on."""
+
+
+def file_version() -> Column:
+    """A text that changes whenever a file's path, time or size does."""
+    return F.concat_ws("/", "modified_at", "size_bytes", "file_path")
+
+
 def packed_files(table: DataFrame) -> DataFrame:
     """The files of a packed folder."""
     return table.select(
@@ -65,9 +77,9 @@ def locate(location: str) -> tuple[FileSystem, str]:
 
 
 def _directory_entries(root: str, directory: str) -> Iterator[tuple]:
-    """What lies directly in a directory. A subdirectory's path ends in '/'."""
+    """What lies directly in a directory. A subdirectory's path ends in '/', and one that has vanished is empty."""
     file_system, path = locate(root + directory)
-    for entry in file_system.get_file_info(FileSelector(path)):
+    for entry in file_system.get_file_info(FileSelector(path, allow_not_found=bool(directory))):
         if entry.type == FileType.Directory:
             yield f"{directory}{entry.base_name}/", None, None
         elif entry.is_file:
@@ -122,7 +134,10 @@ class _StoredFile(io.RawIOBase):
         self._location, self._file, self._position = location, None, 0
         with _blaming_storage(location):
             file_system, path = locate(location)
-            self._file = file_system.open_input_file(path)
+            try:
+                self._file = file_system.open_input_file(path)
+            except (FileNotFoundError, NotADirectoryError, PermissionError) as error:
+                raise VanishedError(location) from error
             self._size = self._file.size()
 
     def readable(self) -> bool:
@@ -152,7 +167,7 @@ class _StoredFile(io.RawIOBase):
 
 
 def open_file(content: bytes | None, location: str | None) -> BinaryIO:
-    """Inside a task: a file's bytes as a seekable stream."""
+    """Inside a task: a file's bytes as a seekable stream, or :class:`VanishedError`."""
     return io.BytesIO(content) if content is not None else io.BufferedReader(_StoredFile(location), 256 << 10)
 
 
@@ -172,10 +187,10 @@ def copy_to_storage(source: BinaryIO, location: str) -> None:
 
 
 def _stored_digest(location: str | None) -> str | None:
-    if location is None:
-        return None
-    with open_file(None, location) as stream:
-        return hashlib.file_digest(stream, "sha256").hexdigest()
+    if location is not None:
+        with suppress(VanishedError), open_file(None, location) as stream:
+            return hashlib.file_digest(stream, "sha256").hexdigest()
+    return None
 
 
 @F.arrow_udf(StringType())
@@ -184,6 +199,6 @@ def _stored_digests(locations: pa.Array) -> pa.Array:
 
 
 def with_digests(files: DataFrame, *columns: Column | str) -> DataFrame:
-    """``columns`` and the ``sha256`` of each file, in lower-case hex."""
+    """``columns`` and the ``sha256`` of each file, in lower-case hex; null if it has vanished."""
     hashed = files.select(*columns, "location", F.sha2("content", 256).alias("sha256"))
     return hashed.withColumn("sha256", F.coalesce("sha256", _stored_digests("location"))).drop("location")

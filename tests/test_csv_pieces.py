@@ -39,8 +39,9 @@ def test_arrow_gives_the_records_and_misfits_of_the_csv_module(bodies, piece_byt
     contents = [b"A;B\n" + body for body in bodies]
     expected = [(file, record) for file, body in enumerate(bodies) for record in records(body)]
     rows = parsed(contents, piece_bytes, lambda *layout: csv_files._selected_fields([["B"], ["C"], ["A"]], *layout))
-    padded = [(file, [*record, None][1], None, record[0], None) for file, record in expected if len(record) <= 2]
-    assert sorted((row for row in rows if row[-1] is None), key=repr) == sorted(padded, key=repr)
+    padded = [(file, [*record, None][1], None, record[0]) for file, record in expected if len(record) <= 2]
+    assert sorted((row[:4] for row in rows if row[-1] is None), key=repr) == sorted(padded, key=repr)
+    assert sorted(row[0] for row in rows for _ in range(row[4] or 0)) == [file for file, *_ in padded]
     misfits = sorted(parsed(contents, piece_bytes, csv_files._numbered_misfits))
     assert [(file, fields) for file, *_, fields in misfits if fields] == [row for row in expected if len(row[1]) != 2]
 
