@@ -3,9 +3,14 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+# What a failed Spark job or statement raises.
+JOB_ERRORS = (Py4JJavaError, PySparkException)
+
 
 def task_count(spark: SparkSession) -> int:
     """A partition count for small rows that each stand for much work, which adaptive execution would merge."""

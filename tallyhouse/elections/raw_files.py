@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.elections.normalize import ELECTION_YEARS, OFFICES, keep_offices, staging_columns
+from tallyhouse.elections.normalize import ELECTION_YEARS, keep_offices, staging_columns
 from tallyhouse.functions.numbers import integer_or_null
 from tallyhouse.functions.urls import last_segment
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.csv_files import read_columns, read_headers, read_misfits
+from tallyhouse.sources.csv_files import PIECE_SCHEMA, read_columns, read_headers, read_misfits
 from tallyhouse.sources.csv_pieces import PIECE_BYTES
 
 VOTE_FILE, CANDIDATE_FILE = "votacao", "candidatos"
@@ -31,6 +31,7 @@ HEADER_ALIASES = {
     "qt_votos": ("QT_VOTOS", "QT_VOTOS_NOMINAIS", "QT_VOTOS_NOMINAIS_VALIDOS"),
     "ds_sit_tot_turno": ("DS_SIT_TOT_TURNO", "DS_SITUACAO_CANDIDATO_TOT"),
 }
+_PIECE_COLUMNS = [field.split()[0] for field in PIECE_SCHEMA.split(",")]
 
 
 def _roles() -> Column:
@@ -75,39 +76,18 @@ def parse_files(
     """The records of the years' vote and candidate files, of any office, as staging rows with ``origin``.
 
     Each has its file's ``kind`` and ``keep`` columns, and the year in the file's name. Rows with a non-null
-    ``has_header`` are no records but stand for their file; see :func:`file_warnings`.
+    ``has_header`` are no records but stand for a piece of their file; see ``read_columns``.
     """
     records = read_columns(election_files(files, years), [*keep, "kind", "ano"], HEADER_ALIASES, piece_bytes)
     typed = records.withColumns({"ano_eleicao": F.col("ano"), "nr_turno": integer_or_null("nr_turno", "int")})
-    return typed.select(*keep, "kind", "has_header", *staging_columns(F.col("kind") == VOTE_FILE))
+    return typed.select(*keep, "kind", *_PIECE_COLUMNS, *staging_columns(F.col("kind") == VOTE_FILE))
 
 
 def stage_files(
     files: DataFrame, years: Sequence[int] = ELECTION_YEARS, keep: Sequence[str] = (), piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
     """The rows of :func:`parse_files` that are staged. Empty files and error pages have no office and add nothing."""
-    return keep_offices(parse_files(files, years, keep, piece_bytes)).drop("kind", "has_header")
-
-
-def file_warnings(parsed: DataFrame, years: Sequence[int]) -> DataFrame:
-    """Why a file of :func:`parse_files`, known by ``file_path`` and ``from_archive``, staged no row.
-
-    It is 'unreadable' without a header, 'empty' without ``records``, or has 'no_office_column' or 'no_kept_office'.
-    A year that lacks a kind of file gets a row with 'no_files'.
-    """
-    is_record = F.col("has_header").isNull()
-    files = parsed.groupBy("ano", "kind", "file_path", "from_archive").agg(
-        F.when(~F.bool_or("has_header"), "unreadable")
-        .when(~F.bool_or(is_record), "empty")
-        .when(F.count("cargo") == 0, "no_office_column")
-        .when(~F.bool_or(F.col("cargo").isin(*OFFICES)), "no_kept_office")
-        .alias("warning"),
-        F.count_if(is_record).alias("records"),
-    )
-    wanted = parsed.sparkSession.range(1).select(F.explode(F.lit(sorted(set(years))).cast("array<int>")).alias("ano"))
-    wanted = wanted.withColumn("kind", F.explode(F.lit([VOTE_FILE, CANDIDATE_FILE])))
-    warning = F.when(F.col("file_path").isNull(), "no_files").otherwise(F.col("warning"))
-    return wanted.join(files, ["ano", "kind"], "left").withColumn("warning", warning).dropna(subset="warning").fillna(0)
+    return keep_offices(parse_files(files, years, keep, piece_bytes)).drop("kind", *_PIECE_COLUMNS)
 
 
 def _supplier(column: str) -> Column:

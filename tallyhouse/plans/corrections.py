@@ -21,7 +21,7 @@ class CurrentResults:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{RESULT_SCHEMA}, latest {_COUNT}, first {_COUNT}, records bigint"
-        self._results = BatchTable(spark, f"{path}/results", schema, _merge_histories)
+        self._results = BatchTable(spark, f"{path}/results", schema)
         self._quarantine = BatchTable(spark, f"{path}/quarantine", SCHEMAS["vote_records"])
 
     def merge(self, vote_records: DataFrame, delivery: int | None = None) -> None:
@@ -37,7 +37,7 @@ class CurrentResults:
 
     def read(self) -> DataFrame:
         """Each result's current count, its number of records and its first published count."""
-        return self._results.read().select(
+        return _merge_histories(self._results.read()).select(
             *RESULT, "latest.votes", "latest.published_at", "records", F.col("first.votes").alias("first_votes")
         )
 

@@ -35,9 +35,7 @@ def discover_links(
     fetches = materialize(all_fetches(feeds, pages), "fetches")
     source = F.when(F.bool_or(F.col("source") == FEED_SOURCE), FEED_SOURCE).otherwise(PAGE_SOURCE)
     links = sightings(fetches).groupBy("url").agg(source.alias("source"))
-    size_before = queue.settled.keys().count()
-    queue.insert_unseen(pending_entries(links, F.lit(int(clock()))))
-    added = queue.settled.keys().count() - size_before
+    added = queue.insert_unseen(pending_entries(links, F.lit(int(clock()))))
 
     unreadable = ~F.col("readable")
     totals = fetches.groupBy("source").agg(links_collected(), F.count_if(unreadable)).collect()

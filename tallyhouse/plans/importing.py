@@ -3,26 +3,27 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass, fields
-from functools import reduce
+from functools import partial, reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import together
-from tallyhouse.elections.normalize import CANDIDATES, ELECTION_YEARS, VOTES, keep_offices, mirror_one_kind_years
-from tallyhouse.elections.raw_files import file_warnings, malformed_records, parse_files
+from tallyhouse.concurrency import JOB_ERRORS, together
+from tallyhouse.elections.normalize import CANDIDATES, ELECTION_YEARS, VOTES, mirror_one_kind_years
+from tallyhouse.elections.parsed_files import ParsedFiles, parse_into
+from tallyhouse.elections.raw_files import malformed_records
 from tallyhouse.elections.staging import year_tables
-from tallyhouse.plans.unpack import VERSION, DataFolder, UnpackReport
+from tallyhouse.observing import count_where, observed
+from tallyhouse.plans.unpack import DataFolder, UnpackReport
 from tallyhouse.scratch import materialize
 from tallyhouse.sinks.exports import replace_table
-from tallyhouse.sinks.warehouse import LabelTable, Warehouse
+from tallyhouse.sinks.warehouse import LabelCounts, LabelTable, Warehouse
 from tallyhouse.sources.files import read_files, spread_files
+from tallyhouse.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
-_JOB_ERRORS = (Py4JJavaError, PySparkException)
+_WARNING_SCHEMA = "ano int, kind string, file_path string, from_archive string, warning string, records bigint"
 
 
 @dataclass(frozen=True)
@@ -69,48 +70,43 @@ class ImportReport:
             raise RuntimeError(f"Some years weren't imported: {errors}")
 
 
-def _load_apart_on_failure(
-    load: Callable[[Sequence[int]], list[int]], years: Sequence[int]
-) -> tuple[list[int], dict[int, str]]:
-    """Load all years in one job. If it fails, load them one by one, so that only the faulty ones are lost."""
+def _load_apart_on_failure(load: Callable[[Sequence[int]], None], years: Sequence[int]) -> dict[int, str]:
+    """Load all years in one job. If it fails, load them one by one, and return the errors of the faulty ones."""
     try:
-        return load(years), {}
-    except _JOB_ERRORS as error:
+        load(years)
+        return {}
+    except JOB_ERRORS as error:
         log.exception("Importing %s failed.", list(years))
         if len(years) == 1:
-            return [], {years[0]: str(error)}
-    loaded, errors = [], {}
-    for year in years:
-        year_loaded, year_error = _load_apart_on_failure(load, [year])
-        loaded += year_loaded
-        errors |= year_error
-    return loaded, errors
-
-
-def _year_figures(staged: DataFrame, parsed: DataFrame) -> dict[int, dict[str, int]]:
-    """Per year with any file, the counts of :class:`YearReport` that don't depend on the label tables."""
-    # Counting per party and name first leaves little for the two distinct counts to expand.
-    entries = staged.groupBy("ano", "origin", "partido", "nome").count()
-    sizes = entries.groupBy("ano").agg(
-        F.sum(F.when(F.col("origin") == VOTES, F.col("count"))).alias("vote_rows"),
-        F.sum(F.when(F.col("origin") == CANDIDATES, F.col("count"))).alias("candidate_rows"),
-        F.sum("count").alias("combined_rows"),
-        F.count_distinct("partido").alias("parties"),
-        F.count_distinct("nome").alias("names"),
+            return {years[0]: str(error)}
+    return {year: error for one in years for year, error in _load_apart_on_failure(load, [one]).items()}
+
+
+def _stage(warehouse: Warehouse, rows: DataFrame, years: Sequence[int]) -> dict[int, dict[str, int]]:
+    """Replace the years that have rows, and return each year's numbers of rows as the write counted them."""
+
+    def per_year(condition: Column) -> Column:
+        return F.array(*(count_where((F.col("ano") == year) & condition) for year in years))
+
+    rows, seen = observed(
+        rows,
+        vote_rows=per_year(F.col("origin") == VOTES),
+        candidate_rows=per_year(F.col("origin") == CANDIDATES),
+        combined_rows=per_year(F.lit(True)),
     )
-    with_votes = parsed.groupBy("ano").agg(F.count_if(F.col("votos") > 0).alias("nonzero_vote_rows"))
-    figures = (row.asDict() for row in with_votes.join(sizes, "ano", "left").fillna(0).collect())
-    return {own.pop("ano"): own for own in figures}
+    warehouse.replace_years(rows)
+    counts = seen.get
+    return {year: dict(zip(counts, own)) for year, *own in zip(years, *counts.values())}
 
 
-def _update_labels(labels: LabelTable, staged: DataFrame, errors: dict[str, str]) -> dict[int, int]:
-    """The number of new labels per year. A failure is noted in ``errors``; the next run adds what is missing."""
+def _update_labels(labels: LabelTable, staged: DataFrame, years: list[int], errors: dict[str, str]) -> LabelCounts:
+    """Add and count the years' labels. A failure is noted in ``errors``; the next run adds what is missing."""
     try:
-        return labels.upsert_counting(staged)
-    except _JOB_ERRORS as error:
-        log.exception("Updating %s failed.", labels.path)
+        return labels.upsert_counting(staged, years)
+    except JOB_ERRORS as error:
+        log.exception("Updating %s failed.", labels.name)
         errors[labels.key] = str(error)
-        return {}
+        return LabelCounts(dict(staged.groupBy("ano").agg(F.count_distinct(labels.staging_column)).collect()), {})
 
 
 def import_files(
@@ -122,44 +118,45 @@ def import_files(
 ) -> ImportReport:
     """Unpack a folder, replace the staging table of each year that it has rows for, and add the unseen labels.
 
-    ``prepare`` may narrow or spread the files. They are parsed once, for the staging tables and the report alike.
+    ``prepare`` may narrow or spread the files. They are parsed once, and every figure of the report is counted by one
+    of the writes. A file that has vanished since it was listed adds nothing and gets a warning.
     """
     unpacked = data_folder.unpack()
-    files, parsed_parts, label_errors = prepare(data_folder.versions()), [], {}
-
-    def load(some_years: Sequence[int]) -> list[int]:
-        records, superseded = together(
-            warehouse.spark,
-            lambda: materialize(parse_files(files, some_years, VERSION), "records"),
-            data_folder.superseded,
-        )
-        part = data_folder.current(records, superseded)
-        rows = keep_offices(part)
-        replaced = warehouse.replace_years(mirror_one_kind_years(rows) if mirror_missing else rows)
-        parsed_parts.append(part)
-        return replaced
-
-    loaded, errors = _load_apart_on_failure(load, years)
-    parsed = reduce(DataFrame.union, parsed_parts or [parse_files(files, years, VERSION).limit(0)])
+    files, figures, label_errors = prepare(data_folder.files()), {}, {}
+    parts: list[ParsedFiles] = []
+
+    def load(some_years: Sequence[int]) -> None:
+        parsed = parse_into(partial(materialize, purpose="records"), files, some_years, ["file_path", "from_archive"])
+        rows = mirror_one_kind_years(parsed.staged_rows()) if mirror_missing else parsed.staged_rows()
+        for year, counts in _stage(warehouse, rows, some_years).items():
+            figures[year] = counts | {"nonzero_vote_rows": parsed.nonzero_vote_rows[year]}
+        parts.append(parsed)
+
+    errors = _load_apart_on_failure(load, years)
+    loaded = [year for year, counts in figures.items() if counts["combined_rows"]]
     staged = year_tables(warehouse.tables()).where(F.col("table_year").isin(loaded))
-    figures, new_parties, new_names, warnings = together(
+    noted = reduce(DataFrame.union, map(ParsedFiles.warnings, parts), empty_table(warehouse.spark, _WARNING_SCHEMA))
+    parties, names, warnings = together(
         warehouse.spark,
-        lambda: _year_figures(staged, parsed),
-        lambda: _update_labels(warehouse.party_labels, staged, label_errors),
-        lambda: _update_labels(warehouse.candidate_labels, staged, label_errors),
-        lambda: replace_table(file_warnings(parsed, list(set(years) - set(errors))), warehouse.warnings_path),
+        lambda: _update_labels(warehouse.party_labels, staged, loaded, label_errors),
+        lambda: _update_labels(warehouse.candidate_labels, staged, loaded, label_errors),
+        lambda: replace_table(noted, warehouse.warnings_path),
     )
     reports = [
         YearReport(
             year,
             "failed" if year in errors else "imported" if year in loaded else "kept",
             **figures.get(year, {}),
-            new_parties=new_parties.get(year, 0),
-            new_names=new_names.get(year, 0),
+            parties=parties.distinct.get(year, 0),
+            names=names.distinct.get(year, 0),
+            new_parties=parties.new.get(year, 0),
+            new_names=names.new.get(year, 0),
             error=errors.get(year),
         )
         for year in years
     ]
+    if any(part.any_vanished for part in parts):
+        log.warning("Some listed files had vanished when they were to be read; see %s", warehouse.warnings_path)
     for report in reports:
         log.info("%s", report)
     log.info("Files that added nothing are listed in %s", warehouse.warnings_path)

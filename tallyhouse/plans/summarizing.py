@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import paths
 from tallyhouse.concurrency import together
 from tallyhouse.elections.normalize import ELECTION_YEARS
 from tallyhouse.elections.staging import TABLE_PREFIX, named_rows, year_tables
@@ -18,6 +17,7 @@ from tallyhouse.elections.summary import (
     summary_order,
     top_candidates,
 )
+from tallyhouse.elections.views import summary_sql
 from tallyhouse.plans.importing import ImportReport, import_folder
 from tallyhouse.sinks.batch_table import UpsertTable
 from tallyhouse.sinks.exports import export_csv, replace_table
@@ -27,19 +27,6 @@ log = logging.getLogger(__name__)
 
 VIEW_NAME = "v_reelection_summary"
 
-# :func:`reelection_summary` over a warehouse's typed rows. A catalog keeps a view only as SQL text.
-_VIEW_SQL = r"""
-    SELECT candidate_label, sum(votes) AS total_votes, bigint(size(collect_set(year))) AS num_years,
-        array_join(CAST(sort_array(collect_set(year)) AS array<string>), ',') AS years_list,
-        size(collect_set(year)) > 1 AS possible_reelection
-    FROM (
-        SELECT regexp_replace(nome, r'^\p{{Zs}}+|(?<!\p{{Zs}})\p{{Zs}}++\z', '') AS candidate_label,
-            coalesce(ano, int(right(table_name, 4))) AS year, sum(coalesce(votos, 0)) AS votes
-        FROM {rows} GROUP BY nome, ano, table_name
-    )
-    WHERE candidate_label <> '' GROUP BY candidate_label"""
-_NO_ROWS = "(SELECT '' AS table_name, 0 AS ano, '' AS nome, 0L AS votos) WHERE false"
-
 
 @dataclass(frozen=True)
 class SummaryReport:
@@ -57,8 +44,7 @@ def publish_view(warehouse: Warehouse, database: str | None = None) -> None:
     """
     spark = warehouse.spark
     names = ", ".join(f"'{TABLE_PREFIX}{year:04d}'" for year in warehouse.staged_years())
-    location = paths.qualified(spark, warehouse.staging_path).replace("`", "``")
-    query = _VIEW_SQL.format(rows=f"parquet.`{location}` WHERE table_name IN ({names})" if names else _NO_ROWS)
+    query = summary_sql(f"SELECT * FROM {warehouse.staging.name} WHERE table_name IN ({names or 'NULL'})")
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {VIEW_NAME} AS {query}")
     if database:
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{VIEW_NAME} AS {query}")

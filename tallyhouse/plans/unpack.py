@@ -2,37 +2,73 @@
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import paths
 from tallyhouse.concurrency import together
-from tallyhouse.operators.groups import attach
+from tallyhouse.observing import count_where, observed
+from tallyhouse.operators.key_sets import KeySet
 from tallyhouse.scratch import materialize
-from tallyhouse.sinks.batch_table import BatchTable, UpsertTable
+from tallyhouse.sinks.batch_table import BatchTable
 from tallyhouse.sinks.exports import replace_table
-from tallyhouse.sources.archives import archive_status, damaged_archives, extract_members, is_archive, without_damaged
-from tallyhouse.sources.files import FILE_TABLE_OPTIONS, INLINE_BYTES
+from tallyhouse.sources.archives import (
+    archive_members,
+    damaged_archives,
+    extract_members,
+    failure_status,
+    is_archive,
+    member_status,
+    without_damaged,
+)
+from tallyhouse.sources.files import FILE_TABLE_OPTIONS, INLINE_BYTES, VANISHED, file_version
 
 log = logging.getLogger(__name__)
 
-# What tells the versions of a path apart. A delivered file has neither an archive nor a run.
-VERSION = ["file_path", "from_archive", "run"]
+OUTCOMES = ("unpacked", "skipped", "corrupt", VANISHED)
 
-# So many names of pending archives are broadcast at a time; each such lot takes one scan of the folder.
-_NAMES_PER_SCAN = 1_000_000
 _MEMBER_SCHEMA = "file_path string, from_archive string, run int"
 
 
 @dataclass(frozen=True)
 class UnpackReport:
-    """Each archive's ``outcome`` ('unpacked', 'skipped' or 'corrupt') and ``error``, and the outcomes' counts."""
+    """Each archive's ``outcome``, one of ``OUTCOMES``, and its ``error``; and the counts of the outcomes that occur."""
 
     archives: DataFrame
     counts: dict[str, int]
 
 
+class ArchiveManifest:
+    """What each archive holds or why it is corrupt, remembered under the archive's path, time and size."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "version string, archive_path string, file_path string, target string, size_bytes bigint, error string"
+        self._snapshots = BatchTable(spark, path, schema)
+
+    def refresh(self, files: DataFrame) -> DataFrame:
+        """The members of the folder's archives. Only those that are new or have changed are opened."""
+        archives = files.where(is_archive()).withColumn("version", file_version())
+        if not self._snapshots.batches():
+            return self._snapshots.store(archive_members(archives, ["version"]))
+        present = materialize(archives.select("version"), "archives")
+        known = self._snapshots.read_last().where(~F.col("error").eqNullSafe(VANISHED))
+        unchanged = known.join(present, "version", "left_semi")
+        unknown = KeySet.of(present.join(known, "version", "left_anti"))
+        opened = archive_members(unknown.keep(archives, F.col("version")), ["version"])
+        return self._snapshots.store(unchanged.unionByName(opened)) if unknown.size else unchanged
+
+    def note_damage(self, members: DataFrame, damaged: DataFrame) -> None:
+        """Remember the ``damage`` that showed only when an archive was extracted, so that it isn't tried again."""
+        marked = members.join(damaged, "archive_path", "left")
+        self._snapshots.store(marked.withColumn("error", F.coalesce("error", "damage")))
+
+
+def _copy_key() -> Column:
+    """What tells the copies of a path apart. A delivered file has neither a run nor an archive."""
+    return F.format_string("%s/%s/%s", "run", "from_archive", "file_path")
+
+
 class DataFolder:
     """The delivered files together with the members that have been unpacked from them.
 
@@ -42,86 +78,92 @@ class DataFolder:
     """
 
     def __init__(self, delivered: DataFrame, store: str, inline_bytes: int = INLINE_BYTES):
-        spark = delivered.sparkSession
+        self.spark = delivered.sparkSession
         self.delivered = delivered
         self.store = store
         self.inline_bytes = inline_bytes
+        self.manifest = ArchiveManifest(self.spark, f"{store}/manifest")
+        file_schema = "modified_at timestamp_ntz, size_bytes bigint, content binary, location string, error string"
         self._members = BatchTable(
-            spark,
-            f"{store}/members",
-            f"{_MEMBER_SCHEMA}, modified_at timestamp_ntz, size_bytes bigint, content binary, location string, "
-            "error string",
-            write_options=FILE_TABLE_OPTIONS,
+            self.spark, f"{store}/members", f"{_MEMBER_SCHEMA}, {file_schema}", write_options=FILE_TABLE_OPTIONS
         )
-        self._index = UpsertTable(spark, f"{store}/index", f"{_MEMBER_SCHEMA}, replaced timestamp_ntz", ["file_path"])
+        times = "replaced timestamp_ntz, delivered timestamp_ntz"
+        self._index = BatchTable(self.spark, f"{store}/index", f"{_MEMBER_SCHEMA}, {times}")
+        self._own_index: DataFrame | None = None
+
+    def _suppliers(self, members: DataFrame) -> DataFrame:
+        """Per path the last of these members, with the time of the file that is ``delivered`` there now."""
+        deliveries = self.delivered.select("file_path", F.col("modified_at").alias("delivered"))
+        claim = F.struct("run", "from_archive", "replaced").alias("claim")
+        claims = members.select("file_path", claim).unionByName(deliveries, allowMissingColumns=True)
+        last = claims.groupBy("file_path").agg(F.max("claim").alias("claim"), F.max("delivered").alias("delivered"))
+        return last.where(F.col("claim").isNotNull()).select("file_path", "claim.*", "delivered")
 
-    def _deliveries(self) -> DataFrame:
-        return self.delivered.select("file_path", F.col("modified_at").alias("delivered"))
-
-    def versions(self) -> DataFrame:
-        """All delivered files and stored members, with their ``VERSION`` columns; some may be superseded.
+    def files(self) -> DataFrame:
+        """The folder as it stands, with ``from_archive`` for members and null there for untouched files.
 
-        Jobs parse these where they are read and pass the result to :meth:`current`, so no join sees any file's bytes.
+        Hidden files and members that lost their path are left out before anything opens them, and a run without any
+        member that still stands isn't read at all.
         """
-        members = self._members.read().where(F.col("error").isNull()).drop("error")
-        return self.delivered.unionByName(members, allowMissingColumns=True)
-
-    def superseded(self) -> DataFrame:
-        """The ``VERSION`` of each delivered file that a member hides, and of each member that lost its path."""
-        standing = self._index.read().join(self._deliveries(), "file_path", "left").where(
-            F.col("delivered").isNull() | (F.col("delivered") == F.col("replaced"))
-        )
-        hidden_files = standing.where(F.col("delivered").isNotNull()).select("file_path")
-        lost_members = self._members.read().select(VERSION).join(standing, VERSION, "left_anti")
-        return materialize(lost_members.unionByName(hidden_files, allowMissingColumns=True), "superseded")
-
-    def current(self, rows: DataFrame, superseded: DataFrame | None = None) -> DataFrame:
-        """Rows with the ``VERSION`` columns, without those of :meth:`superseded` files."""
-        return attach(rows, self.superseded() if superseded is None else superseded, VERSION, "left_anti").drop("run")
-
-    def files(self) -> DataFrame:
-        """The folder as it stands, with ``from_archive`` for members and null there for untouched files."""
-        return self.current(self.versions())
-
-    def _extract(self, pending: DataFrame, run: int) -> DataFrame:
-        """Store all members of the pending archives, and return them."""
-        names = pending.select(F.col("archive_path").alias("file_path"))
-        scans = names.count() // _NAMES_PER_SCAN + 1
-        lots = (F.broadcast(names.where(F.pmod(F.hash("file_path"), scans) == lot)) for lot in range(scans))
-        found = (self.delivered.where(is_archive()).join(lot, "file_path", "left_semi") for lot in lots)
-        archives = reduce(DataFrame.union, found)
-        members = extract_members(archives, f"{self.store}/large", self.inline_bytes)
-        self._members.write(members.withColumn("run", F.lit(run)), run)
-        return self._members.read_batch(run)
-
-    def _publish(self, extracted: DataFrame, run: int) -> None:
+        index = self._suppliers(self._index.read_last()) if self._own_index is None else self._own_index
+        standing = index.where(F.col("delivered").isNull() | (F.col("delivered") == F.col("replaced")))
+        runs = self._members.batches()
+        members = self._members.read_batches(standing.agg(F.collect_set("run")).first()[0] if runs[1:] else runs)
+        members = members.where(F.col("error").isNull()).drop("error", "batch_id")
+        if not paths.exists(self.spark, f"{self.store}/large"):
+            # Told this, Spark drops the steps for files that are read from storage.
+            members = members.withColumn("location", F.lit(None).cast("string"))
+        copies = self.delivered.unionByName(members, allowMissingColumns=True)
+        if not runs:
+            return copies.drop("run")
+        lost = members.join(standing, ["file_path", "from_archive", "run"], "left_anti")
+        hidden = standing.where(F.col("delivered").isNotNull()).select("file_path")
+        superseded = KeySet.of(lost.unionByName(hidden, allowMissingColumns=True).select(_copy_key().alias("copy")))
+        return superseded.drop(copies, _copy_key()).drop("run")
+
+    def _extract(self, pending: KeySet) -> tuple[DataFrame, bool]:
+        """Store all members of the pending archives; return them, and whether any archive failed."""
+        archives, run = pending.keep(self.delivered.where(is_archive()), F.col("file_path")), self._members.next_batch()
+        members = extract_members(archives, f"{self.store}/large", self.inline_bytes).withColumn("run", F.lit(run))
+        members, seen = observed(members, errors=F.count("error"))
+        return self._members.store(members, run), seen.get["errors"] > 0
+
+    def _publish(self, extracted: DataFrame) -> None:
         """Enter into the index which archive supplies each path, and which delivery it replaces."""
-        supplier = F.max("from_archive").alias("from_archive")
-        winners = without_damaged(extracted).groupBy("file_path", "run").agg(supplier)
-        self._index.write(winners.join(self._deliveries().toDF("file_path", "replaced"), "file_path", "left"), run)
-
-    def _report(self, status: DataFrame, extracted: DataFrame) -> UnpackReport:
-        error = F.coalesce("error", "damage")
-        outcome = F.when(error.isNotNull(), "corrupt").when(F.col("status") == "pending", "unpacked")
-        outcomes = status.join(damaged_archives(extracted).toDF("archive_path", "damage"), "archive_path", "left")
-        path = f"{self.store}/report"
-        archives = replace_table(
-            outcomes.select("archive_path", outcome.otherwise("skipped").alias("outcome"), error.alias("error")), path
+        suppliers = self._suppliers(self._index.read_last().unionByName(extracted, allowMissingColumns=True))
+        is_new = F.col("run") == self._members.batches()[-1]
+        replaced = F.when(is_new, F.col("delivered")).otherwise(F.col("replaced"))
+        self._own_index = self._index.store(suppliers.withColumn("replaced", replaced))
+
+    def _report(self, status: DataFrame) -> UnpackReport:
+        outcome = failure_status(F.col("error")).when(F.col("status") == "pending", "unpacked").otherwise("skipped")
+        outcomes, seen = observed(
+            status.select("archive_path", outcome.alias("outcome"), "error"),
+            **{name: count_where(F.col("outcome") == name) for name in OUTCOMES},
         )
-        counts = dict(archives.groupBy("outcome").count().collect())
-        log.log(logging.WARNING if "corrupt" in counts else logging.INFO, "Archives: %s; see %s", counts, path)
+        path = f"{self.store}/report"
+        archives, counts = replace_table(outcomes, path), {name: count for name, count in seen.get.items() if count}
+        level = logging.WARNING if counts.keys() & {"corrupt", VANISHED} else logging.INFO
+        log.log(level, "Archives: %s; see %s", counts, path)
         return UnpackReport(archives, counts)
 
     def unpack(self) -> UnpackReport:
-        """Unpack every top-level archive that has a member the folder lacks, going on past corrupt ones.
+        """Unpack every top-level archive that has a member the folder lacks, going on past corrupt and vanished ones.
 
         Members replace files of the same path, and of two pending archives the one with the greater path wins.
-        Members aren't unpacked further.
+        Members aren't unpacked further. An unchanged archive is opened again only if it has become pending.
         """
-        status = materialize(archive_status(self.delivered, self._index.read()), "archives")
-        run = self._members.next_batch()
-        extracted = self._extract(status.where(F.col("status") == "pending"), run)
-        _, report = together(
-            status.sparkSession, lambda: self._publish(extracted, run), lambda: self._report(status, extracted)
-        )
-        return report
+        members, is_pending = self.manifest.refresh(self.delivered), F.col("status") == "pending"
+        status = member_status(members, self.delivered, self._index.read_last())
+        status, seen = observed(status, pending=count_where(is_pending))
+        status = materialize(status, "archives")
+        pending = KeySet(status.where(is_pending).select("archive_path"), seen.get["pending"])
+        if not pending.size:
+            return self._report(status)
+        extracted, any_failed = self._extract(pending)
+        if any_failed:
+            damaged = damaged_archives(extracted).toDF("archive_path", "damage")
+            self.manifest.note_damage(members, damaged)
+            status = status.join(damaged, "archive_path", "left").withColumn("error", F.coalesce("error", "damage"))
+            extracted = without_damaged(extracted)
+        return together(self.spark, lambda: self._publish(extracted), lambda: self._report(status))[1]

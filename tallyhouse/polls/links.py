@@ -4,6 +4,9 @@ Both kinds become *fetches*: ``fetch_id``, ``source``, ``address``, ``fetched_at
 URLs are compared exactly, untrimmed.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,8 +67,24 @@ def sightings(fetches: DataFrame) -> DataFrame:
     return listed.where(F.col("url").isNotNull()).withColumn("position", F.col("position") + 1)
 
 
-def first_sightings(fetches: DataFrame) -> DataFrame:
-    """``(url, fetched_at, source)`` of each link's earliest sighting; feeds come first at equal times."""
+def _earliest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        earliest = pa.table(batch).group_by(["url", "source"], use_threads=False).aggregate([("fetched_at", "min")])
+        yield from earliest.select(["url", "source", "fetched_at_min"]).rename_columns(batch.schema.names).to_batches()
+
+
+def thinned_sightings(fetches: DataFrame) -> DataFrame:
+    """``(url, source, fetched_at)`` of some sightings, among them each source's earliest of every link.
+
+    A stream can't aggregate without keeping state, and can't split a join's hot key. This drops most repeats of a
+    popular link where they are read, with neither state nor a shuffle.
+    """
+    listed = sightings(fetches).select("url", "source", "fetched_at")
+    return listed.mapInArrow(_earliest_per_batch, listed.schema.toNullable())
+
+
+def first_sightings(listed: DataFrame) -> DataFrame:
+    """``(url, fetched_at, source)`` of the earliest of each link's sightings; feeds come first at equal times."""
     first, first_in_feed = F.min("fetched_at"), F.min(F.when(F.col("source") == FEED_SOURCE, F.col("fetched_at")))
     source = F.when(first_in_feed == first, FEED_SOURCE).otherwise(PAGE_SOURCE)
-    return sightings(fetches).groupBy("url").agg(first.alias("fetched_at"), source.alias("source"))
+    return listed.groupBy("url").agg(first.alias("fetched_at"), source.alias("source"))

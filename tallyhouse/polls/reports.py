@@ -20,7 +20,8 @@ def discovery_counts(fetches: DataFrame, queue: DataFrame) -> DataFrame:
     fetches = materialize(fetches, "fetches")
     run = [clock_hour(F.col("fetched_at")).alias("run_hour"), "source"]
     runs = fetches.groupBy(run).agg(F.count("*").alias("fetches"), links_collected())
-    added = first_sightings(fetches).join(queue, "url", "left_anti").groupBy(run).agg(F.count("*").alias("added"))
+    unqueued = first_sightings(sightings(fetches)).join(queue, "url", "left_anti")
+    added = unqueued.groupBy(run).agg(F.count("*").alias("added"))
     return runs.join(added, ["run_hour", "source"], "left").fillna(0, "added")
 
 

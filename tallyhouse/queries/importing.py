@@ -8,7 +8,7 @@ from tallyhouse.elections.normalize import STAGING_COLUMNS, normalize_candidates
 from tallyhouse.elections.staging import year_tables
 from tallyhouse.plans.corrections import CurrentResults
 from tallyhouse.plans.importing import import_folder, load_release, quarantine_malformed
-from tallyhouse.plans.unpack import VERSION, DataFolder
+from tallyhouse.plans.unpack import DataFolder
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sinks.warehouse import LabelTable, Warehouse
 from tallyhouse.sources import archives
@@ -55,7 +55,7 @@ def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the data folder, with sizes and digests, after unpacking its pending archives."""
     folder = DataFolder(_data_files(spark, data_dir), scratch_folder(spark, "unpacked"))
     folder.unpack()
-    return folder.current(with_digests(folder.versions(), *VERSION, "size_bytes"))
+    return with_digests(folder.files(), "file_path", "from_archive", "size_bytes")
 
 
 def archive_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def _upserted(labels: LabelTable, starting_rows: DataFrame, staging_rows: DataFr
     labels.upsert(staging_rows)
     old = starting_rows.distinct().withColumn("is_old", F.lit(True))
     is_new = F.col(labels.key).isNotNull() & F.col("is_old").isNull()
-    return labels.keys().join(old, labels.key, "left").select(labels.key, is_new.alias("is_new"))
+    return labels.read().join(old, labels.key, "left").select(labels.key, is_new.alias("is_new"))
 
 
 def upsert_party_labels(spark: SparkSession, data_dir: str) -> DataFrame:

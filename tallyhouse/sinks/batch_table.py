@@ -1,13 +1,10 @@
-"""Parquet tables that are updated batch by batch.
+"""Parquet tables with one plain partition per batch.
 
-Plain Parquet has no ``MERGE``, and rewriting a table for every small update doesn't scale. So each batch goes
-into a folder of its own and a ``groupBy`` merges the batches on reading. A write costs as much as its batch,
-a replayed batch changes nothing, and an interrupted one stays invisible.
+A write costs as much as its batch, and a batch that is run again overwrites only its own partition. That is all that
+Structured Streaming asks of a sink, and it makes batch jobs safe to repeat as well.
 """
 
-import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,166 +13,93 @@ from pyspark.sql.types import StructType
 from tallyhouse import paths
 from tallyhouse.sources.tables import empty_table
 
-SNAPSHOT_INTERVAL = 24
-
-# A folder holds one batch, a snapshot of all batches so far, or the merged batches since some number.
-_FOLDER_NAME = re.compile(r"part=(batch|snapshot|since([0-9]+))-([0-9]+)-[0-9a-f]+")
-_COMPLETE = "_COMPLETE"
-
-
-class _Part(NamedTuple):
-    number: int
-    is_merged: bool
-    first: int
-    folder: str
+_PARTITION = "batch_id="
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 class BatchTable:
-    """A table of numbered batches, with one writer at a time.
-
-    ``merge`` reduces the rows of several batches to rows of the same schema and must be associative; each
-    batch is expected in merged form. Without it the batches are simply stacked.
-
-    Every ``snapshot_interval`` batches are compacted into one folder, together with those earlier compactions that
-    aren't much larger, so a row is rewritten only a logarithmic number of times. ``prune`` may drop dead rows on
-    that occasion. Superseded folders stay for one more interval, for replays and running readers. After that this
-    object removes those that it wrote itself; folders of earlier runs are left to the storage's retention rules.
-    """
+    """A table partitioned by ``batch_id``, for one writer at a time. Batches whose job didn't succeed aren't read."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        snapshot_interval: int = SNAPSHOT_INTERVAL,
         partition_by: Sequence[str] = (),
         write_options: Mapping[str, object] | None = None,
-        prune: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.merge = merge
-        self.snapshot_interval = snapshot_interval
         self.partition_by = list(partition_by)
-        self.write_options = write_options or {}
-        self.prune = prune
-        self._own_folders = paths.OwnFolders(spark)
-
-    def _parts(self) -> list[_Part]:
-        """All folders, newest first; a compaction comes before the batch that it ends with."""
-
-        def part(name: re.Match) -> _Part:
-            is_merged = name[1] != "batch"
-            return _Part(int(name[3]), is_merged, int(name[2] or 0 if is_merged else name[3]), f"{self.path}/{name[0]}")
+        self.write_options = {**_MARK_SUCCESS, **(write_options or {})}
 
-        names = filter(None, map(_FOLDER_NAME.fullmatch, paths.children(self.spark, self.path)))
-        return sorted(map(part, names), reverse=True)
+    def folder(self, batch_id: int) -> str:
+        """Where a batch lies."""
+        return f"{self.path}/{_PARTITION}{batch_id}"
 
-    def _is_complete(self, part: _Part) -> bool:
-        return paths.exists(self.spark, f"{part.folder}/{_COMPLETE}")
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch was written to its end."""
+        return paths.exists(self.spark, f"{self.folder(batch_id)}/_SUCCESS")
 
-    def _batch_folder(self, batch_id: int) -> str | None:
-        attempts = (part for part in self._parts() if part.number == batch_id and not part.is_merged)
-        return next((part.folder for part in attempts if self._is_complete(part)), None)
+    def batches(self, after: int = -1) -> list[int]:
+        """The numbers of the stored batches, ascending."""
+        names = (name for name in paths.children(self.spark, self.path) if name.startswith(_PARTITION))
+        numbers = sorted(int(name.removeprefix(_PARTITION)) for name in names)
+        return [number for number in numbers if number > after and self.has(number)]
 
-    def _live_parts(self, before: int | None = None) -> Iterator[_Part]:
-        """The fewest complete folders that hold all batches, newest first."""
-        for part in self._parts():
-            if (before is None or part.number < before) and self._is_complete(part):
-                before = part.first
-                yield part
+    def next_batch(self) -> int:
+        """The number after that of the last stored batch; 0 for a new table."""
+        return max(self.batches(), default=-1) + 1
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch in place of any earlier attempt at it."""
+        writer = rows.select(StructType.fromDDL(self.schema).names).write.options(**self.write_options)
+        writer.option("partitionOverwriteMode", "static").parquet(self.folder(batch_id), "overwrite", self.partition_by)
+
+    def store(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Write a batch, by default as the next one, and read it from there."""
+        batch_id = self.next_batch() if batch_id is None else batch_id
+        self.write(rows, batch_id)
+        return self.read_batches([batch_id]).drop("batch_id")
+
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of some stored batches, with their ``batch_id``."""
+        folders, schema = list(map(self.folder, batch_ids)), f"{self.schema}, batch_id bigint"
         if not folders:
-            return empty_table(self.spark, self.schema)
-        schema = StructType.fromDDL(self.schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(schema.names)
-
-    def _store(self, rows: DataFrame, kind: str, number: int) -> str:
-        # Every attempt has its own folder, so nothing is ever overwritten.
-        folder = self._own_folders.make(f"{self.path}/part={kind}-{number}")
-        rows.write.mode("append").options(**self.write_options).partitionBy(self.partition_by).parquet(folder)
-        paths.touch(self.spark, f"{folder}/{_COMPLETE}")
-        return folder
-
-    def _compact(self, live: list[_Part]) -> None:
-        chosen, total = [], 0
-        for part in live:
-            _, size = paths.footprint(self.spark, part.folder)
-            if part.is_merged and size > 2 * total:
-                break
-            chosen.append(part)
-            total += size
-        rows = self._load([part.folder for part in chosen])
-        kind = "snapshot" if chosen == live else f"since{chosen[-1].first}"
-        compacted = self._store(self.prune(self.merge(rows) if self.merge else rows), kind, live[0].number)
-        self._own_folders.remove_all_but({compacted, *(part.folder for part in live)})
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.select(StructType.fromDDL(schema).names)
 
-    def next_batch(self) -> int:
-        """The number after that of the last complete batch; 0 for a new table."""
-        return next((part.number + 1 for part in self._live_parts()), 0)
+    def read_last(self) -> DataFrame:
+        """The rows of the last batch, for tables whose batches are whole snapshots."""
+        return self.read_batches(self.batches()[-1:]).drop("batch_id")
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, unless it is stored already. Batch numbers must not decrease."""
-        if batch_id < self.next_batch():
-            if self._batch_folder(batch_id) is None:
-                raise ValueError(f"Batch {batch_id} is older than those in {self.path}.")
-            # A stream's state is saved only when its batch is computed, also on a replay.
-            rows.write.format("noop").mode("append").save()
-            return
-        self._store(rows, "batch", batch_id)
-        live = list(self._live_parts())
-        if sum(not part.is_merged for part in live) > self.snapshot_interval:
-            self._compact(live)
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one stored batch."""
-        return self._load([self._batch_folder(batch_id)])
-
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The merged table, optionally as it was ``before`` a batch and only for the rows of some ``keys``.
-
-        The keys must include the partition columns. Partitions that none of them falls into aren't read.
-        """
-        folders = [part.folder for part in self._live_parts(before)]
-        rows = self._load(folders)
-        if keys is not None and folders:
-            touched = keys.select(*map(F.collect_set, self.partition_by)).first() if self.partition_by else []
-            for column, values in zip(self.partition_by, touched):
-                rows = rows.where(F.col(column).isin(values))
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return self.merge(rows) if self.merge and len(folders) > 1 else rows
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.read_batches(self.batches()).drop("batch_id")
 
 
 class UpsertTable(BatchTable):
-    """A keyed table in which each batch inserts rows or replaces those with the same key."""
+    """A table whose batches hold new and changed rows, unique by ``key``, as a stream's update mode gives them."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        snapshot_interval: int = SNAPSHOT_INTERVAL,
-        partition_by: Sequence[str] = (),
-    ):
-        super().__init__(spark, path, f"{schema}, _batch bigint", self._latest, snapshot_interval, partition_by)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], **layout):
+        super().__init__(spark, path, schema, **layout)
         self.key = list(key)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(column for column in rows.columns if column not in self.key))
-        return rows.groupBy(self.key).agg(F.max_by(values, "_batch").alias("row")).select(*self.key, "row.*")
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The latest row of each key, optionally of only those that agree with some row of ``among``.
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows that are unique by key."""
-        super().write(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch inserted or replaced."""
-        return super().read_batch(batch_id).drop("_batch")
-
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current row of each key."""
-        return super().read(before, keys).drop("_batch")
+        Its columns are part of the key and include the partition columns. Other partitions aren't read.
+        """
+        batch_ids = self.batches()
+        rows = self.read_batches(batch_ids)
+        if among is not None:
+            touched = among.select(*map(F.collect_set, self.partition_by)).first() if self.partition_by else []
+            for column, values in zip(self.partition_by, touched):
+                rows = rows.where(F.col(column).isin(values))
+            rows = rows.join(among.distinct(), among.columns, "left_semi")
+        if len(batch_ids) > 1:
+            values = F.struct(*(column for column in rows.columns if column not in self.key))
+            rows = rows.groupBy(self.key).agg(F.max_by(values, "batch_id").alias("row")).select(*self.key, "row.*")
+        return rows.drop("batch_id")

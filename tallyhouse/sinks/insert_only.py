@@ -1,48 +1,112 @@
-"""A keyed Parquet table that only ever gains rows."""
+"""A keyed catalog table that only ever gains rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse import paths
+from tallyhouse.concurrency import task_count
+from tallyhouse.observing import observed
+from tallyhouse.scratch import scratch_space, store
+from tallyhouse.sinks.database import Database, sql_text
 from tallyhouse.sources.tables import empty_table
 
+# The session setting for the buckets of a new table. Without it there are as many as a shuffle has tasks.
+BUCKETS_SETTING = "spark.tallyhouse.buckets"
+
+_BUCKET_FOLDER = "buckets="
+
+
+class Insertion(NamedTuple):
+    """Measures of the rows that were ``offered`` to a table, and the same of those that it ``added``."""
+
+    offered: dict
+    added: dict
+
 
 class InsertOnlyTable:
-    """Insert-if-absent as an anti join and an append. It is safe to repeat, given one writer at a time."""
+    """Insert-if-absent as an anti join and an append. It is safe to repeat, given one writer at a time.
+
+    SQL can read, extend and alter the table by its ``name``. A new table is bucketed by its key, so however large it
+    grows, an insertion shuffles only the offered rows. An older table is used as it is, with all its other columns.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, database: Database, table: str, schema: str, key: str):
+        self.spark = database.spark
+        self.database = database
+        self.name = f"{database.name}.{table}"
+        self.path = database.folder and f"{database.folder}/{table}"
         self.schema = schema
         self.key = key
 
-    def exists(self) -> bool:
-        """Whether the table has been created."""
-        return any(name.endswith(".parquet") for name in paths.children(self.spark, self.path))
+    def _stored_names(self) -> list[str]:
+        return list(paths.children(self.spark, self.path)) if self.path else []
+
+    def _definition(self) -> str:
+        """What follows the name in CREATE TABLE. A folder tells its buckets by its name; loose files have none."""
+        names = self._stored_names()
+        if any(name.endswith(".parquet") for name in names):
+            return f"USING parquet LOCATION {sql_text(self.path)}"
+        stored = (name.removeprefix(_BUCKET_FOLDER) for name in names if name.startswith(_BUCKET_FOLDER))
+        buckets = int(next(stored, None) or self.spark.conf.get(BUCKETS_SETTING, None) or task_count(self.spark))
+        location = f"LOCATION {sql_text(f'{self.path}/{_BUCKET_FOLDER}{buckets}')}" if self.path else ""
+        return f"({self.schema}) USING parquet CLUSTERED BY ({self.key}) INTO {buckets} BUCKETS {location}"
+
+    def ensure(self) -> DataFrame:
+        """Create the table if it is absent, add the declared columns that it lacks, and return its rows of now."""
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            self.database.ensure()
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {self._definition()}")
+        present = {column.lower() for column in self.spark.table(self.name).columns}
+        if missing := [field for field in StructType.fromDDL(self.schema) if field.name not in present]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(missing).toDDL()})")
+        return self.spark.table(self.name)
 
     def read(self) -> DataFrame:
-        """The stored rows; none if the table is absent. A declared column that it lacks is null."""
+        """The stored rows, with the declared columns first; none if the table is absent."""
         declared = empty_table(self.spark, self.schema)
-        if not self.exists():
+        if not (self.spark.catalog.tableExists(self.name) or self._stored_names()):
             return declared
-        stored = self.spark.read.parquet(self.path, mergeSchema=True)
-        return declared.unionByName(stored, allowMissingColumns=True)
+        return declared.unionByName(self.ensure(), allowMissingColumns=True)
+
+    @cached_property
+    def _buckets(self) -> int | None:
+        """Into how many buckets the key deals the table, if it does."""
+        described = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+        return int(described["Num Buckets"]) if described.get("Bucket Columns") == f"[`{self.key}`]" else None
 
-    def keys(self) -> DataFrame:
-        """The stored keys, without the cost of looking up the table's other columns."""
-        if not self.exists():
-            return self.read()
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.key)
+    def _append(self, rows: DataFrame) -> None:
+        stored = self.spark.table(self.name)
+        stored.limit(0).unionByName(rows, allowMissingColumns=True).write.insertInto(self.name)
 
     def create_from(self, rows: DataFrame) -> None:
-        """Create the table with these rows, exactly as they are, unless it exists."""
-        if not self.exists():
-            rows.write.mode("append").parquet(self.path)
+        """Start the table with these rows, exactly as they are, unless it has any."""
+        if not self.ensure().inputFiles():
+            self._append(rows.repartition(self._buckets, self.key) if self._buckets else rows)
 
-    def insert_unseen(self, rows: DataFrame) -> None:
-        """Append those of the rows, unique by key, whose key isn't stored yet.
+    def insert_unseen(self, rows: DataFrame, **measures: Column) -> Insertion:
+        """Append those of the rows, grouped by key, whose key isn't null or stored yet. If none is, no file is written.
 
-        Even without any, this creates an absent table and adds the declared columns to one that lacks them.
+        The result has the number of ``rows`` and the aggregates in ``measures``, all taken during the one write.
         """
-        unseen = rows.where(F.col(self.key).isNotNull()).join(self.keys(), self.key, "left_anti")
-        unseen.write.mode("append").parquet(self.path)
+        stored_keys, measures = self.ensure().select(self.key), {"rows": F.count("*"), **measures}
+        rows = rows.where(F.col(self.key).isNotNull())
+        # Rows that lie in the table's buckets meet them without another shuffle, and give one file for each.
+        if self._buckets not in (None, int(self.spark.conf.get("spark.sql.shuffle.partitions"))):
+            rows = rows.repartition(self._buckets, self.key)
+        rows, offered = observed(rows, **measures)
+        unseen, added = observed(rows.join(stored_keys, self.key, "left_anti"), **measures)
+        unseen = unseen.select(StructType.fromDDL(self.schema).names)
+        if self._buckets:
+            self._append(unseen)
+        else:
+            with scratch_space(self.spark, "unseen") as scratch:
+                unseen = store(unseen, f"{scratch}/rows")
+                if added.get["rows"]:
+                    self._append(unseen)
+        return Insertion(offered.get, added.get)

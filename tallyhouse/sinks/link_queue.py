@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import epoch_seconds
-from tallyhouse.sinks.batch_table import BatchTable
+from tallyhouse.sinks.batch_table import UpsertTable
+from tallyhouse.sinks.database import Database
 from tallyhouse.sinks.insert_only import InsertOnlyTable
 from tallyhouse.sources.tables import SCHEMAS
 
@@ -14,38 +14,27 @@ def pending_entries(links: DataFrame, added_ts: Column) -> DataFrame:
     return links.select("url", "source", added_ts.cast("bigint").alias("added_ts"), F.lit(0).alias("downloaded"))
 
 
-def _earliest(sightings: DataFrame) -> DataFrame:
-    # The feeds' source sorts before that of the pages, and so wins at equal times.
-    first = F.min(F.struct("fetched_at", "source")).alias("first")
-    return sightings.groupBy("url").agg(first).select("url", "first.*")
-
-
 class LinkQueue:
     """One row per URL, which never expires. Single runs and the stream may take turns on the same queue.
 
-    Rows from single runs are final. The stream keeps its rows apart, because a late fetch may show that a link
-    was seen earlier than it knew.
+    The rows that it starts with and those of single runs are final; they lie in ``settled``, bucketed by URL. The
+    stream keeps its rows apart, because a late fetch may show that a link was seen earlier than it knew.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.settled = InsertOnlyTable(spark, f"{path}/settled", SCHEMAS["poll_queue"], "url")
-        sighting = "url string, fetched_at timestamp_ntz, source string"
-        self.streamed = BatchTable(spark, f"{path}/sighted", sighting, _earliest)
+        self.settled = InsertOnlyTable(Database.of_folder(spark, path), "settled", SCHEMAS["poll_queue"], "url")
+        self.streamed = UpsertTable(spark, f"{path}/streamed", SCHEMAS["poll_queue"], ["url"])
 
     def create_from(self, rows: DataFrame) -> None:
-        """Start the queue with the rows of an earlier one, unless it exists."""
+        """Start the queue with the rows of an earlier one, unless it has any."""
         self.settled.create_from(rows)
 
     def read(self) -> DataFrame:
-        """The whole queue; empty if it doesn't exist yet."""
-        streamed = pending_entries(self.streamed.read(), epoch_seconds(F.col("fetched_at")))
-        return self.settled.read().unionByName(streamed, allowMissingColumns=True)
-
-    def insert_unseen(self, rows: DataFrame) -> None:
-        """Add those of the rows, unique by URL, that aren't queued yet. Creates the queue if it is absent."""
-        self.settled.insert_unseen(rows.join(self.streamed.read(), "url", "left_anti"))
+        """The whole queue; empty if it doesn't exist yet. A link that was settled while the stream ran counts once."""
+        settled = self.settled.read()
+        return settled.unionByName(self.streamed.read().join(settled, "url", "left_anti"), allowMissingColumns=True)
 
-    def write_stream_batch(self, sightings: DataFrame, batch_id: int) -> None:
-        """Note a micro-batch's earliest ``(url, fetched_at, source)`` of each link that isn't settled."""
-        self.streamed.write(sightings.join(self.settled.keys(), "url", "left_anti"), batch_id)
+    def insert_unseen(self, rows: DataFrame) -> int:
+        """Add those of the rows, grouped by URL, that aren't queued yet, and return their number."""
+        return self.settled.insert_unseen(rows.join(self.streamed.read(), "url", "left_anti")).added["rows"]

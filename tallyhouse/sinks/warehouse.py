@@ -1,90 +1,113 @@
 """The election warehouse: one staging table per year, and the party and candidate label tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import paths
 from tallyhouse.concurrency import together
-from tallyhouse.elections.normalize import STAGING_COLUMNS, STAGING_SCHEMA
-from tallyhouse.elections.staging import TABLE_PREFIX, table_of_year, typed_tables, year_of_table
+from tallyhouse.elections.normalize import STAGING_SCHEMA
+from tallyhouse.elections.staging import table_of_year, table_year, typed_tables, year_of_table
+from tallyhouse.observing import count_where
+from tallyhouse.sinks.database import Database
 from tallyhouse.sinks.insert_only import InsertOnlyTable
-from tallyhouse.sources.tables import empty_table
+from tallyhouse.sinks.switched_table import SwitchedTable
+
 
-_PARTITION = "table_name="
+class LabelCounts(NamedTuple):
+    """Per year its ``distinct`` labels, and the ``new`` ones that neither the table nor an earlier year had."""
+
+    distinct: dict[int, int]
+    new: dict[int, int]
 
 
 class LabelTable(InsertOnlyTable):
     """The distinct values of a staging column. Labels compare exactly and are never updated or deleted."""
 
-    def __init__(self, spark: SparkSession, path: str, label: str, staging_column: str):
-        super().__init__(spark, path, f"{label} string", label)
+    def __init__(self, database: Database, label: str, staging_column: str):
+        super().__init__(database, f"{label}s", f"{label} string", label)
         self.staging_column = staging_column
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add the labels of staging rows that aren't stored yet."""
-        self.insert_unseen(rows.select(F.col(self.staging_column).alias(self.key)).distinct())
+    def _label(self) -> Column:
+        return F.col(self.staging_column).alias(self.key)
+
+    def upsert(self, rows: DataFrame) -> int:
+        """Add the labels of staging rows that aren't stored yet, and return their number."""
+        return self.insert_unseen(rows.select(self._label()).distinct()).added["rows"]
+
+    def upsert_counting(self, rows: DataFrame, years: Sequence[int]) -> LabelCounts:
+        """:meth:`upsert` for the rows of some years, which are counted on the way."""
+        in_year = (F.bool_or(F.col("ano") == year).alias(f"in_{year}") for year in set(years))
+        labels = rows.groupBy(self._label()).agg(F.min("ano").alias("first_year"), *in_year)
+        offered, added = self.insert_unseen(
+            labels,
+            distinct=F.array(*(count_where(F.col(f"in_{year}")) for year in years)),
+            first=F.array(*(count_where(F.col("first_year") == year) for year in years)),
+        )
+        return LabelCounts(dict(zip(years, offered["distinct"])), dict(zip(years, added["first"])))
+
+
+def label_tables(database: Database) -> tuple[LabelTable, LabelTable]:
+    """A database's ``party_labels`` and ``candidate_labels``."""
+    return LabelTable(database, "party_label", "partido"), LabelTable(database, "candidate_label", "nome")
 
-    def upsert_counting(self, rows: DataFrame) -> dict[int, int]:
-        """:meth:`upsert`, which also tells how many of the new labels each year was the first to bring."""
-        firsts = rows.groupBy(F.col(self.staging_column).alias(self.key)).agg(F.min("ano").alias("ano")).dropna()
-        # The stored keys are those of the files that are there now, whenever they are read.
-        new = firsts.join(self.keys(), self.key, "left_anti").groupBy("ano").count()
-        return dict(together(self.spark, new.collect, lambda: self.upsert(rows))[0])
+
+def save_year_tables(tables: DataFrame, database: str) -> None:
+    """Save each staging table proper, unchanged, as a new table of a database, for readers who want one per year."""
+
+    def save(name: str) -> None:
+        tables.where(F.col("table_name") == name).drop("table_name").write.saveAsTable(f"{database}.{name}", "parquet")
+
+    names = [name for (name,) in tables.select("table_name").distinct().where(table_year().isNotNull()).collect()]
+    if names:
+        together(tables.sparkSession, *(partial(save, name) for name in names))
 
 
 class Warehouse:
-    """A folder of Parquet tables.
+    """A folder of Parquet tables, which SQL finds in the catalog as those of ``database.name``.
 
-    The staging tables are the partitions of one dataset, so a single job can replace several years, a failed
-    job leaves the old ones in place, and a filter on ``table_name`` skips the others unread.
+    The staging tables are the partitions of one table, so a single job can replace several years, readers see each of
+    them change at once or not at all, and a filter on ``table_name`` skips the others unread.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.party_labels = LabelTable(spark, f"{self.root}/party_labels", "party_label", "partido")
-        self.candidate_labels = LabelTable(spark, f"{self.root}/candidate_labels", "candidate_label", "nome")
+        self.database = Database.of_folder(spark, self.root)
+        self.staging = SwitchedTable(self.database, "staging", f"{STAGING_SCHEMA}, origin string", "table_name")
+        self.party_labels, self.candidate_labels = label_tables(self.database)
         self.unpacked_path = f"{self.root}/unpacked"
         self.summary_path = f"{self.root}/reelection_summary"
         self.warnings_path = f"{self.root}/import_warnings"
-        self.staging_path = f"{self.root}/staging"
 
-    def _some_file(self, year: int) -> str:
-        folder = f"{self.staging_path}/{_PARTITION}{TABLE_PREFIX}{year:04d}"
-        names = (name for name in paths.children(self.spark, folder) if name.endswith(".parquet"))
-        return f"{folder}/{next(names, 'none')}"
-
-    def _partitions(self) -> list[str]:
-        return [name for name in paths.children(self.spark, self.staging_path) if name.startswith(_PARTITION)]
+    def loads(self) -> dict[int, int]:
+        """Each year that has a staging table, and the number of the load that wrote it."""
+        years = ((year_of_table(name), load) for name, load in self.staging.partitions().items())
+        return {year: load for year, load in years if year is not None}
 
     def staged_years(self) -> list[int]:
         """The years that have a staging table."""
-        years = (year_of_table(name.removeprefix(_PARTITION)) for name in self._partitions())
-        return sorted(year for year in years if year is not None)
+        return sorted(self.loads())
 
     def tables(self) -> DataFrame:
         """The rows of all tables: ``table_name``, the staging columns and, if it is known, ``origin``."""
-        schema = f"{STAGING_SCHEMA}, origin string, table_name string"
-        if not self._partitions():
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.staging_path)
+        return self.staging.read()
 
-    def replace_tables(self, tables: DataFrame) -> None:
-        """Store rows under their ``table_name``, replacing those tables whole and keeping all others.
+    def replace_tables(self, tables: DataFrame) -> list[str]:
+        """Store rows under their ``table_name``, replacing those tables whole and keeping all others; name the former.
 
         Years and votes may be text, as older imports left them; text that is no integer becomes null.
         """
-        columns = ["table_name", *STAGING_COLUMNS, *({"origin"} & set(tables.columns))]
-        writer = typed_tables(tables).select(columns).write.partitionBy("table_name")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.staging_path)
+        if "origin" not in tables.columns:
+            tables = tables.withColumn("origin", F.lit(None).cast("string"))
+        return self.staging.replace(typed_tables(tables))
 
     def replace_years(self, rows: DataFrame) -> list[int]:
         """Replace or create the table of each year that has staging rows, and return those years."""
-        old_files = {year: self._some_file(year) for year in self.staged_years()}
-        self.replace_tables(rows.withColumn("table_name", table_of_year(F.col("ano"))))
-        # Every job names its files anew, which tells the replaced years without computing the rows twice.
-        kept = {year for year, path in old_files.items() if paths.exists(self.spark, path)}
-        return [year for year in self.staged_years() if year not in kept]
+        years = map(year_of_table, self.replace_tables(rows.withColumn("table_name", table_of_year(F.col("ano")))))
+        return sorted(year for year in years if year is not None)
 
     def upsert_labels(self, rows: DataFrame) -> None:
         """Add the unseen parties and names of staging rows to the label tables, creating them if absent."""

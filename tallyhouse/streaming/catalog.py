@@ -4,19 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.catalog.datasets import result_datasets
-from tallyhouse.catalog.responses import LISTING, listed_packages, parse_pages, successful
+from tallyhouse.catalog.datasets import clean_label, dataset_year
+from tallyhouse.catalog.responses import LISTING, PAGE, parse_pages
 from tallyhouse.catalog.search import FAILURE_SCHEMA, page_failures
-from tallyhouse.sinks.batch_table import BatchTable
+from tallyhouse.functions.text import non_empty
+from tallyhouse.sinks.batch_table import BatchTable, UpsertTable
 from tallyhouse.streaming.runner import start_stream
 
-_SCHEMA = """name string, first_seen timestamp_ntz, latest struct<
-    fetched_at timestamp_ntz, search_id bigint, page_no int, position int,
-    year int, title string, metadata_modified string>"""
+_SCHEMA = """name string, year int, title string, metadata_modified string,
+    first_seen timestamp_ntz, last_seen timestamp_ntz"""
 
 
-def _merge_listings(listings: DataFrame) -> DataFrame:
-    return listings.groupBy("name").agg(F.min("first_seen").alias("first_seen"), F.max("latest").alias("latest"))
+def _events(pages: DataFrame) -> DataFrame:
+    """In one pass over the pages: a row per listing of a named result dataset, and one per ``failed_page``."""
+    failed = F.col("error").isNotNull()
+    listed = pages.select("*", F.posexplode_outer(F.when(~failed, F.col("packages"))).alias("position", "package"))
+    name, title = clean_label("package.name"), clean_label("package.title")
+    events = listed.withColumns(
+        {
+            "name": name,
+            "year": dataset_year(title, name),
+            "title": F.coalesce(non_empty(title), name),
+            "metadata_modified": F.col("package.metadata_modified"),
+            "failed_page": F.when(failed, F.struct(*PAGE, "error")),
+        }
+    )
+    return events.where(failed | (F.col("name") != "") & F.col("year").isNotNull())
 
 
 class CatalogWatch:
@@ -24,36 +37,27 @@ class CatalogWatch:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._datasets = BatchTable(spark, f"{path}/datasets", _SCHEMA, _merge_listings)
+        self._datasets = UpsertTable(spark, f"{path}/datasets", _SCHEMA, ["name"])
         self._failures = BatchTable(spark, f"{path}/failures", FAILURE_SCHEMA)
 
-    def _write_batch(self, pages: DataFrame, batch_id: int) -> None:
-        listings = result_datasets(listed_packages(successful(pages))).select(
-            "name",
-            F.col("fetched_at").alias("first_seen"),
-            F.struct("fetched_at", *LISTING, "year", "title", "metadata_modified").alias("latest"),
-        )
-        pages.persist()
+    def _write_batch(self, changes: DataFrame, batch_id: int) -> None:
+        changes.persist()
         try:
-            self._failures.write(page_failures(pages), batch_id)
-            self._datasets.write(_merge_listings(listings.where(F.col("name") != "")), batch_id)
+            self._datasets.write(changes.where(F.col("failed_page").isNull()), batch_id)
+            self._failures.write(page_failures(changes.select("failed_page.*")), batch_id)
         finally:
-            pages.unpersist()
+            changes.unpersist()
 
     def start(self, search_responses: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of saved search pages, whatever their paging."""
-        return start_stream(parse_pages(search_responses), self._write_batch, self.path, every)
+        listing = F.struct(F.col("fetched_at").alias("last_seen"), *LISTING, "year", "title", "metadata_modified")
+        events = _events(parse_pages(search_responses, with_resources=False)).groupBy("name", "failed_page")
+        known = events.agg(F.min("fetched_at").alias("first_seen"), F.max(listing).alias("latest"))
+        return start_stream(known.select("*", "latest.*").drop("latest"), self._write_batch, self.path, every)
 
     def read(self) -> DataFrame:
         """The datasets seen so far."""
-        return self._datasets.read().select(
-            "name",
-            "latest.year",
-            "latest.title",
-            "latest.metadata_modified",
-            "first_seen",
-            F.col("latest.fetched_at").alias("last_seen"),
-        )
+        return self._datasets.read()
 
     def failures(self) -> DataFrame:
         """The failed pages seen so far."""

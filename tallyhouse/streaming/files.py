@@ -2,43 +2,47 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.concurrency import task_count
-from tallyhouse.elections.normalize import ELECTION_YEARS, STAGING_SCHEMA
-from tallyhouse.elections.raw_files import election_files, is_election_file, stage_files
+from tallyhouse.elections.normalize import ELECTION_YEARS, STAGING_COLUMNS
+from tallyhouse.elections.parsed_files import PARSED_SCHEMA, is_staged_row, parse_into
+from tallyhouse.elections.raw_files import is_election_file
+from tallyhouse.observing import observed
 from tallyhouse.operators.groups import attach
 from tallyhouse.scratch import scratch_space, store
 from tallyhouse.sinks.batch_table import BatchTable, UpsertTable
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.archives import damaged_archives, extract_members, is_archive
-from tallyhouse.sources.files import FILE_TABLE_OPTIONS, is_packed, list_tree, stream_packed_files
+from tallyhouse.sources.files import (
+    FILE_TABLE_OPTIONS,
+    VANISHED,
+    file_version,
+    is_packed,
+    list_tree,
+    stream_packed_files,
+)
 from tallyhouse.streaming.runner import start_stream, ticks
 
 log = logging.getLogger(__name__)
 
-# What tells the deliveries of one path apart, in order of precedence.
-_VERSION = ["modified_at", "delivered_by", "batch_id"]
-_DELIVERY = ["file_path", *_VERSION]
-_DELIVERY_SCHEMA = "file_path string, modified_at timestamp_ntz, delivered_by string, batch_id bigint"
-_LISTING_SCHEMA = "file_path string, modified_at timestamp_ntz, size_bytes bigint, content binary, location string"
-
-
-def _newest(deliveries: DataFrame) -> DataFrame:
-    newest = F.max(F.struct(*_VERSION)).alias("newest")
-    return deliveries.groupBy("file_path").agg(newest).select("file_path", "newest.*")
+_ARRIVAL = ["file_path", "modified_at", "delivered_by", "is_member"]
+_ARRIVAL_SCHEMA = "file_path string, modified_at timestamp_ntz, delivered_by string, is_member boolean"
 
 
 class FileImport:
     """Staged rows by year, in which each path counts once, by its newest delivery.
 
-    A file delivers its own path, and a readable top-level archive the paths of its members. Rows are stored
-    with their delivery, and a table of the deliveries that count withdraws those of replaced ones, so a new
+    A file delivers its own path, and a readable top-level archive the paths of its members. A micro-batch needs no
+    state: it appends its deliveries and their rows, and readers take those of each path's newest delivery. So a new
     file needn't cause a year to be rewritten. If ``publishing``, each micro-batch also copies the years that it
     touched into the warehouse's staging tables, where the summary sees them.
+
+    A delivery stands when its file is later taken from the folder; ``FolderSync`` is the job that mirrors one.
     """
 
     def __init__(self, spark: SparkSession, path: str, years: Sequence[int] = ELECTION_YEARS, publishing: bool = False):
@@ -46,58 +50,54 @@ class FileImport:
         self.years = years
         self.publishing = publishing
         self.warehouse = Warehouse(spark, path)
-        schema = f"{_DELIVERY_SCHEMA}, {STAGING_SCHEMA}, origin string"
-        self._rows = BatchTable(spark, f"{path}/delivered_rows", schema, partition_by=["ano"], prune=self._not_replaced)
-        self._counting = BatchTable(spark, f"{path}/deliveries", _DELIVERY_SCHEMA, _newest)
-        self._listed = UpsertTable(spark, f"{path}/listed_files", _LISTING_SCHEMA, ["file_path"])
-        self._corrupt = BatchTable(spark, f"{path}/corrupt_archives", "from_archive string, error string")
-
-    def _not_replaced(self, rows: DataFrame) -> DataFrame:
-        """Rows without those of deliveries older than the one that counts; the running batch's own aren't."""
-        counting = self._counting.read().select("file_path", F.struct(*_VERSION).alias("counting"))
-        is_replaced = (F.struct(*_VERSION) < F.col("counting")).eqNullSafe(True)
-        return rows.join(counting, "file_path", "left").where(~is_replaced).drop("counting")
-
-    def _arrivals(self, files: DataFrame, batch_id: int, scratch: str) -> DataFrame:
-        """A micro-batch's files and members that are named like election files; corrupt archives are noted."""
-        extracted = extract_members(files.where(is_archive()), f"{scratch}/large")
-        extracted = store(extracted, f"{scratch}/members", **FILE_TABLE_OPTIONS)
-        self._corrupt.write(damaged_archives(extracted), batch_id)
-        if count := self._corrupt.read_batch(batch_id).count():
-            log.warning("Skipping %d corrupt archives; see %s", count, self._corrupt.path)
-        arrivals = extracted.drop("error").unionByName(files, allowMissingColumns=True)
-        return arrivals.where(is_election_file(self.years)).withColumns(
-            {"delivered_by": F.coalesce("from_archive", "file_path"), "batch_id": F.lit(batch_id).cast("bigint")}
-        )
-
-    def _delivered(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Rows of arrivals that are deliveries: a sound archive delivers its members, and a corrupt one itself."""
-        corrupt = self._corrupt.read_batch(batch_id).withColumnRenamed("from_archive", "delivered_by")
-        is_sound = F.col("error").isNull()
-        counts = F.when(F.col("from_archive").isNotNull(), is_sound).otherwise(~(is_archive() & is_sound))
-        return rows.join(corrupt, "delivered_by", "left").where(counts).drop("from_archive", "error")
+        self._rows = BatchTable(spark, f"{path}/delivered_rows", f"{_ARRIVAL_SCHEMA}, {PARSED_SCHEMA}", ["ano"])
+        figures = "ano int, staged_rows bigint, votes bigint"
+        self._deliveries = BatchTable(spark, f"{path}/deliveries", f"{_ARRIVAL_SCHEMA}, {figures}")
+        self._skipped = BatchTable(spark, f"{path}/skipped_files", "file_path string, error string")
+        self._listed = UpsertTable(spark, f"{path}/listed_files", "file_path string, version string", ["file_path"])
 
     def _write_batch(self, files: DataFrame, batch_id: int) -> None:
         with scratch_space(files.sparkSession, "members") as scratch:
-            arrivals = self._arrivals(files, batch_id, scratch)
-            staged = stage_files(arrivals, self.years, [*_DELIVERY, "from_archive"])
-            self._rows.write(self._delivered(staged, batch_id), batch_id)
-            self._counting.write(_newest(self._delivered(arrivals, batch_id)), batch_id)
-        self.warehouse.upsert_labels(self._rows.read_batch(batch_id))
+            extracted = extract_members(files.where(is_archive()), f"{scratch}/large")
+            extracted = store(extracted, f"{scratch}/members", **FILE_TABLE_OPTIONS)
+            arrivals = extracted.drop("error").unionByName(files, allowMissingColumns=True).withColumns(
+                {"delivered_by": F.coalesce("from_archive", "file_path"), "is_member": F.isnotnull("from_archive")}
+            )
+            parsed = parse_into(partial(self._rows.store, batch_id=batch_id), arrivals, self.years, _ARRIVAL)
+            vanished = parsed.table.where("vanished").select("delivered_by", F.lit(VANISHED))
+            failed = damaged_archives(extracted.select("from_archive", "error").union(vanished))
+            failed, seen = observed(failed.toDF("file_path", "error"), files=F.count("*"))
+            skipped = self._skipped.store(failed, batch_id).withColumnRenamed("file_path", "delivered_by")
+        if seen.get["files"]:
+            log.warning("Skipping %d corrupt or vanished files; see %s", seen.get["files"], self._skipped.path)
+
+        # A sound archive delivers its members, a corrupt one itself, and a vanished file nothing.
+        is_sound, is_own = F.col("error").isNull(), ~F.col("is_member")
+        counts = F.when(is_sound, ~(is_own & is_archive())).otherwise(is_own & (F.col("error") != VANISHED))
+        delivered = parsed.per_file().join(skipped, "delivered_by", "left").where(counts).groupBy(*_ARRIVAL, "ano")
+        delivered = delivered.agg(F.sum("staged_rows").alias("staged_rows"), F.sum("votes").alias("votes"))
+        delivered, touched = observed(delivered, years=F.collect_set("ano"))
+        deliveries = self._deliveries.store(delivered, batch_id)
+        self.warehouse.upsert_labels(attach(parsed.table.where(is_staged_row()), deliveries, _ARRIVAL, "left_semi"))
         if self.publishing:
-            self.publish(election_files(self._counting.read_batch(batch_id)).select(F.collect_set("ano")).first()[0])
+            self.publish(touched.get["years"])
 
     def _look(self, folder: str, batch_id: int) -> None:
-        """Import the files of a directory that are new or changed. They are noted first, so a replay takes the same."""
+        """Import the files of a directory that are new or changed.
+
+        They are noted as seen last of all, so a micro-batch that was stopped takes the folder as it is by then.
+        """
+        if self._listed.has(batch_id):
+            return
         spark = self.warehouse.spark
-        if batch_id >= self._listed.next_batch():
-            with scratch_space(spark, "listing") as scratch:
-                relevant = list_tree(spark, folder, scratch).where(is_archive() | is_election_file(self.years))
-                fresh = relevant.join(self._listed.read(), ["file_path", "modified_at", "size_bytes"], "left_anti")
-                if fresh.isEmpty():
-                    return
-                self._listed.write(fresh, batch_id)
-        self._write_batch(self._listed.read_batch(batch_id).repartition(task_count(spark)), batch_id)
+        with scratch_space(spark, "listing") as scratch:
+            relevant = list_tree(spark, folder, scratch).where(is_archive() | is_election_file(self.years))
+            versions = relevant.withColumn("version", file_version())
+            fresh = store(versions.join(self._listed.read(), ["file_path", "version"], "left_anti"), f"{scratch}/fresh")
+            if not fresh.isEmpty():
+                self._write_batch(fresh.repartition(task_count(spark)), batch_id)
+                vanished = self._skipped.read_batches([batch_id]).where(F.col("error") == VANISHED)
+                self._listed.write(fresh.join(vanished, "file_path", "left_anti"), batch_id)
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of files."""
@@ -111,9 +111,17 @@ class FileImport:
             return self.start(stream_packed_files(spark, folder), every)
         return start_stream(ticks(spark), lambda _, batch_id: self._look(folder, batch_id), self.path, every)
 
+    def _counting(self) -> DataFrame:
+        """Per path and year, its newest delivery."""
+        newest = F.max(F.struct("modified_at", "delivered_by", "batch_id", "is_member", "staged_rows", "votes"))
+        deliveries = self._deliveries.read_batches(self._deliveries.batches())
+        return deliveries.groupBy("file_path", "ano").agg(newest.alias("newest")).select("file_path", "ano", "newest.*")
+
     def staged_rows(self) -> DataFrame:
         """The staging rows of the deliveries that count."""
-        return attach(self._rows.read(), self._counting.read(), _DELIVERY, "left_semi").drop("batch_id")
+        rows = self._rows.read_batches(self._rows.batches()).where(is_staged_row())
+        counting = attach(rows, self._counting().drop("ano"), [*_ARRIVAL, "batch_id"], "left_semi")
+        return counting.select("file_path", "modified_at", "delivered_by", *STAGING_COLUMNS, "origin")
 
     def publish(self, years: Sequence[int] | None = None) -> list[int]:
         """Copy the current rows, of all years or of some, into the warehouse's staging tables; return their years.
@@ -125,12 +133,13 @@ class FileImport:
 
     def corrupt_archives(self) -> DataFrame:
         """The archives that were skipped, with their errors."""
-        return self._corrupt.read().withColumnRenamed("from_archive", "archive_path")
+        return self._skipped.read().where(F.col("error") != VANISHED).withColumnRenamed("file_path", "archive_path")
+
+    def vanished_files(self) -> DataFrame:
+        """The ``file_path`` of each listed file that was gone when it was opened."""
+        return self._skipped.read().where(F.col("error") == VANISHED).select("file_path")
 
     def read(self) -> DataFrame:
         """Per path and year: who delivered it, and its staged rows and votes."""
-        totals = self._rows.read().groupBy(*_DELIVERY, "ano").agg(
-            F.count("*").alias("staged_rows"), F.sum("votos").alias("votes")
-        )
-        current = totals.join(self._counting.read(), _DELIVERY, "left_semi")
-        return current.select("file_path", "ano", "delivered_by", "staged_rows", "votes")
+        counting = self._counting().where(F.col("staged_rows") > 0)
+        return counting.select("file_path", "ano", "delivered_by", "staged_rows", "votes")

@@ -4,11 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.times import time_slot
-from tallyhouse.operators.groups import with_group_totals
-from tallyhouse.polls.links import FEED_SOURCE, PAGE_SOURCE, all_fetches, feed_fetches, first_sightings, sightings
+from tallyhouse.functions.times import epoch_seconds, time_slot
+from tallyhouse.polls.links import (
+    FEED_SOURCE,
+    PAGE_SOURCE,
+    all_fetches,
+    feed_fetches,
+    first_sightings,
+    sightings,
+    thinned_sightings,
+)
 from tallyhouse.sinks.batch_table import BatchTable, UpsertTable
-from tallyhouse.sinks.link_queue import LinkQueue
+from tallyhouse.sinks.link_queue import LinkQueue, pending_entries
 from tallyhouse.streaming.runner import start_stream
 
 DISCOVERY_INTERVAL = "1 hour"
@@ -17,12 +24,15 @@ DISCOVERY_INTERVAL = "1 hour"
 def stream_link_queue(
     feeds: DataFrame, pages: DataFrame, queue: LinkQueue, every: str | None = DISCOVERY_INTERVAL
 ) -> StreamingQuery:
-    """Queue each new link with the source and time of its earliest sighting; hourly, or once if ``every`` is None."""
+    """Queue each new link with the source and time of its earliest sighting; hourly, or once if ``every`` is None.
 
-    def write_batch(fetches: DataFrame, batch_id: int) -> None:
-        queue.write_stream_batch(first_sightings(fetches), batch_id)
-
-    return start_stream(all_fetches(feeds, pages), write_batch, queue.path, every)
+    Links that are settled when the stream starts are dropped by a join with the bucketed queue, which isn't shuffled.
+    Only the others enter Spark's state, and a micro-batch writes only those that it saw.
+    """
+    settled = queue.settled.ensure().select("url")
+    unsettled = thinned_sightings(all_fetches(feeds, pages)).join(settled, "url", "left_anti")
+    entries = pending_entries(first_sightings(unsettled), epoch_seconds(F.col("fetched_at")))
+    return start_stream(entries, queue.streamed.write, queue.path, every)
 
 
 class FeedOutages:
@@ -62,27 +72,19 @@ class FeedOutages:
         return outages.drop("outage")
 
 
-def _merge_slots(slots: DataFrame) -> DataFrame:
-    firsts = (F.min(name).alias(name) for name in ("feed_first", "page_first"))
-    befores = (F.max(name).alias(name) for name in ("feed_before", "page_before"))
-    return slots.groupBy("url", "slot").agg(*firsts, *befores)
-
-
 class ConfirmedLinks:
     """Links that a feed and a page list at most ``within_seconds`` apart, and when that was first the case.
 
     Joining the two streams would pair all sightings of a popular link. But the earliest match ends with a
     source's first sighting in some slot of that length, and starts with the other source's first sighting in
-    the same slot or its last one in the slot before. Those four times are all the state that a slot needs. They
-    are kept in a table, which forgets the slots after a link's first match whenever it is compacted.
+    the same slot or its last one in the slot before. Those four times are all the state that a slot needs. A later
+    sighting can only bring an earlier match, so each micro-batch stores the matches of the slots that it touched.
     """
 
     def __init__(self, spark: SparkSession, path: str, within_seconds: int = 3600):
         self.path = path
         self.within_seconds = within_seconds
-        schema = """url string, slot bigint, feed_first timestamp_ntz, page_first timestamp_ntz,
-            feed_before timestamp_ntz, page_before timestamp_ntz"""
-        self._slots = BatchTable(spark, f"{path}/slots", schema, _merge_slots, prune=self._up_to_first_match)
+        self._matches = BatchTable(spark, f"{path}/matches", "url string, confirmed_at timestamp_ntz")
 
     def _match(self) -> Column:
         """A slot's earliest first sighting of a source that the other source preceded closely."""
@@ -93,11 +95,10 @@ class ConfirmedLinks:
 
         return F.least(ending_with("feed", "page"), ending_with("page", "feed"))
 
-    def _up_to_first_match(self, slots: DataFrame) -> DataFrame:
-        judged = with_group_totals(slots, ["url"], matched=F.min(F.when(self._match().isNotNull(), F.col("slot"))))
-        return judged.where(F.col("slot") <= F.coalesce("matched", "slot")).drop("matched")
+    def _write_batch(self, slots: DataFrame, batch_id: int) -> None:
+        self._matches.write(slots.groupBy("url").agg(F.min(self._match()).alias("confirmed_at")).dropna(), batch_id)
 
-    def _write_batch(self, fetches: DataFrame, batch_id: int) -> None:
+    def _slots(self, fetches: DataFrame) -> DataFrame:
         def time_if(source: str, slots_back: int) -> Column:
             return F.when((F.col("source") == source) & (F.col("slots_back") == slots_back), F.col("fetched_at"))
 
@@ -111,12 +112,14 @@ class ConfirmedLinks:
                 "page_before": time_if(PAGE_SOURCE, 1),
             }
         )
-        self._slots.write(_merge_slots(times), batch_id)
+        firsts = (F.min(name).alias(name) for name in ("feed_first", "page_first"))
+        befores = (F.max(name).alias(name) for name in ("feed_before", "page_before"))
+        return times.groupBy("url", "slot").agg(*firsts, *befores)
 
     def start(self, feeds: DataFrame, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the streams of feed and page fetches."""
-        return start_stream(all_fetches(feeds, pages), self._write_batch, self.path, every)
+        return start_stream(self._slots(all_fetches(feeds, pages)), self._write_batch, self.path, every)
 
     def read(self) -> DataFrame:
         """One row per link confirmed so far."""
-        return self._slots.read().groupBy("url").agg(F.min(self._match()).alias("confirmed_at")).dropna()
+        return self._matches.read().groupBy("url").agg(F.min("confirmed_at").alias("confirmed_at"))

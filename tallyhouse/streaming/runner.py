@@ -1,12 +1,19 @@
 """Starting a stream whose micro-batches update stored tables."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lies on the executors' disks, and a micro-batch saves only its changes to the checkpoint.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
 
 
 def ticks(spark: SparkSession) -> DataFrame:
@@ -21,15 +28,18 @@ def start_stream(
 
     Progress and state are saved in ``path/checkpoint``, beside the tables that they belong to, and a restart
     goes on from there. Aggregations pass on only the rows that a micro-batch touched. Their state never expires,
-    so it is kept on the executors' disks unless the session names another state store.
+    so it is kept in RocksDB unless the session names another state store.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{path}/checkpoint")
     writer, settings = writer.foreachBatch(write_batch).trigger(**trigger), rows.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
-        return writer.start()
-    settings.set(_STATE_STORE, _ON_DISK)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE)
+    # A stream copies the session's settings when it starts, so the session needs them only until then.
+    with _STARTING:
+        unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
+        for key in unset:
+            settings.set(key, _STATE_SETTINGS[key])
+        try:
+            return writer.start()
+        finally:
+            for key in unset:
+                settings.unset(key)

@@ -1,131 +1,88 @@
 """Streams of vote records: the live tally, the progress of the count and the re-election summary."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.elections.normalize import stack_records
-from tallyhouse.elections.results import CANDIDACY, RESULT, RESULT_SCHEMA, ZONE, counted_records, latest_counts
+from tallyhouse.elections.results import CANDIDACY, RESULT, RESULT_SCHEMA, ZONE, current_results
 from tallyhouse.elections.summary import SUMMARY_SCHEMA, career_totals, summary_columns
 from tallyhouse.functions.numbers import vote_count
 from tallyhouse.functions.text import or_empty, trim_spaces
 from tallyhouse.functions.times import clock_hour
-from tallyhouse.sinks.batch_table import BatchTable, UpsertTable
+from tallyhouse.sinks.batch_table import UpsertTable
 from tallyhouse.streaming.runner import start_stream
 
 _STATE_HOUR = ["sg_uf", "window_start"]
-# Stored results are partitioned by year and into so many buckets of municipalities.
-_BUCKETS = 8
-_RESULT_PARTITION = ["ano_eleicao", "bucket"]
 
 
-def _sum_tallies(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*CANDIDACY, "nr_turno").agg(
-        F.sum("votes").alias("votes"), F.sum("zones").alias("zones"), F.max("updated_at").alias("updated_at")
-    )
+class _ZoneTotals:
+    """Figures per zone, which Spark's state keeps current, and their stored totals.
 
-
-class VoteTally:
-    """Votes per candidacy and round, in which a zone's correction replaces its earlier count.
-
-    A micro-batch is compared with the stored counts of its own zones, and only the differences are added to
-    the tally. A national candidacy's other zones are never summed again.
+    Spark can't aggregate a stream's updates a second time. So each micro-batch stores the zones that changed, and sums
+    again only the totals that these belong to, from only their partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, path: str, zones: UpsertTable, totals: UpsertTable, /, **aggregates: Column):
         self.path = path
-        self._results = UpsertTable(
-            spark,
-            f"{path}/results",
-            f"{RESULT_SCHEMA}, published_at timestamp_ntz, votes bigint, replaced_votes bigint, bucket int",
-            RESULT,
-            partition_by=_RESULT_PARTITION,
-        )
-        self._tally = BatchTable(
-            spark,
-            f"{path}/tally",
-            "ano_eleicao int, sq_candidato bigint, nr_turno int, votes bigint, zones bigint, updated_at timestamp_ntz",
-            _sum_tallies,
-        )
+        self._zones = zones
+        self._totals = totals
+        self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
 
-    def _write_batch(self, counts: DataFrame, batch_id: int) -> None:
-        count, bucket = F.struct("published_at", "votes"), F.pmod(F.hash("cd_municipio"), _BUCKETS).alias("bucket")
-        stored = self._results.read(before=batch_id, keys=counts.select(*RESULT, bucket).distinct())
-        newer = (
-            latest_counts(counts)
-            .join(stored.select(*RESULT, count.alias("stored")), RESULT, "left")
-            .where(F.col("stored").isNull() | (count > F.col("stored")))
-            .select(*RESULT, "published_at", "votes", F.col("stored.votes").alias("replaced_votes"), bucket)
-        )
-        self._results.write(newer.hint("rebalance", *_RESULT_PARTITION), batch_id)
-        differences = self._results.read_batch(batch_id).withColumns(
-            {
-                "votes": F.col("votes") - F.coalesce("replaced_votes", F.lit(0)),
-                "zones": F.col("replaced_votes").isNull().cast("bigint"),
-                "updated_at": F.col("published_at"),
-            }
-        )
-        self._tally.write(_sum_tallies(differences), batch_id)
-
-    def start(self, vote_records: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of vote records."""
-        counts = counted_records(vote_records).select(*RESULT, "published_at", "votes")
-        return start_stream(counts, self._write_batch, self.path, every)
+    def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
+        zones = self._zones.store(changed, batch_id)
+        if batch_id > 0:
+            zones = self._zones.read(among=zones.select(*{*self._totals.key, *self._zones.partition_by}))
+        self._totals.write(zones.groupBy(self._totals.key).agg(*self._aggregates), batch_id)
 
     def read(self) -> DataFrame:
-        """The tally so far."""
-        return self._tally.read()
+        """The totals so far."""
+        return self._totals.read()
 
 
-def _sum_hours(hours: DataFrame) -> DataFrame:
-    return hours.groupBy(_STATE_HOUR).agg(*(F.sum(name).alias(name) for name in ("records", "zones", "votes")))
+class VoteTally(_ZoneTotals):
+    """Votes per candidacy and round, in which a zone's correction replaces its earlier count."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        results = f"{RESULT_SCHEMA}, published_at timestamp_ntz, votes bigint"
+        tally = "ano_eleicao int, sq_candidato bigint, nr_turno int, votes bigint, zones bigint"
+        super().__init__(
+            path,
+            UpsertTable(spark, f"{path}/results", results, RESULT, partition_by=["ano_eleicao"]),
+            UpsertTable(spark, f"{path}/tally", f"{tally}, updated_at timestamp_ntz", [*CANDIDACY, "nr_turno"]),
+            votes=F.sum("votes"),
+            zones=F.count("*"),
+            updated_at=F.max("published_at"),
+        )
 
-def _first_reports(zones: DataFrame) -> DataFrame:
-    return zones.where(F.col("zones") == 1)
+    def start(self, vote_records: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of vote records."""
+        return start_stream(current_results(vote_records), self._write_batch, self.path, every)
 
 
-class CountProgress:
-    """The records, distinct zones and votes that each state published per hour; late records update their hour.
-
-    A zone counts in the micro-batch that first brings it for an hour. Streaming de-duplication would tell that
-    too, but it shuffles every record of a busy zone to one task, whereas here they are summed first.
-    """
+class CountProgress(_ZoneTotals):
+    """The records, distinct zones and votes that each state published per hour; late records update their hour."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        schema = "sg_uf string, window_start timestamp_ntz, records bigint, zones bigint, votes bigint"
-        zone_schema = f"{schema}, cd_municipio bigint, nr_zona int, day date"
-        self._zones = BatchTable(spark, f"{path}/zones", zone_schema, _first_reports, partition_by=["day"])
-        self._hours = BatchTable(spark, f"{path}/hours", schema, _sum_hours)
-
-    def _write_batch(self, records: DataFrame, batch_id: int) -> None:
-        key, day = [*_STATE_HOUR, *ZONE], F.col("window_start").cast("date").alias("day")
-        stored = self._zones.read(before=batch_id, keys=records.select(*_STATE_HOUR, day).distinct())
-        counted = _first_reports(stored).select(*key, F.lit(True).alias("counted"))
-        is_new = F.col("counted").isNull() & F.col("cd_municipio").isNotNull() & F.col("nr_zona").isNotNull()
-        zones = (
-            records.groupBy(key)
-            .agg(F.count("*").alias("records"), F.sum("votes").alias("votes"))
-            .join(counted, key, "left")
-            .select(*key, "records", "votes", is_new.cast("bigint").alias("zones"), day)
+        hour = "sg_uf string, window_start timestamp_ntz"
+        zones = f"{hour}, cd_municipio bigint, nr_zona int, day date, records bigint, votes bigint"
+        super().__init__(
+            path,
+            UpsertTable(spark, f"{path}/zones", zones, [*_STATE_HOUR, *ZONE, "day"], partition_by=["day"]),
+            UpsertTable(spark, f"{path}/hours", f"{hour}, records bigint, zones bigint, votes bigint", _STATE_HOUR),
+            records=F.sum("records"),
+            zones=F.count_if(F.col("cd_municipio").isNotNull() & F.col("nr_zona").isNotNull()),
+            votes=F.sum("votes"),
         )
-        self._zones.write(zones.hint("rebalance", "day"), batch_id)
-        self._hours.write(_sum_hours(self._zones.read_batch(batch_id)), batch_id)
 
     def start(self, vote_records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of vote records."""
-        records = vote_records.select(
-            or_empty("sg_uf").alias("sg_uf"),
-            clock_hour(F.col("published_at")).alias("window_start"),
-            *ZONE,
-            vote_count("qt_votos").alias("votes"),
+        hour = or_empty("sg_uf").alias("sg_uf"), clock_hour(F.col("published_at")).alias("window_start")
+        zones = vote_records.groupBy(*hour, *ZONE).agg(
+            F.count("*").alias("records"), F.sum(vote_count("qt_votos")).alias("votes")
         )
-        return start_stream(records, self._write_batch, self.path, every)
-
-    def read(self) -> DataFrame:
-        """The hours so far."""
-        return self._hours.read()
+        dated = zones.withColumn("day", F.col("window_start").cast("date"))
+        return start_stream(dated, self._write_batch, self.path, every)
 
 
 class LiveSummary:

@@ -2,16 +2,20 @@
 
 import csv
 import os
+import shutil
 import zipfile
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tallyhouse.elections.normalize import STAGING_COLUMNS
+from tallyhouse.elections.normalize import OFFICES, STAGING_COLUMNS
+from tallyhouse.elections.parsed_files import is_staged_row, parse_into
 from tallyhouse.elections.raw_files import malformed_records, stage_files
 from tallyhouse.elections.summary import SUMMARY_SCHEMA, reelection_summary
+from tallyhouse.operators import key_sets
 from tallyhouse.plans.importing import YearReport, import_files, import_folder
 from tallyhouse.plans.summarizing import (
     VIEW_NAME,
@@ -21,6 +25,7 @@ from tallyhouse.plans.summarizing import (
     summarize_warehouse,
 )
 from tallyhouse.plans.unpack import DataFolder
+from tallyhouse.scratch import materialize
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.archives import archive_status
 from tallyhouse.sources.files import open_file, packed_files, read_files, with_digests
@@ -107,22 +112,77 @@ def test_mirroring_doubles_a_year_with_one_kind_and_excluded_years_stay(spark, f
 def test_a_failing_year_keeps_its_table_and_stops_no_other(spark, folder, warehouse, table):
     warehouse.replace_tables(table("staging_rows", [{"table_name": "staging_raw_2014", "nome": "OLD"}]))
     files = read_files(spark, folder)
-    vanished = files.limit(1).withColumns(
+    # A directory in a file's place stands for a fault of the storage.
+    faulty = files.limit(1).withColumns(
         {
             "file_path": F.lit("consulta_cand_2014_SP.csv"),
             "content": F.lit(None).cast("binary"),
-            "location": F.lit(f"file:{folder}/vanished"),
+            "location": F.lit(f"file:{folder}/consulta_cand_2018"),
         }
     )
-    data_folder = DataFolder(files.union(vanished), warehouse.unpacked_path)
+    data_folder = DataFolder(files.union(faulty), warehouse.unpacked_path)
     failed, imported = import_files(data_folder, warehouse, [2014, 2018]).years
-    assert failed.outcome == "failed" and "vanished" in failed.error
+    assert failed.outcome == "failed" and "StorageError" in failed.error
     assert imported == YearReport(2018, "imported", 4, 1, 5, 4, 3, 5, 3, 5)
     assert warehouse.tables().where("table_name = 'staging_raw_2014'").first().nome == "OLD"
 
 
+def test_files_that_vanish_after_the_listing_add_nothing_and_get_a_warning(spark, folder, warehouse):
+    listed = DataFolder(read_files(spark, folder), warehouse.unpacked_path)
+    shutil.rmtree(f"{folder}/consulta_cand_2018")
+    os.rename(f"{folder}/2022.zip", f"{folder}/away")
+    report = import_files(listed, warehouse, [2018])
+    assert report.years == [YearReport(2018, "imported", 4, 0, 4, 4, 2, 4, 2, 4)]
+    assert report.warnings.select("kind", "warning", "records").collect() == [("candidatos", "vanished", 0)]
+    assert report.unpacked.counts == {"corrupt": 1, "vanished": 1}
+    os.rename(f"{folder}/away", f"{folder}/2022.zip")
+    assert listed.unpack().counts == {"corrupt": 1, "unpacked": 1}
+
+
+def test_only_kept_offices_are_stored_and_a_file_that_vanished_halfway_stages_nothing(spark, folder):
+    files = read_files(spark, folder)
+    later_pieces = files.where("file_path LIKE 'votacao%'").withColumn("location", F.lit(f"file:{folder}/gone"))
+    parsed = parse_into(partial(materialize, purpose="test"), files.union(later_pieces), [2018], ["file_path"])
+    stored = [office for (office,) in parsed.table.where(is_staged_row()).select("cargo").collect()]
+    assert len(stored) == 5 and set(stored) <= set(OFFICES)
+    assert parsed.staged_rows().select("nome").collect() == [("EVA LUZ",)]
+    accounts = sorted(parsed.per_file().select("kind", "warning", "records", "staged_rows", "votes").collect())
+    assert accounts == [("candidatos", None, 2, 1, 0), ("votacao", "vanished", 0, 0, 0)]
+
+
+def test_an_import_takes_few_jobs(spark, sample_dir, warehouse):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "import")
+    try:
+        import_folder(spark, f"{sample_dir('sf0.001')}/data_files.parquet", warehouse.root)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 10 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("import")) <= 25
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [0, 100], ids=["joined", "broadcast"])
+def test_a_rerun_opens_only_archives_that_changed_or_became_pending(spark, tmp_path, monkeypatch, max_broadcast_keys):
+    def unpack(*untouchable: str) -> tuple[dict[str, str], DataFolder]:
+        # Opening a directory as a file would fail the job.
+        location = F.when(F.col("file_path").isin(*untouchable), f"file:{root}").otherwise(F.col("location"))
+        data_folder = DataFolder(read_files(spark, root).withColumn("location", location), str(tmp_path / "store"))
+        return dict(data_folder.unpack().archives.select("archive_path", "outcome").collect()), data_folder
+
+    monkeypatch.setattr(key_sets, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    damaged = zip_bytes({"d.csv": b"intact"}, zipfile.ZIP_STORED).replace(b"intact", b"broken")
+    archives = {f"{name}.zip": zip_bytes({f"{name}.csv": b"1"}) for name in "abc"} | {"d.zip": damaged}
+    root = write_files(tmp_path / "data", archives | {"c.csv": b"loose"})
+    assert unpack()[0] == {"a.zip": "unpacked", "b.zip": "unpacked", "c.zip": "skipped", "d.zip": "corrupt"}
+    write_files(Path(root), {"b.zip": zip_bytes({"b.csv": b"2", "e.csv": b"2"})})
+    os.unlink(f"{root}/c.csv")
+    outcomes, _ = unpack("a.zip", "d.zip")
+    assert outcomes == {"a.zip": "skipped", "b.zip": "unpacked", "c.zip": "unpacked", "d.zip": "corrupt"}
+    members = unpack(*archives)[1].files().dropna(subset="from_archive").select("file_path", "content")
+    assert sorted(members.collect()) == [("a.csv", b"1"), ("b.csv", b"2"), ("c.csv", b"1"), ("e.csv", b"2")]
+    assert len(os.listdir(tmp_path / "store" / "members")) == 2
+
+
 def test_a_failing_label_update_stops_neither_the_other_one_nor_the_report(spark, folder, warehouse):
-    write_files(Path(warehouse.party_labels.path), {"part-0.parquet": b"made-up damage"})
+    write_files(Path(warehouse.root, "party_labels"), {"part-0.parquet": b"made-up damage"})
     report = import_folder(spark, folder, warehouse.root, [2018])
     assert list(report.label_errors) == ["party_label"]
     assert report.years == [YearReport(2018, "imported", 4, 1, 5, 4, 3, 5, 0, 5)]
@@ -153,6 +213,8 @@ def test_a_damaged_bzip2_member_is_corrupt_at_every_size(spark, tmp_path, inline
 def test_an_archive_that_the_storage_fails_to_deliver_is_not_called_corrupt(spark, tmp_path):
     delivered = read_files(spark, write_files(tmp_path, {"a.zip": zip_bytes({})}))
     (tmp_path / "a.zip").unlink()
+    assert archive_status(delivered).first().status == "vanished"
+    (tmp_path / "a.zip").mkdir()
     with pytest.raises(PythonException, match="StorageError"):
         archive_status(delivered).collect()
 

@@ -12,8 +12,10 @@ from tallyhouse.elections.raw_files import parse_files
 from tallyhouse.elections.results import current_results
 from tallyhouse.elections.staging import year_tables
 from tallyhouse.operators.groups import with_group_totals
-from tallyhouse.plans.unpack import VERSION, DataFolder
+from tallyhouse.plans.unpack import DataFolder
 from tallyhouse.queries import all_queries
+from tallyhouse.sinks.insert_only import BUCKETS_SETTING
+from tallyhouse.sinks.link_queue import LinkQueue
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.archives import is_archive
 from tallyhouse.sources.files import read_files, with_digests
@@ -70,13 +72,26 @@ def test_file_bytes_are_scanned_once_per_source_and_never_shuffled(spark, settin
     folder = DataFolder(read_files(spark, f"{awkward_dir}/data_files.parquet"), str(tmp_path))
     with patch.object(folder._members, "write", wraps=folder._members.write) as extraction:
         folder.unpack()
-    staging = folder.current(parse_files(folder.versions(), keep=VERSION))
+    staging = parse_files(folder.files())
     for frame, sources in ((extraction.call_args.args[0], 1), (staging, 2)):
         plan = plan_of(frame, "formatted")
         assert len(re.findall(r"ReadSchema: .*content:binary", plan)) == sources
         assert not re.search(r"\) Exchange\nInput .*content#", plan)
 
 
+@pytest.mark.parametrize(("name", "buckets"), [("poll_queue", 3), ("party_labels", 8), ("candidate_labels", 20)])
+def test_an_insertion_does_not_shuffle_the_stored_table(spark, settings, awkward_dir, tmp_path, plan_of, name, buckets):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, BUCKETS_SETTING: buckets})
+    stored = getattr(Warehouse(spark, str(tmp_path)), name, None) or LinkQueue(spark, str(tmp_path)).settled
+    rows = read_table(spark, awkward_dir, name)
+    stored.create_from(rows)
+    with patch.object(stored, "_append", wraps=stored._append) as append:
+        assert stored.insert_unseen(rows.dropDuplicates([stored.key])).added == {"rows": 0}
+    below_join = plan_of(append.call_args.args[0]).partition("LeftAnti")[2].splitlines()
+    stored_side = "".join(line for line in below_join if not line.lstrip().startswith(":"))
+    assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
+
+
 def test_latest_counts_need_no_sort(spark, awkward_dir, plan_of):
     assert "Sort" not in plan_of(current_results(read_table(spark, awkward_dir, "vote_records")))
 
@@ -97,8 +112,8 @@ def test_group_totals_let_adaptive_execution_split_a_hot_key(spark, settings, pl
 
 def test_a_year_filter_leaves_the_other_tables_unread(spark, table, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.replace_tables(table("staging_rows", [{"table_name": "staging_raw_2018"}]))
-    write_files(tmp_path, {"staging/table_name=staging_raw_2014/part-0.parquet": b"would fail if it were read"})
+    warehouse.replace_tables(table("staging_rows", [{"table_name": f"staging_raw_{year}"} for year in (2014, 2018)]))
+    next(tmp_path.glob("staging/*/table_name=staging_raw_2014/*.parquet")).write_bytes(b"would fail if it were read")
     assert year_tables(warehouse.tables()).where("table_year = 2018").count() == 1
 
 

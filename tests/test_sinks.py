@@ -1,49 +1,33 @@
 """Stored tables and exports under repeated, interrupted and misdirected writes."""
 
+from itertools import count
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.corrections import CurrentResults
+from tallyhouse.plans.summarizing import VIEW_NAME, publish_view
 from tallyhouse.queries import expected_sql
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sinks.batch_table import BatchTable, UpsertTable
 from tallyhouse.sinks.exports import export_csv, read_csv_export
+from tallyhouse.sinks.insert_only import BUCKETS_SETTING
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.tables import read_table
 from tests.helpers import assert_same_rows, sql_rows
 
 
-def test_batches_merge_once_across_replays_and_snapshots(spark, tmp_path):
-    totals = BatchTable(
-        spark, str(tmp_path), "id bigint", lambda rows: rows.agg(F.sum("id").alias("id")), snapshot_interval=2
-    )
-    assert totals.read().collect() == []
-    for batch_id in (0, 1, 1, 2, 2, 3):
-        totals.write(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
-    assert [totals.read(before).first().id for before in (1, 2, 3, None)] == [1, 11, 111, 1111]
-    folders = {path.split("/")[-2].rpartition("-")[0] for path in totals.read().inputFiles()}
-    assert folders == {"part=snapshot-2", "part=batch-3"}
-
-
-def test_small_batches_leave_a_large_snapshot_alone_and_folders_stay_few(spark, tmp_path):
-    BatchTable(spark, str(tmp_path), "id bigint").write(spark.range(100, 100_000, numPartitions=1), 0)
-    numbers = BatchTable(spark, str(tmp_path), "id bigint", snapshot_interval=1)
-    for batch_id in range(1, 12):
-        numbers.write(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
-    folders = [folder.name.rpartition("-")[0] for folder in tmp_path.iterdir()]
-    assert [name for name in folders if "snapshot" in name] == ["part=snapshot-1"]
-    assert len(folders) <= 7 and "part=batch-0" in folders
-    assert (numbers.read(before=11).count(), numbers.read().count()) == (99_910, 99_911)
-
-
-def test_a_batch_out_of_order_is_refused_and_not_taken_for_a_replay(spark, tmp_path):
-    numbers = BatchTable(spark, str(tmp_path), "id bigint")
-    numbers.write(spark.range(1), 5)
-    with pytest.raises(ValueError, match="older"):
-        numbers.write(spark.range(1), 4)
+def test_a_replayed_batch_replaces_only_its_own_partition(spark, settings, tmp_path):
+    settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    numbers = BatchTable(spark, str(tmp_path), "id bigint, part bigint", ["part"])
+    assert numbers.read().collect() == []
+    for batch_id, number in ((0, 1), (1, 99), (1, 10), (2, 100)):
+        numbers.write(spark.range(number, number + 1).withColumn("part", F.col("id")), batch_id)
+    assert sorted(numbers.read().collect()) == [(1, 1), (10, 10), (100, 100)]
+    assert sorted(spark.read.parquet(str(tmp_path)).select("batch_id", "id").collect()) == [(0, 1), (1, 10), (2, 100)]
 
 
 def test_an_interrupted_batch_stays_invisible_and_can_be_repeated(spark, tmp_path):
@@ -51,7 +35,7 @@ def test_an_interrupted_batch_stays_invisible_and_can_be_repeated(spark, tmp_pat
     values = UpsertTable(spark, str(tmp_path), schema, ["key"])
     values.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
     values.write(spark.createDataFrame([("a", 9), ("z", 9)], schema), 1)
-    next(tmp_path.glob("part=batch-1-*/_COMPLETE")).unlink()
+    (tmp_path / "batch_id=1" / "_SUCCESS").unlink()
     assert dict(values.read().collect()) == {"a": 1, "b": 1}
     values.write(spark.createDataFrame([("a", None), ("c", 2)], schema), 1)
     assert dict(values.read().collect()) == {"a": None, "b": 1, "c": 2}
@@ -63,6 +47,71 @@ def test_a_label_table_gains_its_missing_column(spark, tmp_path):
     for _ in range(2):
         labels.upsert(spark.createDataFrame([("PA",), ("PA",), ("",), (None,)], "partido string"))
     assert sorted(labels.read().collect(), key=repr) == [("", None), ("PA", None), (None, 7)]
+    assert spark.table(labels.name).columns == ["legacy_id", "party_label"]
+
+
+@pytest.mark.parametrize("is_older", [False, True])
+def test_an_upsert_without_unseen_labels_writes_no_file(spark, tmp_path, is_older):
+    labels, parties = Warehouse(spark, str(tmp_path)).party_labels, spark.sql("VALUES ('PA'), ('PB')").toDF("partido")
+    if is_older:
+        spark.sql("SELECT 'PA' AS party_label").write.parquet(labels.path)
+    assert labels.upsert(parties) == 2 - is_older
+    files = set(tmp_path.rglob("*.parquet"))
+    assert [labels.upsert(parties), labels.upsert(parties.limit(0))] == [0, 0]
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
+def test_sql_can_insert_into_and_alter_a_label_table_between_upserts(spark, tmp_path):
+    labels, other_session = Warehouse(spark, str(tmp_path)).party_labels, spark.newSession()
+    labels.upsert(spark.sql("SELECT 'PA' AS partido"))
+    other_session.sql(f"ALTER TABLE {labels.name} ADD COLUMNS (founded int)")
+    other_session.sql(f"INSERT INTO {labels.name} VALUES ('PB', 1980)")
+    assert labels.upsert(spark.sql("VALUES ('PB'), ('PC')").toDF("partido")) == 1
+    assert sorted(labels.read().collect()) == [("PA", None), ("PB", 1980), ("PC", None)]
+
+
+def test_a_catalog_that_never_saw_a_warehouse_finds_its_tables_and_buckets(spark, settings, table, tmp_path):
+    first = Warehouse(spark, str(tmp_path / "it's 100% mine"))
+    settings({BUCKETS_SETTING: 3})
+    for names in (["staging_raw_2014", "staging_raw_2018", "odd/name='%\n"], ["staging_raw_2018"]):
+        first.replace_tables(table("staging_rows", [{"table_name": name, "nome": str(len(names))} for name in names]))
+        first.upsert_labels(first.tables())
+    spark.sql(f"DROP DATABASE {first.database.name} CASCADE")
+    settings({BUCKETS_SETTING: 5})
+    later = Warehouse(spark, first.root)
+    stored = dict(later.tables().select("table_name", "nome").collect())
+    assert stored == {"staging_raw_2014": "3", "staging_raw_2018": "1", "odd/name='%\n": "3"}
+    assert later.candidate_labels.upsert(later.tables()) == 0
+    assert later.candidate_labels.read().where("candidate_label IN ('1', '3')").count() == 2
+    assert [folder.split("/")[-2:] for folder in later.staging.superseded_folders()] == [
+        ["batch_id=0", "table_name=staging_raw_2018"]
+    ]
+
+
+def test_a_load_that_stops_at_any_statement_leaves_each_year_old_or_new(spark, tmp_path):
+    def release(votes: int):
+        columns = (f"'' AS {name}" for name in ("uf", "cargo", "partido", "tipo_resultado"))
+        years = spark.range(4, numPartitions=2).selectExpr("int(2014 + id % 2 * 4) AS ano")
+        return years.selectExpr("ano", "1 AS turno", "string(ano) AS nome", f"{votes}L AS votos", *columns)
+
+    def seen() -> list[int]:
+        return [row.total_votes for row in sorted(reader.table(f"{warehouse.database.name}.{VIEW_NAME}").collect())]
+
+    def stopping(statement: str):
+        if statement.startswith("ALTER") and next(changes) == stop:
+            raise KeyboardInterrupt
+        return run_statement(statement)
+
+    warehouse, reader, run_statement = Warehouse(spark, str(tmp_path)), spark.newSession(), spark.sql
+    warehouse.replace_years(release(0))
+    publish_view(warehouse, warehouse.database.name)
+    for stop in range(3):
+        changes, old, new = count(), 2 * stop, 2 * stop + 2
+        with patch.object(spark, "sql", stopping), pytest.raises(KeyboardInterrupt):
+            warehouse.replace_years(release(stop + 1))
+        assert sorted(seen()) == [old] * (2 - stop) + [new] * stop
+        assert Warehouse(spark, str(tmp_path)).staged_years() == [2014, 2018]
+        assert seen() == [new, new]
 
 
 def test_a_failed_load_leaves_the_old_year(spark, table, tmp_path):

@@ -1,5 +1,6 @@
 """Every stream gives its batch result after out-of-order deliveries, restarts and a replayed micro-batch."""
 
+import json
 import os
 import time
 from collections.abc import Callable
@@ -12,24 +13,17 @@ import pytest
 from tallyhouse.elections.results import RESULT
 from tallyhouse.elections.summary import reelection_summary
 from tallyhouse.plans.discovery import discover_links
+from tallyhouse.polls.links import feed_fetches, thinned_sightings
 from tallyhouse.queries import expected_sql
-from tallyhouse.sinks.batch_table import BatchTable
 from tallyhouse.sinks.link_queue import LinkQueue
-from tallyhouse.sources.files import packed_files
+from tallyhouse.sources.files import list_tree, packed_files
 from tallyhouse.sources.tables import read_table, stream_table
 from tallyhouse.streaming.catalog import CatalogWatch
 from tallyhouse.streaming.files import FileImport
 from tallyhouse.streaming.polls import ConfirmedLinks, FeedOutages, stream_link_queue
 from tallyhouse.streaming.votes import CountProgress, LiveSummary, VoteTally
 from tests.brute_force import files, polls
-from tests.helpers import arrow_table, assert_same_rows, sql_rows, write_files, zip_bytes
-
-
-def compacting_often(job):
-    for stored in vars(job).values():
-        if isinstance(stored, BatchTable):
-            stored.snapshot_interval = 1
-    return job
+from tests.helpers import arrow_table, assert_same_rows, sql_rows, table_rows, write_files, zip_bytes
 
 
 @pytest.fixture
@@ -76,18 +70,6 @@ def test_reports(spark, awkward_dir, job_path, run_with_restarts, job_type, tabl
     assert_same_rows(job_type(spark, job_path).read(), sql_rows(expected_sql(statement), awkward_dir))
 
 
-@pytest.mark.parametrize(
-    ("job_type", "statement"), [(VoteTally, "stream_vote_tally"), (CountProgress, "stream_count_progress")]
-)
-def test_jobs_that_read_their_own_tables_across_snapshots(
-    spark, awkward_dir, job_path, run_with_restarts, job_type, statement
-):
-    job = compacting_often(job_type(spark, job_path))
-    run_with_restarts(job.start, "vote_records")
-    assert list(Path(job_path).glob("*/part=snapshot-*"))
-    assert_same_rows(job.read(), sql_rows(expected_sql(statement), awkward_dir))
-
-
 @pytest.mark.parametrize(("job_type", "untouched"), [(VoteTally, "ano_eleicao=2018"), (CountProgress, "day=2018-*")])
 def test_a_small_batch_leaves_other_partitions_unread(spark, tmp_path, job_path, job_type, untouched):
     job, landing = job_type(spark, job_path), tmp_path / "vote_records.parquet"
@@ -100,10 +82,20 @@ def test_a_small_batch_leaves_other_partitions_unread(spark, tmp_path, job_path,
     assert [row.votes for row in job.read().collect()] == [5, 5]
 
 
-def test_a_stream_started_from_the_library_keeps_its_state_on_disk(spark, awkward_dir, job_path):
-    query = FeedOutages(spark, job_path).start(stream_table(spark, awkward_dir, "poll_feeds"))
+@pytest.mark.parametrize(
+    ("job_type", "tables"),
+    [
+        (FeedOutages, ["poll_feeds"]),
+        (VoteTally, ["vote_records"]),
+        (CountProgress, ["vote_records"]),
+        (CatalogWatch, ["search_responses"]),
+        (ConfirmedLinks, ["poll_feeds", "poll_pages"]),
+    ],
+)
+def test_a_stream_started_from_the_library_keeps_its_state_on_disk(spark, awkward_dir, job_path, job_type, tables):
+    query = job_type(spark, job_path).start(*(stream_table(spark, awkward_dir, name) for name in tables))
     query.awaitTermination()
-    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert query.lastProgress["stateOperators"][0]["customMetrics"]["rocksdbPutCount"] > 0
 
 
 def test_catalog_watch(spark, awkward_dir, job_path, run_with_restarts):
@@ -115,7 +107,7 @@ def test_catalog_watch(spark, awkward_dir, job_path, run_with_restarts):
 
 
 def test_confirmed_links(spark, awkward_dir, job_path, run_with_restarts):
-    links = compacting_often(ConfirmedLinks(spark, job_path))
+    links = ConfirmedLinks(spark, job_path)
     run_with_restarts(links.start, "poll_feeds", "poll_pages")
     assert_same_rows(links.read(), polls.stream_links_in_both_sources(awkward_dir))
 
@@ -128,8 +120,30 @@ def test_link_queue_which_a_single_run_then_leaves_alone(spark, awkward_dir, job
     assert_same_rows(queue.read(), polls.stream_poll_link_queue(awkward_dir))
 
 
+def test_settled_links_are_neither_in_the_state_nor_shuffled(spark, settings, awkward_dir, job_path, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    queue = LinkQueue(spark, job_path)
+    queue.create_from(read_table(spark, awkward_dir, "poll_queue"))
+    fetches = (stream_table(spark, awkward_dir, name) for name in ("poll_feeds", "poll_pages"))
+    query = stream_link_queue(*fetches, queue, every=None)
+    query.awaitTermination()
+    (state,) = query.lastProgress["stateOperators"]
+    n_new = len(polls.stream_poll_link_queue(awkward_dir)) - len(table_rows(awkward_dir, "poll_queue"))
+    assert state["numRowsTotal"] == n_new > 0 and state["customMetrics"]["rocksdbPutCount"] > 0
+    query.explain()
+    below_join = capsys.readouterr().out.partition("LeftAnti")[2]
+    assert "Bucketed: true" in below_join and below_join.count("Exchange") == 1
+
+
+def test_the_sightings_of_a_popular_link_are_thinned_before_any_shuffle(table):
+    body = json.dumps([{"url": "https://a.example/hot.pdf"}])
+    feeds = table("poll_feeds", [{"fetched_at": datetime(2026, 10, 1 + n % 30), "body": body} for n in range(3_000)])
+    thinned = thinned_sightings(feed_fetches(feeds.coalesce(1))).collect()
+    assert thinned == [("https://a.example/hot.pdf", "538", datetime(2026, 10, 1))]
+
+
 def test_file_import(spark, awkward_dir, job_path, run_with_restarts):
-    job = compacting_often(FileImport(spark, job_path))
+    job = FileImport(spark, job_path)
     run_with_restarts(lambda table: job.start(packed_files(table)), "data_files")
     expected = files.stream_import_files(awkward_dir)
     assert_same_rows(job.read(), expected)
@@ -167,3 +181,25 @@ def test_hidden_old_and_overwritten_files_reach_the_summary_after_a_replay(spark
     assert reelection_summary(job.warehouse.tables()).first().total_votes == 201
     job.follow(deliver(b"300")).awaitTermination()
     assert reelection_summary(job.warehouse.tables()).first().total_votes == 600
+
+
+def test_files_renamed_after_they_were_listed_are_reported_and_imported_once(
+    spark, tmp_path, job_path, monkeypatch, caplog
+):
+    def listing_before_renames(*arguments):
+        listing = list_tree(*arguments)
+        for running in list(landing.glob("*.part*")):
+            running.rename(landing / running.name.replace(".part", ""))
+        return listing
+
+    name, content = "votacao_candidato_munzona_{}_SP.csv", b"DS_CARGO;NM_CANDIDATO;QT_VOTOS\nSENADOR;ANA;"
+    archive, landing = zip_bytes({name.format(2022): content + b"100"}), tmp_path / "landing"
+    running_downloads = {f"{name.format(2018)}.part": content + b"10", "a.part.zip": archive}
+    write_files(landing, {name.format(2014): content + b"1", **running_downloads})
+    monkeypatch.setattr("tallyhouse.streaming.files.list_tree", listing_before_renames)
+    job = FileImport(spark, job_path, publishing=True)
+    for total in (1, 111):
+        job.follow(str(landing)).awaitTermination()
+        assert reelection_summary(job.warehouse.tables()).first().total_votes == total
+    assert sorted(path for (path,) in job.vanished_files().collect()) == sorted(running_downloads)
+    assert "2 corrupt or vanished" in caplog.text and job.corrupt_archives().isEmpty()
