@@ -11,10 +11,11 @@ from tallyhouse.catalog.datasets import DEFAULT_CATALOG_URL
 from tallyhouse.catalog.resources import VOTE_FILE_KEYWORDS
 from tallyhouse.catalog.search import SEARCH_STAGE, SearchOptions
 from tallyhouse.elections.normalize import ELECTION_YEARS
-from tallyhouse.plans import catalog_jobs
+from tallyhouse.plans import catalog_jobs, database_jobs
 from tallyhouse.plans.discovery import discover_links
 from tallyhouse.plans.importing import import_folder
 from tallyhouse.plans.summarizing import publish_view, summarize_warehouse
+from tallyhouse.plans.syncing import FolderSync
 from tallyhouse.plans.unpack import DataFolder
 from tallyhouse.queries import all_queries
 from tallyhouse.session import get_session
@@ -38,6 +39,7 @@ REPORT_STREAMS = {
     "outages": (FeedOutages, ["poll_feeds"]),
     "confirmed-links": (ConfirmedLinks, ["poll_feeds", "poll_pages"]),
 }
+DATABASE_REPORTS = {"summary": database_jobs.summarize_database, "profiles": database_jobs.publish_career_profiles}
 
 
 def _import(spark: SparkSession, args: Namespace) -> int:
@@ -60,6 +62,27 @@ def _unpack(spark: SparkSession, args: Namespace) -> None:
         export_files(folder.files().dropna(subset="from_archive"), args.into)
 
 
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """Read a data folder's new and changed files, and withdraw the rows of those that have left it."""
+    FolderSync(Warehouse(spark, args.warehouse), args.years).run(read_files(spark, args.folder))
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a warehouse's replaced staging tables, which may be removed."""
+    for folder in Warehouse(spark, args.warehouse).staging.superseded_folders():
+        print(folder)
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Publish and export a report straight over the staging_raw_YEAR tables of a catalog database."""
+    DATABASE_REPORTS[args.report](spark, args.database, args.export)
+
+
+def _repair_labels(spark: SparkSession, args: Namespace) -> int:
+    """Add missing label columns and staged labels to a catalog database's label tables; exit 1 if one failed."""
+    return int(bool(database_jobs.repair_label_tables(spark, args.database).errors))
+
+
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Copy the staging_raw_YEAR tables of a catalog database into a warehouse."""
     Warehouse(spark, args.warehouse).replace_tables(read_year_tables(spark, args.database))
@@ -143,6 +166,11 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("--export", help="the folder for the summary's CSV export")
     importing.add_argument("--database", help="a catalog database for a permanent view of the summary")
     command("unpack", _unpack, "--folder", "--warehouse").add_argument("--into", help="a folder for the members")
+    syncing = command("sync", _sync, "--folder", "--warehouse")
+    syncing.add_argument("--years", type=int, nargs="+", default=ELECTION_YEARS)
+    command("superseded", _superseded, "--warehouse")
+    command("report", _report, "--database", "--export").add_argument("report", choices=DATABASE_REPORTS)
+    command("repair-labels", _repair_labels, "--database")
     command("adopt", _adopt, "--database", "--warehouse")
     summarizing = command("summarize", _summarize, "--warehouse", "--export")
     summarizing.add_argument("--database", help="a catalog database for a permanent view")

@@ -7,10 +7,12 @@ which is many times slower than the match.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+
 
 def integer_or_null(text: Column | str, data_type: str) -> Column:
     """An optional sign and digits, perhaps between spaces, as ``data_type``; null for anything else."""
-    is_integer = F.rlike(text, F.lit(r"^ *[+-]?[0-9]+ *\z"))
+    is_integer = F.rlike(text, F.lit(INTEGER_PATTERN))
     return F.when(is_integer, F.trim(text).try_cast(data_type))
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import together
 from tallyhouse.elections import summary
 from tallyhouse.elections.staging import table_of_year, table_year
-from tallyhouse.plans import summarizing
+from tallyhouse.plans import database_jobs, summarizing
 from tallyhouse.plans.importing import import_folder
 from tallyhouse.scratch import scratch_database, scratch_folder
 from tallyhouse.sinks.exports import export_csv, read_csv_export
-from tallyhouse.sinks.warehouse import Warehouse
+from tallyhouse.sinks.warehouse import Warehouse, save_year_tables
 from tallyhouse.sources.tables import read_table, table_path
 
 
@@ -54,6 +54,13 @@ def live_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(summary.SUMMARY_SCHEMA).parquet(seen)
 
 
+def publish_career_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary with offices, re-election record and best vote share, as a view over a database's per-year tables."""
+    with scratch_database(spark) as database:
+        save_year_tables(read_table(spark, data_dir, "staging_rows"), database)
+        return database_jobs.publish_career_profiles(spark, database, scratch_folder(spark, "export"))
+
+
 def export_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary as read back from its CSV export, with each record's line number."""
     path = scratch_folder(spark, "export")

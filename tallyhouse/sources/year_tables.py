@@ -1,26 +1,45 @@
 """Staging tables that an existing database keeps one per year."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
-from tallyhouse.elections.staging import year_of_table
-from tallyhouse.sources.tables import SCHEMAS, empty_table
+from tallyhouse.elections.normalize import STAGING_SCHEMA
+from tallyhouse.elections.staging import TABLE_PREFIX, year_of_table
+from tallyhouse.functions.numbers import INTEGER_PATTERN
 
 
-def read_year_tables(spark: SparkSession, database: str) -> DataFrame:
-    """All ``staging_raw_YEAR`` tables of a catalog database, stacked under their ``table_name``.
+def year_table_names(spark: SparkSession, database: str) -> list[str]:
+    """The tables of a catalog database that are named exactly ``staging_raw_YEAR``."""
+    tables = spark.sql(f"SHOW TABLES IN {database}").collect()
+    return sorted(row.tableName for row in tables if not row.isTemporary and year_of_table(row.tableName) is not None)
+
+
+def _typed(field: StructField, stored: DataType | None) -> str:
+    name, wanted = field.name, field.dataType.simpleString()
+    if stored is None:
+        return f"CAST(NULL AS {wanted})"
+    if isinstance(field.dataType, StringType) or isinstance(stored, IntegralType):
+        return f"try_cast({name} AS {wanted})"
+    return f"CASE WHEN string({name}) RLIKE r'{INTEGER_PATTERN}' THEN try_cast(string({name}) AS {wanted}) END"
+
 
-    Column types may differ from table to table, and absent columns are null.
+def year_tables_sql(spark: SparkSession, database: str) -> str:
+    """A query that stacks these tables where they are, as ``table_name`` and the typed staging columns.
+
+    Types may differ from table to table. Text that is no integer becomes null, and so do absent columns.
     """
-    empty = empty_table(spark, SCHEMAS["staging_rows"])
+    fields = StructType.fromDDL(STAGING_SCHEMA)
+
+    def select(name: str, stored: StructType) -> str:
+        types = {field.name.lower(): field.dataType for field in stored}
+        columns = (f"{_typed(field, types.get(field.name))} AS {field.name}" for field in fields)
+        return f"SELECT '{name}' AS table_name, {', '.join(columns)}"
 
-    def read(name: str) -> DataFrame:
-        table = spark.table(f"{database}.{name}").withColumn("table_name", F.lit(name))
-        fields = [field for field in empty.schema if field.name in table.columns]
-        return table.select(*(F.col(field.name).try_cast(field.dataType) for field in fields))
+    tables = {name: f"{database}.{name}" for name in year_table_names(spark, database)}
+    selects = (f"{select(name, spark.table(table).schema)} FROM {table}" for name, table in tables.items())
+    return "\nUNION ALL ".join(selects) or f"{select(TABLE_PREFIX + '0000', StructType())} WHERE false"
 
-    names = [table.name for table in spark.catalog.listTables(database) if not table.isTemporary]
-    tables = (read(name) for name in names if year_of_table(name) is not None)
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables, empty)
+
+def read_year_tables(spark: SparkSession, database: str) -> DataFrame:
+    """The rows of :func:`year_tables_sql`."""
+    return spark.sql(year_tables_sql(spark, database))

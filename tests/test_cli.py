@@ -55,3 +55,20 @@ def test_following_a_report_once_shows_it(run, awkward_dir, tmp_path, capsys):
 def test_a_query_by_name(spark, run, awkward_dir, tmp_path):
     assert run("query", "top_candidates", "--data", awkward_dir, "--output", tmp_path / "top") == 0
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
+
+
+def test_syncing_a_folder_twice_and_listing_what_that_replaced(run, tmp_path, capsys):
+    for name in (b"ANA", b"MARIA"):
+        folder = write_files(tmp_path / "data", {"candidatos-2018.csv": b"DS_CARGO;NM_CANDIDATO\nSENADOR;" + name})
+        assert run("sync", "--folder", folder, "--warehouse", tmp_path / "warehouse") == 0
+    assert run("superseded", "--warehouse", tmp_path / "warehouse") == 0
+    assert capsys.readouterr().out.endswith("batch_id=0/table_name=staging_raw_2018\n")
+
+
+def test_reporting_on_a_database_and_repairing_its_labels(spark, run, tmp_path):
+    spark.sql("CREATE DATABASE in_place")
+    spark.sql("CREATE TABLE in_place.staging_raw_2010 USING parquet AS SELECT 'ANA' AS nome, 5 AS votos")
+    assert run("report", "summary", "--database", "in_place", "--export", tmp_path) == 0
+    assert spark.table("in_place.v_reelection_summary").collect() == [("ANA", 5, 1, "2010", False)]
+    assert run("repair-labels", "--database", "in_place") == 0
+    assert spark.table("in_place.candidate_labels").collect() == [("ANA",)]
