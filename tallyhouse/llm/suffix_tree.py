@@ -1,28 +1,45 @@
 """Language-model scoring with a probabilistic suffix tree (Ron, Singer and Tishby, "The Power of Amnesia", 1996).
 
-A text's tokens are its words with A-Z in lower case, and then one end token. A *gram* is a run of one text's tokens,
-joined by spaces: a context and the token after it. The tree's root is the add-one distribution over the whole
-vocabulary. It and the contexts and grams of each depth are tables that grow with the corpus.
+The tree's root is the add-one distribution over the whole vocabulary. It and the contexts and grams of each depth (see
+``token_grams``) are tables that grow with the corpus.
 
 Tasks receive only a bit filter of fixed size and the commonest grams. Both save shuffling and change no result.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from math import log, log10
+from functools import partial, reduce
+from itertools import islice
+from math import ceil, log, log10
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import add_columns, map_slices, offsets_of, split_words, window_hashes
-from tallyhouse.llm.frames import stored
-
-# Words have no capitals A-Z, so none can equal this.
-END = "END"
+from tallyhouse.concurrency import task_count
+from tallyhouse.functions.text import or_empty
+from tallyhouse.llm.batches import slices, stable_order
+from tallyhouse.llm.frames import stored, stored_alone, with_results
+from tallyhouse.llm.token_grams import (
+    GramFilter,
+    Tokens,
+    bucket_of,
+    count_grams,
+    packed_by_bucket,
+    stored_tokens,
+    unpacked,
+)
+
+# A bucket gets the grams of so many tokens when they are counted, and those of so many bytes when they are scored.
+_BUCKET_TOKENS = 2_000_000
+_BUCKET_TEXT_BYTES = 16 << 20
+
+# What is summed per text, under a key of two numbers. ``copies`` counts the rows with that key.
+_SUMS = "doc_id bigint, content bigint, copies double, n_tokens double, n_known double, log_counts double, gain double"
+_SUM_NAMES = [column.split()[0] for column in _SUMS.split(",")]
+_WEIGHTS = _SUM_NAMES[-3:]
 
 
 @dataclass(frozen=True)
@@ -57,75 +74,17 @@ class Level:
 class SuffixTree:
     """``weights`` has ``(gram, length, count, gain)`` for every token and for each longer gram that affects a score.
 
-    A text's log10 probability is that under the root plus the gains of all grams in it.
+    A text's log10 probability is that under the root plus the gains of all grams in it. ``levels`` counts the retained
+    contexts of each length.
     """
 
     weights: DataFrame
     n_tokens: int
     n_distinct: int
-    levels: list[Level]
+    levels: list[int]
     settings: TreeSettings
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return split_words(pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("")), END, " "))
-
-
-def _hashes(tokens: pa.Array) -> np.ndarray:
-    coded = tokens.cast(pa.binary()).dictionary_encode()
-    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    return distinct[coded.indices.to_numpy()]
-
-
-def _bits(hashes: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each hash's 64-bit cell of a filter, and its mask there."""
-    cells, masks = (hashes >> np.uint64(6)) % np.uint64(n_cells), np.uint64(1) << (hashes & np.uint64(63))
-    return cells.view(np.int64), masks.view(np.int64)
-
-
-def _gram_filter(grams: DataFrame, n_bytes: int) -> np.ndarray:
-    """A filter that all these grams pass, and some others too."""
-    n_cells = max(n_bytes // 8, 1)
-
-    def bits(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        tokens, offsets = split_words(part)
-        hashes, lengths = _hashes(tokens), np.diff(offsets)
-        by_length = [window_hashes(hashes, length)[offsets[:-1][lengths == length]] for length in np.unique(lengths)]
-        return _bits(np.concatenate(by_length), n_cells)
-
-    marks = map_slices(grams.select("gram"), bits, "cell bigint, mask bigint")
-    used = marks.groupBy("cell").agg(F.bit_or("mask").alias("mask")).toArrow()
-    cells = np.zeros(n_cells, np.int64)
-    cells[used["cell"].to_numpy()] = used["mask"].to_numpy()
-    return cells
-
-
-def _passes(hashes: np.ndarray, length: int, gram_filter: np.ndarray) -> np.ndarray:
-    """Whether the run of ``length`` tokens from each place passes the filter."""
-    cells, masks = _bits(window_hashes(hashes, length), len(gram_filter))
-    return (gram_filter[cells] & masks) != 0
-
-
-def _grams(tokens: pa.Array, offsets: np.ndarray, wanted: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
-    """The grams that start at the wanted places and stay within a text, and the number of each one's text."""
-    owners, starts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), np.flatnonzero(wanted)
-    starts = starts[owners[starts] == owners[starts + length - 1]]
-    return pc.binary_join_element_wise(*(tokens.take(starts + step) for step in range(length)), " "), owners[starts]
-
-
-def _frequent_grams(texts: DataFrame, shorter: DataFrame, length: int, settings: TreeSettings) -> DataFrame:
-    """The grams of one length that occur ``min_count`` times. Their contexts and suffixes must be among ``shorter``."""
-    gram_filter = _gram_filter(shorter, settings.filter_bytes)
-
-    def count(part: pa.Array) -> list[pa.Array]:
-        tokens, offsets = _tokens(part)
-        passes = _passes(_hashes(tokens), length - 1, gram_filter)
-        return _grams(tokens, offsets, passes[:-1] & passes[1:], length)[0].value_counts().flatten()
-
-    counts = map_slices(texts, count, "gram string, count bigint").groupBy("gram").agg(F.sum("count").alias("count"))
-    return counts.where(F.col("count") >= settings.min_count)
-
-
 def _retained_contexts(grams: DataFrame, n_tokens: int, settings: TreeSettings) -> DataFrame:
     """The contexts that pass the divergence test, with the log10 factor for the tokens that they leave to their suffix.
 
@@ -154,25 +113,23 @@ def _smoothed(level: Level, discount: float) -> DataFrame:
 
 
 def _grow(
-    texts: DataFrame, vocabulary: DataFrame, n_tokens: int, n_distinct: int, settings: TreeSettings
+    tokens: DataFrame, vocabulary: DataFrame, n_tokens: int, n_buckets: int, settings: TreeSettings
 ) -> list[Level]:
-    """Count, test and smooth one depth after another; each depth is one pass over the texts."""
-    grams = vocabulary.where(F.col("count") >= settings.min_count)
-    smoothed = grams.withColumns(
-        {"frequency": F.col("count") / n_tokens, "probability": (F.col("count") + 1) / (n_tokens + n_distinct + 1)}
-    )
+    """Count, test and smooth one depth after another; each depth is one pass over the tokens."""
+    grams, total = vocabulary.where(F.col("count") >= settings.min_count), n_tokens + vocabulary.count() + 1
+    smoothed = grams.withColumns({"frequency": F.col("count") / n_tokens, "probability": (F.col("count") + 1) / total})
+
+    def longer_grams(shorter: DataFrame, suffixes: DataFrame, length: int) -> DataFrame:
+        counted = count_grams(tokens, length, GramFilter(shorter, settings.filter_bytes), settings.min_count, n_buckets)
+        contexts = shorter.select("gram", "count").toDF("context", "context_count")
+        return stored(counted, "counts").join(suffixes, "suffix").drop("suffix").join(contexts, "context")
+
     levels = []
     while len(levels) < settings.max_depth and not grams.isEmpty():
-        depth = len(levels) + 1
-        parts = {"context": F.substring_index("gram", " ", depth), "suffix": F.substring_index("gram", " ", -depth)}
-        contexts = grams.select("gram", "count").toDF("context", "context_count")
         suffixes = smoothed.select("gram", "frequency", "probability").toDF("suffix", "suffix_frequency", "inherited")
-        counted = _frequent_grams(texts, grams, depth + 1, settings).withColumns(parts)
-        grams = stored(counted.join(suffixes, "suffix").drop("suffix").join(contexts, "context"), "grams")
+        grams = stored_alone(tokens.sparkSession, partial(longer_grams, grams, suffixes, len(levels) + 2), "grams")
         levels.append(Level(stored(_retained_contexts(grams, n_tokens, settings), "contexts"), grams))
         smoothed = _smoothed(levels[-1], settings.discount)
-    while levels and levels[-1].contexts.isEmpty():
-        levels.pop()
     return levels
 
 
@@ -194,15 +151,78 @@ def _weights(vocabulary: DataFrame, levels: list[Level], discount: float) -> Dat
 def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Learn from all texts. A null or empty one is just the end token, and a repeated one counts each time.
 
-    Without any row the model knows nothing, and gives every text the score 0.
+    Without any row the model knows nothing, and gives every text the score 0. Only the weights outlast the training.
     """
-    texts = docs.select("text")
-    partial = map_slices(texts, lambda part: _tokens(part)[0].value_counts().flatten(), "gram string, count bigint")
-    vocabulary = stored(partial.groupBy("gram").agg(F.sum("count").alias("count")), "vocabulary")
-    n_tokens, n_distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    levels = _grow(texts, vocabulary, n_tokens, n_distinct, settings)
-    weights = stored(_weights(vocabulary, levels, settings.discount), "weights")
-    return SuffixTree(weights, n_tokens, n_distinct, levels, settings)
+    spark, sizes = docs.sparkSession, []
+
+    def learn() -> DataFrame:
+        tokens = stored_tokens(docs.select("text"))
+        n_tokens = tokens.agg(F.zeroifnull(F.sum("size"))).first()[0]
+        n_buckets = max(ceil(n_tokens / _BUCKET_TOKENS), task_count(spark))
+        vocabulary = stored(count_grams(tokens, 1, None, 1, n_buckets).select("gram", "count"), "vocabulary")
+        levels = _grow(tokens, vocabulary, n_tokens, n_buckets, settings)
+        sizes.extend(np.trim_zeros([level.contexts.count() for level in levels], "b"))
+        return _weights(vocabulary, levels[: len(sizes)], settings.discount)
+
+    weights = stored_alone(spark, learn, "weights")
+    n_tokens, n_distinct = weights.where("length = 1").agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    return SuffixTree(weights, n_tokens, n_distinct, sizes, settings)
+
+
+class _Lookup:
+    """Inside a task: what some grams add to ``n_known``, ``log_counts`` and ``gain``."""
+
+    def __init__(self, weights: pa.Table):
+        self._index = pd.Index(weights["gram"].to_numpy())
+        self._values = [np.append(weights[name].to_numpy(), 0) for name in _WEIGHTS]
+
+    def sums(self, keys: np.ndarray, owners: np.ndarray, n_owners: int) -> tuple[np.ndarray, np.ndarray]:
+        """The three sums of each owner's keys, and whether each key is none of these grams."""
+        places = self._index.get_indexer(keys.view(np.int64))
+        sums = [np.bincount(owners, values.take(places), n_owners) for values in self._values]
+        return np.array(sums, np.float64), places < 0
+
+
+def _score_common(
+    batches: Iterator[pa.RecordBatch], common: pa.Table, known: GramFilter, depth: int, n_buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """Per slice: the texts' sums over the common grams, and for each bucket the other grams with their texts' keys."""
+    lookup = _Lookup(common)
+    for part in slices(batches):
+        tokens, texts = Tokens.of(part["text"]), np.stack([part["doc_id"], part["content"]], axis=1)
+        sizes = np.diff(np.flatnonzero(tokens.is_end()), prepend=-1)
+        owners, sums, rare = np.repeat(np.arange(len(part)), sizes), 0, []
+        for keys, within in islice(tokens.grams(), depth + 1):
+            starts = np.flatnonzero(within & known.passes(keys))
+            found, is_rare = lookup.sums(keys.take(starts), owners.take(starts), len(part))
+            sums, starts = sums + found, starts.compress(is_rare)
+            rare.append((keys.take(starts), owners.take(starts)))
+        keys, owners = map(np.concatenate, zip(*rare))
+        order = stable_order(bucket_of(keys, n_buckets) * len(part) + owners)
+        keys, askers = keys.take(order), texts.take(owners.take(order), axis=0)
+        rows = [(*row, b"") for row in packed_by_bucket(bucket_of(keys, n_buckets), [keys, askers])]
+        own = np.column_stack([np.ones(len(part)), sizes, *sums])
+        rows.append((int(texts[0, 1] % n_buckets), b"", b"", np.hstack([texts, own.view(np.int64)]).tobytes()))
+        yield pa.record_batch(list(map(pa.array, zip(*rows))), ["bucket", "keys", "askers", "sums"])
+
+
+def _score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums per text for some buckets. Their weights come first and are kept; the texts' grams only stream by."""
+    weights, lookup = [], None
+    for part in slices(batches):
+        n_weights = part["keys"].null_count
+        if lookup is None:
+            weights.append(part.slice(0, n_weights).select(["gram", *_WEIGHTS]))
+        if n_weights == len(part):
+            continue
+        lookup, asked = lookup or _Lookup(pa.Table.from_batches(weights)), part.slice(n_weights)
+        passing = unpacked(asked["sums"], np.int64).reshape(-1, len(_SUM_NAMES)).T
+        yield pa.record_batch([*passing[:2], *passing[2:].copy().view(np.float64)], _SUM_NAMES)
+        doc_ids, contents = unpacked(asked["askers"], np.int64).reshape(-1, 2).T
+        is_first = (np.diff(doc_ids, prepend=~doc_ids[:1]) | np.diff(contents, prepend=contents[:1])) != 0
+        nothing = np.zeros(np.count_nonzero(is_first))
+        sums, _ = lookup.sums(unpacked(asked["keys"], np.uint64), np.cumsum(is_first) - 1, len(nothing))
+        yield pa.record_batch([doc_ids[is_first], contents[is_first], nothing, nothing, *sums], _SUM_NAMES)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -213,49 +233,38 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     or not their ids are null or repeated.
 
     Common grams are scored where the text is read. Only the rare ones, which no key can dominate, are shuffled to
-    the tree's weights.
+    the buckets of the tree's weights, and each bucket returns one sum per text.
     """
+    key = F.struct(F.zeroifnull("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(or_empty("text")).alias("content"))
+    is_token = (F.col("length") == 1).cast("double")
+    weights = tree.weights.withColumns({"n_known": is_token, "log_counts": is_token * F.log10(F.col("count") + 1)})
     is_common = F.col("count") >= tree.settings.broadcast_share * tree.n_tokens
-    is_token = F.col("length") == 1
-    weights = tree.weights.withColumn("log_count", F.when(is_token, F.log10(F.col("count") + 1)).otherwise(0.0))
-    common = weights.where(is_common).toArrow()
-    by_length = [common.filter(pc.field("length") == length) for length in range(1, len(tree.levels) + 2)]
-    gram_filter = _gram_filter(weights.where(~is_token), tree.settings.filter_bytes)
-
-    def score_common(texts: pa.Array) -> list:
-        tokens, offsets = _tokens(texts)
-        hashes, sizes = _hashes(tokens), np.diff(offsets)
-        totals, rare, rare_owners = {name: np.zeros(len(texts)) for name in ("log_count", "gain")}, [], []
-        grams, owners = tokens, np.repeat(np.arange(len(texts)), sizes)
-        for length, known in enumerate(by_length, 1):
-            if length > 1:
-                grams, owners = _grams(tokens, offsets, _passes(hashes, length, gram_filter), length)
-            places = pc.index_in(grams, value_set=known["gram"]).fill_null(-1).to_numpy()
-            for name, total in totals.items():
-                total += np.bincount(owners, np.append(known[name].to_numpy(), 0)[places], len(texts))
-            rare.append(grams.filter(places < 0))
-            rare_owners.append(owners[places < 0])
-        n_rare = [np.bincount(part, minlength=len(texts)) for part in rare_owners]
-        by_text = pa.concat_arrays(rare).take(np.argsort(np.concatenate(rare_owners), kind="stable"))
-        rare_lists = pa.ListArray.from_arrays(offsets_of(sum(n_rare)).astype(np.int32), by_text)
-        return [sizes, sizes - n_rare[0], *totals.values(), rare_lists]
-
-    schema = "n_tokens bigint, n_common bigint, log_counts double, gain double, rare array<string>"
-    partial = add_columns(docs.select("doc_id", "text"), ["text"], score_common, schema, drop=["text"])
-    partial = stored(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-    rare_totals = (
-        partial.select("row", F.explode("rare").alias("gram"))
-        .join(weights, "gram")
-        .groupBy("row")
-        .agg(F.count_if(is_token), F.sum("log_count"), F.sum("gain"))
-        .toDF("row", "rare_known", "rare_log_counts", "rare_gain")
+    text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    loads = text_bytes / _BUCKET_TEXT_BYTES, weights.count() / _BUCKET_TOKENS, task_count(docs.sparkSession)
+    n_buckets = ceil(max(loads))
+
+    score_common = partial(
+        _score_common,
+        common=weights.where(is_common).select("gram", *_WEIGHTS).toArrow(),
+        known=GramFilter(weights, tree.settings.filter_bytes),
+        depth=len(tree.levels),
+        n_buckets=n_buckets,
     )
-    log_total = log10(tree.n_tokens + tree.n_distinct + 1)
-    base_score = F.col("log_counts") + F.zeroifnull("rare_log_counts") - F.col("n_tokens") * log_total
-    return partial.join(rare_totals, "row", "left").select(
+    texts = docs.select(key.alias("key"), "text").select("key.*", "text")
+    asked = texts.mapInArrow(score_common, "bucket bigint, keys binary, askers binary, sums binary")
+    bucket = F.shiftright(F.shiftrightunsigned("gram", 32) * n_buckets, 32).alias("bucket")
+    met = weights.where(~is_common).select(bucket, "gram", *_WEIGHTS).unionByName(asked, allowMissingColumns=True)
+    met = met.repartitionById(n_buckets, F.col("bucket").cast("int")).sortWithinPartitions(F.col("gram").isNull())
+    totals = (F.sum(name) / F.sum("copies") for name in _SUM_NAMES[3:])
+    scores = met.mapInArrow(_score_rare, _SUMS).groupBy("doc_id", "content").agg(*totals)
+    scores = stored(scores.toDF("doc_id", "content", *_SUM_NAMES[3:]), "scores")
+
+    keyed = scores.select(F.struct("doc_id", "content").alias("row_key"), *_SUM_NAMES[3:])
+    base_score = F.col("log_counts") - F.col("n_tokens") * log10(tree.n_tokens + tree.n_distinct + 1)
+    return with_results(docs.select("doc_id", "text"), keyed, key).select(
         "doc_id",
-        "n_tokens",
-        (F.col("n_common") + F.zeroifnull("rare_known")).alias("n_known"),
+        F.col("n_tokens").cast("bigint"),
+        F.col("n_known").cast("bigint"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain") + F.zeroifnull("rare_gain")).alias("score"),
+        (base_score + F.col("gain")).alias("score"),
     )

@@ -8,7 +8,8 @@ from math import log, log10
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.suffix_tree import END, TreeSettings, score_texts, train_suffix_tree
+from tallyhouse.llm.suffix_tree import TreeSettings, score_texts, train_suffix_tree
+from tallyhouse.llm.token_grams import END
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, sql_rows, with_clashes
 
