@@ -115,11 +115,13 @@ def import_files(
     years: Sequence[int] = ELECTION_YEARS,
     mirror_missing: bool = False,
     prepare: Callable[[DataFrame], DataFrame] = lambda files: files,
+    when_staged: Callable[[], object] = lambda: None,
 ) -> ImportReport:
     """Unpack a folder, replace the staging table of each year that it has rows for, and add the unseen labels.
 
     ``prepare`` may narrow or spread the files. They are parsed once, and every figure of the report is counted by one
     of the writes. A file that has vanished since it was listed adds nothing and gets a warning.
+    ``when_staged`` is work that needs only the staging tables; it runs while the labels are updated.
     """
     unpacked = data_folder.unpack()
     files, figures, label_errors = prepare(data_folder.files()), {}, {}
@@ -136,11 +138,12 @@ def import_files(
     loaded = [year for year, counts in figures.items() if counts["combined_rows"]]
     staged = year_tables(warehouse.tables()).where(F.col("table_year").isin(loaded))
     noted = reduce(DataFrame.union, map(ParsedFiles.warnings, parts), empty_table(warehouse.spark, _WARNING_SCHEMA))
-    parties, names, warnings = together(
+    parties, names, warnings, _ = together(
         warehouse.spark,
         lambda: _update_labels(warehouse.party_labels, staged, loaded, label_errors),
         lambda: _update_labels(warehouse.candidate_labels, staged, loaded, label_errors),
         lambda: replace_table(noted, warehouse.warnings_path),
+        when_staged,
     )
     reports = [
         YearReport(
@@ -170,6 +173,7 @@ def import_folder(
     years: Sequence[int] = ELECTION_YEARS,
     exclude: str | None = None,
     mirror_missing: bool = False,
+    when_staged: Callable[[], object] = lambda: None,
 ) -> ImportReport:
     """Unpack a data folder and import its vote and candidate files. A rerun leaves the same tables.
 
@@ -182,7 +186,7 @@ def import_folder(
 
     warehouse = Warehouse(spark, warehouse_path)
     data_folder = DataFolder(read_files(spark, folder), warehouse.unpacked_path)
-    return import_files(data_folder, warehouse, years, mirror_missing, prepare)
+    return import_files(data_folder, warehouse, years, mirror_missing, prepare, when_staged)
 
 
 def load_release(warehouse: Warehouse, release: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -85,8 +86,8 @@ def import_and_summarize(
     database: str | None = None,
 ) -> tuple[ImportReport, SummaryReport]:
     """The whole election flow, from the data folder to the summary. A stopped run can simply be repeated."""
-    imported = import_folder(spark, folder, warehouse_path, years)
-    return imported, summarize_warehouse(spark, warehouse_path, export_path, database)
+    summary = cache(partial(summarize_warehouse, spark, warehouse_path, export_path, database))
+    return import_folder(spark, folder, warehouse_path, years, when_staged=summary), summary()
 
 
 class StoredSummary:

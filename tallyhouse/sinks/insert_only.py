@@ -99,6 +99,7 @@ class InsertOnlyTable:
         # Rows that lie in the table's buckets meet them without another shuffle, and give one file for each.
         if self._buckets not in (None, int(self.spark.conf.get("spark.sql.shuffle.partitions"))):
             rows = rows.repartition(self._buckets, self.key)
+        stored_keys = stored_keys.hint("merge") if self._buckets else stored_keys
         rows, offered = observed(rows, **measures)
         unseen, added = observed(rows.join(stored_keys, self.key, "left_anti"), **measures)
         unseen = unseen.select(StructType.fromDDL(self.schema).names)

@@ -102,10 +102,15 @@ def in_pieces(files: DataFrame, keep: list[str], piece_bytes: int) -> DataFrame:
     Files that carry their content stay where they are, whole and without a range. Stored files are outlined by many
     tasks and spread over the cluster as ranges, so no file's bytes are ever shuffled.
     """
+    no_range = dict.fromkeys(["start", "end"], F.lit(None).cast("bigint"))
+    inline = files.where(F.col("location").isNull()).select(*keep, "content", "location").withColumns(no_range)
+    stored = files.where(F.col("location").isNotNull())
+    if stored.isEmpty():
+        return inline
     tasks, file = task_count(files.sparkSession), [*keep, "location", "size_bytes"]
     last = F.floor(F.col("size_bytes") / piece_bytes) - 1
     numbers = F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("number")
-    stretches = files.where(F.col("location").isNotNull()).select(*file, numbers).repartition(tasks)
+    stretches = stored.select(*file, numbers).repartition(tasks)
     outline = partial(_stored_outline, piece_bytes)
     outlined = expand_rows(stretches, file, ["location", "number"], outline, "outline array<bigint>")
     pieces = expand_rows(
@@ -115,5 +120,4 @@ def in_pieces(files: DataFrame, keep: list[str], piece_bytes: int) -> DataFrame:
         _stored_pieces,
         "start bigint, end bigint",
     )
-    inline = files.where(F.col("location").isNull()).select(*keep, "content")
     return inline.unionByName(pieces.repartition(tasks), allowMissingColumns=True)
