@@ -35,3 +35,12 @@ def with_probability(rows: DataFrame, model: LogisticRegressionModel | None, nam
     if model is None:
         return rows.select(*kept, prior.alias(name))
     return model.transform(rows).select(*kept, vector_to_array(F.col("probability"))[1].alias(name))
+
+
+def dense_probability(model: LogisticRegressionModel, features: Column) -> Column:
+    """The model's probability of label 1 for a short array of features, as a plain expression.
+
+    A model that was just fitted holds its session, which Spark can't send to tasks once it has observed any metrics.
+    """
+    terms = (weight * features[place] for place, weight in enumerate(model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

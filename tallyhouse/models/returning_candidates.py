@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.elections.results import CANDIDACY
 from tallyhouse.functions.numbers import share_of
 from tallyhouse.functions.text import fold_text, known_value, non_empty
-from tallyhouse.models.fitting import Prediction, fit_logistic, in_latest_year, with_probability
+from tallyhouse.models.fitting import Prediction, dense_probability, fit_logistic, in_latest_year
 from tallyhouse.operators.groups import attach, with_group_totals
 from tallyhouse.scratch import materialize
 
@@ -138,7 +138,8 @@ def match_returning(candidate_records: DataFrame, min_score: float = 0.5, crowd:
     model = fit_logistic(examples.where(~is_latest).dropna(subset="label"), _REGULARIZATION)
     agreeing = F.size(F.filter("evidence", lambda value: value > 0)) / F.size("evidence")
     best = (
-        with_probability(examples.where(is_latest).drop("label"), model, "score", prior=agreeing)
+        compared.where(is_latest)
+        .withColumn("score", agreeing if model is None else dense_probability(model, F.col("evidence")))
         .where(F.col("score") >= min_score)
         .groupBy("sq_candidato")
         .agg(F.max(F.struct("score", "matched_year", "matched_titulo")).alias("best"))

@@ -20,6 +20,7 @@ from tallyhouse.models.returning_candidates import CROWD, _candidacies, _proposa
 from tallyhouse.models.share_forecast import forecast_shares
 from tallyhouse.models.transfers import bounded_least_squares
 from tallyhouse.models.win_probability import contenders_of, predict_wins, score_contenders
+from tallyhouse.observing import observed
 from tallyhouse.queries import estimates as queries
 from tallyhouse.sources.tables import read_table
 from tests.brute_force.people import current_results
@@ -29,6 +30,12 @@ from tests.helpers import assert_same_rows, rows_of, table_rows
 LATEST = 2026
 
 
+@pytest.fixture(scope="module", autouse=True)
+def after_an_observed_job(spark):
+    """Models must also work in a session that has observed metrics, which Spark can no longer serialize."""
+    observed(spark.range(1), rows=F.count("*"))[0].collect()
+
+
 def in_latest(value, otherwise: str):
     return F.when(F.col("ano_eleicao") == LATEST, value).otherwise(F.col(otherwise))
 
