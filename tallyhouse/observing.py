@@ -1,5 +1,6 @@
 """Counts that ride on a write, so that a report costs no pass of its own."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -13,6 +14,14 @@ def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observa
     return rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
 
 
+def was_reached(observation: Observation) -> bool:
+    """Whether a finished observation has values. Spark drops a join of no rows together with those below it."""
+    try:
+        return bool(observation.get)
+    except Py4JJavaError:
+        return False
+
+
 def count_where(condition: Column) -> Column:
     """The number of rows that meet a condition."""
     return F.count(F.when(condition, 1))

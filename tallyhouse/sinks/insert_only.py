@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import paths
 from tallyhouse.concurrency import task_count
-from tallyhouse.observing import observed
+from tallyhouse.observing import observed, was_reached
 from tallyhouse.scratch import scratch_space, store
 from tallyhouse.sinks.database import Database, sql_text
 from tallyhouse.sources.tables import empty_table
@@ -110,4 +110,4 @@ class InsertOnlyTable:
                 unseen = store(unseen, f"{scratch}/rows")
                 if added.get["rows"]:
                     self._append(unseen)
-        return Insertion(offered.get, added.get)
+        return Insertion(offered.get if was_reached(offered) else added.get, added.get)

@@ -189,6 +189,11 @@ def test_a_failing_label_update_stops_neither_the_other_one_nor_the_report(spark
     assert warehouse.candidate_labels.read().count() == 5
 
 
+def test_an_import_without_any_rows_reports_no_label_error(spark, folder, warehouse):
+    report = import_folder(spark, folder, warehouse.root, [2002])
+    assert (report.years, report.label_errors) == ([YearReport(2002, "kept")], {})
+
+
 def test_another_session_sees_reimported_years_at_once_and_new_ones_when_published(spark, folder, warehouse, table):
     def seen() -> list[tuple]:
         return sorted(spark.newSession().table(f"lasting.{VIEW_NAME}").collect())
