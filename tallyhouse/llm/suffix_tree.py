@@ -7,6 +7,7 @@ Tasks receive only a bit filter of fixed size and the commonest grams. Both save
 """
 
 from collections.abc import Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import islice
@@ -17,11 +18,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.concurrency import task_count
 from tallyhouse.functions.text import or_empty
 from tallyhouse.llm.batches import slices, stable_order
-from tallyhouse.llm.frames import stored, stored_alone, with_results
+from tallyhouse.llm.frames import stored, stored_alone, with_results, workspace
 from tallyhouse.llm.token_grams import (
     GramFilter,
     Tokens,
@@ -40,6 +42,8 @@ _BUCKET_TEXT_BYTES = 16 << 20
 _SUMS = "doc_id bigint, content bigint, copies double, n_tokens double, n_known double, log_counts double, gain double"
 _SUM_NAMES = [column.split()[0] for column in _SUMS.split(",")]
 _WEIGHTS = _SUM_NAMES[-3:]
+# What a bucket is sent: grams with the keys of their texts and how many each has, or packed sums of texts.
+_MESSAGES = pa.schema({"bucket": pa.int32(), "keys": pa.binary(), "askers": pa.binary(), "sums": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -62,17 +66,9 @@ class TreeSettings:
     filter_bytes: int = 8 << 20
 
 
-@dataclass(frozen=True)
-class Level:
-    """The retained contexts of one length, and all grams of ``min_count`` that are one token longer."""
-
-    contexts: DataFrame
-    grams: DataFrame
-
-
 @dataclass(frozen=True)
 class SuffixTree:
-    """``weights`` has ``(gram, length, count, gain)`` for every token and for each longer gram that affects a score.
+    """``weights`` has ``(gram, count, is_token, gain)`` for every token, retained context and gram after one.
 
     A text's log10 probability is that under the root plus the gains of all grams in it. ``levels`` counts the retained
     contexts of each length.
@@ -104,48 +100,44 @@ def _retained_contexts(grams: DataFrame, n_tokens: int, settings: TreeSettings)
     return contexts.where("retained").drop("retained")
 
 
-def _smoothed(level: Level, discount: float) -> DataFrame:
-    """A retained context discounts its counts and shares the rest as its suffix does; any other one is its suffix."""
+def _smoothed(grams: DataFrame, contexts: DataFrame, discount: float) -> DataFrame:
+    """``(gram, count, frequency, probability, gain)``. A context that isn't retained predicts as its suffix does.
+
+    A retained one discounts its counts, and gives its backoff to whatever follows it. The gain of each of its own grams
+    takes that back, and replaces the suffix's probability by its own. So over a token's contexts, the gains add up to
+    its log10 probability in the longest retained one less that in the root.
+    """
     discounted = F.when(F.col("log_backoff").isNotNull(), (F.col("count") - discount) / F.col("context_count"))
-    return level.grams.join(level.contexts.drop("context_count"), "context", "left").withColumns(
-        {"frequency": F.col("count") / F.col("context_count"), "probability": F.coalesce(discounted, "inherited")}
+    return grams.join(contexts.drop("context_count"), "context", "left").select(
+        "gram",
+        "count",
+        (F.col("count") / F.col("context_count")).alias("frequency"),
+        F.coalesce(discounted, "inherited").alias("probability"),
+        (F.log10(discounted / F.col("inherited")) - F.col("log_backoff")).alias("gain"),
     )
 
 
 def _grow(
     tokens: DataFrame, vocabulary: DataFrame, n_tokens: int, n_buckets: int, settings: TreeSettings
-) -> list[Level]:
-    """Count, test and smooth one depth after another; each depth is one pass over the tokens."""
-    grams, total = vocabulary.where(F.col("count") >= settings.min_count), n_tokens + vocabulary.count() + 1
-    smoothed = grams.withColumns({"frequency": F.col("count") / n_tokens, "probability": (F.col("count") + 1) / total})
-
-    def longer_grams(shorter: DataFrame, suffixes: DataFrame, length: int) -> DataFrame:
-        counted = count_grams(tokens, length, GramFilter(shorter, settings.filter_bytes), settings.min_count, n_buckets)
-        contexts = shorter.select("gram", "count").toDF("context", "context_count")
-        return stored(counted, "counts").join(suffixes, "suffix").drop("suffix").join(contexts, "context")
-
-    levels = []
-    while len(levels) < settings.max_depth and not grams.isEmpty():
-        suffixes = smoothed.select("gram", "frequency", "probability").toDF("suffix", "suffix_frequency", "inherited")
-        grams = stored_alone(tokens.sparkSession, partial(longer_grams, grams, suffixes, len(levels) + 2), "grams")
-        levels.append(Level(stored(_retained_contexts(grams, n_tokens, settings), "contexts"), grams))
-        smoothed = _smoothed(levels[-1], settings.discount)
-    return levels
-
-
-def _weights(vocabulary: DataFrame, levels: list[Level], discount: float) -> DataFrame:
-    """Gains that add up, over a token's contexts, to its log10 probability in the longest retained one less the root's.
-
-    A retained context gives its backoff to whatever follows it. Each of its grams takes that back, and replaces the
-    suffix's probability by its own.
-    """
-    own_gain = F.log10(F.col("probability") / F.col("inherited")) - F.col("log_backoff")
-    parts = [vocabulary.select("gram", F.lit(1).alias("length"), "count", F.lit(0.0).alias("gain"))]
-    for depth, level in enumerate(levels, 1):
-        own = _smoothed(level, discount).where(F.col("log_backoff").isNotNull())
-        parts.append(level.contexts.select("context", F.lit(depth), "context_count", "log_backoff"))
-        parts.append(own.select("gram", F.lit(depth + 1), "count", own_gain))
-    return reduce(DataFrame.union, parts).groupBy("gram", "length", "count").agg(F.sum("gain").alias("gain"))
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The retained contexts and the smoothed grams of one depth after another; each takes a pass over the tokens."""
+    total = n_tokens + vocabulary.count() + 1
+    grams = vocabulary.where(F.col("count") >= settings.min_count).withColumns(
+        {"frequency": F.col("count") / n_tokens, "probability": (F.col("count") + 1) / total}
+    )
+    for length in range(2, settings.max_depth + 2):
+        if grams.isEmpty():
+            return
+        as_contexts = grams.select("gram", "count").toDF("context", "context_count")
+        as_suffixes = grams.select("gram", "frequency", "probability").toDF("suffix", "suffix_frequency", "inherited")
+        counted = count_grams(tokens, length, GramFilter(grams, settings.filter_bytes), settings.min_count, n_buckets)
+        outside = copy_context()
+        with workspace(tokens.sparkSession):
+            related = stored(counted, "counts").join(as_suffixes, "suffix").drop("suffix").join(as_contexts, "context")
+            related = stored(related, "related")
+            contexts = outside.run(stored, _retained_contexts(related, n_tokens, settings), "contexts")
+            grams = outside.run(stored, _smoothed(related, contexts, settings.discount), "grams")
+        yield contexts, grams
 
 
 def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -153,76 +145,109 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
 
     Without any row the model knows nothing, and gives every text the score 0. Only the weights outlast the training.
     """
-    spark, sizes = docs.sparkSession, []
+    spark, levels = docs.sparkSession, []
 
     def learn() -> DataFrame:
         tokens = stored_tokens(docs.select("text"))
         n_tokens = tokens.agg(F.zeroifnull(F.sum("size"))).first()[0]
         n_buckets = max(ceil(n_tokens / _BUCKET_TOKENS), task_count(spark))
         vocabulary = stored(count_grams(tokens, 1, None, 1, n_buckets).select("gram", "count"), "vocabulary")
-        levels = _grow(tokens, vocabulary, n_tokens, n_buckets, settings)
-        sizes.extend(np.trim_zeros([level.contexts.count() for level in levels], "b"))
-        return _weights(vocabulary, levels[: len(sizes)], settings.discount)
+        parts = [vocabulary.withColumns({"is_token": F.lit(True), "gain": F.lit(0.0)})]
+        for contexts, grams in _grow(tokens, vocabulary, n_tokens, n_buckets, settings):
+            levels.append(contexts.count())
+            parts.append(contexts.select("context", "context_count", F.lit(False), "log_backoff"))
+            parts.append(grams.dropna(subset="gain").select("gram", "count", F.lit(False), "gain"))
+        return reduce(DataFrame.union, parts)
 
     weights = stored_alone(spark, learn, "weights")
-    n_tokens, n_distinct = weights.where("length = 1").agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    return SuffixTree(weights, n_tokens, n_distinct, sizes, settings)
+    n_tokens, n_distinct = weights.where("is_token").agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    return SuffixTree(weights, n_tokens, n_distinct, list(np.trim_zeros(levels, "b")), settings)
 
 
 class _Lookup:
     """Inside a task: what some grams add to ``n_known``, ``log_counts`` and ``gain``."""
 
     def __init__(self, weights: pa.Table):
-        self._index = pd.Index(weights["gram"].to_numpy())
-        self._values = [np.append(weights[name].to_numpy(), 0) for name in _WEIGHTS]
+        codes, grams = pd.factorize(weights["gram"].to_numpy())
+        self._index = pd.Index(grams)
+        self._values = [np.bincount(codes, weights[name].to_numpy(), len(grams) + 1) for name in _WEIGHTS]
 
-    def sums(self, keys: np.ndarray, owners: np.ndarray, n_owners: int) -> tuple[np.ndarray, np.ndarray]:
-        """The three sums of each owner's keys, and whether each key is none of these grams."""
-        places = self._index.get_indexer(keys.view(np.int64))
-        sums = [np.bincount(owners, values.take(places), n_owners) for values in self._values]
-        return np.array(sums, np.float64), places < 0
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's number among these grams, or -1."""
+        return self._index.get_indexer(keys.view(np.int64))
+
+    def sums(self, places: np.ndarray, owners: np.ndarray, n_owners: int) -> np.ndarray:
+        """A row with the three sums for each owner of some places."""
+        return np.stack([np.bincount(owners, values.take(places), n_owners) for values in self._values], axis=1)
+
+
+def _sum_messages(texts: np.ndarray, sums: np.ndarray, n_buckets: int) -> list[dict]:
+    """Rows of text keys and of their sums, packed for the buckets that add them up."""
+    buckets = texts[:, 1] % n_buckets
+    order = stable_order(buckets)
+    rows = np.hstack([texts, sums.view(np.int64)]).take(order, axis=0)
+    return [{"bucket": bucket, "sums": packed} for bucket, packed in packed_by_bucket(buckets.take(order), [rows])]
+
+
+def _gram_messages(texts: np.ndarray, keys: np.ndarray, owners: np.ndarray, n_buckets: int) -> list[dict]:
+    """Grams of these texts, packed for the buckets that have their weights."""
+    places = bucket_of(keys, n_buckets) * len(texts) + owners
+    order = stable_order(places)
+    places, keys = places.take(order), keys.take(order)
+    firsts = np.flatnonzero(np.diff(places, prepend=-1))
+    buckets, asking = np.divmod(places.take(firsts), len(texts))
+    askers = np.column_stack([texts.take(asking, axis=0), np.diff(firsts, append=len(keys))])
+    both = zip(packed_by_bucket(bucket_of(keys, n_buckets), [keys]), packed_by_bucket(buckets, [askers]))
+    return [{"bucket": bucket, "keys": grams, "askers": own} for (bucket, grams), (_, own) in both]
 
 
 def _score_common(
     batches: Iterator[pa.RecordBatch], common: pa.Table, known: GramFilter, depth: int, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per slice: the texts' sums over the common grams, and for each bucket the other grams with their texts' keys."""
+    """Per slice: messages with the texts' sums over the common grams, and with their other grams."""
     lookup = _Lookup(common)
     for part in slices(batches):
         tokens, texts = Tokens.of(part["text"]), np.stack([part["doc_id"], part["content"]], axis=1)
         sizes = np.diff(np.flatnonzero(tokens.is_end()), prepend=-1)
-        owners, sums, rare = np.repeat(np.arange(len(part)), sizes), 0, []
-        for keys, within in islice(tokens.grams(), depth + 1):
-            starts = np.flatnonzero(within & known.passes(keys))
-            found, is_rare = lookup.sums(keys.take(starts), owners.take(starts), len(part))
-            sums, starts = sums + found, starts.compress(is_rare)
-            rare.append((keys.take(starts), owners.take(starts)))
-        keys, owners = map(np.concatenate, zip(*rare))
-        order = stable_order(bucket_of(keys, n_buckets) * len(part) + owners)
-        keys, askers = keys.take(order), texts.take(owners.take(order), axis=0)
-        rows = [(*row, b"") for row in packed_by_bucket(bucket_of(keys, n_buckets), [keys, askers])]
-        own = np.column_stack([np.ones(len(part)), sizes, *sums])
-        rows.append((int(texts[0, 1] % n_buckets), b"", b"", np.hstack([texts, own.view(np.int64)]).tobytes()))
-        yield pa.record_batch(list(map(pa.array, zip(*rows))), ["bucket", "keys", "askers", "sums"])
-
-
-def _score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums per text for some buckets. Their weights come first and are kept; the texts' grams only stream by."""
+        all_owners, sums, rare = np.repeat(np.arange(len(part)), sizes), 0, []
+        for length, (keys, within) in enumerate(islice(tokens.grams(), depth + 1), 1):
+            starts = np.flatnonzero(within & known.passes(keys)) if length > 1 else slice(None)
+            keys, owners = keys[starts], all_owners[starts]
+            places = lookup.places(keys) if length > 1 else lookup.places(tokens.distinct_keys()).take(tokens.codes)
+            sums += lookup.sums(places, owners, len(part))
+            missing = np.flatnonzero(places < 0)
+            rare.append((keys.take(missing), owners.take(missing)))
+        messages = _sum_messages(texts, np.column_stack([np.ones(len(part)), sizes, sums]), n_buckets)
+        messages += _gram_messages(texts, *map(np.concatenate, zip(*rare)), n_buckets)
+        yield pa.RecordBatch.from_pylist(messages, _MESSAGES)
+
+
+def _score_rare(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """Messages with sums from some buckets. Their weights come first and are kept; the texts' grams only stream by."""
     weights, lookup = [], None
     for part in slices(batches):
-        n_weights = part["keys"].null_count
+        n_weights = len(part) - part["gram"].null_count
         if lookup is None:
             weights.append(part.slice(0, n_weights).select(["gram", *_WEIGHTS]))
         if n_weights == len(part):
             continue
-        lookup, asked = lookup or _Lookup(pa.Table.from_batches(weights)), part.slice(n_weights)
-        passing = unpacked(asked["sums"], np.int64).reshape(-1, len(_SUM_NAMES)).T
-        yield pa.record_batch([*passing[:2], *passing[2:].copy().view(np.float64)], _SUM_NAMES)
-        doc_ids, contents = unpacked(asked["askers"], np.int64).reshape(-1, 2).T
-        is_first = (np.diff(doc_ids, prepend=~doc_ids[:1]) | np.diff(contents, prepend=contents[:1])) != 0
-        nothing = np.zeros(np.count_nonzero(is_first))
-        sums, _ = lookup.sums(unpacked(asked["keys"], np.uint64), np.cumsum(is_first) - 1, len(nothing))
-        yield pa.record_batch([doc_ids[is_first], contents[is_first], nothing, nothing, *sums], _SUM_NAMES)
+        lookup = lookup or _Lookup(pa.Table.from_batches(weights))
+        askers = unpacked(part["askers"], np.int64).reshape(-1, 3)
+        places, owners = lookup.places(unpacked(part["keys"], np.uint64)), np.arange(len(askers)).repeat(askers[:, 2])
+        sums = np.hstack([np.zeros((len(askers), 2)), lookup.sums(places, owners, len(askers))])
+        yield pa.RecordBatch.from_pylist(_sum_messages(askers[:, :2], sums, n_buckets), _MESSAGES)
+        yield part.select(_MESSAGES.names).filter(part["sums"].is_valid())
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The totals of the texts whose sums meet in one bucket."""
+    totals = []
+    for batch in batches:
+        columns = unpacked(batch["sums"], np.int64).reshape(-1, len(_SUM_NAMES)).T.copy()
+        arrived = pa.table([*columns[:2], *columns[2:].view(np.float64)], _SUM_NAMES)
+        texts = pa.concat_tables([*totals, arrived]).group_by(_SUM_NAMES[:2], use_threads=False)
+        totals = [texts.aggregate([(name, "sum") for name in _SUM_NAMES[2:]]).rename_columns(_SUM_NAMES)]
+    yield from totals[0].to_batches()
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -236,7 +261,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     the buckets of the tree's weights, and each bucket returns one sum per text.
     """
     key = F.struct(F.zeroifnull("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(or_empty("text")).alias("content"))
-    is_token = (F.col("length") == 1).cast("double")
+    is_token = F.col("is_token").cast("double")
     weights = tree.weights.withColumns({"n_known": is_token, "log_counts": is_token * F.log10(F.col("count") + 1)})
     is_common = F.col("count") >= tree.settings.broadcast_share * tree.n_tokens
     text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
@@ -251,15 +276,15 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         n_buckets=n_buckets,
     )
     texts = docs.select(key.alias("key"), "text").select("key.*", "text")
-    asked = texts.mapInArrow(score_common, "bucket bigint, keys binary, askers binary, sums binary")
-    bucket = F.shiftright(F.shiftrightunsigned("gram", 32) * n_buckets, 32).alias("bucket")
+    asked = texts.mapInArrow(score_common, from_arrow_schema(_MESSAGES))
+    bucket = F.shiftright(F.shiftrightunsigned("gram", 32) * n_buckets, 32).cast("int").alias("bucket")
     met = weights.where(~is_common).select(bucket, "gram", *_WEIGHTS).unionByName(asked, allowMissingColumns=True)
-    met = met.repartitionById(n_buckets, F.col("bucket").cast("int")).sortWithinPartitions(F.col("gram").isNull())
-    totals = (F.sum(name) / F.sum("copies") for name in _SUM_NAMES[3:])
-    scores = met.mapInArrow(_score_rare, _SUMS).groupBy("doc_id", "content").agg(*totals)
-    scores = stored(scores.toDF("doc_id", "content", *_SUM_NAMES[3:]), "scores")
+    met = met.repartitionById(n_buckets, "bucket").sortWithinPartitions(F.col("gram").isNull())
+    answers = met.mapInArrow(partial(_score_rare, n_buckets=n_buckets), asked.schema)
+    scores = stored(answers.groupBy("bucket").applyInArrow(_add_up, _SUMS), "scores")
 
-    keyed = scores.select(F.struct("doc_id", "content").alias("row_key"), *_SUM_NAMES[3:])
+    per_row = ((F.col(name) / F.col("copies")).alias(name) for name in _SUM_NAMES[3:])
+    keyed = scores.select(F.struct("doc_id", "content").alias("row_key"), *per_row)
     base_score = F.col("log_counts") - F.col("n_tokens") * log10(tree.n_tokens + tree.n_distinct + 1)
     return with_results(docs.select("doc_id", "text"), keyed, key).select(
         "doc_id",

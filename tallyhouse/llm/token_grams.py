@@ -58,9 +58,13 @@ class Tokens(NamedTuple):
         """Whether each token ends its text."""
         return self.codes == self.codes[-1]
 
+    def distinct_keys(self) -> np.ndarray:
+        """The key of each distinct token."""
+        return gram_keys(np.zeros_like(self.hashes), self.hashes)
+
     def grams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For the lengths 1, 2 and so on: the key of the run from each token, and whether it stays within one text."""
-        keys, goes_on = gram_keys(np.zeros_like(self.hashes), self.hashes).take(self.codes), ~self.is_end()
+        keys, goes_on = self.distinct_keys().take(self.codes), ~self.is_end()
         within = np.ones(len(keys), bool)
         while True:
             yield keys, within
@@ -125,7 +129,7 @@ def packed_by_bucket(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> Iter
 
 def unpacked(column: pa.Array, data_type: type) -> np.ndarray:
     """The numbers of all packed arrays in a column."""
-    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), data_type)
+    return np.frombuffer(b"".join(column.drop_null().to_numpy(zero_copy_only=False)), data_type)
 
 
 def _summed(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
