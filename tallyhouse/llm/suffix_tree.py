@@ -23,8 +23,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.concurrency import task_count
 from tallyhouse.functions.text import or_empty
 from tallyhouse.llm.batches import slices, stable_order
-from tallyhouse.llm.frames import stored, stored_alone, with_results, workspace
+from tallyhouse.llm.frames import stored, with_results, workspace
 from tallyhouse.llm.token_grams import (
+    HASH_TABLE_OPTIONS,
     GramFilter,
     Tokens,
     bucket_of,
@@ -46,6 +47,9 @@ _WEIGHTS = _SUM_NAMES[-3:]
 _MESSAGES = pa.schema({"bucket": pa.int32(), "keys": pa.binary(), "askers": pa.binary(), "sums": pa.binary()})
 
 
+_store = partial(stored, **HASH_TABLE_OPTIONS)
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """How deep the tree may grow and on what evidence.
@@ -133,10 +137,10 @@ def _grow(
         counted = count_grams(tokens, length, GramFilter(grams, settings.filter_bytes), settings.min_count, n_buckets)
         outside = copy_context()
         with workspace(tokens.sparkSession):
-            related = stored(counted, "counts").join(as_suffixes, "suffix").drop("suffix").join(as_contexts, "context")
-            related = stored(related, "related")
-            contexts = outside.run(stored, _retained_contexts(related, n_tokens, settings), "contexts")
-            grams = outside.run(stored, _smoothed(related, contexts, settings.discount), "grams")
+            related = _store(counted, "counts").join(as_suffixes, "suffix").drop("suffix").join(as_contexts, "context")
+            related = _store(related, "related")
+            contexts = outside.run(_store, _retained_contexts(related, n_tokens, settings), "contexts")
+            grams = outside.run(_store, _smoothed(related, contexts, settings.discount), "grams")
         yield contexts, grams
 
 
@@ -151,7 +155,7 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
         tokens = stored_tokens(docs.select("text"))
         n_tokens = tokens.agg(F.zeroifnull(F.sum("size"))).first()[0]
         n_buckets = max(ceil(n_tokens / _BUCKET_TOKENS), task_count(spark))
-        vocabulary = stored(count_grams(tokens, 1, None, 1, n_buckets).select("gram", "count"), "vocabulary")
+        vocabulary = _store(count_grams(tokens, 1, None, 1, n_buckets).select("gram", "count"), "vocabulary")
         parts = [vocabulary.withColumns({"is_token": F.lit(True), "gain": F.lit(0.0)})]
         for contexts, grams in _grow(tokens, vocabulary, n_tokens, n_buckets, settings):
             levels.append(contexts.count())
@@ -159,7 +163,9 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
             parts.append(grams.dropna(subset="gain").select("gram", "count", F.lit(False), "gain"))
         return reduce(DataFrame.union, parts)
 
-    weights = stored_alone(spark, learn, "weights")
+    outside = copy_context()
+    with workspace(spark):
+        weights = outside.run(_store, learn(), "weights")
     n_tokens, n_distinct = weights.where("is_token").agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     return SuffixTree(weights, n_tokens, n_distinct, list(np.trim_zeros(levels, "b")), settings)
 
@@ -170,15 +176,19 @@ class _Lookup:
     def __init__(self, weights: pa.Table):
         codes, grams = pd.factorize(weights["gram"].to_numpy())
         self._index = pd.Index(grams)
-        self._values = [np.bincount(codes, weights[name].to_numpy(), len(grams) + 1) for name in _WEIGHTS]
+        values = [np.bincount(codes, weights[name].to_numpy(), len(grams) + 1) for name in _WEIGHTS]
+        self._values = np.stack(values, axis=1)
 
     def places(self, keys: np.ndarray) -> np.ndarray:
         """Each key's number among these grams, or -1."""
         return self._index.get_indexer(keys.view(np.int64))
 
     def sums(self, places: np.ndarray, owners: np.ndarray, n_owners: int) -> np.ndarray:
-        """A row with the three sums for each owner of some places."""
-        return np.stack([np.bincount(owners, values.take(places), n_owners) for values in self._values], axis=1)
+        """A row with the three sums for each owner of some places, which are in the order of their owners."""
+        bounds, sums = owners.searchsorted(np.arange(n_owners + 1)), np.zeros((n_owners, len(_WEIGHTS)))
+        present = np.flatnonzero(np.diff(bounds))
+        sums[present] = np.add.reduceat(self._values.take(places, axis=0), bounds.take(present))
+        return sums
 
 
 def _sum_messages(texts: np.ndarray, sums: np.ndarray, n_buckets: int) -> list[dict]:

@@ -12,33 +12,75 @@ from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.batches import map_slices, split_words
+from tallyhouse.llm.batches import map_slices
 from tallyhouse.llm.frames import stored
 from tallyhouse.operators.expand import expand_rows
 from tallyhouse.sources.files import FILE_TABLE_OPTIONS
 
 # Words have no capitals A-Z, so none can equal this.
 END = "END"
+# In tables of hashes, looking for a dictionary or for long matches only costs time.
+HASH_TABLE_OPTIONS = {"parquet.enable.dictionary": False, "parquet.compression.codec.zstd.level": 1}
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
+_INVERSE_MULTIPLIER = np.uint64(pow(int(_MULTIPLIERS[1]), -1, 1 << 64))
 # The bits that a key sets in its cell of a filter: up to four, drawn by the key's last twelve.
 _MASKS = np.bitwise_or.reduce(1 << (np.random.SeedSequence(0).generate_state(4 << 12, np.uint64) & 63).reshape(4, -1))
 _FILTER_PARTS = 16
+# So many keys and their intermediate values fit in a core's cache.
+_BLOCK_KEYS = 1 << 14
+# Words up to this size are hashed side by side, eight bytes at a time; the masks keep so many of these.
+_SHORT_WORD_BYTES = 32
+_FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+
+
+def _blocks(n_keys: int) -> Iterator[slice]:
+    return (slice(start, start + _BLOCK_KEYS) for start in range(0, n_keys, _BLOCK_KEYS))
 
 
 def gram_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     """The keys of the grams with these contexts and suffixes. A single token has the context 0 and its hash instead."""
-    keys = contexts * _MULTIPLIERS[0]
-    keys ^= keys >> 32
-    keys += suffixes
-    keys *= _MULTIPLIERS[1]
-    keys ^= keys >> 29
-    return keys
+    all_keys = np.empty(len(contexts), np.uint64)
+    for block in _blocks(len(contexts)):
+        keys = np.multiply(contexts[block], _MULTIPLIERS[0], out=all_keys[block])
+        keys ^= keys >> 32
+        keys += suffixes[block]
+        keys *= _MULTIPLIERS[1]
+        keys ^= keys >> 29
+    return all_keys
+
+
+def suffix_keys(keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The suffixes of the grams with these keys and contexts: each step of :func:`gram_keys` can be undone."""
+    mixed = contexts * _MULTIPLIERS[0]
+    return (keys ^ keys >> 29 ^ keys >> 58) * _INVERSE_MULTIPLIER - (mixed ^ mixed >> 32)
+
+
+def _word_hashes(content: bytes) -> np.ndarray:
+    """A 64-bit hash of each whole word. The content must begin with one space and end with eight."""
+    codes = np.frombuffer(content, np.uint8)
+    in_word = (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes_at = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+
+    def extended(hashes: np.ndarray, places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        return gram_keys(hashes, eight_bytes_at[places] & _FIRST_BYTES.take(bytes_left, mode="clip"))
+
+    hashes, longer = extended(sizes.view(np.uint64), starts, sizes), np.flatnonzero(sizes > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        bytes_left = sizes.take(longer) - done
+        hashes[longer] = extended(hashes.take(longer), starts.take(longer) + done, bytes_left)
+        longer = longer.compress(bytes_left > 8)
+    long_words = (content[start : start + size] for start, size in zip(starts[longer], sizes[longer]))
+    hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, long_words), np.uint64)
+    return hashes
 
 
 class Tokens(NamedTuple):
@@ -49,10 +91,9 @@ class Tokens(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Tokens":
-        words, _ = split_words(pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("")), END, " "))
-        coded = words.cast(pa.binary()).dictionary_encode()
-        distinct = map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
-        return cls(np.fromiter(distinct, np.uint64), coded.indices.to_numpy())
+        lowered = pc.ascii_lower(texts.fill_null("")).cast(pa.binary()).to_pylist()
+        codes, hashes = pd.factorize(_word_hashes(b" " + f" {END} ".encode().join([*lowered, b" " * 7])))
+        return cls(hashes, codes)
 
     def is_end(self) -> np.ndarray:
         """Whether each token ends its text."""
@@ -77,9 +118,10 @@ def stored_tokens(texts: DataFrame) -> DataFrame:
 
     def pack(part: pa.Array) -> list[list]:
         tokens = Tokens.of(part)
-        return [[len(tokens.codes)], [tokens.hashes.tobytes()], [tokens.codes.tobytes()]]
+        return [[len(tokens.codes)], [tokens.hashes.tobytes()], [tokens.codes.astype(np.int32).tobytes()]]
 
-    return stored(map_slices(texts, pack, "size bigint, hashes binary, codes binary"), "tokens", **FILE_TABLE_OPTIONS)
+    packed = map_slices(texts, pack, "size bigint, hashes binary, codes binary")
+    return stored(packed, "tokens", **FILE_TABLE_OPTIONS, **HASH_TABLE_OPTIONS)
 
 
 class GramFilter:
@@ -102,13 +144,18 @@ class GramFilter:
             yield pa.record_batch({"part": [key[0].as_py()], "cells": [cells.tobytes()]})
 
         schema = "part bigint, cells binary"
-        united = grams.select("gram").mapInArrow(mark, schema).groupBy("part").applyInArrow(unite, schema)
+        # Every task returns a whole filter, so there is only one for each core.
+        per_core = grams.select("gram").coalesce(grams.sparkSession.sparkContext.defaultParallelism)
+        united = per_core.mapInArrow(mark, schema).groupBy("part").applyInArrow(unite, schema)
         self._cells = np.frombuffer(b"".join(cells for _, cells in sorted(united.collect())), np.uint64)
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key may be one of the grams."""
-        masks = _mask_of(keys)
-        return self._cells.take(bucket_of(keys, len(self._cells))) & masks == masks
+        passed = np.empty(len(keys), bool)
+        for block in _blocks(len(keys)):
+            masks = _mask_of(keys[block])
+            passed[block] = self._cells.take(bucket_of(keys[block], len(self._cells))) & masks == masks
+        return passed
 
 
 def _mask_of(keys: np.ndarray) -> np.ndarray:
@@ -122,7 +169,7 @@ def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
 
 def packed_by_bucket(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[tuple]:
     """For each of the ascending buckets, its number and the bytes of its part of each column."""
-    starts = np.flatnonzero(np.diff(buckets, prepend=-1)).tolist()
+    starts = np.flatnonzero(np.append(buckets[:1] >= 0, buckets[1:] != buckets[:-1])).tolist()
     for start, end in pairwise([*starts, len(buckets)]):
         yield int(buckets[start]), *(column[start:end].tobytes() for column in columns)
 
@@ -132,14 +179,30 @@ def unpacked(column: pa.Array, data_type: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.drop_null().to_numpy(zero_copy_only=False)), data_type)
 
 
-def _summed(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """The key, context, suffix and total count of each distinct gram, in the order of the keys."""
-    keys = gram_keys(contexts, suffixes)
-    order = np.argsort(keys)
-    keys = keys.take(order)
-    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    firsts, totals = order.take(starts), np.add.reduceat(counts.take(order), starts)
-    return [keys.take(starts), contexts.take(firsts), suffixes.take(firsts), totals]
+def _sorted_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in ascending order, and the places that they came from.
+
+    Sorting them with their places for low bits is much faster than ``argsort``, and seldom leaves any out of order.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys & ~low_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= low_bits
+    places = packed.view(np.int64)
+    keys = keys.take(places)
+    mended = np.argsort(keys, kind="stable") if (keys[1:] < keys[:-1]).any() else slice(None)
+    return keys[mended], places[mended]
+
+
+def _summed(keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray | None = None) -> list[np.ndarray]:
+    """The key, context and total count of each distinct gram, in the order of the keys. Counts default to one each."""
+    keys, places = _sorted_keys(keys)
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    starts = np.flatnonzero(is_first)
+    totals = np.diff(starts, append=len(keys)) if counts is None else np.add.reduceat(counts.take(places), starts)
+    return [keys.take(starts), contexts.take(places.take(starts)), totals]
 
 
 def count_grams(
@@ -153,23 +216,27 @@ def count_grams(
     def count_slice(hashes: bytes, codes: bytes) -> Iterator[tuple]:
         own = Tokens(np.frombuffer(hashes, np.uint64), np.frombuffer(codes, np.int32))
         if length == 1:
-            keys, *columns = _summed(np.zeros_like(own.hashes), own.hashes, np.bincount(own.codes))
+            keys, contexts, counts = _summed(own.distinct_keys(), np.zeros_like(own.hashes), np.bincount(own.codes))
         else:
-            (parts, _), (_, within) = islice(own.grams(), length - 2, length)
-            passes = shorter.passes(parts)
-            starts = np.flatnonzero(within & passes[:-1] & passes[1:])
-            keys, *columns = _summed(parts.take(starts), parts.take(starts + 1), np.ones_like(starts))
-        return packed_by_bucket(bucket_of(keys, n_buckets), [*columns[:2], columns[2].astype(np.int32)])
+            parts, within = next(islice(own.grams(), length - 2, None))
+            passes = within & shorter.passes(parts)
+            is_context = passes & ~own.is_end()[: len(parts)]
+            starts = np.flatnonzero(is_context[:-1] & passes[1:])
+            contexts = parts.take(starts)
+            keys, contexts, counts = _summed(gram_keys(contexts, parts[1:].take(starts)), contexts)
+        return packed_by_bucket(bucket_of(keys, n_buckets), [keys, contexts, counts.astype(np.int32)])
 
     def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [np.empty(0, data_type) for data_type in (np.uint64, np.uint64, np.uint64, np.int64)]
+        totals = [np.empty(0, data_type) for data_type in (np.uint64, np.uint64, np.int64)]
         for batch in batches:
             arrived = map(unpacked, batch.columns[1:], (np.uint64, np.uint64, np.int32))
-            totals = _summed(*map(np.append, totals[1:], arrived))
+            totals = _summed(*map(np.append, totals, arrived))
         frequent = np.flatnonzero(totals[-1] >= min_count)
-        yield pa.record_batch([column.take(frequent).view(np.int64) for column in totals], names)
+        keys, contexts, counts = (column.take(frequent) for column in totals)
+        columns = keys, contexts, suffix_keys(keys, contexts), counts
+        yield pa.record_batch([column.view(np.int64) for column in columns], names)
 
     names = ["gram", "context", "suffix", "count"]
-    packed = "bucket int, contexts binary, suffixes binary, counts binary"
+    packed = "bucket int, keys binary, contexts binary, counts binary"
     buckets = expand_rows(tokens, [], ["hashes", "codes"], count_slice, packed).groupBy("bucket")
     return buckets.applyInArrow(count_bucket, ", ".join(f"{name} bigint" for name in names))
