@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries, url_filter
 from tallyhouse.llm.boosted_trees import fit_trees, probability
-from tallyhouse.llm.url_filter import UrlRule, judge_urls, train_url_model
+from tallyhouse.llm.tables import read_table
+from tallyhouse.llm.url_filter import UrlRule, apply_rules, judge_urls, train_url_model
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import assert_clashes_survive, sql_rows, with_clashes
 
@@ -43,6 +44,17 @@ def test_unseen_urls_are_judged_by_digits_parameters_and_suffix(spark):
     assert judge_urls(labelled_urls(spark, 2), [], model).where("verdict = truth").count() >= 990
 
 
+def test_the_model_recovers_the_rules_verdicts_on_held_out_sample_urls(spark, sample_dir, record_property):
+    urls = read_table(spark, sample_dir("sf0.1"), "pages").select("url")
+    ruled, is_held_out = apply_rules(urls, queries.URL_RULES).dropna(subset="verdict"), F.crc32("url") % 4 == 2
+    model = train_url_model(ruled.where(~is_held_out))
+    rows = rows_of(judge_urls(ruled.where(is_held_out).withColumnRenamed("verdict", "truth"), [], model))
+    outcomes = Counter((row["truth"], row["verdict"]) for row in rows)
+    record_property("outcomes", dict(outcomes))
+    assert outcomes["allow", "allow"] > 9 * outcomes["allow", "block"]
+    assert outcomes["block", "block"] > 9 * outcomes["block", "allow"]
+
+
 def test_boosting_learns_more_than_one_tree_can(spark):
     grid = spark.range(4_000).select((F.col("id") % 20).alias("x"), F.floor(F.col("id") / 200).alias("y"))
     rows = grid.withColumn("label", F.col("x") + F.col("y") > 19)
