@@ -4,6 +4,9 @@ A candidacy is looked up under every telling combination of its name, birth date
 gives every voter number that appeared under that combination in an earlier year. A logistic regression, trained on
 the same lookups for earlier years, then rates each proposal on all details.
 
+Every combination narrows one of four widest ones, and nearly all groups under those are a few candidacies. Such a group
+meets once, as ids and hashes, and answers all its narrower lookups there. Only the others are filed under each of them.
+
 The holders of a crowded combination aren't proposed one by one. They are filed again under every choice of their other
 traits, and of those that agree in that choice and are rated alike otherwise, only the one that would win a tie is
 proposed. As long as agreeing in a detail never lowers a rating, the best holder is among these, and the proposals grow
@@ -29,8 +32,10 @@ log = logging.getLogger(__name__)
 _MARKS = ("name", "born", "ballot_name", "sg_uf")
 _TRAITS = ("ds_genero", "ds_grau_instrucao", "ds_ocupacao", "sg_partido")
 _LOOKUPS = [("name",), *(marks for size in (2, 3, 4) for marks in combinations(_MARKS, size))]
+_WIDEST = [marks for marks in _LOOKUPS if not any(set(other) < set(marks) for other in _LOOKUPS)]
 _TRAIT_CHOICES = [traits for size in range(len(_TRAITS) + 1) for traits in combinations(_TRAITS, size)]
 _REGULARIZATION = 0.002
+_SMALL_GROUP = 32
 
 # A combination is crowded in a year in which it has more holders than this.
 CROWD = 32
@@ -51,10 +56,49 @@ def _candidacies(candidate_records: DataFrame) -> DataFrame:
     )
 
 
+def _hashes(choices: list[tuple[str, ...]]) -> Column:
+    """For each choice of columns a hash of them, or null unless all are known."""
+    keys = (F.when(F.concat(*names).isNotNull(), F.xxhash64(F.lit(",".join(names)), *names)) for names in choices)
+    return F.array(*keys)
+
+
 def _keys(choices: list[tuple[str, ...]]) -> Column:
     """A row for each choice of columns that are all known, with a hash of them as its ``key``."""
-    keys = (F.when(F.concat(*names).isNotNull(), F.xxhash64(F.lit(",".join(names)), *names)) for names in choices)
-    return F.explode(F.array_compact(F.array(*keys))).alias("key")
+    return F.explode(F.array_compact(_hashes(choices))).alias("key")
+
+
+def _met_in_small_groups(candidacies: DataFrame, large: DataFrame) -> DataFrame:
+    """``(new_id, old_id)`` for all lookups that narrow a group which isn't ``large``.
+
+    Some lookup proposes an earlier candidacy unless that person has a later one which shares all the same marks.
+    """
+    marks = _hashes([(mark,) for mark in _MARKS]).alias("marks")
+    members = candidacies.select(F.struct(*CANDIDACY).alias("id"), "nr_titulo", marks, _keys(_WIDEST))
+    holder = F.when(F.col("nr_titulo").isNotNull(), F.struct("id", "nr_titulo", "marks"))
+    holders = F.collect_list(holder).over(Window.partitionBy("key"))
+    groups = members.join(large, "key", "left_anti").withColumn("holders", holders)
+
+    def with_shared_marks(old: Column) -> Column:
+        bits = (F.when(old.marks[at] == F.col("marks")[at], 1 << at).otherwise(0) for at in range(len(_MARKS)))
+        return F.struct(old.id.alias("id"), old.nr_titulo.alias("nr_titulo"), sum(bits).alias("shared"))
+
+    def hides(later: Column, old: Column) -> Column:
+        shares_all = later.shared.bitwiseAND(old.shared) == old.shared
+        return (later.nr_titulo == old.nr_titulo) & (later.id > old.id) & shares_all
+
+    earlier = F.filter("holders", lambda old: old.id.ano_eleicao < F.col("id.ano_eleicao"))
+    groups = groups.select("id", F.transform(earlier, with_shared_marks).alias("earlier"))
+    latest = F.filter("earlier", lambda old: ~F.exists("earlier", lambda later: hides(later, old)))
+    return groups.select(F.col("id").alias("new_id"), F.explode(latest["id"]).alias("old_id"))
+
+
+def _lookups_in(candidacies: DataFrame, large: DataFrame) -> DataFrame:
+    """The candidacies under the ``key`` of each lookup whose first widest one gives a ``large`` group."""
+    widest = {marks: next(wide for wide in _WIDEST if set(wide) <= set(marks)) for marks in _LOOKUPS}
+    narrower = F.array(*(_hashes([marks for marks in _LOOKUPS if widest[marks] == wide]) for wide in _WIDEST))
+    members = candidacies.select("*", F.posexplode(_hashes(_WIDEST)).alias("place", "key"))
+    members = members.join(large, "key", "left_semi")
+    return members.withColumn("key", F.explode(F.array_compact(narrower[F.col("place")]))).drop("place")
 
 
 def _met(lookups: DataFrame, spells: DataFrame) -> DataFrame:
@@ -76,12 +120,15 @@ def _met_in_crowds(lookups: DataFrame, spells: DataFrame) -> DataFrame:
 
 def _proposals(candidacies: DataFrame, crowd: int) -> DataFrame:
     """The candidacies ``new`` and ``old`` that some lookup brings together, and whether only crowded ones do."""
-    lookups = candidacies.withColumn("key", _keys(_LOOKUPS))
+    sizes = candidacies.select(_keys(_WIDEST)).groupBy("key").count()
+    large = materialize(sizes.where(F.col("count") > min(crowd, _SMALL_GROUP)).select("key"), "large-groups")
+    lookups = _lookups_in(candidacies, large)
     # A person is proposed by their latest earlier candidacy, which lasts until their next one under the same key.
     next_year = F.lead("ano_eleicao").over(Window.partitionBy("key", "nr_titulo").orderBy(*CANDIDACY))
     spells = lookups.dropna(subset="nr_titulo").withColumns({"old_id": F.struct(*CANDIDACY), "until": next_year})
     spells = materialize(with_group_totals(spells, ["key", "ano_eleicao"], crowded=F.count("*") > crowd), "spells")
-    plain = _met(lookups, spells.where(~F.col("crowded"))).withColumn("crowded", F.lit(False))
+    plain = _met_in_small_groups(candidacies, large).union(_met(lookups, spells.where(~F.col("crowded"))))
+    plain = plain.withColumn("crowded", F.lit(False))
     pairs = plain.union(_met_in_crowds(lookups, spells.where("crowded")).withColumn("crowded", F.lit(True)))
     pairs = pairs.groupBy("new_id", "old_id").agg(F.bool_and("crowded").alias("crowded"))
     details = candidacies.select(F.struct(*CANDIDACY), F.struct("*"))

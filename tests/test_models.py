@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
+from tallyhouse.models import returning_candidates
 from tallyhouse.models.incumbency import incumbency_effect
 from tallyhouse.models.label_merging import _in_classes, _proposed_pairs
 from tallyhouse.models.municipality_types import cluster_municipalities
@@ -178,6 +179,40 @@ def test_twice_the_namesakes_take_about_twice_the_proposals(table):
     assert many.count() < min(2.3 * few.count(), 40 * 10_000)
 
 
+def careers(count: int, values: int) -> list[dict]:
+    """Made-up persons who run six times, in some years twice, with marks that they lack, change and share."""
+    draw, rows = Random(count), []
+    for number in range(6 * count):
+        marks = {name: f"X{draw.randrange(values)}" for name in ("nm_candidato", "nm_urna_candidato", "sg_uf")}
+        marks |= {"dt_nascimento": date.fromordinal(715_000 + draw.randrange(values)), "nr_titulo": -1 - number // 6}
+        person = marks if number % 6 == 0 else person
+        known = {name: draw.choice([value] * 4 + [marks[name], None]) for name, value in person.items()}
+        rows.append({"sq_candidato": -number, "ano_eleicao": LATEST - 4 * draw.randrange(5), **known})
+    return rows
+
+
+def test_small_groups_give_the_proposals_that_filing_every_lookup_gives(table, monkeypatch):
+    def proposed() -> list[tuple]:
+        return sorted(_proposals(candidacies, CROWD).select("new_id", "old_id", "crowded").collect())
+
+    candidacies = _candidacies(table("candidate_records", [*careers(100, 20), *careers(50, 2)[::2]]))
+    found = proposed()
+    monkeypatch.setattr(returning_candidates, "_SMALL_GROUP", 0)
+    assert len(found) > 1_000
+    assert found == proposed()
+
+
+def test_ordinary_candidacies_are_not_stored_under_their_lookups(table, monkeypatch):
+    def noted(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    stored, materialize = [], returning_candidates.materialize
+    monkeypatch.setattr(returning_candidates, "materialize", noted)
+    assert _proposals(_candidacies(table("candidate_records", careers(100, 10_000))), CROWD).count() > 300
+    assert sum(rows.count() for rows in stored) == 0
+
+
 def test_all_labels_of_a_crowded_spelling_are_compared(spark):
     # The 128 spellings of one name are made up for the test.
     names = list(map("".join, product(*zip("someone", "SOMEONE"))))
