@@ -4,23 +4,29 @@ The edges are never listed: what flows into an entry is a running sum over the l
 contest is cut into stretches of scores, which are summed apart and shifted by the totals of those below them.
 
 Plain iteration would need over a hundred Spark passes. So at every size the nodes are dealt into blocks, each with
-its neighbours in its largest contest, where most of its edges are. In each pass Spark measures what every node's rank
-still lacks, and each block passes that along its own edges. Anderson acceleration (Walker and Ni, 2011) then starts
-the next pass from the mix of the last few results whose errors cancel best. Every entry carries its node's results,
-so a pass takes two shuffles: one by stretch and one by block.
+its neighbours in its largest contest, where most of its edges are. A block is one row of packed arrays. Its *links* are
+its entries in contests that it shares with other blocks, and their nodes are its *border*. In each pass Spark measures
+what flows into the links, and each block passes what its ranks still lack along its own edges. Anderson acceleration
+(Walker and Ni, 2011) then starts the next pass from the mix of the borders' last few results whose errors cancel best.
+So only links are shuffled one by one, and only borders have a history.
 """
 
 import logging
+from collections.abc import Iterator
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
-from tallyhouse.concurrency import task_count
 from tallyhouse.operators.groups import attach, with_group_totals
 from tallyhouse.paths import OwnFolders
 from tallyhouse.scratch import scratch_folder, store
+from tallyhouse.sources.files import FILE_TABLE_OPTIONS
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +35,17 @@ BLOCK_ENTRIES = 100_000
 _REMEMBERED_PASSES = 6
 # A stretch's entrants bring their other entries along, so a stretch is this many times smaller than a block.
 _ENTRIES_PER_NODE = 8
+# Homes of which a block could hold so many are put together.
+_HOMES_PER_BLOCK = 16
 _LEVEL = ["contest", "score"]
 _STRETCH = ["contest", "stretch"]
+_LINK = [*_STRETCH, "lot", "score", "edge_weight"]
 _BEFORE = (Window.unboundedPreceding, -1)
+# The bits of an entry's mark.
+_NEW_LEVEL, _NEW_CONTEST, _IS_LINK = 1, 2, 4
+# Packed are ``entrants`` and ``marks`` per entry, ``weights`` and ``ranks`` per node, and the border's history.
+_BLOCK_SCHEMA = """block bigint, entrants binary, marks binary, weights binary, ranks binary, results array<binary>,
+    errors array<binary>, size bigint, mass double, worst double, total double, products array<double>"""
 
 
 def _in_stretches(entries: DataFrame, length: int) -> DataFrame:
@@ -60,9 +74,64 @@ def _in_blocks(entries: DataFrame, block_entries: int) -> DataFrame:
         F.max(F.struct("entrants", F.xxhash64("region", "stretch").alias("home")))["home"].alias("home"),
         F.count("*").alias("entries"),
     )
-    sized = with_group_totals(nodes, ["home"], parts=F.ceil(F.sum("entries") / block_entries))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("block")
-    return attach(entries, sized, ["node"]).select(*_STRETCH, "lot", "score", "node", "entries", "edge_weight", block)
+    sized = with_group_totals(nodes, ["home"], load=F.sum("entries"))
+    own = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.ceil(F.col("load") / block_entries)))
+    joint = F.pmod("home", F.lit(max(ceil(entries.count() / block_entries), 1)))
+    block = F.when(F.col("load") * _HOMES_PER_BLOCK <= block_entries, joint).otherwise(own).alias("block")
+    return attach(entries, sized, ["node"]).select(*_LINK, "node", "entrants", block)
+
+
+def _pack_block(entries: pa.Table, schema: pa.Schema) -> pa.Table:
+    """A block's row, with all ranks at 1. A link's ``place`` is that of its node in the border."""
+    entries = entries.sort_by([(column, "ascending") for column in _LEVEL])
+    coded = [entries[column].combine_chunks().dictionary_encode() for column in ["node", *_LEVEL]]
+    node, contest, score = (column.indices.to_numpy() for column in coded)
+    new_contest, new_score = np.diff(contest, prepend=-1) != 0, np.diff(score, prepend=-1) != 0
+    is_link = np.bincount(contest)[contest] < entries["entrants"].to_numpy()
+    marks = _NEW_LEVEL * (new_contest | new_score) + _NEW_CONTEST * new_contest + _IS_LINK * is_link
+    border, places = np.unique(node[is_link], return_inverse=True)
+    links = entries.select(_LINK).filter(is_link).append_column("place", pa.array(places, pa.int64()))
+    weights = np.zeros(len(coded[0].dictionary))
+    weights[node] = entries["edge_weight"].to_numpy()
+    row = {
+        "block": entries["block"][0].as_py(),
+        "entrants": node.astype(np.int32).tobytes(),
+        "marks": marks.astype(np.uint8).tobytes(),
+        "weights": weights.tobytes(),
+        "ranks": np.ones(len(weights)).tobytes(),
+        "results": [np.ones(len(border)).tobytes()],
+        "errors": [],
+        "size": len(weights),
+        "links": links.to_pylist(),
+        "nodes": coded[0].dictionary.to_pylist(),
+    }
+    return pa.Table.from_pylist([row], schema)
+
+
+def _packed(entries: DataFrame) -> DataFrame:
+    """One row per block, with its ``links`` and its ``nodes``."""
+    link = entries.select(_LINK).schema.toNullable().add("place", "long")
+    schema = StructType.fromDDL(_BLOCK_SCHEMA).add("links", ArrayType(link))
+    schema = schema.add("nodes", ArrayType(entries.schema["node"].dataType))
+    arrow_schema = to_arrow_schema(schema)
+    return entries.groupBy("block").applyInArrow(lambda block: _pack_block(block, arrow_schema), schema)
+
+
+def _mixed(results: list[bytes], mix: list[float]) -> np.ndarray:
+    return sum(share * np.frombuffer(result) for share, result in zip(mix, results))
+
+
+def _links(blocks: DataFrame, mix: list[float]) -> DataFrame:
+    """One row per link, with its ``block`` and the mix of its node's results as ``rank``."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, links, results in (row for batch in batches for row in zip(*batch.columns)):
+            rows = pa.RecordBatch.from_struct_array(links.values)
+            ranks = _mixed(results.as_py(), mix)[rows["place"].to_numpy()]
+            yield rows.append_column("block", pa.repeat(block, len(rows))).append_column("rank", pa.array(ranks))
+
+    schema = StructType([*blocks.schema["links"].dataType.elementType]).add("block", "long").add("rank", "double")
+    return blocks.select("block", "links", "results").mapInArrow(listed, schema)
 
 
 def _with_inflow(entries: DataFrame, any_cut: bool) -> DataFrame:
@@ -78,52 +147,68 @@ def _with_inflow(entries: DataFrame, any_cut: bool) -> DataFrame:
     return shifted.withColumn("inflow", F.col("inflow") + F.zeroifnull("below")).drop("below")
 
 
-def _settle_block(block: pa.Table, damping: float) -> pa.Table:
-    """Add each node's ``change`` once what the block's ranks lack has flowed along the block's own edges."""
-    block = block.sort_by([(column, "ascending") for column in _LEVEL])
-    node, contest, score = (
-        block[column].combine_chunks().dictionary_encode().indices.to_numpy() for column in ["node", *_LEVEL]
-    )
-    new_contest, new_score = np.diff(contest, prepend=-1) != 0, np.diff(score, prepend=-1) != 0
-    level = np.cumsum(new_contest | new_score) - 1
-    lowest_level = np.maximum.accumulate(level * new_contest)
-    weight, rank, inflow = (block[column].to_numpy() for column in ["edge_weight", "rank", "inflow"])
-    change = moving = 1 + damping * np.bincount(node, inflow) - np.bincount(node, rank) / np.bincount(node)
+def _settle_block(block: pa.Table, measured: pa.Table, mix: list[float], damping: float) -> pa.Table:
+    """The block once what its ranks lack has flowed along its own edges, with the newest result and error first."""
+    row = block.drop_columns("links").to_pylist()[0]
+    node, marks = np.frombuffer(row["entrants"], np.int32).astype(np.intp), np.frombuffer(row["marks"], np.uint8)
+    level, is_link = np.cumsum(marks & _NEW_LEVEL > 0) - 1, marks & _IS_LINK > 0
+    lowest_level = np.maximum.accumulate(level * (marks & _NEW_CONTEST > 0))
+    weight, rank, border = np.frombuffer(row["weights"]), np.frombuffer(row["ranks"]).copy(), np.unique(node[is_link])
+
+    def inflow_of(values: np.ndarray, precision: type = np.float64) -> np.ndarray:
+        sent = np.bincount(level, (values * weight)[node])
+        sent_before = np.cumsum(sent, dtype=precision) - sent
+        return (sent_before[level] - sent_before[lowest_level]).astype(np.float64, copy=False)
+
+    rank[border] = _mixed(row["results"], mix)
+    # One running sum spans all contests of the block, so its differences need more digits than the ranks.
+    inflow = np.bincount(node, inflow_of(rank, np.longdouble) * ~is_link)
+    inflow[border] += np.bincount(measured["place"].to_numpy(), measured["inflow"].to_numpy(), len(border))
+    change = moving = 1 + damping * inflow - rank
     # What still moves at the end is measured again by the next pass.
     while np.abs(moving).sum() > 1e-4 * np.abs(change).sum():
-        sent = np.bincount(level, moving[node] * weight)
-        sent_before = np.cumsum(sent) - sent
-        moving = damping * np.bincount(node, sent_before[level] - sent_before[lowest_level])
+        moving = damping * np.bincount(node, inflow_of(moving))
         change = change + moving
-    return block.append_column("change", pa.array(change[node]))
+    rank += change
+    for name, newest in (("results", rank), ("errors", change)):
+        row[name] = [newest[border].tobytes(), *row[name]][:_REMEMBERED_PASSES]
+    errors = np.stack([np.frombuffer(error) for error in row["errors"]])
+    row |= {"ranks": rank.tobytes(), "mass": rank.sum(), "worst": (np.abs(change) / np.maximum(rank, 1)).max()}
+    row |= {"total": np.abs(errors[0]).sum(), "products": (errors @ errors.T).ravel()}
+    return pa.Table.from_pylist([row], block.drop_columns("links").schema).append_column("links", block["links"])
 
 
-def _next_pass(entries: DataFrame, mix: list[float], damping: float, any_cut: bool) -> DataFrame:
-    """Improve the mix of each node's ``results``; put the new result and its change first in the node's lists."""
-    mixed = " + ".join(f"{share!r}D * results[{place}]" for place, share in enumerate(mix))
-    measured = _with_inflow(entries.withColumn("rank", F.expr(mixed)), any_cut)
-    blocks = measured.repartition(task_count(entries.sparkSession), "block").groupBy("block")
-    schema = measured.withColumn("change", F.col("rank")).schema.toNullable()
-    changed = blocks.applyInArrow(lambda block: _settle_block(block, damping), schema)
-    newest = {"results": F.col("rank") + F.col("change"), "errors": F.col("change")}
-    lists = {name: F.slice(F.array_prepend(name, value), 1, _REMEMBERED_PASSES) for name, value in newest.items()}
-    return changed.withColumns(lists).select(entries.columns)
+def _next_pass(blocks: DataFrame, mix: list[float], damping: float, any_cut: bool) -> DataFrame:
+    """Improve the ranks of all blocks, starting from a mix of their borders' results."""
+    measured = _with_inflow(_links(blocks, mix), any_cut).select("block", "place", "inflow")
+    both = blocks.groupBy("block").cogroup(measured.groupBy("block"))
+    return both.applyInArrow(lambda block, inflow: _settle_block(block, inflow, mix, damping), blocks.schema)
 
 
-def _progress(entries: DataFrame, passes: int) -> tuple[float, float, list[float]]:
+def _progress(blocks: DataFrame, passes: int) -> tuple[float, float, list[float]]:
     """The newest pass's greatest relative error and its total error, and the mix of results with the least error."""
-    places = range(passes)
-    pairs = ", ".join(f"sum(errors[{one}] * errors[{other}] / entries)" for one in places for other in places)
-    figures = "max(abs(errors[0]) / greatest(results[0], 1))", "sum(abs(errors[0]) / entries)", f"array({pairs})"
-    worst, total, products = entries.selectExpr(*figures).first()
-    if not total:
-        return 0.0, 0.0, [1.0]
+    sums = ", ".join(f"sum(products[{place}])" for place in range(passes**2))
+    worst, total, products = blocks.selectExpr("nvl(max(worst), 0)", "nvl(sum(total), 0)", f"array({sums})").first()
+    if not all(products[:: passes + 1]):
+        return worst, total, [1.0]
     gram = np.reshape(products, (passes, passes))
     scale = 1 / np.sqrt(gram.diagonal())
     mix = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-12 * np.eye(passes), scale)
     return worst, total, (mix / mix.sum()).tolist()
 
 
+def _node_ranks(blocks: DataFrame, packed: DataFrame) -> DataFrame:
+    """``(node, rank)`` from the blocks' ranks and the nodes that they were packed with."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, ranks in (row for batch in batches for row in zip(*batch.columns)):
+            yield pa.record_batch({"node": nodes.values, "rank": np.frombuffer(ranks.as_py())})
+
+    schema = StructType().add("node", packed.schema["nodes"].dataType.elementType).add("rank", "double")
+    named = packed.select("block", "nodes").join(blocks.select("block", "ranks"), "block")
+    return named.select("nodes", "ranks").mapInArrow(listed, schema)
+
+
 def contest_pagerank(
     entries: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, block_entries: int = BLOCK_ENTRIES
 ) -> DataFrame:
@@ -136,19 +221,19 @@ def contest_pagerank(
     """
     scratch, folders = scratch_folder(entries.sparkSession, "pagerank"), OwnFolders(entries.sparkSession)
 
-    def stored(rows: DataFrame) -> tuple[DataFrame, str]:
+    def stored(rows: DataFrame, **write_options) -> tuple[DataFrame, str]:
         folder = folders.make(f"{scratch}/entries")
-        return store(rows, f"{folder}/rows"), folder
+        return store(rows, f"{folder}/rows", **write_options), folder
 
+    stored_blocks = partial(stored, compression="zstd", **FILE_TABLE_OPTIONS)
     entries, _ = stored(entries)
     entries, _ = stored(_in_stretches(entries, max(block_entries // _ENTRIES_PER_NODE, 1)))
     any_cut = not entries.where(F.col("stretch") > 0).isEmpty()
-    start = {"results": F.array(F.lit(1.0)), "errors": F.array().cast("array<double>")}
-    entries, folder = stored(_in_blocks(entries, block_entries).withColumns(start))
-    passes, mix, best_total = 0, [1.0], np.inf
+    packed, packed_folder = stored_blocks(_packed(_in_blocks(entries, block_entries)))
+    blocks, folder, passes, mix, best_total = packed.drop("nodes"), packed_folder, 0, [1.0], np.inf
     while True:
-        folders.remove_all_but({folder})
-        tried, tried_folder = stored(_next_pass(entries, mix, damping, any_cut))
+        folders.remove_all_but({packed_folder, folder})
+        tried, tried_folder = stored_blocks(_next_pass(blocks, mix, damping, any_cut))
         worst, total, next_mix = _progress(tried, min(passes + 1, _REMEMBERED_PASSES))
         log.info("PageRank pass %d: greatest relative error %.1e, total error %.1e", passes + 1, worst, total)
         if worst <= tolerance:
@@ -157,8 +242,7 @@ def contest_pagerank(
         if len(mix) > 1 and total > damping * best_total:
             mix = [1.0]
         else:
-            entries, folder, passes, mix, best_total = tried, tried_folder, passes + 1, next_mix, min(total, best_total)
-    folders.remove_all_but({tried_folder})
-    rank, portion = F.col("results")[0], 1 / F.col("entries")
-    mean = tried.select(F.sum(rank * portion) / F.sum(portion)).scalar()
-    return tried.groupBy("node").agg(F.max(rank).alias("rank")).withColumn("rank", F.col("rank") / mean)
+            blocks, folder, passes, mix, best_total = tried, tried_folder, passes + 1, next_mix, min(total, best_total)
+    folders.remove_all_but({packed_folder, tried_folder})
+    mean = tried.select(F.sum("mass") / F.sum("size")).scalar()
+    return _node_ranks(tried, packed).withColumn("rank", F.col("rank") / mean)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.edit_distance import similar_texts
 from tallyhouse.operators.heavy_hitters import heavy_hitters
-from tallyhouse.operators.pagerank import _in_blocks, _in_stretches, contest_pagerank
+from tallyhouse.operators.pagerank import _in_blocks, _in_stretches, _links, _packed, contest_pagerank
 from tallyhouse.operators.pairs import tiled_pairs
 from tallyhouse.operators.windows import HOT_GROUP_SETTING, SplitWindows, Windows, per_group
 from tests.brute_force.people import components, pagerank
@@ -101,6 +101,27 @@ def test_no_pagerank_task_holds_a_crowded_contest_or_its_large_tie(spark):
     assert max(Counter(row["block"] for row in placed).values()) < 1_000
 
 
+def small_regions(spark):
+    """A thousand regions with a contest of three each; one node also enters the next region's in every hundred."""
+    entries = [(contest, 3 * contest + place, place) for contest in range(1_000) for place in range(3)]
+    entries += [(contest + 1, 3 * contest, 1) for contest in range(0, 1_000, 100)]
+    frame = spark.createDataFrame(entries, "contest int, node int, score int")
+    return entries, frame.withColumn("region", F.col("contest"))
+
+
+def test_small_regions_share_blocks_and_only_contests_between_blocks_are_shuffled(spark):
+    placed = _in_blocks(_in_stretches(small_regions(spark)[1], 100), 800)
+    assert placed.select("block").distinct().count() == 4
+    assert 0 < _links(_packed(placed), [1.0]).count() <= 30
+
+
+@pytest.mark.parametrize("block_entries", [800, 10_000])
+def test_pagerank_of_shared_blocks_equals_brute_force(spark, block_entries):
+    entries, frame = small_regions(spark)
+    ranks = dict(contest_pagerank(frame, block_entries=block_entries).collect())
+    assert ranks == pytest.approx(pagerank(entries), rel=1e-7)
+
+
 def test_heavy_hitters_stay_within_their_error_when_counters_overflow(spark):
     item = F.when(F.col("id") % 10 == 0, F.col("id") % 70).otherwise(F.col("id"))
     rows = spark.range(120_000, numPartitions=3).select(
