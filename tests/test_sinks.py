@@ -1,9 +1,11 @@
 """Stored tables and exports under repeated, interrupted and misdirected writes."""
 
+import time
 from itertools import count
 from types import SimpleNamespace
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -156,3 +158,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
+def test_a_task_writes_its_partitions_without_first_gathering_its_rows(spark, tmp_path):
+    def rows_then_open_files(_):
+        for _ in range(20):
+            yield pa.record_batch({"open_files": [0] * 10_000, "part": [0, 1] * 5_000})
+        deadline = time.monotonic() + 20
+        while (found := len(list(tmp_path.rglob("part-*.parquet")))) < 2 and time.monotonic() < deadline:
+            time.sleep(0.05)
+        yield pa.record_batch({"open_files": [found], "part": [0]})
+
+    schema = "open_files bigint, part bigint"
+    rows = spark.range(1, numPartitions=1).mapInArrow(rows_then_open_files, schema)
+    stored = BatchTable(spark, str(tmp_path), schema, ["part"]).store(rows)
+    assert stored.agg(F.count("*"), F.max("open_files")).first() == (200_001, 2)
