@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse import paths
 from tallyhouse.concurrency import task_count
 from tallyhouse.operators.expand import expand_rows
-from tallyhouse.sources.files import INLINE_BYTES, VANISHED, VanishedError, copy_to_storage, open_file
+from tallyhouse.sources.files import INLINE_BYTES, VANISHED, VanishedError, copy_to_storage, limit_batches, open_file
 
 # What a damaged, truncated or encrypted archive raises. Failures of the storage are none of these, so they fail the
 # task and Spark retries it.
@@ -116,6 +116,7 @@ def extract_members(archives: DataFrame, spill_folder: str, inline_bytes: int =
     :func:`without_damaged`. Members too large for a row are streamed to files in ``spill_folder``, and the
     members of an archive too large for a row are shared among several tasks.
     """
+    limit_batches(archives.sparkSession)
     is_inline = F.col("location").isNull()
     whole = archives.where(is_inline).withColumns({"shares": F.lit(1), "share": F.lit(0)})
     shared = (

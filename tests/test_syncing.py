@@ -1,14 +1,16 @@
 """Staging follows a folder whose files come, change and go. All names are made up."""
 
+import tracemalloc
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
 from tallyhouse.elections.normalize import STAGING_COLUMNS
 from tallyhouse.plans.syncing import FolderSync
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.files import read_files
+from tallyhouse.sources.files import _directory_entries, read_files
 from tests.brute_force import files as brute_force
 from tests.helpers import assert_same_rows, table_rows, write_files
 
@@ -85,3 +87,28 @@ def test_a_packed_folder_of_awkward_files_gives_the_rows_of_its_loose_files(spar
     files = table_rows(awkward_dir, "data_files")
     expected = [row for file in files for row in brute_force.staged_rows(file["file_path"], file["content"])]
     assert_same_rows(warehouse.tables().select(STAGING_COLUMNS), expected)
+
+
+def test_the_files_of_a_packed_folder_reach_python_in_small_batches(spark, tmp_path):
+    def sizes(batches):
+        return (pa.record_batch({"files": [len(batch)], "bytes": [batch.nbytes]}) for batch in batches)
+
+    folder, content = str(tmp_path / "files.parquet"), "cast(repeat(md5(string(id)), 320) AS binary) AS content"
+    spark.range(4_000, numPartitions=1).selectExpr("string(id) AS file_path", content).write.parquet(folder)
+    batches = read_files(spark, folder).mapInArrow(sizes, "files long, bytes long").collect()
+    assert sum(batch.files for batch in batches) == 4_000
+    assert max(batch.bytes for batch in batches) < 10 << 20
+
+
+def test_a_crowded_directory_is_listed_without_holding_its_entries(tmp_path):
+    write_files(tmp_path, {f"{number}.csv": b"ab" for number in range(10_000)})
+    root = f"file://{tmp_path}/"
+    assert list(_directory_entries(root, "gone/")) == []
+    tracemalloc.start()
+    try:
+        total = sum(size for _, _, size in _directory_entries(root, ""))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert total == 20_000
+    assert peak < 200_000
