@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 from functools import cache
 from math import log, log10
 
+import numpy as np
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, suffix_tree
 from tallyhouse.llm.suffix_tree import TreeSettings, score_texts, train_suffix_tree
 from tallyhouse.llm.token_grams import END
 from tests.helpers import assert_same_rows, rows_of
@@ -89,6 +90,28 @@ def test_joined_grams_and_a_full_filter_give_the_same_scores(spark, held_out_sco
     assert rows == list(map(pytest.approx, held_out_scores))
 
 
+def test_counting_and_scoring_in_passes_give_the_same_scores(spark, held_out_scores, monkeypatch):
+    def noted(*arguments) -> int:
+        passes.append(n_passes(*arguments))
+        return passes[-1]
+
+    passes, n_passes = [], suffix_tree._n_passes
+    monkeypatch.setattr(suffix_tree, "_n_passes", noted)
+    settings = TreeSettings(broadcast_share=0.05, single_pass_bytes=1)
+    tree = train_suffix_tree(documents(spark, enumerate(phrase_texts(1, 600))), settings)
+    texts = documents(spark, enumerate(phrase_texts(2, 100)))
+    rows = rows_of(score_texts(texts.union(texts), tree).orderBy("doc_id"))
+    assert rows[::2] == rows[1::2] == list(map(pytest.approx, held_out_scores))
+    assert len(passes) == 5 and min(passes) > 1
+
+
+def test_a_gram_takes_ten_bytes_however_many_buckets_there_are():
+    keys = np.random.default_rng(1).integers(1 << 64, size=50_000, dtype=np.uint64)
+    for n_buckets in (1, 1_000):
+        messages = suffix_tree._gram_messages(7, keys, np.arange(50_000) // 50, n_buckets)
+        assert sum(len(value) for sent in messages for value in sent.values() if isinstance(value, bytes)) == 500_000
+
+
 def test_independent_words_retain_no_context(spark):
     draw = random.Random(3)
     texts = [" ".join(draw.choices("abcdefgh", k=200)) for _ in range(100)]

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import token_grams
-from tallyhouse.llm.token_grams import END, Tokens, gram_keys, suffix_keys
+from tallyhouse.llm.token_grams import END, GramFilter, KeyRange, Tokens, gram_keys, suffix_keys
 
 
 def assert_tokens_are_the_words(texts: list[str | None]) -> None:
@@ -39,3 +39,17 @@ def test_keys_that_differ_only_in_their_low_bits_are_summed_apart():
     keys = [draw.randrange(4) << 62 | draw.randrange(20) for _ in range(1000)]
     found = token_grams._summed(np.array(keys, np.uint64), np.array(keys, np.uint64) + 1)
     assert list(zip(*found)) == [(key, key + 1, count) for key, count in sorted(Counter(keys).items())]
+
+
+def test_every_key_lies_in_one_range_in_tasks_and_in_spark(spark):
+    keys = np.array([0, -1, 1 << 32, *(KeyRange(1, 3)._bounds()), *range(-(1 << 62), 1 << 62, 3**36)], np.int64)
+    rows, ranges = spark.createDataFrame(pa.table({"gram": keys})), [KeyRange(number, 3) for number in range(3)]
+    held = [keys[among.holds(keys.view(np.uint64))].tolist() for among in ranges]
+    assert sorted(sum(held, [])) == sorted(keys.tolist())
+    assert [[row.gram for row in rows.where(among.holds_column("gram")).collect()] for among in ranges] == held
+
+
+def test_a_filter_grows_with_its_keys_up_to_its_limit(spark):
+    few, many = (spark.range(count).selectExpr("xxhash64(id) AS gram") for count in (7_000, 700_000))
+    assert [GramFilter(grams, 1 << 20)._cells.nbytes for grams in (few, many)] == [8_000, 800_000]
+    assert GramFilter(many, 1 << 20).false_rate() < 0.05 < 0.9 < GramFilter(many, 8_000).false_rate()
