@@ -6,11 +6,12 @@ from functools import cache
 from math import log, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import queries, suffix_tree
 from tallyhouse.llm.suffix_tree import TreeSettings, score_texts, train_suffix_tree
-from tallyhouse.llm.token_grams import END
+from tallyhouse.llm.token_grams import END, bucket_of
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, sql_rows, with_clashes
 
@@ -105,6 +106,45 @@ def test_counting_and_scoring_in_passes_give_the_same_scores(spark, held_out_sco
     assert len(passes) == 5 and min(passes) > 1
 
 
+def test_more_passes_send_no_more_rows_into_the_joins(spark, monkeypatch):
+    def noted(left, right, key, *how):
+        joined[key].append(left.count() + right.count())
+        return join(left, right, key, *how)
+
+    docs, totals = documents(spark, enumerate(phrase_texts(1, 100))), []
+    join = type(docs).join
+    monkeypatch.setattr(type(docs), "join", noted)
+    for single_pass_bytes in (1 << 30, 1):
+        joined = defaultdict(list)
+        train_suffix_tree(docs, TreeSettings(max_depth=1, single_pass_bytes=single_pass_bytes))
+        totals.append({key: sum(sizes) for key, sizes in joined.items()})
+    assert len(joined["suffix"]) > 1 and totals[0] == totals[1]
+
+
+def test_a_depth_that_few_grams_reach_is_counted_in_one_pass(spark, monkeypatch):
+    def noted(tokens, length, *arguments):
+        passes[length] += 1
+        return count_grams(tokens, length, *arguments)
+
+    passes, count_grams, draw = Counter(), suffix_tree.count_grams, random.Random(1)
+    monkeypatch.setattr(suffix_tree, "count_grams", noted)
+    texts = [" ".join(f"w{draw.randrange(500)}" for _ in range(100)) for _ in range(100)]
+    texts += [f"p{number} q{number}" for number in range(50)] * 3
+    train_suffix_tree(documents(spark, enumerate(texts)), TreeSettings(max_depth=2, single_pass_bytes=1))
+    assert passes == {1: 1, 2: 4, 3: 1}
+
+
+def test_weights_reach_their_buckets_whole_in_few_messages():
+    draw = np.random.default_rng(1)
+    keys = draw.integers(1 << 64, size=40_000, dtype=np.uint64).view(np.int64)
+    weights = pa.table([keys, *draw.random((3, len(keys)))], ["gram", "n_known", "log_counts", "gain"])
+    messages = pa.concat_batches(list(suffix_tree._weight_messages(iter(weights.to_batches(1_000)), 7)))
+    arrived = [suffix_tree._unpacked_weights(messages.slice(place, 1)) for place in range(len(messages))]
+    buckets = [set(bucket_of(rows["gram"].to_numpy().view(np.uint64), 7).tolist()) for rows in arrived]
+    assert len(messages) == 14 and buckets == [{bucket} for bucket in messages["bucket"].to_pylist()]
+    assert pa.Table.from_batches(arrived).sort_by("gram") == weights.sort_by("gram")
+
+
 def test_a_gram_takes_ten_bytes_however_many_buckets_there_are():
     keys = np.random.default_rng(1).integers(1 << 64, size=50_000, dtype=np.uint64)
     for n_buckets in (1, 1_000):

@@ -29,6 +29,14 @@ def test_every_byte_of_a_word_of_any_size_counts():
     assert_tokens_are_the_words([" ".join(words), "\n".join(reversed(words)), "a" * 10**6 + "b", "a" * 10**6 + "c"])
 
 
+def test_stored_tokens_come_back_and_compress_better_than_plain_codes():
+    ranks = (200_000 ** np.random.default_rng(1).random(600_000)).astype(int)
+    tokens = Tokens.of(pa.array([" ".join(map(str, ranks))]))
+    hashes, codes = tokens.to_bytes()
+    assert tokens.codes.max() > 1 << 16 and all(map(np.array_equal, Tokens.from_bytes(hashes, codes), tokens))
+    assert len(pa.compress(codes, "zstd")) < 0.9 * len(pa.compress(tokens.codes.astype(np.int32).tobytes(), "zstd"))
+
+
 def test_a_key_and_its_context_give_the_suffix_back():
     contexts, suffixes = np.random.default_rng(1).integers(1 << 64, size=(2, 50_000), dtype=np.uint64)
     assert (suffix_keys(gram_keys(contexts, suffixes), contexts) == suffixes).all()
