@@ -91,6 +91,30 @@ def test_joined_grams_and_a_full_filter_give_the_same_scores(spark, held_out_sco
     assert rows == list(map(pytest.approx, held_out_scores))
 
 
+@pytest.mark.parametrize("hot_share", [0.02, 2.0], ids=["some hot", "none hot"])
+def test_broadcast_and_joined_contexts_give_the_same_scores_beside_odd_rows(spark, hot_share):
+    rows = [*enumerate(phrase_texts(1, 600)), (None, None), (None, "b g"), (1, ""), (1, "b g"), (1, "b g")]
+    score, _ = brute_force_scorer([text or "" for _, text in rows])
+    docs = documents(spark, rows)
+    scores = score_texts(docs, train_suffix_tree(docs, TreeSettings(hot_share=hot_share))).collect()
+    assert sorted(row.score for row in scores) == pytest.approx(sorted(score(text or "") for _, text in rows))
+
+
+def test_grams_meet_their_contexts_in_one_shuffled_join(spark, settings, monkeypatch, capsys):
+    def explained(write):
+        def explain_and_write(rows, *arguments, **options):
+            rows.explain()
+            return write(rows, *arguments, **options)
+
+        return explain_and_write
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for name in ("store", "_store"):
+        monkeypatch.setattr(suffix_tree, name, explained(getattr(suffix_tree, name)))
+    train_suffix_tree(documents(spark, enumerate(phrase_texts(1, 100))), TreeSettings(max_depth=1))
+    assert capsys.readouterr().out.count("SortMergeJoin [context#") == 1
+
+
 def test_counting_and_scoring_in_passes_give_the_same_scores(spark, held_out_scores, monkeypatch):
     def noted(*arguments) -> int:
         passes.append(n_passes(*arguments))
