stream_count_progress: write a day's zones together

Symptom: Following the count took 745 CPU seconds a GB, mostly for opening and closing tiny Parquet files.
Evidence: Each of the 12 state partitions wrote its own file for each of 357 days, and 1,065 tasks read them back; these two stages took 29 of 34 JVM seconds on 0.05 GB.
Fix: A micro-batch's zones are rebalanced by day before they are stored, with adaptive execution on for that write so that a large day is split over tasks. The stored layout and the checkpoint stay as they are.
Effect: at 1 GB of input CPU 2526 -> 540 s, shuffle 0.27 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.29 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 102 -> 168 MB; at 6 GB of input CPU 3518 -> 1502 s, shuffle 1.47 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 1.86 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 134 -> 235 MB; with hot keys, at 1 GB of input CPU 2607 -> 518 s, shuffle 0.27 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.29 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 102 -> 168 MB.

@@ -1,7 +1,8 @@
 """Starting a stream whose micro-batches update stored tables."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _STARTING = threading.Lock()
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 
 def ticks(spark: SparkSession) -> DataFrame:
@@ -21,6 +23,22 @@ def ticks(spark: SparkSession) -> DataFrame:
     return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
 
+@contextmanager
+def adaptive_execution(batch: DataFrame) -> Iterator[None]:
+    """Let Spark split and merge the partitions of what is done with a micro-batch within the block.
+
+    A stream with state turns that off in its own session, because the state's partitions are fixed. They are planned
+    before the micro-batch is handed over, so the block doesn't affect them.
+    """
+    settings = batch.sparkSession.conf
+    earlier = settings.get(_ADAPTIVE_SETTING)
+    settings.set(_ADAPTIVE_SETTING, "true")
+    try:
+        yield
+    finally:
+        settings.set(_ADAPTIVE_SETTING, earlier)
+
+
 def start_stream(
     rows: DataFrame, write_batch: Callable[[DataFrame, int], None], path: str, every: str | None
 ) -> StreamingQuery:

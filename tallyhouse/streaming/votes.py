@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import vote_count
 from tallyhouse.functions.text import or_empty, trim_spaces
 from tallyhouse.functions.times import clock_hour
 from tallyhouse.sinks.batch_table import UpsertTable
-from tallyhouse.streaming.runner import start_stream
+from tallyhouse.streaming.runner import adaptive_execution, start_stream
 
 _STATE_HOUR = ["sg_uf", "window_start"]
 
@@ -75,6 +75,12 @@ class CountProgress(_ZoneTotals):
             votes=F.sum("votes"),
         )
 
+    def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
+        # Every partition of the state has zones of every day, and would write a small file for each. Rebalancing
+        # gathers a day in one task, or in several if it is a large one.
+        with adaptive_execution(changed):
+            super()._write_batch(changed.hint("rebalance", "day"), batch_id)
+
     def start(self, vote_records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of vote records."""
         hour = or_empty("sg_uf").alias("sg_uf"), clock_hour(F.col("published_at")).alias("window_start")

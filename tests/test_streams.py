@@ -23,7 +23,7 @@ from tallyhouse.streaming.files import FileImport
 from tallyhouse.streaming.polls import ConfirmedLinks, FeedOutages, stream_link_queue
 from tallyhouse.streaming.votes import CountProgress, LiveSummary, VoteTally
 from tests.brute_force import files, polls
-from tests.helpers import arrow_table, assert_same_rows, sql_rows, table_rows, write_files, zip_bytes
+from tests.helpers import arrow_table, assert_same_rows, sql_rows, table_rows, write_files, write_tables, zip_bytes
 
 
 @pytest.fixture
@@ -82,6 +82,34 @@ def test_a_small_batch_leaves_other_partitions_unread(spark, tmp_path, job_path,
     assert [row.votes for row in job.read().collect()] == [5, 5]
 
 
+@pytest.fixture
+def count_progress(spark, tmp_path, job_path) -> Callable[[list[dict]], list]:
+    """Streams some vote records in one micro-batch and returns the hours."""
+
+    def run(records: list[dict]) -> list:
+        job, folder = CountProgress(spark, job_path), write_tables(tmp_path, vote_records=records)
+        job.start(stream_table(spark, folder, "vote_records")).awaitTermination()
+        return sorted(job.read().collect())
+
+    return run
+
+
+def test_the_zones_of_a_day_share_one_file(job_path, count_progress):
+    days = [datetime(2022, 10, day) for day in (2, 3, 4)]
+    records = [{"cd_municipio": 1, "nr_zona": zone, "qt_votos": "2"} for zone in [*range(40), 7, None]] + [{}]
+    hours = count_progress([record | {"published_at": day} for record in records for day in days])
+    assert hours == [("", day, 43, 40, 84) for day in days]
+    assert len(list(Path(job_path).glob("zones/*/day=*/*.parquet"))) == len(days)
+
+
+def test_a_large_day_is_written_by_several_tasks(job_path, settings, count_progress):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"})
+    day = datetime(2022, 10, 2)
+    hours = count_progress([{"cd_municipio": 1, "nr_zona": zone, "published_at": day} for zone in range(5_000)])
+    assert hours == [("", day, 5_000, 5_000, 0)]
+    assert len(list(Path(job_path).glob("zones/*/day=*/*.parquet"))) > 1
+
+
 @pytest.mark.parametrize(
     ("job_type", "tables"),
     [
