similar_candidate_names: share buckets between names of nearby lengths

Symptom: Finding names that differ by a typo or two shuffled 190 MB for 12 MB of candidate records.
Evidence: Each name was copied into 21 buckets, a set for each length of partner. Joining the copies shuffled 117 MB, and counting them to find crowded buckets another 31 MB.
Fix: Names of three lengths are cut into the same segments, so about 10 copies find every pair. A name now seeks in every bucket that it offers, so only its 3 offered copies are counted, and the join buffers that limited side. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 706 -> 620 s, shuffle 3.41 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.78 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 235 -> 252 MB; at 6 GB of input CPU 4719 -> 2983 s, shuffle 33.58 -> 19.43 GB, spill 9.27 -> 0.00 GB, read 10.40 -> 7.43 GB, longest task 62 -> 30 s, peak JVM execution memory of a task 1510 -> 537 MB; with hot keys, at 1 GB of input CPU 697 -> 633 s, shuffle 3.41 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.78 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 235 -> 252 MB.

@@ -4,6 +4,9 @@ Cut a text into ``k + 1`` segments: ``k`` edits leave one of them intact, at alm
 other text. Texts are therefore bucketed by segment, and only bucket mates are compared. Common segments, such
 as a popular first name, make crowded buckets. There the shared segment is cut out and the same argument is
 applied to the rest of the texts, until no bucket is crowded. No pair is ever missed.
+
+Segments are equally wide, the last one ends with the text, and what lies before it is left out. So texts of
+``k + 1`` lengths are cut alike and share their buckets, and a text needn't be copied for each length of partner.
 """
 
 from functools import reduce
@@ -18,54 +21,64 @@ BUCKET_LIMIT = 48
 
 
 def _alignments(max_distance: int) -> Column:
-    """Every way in which an intact segment can appear in a partner that is ``shorter`` by some characters.
+    """Every way in which an intact segment can appear in a partner that is ``min_gap`` to ``max_gap`` shorter.
 
     The longer side of a pair offers its segments where they stand. Its partner looks for them at each shift
-    that the edits before and after the segment can explain.
+    that the edits before and after the segment can explain, as wide as its own segments or one character ``wider``.
+    The last segment is found from the end, so it never shifts.
     """
-    span = range(max_distance + 1)
-    offered = [(True, shorter, segment, 0) for shorter in span for segment in span]
-    sought = [
-        (False, shorter, segment, shift)
-        for shorter in span
-        for segment in span
+    places = [
+        (segment, shift, -shift - edits_after, -shift + edits_after)
+        for segment, edits_after in enumerate(range(max_distance, 0, -1))
         for shift in range(-segment, segment + 1)
-        if abs(shift + shorter) <= max_distance - segment
     ]
+    places.append((max_distance, 0, 0, max_distance))
+    offered = [(True, 0, segment, 0, 0, 0) for segment in range(max_distance + 1)]
+    sought = [(False, wider, *place) for wider in (0, 1) for place in places]
     literals = ", ".join(f"struct{alignment}" for alignment in offered + sought)
-    return F.expr(f"array({literals})").cast("array<struct<offers boolean, shorter int, segment int, shift int>>")
+    fields = "offers boolean, wider int, segment int, shift int, min_gap int, max_gap int"
+    return F.expr(f"array({literals})").cast(f"array<struct<{fields}>>")
 
 
 def _split_buckets(members: DataFrame, max_distance: int) -> DataFrame:
-    """Move each member into one finer bucket per alignment, and cut the segment out of its ``rest``."""
-    way = F.col("way")
-    keeps_role = (way.offers == F.col("offers")) & (way.shorter == F.col("shorter"))
+    """Move each member into one finer bucket per alignment, and cut the segment out of its ``rest``.
+
+    Its partners there are ``min_gap`` to ``max_gap`` characters longer; it enters no bucket that has none of them.
+    """
+    way, length, width = F.col("way"), F.col("length"), F.col("width")
     placed = (
-        members.withColumn("way", F.explode(_alignments(max_distance)))
-        .where(F.col("offers").isNull() | keeps_role)
-        .withColumn("length", F.length("rest") + F.when(way.offers, 0).otherwise(way.shorter))
+        members.withColumn("length", F.length("rest"))
+        .withColumn("way", F.explode(_alignments(max_distance)))
+        .where(F.col("offers").isNull() | (way.offers == F.col("offers")))
+        .withColumn("width", F.floor(length / (max_distance + 1)) + way.wider)
+    )
+    gap_to_shortest = width * (max_distance + 1) - length
+    placed = placed.withColumns(
+        {
+            "start": F.when(way.segment < max_distance, way.segment * width + way.shift).otherwise(length - width),
+            "min_gap": F.greatest("min_gap", way.min_gap, gap_to_shortest),
+            "max_gap": F.least("max_gap", way.max_gap, gap_to_shortest + max_distance),
+        }
     )
-    start = F.floor(F.col("length") * way.segment / (max_distance + 1))
-    end = F.floor(F.col("length") * (way.segment + 1) / (max_distance + 1))
-    placed = placed.withColumns({"start": start + way.shift, "end": end + way.shift})
-    segment = F.substr("rest", F.col("start") + 1, F.col("end") - F.col("start"))
-    return placed.where((F.col("start") >= 0) & (F.col("end") <= F.length("rest"))).select(
-        F.xxhash64("bucket", "length", way.shorter, way.segment, segment).alias("bucket"),
+    start, end = F.col("start"), F.col("start") + width
+    return placed.where((F.col("min_gap") <= F.col("max_gap")) & (start >= 0) & (end <= length)).select(
+        F.xxhash64("bucket", width, way.segment, F.substr("rest", start + 1, width)).alias("bucket"),
         way.offers.alias("offers"),
-        way.shorter.alias("shorter"),
+        "min_gap",
+        "max_gap",
         "text",
-        F.concat(F.left("rest", "start"), F.substr("rest", F.col("end") + 1)).alias("rest"),
+        F.concat(F.left("rest", start), F.substr("rest", end + 1)).alias("rest"),
     )
 
 
 def _crowded_buckets(members: DataFrame, max_distance: int, limit: int) -> DataFrame:
-    """Buckets with many members on both sides. Once next to nothing is left of them, all their pairs match."""
-    offers = F.col("offers")
-    sizes = members.groupBy("bucket").agg(
-        F.count_if(offers & (F.length("rest") > max_distance)).alias("offering"),
-        F.count_if(~offers).alias("seeking"),
-    )
-    return sizes.where(F.least("offering", "seeking") > limit).select("bucket")
+    """Buckets that many texts of one length offer. Once next to nothing is left of them, all their pairs match.
+
+    A text also seeks wherever it offers, so such a bucket is crowded on both sides.
+    """
+    offering = members.where(F.col("offers") & (F.length("rest") > max_distance))
+    sizes = offering.groupBy("bucket", F.length("text")).count()
+    return sizes.where(F.col("count") > limit).select("bucket").distinct()
 
 
 def similar_texts(texts: DataFrame, max_distance: int = 2, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
@@ -76,7 +89,8 @@ def similar_texts(texts: DataFrame, max_distance: int = 2, bucket_limit: int = B
     pending = texts.select(
         F.lit(0).cast("bigint").alias("bucket"),
         F.lit(None).cast("boolean").alias("offers"),
-        F.lit(None).cast("int").alias("shorter"),
+        F.lit(0).alias("min_gap"),
+        F.lit(max_distance).alias("max_gap"),
         "text",
         F.col("text").alias("rest"),
     )
@@ -93,11 +107,13 @@ def similar_texts(texts: DataFrame, max_distance: int = 2, bucket_limit: int = B
 
     members = reduce(DataFrame.unionByName, settled)
     offered = members.where("offers").select("bucket", F.col("text").alias("longer"))
-    sought = members.where(~F.col("offers")).select("bucket", "shorter", "text")
-    # Spark's size estimates don't count exploded rows, so it mustn't choose a broadcast by them.
+    sought = members.where(~F.col("offers")).select("bucket", "text")
+    gap = F.length("longer") - F.length("text")
+    # Spark's size estimates don't count exploded rows, so it mustn't choose a broadcast by them. A merge join holds
+    # the right side of a bucket in memory, and only the offered side is limited.
     return (
-        offered.join(sought.hint("merge"), "bucket")
-        .where((F.col("shorter") > 0) | (F.col("text") < F.col("longer")))
+        sought.join(offered.hint("merge"), "bucket")
+        .where(F.when(gap == 0, F.col("text") < F.col("longer")).otherwise(gap > 0))
         .select(
             F.least("text", "longer").alias("text_a"),
             F.greatest("text", "longer").alias("text_b"),

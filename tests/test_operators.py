@@ -1,12 +1,14 @@
 """The distributed building blocks against brute force, with limits so small that every path is taken."""
 
 from collections import Counter
+from datetime import date
 from itertools import combinations, pairwise, product
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.elections.names import similar_names
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.edit_distance import similar_texts
 from tallyhouse.operators.heavy_hitters import heavy_hitters
@@ -79,6 +81,38 @@ def test_similar_texts_misses_no_pair(spark, max_distance, bucket_limit):
     assert sorted(found.collect()) == [pair for pair in distances if pair[2] <= max_distance]
 
 
+@pytest.mark.parametrize("bucket_limit", [1, 48])
+def test_similar_texts_finds_typos_at_every_place_in_texts_of_every_length(spark, bucket_limit):
+    random, texts = Random(1), set()
+    for length, _ in product(range(1, 15), range(3)):
+        text = "".join(random.choices("abcdef", k=length))
+        for place in range(length + 1):
+            texts.add(text[:place] + "x" * random.randrange(3) + text[place + random.randrange(3) :])
+    distances = ((a, b, edit_distance(a, b)) for a, b in combinations(sorted(texts), 2))
+    found = similar_texts(spark.createDataFrame([(text,) for text in texts], "text string"), 2, bucket_limit)
+    assert sorted(found.collect()) == [pair for pair in distances if pair[2] <= 2]
+
+
+def test_a_text_is_not_copied_for_each_length_of_partner(spark, monkeypatch):
+    def noted(left, right, *arguments):
+        joined.append(left.count() + right.count())
+        return join(left, right, *arguments)
+
+    texts, joined = spark.range(300).selectExpr("left(md5(string(id)), int(20 + id % 3)) AS text"), []
+    join = type(texts).join
+    monkeypatch.setattr(type(texts), "join", noted)
+    assert similar_texts(texts).isEmpty()
+    assert 0 < sum(joined) < 11 * 300
+
+
+def test_similar_names_pass_over_null_empty_and_repeated_records(table):
+    born = date(1970, 1, 1)
+    people = [("ana", born), (" ANA ", born), ("ANNA", born), ("ANA", None), ("A", None), ("", born), (None, born)]
+    records = table("candidate_records", [{"nm_candidato": name, "dt_nascimento": day} for name, day in people * 2])
+    assert sorted(similar_names(records).collect()) == [("A", "ANA", 2, False), ("ANA", "ANNA", 1, True)]
+    assert similar_names(records.limit(0)).isEmpty()
+
+
 def test_pagerank_converges_across_regions_and_a_split_contest(spark):
     random = Random(0)
     entries = [
